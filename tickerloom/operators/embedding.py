@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import year_to_epoch_ns
 from tickerloom.functions.text import or_empty, terms
+from tickerloom.functions.vectors import DIMENSIONS, as_list_array
 from tickerloom.operators.chunking import chunk_sections
 
-DIMENSIONS = 768
 DOCUMENT, QUERY = "document", "query"
 TEXTS_PER_CALL = 100
 
@@ -51,8 +51,7 @@ def _encode_with(encoder: Encoder, task: str) -> Callable[[Column], Column]:
             if [len(vector) for vector in encoded] != [DIMENSIONS] * len(part):
                 raise ValueError(f"the encoder must give one vector of length {DIMENSIONS} per text")
             vectors[start : start + len(part)] = encoded
-        offsets = np.arange(0, vectors.size + 1, DIMENSIONS, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, vectors.ravel())
+        return as_list_array(vectors)
 
     # Calls may be slow or billed, and Catalyst doesn't repeat what it takes as nondeterministic.
     return encode.asNondeterministic()

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tickerloom.functions.columns import is_finite
 from tickerloom.functions.text import has_text
-from tickerloom.operators.embedding import DIMENSIONS, DOCUMENT, QUERY, Encoder, with_embedding
+from tickerloom.functions.vectors import is_usable_vector, unit_vectors
+from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
 from tickerloom.operators.filings import SECTION_KEY, lookup_sections
 from tickerloom.operators.rows import drop_nulls, matching_rows
 from tickerloom.runtime import materialize
@@ -28,15 +28,6 @@ QUESTIONS_PER_PRODUCT = 256
 SCORE_SCALE = 10**6
 
 
-def has_usable_vector() -> Column:
-    """Whether `embedding` has the right length, only finite values and a direction."""
-    return (
-        (F.size("embedding") == DIMENSIONS)
-        & F.forall("embedding", is_finite)
-        & F.exists("embedding", lambda value: value != 0)
-    )
-
-
 def asked(questions: DataFrame, app: str) -> DataFrame:
     """The questions for one app, without the blank ones."""
     return questions.where((F.col("app") == app) & has_text("question"))
@@ -87,7 +78,7 @@ def search_cells(
     """Like `cosine_top_k`, but a question meets only the passages whose `cell` is in its `cells`."""
     top_k = F.coalesce("top_k", F.lit(1))
     too_many = F.raise_error(F.lit(f"top_k must be from 1 to {MAX_TOP_K}"))
-    questions = questions.where(has_usable_vector()).select(
+    questions = questions.where(is_usable_vector("embedding")).select(
         "query_id",
         F.when(top_k.between(1, MAX_TOP_K), top_k).otherwise(too_many).alias("top_k"),
         "cells",
@@ -138,23 +129,11 @@ def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType)
     )
 
 
-def unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the usable vectors, and those vectors at length 1 in double precision."""
-    sized = pc.equal(pc.list_value_length(embeddings), DIMENSIONS).fill_null(False)
-    values = embeddings.filter(sized).flatten().to_numpy(zero_copy_only=False)
-    vectors = values.reshape(-1, DIMENSIONS).astype(np.float64)
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    usable = np.isfinite(lengths) & (lengths > 0)
-    vectors = vectors[usable]
-    vectors /= lengths[usable, None]
-    return np.flatnonzero(sized)[usable], vectors
-
-
 def _best_hits(questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each question's best hits among all `batches`, holding one batch in memory at a time."""
     if questions.num_rows == 0:
         return
-    _, targets = unit_vectors(questions["embedding"].combine_chunks())
+    _, targets = unit_vectors(questions["embedding"])
     cells = questions["cells"].combine_chunks()
     prober, probed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
     most = pc.max(questions["top_k"]).as_py()

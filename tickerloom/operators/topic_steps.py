@@ -11,6 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tickerloom.functions.vectors import as_list_array, as_matrix
+
 # No real term is empty, so this one carries a corpus's totals per topic. It sorts first.
 TOTAL = ""
 FIT_ITERATIONS = 30
@@ -53,24 +55,19 @@ class _Shards:
 
     def expect_under_model(self) -> tuple[np.ndarray, np.ndarray]:
         """The E step under the part of the model that Spark has attached to each shard."""
-        word_counts = self.batch["model"].flatten().flatten().to_numpy()
-        totals = self.batch["totals"].flatten().to_numpy()
-        return self.expect(
-            word_counts.reshape(-1, self.n_topics).T,
-            totals.reshape(-1, self.n_topics).T,
-            PASS_SWEEPS,
-        )
+        word_counts = as_matrix(self.batch["model"].flatten(), self.n_topics)
+        totals = as_matrix(self.batch["totals"], self.n_topics)
+        return self.expect(word_counts.T, totals.T, PASS_SWEEPS)
 
     def model_rows(self, word_counts: np.ndarray) -> pa.RecordBatch:
         corpus = self.batch["corpus"]
         counts = np.hstack([word_counts, _sum_by(self.word_shard, word_counts)]).T
-        offsets = np.arange(0, counts.size + 1, self.n_topics, dtype=np.int32)
         totals = pa.array([TOTAL] * len(corpus), self.word_terms.type)
         return pa.record_batch(
             {
                 "corpus": pa.concat_arrays([corpus.take(self.word_shard), corpus]),
                 "term": pa.concat_arrays([self.word_terms, totals]),
-                "counts": pa.ListArray.from_arrays(offsets, counts.ravel()),
+                "counts": as_list_array(counts),
             }
         )
 
@@ -100,8 +97,7 @@ def topic_shares(batches: Batches, n_topics: int) -> Batches:
     for batch in batches:
         shards = _Shards(batch, n_topics)
         _, mix = shards.expect_under_model()
-        offsets = np.arange(0, mix.size + 1, n_topics, dtype=np.int32)
-        shares = pa.ListArray.from_arrays(offsets, (mix / mix.sum(axis=0)).T.ravel())
+        shares = as_list_array((mix / mix.sum(axis=0)).T)
         yield pa.record_batch({"doc_id": shards.doc_ids, "shares": shares})
 
 

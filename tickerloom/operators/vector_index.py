@@ -17,8 +17,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.embedding import DIMENSIONS
-from tickerloom.operators.search import cosine_top_k, has_usable_vector, search_cells, unit_vectors
+from tickerloom.functions.vectors import (
+    DIMENSIONS,
+    as_list_array,
+    as_matrix,
+    is_usable_vector,
+    unit_vectors,
+)
+from tickerloom.operators.search import cosine_top_k, search_cells
 
 MAX_CELLS = 4096  # 13 MB of centroids
 SAMPLE_PER_CELL = 32
@@ -36,8 +42,7 @@ class VectorIndex:
         self._postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
         self._sample = spark.read.schema(SAMPLE).parquet(f"{path}/sample")
         cells = spark.read.schema(CELLS).parquet(f"{path}/cells").toArrow().sort_by("cell")
-        centroids = cells["centroid"].combine_chunks().flatten().to_numpy()
-        self._centroids = centroids.reshape(-1, DIMENSIONS)
+        self._centroids = as_matrix(cells["centroid"], DIMENSIONS)
         self._sizes = cells["n_passages"].to_numpy()
 
     @classmethod
@@ -47,9 +52,8 @@ class VectorIndex:
         vectors = chunks.select("chunk_id", "embedding")
         total = max(vectors.count(), 1)
         n_cells = min(math.isqrt(total) + 1, MAX_CELLS)
-        one_in = max(total // (n_cells * SAMPLE_PER_CELL), 1)
-        drawn = F.pmod(F.xxhash64("chunk_id", F.lit(seed)), F.lit(one_in)) == 0
-        vectors.where(drawn & has_usable_vector()).write.parquet(f"{path}/sample")
+        sample = vectors.sample(min(n_cells * SAMPLE_PER_CELL / total, 1.0), seed)
+        sample.where(is_usable_vector("embedding")).write.parquet(f"{path}/sample")
         centroids = _train(spark.read.schema(SAMPLE).parquet(f"{path}/sample"), n_cells, seed)
 
         # Ranges of cell and id split a crowded cell over files, and let a scan skip other cells.
@@ -59,7 +63,7 @@ class VectorIndex:
         sizes = dict(postings.groupBy("cell").count().collect())
         cells = {
             "cell": pa.array(range(len(centroids)), pa.int32()),
-            "centroid": list(centroids),
+            "centroid": as_list_array(centroids),
             "n_passages": [sizes.get(cell, 0) for cell in range(len(centroids))],
         }
         spark.createDataFrame(pa.table(cells), CELLS).write.parquet(f"{path}/cells")
@@ -67,7 +71,7 @@ class VectorIndex:
 
     def search(self, questions: DataFrame, k: int = 15, recall: float = 0.97) -> DataFrame:
         """`k` hits per question with their true scores, aiming to find `recall` of the best."""
-        questions = questions.where(has_usable_vector()).withColumn("top_k", F.lit(k))
+        questions = questions.where(is_usable_vector("embedding")).withColumn("top_k", F.lit(k))
         n_probes = self.probes_needed(questions, recall)
         centroids, sizes = self._centroids, self._sizes
 
@@ -94,7 +98,7 @@ class VectorIndex:
         if hits.num_rows == 0:
             return len(self._centroids)
         tried = trial.select("query_id", "embedding").toArrow().sort_by("query_id")
-        _, order = _cells_by_distance(tried["embedding"].combine_chunks(), self._centroids)
+        _, order = _cells_by_distance(tried["embedding"], self._centroids)
         asker = np.searchsorted(tried["query_id"].to_numpy(), hits["query_id"].to_numpy())
         depth = np.argsort(order, axis=1)[asker, hits["home"].to_numpy()] + 1
         return int(np.quantile(depth, recall, method="higher"))

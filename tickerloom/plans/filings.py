@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.dates import year_to_epoch_ns
 from tickerloom.functions.text import clean_filing_text
 from tickerloom.jobs.documents import ingest_filings
-from tickerloom.operators import filings, graph
+from tickerloom.operators import filings, generation, graph
 from tickerloom.operators.rows import drop_empty
 from tickerloom.plans.context import NIGHTLY_RUN, TRACKED_SQL, read_texts, warehouse_with
 from tickerloom.runtime import fresh_path
@@ -137,6 +137,11 @@ EXPORTED_SECTIONS_SQL = """
     FROM filings"""
 
 
+def extract_triples(spark: SparkSession, data_dir: str, model: generation.Model) -> DataFrame:
+    """Up to 25 entity-relationship triples per section, as `model` reads them, in JSON."""
+    return generation.extract_triples(read_texts(spark, data_dir, "filings"), model)
+
+
 def triples_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directed, labelled edges in each section's stored knowledge-graph reply."""
     return graph.triples_to_edges(read_table(spark, data_dir, "filings"))
