@@ -75,7 +75,7 @@ def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame,
 
 def train_direction_model(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression of whether the next close is higher, and save it at `path`."""
-    labelled = _vectorize(examples).withColumn("label", _went_up().cast("double"))
+    labelled = _training_set(examples, _went_up().cast("double"), neutral_labels=[0.0, 1.0])
     LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5).fit(labelled).save(path)
 
 
@@ -92,7 +92,7 @@ def train_close_model(examples: DataFrame, path: str, trees: int = 8, depth: int
     booster = GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=200, seed=42
     )
-    booster.fit(_vectorize(examples).withColumn("label", target)).save(path)
+    booster.fit(_training_set(examples, target, neutral_labels=[0.0])).save(path)
 
 
 def predict_close(examples: DataFrame, path: str) -> DataFrame:
@@ -102,6 +102,14 @@ def predict_close(examples: DataFrame, path: str) -> DataFrame:
     return scored.select("ticker", "trade_date", "close_price", "next_close", predicted)
 
 
+def _training_set(examples: DataFrame, label: Column, neutral_labels: list[float]) -> DataFrame:
+    """Features and labels; without any history, rows that teach the model to expect no change."""
+    if examples.isEmpty():
+        neutral = [(*[0.0] * len(FEATURES), value) for value in neutral_labels]
+        return _vectorize(examples.sparkSession.createDataFrame(neutral, [*FEATURES, "label"]))
+    return _vectorize(examples.select(*FEATURES, label.alias("label")))
+
+
 def _vectorize(examples: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
 

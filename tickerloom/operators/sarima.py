@@ -17,7 +17,8 @@ from tickerloom.functions.dates import forecast_date
 
 PERIOD = 12
 BOUND = 0.99
-FLAT = 1e-9
+# Differences all below the first are no signal; squares of those above the second overflow.
+FLAT, EXTREME = 1e-9, 1e150
 MAX_STEPS = 500
 MIN_GAIN = 1e-6
 PROBES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
@@ -49,7 +50,7 @@ def sarima_forecast(series: DataFrame, period: int = PERIOD) -> DataFrame:
 def _fit(closes: np.ndarray, period: int) -> list[float | None]:
     changes = np.diff(closes)
     w = changes[period:] - changes[:-period]
-    if len(w) < period + 2 or np.abs(w).max() < FLAT:
+    if len(w) < period + 2 or not FLAT <= np.abs(w).max() < EXTREME:
         return [closes[-1], None, None, None, None, None]
     coefficients = _minimize_css(w / np.abs(w).max(), period)
     # Were the next w zero, its residual would be minus the value that the model expects.

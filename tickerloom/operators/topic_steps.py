@@ -15,9 +15,8 @@ from tickerloom.functions.vectors import as_list_array, as_matrix
 
 # No real term is empty, so this one carries a corpus's totals per topic. It sorts first.
 TOTAL = ""
-FIT_ITERATIONS = 30
-FIT_SWEEPS = 3
-PASS_SWEEPS = 8
+FIT_ITERATIONS = 15
+SWEEPS_PER_STEP = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,13 +39,13 @@ class _Shards:
         _, first, self.word = np.unique(word_key, return_index=True, return_inverse=True)
         self.word_shard, self.word_terms = shard[first], terms.take(first).dictionary_decode()
 
-    def expect(self, word_counts, totals, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The E step: expected counts per topic and word, and each document's topic mix."""
         vocabulary = self.batch["vocabulary_size"].to_numpy()
         norms = _exp_digamma(totals + self.prior * vocabulary).take(self.word_shard, axis=1)
         likelihood = (_exp_digamma(word_counts + self.prior) / norms).take(self.word, axis=1)
         mix = np.ones((self.n_topics, len(self.doc_ids)))
-        for _ in range(sweeps):
+        for _ in range(SWEEPS_PER_STEP):
             shares = _exp_digamma(mix).take(self.doc, axis=1)
             shares *= likelihood
             shares *= self.counts / shares.sum(axis=0)
@@ -57,7 +56,7 @@ class _Shards:
         """The E step under the part of the model that Spark has attached to each shard."""
         word_counts = as_matrix(self.batch["model"].flatten(), self.n_topics)
         totals = as_matrix(self.batch["totals"], self.n_topics)
-        return self.expect(word_counts.T, totals.T, PASS_SWEEPS)
+        return self.expect(word_counts.T, totals.T)
 
     def model_rows(self, word_counts: np.ndarray) -> pa.RecordBatch:
         corpus = self.batch["corpus"]
@@ -81,7 +80,7 @@ def fit_alone(batches: Batches, n_topics: int, seed: int) -> Batches:
         word_counts = 0.5 + np.stack([pd.util.hash_array(terms, hash_key=k) for k in keys]) / 2**64
         for _ in range(FIT_ITERATIONS):
             totals = _sum_by(shards.word_shard, word_counts)
-            word_counts, _ = shards.expect(word_counts, totals, FIT_SWEEPS)
+            word_counts, _ = shards.expect(word_counts, totals)
         yield shards.model_rows(word_counts)
 
 

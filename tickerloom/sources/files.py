@@ -9,12 +9,15 @@ from tickerloom.sources.schemas import INPUTS
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# An empty field is always null. Naming another null mark lets a quoted one stay empty text.
+_CSV_READING = {"multiLine": "true", "nullValue": "\x00null\x00"}
 
-READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true"}, "json": {}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_CSV_READING}, "json": {}}
 WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, **_MICROSECONDS},

@@ -7,6 +7,7 @@ Each table takes one writer at a time.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class Layer:
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location",
             {"location": self.location},
         )
-        found = self.spark.catalog.getDatabase(self.database).locationUri
+        found = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if folders.full_uri(self.spark, found) != folders.full_uri(self.spark, self.location):
             raise ValueError(f"database {self.database} lies at {found}; choose another prefix")
 
@@ -79,6 +80,10 @@ class Table:
             {"location": location},
         )
 
+    def _folder_numbers(self, prefix: str) -> list[int]:
+        names = folders.entry_names(self.spark, self.location)
+        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
@@ -98,13 +103,14 @@ class LoadedTable(Table):
         self.key = list(key)
         self.time_column = time_column
         self._storage_name = self.catalog_name
+        self._first_live = 1
         self._last_issued = 0
 
     def loads(self) -> DataFrame:
-        """Every row ever written, with its layout columns."""
+        """The rows of all loads, with their layout columns."""
         self._create_on_first_use()
         # Spark sizes a partitioned table from its files only when it has a partition filter.
-        return self.spark.table(self._storage_name).where(F.col(LOAD_NO) > 0)
+        return self.spark.table(self._storage_name).where(F.col(LOAD_NO) >= self._first_live)
 
     def last_load(self) -> int:
         """The number of the newest load, 0 if there is none. Later writes get higher numbers."""
@@ -122,7 +128,8 @@ class LoadedTable(Table):
 
     def _load_numbers(self) -> list[int]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage_name}").collect()
-        return sorted({int(re.match(rf"{LOAD_NO}=(\d+)", row[0])[1]) for row in partitions})
+        numbers = {int(re.match(rf"{LOAD_NO}=(\d+)", row[0])[1]) for row in partitions}
+        return sorted(number for number in numbers if number >= self._first_live)
 
     def _write_load(self, rows: DataFrame) -> DataFrame:
         load_no = self._last_issued = max(self.last_load(), self._last_issued) + 1
@@ -211,18 +218,17 @@ class KeyedTable(LoadedTable):
     def compact(self) -> None:
         """Rewrite the current records as one load, so that reading needs no join.
 
-        The older loads leave the catalog; their folders can then be expired at leisure.
+        An empty folder `_compacted-N` then marks that the loads before N may be expired.
         """
         self._create_on_first_use()
-        older = self._load_numbers()
-        if len(older) > 1:
+        if len(self._load_numbers()) > 1:
             self._write_load(self.read())
-            partitions = ", ".join(f"PARTITION ({LOAD_NO} = {number})" for number in older)
-            self.spark.sql(f"ALTER TABLE {self._storage_name} DROP {partitions}")
-            self._define_view()
+            folders.make_folder(self.spark, f"{self.location}/_compacted-{self._last_issued}")
+            self._register()
 
     def _register(self) -> None:
         super()._register()
+        self._first_live = max(self._folder_numbers("_compacted-"), default=1)
         self._define_view()
 
     def _define_view(self) -> None:
@@ -239,7 +245,7 @@ class KeyedTable(LoadedTable):
                 SELECT {columns} FROM {self._storage_name} older
                 LEFT ANTI JOIN {self._storage_name} newer ON {same_key}
                     AND newer.{LOAD_NO} > older.{LOAD_NO} AND newer.{LOAD_NO} > {first}
-                WHERE older.{LOAD_NO} < {last}"""
+                WHERE older.{LOAD_NO} BETWEEN {first} AND {last - 1}"""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
 
 
@@ -256,13 +262,13 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         self._create_on_first_use()
-        folder = self._edition_folder(max(self._editions(), default=0) + 1)
+        folder = self._edition_folder(max(self._folder_numbers("edition-"), default=0) + 1)
         writer = self._conform(rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._move_to(folder)
 
     def _register(self) -> None:
-        newest_first = map(self._edition_folder, sorted(self._editions(), reverse=True))
+        newest_first = map(self._edition_folder, sorted(self._folder_numbers("edition-"))[::-1])
         finished = (path for path in newest_first if folders.exists(self.spark, f"{path}/_SUCCESS"))
         folder = next(finished, self._edition_folder(0))
         folders.make_folder(self.spark, folder)
@@ -274,9 +280,5 @@ class SnapshotTable(Table):
     def _move_to(self, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION :folder", {"folder": folder})
 
-    def _editions(self) -> list[int]:
-        names = folders.entry_names(self.spark, self.location)
-        return [int(name.removeprefix("edition-")) for name in names if name.startswith("edition-")]
-
     def _edition_folder(self, edition: int) -> str:
         return f"{self.location}/edition-{edition}"
