@@ -5,6 +5,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import write_tables
+from tickerloom import runtime
 from tickerloom.plans.context import scratch_warehouse
 from tickerloom.session import build_session
 
@@ -60,6 +61,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def large_inputs(monkeypatch):
+    """Makes every input take the path that is meant for large ones."""
+    monkeypatch.setattr(runtime, "SPLIT_BYTES", -1)
+
+
 @pytest.fixture
 def warehouse(spark):
     return scratch_warehouse(spark)

@@ -21,11 +21,6 @@ LIKE_A_LARGE_TABLE = {
 }
 
 
-@pytest.fixture
-def large_inputs(monkeypatch):
-    monkeypatch.setattr(runtime, "estimated_bytes", lambda df: 100 << 40)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)

@@ -46,7 +46,7 @@ def test_a_prefix_belongs_to_one_location(spark, tmp_path):
 
 
 @pytest.mark.parametrize("method", ["append_unseen", "append_increment"])
-def test_the_first_write_of_a_key_wins(spark, warehouse, method):
+def test_the_first_write_of_a_key_wins(spark, warehouse, large_inputs, method):
     append = getattr(warehouse.prices_daily, method)
     append(frame(spark, schemas.PRICES_DAILY, [("A", DAY, None, 1)]))
     batch = frame(spark, schemas.PRICES_DAILY, [("A", DAY, 2.0, 2), ("B", DAY, 3.0, 3)])

@@ -3,21 +3,20 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import clock_literal
 from tickerloom.operators.prices import along_series
+from tickerloom.operators.rows import drop_nulls
 from tickerloom.operators.sarima import PERIOD
 
 FEATURES = ["return_0", "return_1", "momentum", "seasonal", "volatility", "report_sentiment"]
 # Splits and bad ticks would swamp the fit, so log returns are limited to this magnitude.
 RETURN_LIMIT = 0.08
 SEASONS_BACK = 8
-VOLATILITY_DAYS = 20
 
 
 def build_examples(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
@@ -29,42 +28,52 @@ def build_examples(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
     - `return_0`, `return_1`: the last two log returns;
     - `momentum`: the last return times the ticker's autocorrelation so far;
     - `seasonal`: the mean return at the next close's place in the last seasons;
-    - `volatility`: the mean size of recent returns;
+    - `volatility`: the mean size of its returns so far;
     - `report_sentiment`: the sentiment of the latest earlier year with a report.
     """
     window = along_series()
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    recent = window.rowsBetween(1 - VOLATILITY_DAYS, Window.currentRow)
-    latest, previous = F.col("return_0"), F.col("return_1")
-    same_phase = [F.lag(latest, n * PERIOD - 1, 0.0).over(window) for n in range(1, SEASONS_BACK + 1)]
-    autocorrelation = F.sum(latest * previous).over(so_far) / (
-        F.sum(latest * latest).over(so_far) + RETURN_LIMIT**2
+    close, latest, previous = F.col("close_price"), F.col("return_0"), F.col("return_1")
+    returns = series.withColumns(
+        {
+            "next_close": F.lead(close).over(window),
+            "next_date": F.lead("trade_date").over(window),
+            "close_1": F.lag(close, 1).over(window),
+            "close_2": F.lag(close, 2).over(window),
+        }
+    ).withColumns(
+        {
+            "return_0": _log_return(F.col("close_1"), close),
+            "return_1": _log_return(F.col("close_2"), F.col("close_1")),
+        }
     )
-    reports = yearly_sentiment.groupBy("ticker").agg(
-        F.collect_list(F.struct("filing_year", "sentiment")).alias("reports")
+    seasons = range(1, SEASONS_BACK + 1)
+    same_phase = [F.lag(latest, n * PERIOD - 1, 0.0).over(window) for n in seasons]
+    featured = returns.withColumns(
+        {
+            "seasonal": sum(same_phase) / SEASONS_BACK,
+            "volatility": F.avg(F.abs(latest)).over(so_far),
+            "momentum": latest
+            * F.sum(latest * previous).over(so_far)
+            / (F.sum(latest * latest).over(so_far) + RETURN_LIMIT**2),
+        }
     )
-    earlier = F.filter("reports", lambda report: report["filing_year"] < F.year("trade_date"))
-    return (
-        series.withColumns(
-            {
-                "return_0": _log_return(F.lag("close_price").over(window), F.col("close_price")),
-                "next_close": F.lead("close_price").over(window),
-                "next_date": F.lead("trade_date").over(window),
-            }
-        )
-        .withColumns(
-            {
-                "return_1": F.lag(latest, 1, 0.0).over(window),
-                "seasonal": sum(same_phase) / SEASONS_BACK,
-                "volatility": F.avg(F.abs(latest)).over(recent),
-            }
-        )
-        .withColumn("momentum", latest * autocorrelation)
-        .where(F.col("next_close").isNotNull())
-        .join(reports, "ticker", "left")
-        .withColumn("report_sentiment", F.coalesce(F.array_max(earlier)["sentiment"], F.lit(0.0)))
-        .select("ticker", "trade_date", "close_price", "next_date", "next_close", *FEATURES)
+    examples = _with_report_sentiment(drop_nulls(featured, "next_close"), yearly_sentiment)
+    return examples.select("ticker", "trade_date", close, "next_date", "next_close", *FEATURES)
+
+
+def _with_report_sentiment(days: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
+    """Joins on the ticker alone, which keeps the partitioning that the windows left."""
+    reports = yearly_sentiment.groupBy("ticker").agg(
+        F.min("filing_year").alias("first_year"),
+        F.max("filing_year").alias("last_year"),
+        F.collect_list(F.struct("filing_year", "sentiment")).alias("reports"),
     )
+    carried_forward = """transform(sequence(first_year, last_year),
+        year -> array_max(filter(reports, report -> report.filing_year <= year)).sentiment)"""
+    index = F.least(F.year("trade_date") - 1, "last_year") - F.col("first_year")
+    joined = days.join(reports.withColumn("by_year", F.expr(carried_forward)), "ticker", "left")
+    return joined.withColumn("report_sentiment", F.coalesce(F.get("by_year", index), F.lit(0.0)))
 
 
 def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +120,7 @@ def _training_set(examples: DataFrame, label: Column, neutral_labels: list[float
 
 
 def _vectorize(examples: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    return examples.withColumn("features", array_to_vector(F.array(FEATURES)))
 
 
 def _went_up() -> Column:

@@ -23,7 +23,7 @@ def filter_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
 
 def drop_nulls(df: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in each column. Unlike `dropna`, this reaches the Parquet scan."""
-    return df.where(reduce(Column.__and__, (F.col(column).isNotNull() for column in columns)))
+    return df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def drop_empty(df: DataFrame, column: str) -> DataFrame:
@@ -74,7 +74,12 @@ def lookup_join(
     """
     values = [column for column in lookup.columns if column not in keys]
     packed = drop_nulls(lookup, *keys).select(F.struct(*keys).alias("_key"), *values)
-    return facts.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    key = F.struct(*keys)
+    if how != "inner":
+        return facts.join(packed, key == F.col("_key"), how).drop("_key")
+    # An inner join could broadcast `facts`, whose size Spark underrates after an explode.
+    joined = facts.join(packed, key == F.col("_key"), "left")
+    return joined.where(key.eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def matching_rows(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,34 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import once
 from tickerloom.functions.text import terms
 from tickerloom.operators.rows import drop_nulls, lookup_join
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_PERCENT = 95
-
-_RUN_ENDS = """
-    array_compact(transform(_sorted, (term, i) -> IF(term <=> get(_sorted, i + 1), NULL, i + 1)))"""
-_RUNS = """
-    transform(_ends, (stop, i) -> named_struct(
-        'term', _sorted[stop - 1], 'term_count', stop - coalesce(get(_ends, i - 1), 0)))"""
+REPEATED_TERM = r"([^ ]++ )\1*+"
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.where("is_stop").select(F.col("token").alias("term"))
 
 
+def distinct_terms(documents: DataFrame, text: str, stops: DataFrame) -> DataFrame:
+    """Replace the column `text` by one row per distinct `term` in it that is no stop word."""
+    exploded = documents.withColumn("term", F.explode(F.array_distinct(terms(text))))
+    return exploded.drop(text).join(stops, "term", "left_anti")
+
+
 def count_terms(documents: DataFrame, text: str, stops: DataFrame) -> DataFrame:
-    """Replace the column `text` by one row per distinct `term` in it, with its `term_count`.
+    """`distinct_terms` with each term's occurrences as `term_count`.
 
-    Each document's terms are sorted and their runs measured in place, which saves a shuffle.
+    A document's terms are sorted into one line and its runs of equal terms are measured. Unlike
+    grouping this needs no shuffle, and unlike array lambdas it stays in generated code.
     """
-    others = [column for column in documents.columns if column != text]
+    line = F.concat(F.array_join(F.sort_array(terms(text)), " "), F.lit(" "))
     return (
-        documents.withColumn("_sorted", once(F.sort_array(terms(text))))
-        .withColumn("_ends", once(F.expr(_RUN_ENDS)))
-        .select(*others, F.inline(F.expr(_RUNS)))
+        documents.withColumn("_run", F.explode(F.regexp_extract_all(line, F.lit(REPEATED_TERM), 0)))
+        .withColumn("term", F.substring_index("_run", " ", 1))
+        .withColumn("term_count", (F.octet_length("_run") / (F.octet_length("term") + 1)).cast("int"))
+        .drop(text, "_run")
         .join(stops, "term", "left_anti")
     )
 
@@ -49,7 +51,7 @@ def _vocabulary(counts: DataFrame, doc_count: Column, documents: DataFrame) -> D
 def term_counts(documents: DataFrame, key: str, text: str, stops: DataFrame) -> DataFrame:
     """Per document and vocabulary term, its occurrences and the documents that hold the term."""
     counts = count_terms(documents.select(key, text), text, stops)
-    vocabulary = _vocabulary(counts, F.count("*"), documents)
+    vocabulary = _vocabulary(distinct_terms(documents, text, stops), F.count("*"), documents)
     return lookup_join(counts, vocabulary, ["term"]).select(key, "term", "term_count", "doc_count")
 
 

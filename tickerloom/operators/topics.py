@@ -21,7 +21,7 @@ from tickerloom.functions.dates import period_start, time_to_date
 from tickerloom.operators import topic_steps
 from tickerloom.operators.rows import ALL_TICKERS, drop_nulls, filter_ticker, lookup_join
 from tickerloom.operators.sentiment import mean_sentiment
-from tickerloom.operators.terms import count_terms, heaviest_terms, in_vocabulary
+from tickerloom.operators.terms import count_terms, distinct_terms, heaviest_terms, in_vocabulary
 from tickerloom.operators.topic_steps import TOTAL
 from tickerloom.runtime import materialize, spread
 
@@ -140,7 +140,8 @@ def topic_sentiment_trend(scored: DataFrame, model: TopicModel) -> DataFrame:
 def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) -> DataFrame:
     counts = count_terms(documents, "title", stops)
     sizes = documents.groupBy("corpus").agg(F.count("*").alias("n_documents"))
-    candidates = counts.groupBy("corpus", "term").agg(F.count("*").alias("doc_count"))
+    mentions = distinct_terms(documents, "title", stops)
+    candidates = mentions.groupBy("corpus", "term").agg(F.count("*").alias("doc_count"))
     vocabulary = materialize(
         lookup_join(candidates, sizes, ["corpus"]).where(in_vocabulary(F.col("n_documents"))),
         "vocabulary",

@@ -61,20 +61,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which for a scan is the size of its files. Runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(df: DataFrame) -> bool:
+    """Whether the optimizer, going by the size of the files, rates `df` at one split or less."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SPLIT_BYTES
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan among all cores ahead of costly per-row work, if it has too few splits.
+    """Share a small scan among all cores ahead of costly per-row work.
 
-    An input large enough to occupy the cluster by itself is returned unshuffled.
+    A larger input has enough splits of its own and is returned unshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) > SPLIT_BYTES:
-        return df
-    return df.repartition(cores, *keys)
+    return df.repartition(cores, *keys) if is_small(df) else df
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tickerloom.functions.dates import ALL_TIME, Span
 from tickerloom.operators.ordering import with_new_ids
 from tickerloom.operators.rows import matching_rows, new_rows, time_span
-from tickerloom.runtime import cached
+from tickerloom.runtime import cached, is_small
 from tickerloom.sources import folders
 
 LOAD_NO = "load_no"
@@ -85,7 +85,7 @@ class Table:
         return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.select(self.schema.names).to(self.schema)
 
 
 class LoadedTable(Table):
@@ -163,6 +163,7 @@ class AppendTable(LoadedTable):
     ):
         super().__init__(layer, name, schema, key, time_column)
         self.id_column = id_column
+        self._highest_seen, self._seen_through_load = 0, 0
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
         """The rows within `span`; the partitions of other years aren't opened."""
@@ -174,8 +175,7 @@ class AppendTable(LoadedTable):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all rows, with no check for stored keys."""
         if self.id_column and self.id_column not in rows.columns:
-            highest = self.read().agg(F.max(self.id_column)).first()[0] or 0
-            rows = with_new_ids(rows, self.key, self.id_column, above=highest)
+            rows = with_new_ids(rows, self.key, self.id_column, above=self._highest_id())
         return self._write_load(rows)
 
     def unseen(self, rows: DataFrame, span: Span = ALL_TIME) -> DataFrame:
@@ -187,15 +187,28 @@ class AppendTable(LoadedTable):
         return self.append(self.unseen(rows, span))
 
     def append_increment(self, rows: DataFrame) -> DataFrame:
-        """`append_unseen` for a batch far smaller than the table, which is then not shuffled."""
+        """`append_unseen` for a small batch: a large table is filtered by it, not shuffled."""
+        if is_small(self.read()):
+            return self.append_unseen(rows)
         with cached(rows):
             unseen = new_rows(rows, self.matching(rows, self.key), self.key)
-            return self.append(unseen if self.id_column else unseen.hint("rebalance"))
+            return self.append(unseen.hint("rebalance"))
 
     def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share `keys` with a cached batch, sought in its time range only."""
-        span = time_span(batch, self.time_column) if self.time_column else ALL_TIME
-        return matching_rows(self.read(span), batch, keys)
+        """The stored rows that share `keys` with a batch, sought only within its time range."""
+        stored = self.read()
+        if self.time_column and not is_small(stored):
+            stored = self.read(time_span(batch, self.time_column))
+        return matching_rows(stored, batch, keys)
+
+    def _highest_id(self) -> int:
+        """Scans each load only once, which spares a stream a full scan per batch."""
+        last = self.last_load()
+        if last > self._seen_through_load:
+            newer = self.written_after(self._seen_through_load).agg(F.max(self.id_column))
+            self._highest_seen = max(self._highest_seen, newer.first()[0] or 0)
+            self._seen_through_load = last
+        return self._highest_seen
 
 
 class KeyedTable(LoadedTable):

@@ -7,10 +7,11 @@ which it touches. Nothing is added to a running total, so a repeated batch can't
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.functions.dates import time_to_date
 from tickerloom.operators.arima import arima_forecast
 from tickerloom.operators.insights import daily_means, dated_scores
 from tickerloom.operators.prices import close_series
-from tickerloom.runtime import cached, spread
+from tickerloom.runtime import spread
 from tickerloom.sources import schemas
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.arrivals import Arrivals
@@ -22,10 +23,11 @@ def stream_daily_sentiment(
     """Keep `daily_sentiment` current as headlines arrive in any order; each id counts once."""
 
     def update(news: DataFrame) -> None:
-        with cached(dated_scores(spread(news), lexicon).distinct()) as scores:
-            warehouse.headline_scores.append_increment(scores)
-            touched = warehouse.headline_scores.matching(scores, ["ticker", "news_date"])
-            warehouse.daily_sentiment.upsert(daily_means(touched))
+        scores = dated_scores(spread(news, "news_id"), lexicon).distinct()
+        warehouse.headline_scores.append_increment(scores)
+        days = news.select("ticker", time_to_date("news_time").alias("news_date"))
+        touched = warehouse.headline_scores.matching(days, days.columns)
+        warehouse.daily_sentiment.upsert(daily_means(touched))
 
     return arrivals.follow(warehouse, "daily_sentiment", schemas.NEWS, update)
 
@@ -34,10 +36,9 @@ def stream_forecasts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
     """Keep one ARIMA forecast per ticker in `live_forecasts` as daily prices arrive in any order."""
 
     def update(prices: DataFrame) -> None:
-        with cached(close_series(prices)) as closes:
-            # Repeats need no check here, since a series keeps only the greatest close of a date.
-            warehouse.close_history.append(closes.hint("rebalance"))
-            touched = warehouse.close_history.matching(closes, ["ticker"])
-            warehouse.live_forecasts.upsert(arima_forecast(close_series(touched)))
+        # Repeats need no check here, since a series keeps only the greatest close of a date.
+        warehouse.close_history.append(close_series(prices))
+        touched = warehouse.close_history.matching(prices, ["ticker"])
+        warehouse.live_forecasts.upsert(arima_forecast(close_series(touched)))
 
     return arrivals.follow(warehouse, "forecasts", schemas.PRICES_DAILY, update)
