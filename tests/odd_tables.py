@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 NAN, INF = math.nan, math.inf
 FETCHED = datetime(2024, 12, 10, 2)
+LEAP_EVE = datetime(2024, 2, 28, 23, 30)
 DEC_9 = 1_733_745_600  # 2024-12-09 12:00 UTC
 
 
@@ -152,7 +153,7 @@ TITLES = [
 ]
 NEWS = [
     *[
-        (100 + n, "AAA" if n % 4 else "BBB", at("2024-02-28 23:30") + timedelta(hours=7 * n), t, "", "")
+        (100 + n, "AAA" if n % 4 else "BBB", LEAP_EVE + timedelta(hours=7 * n), t, "", "")
         for n, t in enumerate(TITLES)
     ],
     (1, "AAA", at("2024-12-09 12:00"), "Stored", "old", "Wire"),
@@ -185,9 +186,10 @@ FILING_FEED = [
     (16, "IDLE", None, None, ""),
 ]
 
+LONG_REVIEW = "Not\ngood. " * 60 + "But very GOOD!"
 FILINGS = [
     (7, "AAA", 2023, "A later, bad text.", graph(("a", "owns", "b"), ("a", "sold", "b"))),
-    (2, "AAA", 2023, "Not\ngood. " * 60 + "But very GOOD!", graph(("b", "r", "a"), ("c", "r", "c"))),
+    (2, "AAA", 2023, LONG_REVIEW, graph(("b", "r", "a"), ("c", "r", "c"))),
     (3, "AAA", 2022, None, graph(None, 1, ("x", None, "y"), ("x", "r", 5), ("é\"", "", "b "))),
     (4, "BBB", 2021, "📈" * 700 + "\xa0end\n\n" + "word " * 200, graph(("b ", "r", "d"))[:-2]),
     (5, "BBB", 2024, " \xa0\n", '{"knowledge_graph": {"entity1": "p"}}'),
@@ -209,6 +211,7 @@ CHUNKS = [
     ("É_2019_0", "É", 2019, 0, "old TEXT", 7, vector(3.0, 3.0)),
 ]
 
+FENCED_REPLY = "```sql\nSELECT WEEK(trade_date) w FROM prices_daily;\n```"
 QUESTIONS = [
     (1, "search", "Old text?", 15, vector(1.0, 1.0), None),
     (2, "search", "{braces} and 100%s", None, vector(0.0, -1.0), None),
@@ -217,7 +220,7 @@ QUESTIONS = [
     (5, "search", "?", 3, None, None),
     (6, "search", " \xa0", 3, vector(1.0), None),
     (7, "search", None, 3, vector(1.0), None),
-    (8, "sql", "{0} %s?", 3, vector(1.0), "```sql\nSELECT WEEK(trade_date) w FROM prices_daily;\n```"),
+    (8, "sql", "{0} %s?", 3, vector(1.0), FENCED_REPLY),
     (9, "sql", "Drop it", None, None, "DROP TABLE filings"),
     (10, "sql", "\n", None, None, "SELECT 1"),
     (11, "sql", "Unanswered", None, None, None),

@@ -7,7 +7,8 @@ from tests.support import assert_same_rows
 from tickerloom.operators.chunking import chunk_sections, split_text
 from tickerloom.plans.indexing import chunk_documents
 
-TEXTS = st.lists(st.sampled_from(["a", "bc", "📈", "defghijk", " ", " ", "\n", "\n\n", "\t"]), max_size=80)
+PIECES = ["a", "bc", "📈", "defghijk", " ", " ", "\n", "\n\n", "\t"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=80)
 
 
 @settings(max_examples=2000, deadline=None, database=None)

@@ -44,7 +44,8 @@ def test_an_export_never_clears_a_folder(spark, tmp_path):
 
 def test_vector_records_are_nested_and_keep_every_bit(spark, tmp_path):
     draw = np.random.default_rng(0)
-    values = (draw.normal(size=768) * 10.0 ** draw.integers(-40, 38, 768)).astype(np.float32).tolist()
+    magnitudes = 10.0 ** draw.integers(-40, 38, 768)
+    values = (draw.normal(size=768) * magnitudes).astype(np.float32).tolist()
     stamp = 1672531200000000001
     chunks = [("A_2023_0", "A", 2023, 0, None, stamp, values), odd_tables.CHUNKS[4]]
     export_vector_records(frame(spark, schemas.CHUNKS, chunks), str(tmp_path / "out"))

@@ -36,6 +36,13 @@ def both_models(spark, records) -> dict[str, tuple]:
     return {a[0]: (a[1], a[3], s[3], a[-1], s[-1]) for a, s in pairs}
 
 
+def held_out_scores(closes, guesses) -> tuple:
+    n_train = len(closes) - len(guesses)
+    errors, changes = np.subtract(closes[n_train:], guesses), np.diff(closes[n_train - 1 :])
+    scores = (np.abs(errors).mean(), np.sqrt((errors**2).mean()), np.abs(changes).mean())
+    return (n_train, len(guesses), *scores)
+
+
 def test_arima_equals_a_direct_least_squares_fit(spark, data_dir):
     expected = []
     for ticker, days in brute_force.close_series(data_dir).items():
@@ -64,10 +71,8 @@ def test_backtest_equals_predicting_day_by_day(spark, data_dir):
         n_train = sum(day < HOLDOUT_START for day, _ in days)
         fit, tested = brute_force.arima_coefficients(closes[:n_train]), range(n_train, len(days))
         if fit is not None and tested:
-            errors = np.array([closes[t] - brute_force.arima_next(closes[:t], fit) for t in tested])
-            naive = np.abs(np.diff(closes[n_train - 1 :])).mean()
-            scores = (np.abs(errors).mean(), np.sqrt((errors**2).mean()), naive)
-            expected.append((ticker, n_train, len(tested), *scores))
+            guesses = [brute_force.arima_next(closes[:t], fit) for t in tested]
+            expected.append((ticker, *held_out_scores(closes, guesses)))
     assert_same_rows(forecasts.arima_backtest(spark, data_dir), expected, 1e-7)
 
 
@@ -82,12 +87,27 @@ def test_sarima_ends_in_a_local_minimum_and_follows_its_coefficients(spark, data
             assert (forecast, *coefficients, css, status) == (closes[-1], *[None] * 5, "fallback")
             continue
         assert status == "ok" and max(map(abs, coefficients)) <= 0.99 and css <= at_zero
-        assert (css, forecast) == pytest.approx(brute_force.sarima_css_and_next(closes, *coefficients))
+        recomputed = brute_force.sarima_css_and_next(closes, *coefficients)
+        assert (css, forecast) == pytest.approx(recomputed)
         for axis, move in product(np.eye(4), (0.01, -0.01)):
             moved = np.clip(coefficients + axis * move, -0.99, 0.99)
             assert brute_force.sarima_css_and_next(closes, *moved)[0] >= css * 0.9999
 
 
+def test_the_seasonal_backtest_equals_predicting_day_by_day(spark, odd_dir):
+    series = brute_force.close_series(odd_dir)
+    known = {t: [close for day, close in days if day < HOLDOUT_START] for t, days in series.items()}
+    expected = []
+    for fit in sarima_forecast(series_frame(spark, **known)).where("status = 'ok'").collect():
+        closes, n_train = [close for _, close in series[fit.ticker]], fit.n_closes
+        tested = range(n_train, len(closes))
+        guesses = [brute_force.sarima_css_and_next(closes[:t], *fit[4:8])[1] for t in tested]
+        if guesses:
+            expected.append((fit.ticker, *held_out_scores(closes, guesses)))
+    assert expected
+    assert_same_rows(forecasts.sarima_backtest(spark, odd_dir), expected)
+
+
 def test_sarima_recovers_known_coefficients(spark):
     ar, ma, sar, sma = truth = (0.6, 0.3, -0.4, -0.5)
     e, w, y = np.random.default_rng(1).normal(size=6000), np.zeros(6000), np.zeros(6000)

@@ -95,7 +95,8 @@ def test_item_section(check):
         (None, None),
     ]
     check(text.item_section, "string", cases)
-    check(lambda body: text.item_section(body, "7a"), "string", [(contents, "Item 7A. Risks\nFew.")])
+    risks = [(contents, "Item 7A. Risks\nFew.")]
+    check(lambda body: text.item_section(body, "7a"), "string", risks)
 
 
 def test_item_section_reads_a_huge_report_whole(check):
@@ -117,8 +118,9 @@ def test_clean_filing_text(check):
 
 
 def test_json_list_takes_only_whole_documents(check):
-    malformed = ["[1", "[1] x", "[1],[2]", "[1]]", "[1,]", "['a']", "[NaN]", '"[1]"', "{}", "", None]
-    cases = [(" [1, null, {}]\n", 3), ("[]", 0), *((reply, None) for reply in malformed)]
+    malformed = ["[1", "[1] x", "[1],[2]", "[1]]", "[1,]", "['a']", "[NaN]", '"[1]"', "{}", ""]
+    cases = [(" [1, null, {}]\n", 3), ("[]", 0), ('[{"a": 1, "a": 2}]', 1)]
+    cases += [(reply, None) for reply in [*malformed, None]]
     check(lambda reply: F.array_size(json_list(reply)), "string", cases)
 
 

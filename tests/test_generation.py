@@ -33,7 +33,8 @@ def test_a_failed_model_call_spares_the_other_rows(spark, odd_dir):
             raise TimeoutError("too slow")
         return None if "Zero" in prompt else prompt[-5:]
 
-    result = rows(search.answer_questions(spark, odd_dir, model).select("query_id", "answer", "error"))
+    answers = search.answer_questions(spark, odd_dir, model)
+    result = rows(answers.select("query_id", "answer", "error"))
     assert result[:4] == [
         (1, "text?", None),
         (2, None, "TimeoutError: too slow"),

@@ -38,7 +38,8 @@ def test_reindexing_inserts_and_replaces_but_never_deletes(spark, data_dir):
     expected = {key: ("kept", record[3], record[5]) for key, record in stored.items()}
     for key, record in brute_force.chunk_records(brute_force.stored_sections(data_dir)).items():
         expected[key] = ("replaced" if key in stored else "inserted", record[3], 768)
-    assert_same_rows(indexing.vector_upsert(spark, data_dir), [(k, *v) for k, v in expected.items()])
+    collection = [(key, *values) for key, values in expected.items()]
+    assert_same_rows(indexing.vector_upsert(spark, data_dir), collection)
 
 
 def test_raw_reports_become_searchable(spark, data_dir):

@@ -34,7 +34,11 @@ def test_a_second_nightly_load_adds_nothing(spark, odd_dir, loaded):
 
 @pytest.mark.parametrize(
     ("function", "step"),
-    [("ingest_prices", "prices"), ("promote_recent", "daily prices"), ("ingest_filings", "filings")],
+    [
+        ("ingest_prices", "prices"),
+        ("promote_recent", "daily prices"),
+        ("ingest_filings", "filings"),
+    ],
 )
 def test_a_failed_step_stops_the_load_and_a_restart_completes_it(
     spark, odd_dir, loaded, monkeypatch, function, step

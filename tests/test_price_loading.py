@@ -49,7 +49,8 @@ def test_unreadable_csv_values_go_to_quarantine(spark, warehouse, universe, tmp_
         "four,AAA,2024-12-05 00:00:00,1.5,10,2024-12-10 02:00:00\n"
     )
     landed = read_files(spark, str(tmp_path), schemas.PRICE_FEED, "csv")
-    assert rows(jobs.ingest_prices(warehouse, landed, universe, NIGHTLY_RUN).select("seq")) == [(1,)]
+    added = jobs.ingest_prices(warehouse, landed, universe, NIGHTLY_RUN)
+    assert rows(added.select("seq")) == [(1,)]
     rejects = rows(warehouse.price_quarantine.read().select("record_id", "reason", "raw_record"))
     assert [reject[:2] for reject in rejects] == [(-1, "no_seq"), (2, "bad_close"), (3, "bad_time")]
     assert json.loads(rejects[1][2])["ticker"] == "AAA"

@@ -44,9 +44,9 @@ def test_null_keys_match_nothing_in_joins_but_are_counted_together(spark):
 
 
 def test_positions_over_many_blocks_with_a_hot_group_and_tied_times(spark):
-    draw = random.Random(1)
+    draw, groups = random.Random(1), ["hot", "hot", "cold", None]
     records = [
-        (n, draw.choice(["hot", "hot", "cold", None]), draw.choice([5, 5, None, draw.randrange(99)]))
+        (n, draw.choice(groups), draw.choice([5, 5, None, draw.randrange(99)]))
         for n in range(2000)
     ]
     expected, seen = [], {}

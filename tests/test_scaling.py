@@ -48,7 +48,8 @@ def test_repeated_bars_are_combined_before_the_only_shuffle(spark, small_dir):
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "body" not in final_plan(filings.latest_filing(spark, small_dir))
-    assert "GreaterThanOrEqual(trade_date,2021-01-01)" in final_plan(statements.adhoc_sql(spark, small_dir))
+    one_year = statements.adhoc_sql(spark, small_dir)
+    assert "GreaterThanOrEqual(trade_date,2021-01-01)" in final_plan(one_year)
     one_ticker = sentiment.yearly_sentiment_prices(spark, small_dir, "ZQVOR")
     assert final_plan(one_ticker).count("EqualTo(ticker,ZQVOR)") == 2
 

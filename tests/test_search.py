@@ -87,7 +87,8 @@ def test_the_index_probes_few_cells_only_where_the_data_allows(
     VectorIndex.build(chunks, str(tmp_path / "index"))
     index = VectorIndex(spark, str(tmp_path / "index"))
     assert index.probes_needed(questions, 0.97) <= most_probes
-    assert recall(rows(index.search(questions)), rows(search.cosine_top_k(questions, chunks))) >= 0.9
+    exact = rows(search.cosine_top_k(questions, chunks))
+    assert recall(rows(index.search(questions)), exact) >= 0.9
 
 
 @pytest.mark.parametrize(

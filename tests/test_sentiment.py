@@ -64,7 +64,8 @@ def test_random_texts_agree_with_the_sql(spark, tmp_path):
     titles = ["".join(word() for _ in range(draw.randrange(12))) for _ in range(3000)]
     news = [(number, "A", None, title, None, None) for number, title in enumerate(titles)]
     folder = write_tables(tmp_path, news=news, lexicon=odd_tables.LEXICON)
-    assert_same_rows(plans.sentiment_score(spark, folder), run_sql(folder, plans.HEADLINE_SCORES_SQL))
+    expected = run_sql(folder, plans.HEADLINE_SCORES_SQL)
+    assert_same_rows(plans.sentiment_score(spark, folder), expected)
 
 
 def test_the_neutral_band_includes_its_bounds(spark):
@@ -93,5 +94,5 @@ def test_slopes(spark):
 
 def test_one_ticker_gets_its_rows_of_the_result_for_all(spark, odd_dir):
     chosen = rows(plans.daily_sentiment_prices(spark, odd_dir, "BBB"))
-    assert chosen == [r for r in rows(plans.daily_sentiment_prices(spark, odd_dir)) if r[0] == "BBB"]
+    assert chosen == rows(plans.daily_sentiment_prices(spark, odd_dir).where("ticker = 'BBB'"))
     assert [row[1] for row in chosen] == [date(2024, 3, 1)]

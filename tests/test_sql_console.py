@@ -72,7 +72,8 @@ def test_results_are_exported_and_errors_reported(spark, console, tmp_path):
         "SELECT count(*) AS n FROM items WHERE n > 5 GROUP BY name",
     ]
     replies = frame(spark, "query_id bigint, sql_reply string", enumerate(texts))
-    full, failed, *empty = run_replies(replies, console, str(tmp_path)).orderBy("query_id").collect()
+    report = run_replies(replies, console, str(tmp_path))
+    full, failed, *empty = report.orderBy("query_id").collect()
     assert (full.status, full.n_rows, full.column_names) == ("ok", 2, "name,name,a.b")
     (exported,) = Path(full.csv_path).glob("*.csv")
     lines = list(csv.reader(exported.read_text().splitlines()))
@@ -86,7 +87,8 @@ def test_stored_replies_give_what_another_engine_gives(spark, data_dir):
                   WHERE app = 'sql' AND sql_reply IS NOT NULL AND {HAS_QUESTION_SQL}"""
     expected = []
     for query_id, reply in sql_rows(data_dir, replies):
-        text, outcome = reply.replace("```sql", "").replace("```", "").strip(), ("error", None, None)
+        text = reply.replace("```sql", "").replace("```", "").strip()
+        outcome = ("error", None, None)
         try:
             if [s.type for s in duckdb.extract_statements(text)] == [duckdb.StatementType.SELECT]:
                 result = run_sql(data_dir, text)

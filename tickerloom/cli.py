@@ -49,7 +49,8 @@ def promote(spark: SparkSession, options: Options) -> DataFrame:
     """Promote staged bars to daily prices page by page."""
     warehouse = _warehouse(spark, options)
     staged = warehouse.staged_prices.read()
-    pages = prices.promote_pages(warehouse, staged, options.page_size, options.offset, options.pages)
+    paging = (options.page_size, options.offset, options.pages)
+    pages = prices.promote_pages(warehouse, staged, *paging)
     return pages.orderBy("page_offset", ascending=False)
 
 

@@ -35,7 +35,7 @@ def ingest_news(
     run_time: datetime,
     days: int = NEWS_DAYS,
 ) -> DataFrame:
-    """Add the tracked tickers' unseen headlines that are at most `days` older than the run (UTC)."""
+    """Add the tracked tickers' unseen headlines from `days` before the run, in UTC, on."""
     replies = spread(replies)
     recent = Span.trailing(run_time, days, from_midnight=False).contains("news_time")
     headlines = filter_universe(first_headlines(flatten_articles(replies).where(recent)), universe)

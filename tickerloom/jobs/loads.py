@@ -26,6 +26,8 @@ from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import LOAD_NO, AppendTable, Table
 from tickerloom.sources.warehouse import Warehouse
 
+NIGHTLY_TABLES = ("news", "staged_prices", "prices_daily", "filings")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,7 +46,7 @@ def daily_load(warehouse: Warehouse, landing: Landing, run_time: datetime) -> Da
     with step("set-up"):
         warehouse.setup()
         universe = landing.read("universe")
-        tables = [warehouse.news, warehouse.staged_prices, warehouse.prices_daily, warehouse.filings]
+        tables = [getattr(warehouse, name) for name in NIGHTLY_TABLES]
         before = [table.last_load() for table in tables]
     with step("news"):
         ingest_news(warehouse, landing.read("news_feed"), universe, run_time)

@@ -49,7 +49,7 @@ def _encode_with(encoder: Encoder, task: str) -> Callable[[Column], Column]:
             part = texts[start : start + TEXTS_PER_CALL].to_pylist()
             encoded = encoder(part, task)
             if [len(vector) for vector in encoded] != [DIMENSIONS] * len(part):
-                raise ValueError(f"the encoder must give one vector of length {DIMENSIONS} per text")
+                raise ValueError(f"expected one vector of length {DIMENSIONS} per text")
             vectors[start : start + len(part)] = encoded
         return as_list_array(vectors)
 

@@ -61,7 +61,8 @@ def sections_from_newest(feed: DataFrame, years: range) -> DataFrame:
     """The review in each ticker's newest report, offered under every one of `years`."""
     reports = drop_nulls(of_form(feed), "ticker")
     chosen = last_per_key(extract_section(reports), ["ticker"], NEWEST_LAST)
-    return with_years(drop_empty(chosen, "section_text"), years).select(*SECTION_KEY, "section_text")
+    copies = with_years(drop_empty(chosen, "section_text"), years)
+    return copies.select(*SECTION_KEY, "section_text")
 
 
 def sections_by_arrival(feed: DataFrame, years: range) -> DataFrame:

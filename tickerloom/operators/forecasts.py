@@ -1,4 +1,4 @@
-"""Forecasts of both models side by side: making, serving and judging them."""
+"""Forecasts of both models side by side: making, serving and evaluating them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,11 +38,8 @@ def with_json_record(forecasts: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per requested ticker, with its latest forecast if one is `found`."""
     latest = latest_forecasts(forecasts).withColumn("found", F.lit(True))
-    return (
-        distinct_tickers(requests)
-        .join(latest, "ticker", "left")
-        .select("ticker", F.col("found").isNotNull().alias("found"), "forecast_date", *MODEL_COLUMNS)
-    )
+    answers = distinct_tickers(requests).join(latest, "ticker", "left").fillna(False, "found")
+    return answers.select("ticker", "found", "forecast_date", *MODEL_COLUMNS)
 
 
 def forecast_accuracy(forecasts: DataFrame, series: DataFrame) -> DataFrame:

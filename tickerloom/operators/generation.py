@@ -100,7 +100,8 @@ def extract_triples(sections: DataFrame, model: Model, limit: int = MAX_TRIPLES)
     `graph_reply` holds them as the JSON that `triples_to_edges` reads. It is null, and `error` says
     why, if the call failed or the reply wasn't such JSON.
     """
-    opening = TRIPLES_OPENING.format(limit=limit, field=GRAPH_FIELD, fields=", ".join(TRIPLE_FIELDS))
+    fields = ", ".join(TRIPLE_FIELDS)
+    opening = TRIPLES_OPENING.format(limit=limit, field=GRAPH_FIELD, fields=fields)
     prompts = sections.where(has_text("mda_text")).select(
         "section_id", "ticker", "filing_year", F.concat(F.lit(opening), "mda_text").alias("prompt")
     )

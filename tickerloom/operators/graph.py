@@ -23,7 +23,7 @@ def parse_triples(reply: ColumnOrName) -> Column:
         json_list(reply, GRAPH_FIELD),
         lambda item: F.struct(*(json_string(item, field).alias(field) for field in TRIPLE_FIELDS)),
     )
-    return F.filter(triples, lambda triple: F.concat(*(triple[f] for f in TRIPLE_FIELDS)).isNotNull())
+    return F.filter(triples, lambda item: F.concat(*(item[f] for f in TRIPLE_FIELDS)).isNotNull())
 
 
 def stated_edges(sections: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def entity_groups(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in edges.columns})
+    hashes = {f"{end}_hash": F.xxhash64(end, F.lit(salt)) for end in ("src", "dst")}
+    hashed = edges.withColumns(hashes)
     proposals = hashed.mapInArrow(_merge_batches, "node string, leader string, leader_hash bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("leader"))
 

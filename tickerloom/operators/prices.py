@@ -106,10 +106,10 @@ def daily_market_summary(series: DataFrame) -> DataFrame:
 
     `series` is a `positive_close_series`. A move is measured from the previous close, however old.
     """
-    move = F.col("move")
+    move, previous_close = F.col("move"), F.lag("close_price").over(along_series())
     top = F.min(F.when(move.isNotNull(), F.struct(-move, "ticker", move)))
     return (
-        series.withColumn("move", F.col("close_price") / F.lag("close_price").over(along_series()) - 1)
+        series.withColumn("move", F.col("close_price") / previous_close - 1)
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("n_tickers"),

@@ -8,12 +8,15 @@ The moving-average terms make e recursive, which no aggregate expresses. So Spar
 series, whose length the calendar bounds, into one row, and NumPy fits the rows side by side.
 """
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import forecast_date
+from tickerloom.functions.columns import once
+from tickerloom.functions.dates import clock_literal, forecast_date
 
 PERIOD = 12
 BOUND = 0.99
@@ -23,6 +26,7 @@ MAX_STEPS = 500
 MIN_GAIN = 1e-6
 PROBES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
 FIT_COLUMNS = ["sarima_forecast", "ar", "ma", "sar", "sma", "css"]
+ERROR_COLUMNS = ["mae", "rmse", "naive_mae"]
 
 
 def sarima_forecast(series: DataFrame, period: int = PERIOD) -> DataFrame:
@@ -35,11 +39,10 @@ def sarima_forecast(series: DataFrame, period: int = PERIOD) -> DataFrame:
     def fit(closes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_fit(row, period) for row in closes], columns=FIT_COLUMNS, dtype=float)
 
-    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
-    packed = series.groupBy("ticker").agg(
+    packed = _pack(
+        series,
         forecast_date(F.max("trade_date")).alias("forecast_date"),
         F.count("*").cast("int").alias("n_closes"),
-        in_order["close_price"].alias("closes"),
     )
     fitted = packed.withColumn("fit", fit("closes"))
     return fitted.select("ticker", "forecast_date", "n_closes", "fit.*").withColumn(
@@ -47,18 +50,59 @@ def sarima_forecast(series: DataFrame, period: int = PERIOD) -> DataFrame:
     )
 
 
+def sarima_backtest(series: DataFrame, holdout_start: date, period: int = PERIOD) -> DataFrame:
+    """What `arima_backtest` gives, for this model, so that the two can be compared."""
+
+    @F.pandas_udf(", ".join(f"{column} double" for column in ERROR_COLUMNS))
+    def errors(closes: pd.Series, n_train: pd.Series) -> pd.DataFrame:
+        measured = [_held_out_errors(row, n, period) for row, n in zip(closes, n_train)]
+        return pd.DataFrame(measured, columns=ERROR_COLUMNS, dtype=float)
+
+    held_out = F.col("trade_date") >= clock_literal(holdout_start)
+    packed = _pack(
+        series,
+        F.count_if(~held_out).cast("int").alias("n_train"),
+        F.count_if(held_out).cast("int").alias("n_tested"),
+    )
+    tested = packed.where("n_tested > 0").withColumn("errors", once(errors("closes", "n_train")))
+    return tested.select("ticker", "n_train", "n_tested", "errors.*").where("mae IS NOT NULL")
+
+
+def _pack(series: DataFrame, *totals: Column) -> DataFrame:
+    """One row per ticker with its `closes` in date order."""
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
+    return series.groupBy("ticker").agg(*totals, in_order["close_price"].alias("closes"))
+
+
 def _fit(closes: np.ndarray, period: int) -> list[float | None]:
-    changes = np.diff(closes)
-    w = changes[period:] - changes[:-period]
-    if len(w) < period + 2 or not FLAT <= np.abs(w).max() < EXTREME:
+    w = _differenced(closes, period)
+    if not _can_fit(w, period):
         return [closes[-1], None, None, None, None, None]
-    coefficients = _minimize_css(w / np.abs(w).max(), period)
+    coefficients = _minimize_css(w, period)
     # Were the next w zero, its residual would be minus the value that the model expects.
     _, residuals = _residuals(np.append(w, 0.0), coefficients, period)
-    forecast = closes[-1] + changes[-period] - residuals[-1]
+    forecast = closes[-1] + closes[-period] - closes[-period - 1] - residuals[-1]
     return [forecast, *coefficients, residuals[:-1] @ residuals[:-1]]
 
 
+def _held_out_errors(closes: np.ndarray, n_train: int, period: int) -> list[float | None]:
+    known = _differenced(closes[:n_train], period)
+    if not _can_fit(known, period):
+        return [None, None, None]
+    _, residuals = _residuals(_differenced(closes, period), _minimize_css(known, period), period)
+    errors, changes = residuals[len(known) :], np.diff(closes[n_train - 1 :])
+    return [np.abs(errors).mean(), np.sqrt((errors**2).mean()), np.abs(changes).mean()]
+
+
+def _differenced(closes: np.ndarray, period: int) -> np.ndarray:
+    changes = np.diff(closes)
+    return changes[period:] - changes[:-period]
+
+
+def _can_fit(w: np.ndarray, period: int) -> bool:
+    return len(w) >= period + 2 and FLAT <= np.abs(w).max() < EXTREME
+
+
 def _minimize_css(w: np.ndarray, period: int) -> np.ndarray:
     """Descend from zero until neither a Gauss-Newton step nor a small probe lowers the css."""
     coefficients = np.zeros(4)

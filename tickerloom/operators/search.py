@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -75,7 +75,7 @@ def top_hit_documents(
 def search_cells(
     questions: DataFrame, passages: DataFrame, payload: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `cosine_top_k`, but a question meets only the passages whose `cell` is in its `cells`."""
+    """Like `cosine_top_k`, but a question meets only passages whose `cell` is in its `cells`."""
     top_k = F.coalesce("top_k", F.lit(1))
     too_many = F.raise_error(F.lit(f"top_k must be from 1 to {MAX_TOP_K}"))
     questions = questions.where(is_usable_vector("embedding")).select(

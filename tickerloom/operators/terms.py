@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import terms
-from tickerloom.operators.rows import drop_nulls, lookup_join
+from tickerloom.operators.rows import drop_nulls, lookup_join, matching_rows
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_PERCENT = 95
@@ -28,10 +28,11 @@ def count_terms(documents: DataFrame, text: str, stops: DataFrame) -> DataFrame:
     grouping this needs no shuffle, and unlike array lambdas it stays in generated code.
     """
     line = F.concat(F.array_join(F.sort_array(terms(text)), " "), F.lit(" "))
+    repeats = F.octet_length("_run") / (F.octet_length("term") + 1)
     return (
         documents.withColumn("_run", F.explode(F.regexp_extract_all(line, F.lit(REPEATED_TERM), 0)))
         .withColumn("term", F.substring_index("_run", " ", 1))
-        .withColumn("term_count", (F.octet_length("_run") / (F.octet_length("term") + 1)).cast("int"))
+        .withColumn("term_count", repeats.cast("int"))
         .drop(text, "_run")
         .join(stops, "term", "left_anti")
     )
@@ -43,30 +44,28 @@ def in_vocabulary(n_documents: Column) -> Column:
     return (doc_count >= MIN_DOCUMENTS) & (doc_count * 100 <= n_documents * MAX_DOCUMENT_PERCENT)
 
 
-def _vocabulary(counts: DataFrame, doc_count: Column, documents: DataFrame) -> DataFrame:
+def vocabulary(documents: DataFrame, text: str, stops: DataFrame) -> DataFrame:
+    """The useful terms with their `doc_count`. Documents without terms count towards the total."""
     n_documents = documents.select(F.count("*")).scalar()
-    return counts.groupBy("term").agg(doc_count.alias("doc_count")).where(in_vocabulary(n_documents))
+    mentions = distinct_terms(documents, text, stops).groupBy("term")
+    return mentions.agg(F.count("*").alias("doc_count")).where(in_vocabulary(n_documents))
 
 
 def term_counts(documents: DataFrame, key: str, text: str, stops: DataFrame) -> DataFrame:
     """Per document and vocabulary term, its occurrences and the documents that hold the term."""
     counts = count_terms(documents.select(key, text), text, stops)
-    vocabulary = _vocabulary(distinct_terms(documents, text, stops), F.count("*"), documents)
-    return lookup_join(counts, vocabulary, ["term"]).select(key, "term", "term_count", "doc_count")
+    known = lookup_join(counts, vocabulary(documents, text, stops), ["term"])
+    return known.select(key, "term", "term_count", "doc_count")
 
 
 def top_terms(
     documents: DataFrame, group: str, text: str, stops: DataFrame, n_words: int = 10
 ) -> DataFrame:
     """Per group, its most frequent terms of the vocabulary of all documents, ranked."""
-    totals = (
-        count_terms(documents.select(group, text), text, stops)
-        .groupBy(group, "term")
-        .agg(F.sum("term_count").alias("weight"), F.count("*").alias("n_holding"))
-    )
-    vocabulary = _vocabulary(totals, F.sum("n_holding"), documents)
-    weights = lookup_join(drop_nulls(totals, group), vocabulary, ["term"], "left_semi")
-    return heaviest_terms(weights.drop("n_holding"), [group], n_words)
+    counts = count_terms(drop_nulls(documents, group).select(group, text), text, stops)
+    weights = counts.groupBy(group, "term").agg(F.sum("term_count").alias("weight"))
+    known = matching_rows(weights, vocabulary(documents, text, stops), ["term"])
+    return heaviest_terms(known, [group], n_words)
 
 
 def heaviest_terms(weights: DataFrame, by: list[str], n_words: int) -> DataFrame:

@@ -27,18 +27,18 @@ class _Shards:
     def __init__(self, batch: pa.RecordBatch, n_topics: int):
         self.batch, self.n_topics, self.prior = batch, n_topics, 1 / n_topics
         shard = pc.list_parent_indices(batch["terms"]).to_numpy()
-        self.counts = batch["term_counts"].flatten().to_numpy()
-
-        ids = batch["doc_ids"].flatten().to_numpy()
-        opens = np.r_[True, (ids[1:] != ids[:-1]) | (shard[1:] != shard[:-1])]
-        self.doc, self.doc_ids = np.cumsum(opens) - 1, ids[opens]
-
         terms = batch["terms"].flatten().dictionary_encode()
         rank = pc.rank(terms.dictionary).to_numpy().astype(np.int64)[terms.indices.to_numpy()]
         word_key = shard * (len(terms.dictionary) + 1) + rank
-        _, first, self.word = np.unique(word_key, return_index=True, return_inverse=True)
+        _, first, word = np.unique(word_key, return_index=True, return_inverse=True)
         self.word_shard, self.word_terms = shard[first], terms.take(first).dictionary_decode()
 
+        # Entries arrive in any order. Sorting them makes every sum, and so the fit, repeatable.
+        ids = batch["doc_ids"].flatten().to_numpy()
+        order = np.lexsort((word, ids))
+        self.word, self.counts = word[order], batch["term_counts"].flatten().to_numpy()[order]
+        self.doc_ids, self.doc = np.unique(ids[order], return_inverse=True)
+
     def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The E step: expected counts per topic and word, and each document's topic mix."""
         vocabulary = self.batch["vocabulary_size"].to_numpy()

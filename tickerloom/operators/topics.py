@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import once
 from tickerloom.functions.dates import period_start, time_to_date
 from tickerloom.operators import topic_steps
 from tickerloom.operators.rows import ALL_TICKERS, drop_nulls, filter_ticker, lookup_join
@@ -37,7 +38,7 @@ class TopicSettings:
 
     n_topics: int = 3
     seed: int = 42
-    passes: int = 4
+    passes: int = 3
     shard_entries: int = 100_000
 
     def __post_init__(self):
@@ -58,7 +59,8 @@ class TopicModel:
         is_total = F.col("term") == TOTAL
         corpora = self.shards.select("corpus", "n_documents", "vocabulary_size").distinct()
         totals = self.counts.where(is_total).select("corpus", F.col("counts").alias("totals"))
-        terms = lookup_join(self.counts.where(~is_total), totals.join(corpora, "corpus"), ["corpus"])
+        per_corpus = totals.join(corpora, "corpus")
+        terms = lookup_join(self.counts.where(~is_total), per_corpus, ["corpus"])
         prior = 1 / self.n_topics
         mass = F.col("totals")[F.col("topic")] + prior * F.col("vocabulary_size")
         weights = terms.select("*", F.posexplode("counts").alias("topic", "count")).select(
@@ -86,7 +88,8 @@ def headline_topics(
     settings: TopicSettings | None = None,
 ) -> TopicModel:
     """One model for the headlines of a ticker, or of 'All' tickers together."""
-    chosen = filter_ticker(news, ticker).withColumn("ticker", F.lit(ticker))
+    # Catalyst would fold a plain literal into the join keys and turn the joins into cross joins.
+    chosen = filter_ticker(news, ticker).withColumn("ticker", once(F.lit(ticker)))
     return topics_per_ticker(chosen, stops, settings)
 
 
@@ -151,12 +154,12 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
         F.ceil(F.sum("doc_count") / shard_entries).alias("n_shards"),
     )
     entries = lookup_join(counts, lookup_join(vocabulary, corpora, ["corpus"]), ["corpus", "term"])
-    in_order = F.sort_array(F.collect_list(F.struct("doc_id", "term", "term_count")))
+    fields = ["doc_id", "term", "term_count"]
     return (
         entries.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.col("n_shards")))
         .groupBy(*SHARD_KEY, "n_shards", "n_documents", "vocabulary_size")
-        .agg(in_order.alias("entries"))
-        .withColumns({f"{c}s": F.col("entries")[c] for c in ("doc_id", "term", "term_count")})
+        .agg(F.collect_list(F.struct(fields)).alias("entries"))
+        .withColumns({f"{field}s": F.col("entries")[field] for field in fields})
         .drop("entries")
     )
 

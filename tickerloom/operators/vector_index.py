@@ -29,7 +29,7 @@ from tickerloom.operators.search import cosine_top_k, search_cells
 MAX_CELLS = 4096  # 13 MB of centroids
 SAMPLE_PER_CELL = 32
 KMEANS_ITERATIONS = 4
-TUNING_QUESTIONS = 512
+TUNING_QUESTIONS = 128
 POSTINGS = "chunk_id string, embedding array<float>, cell int"
 SAMPLE = "chunk_id string, embedding array<float>"
 CELLS = "cell int, centroid array<float>, n_passages bigint"
@@ -47,7 +47,7 @@ class VectorIndex:
 
     @classmethod
     def build(cls, chunks: DataFrame, path: str, seed: int = 42) -> VectorIndex:
-        """Index every chunk that has a usable vector, in about as many cells as each has members."""
+        """Index every chunk with a usable vector, in about as many cells as each has members."""
         spark = chunks.sparkSession
         vectors = chunks.select("chunk_id", "embedding")
         total = max(vectors.count(), 1)
@@ -90,7 +90,7 @@ class VectorIndex:
     def probes_needed(self, questions: DataFrame, recall: float) -> int:
         """How many of their nearest cells hold `recall` of the questions' exact hits in the sample.
 
-        Hits in the whole collection lie closer than those in a sample, so this errs on the safe side.
+        Hits in the whole collection lie closer than those in a sample, so this is a safe estimate.
         """
         trial = questions.orderBy(F.xxhash64("query_id")).limit(TUNING_QUESTIONS)
         sample = _with_cell(self._sample, self._centroids).withColumnRenamed("cell", "home")
@@ -124,6 +124,8 @@ def _with_cell(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(assign, POSTINGS)
 
 
-def _cells_by_distance(embeddings: pa.Array, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells_by_distance(
+    embeddings: pa.Array, centroids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     usable, units = unit_vectors(embeddings)
     return usable, np.argsort(-(units @ centroids.T), axis=1, kind="stable")

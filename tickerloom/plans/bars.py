@@ -104,7 +104,8 @@ OLD_BARS_IN_UTC_SQL = f"""
                            THEN INTERVAL 4 HOUR ELSE INTERVAL 5 HOUR END AS utc_time,
            close_price, volume
     FROM (
-        SELECT *, make_date(year(bar_time), 3, 14) AS march, make_date(year(bar_time), 11, 7) AS nov,
+        SELECT *, make_date(year(bar_time), 3, 14) AS march,
+               make_date(year(bar_time), 11, 7) AS nov,
                march - CAST(dayofweek(march) AS INT) + INTERVAL 3 HOUR AS summer_start,
                nov - CAST(dayofweek(nov) AS INT) + INTERVAL 2 HOUR AS summer_end
         FROM ({TRACKED_BARS_SQL})

@@ -49,7 +49,9 @@ COVERAGE_GRID_SQL = """
           FROM universe WHERE ticker IS NOT NULL) grid"""
 
 
-def extract_section(spark: SparkSession, data_dir: str, item: str = filings.REVIEW_ITEM) -> DataFrame:
+def extract_section(
+    spark: SparkSession, data_dir: str, item: str = filings.REVIEW_ITEM
+) -> DataFrame:
     """The management review, or another item, of every annual report that has it."""
     reports = filings.of_form(read_texts(spark, data_dir, "filing_feed"))
     sections = drop_empty(filings.extract_section(reports, item), "section_text")
@@ -62,7 +64,8 @@ REVIEW_SECTIONS_SQL = r"""
         FROM (SELECT filing_id, regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS parts
               FROM filing_feed WHERE form_type = '10-K')),
     headed AS (
-        SELECT *, regexp_extract(line, '^[ \t]*[Ii][Tt][Ee][Mm][ \t\xa0]+([0-9]+[A-Za-z]?)\.', 1) item
+        SELECT *, regexp_extract(
+            line, '^[ \t]*[Ii][Tt][Ee][Mm][ \t\xa0]+([0-9]+[A-Za-z]?)\.', 1) AS item
         FROM lines),
     parts AS (
         SELECT *, max(line_no) FILTER (item <> '')

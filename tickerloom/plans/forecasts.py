@@ -1,4 +1,4 @@
-"""Queries that make, store, serve and judge forecasts of the next close."""
+"""Queries that make, store, serve and evaluate forecasts of the next close."""
 
 from datetime import date, datetime
 
@@ -37,6 +37,13 @@ def arima_backtest(
     return arima.arima_backtest(close_series(_prices(spark, data_dir)), holdout_start)
 
 
+def sarima_backtest(
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """The same held-out test for the seasonal model, to show which of the two to trust."""
+    return sarima.sarima_backtest(close_series(_prices(spark, data_dir)), holdout_start)
+
+
 def forecast_all_append(
     spark: SparkSession, data_dir: str, run_time: datetime = EVENING_RUN
 ) -> DataFrame:
@@ -120,8 +127,11 @@ def price_boosted_trees(
     return predictors.predict_close(held_out, path)
 
 
-def _examples(spark: SparkSession, data_dir: str, holdout_start: date) -> tuple[DataFrame, DataFrame]:
-    sections, lexicon = read_texts(spark, data_dir, "filings"), read_table(spark, data_dir, "lexicon")
+def _examples(
+    spark: SparkSession, data_dir: str, holdout_start: date
+) -> tuple[DataFrame, DataFrame]:
+    sections = read_texts(spark, data_dir, "filings")
+    lexicon = read_table(spark, data_dir, "lexicon")
     series = positive_close_series(_prices(spark, data_dir))
     examples = predictors.build_examples(series, yearly_sentiment(sections, lexicon))
     return predictors.split_examples(materialize(examples, "examples"), holdout_start)

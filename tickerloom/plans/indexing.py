@@ -29,7 +29,7 @@ def pending_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PENDING_FILINGS_SQL = """
-    SELECT *, CAST(json_object('ticker', ticker, 'filing_year', filing_year) AS VARCHAR) record_json,
+    SELECT *, json_object('ticker', ticker, 'filing_year', filing_year)::VARCHAR AS record_json,
            count(*) OVER () AS n_pending
     FROM (SELECT ticker, filing_year FROM filings EXCEPT SELECT * FROM index_ledger)"""
 
@@ -63,7 +63,9 @@ def embed_text_semantic(
     return _embed_both_sides(chunk_documents(spark, data_dir), questions, encoder)
 
 
-def _embed_both_sides(chunks: DataFrame, questions: DataFrame, encoder: Encoder | None) -> DataFrame:
+def _embed_both_sides(
+    chunks: DataFrame, questions: DataFrame, encoder: Encoder | None
+) -> DataFrame:
     def embed(df: DataFrame, key: str, text: str, task: str) -> DataFrame:
         return with_embedding(df, text, task, encoder).select(
             F.lit(task).alias("task"),

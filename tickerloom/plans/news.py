@@ -19,7 +19,7 @@ from tickerloom.plans.context import (
 from tickerloom.runtime import run_together
 from tickerloom.sources.files import read_table
 
-REPLY_IS_LIST_SQL = "CASE WHEN json_valid(articles) THEN json_type(articles) = 'ARRAY' ELSE false END"
+REPLY_IS_LIST_SQL = "if(json_valid(articles), json_type(articles) = 'ARRAY', false)"
 REPLY_ELEMENTS_SQL = f"""
     SELECT *, CASE WHEN json_type(element, '$.providerPublishTime') IN ('BIGINT', 'UBIGINT')
                     AND seconds BETWEEN 0 AND 253402300799

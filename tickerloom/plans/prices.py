@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import Span
-from tickerloom.operators import prices
+from tickerloom.operators import price_audit, prices
 from tickerloom.operators.rows import filter_universe
+from tickerloom.plans.bars import VALID_BARS_SQL
 from tickerloom.plans.context import TRACKED_SQL
 from tickerloom.sources.files import read_table
 
@@ -56,8 +57,9 @@ def last_calendar_years(spark: SparkSession, data_dir: str, years: int = 2) -> D
 
 
 LAST_TWO_YEARS_SQL = f"""
-    WITH recent AS (SELECT * FROM ({CLOSE_SERIES_SQL})
-                    QUALIFY year(trade_date) >= max(year(trade_date)) OVER (PARTITION BY ticker) - 1)
+    WITH recent AS (
+        SELECT * FROM ({CLOSE_SERIES_SQL})
+        QUALIFY year(trade_date) >= max(year(trade_date)) OVER (PARTITION BY ticker) - 1)
     SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS INT) AS day_no
     FROM recent QUALIFY count(*) OVER (PARTITION BY ticker) > 1"""
 
@@ -71,11 +73,41 @@ def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MARKET_SUMMARY_SQL = f"""
     WITH moves AS (
-        SELECT ticker, trade_date,
-               close_price / lag(close_price) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS m
-        FROM ({CLOSE_SERIES_SQL}) WHERE close_price > 0 AND {TRACKED_SQL})
+        SELECT ticker, trade_date, close_price / lag(close_price) OVER w - 1 AS m
+        FROM ({CLOSE_SERIES_SQL}) WHERE close_price > 0 AND {TRACKED_SQL}
+        WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))
     SELECT trade_date, count(*) AS n_tickers,
            count(*) FILTER (m > 0) AS n_up, count(*) FILTER (m < 0) AS n_down,
            first(ticker ORDER BY m DESC, ticker) FILTER (m IS NOT NULL) AS top_ticker,
            max(m) AS top_move
     FROM moves GROUP BY trade_date"""
+
+
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of market days missing inside a ticker's series: what is left to backfill."""
+    return price_audit.price_gaps(prices.close_series(read_table(spark, data_dir, "prices_daily")))
+
+
+PRICE_GAPS_SQL = f"""
+    SELECT ticker, lag(trade_date) OVER w AS last_before, trade_date AS first_after,
+           market_day - lag(market_day) OVER w - 1 AS n_missing
+    FROM (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS market_day FROM ({CLOSE_SERIES_SQL}))
+    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date) QUALIFY n_missing > 0"""
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the stored closes that later deliveries adjusted: what is worth restating."""
+    series = prices.positive_close_series(read_table(spark, data_dir, "prices_daily"))
+    return price_audit.price_revisions(series, read_table(spark, data_dir, "price_feed"))
+
+
+PRICE_REVISIONS_SQL = f"""
+    WITH newest AS (SELECT * FROM ({VALID_BARS_SQL})
+                    QUALIFY seq = max(seq) OVER (PARTITION BY ticker, trade_date)),
+    compared AS (SELECT ticker, trade_date, abs(newest.close_price / kept.close_price - 1) AS change
+                 FROM ({CLOSE_SERIES_SQL}) kept JOIN newest USING (ticker, trade_date)
+                 WHERE kept.close_price > 0)
+    SELECT ticker, count(*) AS n_compared, count(*) FILTER (change > 0.001) AS n_revised,
+           min(trade_date) FILTER (change > 0.001) AS first_revised,
+           max(trade_date) FILTER (change > 0.001) AS last_revised, max(change) AS largest_change
+    FROM compared GROUP BY ticker"""

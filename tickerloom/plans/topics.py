@@ -27,7 +27,8 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 TERM_COUNTS_SQL = r"""
     SELECT news_id, term, CAST(count(*) AS INT) AS term_count,
            count(*) OVER (PARTITION BY term) AS doc_count
-    FROM (SELECT news_id, unnest(regexp_extract_all(lower(title), '[\pL\pN_]{2,}')) AS term FROM news)
+    FROM (SELECT news_id, unnest(regexp_extract_all(lower(title), '[\pL\pN_]{2,}')) AS term
+          FROM news)
     WHERE term NOT IN (SELECT token FROM lexicon WHERE is_stop) GROUP BY news_id, term
     QUALIFY doc_count BETWEEN 2 AND 0.95 * (SELECT count(*) FROM news)"""
 

@@ -33,7 +33,7 @@ def stream_daily_sentiment(
 
 
 def stream_forecasts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one ARIMA forecast per ticker in `live_forecasts` as daily prices arrive in any order."""
+    """Keep one ARIMA forecast per ticker in `live_forecasts` as prices arrive in any order."""
 
     def update(prices: DataFrame) -> None:
         # Repeats need no check here, since a series keeps only the greatest close of a date.
