@@ -43,6 +43,13 @@ def test_null_keys_match_nothing_in_joins_but_are_counted_together(spark):
     assert rows(counts) == [("a", 1, 1, 1), ("a", None, 1, 1), ("b", 1, 1, 0)]
 
 
+def test_lookup_keys_may_differ_in_width(spark):
+    narrow = frame(spark, "k int", [(1,), (2,)])
+    wide = frame(spark, "k bigint, v string", [(1, "one"), (2**32 + 2, "far")])
+    assert rows(lookup_join(narrow, wide, ["k"])) == [(1, "one")]
+    assert rows(lookup_join(wide, narrow, ["k"])) == [(1, "one")]
+
+
 def test_positions_over_many_blocks_with_a_hot_group_and_tied_times(spark):
     draw, groups = random.Random(1), ["hot", "hot", "cold", None]
     records = [

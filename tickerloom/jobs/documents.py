@@ -25,7 +25,7 @@ NEWS_DAYS = 7 * 365
 
 def quarantine_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     """Keep each malformed reply or article, once, with the reason for its rejection."""
-    return warehouse.news_quarantine.append_unseen(article_rejects(replies).distinct())
+    return warehouse.news_quarantine.append_increment(article_rejects(replies).distinct())
 
 
 def ingest_news(

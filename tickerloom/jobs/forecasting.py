@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import Span, clock_literal
 from tickerloom.jobs.steps import step
 from tickerloom.operators.forecasts import answer_requests, forecast_both
-from tickerloom.operators.prices import close_series, last_calendar_years, min_history
-from tickerloom.operators.rows import filter_universe
+from tickerloom.operators.prices import (
+    close_series,
+    last_calendar_years,
+    min_history,
+    tracked_series,
+)
 from tickerloom.runtime import materialize
 from tickerloom.sources.warehouse import Warehouse
 
@@ -32,7 +36,7 @@ def append_forecasts(
     model's status.
     """
     window = prices.where(Span.trailing(run_time, days).contains("trade_date"))
-    forecasts = forecast_both(filter_universe(close_series(window), universe))
+    forecasts = forecast_both(tracked_series(close_series(window), universe))
     stamped = materialize(forecasts.withColumn("created_at", clock_literal(run_time)), "forecasts")
     warehouse.forecasts.append(stamped)
     return stamped

@@ -16,7 +16,7 @@ from tickerloom.jobs.steps import step
 from tickerloom.operators.embedding import Encoder, require_dimensions, vector_records
 from tickerloom.operators.filings import SECTION_KEY, first_sections, lookup_sections, pending_keys
 from tickerloom.operators.rows import drop_nulls, row_counts
-from tickerloom.runtime import cached, spread
+from tickerloom.runtime import materialize, spread
 from tickerloom.sources.tables import LOAD_NO
 from tickerloom.sources.warehouse import Warehouse
 
@@ -48,14 +48,14 @@ def index_keys(
     warehouse: Warehouse, sections: DataFrame, keys: DataFrame, encoder: Encoder | None = None
 ) -> Indexed:
     """Index the sections with these distinct `keys`, none of which the ledger may hold yet."""
-    # The keys come first: if they are few, Spark picks their texts without shuffling the rest.
-    with cached(keys):
-        if keys.isEmpty():
-            log.info("nothing is pending")
-            return Indexed(warehouse.chunks.read().limit(0), keys.limit(0))
-        texts = lookup_sections(spread(sections, *SECTION_KEY), keys)
-        records = upsert_vectors(warehouse, vector_records(texts, encoder))
-        return Indexed(records, warehouse.index_ledger.append(keys.hint("rebalance")))
+    # Fixing the keys makes both writes agree, and lets Spark pick few texts without a shuffle.
+    keys = materialize(keys, "pending")
+    if keys.isEmpty():
+        log.info("nothing is pending")
+        return Indexed(warehouse.chunks.read().limit(0), keys)
+    texts = spread(lookup_sections(sections, keys))
+    records = upsert_vectors(warehouse, vector_records(texts, encoder))
+    return Indexed(records, warehouse.index_ledger.append(keys))
 
 
 def reindex_sections(
@@ -66,7 +66,7 @@ def reindex_sections(
     Returns each `chunk_id` of the collection with its `outcome`: inserted, replaced or kept.
     """
     before = warehouse.chunks.last_load()
-    texts = first_sections(spread(sections, *SECTION_KEY))
+    texts = spread(first_sections(sections))
     upsert_vectors(warehouse, vector_records(texts, encoder))
     outcome = (
         F.when(F.max(LOAD_NO) <= before, "kept")

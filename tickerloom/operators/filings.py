@@ -11,7 +11,6 @@ from tickerloom.operators.rows import (
     drop_nulls,
     first_per_key,
     last_per_key,
-    matching_rows,
     row_counts,
 )
 
@@ -104,7 +103,8 @@ def first_sections(sections: DataFrame) -> DataFrame:
 
 def lookup_sections(sections: DataFrame, keys: DataFrame) -> DataFrame:
     """The first section of each requested ticker and year; a key without one gives no row."""
-    return matching_rows(first_sections(sections), keys, SECTION_KEY)
+    requested = keys.select(SECTION_KEY).distinct()
+    return first_sections(sections).join(requested, SECTION_KEY, "left_semi")
 
 
 def pending_keys(sections: DataFrame, ledger: DataFrame) -> DataFrame:

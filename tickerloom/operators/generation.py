@@ -11,6 +11,7 @@ from tickerloom.functions.json import json_record
 from tickerloom.functions.text import has_text, or_empty, strip_code_fences
 from tickerloom.operators.graph import GRAPH_FIELD, TRIPLE_FIELDS, parse_triples
 from tickerloom.operators.search import asked, cosine_top_k
+from tickerloom.runtime import materialize, spread
 
 Model = Callable[[str], str]
 """Takes a prompt and gives the reply. Runs in tasks, so it must be picklable."""
@@ -36,7 +37,8 @@ TRIPLES_OPENING = (
 def with_reply(df: DataFrame, model: Model | None, name: str) -> DataFrame:
     """Add the model's reply to each `prompt` as the column `name`, and `error` if the call failed.
 
-    Without a model both are null, which leaves the prompts for inspection or later use.
+    Without a model both are null, which leaves the prompts for inspection or later use. Every
+    action on the result calls the model anew, so write it before using it twice.
     """
     if model is None:
         nothing = F.lit(None).cast("string")
@@ -53,7 +55,7 @@ def with_reply(df: DataFrame, model: Model | None, name: str) -> DataFrame:
     def call(prompts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(attempt, prompts), columns=["reply", "error"])
 
-    called = df.withColumn("_call", call.asNondeterministic()("prompt"))
+    called = spread(df).withColumn("_call", call.asNondeterministic()("prompt"))
     return called.select(*df.columns, F.col("_call.reply").alias(name), "_call.error")
 
 
@@ -80,7 +82,8 @@ def answer_questions(
         context.alias("context"),
         prompt.alias("prompt"),
     )
-    return with_reply(prompts, model, "answer")
+    # Once stored, the prompts have a known size, so the slow calls can be spread over all cores.
+    return with_reply(materialize(prompts, "prompts") if model else prompts, model, "answer")
 
 
 def sql_prompts(questions: DataFrame, tables: Mapping[str, StructType]) -> DataFrame:

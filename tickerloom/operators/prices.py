@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import is_finite
 from tickerloom.functions.dates import ALL_TIME, PERIOD_NUMBERS, Span, period_number, period_start
-from tickerloom.operators.rows import drop_nulls
+from tickerloom.operators.rows import distinct_tickers, drop_nulls
 
 GRAINS = tuple(PERIOD_NUMBERS)
 
@@ -31,6 +31,11 @@ def positive_close_series(prices: DataFrame) -> DataFrame:
     return close_series(prices.where(F.col("close_price") > 0))
 
 
+def tracked_series(series: DataFrame, universe: DataFrame) -> DataFrame:
+    """The series of tracked tickers. None is hot, so later windows can share this shuffle."""
+    return series.join(distinct_tickers(universe), "ticker", "left_semi")
+
+
 def along_series() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("trade_date")
 

@@ -70,16 +70,21 @@ def lookup_join(
 
     Spark broadcasts `lookup` if it is small. Otherwise adaptive execution splits the hot keys of
     `facts` over many tasks, but only where the join shares its shuffles with no aggregation before
-    or after it. Joining on the keys packed into a struct guarantees that. Null keys never match.
+    or after it. Leading the keys with their hash guarantees that, and speeds up sorting as well.
+    Null keys never match.
     """
-    values = [column for column in lookup.columns if column not in keys]
-    packed = drop_nulls(lookup, *keys).select(F.struct(*keys).alias("_key"), *values)
-    key = F.struct(*keys)
-    if how != "inner":
-        return facts.join(packed, key == F.col("_key"), how).drop("_key")
-    # An inner join could broadcast `facts`, whose size Spark underrates after an explode.
-    joined = facts.join(packed, key == F.col("_key"), "left")
-    return joined.where(key.eqNullSafe(F.col("_key"))).drop("_key")
+    own = {key: f"_lookup_{key}" for key in keys}
+    digest = F.xxhash64(*keys)
+    # Equal values hash equally only if they have the same type.
+    typed = lookup.withColumns({k: F.col(k).try_cast(facts.schema[k].dataType) for k in keys})
+    hashed = typed.withColumn("_digest", digest).withColumnsRenamed(own)
+    same = [digest == F.col("_digest"), *(F.expr(f"`{a}` = `{b}`") for a, b in own.items())]
+    if how == "inner":
+        # An inner join could broadcast `facts`, whose size Spark underrates after an explode.
+        joined = facts.join(hashed, same, "left").where(digest.eqNullSafe(F.col("_digest")))
+    else:
+        joined = facts.join(hashed, same, how)
+    return joined.drop("_digest", *own.values())
 
 
 def matching_rows(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tickerloom.functions.columns import constant
 from tickerloom.functions.text import has_text
 from tickerloom.functions.vectors import is_usable_vector, unit_vectors
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
@@ -107,16 +108,21 @@ def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType)
     """Cut each cell's questions into blocks and its passages into shards, and pair those."""
     probes = questions.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
 
-    def parts(df: DataFrame, size: int, name: str) -> DataFrame:
-        return df.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+    def parts(df: DataFrame, size: int) -> Column:
+        """Into how many parts `df` cuts a row's cell. An index has a bounded number of cells."""
+        needed = dict(df.groupBy("cell").agg(F.ceil(F.count("*") / size)).collect())
+        by_cell = [needed.get(cell) for cell in range(max(needed, default=0) + 1)]
+        return F.get(constant(by_cell, "array<bigint>"), F.col("cell"))
 
-    blocks = parts(probes, MAX_BROADCAST_QUESTIONS, "blocks")
-    grid = materialize(blocks.join(parts(passages, TILE_PASSAGES, "shards"), "cell"), "tiles")
+    grid = {
+        "blocks": parts(probes, MAX_BROADCAST_QUESTIONS),
+        "shards": parts(passages, TILE_PASSAGES),
+    }
 
-    def tiled(df: DataFrame, key: str, own: str, other: str):
-        placed = df.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+    def tiled(df: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        placed = df.withColumns(grid).withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.groupBy("cell", "blocks", "shards")
+        return copied.groupBy("cell", *grid)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         batches = shard.drop_columns(["blocks", "shards"]).to_batches(max_chunksize=10_000)

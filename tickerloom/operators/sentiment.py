@@ -8,8 +8,6 @@ question marks amplify the sum, which is then squashed into the range.
 All of it is array expressions on the row's own tokens, so scoring needs no shuffle and no Python.
 """
 
-import zlib
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -62,46 +60,44 @@ def with_sentiment(df: DataFrame, text: ColumnOrName, lexicon: DataFrame, key: s
     """
     text = or_empty(text)
     tokenized = df.withColumn("_tokens", once(F.regexp_extract_all(text, F.lit(TOKEN), 0)))
-    tokenized = tokenized.withColumn("_lowered", once(F.transform("_tokens", F.lower)))
+    tokenized = tokenized.withColumn("_lowered", F.transform("_tokens", F.lower))
 
-    entries = _lexicon_entries(lexicon)
-    listed = entries.limit(MAX_INLINE_ENTRIES + 1).collect()
+    known = _lexicon_entries(lexicon)
+    listed = known.withColumn("hash", F.hash("token")).limit(MAX_INLINE_ENTRIES + 1).collect()
     if len(listed) <= MAX_INLINE_ENTRIES:
-        looked_up = tokenized.withColumn("_entries", once(_inline_lookup(listed)))
+        entries = _inline_lookup(listed)
     else:
-        looked_up = _joined_lookup(tokenized, entries, key)
+        tokenized, entries = _joined_lookup(tokenized, known, key), F.col("_found")
 
-    context = F.struct(
+    # A generator computes these once per text; as plain columns they could be redone per word.
+    per_text = F.struct(
+        entries.alias("_entries"),
         text.rlike(r"\p{Ll}").alias("_has_lower"),
-        (F.array_position("_lowered", "but") - 1).alias("_but_at"),
+        F.expr("int(array_position(_lowered, 'but')) - 1").alias("_but_at"),
     )
-    summed = looked_up.select("*", F.inline(F.array(context)))
-    summed = summed.withColumn("_sum", once(F.expr(_VALENCE_SUM)))
-    summed = summed.withColumn("_amplified", once(_amplify(F.col("_sum"), text)))
-    score = F.col("_amplified") / F.sqrt(F.col("_amplified") * F.col("_amplified") + SQUASH)
-    return summed.select(*df.columns, F.round(score, SCORE_PLACES).alias("sentiment"))
+    summed = tokenized.select("*", F.inline(F.array(per_text)))
+    summed = summed.withColumn("_sum", F.expr(_VALENCE_SUM))
+    amplified = summed.withColumn("_total", once(_amplify(F.col("_sum"), text)))
+    score = F.expr(f"round(_total / sqrt(_total * _total + {SQUASH}), {SCORE_PLACES})")
+    return amplified.select(*df.columns, score.alias("sentiment"))
 
 
 def _lexicon_entries(lexicon: DataFrame) -> DataFrame:
-    kind, valence = F.col("kind"), F.col("valence")
-    entry = F.struct(
-        F.when(kind == "word", valence).alias("valence"),
-        F.when(kind == "booster", valence).alias("boost"),
-        F.when(kind == "negator", NEGATION_FACTOR).alias("factor"),
-    )
-    return lexicon.where(kind != "plain").select("token", entry.alias("entry"))
+    entry = f"""named_struct(
+        'valence', IF(kind = 'word', valence, NULL),
+        'boost', IF(kind = 'booster', valence, NULL),
+        'factor', IF(kind = 'negator', {NEGATION_FACTOR}d, NULL))"""
+    return lexicon.where("kind != 'plain'").selectExpr("token", f"{entry} AS entry")
 
 
 def _inline_lookup(listed: list[Row]) -> Column:
     # Spark searches a map from end to end, so the entries are hashed into many tiny maps.
-    buckets = [{} for _ in range(len(listed) + 1)]
-    for token, entry in listed:
-        buckets[zlib.crc32(token.encode()) % len(buckets)][token] = entry.asDict()
-    table = constant(buckets, f"array<map<string, {ENTRY}>>")
-    return F.transform(
-        "_lowered",
-        lambda token: F.try_element_at(table[(F.crc32(token) % len(buckets)).cast("int")], token),
-    )
+    size = 1 << len(listed).bit_length()
+    buckets = [{} for _ in range(size)]
+    for token, entry, hashed in listed:
+        buckets[hashed % size][token] = entry.asDict()
+    table = constant([bucket or None for bucket in buckets], f"array<map<string, {ENTRY}>>")
+    return F.transform("_lowered", lambda token: table[F.hash(token).bitwiseAND(size - 1)][token])
 
 
 def _joined_lookup(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
@@ -110,7 +106,7 @@ def _joined_lookup(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFr
         tokenized.select(key, F.posexplode_outer("_lowered").alias("index", "token"))
         .join(entries, "token", "left")
         .groupBy(key)
-        .agg(in_order["entry"].alias("_entries"))
+        .agg(in_order["entry"].alias("_found"))
     )
     return tokenized.join(found, key)
 

@@ -24,7 +24,7 @@ from tickerloom.operators.rows import ALL_TICKERS, drop_nulls, filter_ticker, lo
 from tickerloom.operators.sentiment import mean_sentiment
 from tickerloom.operators.terms import count_terms, distinct_terms, heaviest_terms, in_vocabulary
 from tickerloom.operators.topic_steps import TOTAL
-from tickerloom.runtime import materialize, spread
+from tickerloom.runtime import is_small, materialize, spread
 
 TOPIC_RANGE = range(2, 11)
 WORD_RANGE = range(5, 21)
@@ -68,7 +68,7 @@ class TopicModel:
             (F.col("topic") + 1).alias("topic_no"),
             "term",
             # Cut, so that rounding errors can't lift the sum of a topic's weights above 1.
-            (F.floor((F.col("count") + prior) / mass * (1e15 - 100)) / 1e15).alias("weight"),
+            (F.floor((F.col("count") + prior) / mass * (1e12 - 1)) / 1e12).alias("weight"),
             "n_documents",
             "vocabulary_size",
         )
@@ -178,9 +178,11 @@ def _attach_model(shards: DataFrame, counts: DataFrame) -> DataFrame:
     """
     wanted = F.explode(F.array_append(F.array_distinct("terms"), TOTAL)).alias("term")
     in_order = F.sort_array(F.collect_list(F.struct("term", "counts")))["counts"]
+    tasks = [shards.sparkSession.sparkContext.defaultParallelism] if is_small(shards) else []
     attached = (
         shards.select(*SHARD_KEY, wanted)
         .join(counts.hint("merge"), ["corpus", "term"], "left")
+        .repartition(*tasks, *SHARD_KEY)
         .groupBy(SHARD_KEY)
         .agg(in_order.alias("found"))
         .selectExpr(
@@ -190,7 +192,7 @@ def _attach_model(shards: DataFrame, counts: DataFrame) -> DataFrame:
                 counts -> coalesce(counts, array_repeat(0d, size(found[0])))) AS model""",
         )
     )
-    return spread(shards, *SHARD_KEY).join(attached.hint("merge"), SHARD_KEY)
+    return shards.repartition(*tasks, *SHARD_KEY).join(attached.hint("merge"), SHARD_KEY)
 
 
 def _check_range(name: str, value: int, allowed: range) -> None:

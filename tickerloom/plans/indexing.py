@@ -36,8 +36,7 @@ PENDING_FILINGS_SQL = """
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker and year's section in overlapping chunks that end at natural boundaries."""
-    sections = spread(read_table(spark, data_dir, "filings"), *SECTION_KEY)
-    return chunk_sections(first_sections(sections))
+    return chunk_sections(spread(first_sections(read_table(spark, data_dir, "filings"))))
 
 
 def embed_text(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import Span
 from tickerloom.operators import price_audit, prices
-from tickerloom.operators.rows import filter_universe
 from tickerloom.plans.bars import VALID_BARS_SQL
 from tickerloom.plans.context import TRACKED_SQL
 from tickerloom.sources.files import read_table
@@ -67,7 +66,7 @@ LAST_TWO_YEARS_SQL = f"""
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's risers, fallers and top mover among the tracked tickers."""
     series = prices.positive_close_series(read_table(spark, data_dir, "prices_daily"))
-    tracked = filter_universe(series, read_table(spark, data_dir, "universe"))
+    tracked = prices.tracked_series(series, read_table(spark, data_dir, "universe"))
     return prices.daily_market_summary(tracked)
 
 

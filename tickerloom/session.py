@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON object that repeats a key keeps the last value, rather than counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Together these let the batches of a stream reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -252,12 +252,15 @@ class KeyedTable(LoadedTable):
         columns = ", ".join(self.schema.names)
         query = f"SELECT {columns} FROM {self._storage_name} WHERE {LOAD_NO} = {last}"
         if first < last:
+            key = ", ".join(self.key)
             same_key = " AND ".join(f"older.{column} = newer.{column}" for column in self.key)
             query += f"""
                 UNION ALL
                 SELECT {columns} FROM {self._storage_name} older
-                LEFT ANTI JOIN {self._storage_name} newer ON {same_key}
-                    AND newer.{LOAD_NO} > older.{LOAD_NO} AND newer.{LOAD_NO} > {first}
+                LEFT ANTI JOIN (
+                    SELECT {key}, max({LOAD_NO}) AS latest FROM {self._storage_name}
+                    WHERE {LOAD_NO} BETWEEN {first + 1} AND {last} GROUP BY {key}
+                ) newer ON {same_key} AND newer.latest > older.{LOAD_NO}
                 WHERE older.{LOAD_NO} BETWEEN {first} AND {last - 1}"""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
 

@@ -23,7 +23,7 @@ def stream_daily_sentiment(
     """Keep `daily_sentiment` current as headlines arrive in any order; each id counts once."""
 
     def update(news: DataFrame) -> None:
-        scores = dated_scores(spread(news, "news_id"), lexicon).distinct()
+        scores = dated_scores(spread(news, "news_id"), lexicon).dropDuplicates(["news_id"])
         warehouse.headline_scores.append_increment(scores)
         days = news.select("ticker", time_to_date("news_time").alias("news_date"))
         touched = warehouse.headline_scores.matching(days, days.columns)
