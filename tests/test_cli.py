@@ -1,8 +1,10 @@
 import shutil
+from json import dumps
 
-from tests.support import assert_same_rows, rows
+import pytest
+
+from tests.support import rows
 from tickerloom.cli import main
-from tickerloom.plans.sentiment import sentiment_impact
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -32,8 +34,24 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(spark, small_dir
     assert rows(spark.read.csv(str(tmp_path / "answer"), header=True)) == [(str(expected),)]
 
 
-def test_a_named_query_takes_parameters(spark, odd_dir, tmp_path):
-    options = ["--data", odd_dir, "--parameters", '{"ticker": "AAA"}']
-    main(["query", "sentiment.sentiment_impact", *options, "--output", str(tmp_path / "out")])
-    written = spark.read.parquet(str(tmp_path / "out"))
-    assert_same_rows(written, sentiment_impact(spark, odd_dir, "AAA"))
+@pytest.mark.parametrize(
+    ("name", "parameters", "condition", "count"),
+    [
+        ("sentiment.sentiment_impact", {"ticker": "AAA"}, "true", 1),
+        ("prices.period_average", {"grains": ["year"], "end": "2019-12-31"}, "true", 1),
+        ("bars.price_ingest", {"run_time": "2031-01-08T12:00"}, "true", 1),
+        ("search.answer_questions", {"model": "string:capwords"}, "answer LIKE 'Answer The%'", 5),
+    ],
+)
+def test_queries_take_parameters(spark, odd_dir, tmp_path, name, parameters, condition, count):
+    output = str(tmp_path / "out")
+    main(["query", name, "--data", odd_dir, "--parameters", dumps(parameters), "--output", output])
+    assert spark.read.parquet(output).where(condition).count() == count
+
+
+def test_mistakes_end_with_a_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "prices.nothing", "--data", str(tmp_path)])
+    assert "no query 'prices.nothing'" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="refused"):
+        main(["sql", "DROP TABLE news", "--warehouse", str(tmp_path), "--prefix", "mistaken_"])

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 
@@ -26,7 +27,7 @@ def forecasts(spark, *tickers: str):
 
 
 def test_tables_are_readable_by_name_with_their_declared_types(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's a folder"), "named_")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's a folder"), "named_")
     warehouse.setup()
     warehouse.chunks.upsert(frame(spark, schemas.CHUNKS, [chunk("a", "x")]))
     warehouse.forecasts.replace(forecasts(spark, "A"))
@@ -107,7 +108,7 @@ def test_a_replacement_is_all_or_nothing_and_deletes_no_file(spark, warehouse):
 def test_files_of_a_commit_that_broke_off_are_not_repeated(spark, warehouse):
     warehouse.setup()
     keys = [("A", 2020), ("B", 2020)]
-    half_written = Path(warehouse.index_ledger.location) / "load_no=1"
+    half_written = Path(warehouse.index_ledger.location.removeprefix("file:")) / "load_no=1"
     frame(spark, schemas.INDEX_LEDGER, keys[:1]).write.parquet(str(half_written))
     warehouse.setup()
     warehouse.index_ledger.append_unseen(frame(spark, schemas.INDEX_LEDGER, keys))

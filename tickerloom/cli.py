@@ -4,14 +4,18 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from importlib import import_module
 from pkgutil import resolve_name
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import forecasting, indexing, loads, prices
+from tickerloom.operators.embedding import Encoder
 from tickerloom.operators.filings import recent_years
-from tickerloom.operators.sql_console import SqlConsole
+from tickerloom.operators.generation import Model
+from tickerloom.operators.sql_console import RefusedStatement, SqlConsole
 from tickerloom.session import build_session
 from tickerloom.sources.exports import export_csv
 from tickerloom.sources.files import READ_OPTIONS, write_files
@@ -23,6 +27,12 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 STREAMS = ("prices", "news", "filings", "index", "sentiment", "forecasts")
+PARSERS = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    Model: resolve_name,
+    Encoder: resolve_name,
+}
 
 
 def setup(spark: SparkSession, options: Options) -> DataFrame:
@@ -100,13 +110,33 @@ def stream(spark: SparkSession, options: Options) -> None:
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Answer one read-only query on the warehouse's tables."""
     tables = {table.name: table.read() for table in _warehouse(spark, options).core_tables}
-    return SqlConsole(spark, tables).query(options.text, options.parameters)
+    try:
+        return SqlConsole(spark, tables).query(options.text, options.parameters)
+    except RefusedStatement as refusal:
+        raise SystemExit(f"refused: {refusal}") from None
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a named query, such as sentiment.sentiment_impact, on a folder of Parquet tables."""
-    plan = resolve_name(f"tickerloom.plans.{options.name}")
-    return plan(spark, options.data, **options.parameters)
+    types = get_type_hints(options.name)
+    arguments = {name: _parse(value, types.get(name)) for name, value in options.parameters.items()}
+    return options.name(spark, options.data, **arguments)
+
+
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tickerloom.plans.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"no query {name!r}; give it as module.query") from None
+
+
+def _parse(value: object, declared_type: object) -> object:
+    """A JSON parameter as the time, date, model or encoder that a query declares it to be."""
+    for option in (declared_type, *get_args(declared_type)):
+        if isinstance(value, str) and option in PARSERS:
+            return PARSERS[option](value)
+    return value
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -159,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
     add(sql, stored, parameters).add_argument("text")
     named = add(query, parameters)
-    named.add_argument("name")
+    named.add_argument("name", type=_named_query)
     named.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     return parser
 

@@ -19,10 +19,10 @@ PERIOD_NUMBERS = {"year": F.year, "quarter": F.quarter, "month": F.month, "week"
 def clock_literal(moment: date | datetime) -> Column:
     """A date or wall-clock literal. `lit` would shift a datetime by the machine's zone."""
     if not isinstance(moment, datetime):
-        return F.expr(f"DATE '{moment}'")
+        return F.expr(f"DATE '{moment.isoformat()}'")
     if moment.tzinfo is not None:
         raise ValueError(f"expected a wall-clock time without a zone, got {moment}")
-    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 @dataclass(frozen=True)

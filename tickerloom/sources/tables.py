@@ -38,7 +38,7 @@ class Layer:
             {"location": self.location},
         )
         found = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-        if folders.full_uri(self.spark, found) != folders.full_uri(self.spark, self.location):
+        if folders.full_uri(self.spark, found) != self.location:
             raise ValueError(f"database {self.database} lies at {found}; choose another prefix")
 
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 from tickerloom.runtime import run_together
-from tickerloom.sources import schemas
+from tickerloom.sources import folders, schemas
 from tickerloom.sources.tables import AppendTable, KeyedTable, Layer, SnapshotTable, Table
 
 SECTION_KEY = ("ticker", "filing_year")
@@ -24,7 +24,7 @@ class Warehouse:
         if not re.fullmatch("[A-Za-z0-9_]*", prefix):
             raise ValueError(f"a prefix has only letters, digits and underscores, not {prefix!r}")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = folders.full_uri(spark, location)
         stage, curated, search = (
             Layer(spark, name, prefix + name, f"{self.location}/{name}")
             for name in ("stage", "curated", "search")
