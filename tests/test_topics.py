@@ -5,9 +5,11 @@ from itertools import combinations
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, frame, rows, sql_rows
+from tickerloom.operators import topic_steps
 from tickerloom.operators.topic_steps import TOTAL, _exp_digamma
 from tickerloom.operators.topics import TopicSettings, headline_topics, topics_per_ticker
 from tickerloom.plans import topics
@@ -114,6 +116,28 @@ def test_monthly_shares_add_up_to_the_months_totals(spark, data_dir):
         assert weighted == pytest.approx(parts[0].month_sentiment, abs=1e-9)
 
 
+def test_cutting_a_batch_into_blocks_changes_no_fit(monkeypatch):
+    draw = random.Random(0)
+    shards = [
+        {
+            "corpus": name,
+            "vocabulary_size": 10,
+            "doc_ids": [100 * number + entry // 3 for entry in range(30)],
+            "terms": [term for _ in range(10) for term in draw.sample(THEMES[0], 3)],
+            "term_counts": [1] * 30,
+        }
+        for number, name in enumerate("ABCDE")
+    ]
+
+    def fit() -> list[tuple]:
+        batches = topic_steps.fit_alone([pa.RecordBatch.from_pylist(shards)], 3, 42)
+        return rows(pa.Table.from_batches(batches))
+
+    whole = fit()
+    monkeypatch.setattr(topic_steps, "BLOCK_ENTRIES", 70)
+    assert fit() == whole
+
+
 def test_exp_digamma():
     values = np.array([0.1, 1 / 3, 1.0, 7.5, 1e4])
     slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (x * 2e-5) for x in values]

@@ -1,6 +1,6 @@
 """Filters, joins and reductions that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,13 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max_by, ())
 
 
-def _one_per_key(df, keys, order, pick, totals) -> DataFrame:
+def _one_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[str, Column], Column],
+    totals: Sequence[Column],
+) -> DataFrame:
     # A lone column stays unwrapped because a struct would rule out hash aggregation.
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [pick(column, rank).alias(column) for column in df.columns if column not in keys]

@@ -1,7 +1,7 @@
 """The variational updates of latent Dirichlet allocation, as tasks apply them to their shards.
 
 A shard is one row that holds a bounded number of (document, term, count) entries of one corpus.
-All shards of an Arrow batch are updated in the same array operations, without affecting each other.
+Many small shards are updated in the same array operations, without affecting each other.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from tickerloom.functions.vectors import as_list_array, as_matrix
 TOTAL = ""
 FIT_ITERATIONS = 15
 SWEEPS_PER_STEP = 8
+BLOCK_ENTRIES = 250_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -73,8 +74,7 @@ class _Shards:
 
 def fit_alone(batches: Batches, n_topics: int, seed: int) -> Batches:
     """Fit a model to each shard by itself, from a start that depends only on seed and term."""
-    for batch in batches:
-        shards = _Shards(batch, n_topics)
+    for shards in _in_blocks(batches, n_topics):
         terms = shards.word_terms.to_numpy(zero_copy_only=False)
         keys = (f"{seed % 10**12:012d}{topic:04d}" for topic in range(n_topics))
         word_counts = 0.5 + np.stack([pd.util.hash_array(terms, hash_key=k) for k in keys]) / 2**64
@@ -86,20 +86,27 @@ def fit_alone(batches: Batches, n_topics: int, seed: int) -> Batches:
 
 def expected_counts(batches: Batches, n_topics: int) -> Batches:
     """Each shard's contribution to the next model of its corpus."""
-    for batch in batches:
-        shards = _Shards(batch, n_topics)
+    for shards in _in_blocks(batches, n_topics):
         yield shards.model_rows(shards.expect_under_model()[0])
 
 
 def topic_shares(batches: Batches, n_topics: int) -> Batches:
     """Each document's topic shares under the attached model."""
-    for batch in batches:
-        shards = _Shards(batch, n_topics)
+    for shards in _in_blocks(batches, n_topics):
         _, mix = shards.expect_under_model()
         shares = as_list_array((mix / mix.sum(axis=0)).T)
         yield pa.record_batch({"doc_id": shards.doc_ids, "shares": shares})
 
 
+def _in_blocks(batches: Batches, n_topics: int) -> Iterator[_Shards]:
+    """Runs of whole shards with about BLOCK_ENTRIES entries, which bounds a task's memory."""
+    for batch in batches:
+        block = np.cumsum(pc.list_value_length(batch["terms"])) // BLOCK_ENTRIES
+        _, starts, lengths = np.unique(block, return_index=True, return_counts=True)
+        for start, length in zip(starts, lengths):
+            yield _Shards(batch.slice(start, length), n_topics)
+
+
 def _sum_by(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(index, row) for row in rows])
 
