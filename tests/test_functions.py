@@ -111,6 +111,7 @@ def test_clean_filing_text(check):
         ("a \r\n&nbsp;\r\n\n b", "a \r\n b"),
         ("##TABLE_##TABLE_ENDSTART &#35;#TABLE_END", "##TABLE_START "),
         ("&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";", "A \N{REPLACEMENT CHARACTER}"),
+        ("&#11;&#x7f &#0;&#38;lt;", "\x0b\x7f \N{REPLACEMENT CHARACTER}&lt;"),
         ("", ""),
         (None, None),
     ]

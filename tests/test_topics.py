@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, frame, rows, sql_rows
+from tests.support import assert_same_rows, final_plan, frame, rows, sql_rows
 from tickerloom.operators import topic_steps
 from tickerloom.operators.topic_steps import TOTAL, _exp_digamma
 from tickerloom.operators.topics import TopicSettings, headline_topics, topics_per_ticker
@@ -57,6 +57,16 @@ def test_planted_themes_are_found_and_every_word_is_counted(spark, no_stops, sha
     assert max(len(row.terms) for row in model.shards.collect()) < 1.5 * shard_entries
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, small_dir, monkeypatch):
+    fitted = rows(topics.topic_model_per_ticker(spark, small_dir))
+    monkeypatch.setattr("tickerloom.operators.terms.MAX_BROADCAST_TERMS", 200)
+    monkeypatch.setattr("tickerloom.operators.terms.MAX_BROADCAST_KEY_BYTES", 12)
+    assert rows(topics.topic_model_per_ticker(spark, small_dir)) == fitted
+    counts = topics.term_counts(spark, small_dir)
+    assert "Union" in final_plan(counts)
+    assert rows(counts) == sql_rows(small_dir, topics.TERM_COUNTS_SQL)
+
+
 def test_other_tickers_do_not_affect_a_tickers_topics(spark, no_stops):
     own, others = themed("A", 40), themed("B", 600, 1000) + themed("C", 7, 5000)
     settings = TopicSettings(shard_entries=1000)

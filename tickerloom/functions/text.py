@@ -20,7 +20,7 @@ TERM = r"[\p{L}\p{N}_]{2,}"
 TABLE_MARKERS = "##TABLE_START|##TABLE_END"
 BLANK_LINES = r"\n\p{IsWhite_Space}*\n"
 ITEM_LEAD = r"^[ \t]*item[ \t\xa0]+"
-LONG_NUMERIC_ENTITY = re.compile(r"&#([0-9]{9,})")
+NUMERIC_ENTITY = re.compile(r"&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));?")
 
 
 def has_text(column: ColumnOrName) -> Column:
@@ -77,9 +77,16 @@ def item_section(body: ColumnOrName, item: str = "7") -> Column:
 
 
 def _unescape(text: str) -> str:
-    # Python refuses to convert thousands of digits; eight already lie beyond Unicode.
-    bounded = LONG_NUMERIC_ENTITY.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], text)
-    return html.unescape(bounded)
+    return html.unescape(NUMERIC_ENTITY.sub(_prepare_numeric, text))
+
+
+def _prepare_numeric(entity: re.Match) -> str:
+    """Cover where `html.unescape` leaves HTML5: it fails on huge numbers and drops controls."""
+    decimal, hexadecimal = entity.groups()
+    # Eight significant digits already lie beyond Unicode.
+    code = int(hexadecimal, 16) if hexadecimal else int("0" + decimal.lstrip("0")[:8])
+    canonical = f"&#x{code:x};"
+    return canonical if html.unescape(canonical) else chr(code)
 
 
 @F.pandas_udf(StringType())

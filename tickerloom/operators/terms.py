@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import terms
 from tickerloom.operators.rows import drop_nulls, lookup_join, matching_rows
+from tickerloom.runtime import materialize
 
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_PERCENT = 95
+MAX_BROADCAST_TERMS = 250_000
+MAX_BROADCAST_KEY_BYTES = 100
 REPEATED_TERM = r"([^ ]++ )\1*+"
 
 
@@ -51,11 +54,28 @@ def vocabulary(documents: DataFrame, text: str, stops: DataFrame) -> DataFrame:
     return mentions.agg(F.count("*").alias("doc_count")).where(in_vocabulary(n_documents))
 
 
+def join_vocabulary(mentions: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Join one row per document and term to a materialized vocabulary, without a hot term.
+
+    A small vocabulary is broadcast whole. Of a larger one, at most N terms can each make up 1/N of
+    all mentions. Those are broadcast, and only the mentions of the others are shuffled.
+    """
+    size = F.octet_length(F.concat(*keys))
+    n_terms, n_bytes, n_mentions = stored.agg(F.count("*"), F.sum(size), F.sum("doc_count")).first()
+    if max(n_terms, (n_bytes or 0) / MAX_BROADCAST_KEY_BYTES) <= MAX_BROADCAST_TERMS:
+        return mentions.join(F.broadcast(stored), keys)
+    frequent = F.col("doc_count") >= n_mentions / MAX_BROADCAST_TERMS
+    is_common = frequent & (size <= MAX_BROADCAST_KEY_BYTES)
+    common = F.broadcast(stored.where(is_common))
+    others = lookup_join(mentions.join(common, keys, "left_anti"), stored.where(~is_common), keys)
+    return mentions.join(common, keys).unionByName(others)
+
+
 def term_counts(documents: DataFrame, key: str, text: str, stops: DataFrame) -> DataFrame:
     """Per document and vocabulary term, its occurrences and the documents that hold the term."""
     counts = count_terms(documents.select(key, text), text, stops)
-    known = lookup_join(counts, vocabulary(documents, text, stops), ["term"])
-    return known.select(key, "term", "term_count", "doc_count")
+    stored = materialize(vocabulary(documents, text, stops), "vocabulary")
+    return join_vocabulary(counts, stored, ["term"]).select(key, "term", "term_count", "doc_count")
 
 
 def top_terms(

@@ -22,7 +22,13 @@ from tickerloom.functions.dates import period_start, time_to_date
 from tickerloom.operators import topic_steps
 from tickerloom.operators.rows import ALL_TICKERS, drop_nulls, filter_ticker, lookup_join
 from tickerloom.operators.sentiment import mean_sentiment
-from tickerloom.operators.terms import count_terms, distinct_terms, heaviest_terms, in_vocabulary
+from tickerloom.operators.terms import (
+    count_terms,
+    distinct_terms,
+    heaviest_terms,
+    in_vocabulary,
+    join_vocabulary,
+)
 from tickerloom.operators.topic_steps import TOTAL
 from tickerloom.runtime import is_small, materialize, spread
 
@@ -153,7 +159,8 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
         F.count("*").cast("int").alias("vocabulary_size"),
         F.ceil(F.sum("doc_count") / shard_entries).alias("n_shards"),
     )
-    entries = lookup_join(counts, lookup_join(vocabulary, corpora, ["corpus"]), ["corpus", "term"])
+    described = lookup_join(vocabulary, corpora, ["corpus"], "left")
+    entries = join_vocabulary(counts, described, ["corpus", "term"])
     fields = ["doc_id", "term", "term_count"]
     return (
         entries.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.col("n_shards")))

@@ -36,7 +36,7 @@ def copy_tables(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
     def copy(name: str) -> None:
         rows = read_table(warehouse.spark, data_dir, name)
         if name == "chunks":
-            warehouse.chunks.upsert(rows)
+            warehouse.chunks.upsert(spread(rows))
         else:
             getattr(warehouse, name).append(rows)
 

@@ -142,7 +142,7 @@ EXPORTED_SECTIONS_SQL = """
 
 def extract_triples(spark: SparkSession, data_dir: str, model: generation.Model) -> DataFrame:
     """Up to 25 entity-relationship triples per section, as `model` reads them, in JSON."""
-    return generation.extract_triples(read_texts(spark, data_dir, "filings"), model)
+    return generation.extract_triples(read_table(spark, data_dir, "filings"), model)
 
 
 def triples_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:

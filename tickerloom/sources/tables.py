@@ -5,6 +5,7 @@ Each table takes one writer at a time.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -42,7 +43,7 @@ class Layer:
             raise ValueError(f"database {self.database} lies at {found}; choose another prefix")
 
 
-class Table:
+class Table(ABC):
     """A table with a declared schema, created on first use and readable by its catalog name."""
 
     def __init__(self, layer: Layer, name: str, schema: StructType):
@@ -65,8 +66,9 @@ class Table:
         self._create_on_first_use()
         return self.spark.table(self.catalog_name)
 
+    @abstractmethod
     def _register(self) -> None:
-        raise NotImplementedError
+        """Make the catalog agree with the files."""
 
     def _create_on_first_use(self) -> None:
         if not self._registered:
