@@ -70,6 +70,8 @@ def _sortable(value):
 
 
 def _same(a, b, tolerance: float) -> bool:
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same(x, y, tolerance) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance) or (a != a and b != b)
     return a == b

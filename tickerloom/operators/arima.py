@@ -2,9 +2,10 @@
 
 Each difference of successive closes is regressed on the p differences before it, without a
 constant. Spark builds the lags and sums the normal equations; Python sees one row per ticker and
-solves a p-by-p system. All functions take a `close_series`.
+solves a p-by-p system. A `series` is always a `close_series`.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from itertools import combinations_with_replacement
 
@@ -16,71 +17,56 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tickerloom.functions.dates import clock_literal, forecast_date
 from tickerloom.operators.prices import along_series
+from tickerloom.operators.rows import drop_nulls
 
 ORDER = 5
 MIN_EIGENVALUE_RATIO = 1e-9
+FORECAST_COLUMNS = ["ticker", "forecast_date", "n_closes", "arima_forecast", "status"]
 
 
-def _with_differences(series: DataFrame, order: int) -> DataFrame:
-    """Add `d0`, the change that led to the row's close, and `d1` to `d<order>`, those before."""
-    window = along_series()
-    earlier = {f"c{back}": F.lag("close_price", back).over(window) for back in range(1, order + 2)}
-    closes = ["close_price", *earlier]
-    changes = [f"{closes[back]} - {closes[back + 1]} AS d{back}" for back in range(order + 1)]
-    return series.withColumns(earlier).selectExpr(*series.columns, *changes)
-
-
-@F.pandas_udf(ArrayType(DoubleType()))
-def _solve(upper_triangles: pd.Series, moments: pd.Series) -> pd.Series:
-    """Solve a batch of normal equations; null where they are singular or nearly so."""
-    right = np.stack(moments)
-    order = right.shape[1]
-    rows, columns = np.triu_indices(order)
-    gram = np.empty((len(right), order, order))
-    gram[:, rows, columns] = gram[:, columns, rows] = np.stack(upper_triangles)
-    gram[~(np.isfinite(gram).all(axis=(1, 2)) & np.isfinite(right).all(axis=1))] = 0
-    eigenvalues = np.linalg.eigvalsh(gram)
-    solvable = eigenvalues[:, 0] > MIN_EIGENVALUE_RATIO * eigenvalues[:, -1]
-    gram[~solvable] = np.eye(order)
-    solutions = np.linalg.solve(gram, right[:, :, None])[:, :, 0]
-    return pd.Series([row if ok else None for row, ok in zip(solutions, solvable)])
+def arima_forecast(series: DataFrame, order: int = ORDER) -> DataFrame:
+    """Each ticker's next close. Too short or too regular a series falls back on its last close."""
+    return with_forecast(normal_equations(series, order), order).select(FORECAST_COLUMNS)
 
 
-def _fit(differences: DataFrame, order: int) -> DataFrame:
-    """Per ticker: `n_closes`, the `coefficients` or null, and the state at the last close."""
-    lags = range(1, order + 1)
-
-    def sums(pairs) -> Column:
-        products = (f"sum(IF(d{order} IS NULL, 0d, d{a} * d{b}))" for a, b in pairs)
-        return F.expr(f"array({', '.join(products)})")
-
-    latest = ["close_price", *(f"d{back}" for back in range(order))]
-    summed = differences.groupBy("ticker").agg(
-        F.count("*").cast("int").alias("n_closes"),
-        F.max("trade_date").alias("last_date"),
-        sums(combinations_with_replacement(lags, 2)).alias("gram"),
-        sums((0, lag) for lag in lags).alias("moments"),
-        *(F.max_by(column, "trade_date").alias(column) for column in latest),
-    )
-    long_enough = F.col("n_closes") > 2 * order
-    return summed.withColumn("coefficients", F.when(long_enough, _solve("gram", "moments")))
+def normal_equations(series: DataFrame, order: int = ORDER) -> DataFrame:
+    """All that a fit needs of each series, in one row of fixed size.
 
+    That is `n_closes`, the `last_date`, the `recent` closes from the newest back, and the sums
+    `gram` (its upper triangle) and `moments`.
+    """
+    return _sum_equations(_with_differences(series, order), order)
 
-def _expected_change(order: int, newest: int) -> Column:
-    """The model's next change, given the changes from `d<newest>` backwards."""
-    return F.expr(" + ".join(f"coefficients[{k}] * d{newest + k}" for k in range(order)))
 
+def extend_equations(known: DataFrame, later: DataFrame, order: int = ORDER) -> DataFrame:
+    """The `normal_equations` of series that continue `known` ones, without their earlier closes.
 
-def arima_forecast(series: DataFrame, order: int = ORDER) -> DataFrame:
-    """Each ticker's next close. Too short or too regular a series falls back on its last close."""
-    change = _expected_change(order, newest=0)
-    return _fit(_with_differences(series, order), order).select(
-        "ticker",
-        forecast_date("last_date").alias("forecast_date"),
-        "n_closes",
-        (F.col("close_price") + F.coalesce(change, F.lit(0.0))).alias("arima_forecast"),
-        F.when(F.col("coefficients").isNull(), "fallback").otherwise("ok").alias("status"),
+    `later` holds closes after each known ticker's last date, and whole series of other tickers.
+    """
+    lead_in = known.select("ticker", "last_date", F.posexplode("recent")).selectExpr(
+        "ticker", "date_sub(last_date, pos) AS trade_date", "col AS close_price"
     )
+    # The lead-in is one close too short for an equation of its own, so none is counted twice.
+    added = normal_equations(drop_nulls(lead_in, "close_price").unionByName(later), order)
+    before = known.select("ticker", F.struct("n_closes", "gram", "moments").alias("before"))
+    not_in_lead_in = F.greatest(F.col("before.n_closes") - (order + 1), F.lit(0))
+    totals = {
+        sums: F.coalesce(F.zip_with(sums, f"before.{sums}", lambda a, b: a + b), sums)
+        for sums in ("gram", "moments")
+    }
+    merged = added.join(before, "ticker", "left").withColumns(totals)
+    return merged.withColumn("n_closes", F.col("n_closes") + not_in_lead_in).drop("before")
+
+
+def with_forecast(equations: DataFrame, order: int = ORDER) -> DataFrame:
+    """Add `forecast_date`, `arima_forecast` and `status` to `normal_equations`."""
+    change = _weighted(f"recent[{back}] - recent[{back + 1}]" for back in range(order))
+    forecast = {
+        "forecast_date": forecast_date("last_date"),
+        "arima_forecast": F.col("recent")[0] + F.coalesce(change, F.lit(0.0)),
+        "status": F.when(F.col("coefficients").isNull(), "fallback").otherwise("ok"),
+    }
+    return _with_coefficients(equations, order).withColumns(forecast).drop("coefficients")
 
 
 def arima_backtest(series: DataFrame, holdout_start: date, order: int = ORDER) -> DataFrame:
@@ -90,10 +76,9 @@ def arima_backtest(series: DataFrame, holdout_start: date, order: int = ORDER) -
     """
     differences = _with_differences(series, order)
     held_out = F.col("trade_date") >= clock_literal(holdout_start)
-    models = _fit(differences.where(~held_out), order).select(
-        "ticker", F.col("n_closes").alias("n_train"), "coefficients"
-    )
-    error = F.col("d0") - _expected_change(order, newest=1)
+    fitted = _with_coefficients(_sum_equations(differences.where(~held_out), order), order)
+    models = fitted.select("ticker", F.col("n_closes").alias("n_train"), "coefficients")
+    error = F.col("d0") - _weighted(f"d{back}" for back in range(1, order + 1))
     return (
         differences.where(held_out)
         .join(models, "ticker")
@@ -106,3 +91,55 @@ def arima_backtest(series: DataFrame, holdout_start: date, order: int = ORDER) -
         )
         .where(F.col("n_tested") > 0)
     )
+
+
+def _with_differences(series: DataFrame, order: int) -> DataFrame:
+    """Per row, `c<k>` is the close k rows back and `d<k>` the change that led to it."""
+    window = along_series()
+    closes = {f"c{back}": F.lag("c0", back).over(window) for back in range(1, order + 2)}
+    changes = [f"c{back} - c{back + 1} AS d{back}" for back in range(order + 1)]
+    lagged = series.withColumnRenamed("close_price", "c0").withColumns(closes)
+    return lagged.selectExpr("*", *changes)
+
+
+def _sum_equations(differences: DataFrame, order: int) -> DataFrame:
+    def array_of(expressions: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(expressions)})")
+
+    def sums(pairs: Iterable[tuple[int, int]]) -> Column:
+        return array_of(f"sum(IF(d{order} IS NULL, 0d, d{a} * d{b}))" for a, b in pairs)
+
+    lags = range(1, order + 1)
+    return differences.groupBy("ticker").agg(
+        F.count("*").cast("int").alias("n_closes"),
+        F.max("trade_date").alias("last_date"),
+        array_of(f"max_by(c{back}, trade_date)" for back in range(order + 1)).alias("recent"),
+        sums(combinations_with_replacement(lags, 2)).alias("gram"),
+        sums((0, lag) for lag in lags).alias("moments"),
+    )
+
+
+def _with_coefficients(equations: DataFrame, order: int) -> DataFrame:
+    long_enough = F.col("n_closes") > 2 * order
+    return equations.withColumn("coefficients", F.when(long_enough, _solve("gram", "moments")))
+
+
+def _weighted(changes: Iterable[str]) -> Column:
+    """The model's next change, given the changes before it from the newest back."""
+    return F.expr(" + ".join(f"coefficients[{k}] * ({term})" for k, term in enumerate(changes)))
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _solve(upper_triangles: pd.Series, moments: pd.Series) -> pd.Series:
+    """Solve a batch of normal equations; null where they are singular or nearly so."""
+    right = np.stack(moments)
+    order = right.shape[1]
+    rows, columns = np.triu_indices(order)
+    gram = np.empty((len(right), order, order))
+    gram[:, rows, columns] = gram[:, columns, rows] = np.stack(upper_triangles)
+    gram[~(np.isfinite(gram).all(axis=(1, 2)) & np.isfinite(right).all(axis=1))] = 0
+    eigenvalues = np.linalg.eigvalsh(gram)
+    solvable = eigenvalues[:, 0] > MIN_EIGENVALUE_RATIO * eigenvalues[:, -1]
+    gram[~solvable] = np.eye(order)
+    solutions = np.linalg.solve(gram, right[:, :, None])[:, :, 0]
+    return pd.Series([row if ok else None for row, ok in zip(solutions, solvable)])

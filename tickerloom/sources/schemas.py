@@ -58,7 +58,15 @@ HEADLINE_SCORES = _columns(news_id=LONG, ticker=TEXT, news_date=DATE, sentiment=
 DAILY_SENTIMENT = _columns(ticker=TEXT, news_date=DATE, n_headlines=LONG, sentiment=DOUBLE)
 CLOSE_HISTORY = _columns(ticker=TEXT, trade_date=DATE, close_price=DOUBLE)
 LIVE_FORECASTS = _columns(
-    ticker=TEXT, forecast_date=DATE, n_closes=INT, arima_forecast=DOUBLE, status=TEXT
+    ticker=TEXT,
+    forecast_date=DATE,
+    n_closes=INT,
+    arima_forecast=DOUBLE,
+    status=TEXT,
+    last_date=DATE,
+    recent=ArrayType(DOUBLE),
+    gram=ArrayType(DOUBLE),
+    moments=ArrayType(DOUBLE),
 )
 
 # The search layer.

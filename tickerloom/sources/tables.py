@@ -230,13 +230,13 @@ class KeyedTable(LoadedTable):
         self._define_view()
         return written
 
-    def compact(self) -> None:
-        """Rewrite the current records as one load, so that reading needs no join.
+    def compact(self, above_loads: int = 1) -> None:
+        """Rewrite more than `above_loads` loads as one, so that reading needs no join.
 
         An empty folder `_compacted-N` then marks that the loads before N may be expired.
         """
         self._create_on_first_use()
-        if len(self._load_numbers()) > 1:
+        if len(self._load_numbers()) > above_loads:
             self._write_load(self.read())
             folders.make_folder(self.spark, f"{self.location}/_compacted-{self._last_issued}")
             self._register()

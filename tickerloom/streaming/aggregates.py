@@ -1,26 +1,31 @@
 """Streams that keep a result table current: daily sentiment and next-close forecasts.
 
-Each batch adds its facts to a history table, and recomputes from that history only the results
-which it touches. Nothing is added to a running total, so a repeated batch can't count twice.
+Each batch adds its facts to a history table and upserts only the results that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.dates import time_to_date
-from tickerloom.operators.arima import arima_forecast
+from tickerloom.operators.arima import extend_equations, with_forecast
 from tickerloom.operators.insights import daily_means, dated_scores
 from tickerloom.operators.prices import close_series
-from tickerloom.runtime import spread
+from tickerloom.runtime import materialize, spread
 from tickerloom.sources import schemas
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.arrivals import Arrivals
 
+MAX_LIVE_LOADS = 20
+
 
 def stream_daily_sentiment(
     warehouse: Warehouse, arrivals: Arrivals, lexicon: DataFrame
 ) -> StreamingQuery:
-    """Keep `daily_sentiment` current as headlines arrive in any order; each id counts once."""
+    """Keep `daily_sentiment` current as headlines arrive in any order.
+
+    A touched day is averaged anew from the stored scores, one per id, so no repeat counts twice.
+    """
 
     def update(news: DataFrame) -> None:
         scores = dated_scores(spread(news, "news_id"), lexicon).dropDuplicates(["news_id"])
@@ -33,12 +38,22 @@ def stream_daily_sentiment(
 
 
 def stream_forecasts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
-    """Keep one ARIMA forecast per ticker in `live_forecasts` as prices arrive in any order."""
+    """Keep one ARIMA forecast per ticker in `live_forecasts` as prices arrive in any order.
+
+    Newer closes extend the ticker's stored sums, at a cost that doesn't depend on its history.
+    Only a ticker that gets an old date, as in a repeated batch, is summed anew from its history.
+    """
+    history, live = warehouse.close_history, warehouse.live_forecasts
 
     def update(prices: DataFrame) -> None:
         # Repeats need no check here, since a series keeps only the greatest close of a date.
-        warehouse.close_history.append(close_series(prices))
-        touched = warehouse.close_history.matching(prices, ["ticker"])
-        warehouse.live_forecasts.upsert(arima_forecast(close_series(touched)))
+        closes = history.append(close_series(prices))
+        starts = closes.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+        known = materialize(live.read().join(starts, "ticker"), "known-series")
+        revised = known.where("first_date <= last_date")
+        if not revised.isEmpty():
+            closes = close_series(closes.unionByName(history.matching(revised, ["ticker"])))
+        live.upsert(with_forecast(extend_equations(known.where("first_date > last_date"), closes)))
+        live.compact(above_loads=MAX_LIVE_LOADS)
 
     return arrivals.follow(warehouse, "forecasts", schemas.PRICES_DAILY, update)
