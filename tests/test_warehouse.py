@@ -66,6 +66,15 @@ def test_a_span_opens_only_the_files_of_its_years(spark, warehouse):
     assert len(recent.inputFiles()) == 2
 
 
+def test_a_batch_opens_only_the_files_of_its_own_years(spark, warehouse, large_inputs):
+    days = [("A", date(year, 6, 1), 1.0, 1) for year in range(2018, 2025)]
+    warehouse.prices_daily.append(frame(spark, schemas.PRICES_DAILY, days))
+    batch = frame(spark, schemas.PRICES_DAILY, [days[0], days[-1]])
+    found = warehouse.prices_daily.matching(batch, ["ticker", "trade_date"])
+    assert rows(found) == [days[0], days[-1]]
+    assert len(found.inputFiles()) == 2
+
+
 def test_new_rows_get_ids_above_the_stored_ones(spark, warehouse):
     warehouse.filings.append(frame(spark, schemas.FILINGS, [(10**9, "A", 2020, "x", None)]))
     fresh = frame(spark, schemas.FILINGS, [(0, "A", year, "y", None) for year in (2021, 2022)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -51,7 +52,7 @@ class Span:
     def overlaps_year(self, column: ColumnOrName) -> Column:
         return self._between(as_column(column), lambda bound: F.lit(bound.year))
 
-    def _between(self, value: Column, literal) -> Column:
+    def _between(self, value: Column, literal: Callable[[date], Column]) -> Column:
         inside = F.lit(True)
         if self.start is not None:
             inside &= value >= literal(self.start)

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import Span
-
 ALL_TICKERS = "All"
 
 
@@ -114,8 +112,3 @@ def row_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFram
     )
     counts = [F.count_if(F.col("_table") == n).alias(name) for n, name in enumerate(tables)]
     return stacked.groupBy(*keys).agg(*counts)
-
-
-def time_span(df: DataFrame, column: str) -> Span:
-    """The range that a date or time column covers. Runs a job."""
-    return Span(*df.agg(F.min(column), F.max(column)).first())

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions.dates import ALL_TIME, Span
 from tickerloom.operators.ordering import with_new_ids
-from tickerloom.operators.rows import matching_rows, new_rows, time_span
+from tickerloom.operators.rows import matching_rows, new_rows
 from tickerloom.runtime import cached, is_small
 from tickerloom.sources import folders
 
@@ -197,11 +197,16 @@ class AppendTable(LoadedTable):
             return self.append(unseen.hint("rebalance"))
 
     def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share `keys` with a batch, sought only within its time range."""
-        stored = self.read()
-        if self.time_column and not is_small(stored):
-            stored = self.read(time_span(batch, self.time_column))
-        return matching_rows(stored, batch, keys)
+        """The stored rows that share `keys` with a batch.
+
+        Only the batch's own years and time range are scanned, so one late row opens one more year.
+        """
+        if self.time_column is None or is_small(self.read()):
+            return matching_rows(self.read(), batch, keys)
+        time = self.time_column
+        years, *bounds = batch.agg(F.collect_set(F.year(time)), F.min(time), F.max(time)).first()
+        nearby = self.loads().where(F.col(YEAR).isin(years) & Span(*bounds).contains(time))
+        return matching_rows(nearby.select(self.schema.names), batch, keys)
 
     def _highest_id(self) -> int:
         """Scans each load only once, which spares a stream a full scan per batch."""
