@@ -11,6 +11,7 @@ from tickerloom.sources import schemas
 from tickerloom.sources.exports import export_csv, export_vector_records, read_vector_records
 from tickerloom.sources.files import read_files
 
+# Made up for the test: the pieces of deliberately garbled text.
 AWKWARD = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "'", "a", "é📈", "\0"]
 
 

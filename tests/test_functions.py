@@ -119,6 +119,7 @@ def test_clean_filing_text(check):
 
 
 def test_json_list_takes_only_whole_documents(check):
+    # Made up for the test: deliberately broken replies.
     malformed = ["[1", "[1] x", "[1],[2]", "[1]]", "[1,]", "['a']", "[NaN]", '"[1]"', "{}", ""]
     cases = [(" [1, null, {}]\n", 3), ("[]", 0), ('[{"a": 1, "a": 2}]', 1)]
     cases += [(reply, None) for reply in [*malformed, None]]
