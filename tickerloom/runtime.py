@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPLIT_BYTES = 128 << 20
 CONCURRENT_ACTIONS = 8
 
@@ -34,6 +35,20 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a new Parquet table, and let Spark free the shuffles behind it right away.
+
+    They would otherwise fill the executors' disks until some later garbage collection.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder and read from there.
 
@@ -41,7 +56,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     the optimizer the true size, so the result is broadcast in joins only if it is in fact small.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
