@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.brute_force import terms_of
+from tests.support import frame, session_settings
 from tickerloom.functions import dates, text
 from tickerloom.functions.columns import is_finite
 from tickerloom.functions.dates import Span
@@ -76,8 +77,8 @@ def test_white_space_is_unicodes_own_set(check):
 
 def test_terms_are_the_same_in_spark_and_python(check):
     samples = ["Don't re-RUN x_1 a 速報 Été 3½", "📈", "", None]
-    assert text.terms_of(samples[0]) == ["don", "re", "run", "x_1", "速報", "été", "3½"]
-    check(text.terms, "string", [(sample, text.terms_of(sample)) for sample in samples])
+    assert terms_of(samples[0]) == ["don", "re", "run", "x_1", "速報", "été", "3½"]
+    check(text.terms, "string", [(sample, terms_of(sample)) for sample in samples])
 
 
 def test_strip_code_fences(check):
@@ -126,6 +127,19 @@ def test_json_list_takes_only_whole_documents(check):
     check(lambda reply: F.array_size(json_list(reply)), "string", cases)
 
 
+@pytest.mark.parametrize("allowed", [False, True])
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark, check, allowed):
+    replies = [
+        '[{"t": "a", "thumb": {"w": 1, "w": 2}}, {"t": "b", "w": [{"w": 3}]}]',
+        r'[{"t": "{\"t\": }", "u": {"t": 0}, "\u0074" : "é:", "T": 1}, "t", {"": 1, "": null}]',
+    ]
+    compact = {"separators": (",", ":"), "sort_keys": True, "ensure_ascii": False}
+    cases = [(reply, json.dumps(json.loads(reply), **compact)) for reply in replies]
+    cases += [('[{"a": 1, "a": 2}', None), ("[{'a': 1, 'a': '{{{'}]", None)]
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        check(lambda reply: F.to_json(json_list(reply)), "string", cases)
+
+
 def test_json_record_keeps_nulls(spark):
     record = frame(spark, "a string, b int", [('"é', None)]).select(json_record("a", "b")).first()
     assert json.loads(record[0]) == {"a": '"é', "b": None}

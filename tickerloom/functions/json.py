@@ -7,9 +7,11 @@ text "1", and one element of the wrong shape doesn't spoil the list around it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnOrName
+from tickerloom.functions.columns import ColumnOrName, constant
 
 END_MARK = "tickerloom:end-of-document"
+# A string, with its colon if it is a key; a brace; or anything else up to the next of these.
+TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
 
 
 def json_list(text: ColumnOrName, field: str | None = None) -> Column:
@@ -17,9 +19,12 @@ def json_list(text: ColumnOrName, field: str | None = None) -> Column:
 
     Null unless the whole text is one complete, well-formed document of that shape. Spark's parser
     stops after the first value, so the text is wrapped in a list with an end mark: the mark comes
-    second only if nothing trails the document.
+    second only if nothing trails the document. Of a key that an object repeats, the last value
+    counts, whatever the session's settings.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    document = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    rekeyed = F.when(F.json_array_length(document) == 2, _with_unique_keys(document))
+    wrapped = F.coalesce(F.try_parse_json(document), F.try_parse_json(rekeyed))
     path = f"$[0].{field}" if field else "$[0]"
 
     def unwrap(parsed: Column) -> Column:
@@ -29,6 +34,37 @@ def json_list(text: ColumnOrName, field: str | None = None) -> Column:
     return F.transform(F.array(wrapped), unwrap)[0]
 
 
+def _with_unique_keys(document: Column) -> Column:
+    """Well-formed JSON without the members whose key their object repeats later on.
+
+    It is read from the end. A stack holds for each enclosing object the keys seen so far, and how
+    much text there was from the last of them on, to which a repeated key cuts it back.
+    """
+    entry = "struct<keys: array<string>, mark: int>"
+
+    def prepend(state: Column, token: Column) -> Column:
+        def becomes(stack: Column, rest: Column) -> Column:
+            return F.struct(stack.alias("stack"), rest.alias("rest"))
+
+        stack, longer = state["stack"], F.concat(token, state["rest"])
+        inner, outer = F.get(stack, 0), F.slice(stack, 2, F.size(stack))
+        key = F.try_parse_json(token).cast("string")
+        noted = F.struct(F.array_append(inner["keys"], key), F.length(longer)).cast(entry)
+        cut_back = F.right(state["rest"], inner["mark"])
+        entered = F.array_prepend(stack, constant({"keys": []}, entry))
+        return (
+            F.when(token == "}", becomes(entered, longer))
+            .when(token == "{", becomes(outer, longer))
+            .when(~token.like('"%:'), becomes(stack, longer))
+            .when(F.array_contains(inner["keys"], key), becomes(stack, cut_back))
+            .otherwise(becomes(F.array_prepend(outer, noted), longer))
+        )
+
+    start = constant({"stack": [], "rest": ""}, f"stack array<{entry}>, rest string")
+    tokens = F.reverse(F.regexp_extract_all(document, F.lit(TOKEN), 0))
+    return F.aggregate(tokens, start, prepend)["rest"]
+
+
 def is_json_object(value: ColumnOrName) -> Column:
     return F.schema_of_variant(value).startswith("OBJECT")
 

@@ -46,11 +46,6 @@ def terms(column: ColumnOrName) -> Column:
     return F.regexp_extract_all(normalize_title(column), F.lit(TERM), 0)
 
 
-def terms_of(text: str | None) -> list[str]:
-    """`terms` for one Python string."""
-    return re.findall(r"\w{2,}", (text or "").lower())
-
-
 def chunk_id(ticker: ColumnOrName, year: ColumnOrName, index: ColumnOrName) -> Column:
     return F.concat_ws("_", ticker, year, index)
 

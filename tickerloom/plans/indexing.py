@@ -10,7 +10,6 @@ from tickerloom.functions.text import terms
 from tickerloom.jobs import indexing
 from tickerloom.operators.chunking import chunk_sections
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
-from tickerloom.operators.encoders import distill_encoder
 from tickerloom.operators.filings import SECTION_KEY, audit_index, first_sections, pending_keys
 from tickerloom.operators.rows import lookup_join
 from tickerloom.plans.context import NIGHTLY_RUN, read_texts, warehouse_with
@@ -45,20 +44,9 @@ def embed_text(spark: SparkSession, data_dir: str, encoder: Encoder | None = Non
     return _embed_both_sides(chunks, read_table(spark, data_dir, "questions"), encoder)
 
 
-def embed_text_semantic(
-    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
-) -> DataFrame:
-    """Semantic vectors for the chunks of all sections and for the search questions.
-
-    Pass a pretrained encoder, such as an `OnnxEncoder`. Without one, an imitation of the encoder
-    behind the stored vectors is first distilled from them.
-    """
+def embed_text_semantic(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
+    """Vectors for all sections' chunks and the search questions, from a pretrained `encoder`."""
     questions = read_table(spark, data_dir, "questions")
-    if encoder is None:
-        stored = read_table(spark, data_dir, "chunks")
-        passages = stored.withColumns({"text": F.col("chunk_text"), "task": F.lit(DOCUMENT)})
-        queries = questions.withColumns({"text": F.col("question"), "task": F.lit(QUERY)})
-        encoder = distill_encoder(passages.unionByName(queries, allowMissingColumns=True))
     return _embed_both_sides(chunk_documents(spark, data_dir), questions, encoder)
 
 

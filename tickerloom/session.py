@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default of 4,096 rows per batch can mean gigabytes when the rows are whole filings.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A JSON object that repeats a key keeps the last value, rather than counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Together these let the batches of a stream reuse each other's generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
