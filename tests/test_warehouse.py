@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import vector
-from tests.support import data_files, frame, reopen, rows
+from tests.support import data_files, fail, frame, reopen, rows
 from tickerloom.functions.dates import Span
-from tickerloom.sources import schemas
+from tickerloom.sources import schemas, tables
 from tickerloom.sources.warehouse import Warehouse
 
 DAY = date(2024, 1, 2)
@@ -122,3 +122,49 @@ def test_files_of_a_commit_that_broke_off_are_not_repeated(spark, warehouse):
     warehouse.setup()
     warehouse.index_ledger.append_unseen(frame(spark, schemas.INDEX_LEDGER, keys))
     assert rows(warehouse.index_ledger.read()) == keys
+
+
+def test_many_small_loads_stay_few_partitions_and_spare_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 4)
+    warehouse = Warehouse(spark, str(tmp_path / "it's merged"), "merged_")
+    table = warehouse.prices_daily
+    large = spark.range(50_000).selectExpr(
+        "md5(string(id)) AS ticker", "DATE '2020-01-02' AS trade_date", "0d AS close_price"
+    )
+    base_files = set(table.append(large.withColumn("volume", F.lit(-1))).inputFiles())
+    days = [("A", DAY if n % 3 else None, 1.0, n) for n in range(10)]
+    added = []
+    for day in days:
+        added.append(table.append(frame(spark, schemas.PRICES_DAILY, [day])))
+        assert spark.sql(f"SHOW PARTITIONS {table.catalog_name}").count() <= 2 * 4
+    for opened in (table, reopen(warehouse).prices_daily):
+        assert rows(opened.written_after(1)) == rows(days)
+        assert base_files <= set(opened.read().inputFiles())
+    assert rows(added[0]) == days[:1]
+    with pytest.raises(ValueError, match="merged"):
+        table.written_after(2)
+    assert f"{table.location}/load_no=2" in table.expired_folders()
+
+
+@pytest.mark.parametrize("finished", [False, True])
+def test_a_stop_during_a_merge_loses_and_repeats_nothing(spark, warehouse, monkeypatch, finished):
+    ledger, keys = warehouse.index_ledger, [("A", 2020), ("B", 2021), ("C", 2022)]
+    for key in keys[:2]:
+        ledger.append(frame(spark, schemas.INDEX_LEDGER, [key]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ledger, "create", fail)
+        patch.setattr(tables, "MARK_SUCCESS", dict.fromkeys(tables.MARK_SUCCESS, finished))
+        ledger.compact()
+    assert rows(reopen(warehouse).index_ledger.read()) == keys[:2]
+    ledger.append(frame(spark, schemas.INDEX_LEDGER, keys[2:]))
+    assert len(ledger.expired_folders()) == (2 if finished else 1)
+    ledger.compact()
+    assert rows(ledger.read()) == rows(reopen(warehouse).index_ledger.read()) == keys
+
+
+def test_a_late_close_opens_only_its_own_bucket(spark, warehouse, large_inputs):
+    closes = [(f"T{n}", DAY, 1.0) for n in range(100)]
+    warehouse.close_history.append(frame(spark, schemas.CLOSE_HISTORY, closes))
+    batch = frame(spark, schemas.CLOSE_HISTORY, closes[:1])
+    found = warehouse.close_history.matching(batch, ["ticker"])
+    assert rows(found) == closes[:1] and len(found.inputFiles()) == 1

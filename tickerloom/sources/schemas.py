@@ -31,6 +31,7 @@ def _columns(**types: DataType) -> StructType:
 # Lists that the team maintains.
 UNIVERSE = _columns(ticker=TEXT, sector=TEXT)
 LEXICON = _columns(token=TEXT, valence=DOUBLE, kind=TEXT, is_stop=BooleanType())
+MARKET_CALENDAR = _columns(day_id=LONG, calendar_date=DATE, is_open=BooleanType())
 QUESTIONS = _columns(
     query_id=LONG, app=TEXT, question=TEXT, top_k=INT, embedding=VECTOR, sql_reply=TEXT
 )
@@ -68,6 +69,9 @@ LIVE_FORECASTS = _columns(
     gram=ArrayType(DOUBLE),
     moments=ArrayType(DOUBLE),
 )
+PRICE_PREDICTIONS = _columns(
+    ticker=TEXT, trade_date=DATE, close_price=DOUBLE, p_up=DOUBLE, predicted_close=DOUBLE
+)
 
 # The search layer.
 INDEX_LEDGER = _columns(ticker=TEXT, filing_year=INT)
@@ -97,6 +101,7 @@ SQL_TABLES = {
 INPUTS = {
     "universe": UNIVERSE,
     "lexicon": LEXICON,
+    "market_calendar": MARKET_CALENDAR,
     "questions": QUESTIONS,
     "price_feed": PRICE_FEED,
     "news_feed": NEWS_FEED,

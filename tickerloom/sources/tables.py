@@ -4,13 +4,15 @@ No write changes or deletes a file, so a job can stop at any point without harmi
 Each table takes one writer at a time.
 """
 
+import math
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,13 @@ from tickerloom.runtime import cached, is_small
 from tickerloom.sources import folders
 
 LOAD_NO = "load_no"
-YEAR = "part_year"
+YEAR, BUCKET = "part_year", "part_bucket"
+N_BUCKETS = 16
+# Spark's name for the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+MAX_LIVE_LOADS = 32
 
 
 @dataclass(frozen=True)
@@ -91,67 +99,147 @@ class Table(ABC):
 
 
 class LoadedTable(Table):
-    """A table in which every write becomes a new partition, numbered by `load_no`."""
+    """A table in which every write becomes a new partition, numbered by `load_no`.
 
-    def __init__(
-        self,
-        layer: Layer,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        time_column: str | None = None,
-    ):
+    At `MAX_LIVE_LOADS` loads, the newest are merged into one, along with each older load that isn't
+    much larger than all of those. A long-running stream thus keeps few partitions and rarely
+    rewrites a large one. The merged load keeps the number of the newest, and counts only once its
+    folder is complete.
+    """
+
+    # An older load joins a merge if it is at most this many times the size of the newer ones.
+    merge_ratio = 1
+
+    def __init__(self, layer: Layer, name: str, schema: StructType, key: Sequence[str]):
         super().__init__(layer, name, schema)
         self.key = list(key)
-        self.time_column = time_column
         self._storage_name = self.catalog_name
-        self._first_live = 1
         self._last_issued = 0
 
     def loads(self) -> DataFrame:
         """The rows of all loads, with their layout columns."""
         self._create_on_first_use()
         # Spark sizes a partitioned table from its files only when it has a partition filter.
-        return self.spark.table(self._storage_name).where(F.col(LOAD_NO) >= self._first_live)
+        return self.spark.table(self._storage_name).where(F.col(LOAD_NO) > 0)
 
     def last_load(self) -> int:
         """The number of the newest load, 0 if there is none. Later writes get higher numbers."""
-        self._create_on_first_use()
         return max(self._load_numbers(), default=0)
 
     def written_after(self, load_no: int) -> DataFrame:
+        """The rows written since `last_load` gave this number, unless a merge has blurred that."""
+        if load_no and load_no not in self._load_numbers():
+            raise ValueError(f"load {load_no} of {self.name} was merged with later ones")
         return self.loads().where(F.col(LOAD_NO) > load_no).select(self.schema.names)
 
+    def compact(self) -> None:
+        """Merge all loads into one."""
+        if len(numbers := self._load_numbers()) > 1:
+            self._merge(1, numbers[-1])
+
+    def expired_folders(self) -> list[str]:
+        """The folders that merges replaced or left unfinished, which their owner may delete."""
+        self._create_on_first_use()
+        live = set(self._live_folders().values())
+        return [folder for *_, folder in self._all_folders() if folder not in live]
+
+    def _layout(self) -> dict[str, Column]:
+        """The partition column within a load, if any."""
+        return {}
+
+    def _rows_of_loads(self, first: int, last: int) -> DataFrame:
+        return self.loads().where(F.col(LOAD_NO).between(first, last)).select(self.schema.names)
+
     def _register(self) -> None:
-        layout = [LOAD_NO, YEAR] if self.time_column else [LOAD_NO]
-        self._create_parquet_table(self._storage_name, self.location, layout)
-        if folders.entry_names(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self._storage_name)
+        self._create_parquet_table(self._storage_name, self.location, [LOAD_NO, *self._layout()])
+        if not (live := self._live_folders()):
+            return
+        plain = {number for number, folder in live.items() if folder == self._folder(number)}
+        known = self._partitions()
+        stale = [_partition_clause(name) for name, number in known.items() if number not in plain]
+        if stale:
+            self.spark.sql(f"ALTER TABLE {self._storage_name} DROP {', '.join(stale)}")
+
+        clauses = []
+        for number, folder in live.items():
+            parts = [f"/{name}" for name in folders.entry_names(self.spark, folder) if "=" in name]
+            for part in parts if self._layout() else [""]:
+                if (name := f"{LOAD_NO}={number}{part}") not in known or number not in plain:
+                    clauses.append(f"{_partition_clause(name)} LOCATION {_quoted(folder + part)}")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self._storage_name} ADD {' '.join(clauses)}")
+
+    def _partitions(self) -> dict[str, int]:
+        """The catalog's partitions with their load numbers; merging bounds how many there are."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._storage_name}").collect()
+        return {name: int(re.match(rf"{LOAD_NO}=(\d+)", name)[1]) for (name,) in listed}
 
     def _load_numbers(self) -> list[int]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage_name}").collect()
-        numbers = {int(re.match(rf"{LOAD_NO}=(\d+)", row[0])[1]) for row in partitions}
-        return sorted(number for number in numbers if number >= self._first_live)
+        self._create_on_first_use()
+        return sorted(set(self._partitions().values()))
+
+    def _folder(self, load_no: int) -> str:
+        return f"{self.location}/{LOAD_NO}={load_no}"
+
+    def _all_folders(self) -> list[tuple[int, int, str]]:
+        """The first and last load that each folder holds, and the folder."""
+        pattern = rf"(?:{LOAD_NO}=|merged-(\d+)-)(\d+)(?:-\w+)?"
+        names = (re.fullmatch(pattern, n) for n in folders.entry_names(self.spark, self.location))
+        return [(int(n[1] or n[2]), int(n[2]), f"{self.location}/{n[0]}") for n in names if n]
+
+    def _live_folders(self) -> dict[int, str]:
+        """The folders that make up the table, by load number, newest first."""
+        live, covered_from = {}, math.inf
+        for first, last, folder in sorted(self._all_folders(), key=lambda f: (-f[1], f[0])):
+            if last < covered_from and (first == last or _is_complete(self.spark, folder)):
+                live[last], covered_from = folder, first
+        return live
+
+    def _merge_newest(self) -> None:
+        live = self._live_folders()
+        spared, total = 0, 0
+        for place, (number, folder) in enumerate(live.items()):
+            size = folders.size_in_bytes(self.spark, folder)
+            if place >= max(len(live) // 4, 2) and size > self.merge_ratio * total:
+                spared = number
+                break
+            total += size
+        self._merge(spared + 1, max(live))
+
+    def _merge(self, first: int, last: int) -> None:
+        layout = self._layout()
+        rows = self._rows_of_loads(first, last).withColumns(layout).hint("rebalance", *layout)
+        folder = f"{self.location}/merged-{first}-{last}-{uuid.uuid4().hex}"
+        self._registered = False
+        rows.write.options(**MARK_SUCCESS).parquet(folder, partitionBy=list(layout))
+        self.create()
 
     def _write_load(self, rows: DataFrame) -> DataFrame:
-        load_no = self._last_issued = max(self.last_load(), self._last_issued) + 1
-        laid_out = self._conform(rows).withColumn(LOAD_NO, F.lit(load_no))
-        if self.time_column:
-            laid_out = laid_out.withColumn(YEAR, F.year(self.time_column))
+        numbers = self._load_numbers()
+        if len(numbers) >= MAX_LIVE_LOADS:
+            self._merge_newest()
+        load_no = self._last_issued = max([*numbers, self._last_issued]) + 1
+        laid_out = self._conform(rows).withColumns({LOAD_NO: F.lit(load_no), **self._layout()})
+        if BUCKET in laid_out.columns:
+            laid_out = laid_out.hint("rebalance", BUCKET)
         try:
             laid_out.write.insertInto(self._storage_name)
         except Exception:
             # A commit that broke off may have left files, which a retry must see.
             self._registered = False
             raise
-        return self.loads().where(F.col(LOAD_NO) == load_no).select(self.schema.names)
+        if not folders.exists(self.spark, self._folder(load_no)):
+            return self._rows_of_loads(load_no, load_no).limit(0)
+        written = self.spark.read.schema(self.schema).parquet(self._folder(load_no))
+        return written.select(self.schema.names)
 
 
 class AppendTable(LoadedTable):
     """A table whose stored rows never change: the first write of a key wins.
 
-    With a `time_column` it is also partitioned by year. With an `id_column`, appended rows that
-    lack one get ids above all stored ids. Every write returns the added rows, read from the table.
+    Each load is partitioned by the year of `time_column`, or else by a hash of `bucket_column`.
+    With an `id_column`, appended rows that lack one get ids above all stored ids. Every write
+    returns the added rows, read from the table.
     """
 
     def __init__(
@@ -162,9 +250,10 @@ class AppendTable(LoadedTable):
         key: Sequence[str],
         time_column: str | None = None,
         id_column: str | None = None,
+        bucket_column: str | None = None,
     ):
-        super().__init__(layer, name, schema, key, time_column)
-        self.id_column = id_column
+        super().__init__(layer, name, schema, key)
+        self.time_column, self.id_column, self.bucket_column = time_column, id_column, bucket_column
         self._highest_seen, self._seen_through_load = 0, 0
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
@@ -199,21 +288,32 @@ class AppendTable(LoadedTable):
     def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share `keys` with a batch.
 
-        Only the batch's own years and time range are scanned, so one late row opens one more year.
+        If the keys include the column that partitions the table, only the batch's own buckets, or
+        its own years and time range, are scanned.
         """
-        if self.time_column is None or is_small(self.read()):
-            return matching_rows(self.read(), batch, keys)
-        time = self.time_column
-        years, *bounds = batch.agg(F.collect_set(F.year(time)), F.min(time), F.max(time)).first()
-        nearby = self.loads().where(F.col(YEAR).isin(years) & Span(*bounds).contains(time))
-        return matching_rows(nearby.select(self.schema.names), batch, keys)
+        stored, time = self.loads(), self.time_column
+        if time in keys and not is_small(stored):
+            years, *ends = batch.agg(F.collect_set(F.year(time)), F.min(time), F.max(time)).first()
+            stored = stored.where(F.col(YEAR).isin(years) & Span(*ends).contains(time))
+        elif self.bucket_column in keys and not is_small(stored):
+            buckets = batch.agg(F.collect_set(self._layout()[BUCKET])).first()[0]
+            stored = stored.where(F.col(BUCKET).isin(buckets))
+        return matching_rows(stored.select(self.schema.names), batch, keys)
+
+    def _layout(self) -> dict[str, Column]:
+        if self.time_column:
+            return {YEAR: F.year(self.time_column)}
+        if self.bucket_column:
+            return {BUCKET: F.pmod(F.hash(self.bucket_column), F.lit(N_BUCKETS))}
+        return {}
 
     def _highest_id(self) -> int:
         """Scans each load only once, which spares a stream a full scan per batch."""
         last = self.last_load()
         if last > self._seen_through_load:
-            newer = self.written_after(self._seen_through_load).agg(F.max(self.id_column))
-            self._highest_seen = max(self._highest_seen, newer.first()[0] or 0)
+            newer = self._rows_of_loads(self._seen_through_load + 1, last)
+            highest = newer.agg(F.max(self.id_column)).first()[0]
+            self._highest_seen = max(self._highest_seen, highest or 0)
             self._seen_through_load = last
         return self._highest_seen
 
@@ -222,9 +322,12 @@ class KeyedTable(LoadedTable):
     """A table with one current record per key: the last write of a key wins.
 
     An upsert only appends, so it costs as much as its batch whatever the table's size. The records
-    lie in `<name>_loads`, and `<name>` is a view that hides the superseded ones.
+    lie in `<name>_loads`, and `<name>` is a view that hides the superseded ones. Merges drop those.
     """
 
+    # Reading joins on the keys of all later loads, so these are folded in while they are few.
+    merge_ratio = 16
+
     def __init__(self, layer: Layer, name: str, schema: StructType, key: Sequence[str]):
         super().__init__(layer, name, schema, key)
         self._storage_name = f"{self.catalog_name}_loads"
@@ -235,27 +338,21 @@ class KeyedTable(LoadedTable):
         self._define_view()
         return written
 
-    def compact(self, above_loads: int = 1) -> None:
-        """Rewrite more than `above_loads` loads as one, so that reading needs no join.
-
-        An empty folder `_compacted-N` then marks that the loads before N may be expired.
-        """
-        self._create_on_first_use()
-        if len(self._load_numbers()) > above_loads:
-            self._write_load(self.read())
-            folders.make_folder(self.spark, f"{self.location}/_compacted-{self._last_issued}")
-            self._register()
-
     def _register(self) -> None:
         super()._register()
-        self._first_live = max(self._folder_numbers("_compacted-"), default=1)
         self._define_view()
 
+    def _rows_of_loads(self, first: int, last: int) -> DataFrame:
+        return self.spark.sql(self._current_records(first, last))
+
     def _define_view(self) -> None:
+        numbers = self._partitions().values()
+        query = self._current_records(min(numbers, default=0), max(numbers, default=0))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
+
+    def _current_records(self, first: int, last: int) -> str:
         # The last load can't be superseded and the first supersedes nothing, so each stays out
         # of one side of the join. A large base with small updates is then never shuffled.
-        numbers = self._load_numbers() or [0]
-        first, last = numbers[0], numbers[-1]
         columns = ", ".join(self.schema.names)
         query = f"SELECT {columns} FROM {self._storage_name} WHERE {LOAD_NO} = {last}"
         if first < last:
@@ -269,7 +366,7 @@ class KeyedTable(LoadedTable):
                     WHERE {LOAD_NO} BETWEEN {first + 1} AND {last} GROUP BY {key}
                 ) newer ON {same_key} AND newer.latest > older.{LOAD_NO}
                 WHERE older.{LOAD_NO} BETWEEN {first} AND {last - 1}"""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
+        return query
 
 
 class SnapshotTable(Table):
@@ -286,13 +383,12 @@ class SnapshotTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._create_on_first_use()
         folder = self._edition_folder(max(self._folder_numbers("edition-"), default=0) + 1)
-        writer = self._conform(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._conform(rows).write.options(**MARK_SUCCESS).parquet(folder)
         self._move_to(folder)
 
     def _register(self) -> None:
         newest_first = map(self._edition_folder, sorted(self._folder_numbers("edition-"))[::-1])
-        finished = (path for path in newest_first if folders.exists(self.spark, f"{path}/_SUCCESS"))
+        finished = (path for path in newest_first if _is_complete(self.spark, path))
         folder = next(finished, self._edition_folder(0))
         folders.make_folder(self.spark, folder)
         if self.spark.catalog.tableExists(self.catalog_name):
@@ -305,3 +401,15 @@ class SnapshotTable(Table):
 
     def _edition_folder(self, edition: int) -> str:
         return f"{self.location}/edition-{edition}"
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return folders.exists(spark, f"{folder}/_SUCCESS")
+
+
+def _partition_clause(name: str) -> str:
+    return f"PARTITION ({name.replace('/', ', ').replace(NULL_PARTITION, 'NULL')})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

@@ -9,6 +9,7 @@ from tickerloom.runtime import run_together
 from tickerloom.sources import folders, schemas
 from tickerloom.sources.tables import AppendTable, KeyedTable, Layer, SnapshotTable, Table
 
+PRICE_KEY = ("ticker", "trade_date")
 QUARANTINE_KEY = ("record_id", "article_no", "raw_record")
 
 
@@ -40,7 +41,7 @@ class Warehouse:
             stage, "filings", schemas.FILINGS, SECTION_KEY, id_column="section_id"
         )
         self.prices_daily = AppendTable(
-            curated, "prices_daily", schemas.PRICES_DAILY, ("ticker", "trade_date"), "trade_date"
+            curated, "prices_daily", schemas.PRICES_DAILY, PRICE_KEY, "trade_date"
         )
         self.forecasts = SnapshotTable(curated, "forecasts", schemas.FORECASTS)
         self.index_ledger = AppendTable(search, "index_ledger", schemas.INDEX_LEDGER, SECTION_KEY)
@@ -61,12 +62,16 @@ class Warehouse:
         self.daily_sentiment = KeyedTable(
             curated, "daily_sentiment", schemas.DAILY_SENTIMENT, ("ticker", "news_date")
         )
-        self.close_history = AppendTable(
-            curated, "close_history", schemas.CLOSE_HISTORY, schemas.CLOSE_HISTORY.names
+        self.close_history, self.served_closes = (
+            AppendTable(curated, name, schemas.CLOSE_HISTORY, PRICE_KEY, bucket_column="ticker")
+            for name in ("close_history", "served_closes")
         )
         self.live_forecasts = KeyedTable(
             curated, "live_forecasts", schemas.LIVE_FORECASTS, ("ticker",)
         )
+        self.price_predictions = KeyedTable(
+            curated, "price_predictions", schemas.PRICE_PREDICTIONS, PRICE_KEY
+        )
 
     @property
     def core_tables(self) -> list[Table]:
