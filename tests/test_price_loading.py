@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, reopen, rows, run_sql
+from tests.support import assert_same_rows, data_files, fail, reopen, rows, run_sql
 from tickerloom.jobs import prices as jobs
 from tickerloom.plans import bars, prices
 from tickerloom.plans.context import NIGHTLY_RUN, RUN_DAY, warehouse_with
@@ -100,8 +100,10 @@ def test_resuming_page_by_page_equals_one_paged_run(spark, feed, odd_dir, filled
     assert_same_rows(warehouse.prices_daily.read(), filled_days)
 
 
-def test_pages_may_start_at_any_offset(warehouse, feed):
-    assert jobs.promote_pages(warehouse, feed, offset=1000).isEmpty()
+def test_pages_may_start_at_any_offset(warehouse, feed, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("tickerloom.runtime.write_once", fail)
+        assert jobs.promote_pages(warehouse, feed, offset=1000).isEmpty()
     assert not data_files(warehouse.location)
     pages = jobs.promote_pages(warehouse, feed, page_size=2, offset=21)
     assert rows(pages) == [(21, 23, 2, 2, 24), (23, 25, 1, 0, 24)]

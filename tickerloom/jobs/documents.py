@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from tickerloom.functions.dates import Span
 from tickerloom.operators.articles import article_rejects, first_headlines, flatten_articles
 from tickerloom.operators.filings import (
+    annual_reports,
+    chosen_sections,
     clean_sections,
+    newest_for_all_years,
+    newest_of_each_year,
+    of_form,
     recent_years,
-    sections_by_filing_year,
-    sections_from_newest,
 )
 from tickerloom.operators.rows import filter_universe
 from tickerloom.runtime import run_together, spread
@@ -59,8 +62,11 @@ def ingest_filings(
     """Add a cleaned management review for each tracked ticker and recent year that lacks one.
 
     It comes from that year's newest annual report. With `match_year` false, the ticker's newest
-    report of any year fills all its missing years.
+    report of any year fills all its missing years. Reports are chosen without their bodies, so a
+    load parses only those that it stores or that lack the section.
     """
-    choose = sections_by_filing_year if match_year else sections_from_newest
-    sections = filter_universe(choose(spread(feed), recent_years(run_time.year)), universe)
-    return warehouse.filings.append(clean_sections(warehouse.filings.unseen(sections)))
+    years = recent_years(run_time.year)
+    reports = annual_reports(feed, years) if match_year else of_form(feed)
+    offered = (newest_of_each_year if match_year else newest_for_all_years)(feed, years)
+    missing = warehouse.filings.unseen(filter_universe(offered, universe))
+    return warehouse.filings.append(clean_sections(chosen_sections(reports, missing)))

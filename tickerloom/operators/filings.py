@@ -1,9 +1,12 @@
 """Annual reports and their stored management-review sections."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import once
+from tickerloom.functions.dates import Span
 from tickerloom.functions.text import clean_filing_text, item_section
 from tickerloom.operators.rows import (
     distinct_tickers,
@@ -11,8 +14,10 @@ from tickerloom.operators.rows import (
     drop_nulls,
     first_per_key,
     last_per_key,
+    lookup_join,
     row_counts,
 )
+from tickerloom.runtime import materialize
 
 ANNUAL_FORM = "10-K"
 REVIEW_ITEM = "7"
@@ -32,8 +37,9 @@ def of_form(feed: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
 
 def annual_reports(feed: DataFrame, years: range) -> DataFrame:
     """The annual reports filed in `years`, with that year as `filing_year`."""
-    reports = drop_nulls(of_form(feed), "ticker").withColumn("filing_year", F.year("filed_at"))
-    return reports.where(F.col("filing_year").isin(*years))
+    in_years = Span(date(years[0], 1, 1), date(years[-1], 12, 31)).contains("filed_at")
+    reports = drop_nulls(of_form(feed), "ticker").where(in_years)
+    return reports.withColumn("filing_year", F.year("filed_at"))
 
 
 def latest_filing(feed: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
@@ -43,25 +49,34 @@ def latest_filing(feed: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
 
 
 def extract_section(feed: DataFrame, item: str = REVIEW_ITEM) -> DataFrame:
-    """Replace `body` by `section_text`, null without the item.
-
-    Loaders do this before they choose among filings, so whole reports never cross a shuffle.
-    """
+    """Replace `body` by `section_text`, null without the item."""
     return feed.withColumn("section_text", once(item_section("body", item))).drop("body")
 
 
-def sections_by_filing_year(feed: DataFrame, years: range) -> DataFrame:
-    """Per ticker and year, the review in that year's newest report, if that report has one."""
-    chosen = last_per_key(extract_section(annual_reports(feed, years)), SECTION_KEY, NEWEST_LAST)
-    return drop_empty(chosen, "section_text").select(*SECTION_KEY, "section_text")
+def newest_of_each_year(feed: DataFrame, years: range) -> DataFrame:
+    """Per ticker and year, the id and date of that year's newest report. Bodies aren't read."""
+    reports = annual_reports(feed, years).select(*SECTION_KEY, *NEWEST_LAST)
+    return last_per_key(reports, SECTION_KEY, NEWEST_LAST)
+
 
+def newest_for_all_years(feed: DataFrame, years: range) -> DataFrame:
+    """The id and date of each ticker's newest report, offered under every one of `years`."""
+    return with_years(latest_filing(feed), years)
 
-def sections_from_newest(feed: DataFrame, years: range) -> DataFrame:
-    """The review in each ticker's newest report, offered under every one of `years`."""
-    reports = drop_nulls(of_form(feed), "ticker")
-    chosen = last_per_key(extract_section(reports), ["ticker"], NEWEST_LAST)
-    copies = with_years(drop_empty(chosen, "section_text"), years)
-    return copies.select(*SECTION_KEY, "section_text")
+
+def chosen_sections(reports: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Per ticker and year of `chosen`, the review in its report, if that has one.
+
+    Only the chosen reports are parsed, each once.
+    """
+    report = F.struct("ticker", *NEWEST_LAST).alias("report")
+    wanted = chosen.groupBy(report).agg(F.collect_set("filing_year").alias("years"))
+    # Once Spark knows how few reports are wanted, it picks them without shuffling any body.
+    wanted = materialize(wanted, "chosen-reports")
+    bodies = lookup_join(reports.select(report, "ticker", "body"), wanted, ["report"])
+    sections = drop_empty(extract_section(bodies), "section_text")
+    offered = sections.select("ticker", F.explode("years").alias("filing_year"), "section_text")
+    return first_per_key(offered, SECTION_KEY, ["section_text"])
 
 
 def sections_by_arrival(feed: DataFrame, years: range) -> DataFrame:
