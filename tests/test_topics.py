@@ -57,6 +57,31 @@ def test_planted_themes_are_found_and_every_word_is_counted(spark, no_stops, sha
     assert max(len(row.terms) for row in model.shards.collect()) < 1.5 * shard_entries
 
 
+@pytest.mark.parametrize(("n_shards", "common_rows"), [(4, 1000), (50, 31)])
+def test_the_number_of_shards_changes_only_rounding(
+    spark, no_stops, monkeypatch, n_shards, common_rows
+):
+    news = frame(spark, HEADLINES, themed("A", 600))
+    whole = headline_topics(news, no_stops, settings=TopicSettings(iterations=4))
+    monkeypatch.setattr("tickerloom.operators.topics.MAX_COMMON_ROWS", common_rows)
+    size = math.ceil(len(whole.shards.first().terms) / n_shards)
+    settings = TopicSettings(iterations=4, shard_entries=size)
+    divided = headline_topics(news, no_stops, settings=settings)
+    assert (whole.shards.count(), divided.shards.count()) == (1, n_shards)
+    assert_same_rows(divided.counts, whole.counts)
+    assert_same_rows(divided.document_shares(), whole.document_shares())
+
+
+def test_a_theme_that_the_first_shard_lacks_is_found(spark, no_stops):
+    news = frame(spark, HEADLINES, themed("A", 900))
+    news = news.where("title NOT LIKE 'ship%' OR pmod(xxhash64(news_id), 2) = 1")
+    model = headline_topics(news, no_stops, settings=TopicSettings(shard_entries=3000))
+    first, second = model.shards.orderBy("shard").collect()
+    assert "ship0" not in first.terms and "ship0" in second.terms
+    found = word_lists(model.top_words(), "topic_no").values()
+    assert sorted(sorted(row.term for row in listed) for listed in found) == THEMES
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, small_dir, monkeypatch):
     fitted = rows(topics.topic_model_per_ticker(spark, small_dir))
     monkeypatch.setattr("tickerloom.operators.terms.MAX_BROADCAST_TERMS", 200)
@@ -140,7 +165,7 @@ def test_cutting_a_batch_into_blocks_changes_no_fit(monkeypatch):
     ]
 
     def fit() -> list[tuple]:
-        batches = topic_steps.fit_alone([pa.RecordBatch.from_pylist(shards)], 3, 42)
+        batches = topic_steps.fit_whole([pa.RecordBatch.from_pylist(shards)], 3, 42, 15)
         return rows(pa.Table.from_batches(batches))
 
     whole = fit()

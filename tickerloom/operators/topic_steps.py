@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 
 from tickerloom.functions.vectors import as_list_array, as_matrix
 
-# No real term is empty, so this one carries a corpus's totals per topic. It sorts first.
+# No real term is empty, so this one carries a corpus's totals per topic.
 TOTAL = ""
-FIT_ITERATIONS = 15
 SWEEPS_PER_STEP = 8
 BLOCK_ENTRIES = 250_000
 
@@ -53,11 +52,14 @@ class _Shards:
             mix = self.prior + _sum_by(self.doc, shares)
         return _sum_by(self.word, shares), mix
 
-    def expect_under_model(self) -> tuple[np.ndarray, np.ndarray]:
-        """The E step under the part of the model that Spark has attached to each shard."""
-        word_counts = as_matrix(self.batch["model"].flatten(), self.n_topics)
-        totals = as_matrix(self.batch["totals"], self.n_topics)
-        return self.expect(word_counts.T, totals.T)
+    def expect_under_model(self, common: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The E step under the `common` model rows and the `rare` ones attached to each shard."""
+        rare = pa.Table.from_struct_array(self.batch["rare"].flatten())
+        model = pa.concat_tables([common, rare.cast(common.schema)])
+        known, corpus = _keys(model["corpus"], model["term"]), self.batch["corpus"]
+        counts = as_matrix(model["counts"], self.n_topics)
+        wanted = (_keys(corpus.take(self.word_shard), self.word_terms), _keys(corpus, TOTAL))
+        return self.expect(*(counts[pc.index_in(keys, known)].T for keys in wanted))
 
     def model_rows(self, word_counts: np.ndarray) -> pa.RecordBatch:
         corpus = self.batch["corpus"]
@@ -72,32 +74,49 @@ class _Shards:
         )
 
 
-def fit_alone(batches: Batches, n_topics: int, seed: int) -> Batches:
-    """Fit a model to each shard by itself, from a start that depends only on seed and term."""
+def fit_whole(batches: Batches, n_topics: int, seed: int, iterations: int) -> Batches:
+    """Run all iterations for corpora that are one shard each, and so need no exchange."""
     for shards in _in_blocks(batches, n_topics):
-        terms = shards.word_terms.to_numpy(zero_copy_only=False)
-        keys = (f"{seed % 10**12:012d}{topic:04d}" for topic in range(n_topics))
-        word_counts = 0.5 + np.stack([pd.util.hash_array(terms, hash_key=k) for k in keys]) / 2**64
-        for _ in range(FIT_ITERATIONS):
-            totals = _sum_by(shards.word_shard, word_counts)
-            word_counts, _ = shards.expect(word_counts, totals)
+        word_counts = _starting_counts(shards.word_terms, n_topics, seed)
+        for _ in range(iterations):
+            word_counts, _ = shards.expect(word_counts, _sum_by(shards.word_shard, word_counts))
         yield shards.model_rows(word_counts)
 
 
-def expected_counts(batches: Batches, n_topics: int) -> Batches:
+def starting_model(batches: Batches, n_topics: int, seed: int) -> Batches:
+    """For each `corpus` and `term`, its starting counts, and the same as a part of the totals."""
+    for batch in batches:
+        counts = as_list_array(_starting_counts(batch["term"], n_topics, seed).T)
+        for terms in (batch["term"], pa.array([TOTAL] * len(batch), batch["term"].type)):
+            yield pa.record_batch({"corpus": batch["corpus"], "term": terms, "counts": counts})
+
+
+def expected_counts(batches: Batches, common: pa.Table, n_topics: int) -> Batches:
     """Each shard's contribution to the next model of its corpus."""
     for shards in _in_blocks(batches, n_topics):
-        yield shards.model_rows(shards.expect_under_model()[0])
+        yield shards.model_rows(shards.expect_under_model(common)[0])
 
 
-def topic_shares(batches: Batches, n_topics: int) -> Batches:
-    """Each document's topic shares under the attached model."""
+def topic_shares(batches: Batches, common: pa.Table, n_topics: int) -> Batches:
+    """Each document's topic shares under the model."""
     for shards in _in_blocks(batches, n_topics):
-        _, mix = shards.expect_under_model()
+        _, mix = shards.expect_under_model(common)
         shares = as_list_array((mix / mix.sum(axis=0)).T)
         yield pa.record_batch({"doc_id": shards.doc_ids, "shares": shares})
 
 
+def _starting_counts(terms: pa.Array, n_topics: int, seed: int) -> np.ndarray:
+    """Counts per topic and term that depend on the seed and the term alone."""
+    spellings = terms.to_numpy(zero_copy_only=False)
+    keys = (f"{seed % 10**12:012d}{topic:04d}" for topic in range(n_topics))
+    return 0.5 + np.stack([pd.util.hash_array(spellings, hash_key=key) for key in keys]) / 2**64
+
+
+def _keys(corpora: pa.Array, terms: pa.Array | str) -> pa.Array:
+    """Term and corpus as one string; no term holds a space."""
+    return pc.binary_join_element_wise(terms, corpora, " ")
+
+
 def _in_blocks(batches: Batches, n_topics: int) -> Iterator[_Shards]:
     """Runs of whole shards with about BLOCK_ENTRIES entries, which bounds a task's memory."""
     for batch in batches:

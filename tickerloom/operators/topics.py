@@ -1,16 +1,15 @@
 """Headline topics by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
 
-Any number of corpora, such as one per ticker, are fitted in one run by batch variational EM:
-
-1. A corpus's documents are hashed into as many shards as keep each shard small.
-2. Each corpus's first shard is fitted by itself. For most tickers that is the whole corpus.
-3. Larger corpora go on from there with passes over all their shards. A pass joins each shard to the
-   model rows of its own terms, computes expected counts, and sums them by term into the next model.
+Any number of corpora, such as one per ticker, are fitted in one run by batch variational EM. A
+corpus's documents are hashed into as many shards as keep each shard small. The model starts from a
+hash of each term, and every iteration sums the expected counts of all shards into the next model,
+so the number of shards changes nothing but rounding.
 
 MLlib's LDA fits one corpus per call and holds its whole vocabulary in one process; here neither
 the number of corpora, nor the size of one, nor its vocabulary has to fit anywhere.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +22,7 @@ from tickerloom.operators import topic_steps
 from tickerloom.operators.rows import ALL_TICKERS, drop_nulls, filter_ticker, lookup_join
 from tickerloom.operators.sentiment import mean_sentiment
 from tickerloom.operators.terms import (
+    MAX_BROADCAST_KEY_BYTES,
     count_terms,
     distinct_terms,
     heaviest_terms,
@@ -30,21 +30,24 @@ from tickerloom.operators.terms import (
     join_vocabulary,
 )
 from tickerloom.operators.topic_steps import TOTAL
-from tickerloom.runtime import is_small, materialize, spread
+from tickerloom.runtime import cached, materialize, spread
 
 TOPIC_RANGE = range(2, 11)
 WORD_RANGE = range(5, 21)
+TOPIC_WORD = ["topic_no", "word_rank", "term", "weight"]
 SHARD_KEY = ["corpus", "shard"]
+MODEL_KEY = ["corpus", "term"]
+MAX_COMMON_ROWS = 250_000
 MODEL_SCHEMA = "corpus string, term string, counts array<double>"
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """`passes` and `shard_entries` steer steps 3 and 1 of the fit."""
+    """`shard_entries` is the size of a shard, in pairs of a document and a term."""
 
     n_topics: int = 3
     seed: int = 42
-    passes: int = 3
+    iterations: int = 15
     shard_entries: int = 100_000
 
     def __post_init__(self):
@@ -80,11 +83,51 @@ class TopicModel:
         )
         return heaviest_terms(weights, ["corpus", "topic_no"], n_words)
 
+    def topic_lines(self, n_words: int = 10) -> DataFrame:
+        """The `top_words` of a single corpus, each with its whole topic as a line for display."""
+        line = F.format_string("Topic %d: %s", "topic_no", "top_words").alias("topic_line")
+        return self.top_words(n_words).select(*TOPIC_WORD, line)
+
     def document_shares(self) -> DataFrame:
         """Per `doc_id` with vocabulary terms, its topic `shares`, which sum to 1."""
         infer = partial(topic_steps.topic_shares, n_topics=self.n_topics)
-        attached = _attach_model(self.shards, self.counts)
-        return attached.mapInArrow(infer, "doc_id bigint, shares array<double>")
+        exchange = _ModelExchange(spread(self.shards))
+        return exchange.apply(infer, self.counts, "doc_id bigint, shares array<double>")
+
+
+class _ModelExchange:
+    """Brings each shard the model rows of its own terms and its corpus's totals, with no hot key.
+
+    At most `MAX_COMMON_ROWS` rows can each make up more than that fraction of what all shards ask
+    for. Those are broadcast, and only the others are joined to the shards.
+    """
+
+    def __init__(self, shards: DataFrame):
+        own_terms = F.explode(F.array_append(F.array_distinct("terms"), TOTAL)).alias("term")
+        asked = shards.select(*SHARD_KEY, own_terms)
+        self.shards, self.uses = shards, materialize(asked.groupBy(MODEL_KEY).count(), "term-uses")
+        short = F.octet_length(F.concat(*MODEL_KEY)) <= MAX_BROADCAST_KEY_BYTES
+        totals = self.uses.agg(F.count("*"), F.count_if(short), F.sum("count"))
+        n_rows, n_short, n_uses = totals.first()
+        self.rare = None
+        if n_rows > min(n_short, MAX_COMMON_ROWS):
+            frequent = F.col("count") > n_uses / MAX_COMMON_ROWS
+            self.common = F.broadcast(self.uses.where(short & frequent))
+            self.rare = asked.join(self.common, MODEL_KEY, "left_anti")
+
+    def apply(self, step: Callable, counts: DataFrame, schema: str) -> DataFrame:
+        """Map the shards with `step` under the model `counts`, which is computed once."""
+        if self.rare is None:
+            nothing = F.lit(None).cast(f"array<struct<{MODEL_SCHEMA}>>")
+            attached = self.shards.withColumn("rare", nothing)
+        else:
+            counts = materialize(counts, "topic-model")
+            rows = F.collect_list(F.struct(*MODEL_KEY, "counts")).alias("rare")
+            found = self.rare.join(counts, MODEL_KEY).groupBy(SHARD_KEY).agg(rows)
+            attached = self.shards.join(found.hint("merge"), SHARD_KEY, "left")
+            counts = counts.join(self.common, MODEL_KEY, "left_semi")
+        common = counts.sparkSession.sparkContext.broadcast(counts.toArrow())
+        return attached.mapInArrow(lambda batches: step(batches, common.value), schema)
 
 
 def headline_topics(
@@ -108,16 +151,11 @@ def topics_per_ticker(
         F.col("ticker").alias("corpus"), F.col("news_id").alias("doc_id"), "title"
     )
     shards = materialize(_pack_shards(documents, stops, settings.shard_entries), "topic-shards")
-    fit = partial(topic_steps.fit_alone, n_topics=settings.n_topics, seed=settings.seed)
-    first_shards = shards.where("shard = 0")
-
-    counts = spread(first_shards.where("n_shards = 1")).mapInArrow(fit, MODEL_SCHEMA)
-    divided = shards.where("n_shards > 1")
-    if not divided.isEmpty():
-        refined = spread(first_shards.where("n_shards > 1")).mapInArrow(fit, MODEL_SCHEMA)
-        for _ in range(settings.passes):
-            refined = _em_pass(divided, refined, settings.n_topics)
-        counts = counts.unionByName(refined)
+    start = {"n_topics": settings.n_topics, "seed": settings.seed}
+    fit = partial(topic_steps.fit_whole, **start, iterations=settings.iterations)
+    counts = spread(shards.where("n_shards = 1")).mapInArrow(fit, MODEL_SCHEMA)
+    if not (divided := shards.where("n_shards > 1")).isEmpty():
+        counts = counts.unionByName(_fit_divided(divided, settings))
     return TopicModel(materialize(counts, "topic-model"), shards, settings.n_topics)
 
 
@@ -171,35 +209,17 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
     )
 
 
-def _em_pass(shards: DataFrame, counts: DataFrame, n_topics: int) -> DataFrame:
+def _fit_divided(shards: DataFrame, settings: TopicSettings) -> DataFrame:
+    n_topics = settings.n_topics
+    summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(n_topics))).alias("counts")
+    start = partial(topic_steps.starting_model, n_topics=n_topics, seed=settings.seed)
     expect = partial(topic_steps.expected_counts, n_topics=n_topics)
-    summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(n_topics)))
-    expected = _attach_model(shards, counts).mapInArrow(expect, MODEL_SCHEMA)
-    return expected.groupBy("corpus", "term").agg(summed.alias("counts"))
-
-
-def _attach_model(shards: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each shard its corpus's `totals` and the `model` rows of its terms, in term order.
-
-    Spark reuses the shuffles of the shards in every pass, so a pass moves only model rows.
-    """
-    wanted = F.explode(F.array_append(F.array_distinct("terms"), TOTAL)).alias("term")
-    in_order = F.sort_array(F.collect_list(F.struct("term", "counts")))["counts"]
-    tasks = [shards.sparkSession.sparkContext.defaultParallelism] if is_small(shards) else []
-    attached = (
-        shards.select(*SHARD_KEY, wanted)
-        .join(counts.hint("merge"), ["corpus", "term"], "left")
-        .repartition(*tasks, *SHARD_KEY)
-        .groupBy(SHARD_KEY)
-        .agg(in_order.alias("found"))
-        .selectExpr(
-            *SHARD_KEY,
-            "found[0] AS totals",
-            """transform(slice(found, 2, size(found)),
-                counts -> coalesce(counts, array_repeat(0d, size(found[0])))) AS model""",
-        )
-    )
-    return shards.repartition(*tasks, *SHARD_KEY).join(attached.hint("merge"), SHARD_KEY)
+    with cached(spread(shards)) as held:
+        exchange = _ModelExchange(held)
+        parts = exchange.uses.where(F.col("term") != TOTAL).mapInArrow(start, MODEL_SCHEMA)
+        for _ in range(settings.iterations):
+            parts = exchange.apply(expect, parts.groupBy(MODEL_KEY).agg(summed), MODEL_SCHEMA)
+    return parts.groupBy(MODEL_KEY).agg(summed)
 
 
 def _check_range(name: str, value: int, allowed: range) -> None:

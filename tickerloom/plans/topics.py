@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tickerloom.operators import terms, topics
 from tickerloom.operators.insights import label_headlines
 from tickerloom.operators.rows import ALL_TICKERS
-from tickerloom.operators.topics import TopicSettings
+from tickerloom.operators.topics import TOPIC_WORD, TopicSettings
 from tickerloom.plans.context import read_texts
 from tickerloom.sources.files import read_table
 
-TOPIC_WORD = ["topic_no", "word_rank", "term", "weight"]
-
 
 def _news_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lexicon = read_table(spark, data_dir, "lexicon")
@@ -60,9 +58,7 @@ def topic_model(
 ) -> DataFrame:
     """From 2 to 10 topics in the headlines of a ticker or 'All', with 5 to 20 words for each."""
     news, stops = _news_and_stop_words(spark, data_dir)
-    model = topics.headline_topics(news, stops, ticker, TopicSettings(n_topics))
-    line = F.format_string("Topic %d: %s", "topic_no", "top_words")
-    return model.top_words(n_words).select(*TOPIC_WORD, line.alias("topic_line"))
+    return topics.headline_topics(news, stops, ticker, TopicSettings(n_topics)).topic_lines(n_words)
 
 
 def topic_model_per_ticker(
