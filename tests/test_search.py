@@ -86,7 +86,7 @@ def test_the_index_probes_few_cells_only_where_the_data_allows(
     questions = frame(spark, QUESTIONS, [(n, 15, v) for n, v in enumerate(clustered(20, 2, noise))])
     VectorIndex.build(chunks, str(tmp_path / "index"))
     index = VectorIndex(spark, str(tmp_path / "index"))
-    assert index.probes_needed(questions, 0.97) <= most_probes
+    assert index.probe(questions, 15, 0.97)[1] <= most_probes
     exact = rows(search.cosine_top_k(questions, chunks))
     assert recall(rows(index.search(questions)), exact) >= 0.9
 
@@ -101,3 +101,18 @@ def test_the_index_copes_with_degenerate_collections(spark, tmp_path, vectors):
     index = VectorIndex.build(chunks, str(tmp_path / "index"))
     hits = rows(index.search(frame(spark, QUESTIONS, [(1, None, vector(2.0))])))
     assert [hit[3] for hit in hits] == [1.0] * 15
+
+
+def test_chunks_added_to_a_stored_index_are_found_once(spark, tmp_path):
+    passages = [(f"c{n}", v) for n, v in enumerate(clustered(300, seed=1))]
+    VectorIndex.build(frame(spark, PASSAGES, passages[:200]), str(tmp_path / "index"))
+    index = VectorIndex(spark, str(tmp_path / "index"))
+    index.add(frame(spark, PASSAGES, passages[100:]))
+    questions = frame(spark, QUESTIONS, [(n, 2, passages[n][1]) for n in (0, 150, 299)])
+    hits = rows(index.search(questions, k=2))
+    assert [hit[2] for hit in hits if hit[3] == 1.0] == ["c0", "c150", "c299"]
+
+
+def test_merging_in_two_levels_finds_the_same_hits(spark, small_dir, large_inputs):
+    expected = sql_rows(small_dir, plans.CLOSEST_PASSAGES_SQL)
+    assert_same_rows(plans.cosine_top_k(spark, small_dir), expected)

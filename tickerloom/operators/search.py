@@ -20,12 +20,14 @@ from tickerloom.functions.vectors import is_usable_vector, unit_vectors
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
 from tickerloom.operators.filings import SECTION_KEY, lookup_sections
 from tickerloom.operators.rows import drop_nulls, matching_rows
-from tickerloom.runtime import materialize
+from tickerloom.runtime import is_small, materialize
 
 MAX_TOP_K = 1000
 MAX_BROADCAST_QUESTIONS = 8192  # 25 MB of vectors
 TILE_PASSAGES = 32_768  # 100 MB of vectors
 QUESTIONS_PER_PRODUCT = 256
+# A question's candidates from a large collection are merged in this many tasks first.
+MERGE_LANES = 64
 SCORE_SCALE = 10**6
 
 
@@ -95,13 +97,18 @@ def search_cells(
     else:
         candidates = _search_tiles(materialize(questions, "questions"), passages, schema)
 
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "chunk_id")
+    if not is_small(passages):
+        lanes = candidates.withColumn("lane", F.pmod(F.xxhash64("chunk_id"), F.lit(MERGE_LANES)))
+        candidates = _best_per(lanes, "query_id", "lane")
+    best = _best_per(candidates, "query_id")
+    return best.select("query_id", "hit_rank", "chunk_id", "score", *payload)
+
+
+def _best_per(candidates: DataFrame, *group: str) -> DataFrame:
+    by_score = Window.partitionBy(*group).orderBy(F.desc("score"), "chunk_id")
     rank = F.col("hit_rank")
-    return (
-        candidates.withColumn("hit_rank", F.row_number().over(by_score))
-        .where((rank <= MAX_TOP_K) & (rank <= F.col("top_k")))
-        .select("query_id", "hit_rank", "chunk_id", "score", *payload)
-    )
+    ranked = candidates.withColumn("hit_rank", F.row_number().over(by_score))
+    return ranked.where((rank <= MAX_TOP_K) & (rank <= F.col("top_k")))
 
 
 def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType) -> DataFrame:

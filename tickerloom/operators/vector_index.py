@@ -1,19 +1,19 @@
 """Approximate search with an inverted file (Jegou, Douze and Schmid, 2011).
 
 The collection is clustered into cells and stored sorted by cell. A question is scored, truly, only
-against the cells nearest to it. How many cells that takes depends on the data, so each search
-measures it on the training sample instead of trusting a fixed number.
+against the cells nearest to it. A cell's centre is the sum of a coarse centroid and a fine one for
+what that leaves over, so two small codebooks give as many cells as each cell has members, at any
+size: ten billion vectors take 100,000 cells and 31 MB of centroids.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,108 +24,164 @@ from tickerloom.functions.vectors import (
     is_usable_vector,
     unit_vectors,
 )
-from tickerloom.operators.search import cosine_top_k, search_cells
+from tickerloom.operators.rows import new_rows
+from tickerloom.operators.search import search_cells
+from tickerloom.runtime import materialize
 
-MAX_CELLS = 4096  # 13 MB of centroids
-SAMPLE_PER_CELL = 32
 KMEANS_ITERATIONS = 4
-TUNING_QUESTIONS = 128
 POSTINGS = "chunk_id string, embedding array<float>, cell int"
-SAMPLE = "chunk_id string, embedding array<float>"
-CELLS = "cell int, centroid array<float>, n_passages bigint"
+CENTROIDS = "number bigint, is_coarse boolean, centroid array<float>"
+
+
+class _Codebooks(NamedTuple):
+    coarse: np.ndarray
+    fine: np.ndarray
+
+    def assign(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's coarse centroid, its fine one, and what the coarse one leaves of it."""
+        coarse = _nearest(units, self.coarse)
+        residuals = units - self.coarse[coarse]
+        return coarse, _nearest(residuals, self.fine), residuals
+
+    def cells_by_distance(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        squares = (self.coarse**2).sum(axis=1)[:, None] + (self.fine**2).sum(axis=1)
+        lengths = np.sqrt(np.maximum(squares + 2 * self.coarse @ self.fine.T, 1e-12))
+        for unit in units:
+            cosines = np.add.outer(self.coarse @ unit, self.fine @ unit) / lengths
+            yield np.argsort(-cosines.ravel(), kind="stable")
 
 
 class VectorIndex:
-    """An index as three Parquet folders under `path`: `cells`, `postings` and `sample`."""
+    """An index as two Parquet folders under `path`: `centroids` and `postings`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
-        self._sample = spark.read.schema(SAMPLE).parquet(f"{path}/sample")
-        cells = spark.read.schema(CELLS).parquet(f"{path}/cells").toArrow().sort_by("cell")
-        self._centroids = as_matrix(cells["centroid"], DIMENSIONS)
-        self._sizes = cells["n_passages"].to_numpy()
+        self._spark, self._path = spark, path
+        stored = spark.read.schema(CENTROIDS).parquet(f"{path}/centroids").toArrow()
+        stored = stored.sort_by("number")
+        centroids = as_matrix(stored["centroid"], DIMENSIONS)
+        is_coarse = stored["is_coarse"].to_numpy()
+        self._books = _Codebooks(centroids[is_coarse], centroids[~is_coarse])
 
     @classmethod
-    def build(cls, chunks: DataFrame, path: str, seed: int = 42) -> VectorIndex:
-        """Index every chunk with a usable vector, in about as many cells as each has members."""
-        spark = chunks.sparkSession
-        vectors = chunks.select("chunk_id", "embedding")
-        total = max(vectors.count(), 1)
-        n_cells = min(math.isqrt(total) + 1, MAX_CELLS)
-        sample = vectors.sample(min(n_cells * SAMPLE_PER_CELL / total, 1.0), seed)
-        sample.where(is_usable_vector("embedding")).write.parquet(f"{path}/sample")
-        centroids = _train(spark.read.schema(SAMPLE).parquet(f"{path}/sample"), n_cells, seed)
-
-        # Ranges of cell and id split a crowded cell over files, and let a scan skip other cells.
-        by_cell = _with_cell(vectors, centroids).repartitionByRange("cell", "chunk_id")
-        by_cell.sortWithinPartitions("cell").write.parquet(f"{path}/postings")
-        postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
-        sizes = dict(postings.groupBy("cell").count().collect())
-        cells = {
-            "cell": pa.array(range(len(centroids)), pa.int32()),
-            "centroid": as_list_array(centroids),
-            "n_passages": [sizes.get(cell, 0) for cell in range(len(centroids))],
-        }
-        spark.createDataFrame(pa.table(cells), CELLS).write.parquet(f"{path}/cells")
+    def build(cls, chunks: DataFrame, path: str) -> VectorIndex:
+        """Train the centroids on every chunk with a usable vector, and index them all."""
+        spark, vectors = chunks.sparkSession, chunks.select("chunk_id", "embedding")
+        books = _train(vectors)
+        numbers = np.arange(len(books.coarse) + len(books.fine))
+        centroids = pa.table(
+            [numbers, numbers < len(books.coarse), as_list_array(np.vstack(books))],
+            ["number", "is_coarse", "centroid"],
+        )
+        spark.createDataFrame(centroids).coalesce(1).write.parquet(f"{path}/centroids")
+        _write_postings(vectors, books, path)
         return cls(spark, path)
 
+    def add(self, chunks: DataFrame) -> None:
+        """Index the chunks whose id the index lacks. Build anew once it has grown manyfold."""
+        vectors = chunks.select("chunk_id", "embedding")
+        _write_postings(new_rows(vectors, self._postings(), ["chunk_id"]), self._books, self._path)
+
     def search(self, questions: DataFrame, k: int = 15, recall: float = 0.97) -> DataFrame:
         """`k` hits per question with their true scores, aiming to find `recall` of the best."""
-        questions = questions.where(is_usable_vector("embedding")).withColumn("top_k", F.lit(k))
-        n_probes = self.probes_needed(questions, recall)
-        centroids, sizes = self._centroids, self._sizes
+        return self.probe(questions, k, recall)[0]
 
-        @F.arrow_udf("array<int>")
-        def nearest_cells(embeddings: pa.Array) -> pa.Array:
-            chosen = [None] * len(embeddings)
-            for row, order in zip(*_cells_by_distance(embeddings, centroids)):
-                enough_for_k = np.searchsorted(np.cumsum(sizes[order]), k) + 1
-                chosen[row] = order[: max(n_probes, enough_for_k)].tolist()
-            return pa.array(chosen, pa.list_(pa.int32()))
+    def probe(self, questions: DataFrame, k: int, recall: float) -> tuple[DataFrame, int]:
+        """The hits of `search`, and how many cells each question probed for them.
 
-        probes = questions.withColumn("cells", nearest_cells("embedding"))
-        probed = [row[0] for row in probes.select(F.explode("cells")).distinct().collect()]
-        return search_cells(probes, self._postings.where(F.col("cell").isin(probed)))
-
-    def probes_needed(self, questions: DataFrame, recall: float) -> int:
-        """How many of their nearest cells hold `recall` of the questions' exact hits in the sample.
-
-        Hits in the whole collection lie closer than those in a sample, so this is a safe estimate.
+        That number doubles until the farther half of the cells gives no more than 1 - `recall` of
+        all questions' hits, from where on more cells would add still less.
         """
-        trial = questions.orderBy(F.xxhash64("query_id")).limit(TUNING_QUESTIONS)
-        sample = _with_cell(self._sample, self._centroids).withColumnRenamed("cell", "home")
-        hits = cosine_top_k(trial, sample, ["home"]).select("query_id", "home").toArrow()
-        if hits.num_rows == 0:
-            return len(self._centroids)
-        tried = trial.select("query_id", "embedding").toArrow().sort_by("query_id")
-        _, order = _cells_by_distance(tried["embedding"], self._centroids)
-        asker = np.searchsorted(tried["query_id"].to_numpy(), hits["query_id"].to_numpy())
-        depth = np.argsort(order, axis=1)[asker, hits["home"].to_numpy()] + 1
-        return int(np.quantile(depth, recall, method="higher"))
-
-
-def _train(sample: DataFrame, n_cells: int, seed: int) -> np.ndarray:
-    if sample.isEmpty():
-        return np.ones((1, DIMENSIONS), np.float32)
-    kmeans = KMeans(
-        k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed
-    )
-    model = kmeans.fit(sample.select(array_to_vector("embedding").alias("features")))
-    return np.array(model.clusterCenters(), np.float32)
-
-
-def _with_cell(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+        questions = questions.where(is_usable_vector("embedding")).withColumn("top_k", F.lit(k))
+        postings, books = self._postings(), self._books
+        sizes = np.zeros(len(books.coarse) * len(books.fine), np.int64)
+        for cell, size in postings.groupBy("cell").count().collect():
+            sizes[cell] = size
+        n_probes = 2 * math.isqrt(len(sizes))
+        while True:
+            probes = _with_nearest_cells(questions, books, sizes, n_probes, k)
+            probed = [row[0] for row in probes.select(F.explode("cells")).distinct().collect()]
+            nearby = postings.where(F.col("cell").isin(probed)).withColumn("home", F.col("cell"))
+            hits = materialize(search_cells(probes, nearby, ["home"]), "hits")
+            is_far = (F.array_position("cells", F.col("home")) > n_probes / 2).cast("int")
+            far = hits.join(probes, "query_id").agg(F.avg(is_far)).first()[0] or 0
+            if far <= 1 - recall or n_probes >= np.count_nonzero(sizes):
+                return hits.drop("home"), min(n_probes, np.count_nonzero(sizes))
+            n_probes *= 2
+
+    def _postings(self) -> DataFrame:
+        return self._spark.read.schema(POSTINGS).parquet(f"{self._path}/postings")
+
+
+def _train(vectors: DataFrame) -> _Codebooks:
+    """Lloyd's iterations for both codebooks at once, each a pass over all vectors."""
+    total = max(vectors.count(), 1)
+    n_fine = round(total**0.1)
+    n_coarse = math.isqrt(total) // n_fine
+    usable = vectors.where(is_usable_vector("embedding"))
+    first = usable.orderBy(F.xxhash64("chunk_id")).limit(n_coarse + n_fine).toArrow()
+    seeds = np.resize(unit_vectors(first["embedding"])[1], (n_coarse + n_fine, DIMENSIONS))
+    coarse, others = np.split(seeds.astype(np.float32), [n_coarse])
+    books = _Codebooks(coarse, others - coarse[_nearest(others, coarse)])
+    for _ in range(KMEANS_ITERATIONS):
+        books = _move_to_means(vectors, books)
+    return books
+
+
+def _move_to_means(vectors: DataFrame, books: _Codebooks) -> _Codebooks:
+    centroids = np.vstack(books)
+    shape = (len(centroids), DIMENSIONS + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            units = unit_vectors(batch["embedding"])[1]
+            coarse, fine, residuals = books.assign(units)
+            for numbers, values in ((coarse, units), (fine + len(books.coarse), residuals)):
+                for number in np.unique(numbers):
+                    members = values[numbers == number]
+                    sums[number] += np.append(members.sum(axis=0), len(members))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "value": sums.ravel()[places]})
+
+    parts = vectors.select("embedding").mapInArrow(add_up, "place bigint, value double")
+    places, values = parts.groupBy("place").sum("value").toArrow().columns
+    sums = np.zeros(shape)
+    sums.flat[places.to_numpy()] = values.to_numpy()
+    filled = sums[:, -1] > 0
+    centroids[filled] = sums[filled, :-1] / sums[filled, -1:]
+    return _Codebooks(*np.split(centroids, [len(books.coarse)]))
+
+
+def _write_postings(vectors: DataFrame, books: _Codebooks, path: str) -> None:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable, units = unit_vectors(batch["embedding"])
-            nearest = np.argmax(units.astype(np.float32) @ centroids.T, axis=1)
-            yield batch.take(usable).append_column("cell", pa.array(nearest, pa.int32()))
+            coarse, fine, _ = books.assign(units)
+            cells = pa.array(coarse * len(books.fine) + fine, pa.int32())
+            yield batch.take(usable).append_column("cell", cells)
+
+    # Ranges of cell and id split a crowded cell over files, and let a scan skip other cells.
+    by_cell = vectors.mapInArrow(assign, POSTINGS).repartitionByRange("cell", "chunk_id")
+    by_cell.sortWithinPartitions("cell").write.parquet(f"{path}/postings", mode="append")
+
+
+def _with_nearest_cells(
+    questions: DataFrame, books: _Codebooks, sizes: np.ndarray, n_probes: int, k: int
+) -> DataFrame:
+    """Add `cells`: the nearest `n_probes` that have members, or as many as hold `k` of those."""
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(embeddings: pa.Array) -> pa.Array:
+        chosen = [None] * len(embeddings)
+        usable, units = unit_vectors(embeddings)
+        for row, order in zip(usable, books.cells_by_distance(units)):
+            order = order[sizes[order] > 0]
+            enough_for_k = np.searchsorted(np.cumsum(sizes[order]), k) + 1
+            chosen[row] = order[: max(n_probes, enough_for_k)].tolist()
+        return pa.array(chosen, pa.list_(pa.int32()))
 
-    return vectors.mapInArrow(assign, POSTINGS)
+    return materialize(questions.withColumn("cells", nearest_cells("embedding")), "probes")
 
 
-def _cells_by_distance(
-    embeddings: pa.Array, centroids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    usable, units = unit_vectors(embeddings)
-    return usable, np.argsort(-(units @ centroids.T), axis=1, kind="stable")
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.argmax(vectors @ centroids.T - (centroids**2).sum(axis=1) / 2, axis=1)
