@@ -57,7 +57,8 @@ def test_series_that_cannot_be_fitted_fall_back_without_stopping_others(spark):
     noise = np.random.default_rng(0).normal(50, 1, 40)
     lengths = {f"n{length}": noise[:length] for length in (1, 10, 11, 26, 27)}
     series = series_frame(spark, line=range(40), flat=[3] * 40, huge=noise * 1e300, **lengths)
-    for model, fitted in ((arima_forecast, {"n11", "n26", "n27"}), (sarima_forecast, {"n27"})):
+    expected = {arima_forecast: {"n11", "n26", "n27"}, sarima_forecast: {"n27", "huge"}}
+    for model, fitted in expected.items():
         result = rows(model(series))
         assert {row[0] for row in result if row[-1] == "ok"} == fitted
         assert len(result) == 8 and all(math.isfinite(row[3]) for row in result)

@@ -1,17 +1,25 @@
 """The properties of plans that decide whether they hold up on a large cluster."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, session_settings
+from tests import odd_tables
+from tests.support import final_plan, frame, session_settings
 from tickerloom import runtime
-from tickerloom.operators.bars import daily_bars, valid_bars
+from tickerloom.functions.dates import Span
+from tickerloom.jobs.documents import ingest_filings
+from tickerloom.jobs.prices import promote_pages
+from tickerloom.operators.bars import bar_rejects, daily_bars, valid_bars
+from tickerloom.operators.filings import newest_of_each_year
+from tickerloom.operators.forecasts import forecast_both
 from tickerloom.operators.rows import lookup_join
 from tickerloom.plans import filings, prices, search, sentiment, statements, topics
 from tickerloom.sources.files import read_table
+from tickerloom.sources.schemas import FILING_FEED
 
 LIKE_A_LARGE_TABLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,6 +62,52 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert final_plan(one_ticker).count("EqualTo(ticker,ZQVOR)") == 2
 
 
+def test_a_loads_time_bounds_reach_the_scans_of_its_feeds(spark, small_dir):
+    bars, feed = (read_table(spark, small_dir, name) for name in ("price_feed", "filing_feed"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        rejects = final_plan(bar_rejects(bars, Span(datetime(2024, 12, 3))))
+        chosen = final_plan(newest_of_each_year(feed, range(2020, 2023)))
+    assert "Or(GreaterThanOrEqual(bar_time,2024-12-03T00:00),IsNull(bar_time))" in rejects
+    assert "GreaterThanOrEqual(filed_at,2020-01-01)" in chosen and "body" not in chosen
+
+
+def test_only_reports_that_would_be_stored_are_parsed(spark, warehouse, monkeypatch):
+    def filed(number: int, ticker: str, body: str) -> tuple:
+        return (number, ticker, "10-K", datetime(2024, 1, number).date(), body)
+
+    def load(forbidden: str) -> int:
+        def parse(body: str, item: str):
+            return F.when(F.col(body).rlike(forbidden), F.raise_error(body)).otherwise("text")
+
+        monkeypatch.setattr("tickerloom.operators.filings.item_section", parse)
+        return ingest_filings(warehouse, feed, universe, odd_tables.FETCHED).count()
+
+    reports = [filed(1, "A", "older"), filed(2, "A", "newest"), filed(3, "B", "untracked")]
+    feed, universe = frame(spark, FILING_FEED, reports), frame(spark, "ticker string", [("A",)])
+    assert load(forbidden="older|untracked") == 1
+    assert load(forbidden=".") == 0
+
+
+def test_one_page_reads_whole_rows_only_in_its_own_range(spark, warehouse, odd_dir, monkeypatch):
+    plans, write = [], runtime.write_once
+
+    def record(df, path: str) -> None:
+        plans.append(final_plan(df))
+        write(df, path)
+
+    monkeypatch.setattr(runtime, "write_once", record)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        promote_pages(warehouse, read_table(spark, odd_dir, "price_feed"), 5, 5, max_pages=1)
+    ranking, promoting = plans
+    assert "close_price" not in ranking
+    assert "GreaterThanOrEqual(seq," in promoting and "LessThanOrEqual(seq," in promoting
+
+
+def test_both_forecasts_share_one_shuffle(spark, small_dir):
+    series = read_table(spark, small_dir, "prices_daily").drop("volume").dropna()
+    assert final_plan(forecast_both(series)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -29,13 +29,13 @@ def arima_forecast(series: DataFrame, order: int = ORDER) -> DataFrame:
     return with_forecast(normal_equations(series, order), order).select(FORECAST_COLUMNS)
 
 
-def normal_equations(series: DataFrame, order: int = ORDER) -> DataFrame:
+def normal_equations(series: DataFrame, order: int = ORDER, *others: Column) -> DataFrame:
     """All that a fit needs of each series, in one row of fixed size.
 
     That is `n_closes`, the `last_date`, the `recent` closes from the newest back, and the sums
-    `gram` (its upper triangle) and `moments`.
+    `gram` (its upper triangle) and `moments`. Any `others` are aggregated in the same pass.
     """
-    return _sum_equations(_with_differences(series, order), order)
+    return _sum_equations(_with_differences(series, order), order, *others)
 
 
 def extend_equations(known: DataFrame, later: DataFrame, order: int = ORDER) -> DataFrame:
@@ -98,11 +98,11 @@ def _with_differences(series: DataFrame, order: int) -> DataFrame:
     window = along_series()
     closes = {f"c{back}": F.lag("c0", back).over(window) for back in range(1, order + 2)}
     changes = [f"c{back} - c{back + 1} AS d{back}" for back in range(order + 1)]
-    lagged = series.withColumnRenamed("close_price", "c0").withColumns(closes)
+    lagged = series.withColumn("c0", F.col("close_price")).withColumns(closes)
     return lagged.selectExpr("*", *changes)
 
 
-def _sum_equations(differences: DataFrame, order: int) -> DataFrame:
+def _sum_equations(differences: DataFrame, order: int, *others: Column) -> DataFrame:
     def array_of(expressions: Iterable[str]) -> Column:
         return F.expr(f"array({', '.join(expressions)})")
 
@@ -116,6 +116,7 @@ def _sum_equations(differences: DataFrame, order: int) -> DataFrame:
         array_of(f"max_by(c{back}, trade_date)" for back in range(order + 1)).alias("recent"),
         sums(combinations_with_replacement(lags, 2)).alias("gram"),
         sums((0, lag) for lag in lags).alias("moments"),
+        *others,
     )
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json import json_record
-from tickerloom.operators.arima import arima_forecast
+from tickerloom.operators import arima, sarima
 from tickerloom.operators.rows import distinct_tickers, drop_nulls, last_per_key
-from tickerloom.operators.sarima import sarima_forecast
 
 MODEL_COLUMNS = ["arima_forecast", "sarima_forecast"]
 NEWEST_RUN_LAST = ["created_at", *MODEL_COLUMNS]
@@ -14,13 +13,12 @@ NEWEST_RUN_LAST = ["created_at", *MODEL_COLUMNS]
 
 def forecast_both(series: DataFrame) -> DataFrame:
     """Per ticker of a `close_series`, the next close by each model, and each model's status."""
-    plain = arima_forecast(series).select(
-        "ticker", "forecast_date", "arima_forecast", F.col("status").alias("arima_status")
+    packed = arima.normal_equations(series, arima.ORDER, sarima.closes_in_order())
+    plain = arima.with_forecast(packed).withColumnRenamed("status", "arima_status")
+    return sarima.fit_closes(plain).select(
+        *("ticker", "forecast_date", "arima_forecast", "arima_status", "sarima_forecast"),
+        F.col("status").alias("sarima_status"),
     )
-    seasonal = sarima_forecast(series).select(
-        "ticker", "sarima_forecast", F.col("status").alias("sarima_status")
-    )
-    return plain.join(seasonal, "ticker")
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

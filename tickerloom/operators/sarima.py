@@ -20,9 +20,8 @@ from tickerloom.functions.dates import clock_literal, forecast_date
 
 PERIOD = 12
 BOUND = 0.99
-# Differences all below the first are no signal; squares of those above the second overflow.
-FLAT, EXTREME = 1e-9, 1e150
-MAX_STEPS = 500
+# Differences that are all below this are no signal.
+FLAT = 1e-9
 MIN_GAIN = 1e-6
 PROBES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
 FIT_COLUMNS = ["sarima_forecast", "ar", "ma", "sar", "sma", "css"]
@@ -34,20 +33,29 @@ def sarima_forecast(series: DataFrame, period: int = PERIOD) -> DataFrame:
 
     A series that is too short, or that differencing leaves flat, falls back on its last close.
     """
-
-    @F.pandas_udf(", ".join(f"{column} double" for column in FIT_COLUMNS))
-    def fit(closes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_fit(row, period) for row in closes], columns=FIT_COLUMNS, dtype=float)
-
     packed = _pack(
         series,
         forecast_date(F.max("trade_date")).alias("forecast_date"),
         F.count("*").cast("int").alias("n_closes"),
     )
-    fitted = packed.withColumn("fit", fit("closes"))
-    return fitted.select("ticker", "forecast_date", "n_closes", "fit.*").withColumn(
-        "status", F.when(F.col("css").isNull(), "fallback").otherwise("ok")
-    )
+    return fit_closes(packed, period)
+
+
+def closes_in_order() -> Column:
+    """The aggregate that packs a series into `closes`."""
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
+    return in_order["close_price"].alias("closes")
+
+
+def fit_closes(packed: DataFrame, period: int = PERIOD) -> DataFrame:
+    """Replace each row's `closes` by the `FIT_COLUMNS` and a `status`."""
+
+    @F.pandas_udf(", ".join(f"{column} double" for column in FIT_COLUMNS))
+    def fit(closes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_fit(row, period) for row in closes], columns=FIT_COLUMNS, dtype=float)
+
+    fitted = packed.withColumn("fit", fit("closes")).select("*", "fit.*").drop("closes", "fit")
+    return fitted.withColumn("status", F.when(F.col("css").isNull(), "fallback").otherwise("ok"))
 
 
 def sarima_backtest(series: DataFrame, holdout_start: date, period: int = PERIOD) -> DataFrame:
@@ -69,9 +77,7 @@ def sarima_backtest(series: DataFrame, holdout_start: date, period: int = PERIOD
 
 
 def _pack(series: DataFrame, *totals: Column) -> DataFrame:
-    """One row per ticker with its `closes` in date order."""
-    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
-    return series.groupBy("ticker").agg(*totals, in_order["close_price"].alias("closes"))
+    return series.groupBy("ticker").agg(*totals, closes_in_order())
 
 
 def _fit(closes: np.ndarray, period: int) -> list[float | None]:
@@ -100,14 +106,18 @@ def _differenced(closes: np.ndarray, period: int) -> np.ndarray:
 
 
 def _can_fit(w: np.ndarray, period: int) -> bool:
-    return len(w) >= period + 2 and FLAT <= np.abs(w).max() < EXTREME
+    return len(w) >= period + 2 and FLAT <= np.abs(w).max() < np.inf
 
 
 def _minimize_css(w: np.ndarray, period: int) -> np.ndarray:
-    """Descend from zero until neither a Gauss-Newton step nor a small probe lowers the css."""
+    """Descend from zero until neither a Gauss-Newton step nor a small probe lowers the css.
+
+    Each step lowers it by a fixed share, so the search ends. Scaling keeps the squares finite.
+    """
+    w = np.ldexp(w, -np.frexp(np.abs(w).max())[1])
     coefficients = np.zeros(4)
     filtered, residuals = w, w
-    for _ in range(MAX_STEPS):
+    while True:
         target = (residuals @ residuals) * (1 - MIN_GAIN)
         step = _gauss_newton_step(coefficients, filtered, residuals, period)
         for move in (step, step / 3, step / 10, *PROBES):
@@ -117,8 +127,7 @@ def _minimize_css(w: np.ndarray, period: int) -> np.ndarray:
                 coefficients, filtered, residuals = trial, trial_filtered, trial_residuals
                 break
         else:
-            break
-    return coefficients
+            return coefficients
 
 
 def _gauss_newton_step(coefficients, filtered, residuals, period: int) -> np.ndarray:
