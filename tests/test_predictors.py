@@ -2,13 +2,27 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, rows, run_sql, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    fail,
+    frame,
+    reopen,
+    rows,
+    run_sql,
+    sql_rows,
+    write_tables,
+)
+from tickerloom.operators import predictors
 from tickerloom.operators.predictors import FEATURES, build_examples
+from tickerloom.operators.prices import positive_close_series
 from tickerloom.plans import forecasts
 from tickerloom.plans.prices import CLOSE_SERIES_SQL
 from tickerloom.sources import schemas
+from tickerloom.streaming.aggregates import stream_predictions
+from tickerloom.streaming.arrivals import Arrivals
 
 EXAMPLES = f"""
     SELECT *, lead(close_price) OVER w AS next_close, lead(trade_date) OVER w AS next_date
@@ -73,3 +87,48 @@ def test_held_out_accuracy_beats_the_naive_guess(spark, request, size):
         return ((predicted - closes.next_close).abs() / closes.close_price).mean()
 
     assert relative_error(closes.predicted_close) < relative_error(closes.close_price)
+
+
+def test_without_history_nothing_is_trained_and_no_change_is_expected(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, prices_daily=odd_tables.walk("NEW", date(2024, 1, 1), 4, 0))
+    served = rows(forecasts.serve_price_predictions(spark, folder))
+    assert len(served) == 4 and all(row[3:] == (0.5, row[2]) for row in served)
+    assert "no training examples" in caplog.text
+
+
+def test_every_date_is_served_as_the_batch_models_predict_it(spark, small_dir):
+    served = forecasts.serve_price_predictions(spark, small_dir)
+    dates = f"FROM ({CLOSE_SERIES_SQL}) WHERE close_price > 0 AND year(trade_date) > 2023"
+    assert_same_rows(served.select(served.columns[:3]), run_sql(small_dir, dates))
+    batch = forecasts.price_direction_logit(spark, small_dir).drop("went_up")
+    known = served.join(batch, ["ticker", "trade_date"], "left_semi").select(batch.columns)
+    assert_same_rows(known, batch, 1e-6)
+
+
+def test_late_and_repeated_prices_and_a_crash_leave_the_same_predictions(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    days = [day for name in "AB" for day in odd_tables.walk(name, date(2022, 6, 1), 640, ord(name))]
+    corrected = [("A", days[600][1], 1000.0, 1), ("B", days[700][1], -1.0, 1)]
+    reports, first_day = frame(spark, YEARLY, [("A", 2022, 0.4)]), date(2024, 1, 1)
+    series = positive_close_series(frame(spark, schemas.PRICES_DAILY, days + corrected))
+    paths = [str(tmp_path / "direction"), str(tmp_path / "close")]
+    predictors.train_direction_model(build_examples(series, reports), paths[0])
+    predictors.train_close_model(build_examples(series, reports), paths[1], trees=2)
+
+    def deliver(target, batch: list[tuple]) -> None:
+        arrivals = Arrivals(str(tmp_path / "arrivals"))
+        frame(spark, schemas.PRICES_DAILY, batch).write.parquet(arrivals.folder, mode="append")
+        stream_predictions(target, arrivals, *paths, reports, first_day).awaitTermination()
+
+    deliver(warehouse, days[1::2])
+    monkeypatch.setattr(warehouse.price_predictions, "upsert", fail)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        deliver(warehouse, days[::2])
+    deliver(restarted := reopen(warehouse), days[1:9] + corrected)
+
+    featured = predictors.featured_days(series, reports).where("year(trade_date) > 2023")
+    expected = predictors.DirectionModel(spark, paths[0]).score(featured)
+    expected = predictors.CloseModel(spark, paths[1]).score(expected)
+    served = restarted.price_predictions.read()
+    assert_same_rows(served, expected.select(served.columns))

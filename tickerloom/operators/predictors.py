@@ -1,28 +1,40 @@
 """Next-close predictors that all tickers share, from past returns and annual-report sentiment."""
 
+import logging
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import clock_literal
 from tickerloom.operators.prices import along_series
 from tickerloom.operators.rows import drop_nulls
 from tickerloom.operators.sarima import PERIOD
+from tickerloom.sources import folders
 
 FEATURES = ["return_0", "return_1", "momentum", "seasonal", "volatility", "report_sentiment"]
 # Splits and bad ticks would swamp the fit, so log returns are limited to this magnitude.
 RETURN_LIMIT = 0.08
 SEASONS_BACK = 8
+# Stands in a model's folder when there was no example to train it on.
+UNTRAINED = "untrained"
+
+log = logging.getLogger(__name__)
 
 
 def build_examples(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
-    """One example per date of a `positive_close_series` that has a next close.
+    """The `featured_days` that have a next close."""
+    return drop_nulls(featured_days(series, yearly_sentiment), "next_close")
+
+
+def featured_days(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
+    """Each date of a `positive_close_series` with its features and its next close, if known.
 
-    Its features use only closes up to that date and reports filed in earlier years, and are 0
+    The features use only closes up to that date and reports filed in earlier years, and are 0
     where those are lacking:
 
     - `return_0`, `return_1`: the last two log returns;
@@ -58,8 +70,8 @@ def build_examples(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
             / (F.sum(latest * latest).over(so_far) + RETURN_LIMIT**2),
         }
     )
-    examples = _with_report_sentiment(drop_nulls(featured, "next_close"), yearly_sentiment)
-    return examples.select("ticker", "trade_date", close, "next_date", "next_close", *FEATURES)
+    days = _with_report_sentiment(featured, yearly_sentiment)
+    return days.select("ticker", "trade_date", close, "next_date", "next_close", *FEATURES)
 
 
 def _with_report_sentiment(days: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
@@ -84,39 +96,68 @@ def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame,
 
 def train_direction_model(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression of whether the next close is higher, and save it at `path`."""
-    labelled = _training_set(examples, _went_up().cast("double"), neutral_labels=[0.0, 1.0])
-    LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5).fit(labelled).save(path)
-
-
-def predict_direction(examples: DataFrame, path: str) -> DataFrame:
-    """Each example's outcome `went_up` and its probability `p_up` by the model saved at `path`."""
-    scored = LogisticRegressionModel.load(path).transform(_vectorize(examples))
-    p_up = _clip(vector_to_array("probability")[1], 1e-6, 1 - 1e-6)
-    return scored.select("ticker", "trade_date", _went_up().alias("went_up"), p_up.alias("p_up"))
+    regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5)
+    _train(regression, examples, _went_up().cast("double"), path)
 
 
 def train_close_model(examples: DataFrame, path: str, trees: int = 8, depth: int = 3) -> None:
     """Fit gradient-boosted trees to the next log return, and save them at `path`."""
-    target = _log_return(F.col("close_price"), F.col("next_close"))
     booster = GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=200, seed=42
     )
-    booster.fit(_training_set(examples, target, neutral_labels=[0.0])).save(path)
+    _train(booster, examples, _log_return(F.col("close_price"), F.col("next_close")), path)
+
+
+class DirectionModel:
+    """The model saved by `train_direction_model`. An untrained one gives even odds."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._model = _load(spark, LogisticRegressionModel, path)
+
+    def score(self, days: DataFrame) -> DataFrame:
+        """Add `p_up`, the probability that the next close is higher."""
+        if self._model is None:
+            return days.withColumn("p_up", F.lit(0.5))
+        p_up = _clip(vector_to_array("probability")[1], 1e-6, 1 - 1e-6).alias("p_up")
+        return self._model.transform(_vectorize(days)).select(*days.columns, p_up)
+
+
+class CloseModel:
+    """The model saved by `train_close_model`. An untrained one expects no change."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._model = _load(spark, GBTRegressionModel, path)
+
+    def score(self, days: DataFrame) -> DataFrame:
+        """Add `predicted_close`."""
+        if self._model is None:
+            return days.withColumn("predicted_close", F.col("close_price"))
+        predicted = (F.col("close_price") * F.exp("prediction")).alias("predicted_close")
+        return self._model.transform(_vectorize(days)).select(*days.columns, predicted)
+
+
+def predict_direction(examples: DataFrame, path: str) -> DataFrame:
+    """Each example's outcome `went_up` and its probability `p_up` by the model saved at `path`."""
+    scored = DirectionModel(examples.sparkSession, path).score(examples)
+    return scored.select("ticker", "trade_date", _went_up().alias("went_up"), "p_up")
 
 
 def predict_close(examples: DataFrame, path: str) -> DataFrame:
     """Each example's `predicted_close` by the model saved at `path`, beside the true one."""
-    scored = GBTRegressionModel.load(path).transform(_vectorize(examples))
-    predicted = (F.col("close_price") * F.exp("prediction")).alias("predicted_close")
-    return scored.select("ticker", "trade_date", "close_price", "next_close", predicted)
+    scored = CloseModel(examples.sparkSession, path).score(examples)
+    return scored.select("ticker", "trade_date", "close_price", "next_close", "predicted_close")
 
 
-def _training_set(examples: DataFrame, label: Column, neutral_labels: list[float]) -> DataFrame:
-    """Features and labels; without any history, rows that teach the model to expect no change."""
+def _train(estimator: Estimator, examples: DataFrame, label: Column, path: str) -> None:
     if examples.isEmpty():
-        neutral = [(*[0.0] * len(FEATURES), value) for value in neutral_labels]
-        return _vectorize(examples.sparkSession.createDataFrame(neutral, [*FEATURES, "label"]))
-    return _vectorize(examples.select(*FEATURES, label.alias("label")))
+        log.warning("no training examples; the model at %s will expect no change", path)
+        folders.make_folder(examples.sparkSession, f"{path}/{UNTRAINED}")
+    else:
+        estimator.fit(_vectorize(examples.select(*FEATURES, label.alias("label")))).save(path)
+
+
+def _load(spark: SparkSession, kind: type[Model], path: str) -> Model | None:
+    return None if folders.exists(spark, f"{path}/{UNTRAINED}") else kind.load(path)
 
 
 def _vectorize(examples: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that make, store, serve and evaluate forecasts of the next close."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,18 @@ from tickerloom.operators import arima, forecasts, predictors, sarima
 from tickerloom.operators.insights import yearly_sentiment
 from tickerloom.operators.prices import close_series, positive_close_series
 from tickerloom.operators.rows import ALL_TICKERS, filter_ticker
-from tickerloom.plans.context import EVENING_RUN, HOLDOUT_START, read_texts, warehouse_with
+from tickerloom.plans.context import (
+    EVENING_RUN,
+    HOLDOUT_START,
+    read_texts,
+    scratch_warehouse,
+    warehouse_with,
+)
 from tickerloom.plans.prices import CLOSE_SERIES_SQL
-from tickerloom.runtime import fresh_path, materialize
+from tickerloom.runtime import fresh_path, materialize, run_together
 from tickerloom.sources.files import read_table
+from tickerloom.streaming.aggregates import stream_predictions
+from tickerloom.streaming.arrivals import replay
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +120,7 @@ def price_direction_logit(
     spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Train and save a logistic model, and give each held-out day its probability of a rise."""
-    training, held_out = _examples(spark, data_dir, holdout_start)
+    training, held_out = _examples(spark, data_dir, _sentiment(spark, data_dir), holdout_start)
     path = fresh_path(spark, "direction-model")
     predictors.train_direction_model(training, path)
     return predictors.predict_direction(held_out, path)
@@ -121,17 +130,38 @@ def price_boosted_trees(
     spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Train and save gradient-boosted trees, and predict the close after each held-out day."""
-    training, held_out = _examples(spark, data_dir, holdout_start)
+    training, held_out = _examples(spark, data_dir, _sentiment(spark, data_dir), holdout_start)
     path = fresh_path(spark, "close-model")
     predictors.train_close_model(training, path)
     return predictors.predict_close(held_out, path)
 
 
+def serve_price_predictions(
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Train and save both models, then stream all prices through them and give the predictions."""
+    sentiment = materialize(_sentiment(spark, data_dir), "report-sentiment")
+    training, _ = _examples(spark, data_dir, sentiment, holdout_start)
+    paths = [fresh_path(spark, name) for name in ("direction-model", "close-model")]
+    trainers = (predictors.train_direction_model, predictors.train_close_model)
+    run_together(spark, [partial(train, training, path) for train, path in zip(trainers, paths)])
+
+    warehouse = scratch_warehouse(spark)
+    replay(
+        _prices(spark, data_dir),
+        "trade_date",
+        lambda arrivals: stream_predictions(warehouse, arrivals, *paths, sentiment, holdout_start),
+    )
+    return warehouse.price_predictions.read()
+
+
+def _sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    sections = read_texts(spark, data_dir, "filings")
+    return yearly_sentiment(sections, read_table(spark, data_dir, "lexicon"))
+
+
 def _examples(
-    spark: SparkSession, data_dir: str, holdout_start: date
+    spark: SparkSession, data_dir: str, sentiment: DataFrame, holdout_start: date
 ) -> tuple[DataFrame, DataFrame]:
-    sections = read_texts(spark, data_dir, "filings")
-    lexicon = read_table(spark, data_dir, "lexicon")
-    series = positive_close_series(_prices(spark, data_dir))
-    examples = predictors.build_examples(series, yearly_sentiment(sections, lexicon))
+    examples = predictors.build_examples(positive_close_series(_prices(spark, data_dir)), sentiment)
     return predictors.split_examples(materialize(examples, "examples"), holdout_start)

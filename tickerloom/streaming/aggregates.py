@@ -1,23 +1,25 @@
-"""Streams that keep a result table current: daily sentiment and next-close forecasts.
+"""Streams that keep a result table current: daily sentiment, forecasts and predictions.
 
 Each batch adds its facts to a history table and upserts only the results that it touches.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.dates import time_to_date
+from tickerloom.functions.dates import clock_literal, time_to_date
 from tickerloom.operators.arima import extend_equations, with_forecast
 from tickerloom.operators.insights import daily_means, dated_scores
-from tickerloom.operators.prices import close_series
+from tickerloom.operators.predictors import CloseModel, DirectionModel, featured_days
+from tickerloom.operators.prices import close_series, positive_close_series
+from tickerloom.operators.rows import first_per_key
 from tickerloom.runtime import materialize, spread
 from tickerloom.sources import schemas
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.arrivals import Arrivals
 
-MAX_LIVE_LOADS = 20
-
 
 def stream_daily_sentiment(
     warehouse: Warehouse, arrivals: Arrivals, lexicon: DataFrame
@@ -28,8 +30,9 @@ def stream_daily_sentiment(
     """
 
     def update(news: DataFrame) -> None:
-        scores = dated_scores(spread(news, "news_id"), lexicon).dropDuplicates(["news_id"])
-        warehouse.headline_scores.append_increment(scores)
+        scores = dated_scores(spread(news, "news_id"), lexicon)
+        earliest = first_per_key(scores, ["news_id"], ["news_date", "ticker", "sentiment"])
+        warehouse.headline_scores.append_increment(earliest)
         days = news.select("ticker", time_to_date("news_time").alias("news_date"))
         touched = warehouse.headline_scores.matching(days, days.columns)
         warehouse.daily_sentiment.upsert(daily_means(touched))
@@ -54,6 +57,33 @@ def stream_forecasts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
         if not revised.isEmpty():
             closes = close_series(closes.unionByName(history.matching(revised, ["ticker"])))
         live.upsert(with_forecast(extend_equations(known.where("first_date > last_date"), closes)))
-        live.compact(above_loads=MAX_LIVE_LOADS)
 
     return arrivals.follow(warehouse, "forecasts", schemas.PRICES_DAILY, update)
+
+
+def stream_predictions(
+    warehouse: Warehouse,
+    arrivals: Arrivals,
+    direction_path: str,
+    close_path: str,
+    yearly_sentiment: DataFrame,
+    first_day: date,
+) -> StreamingQuery:
+    """Keep `price_predictions` current from `first_day` on, with two saved models.
+
+    Prices may arrive in any order. A close changes the features of its own and all later dates, so
+    a batch predicts those anew for its own tickers and nothing else. The models are never refitted.
+    """
+    direction = DirectionModel(warehouse.spark, direction_path)
+    close, history = CloseModel(warehouse.spark, close_path), warehouse.served_closes
+
+    def update(prices: DataFrame) -> None:
+        arrived = history.append(positive_close_series(prices))
+        since = F.greatest(F.min("trade_date"), clock_literal(first_day)).alias("since")
+        series = positive_close_series(history.matching(arrived, ["ticker"]))
+        days = featured_days(series, yearly_sentiment)
+        changed = days.join(arrived.groupBy("ticker").agg(since), "ticker")
+        due = changed.where("trade_date >= since")
+        warehouse.price_predictions.upsert(close.score(direction.score(due)))
+
+    return arrivals.follow(warehouse, "predictions", schemas.PRICES_DAILY, update)
