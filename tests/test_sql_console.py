@@ -80,6 +80,7 @@ def test_results_are_exported_and_errors_reported(spark, console, tmp_path):
     assert lines == [["name_1", "name_2", "a.b"], ["b", "b", "[0]"], ["a", "a", "[1]"]]
     assert (failed.status, failed.n_rows) == ("error", None) and "DIVIDE_BY_ZERO" in failed.reason
     assert [(row.status, row.n_rows) for row in empty] == [("ok", 0), ("ok", 0)]
+    assert not any(row.csv_path or (tmp_path / f"query-{row.query_id}").exists() for row in empty)
 
 
 def test_stored_replies_give_what_another_engine_gives(spark, data_dir):

@@ -9,12 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.text import strip_code_fences
 from tickerloom.operators.generation import Model, sql_prompts, with_reply
 from tickerloom.operators.rows import drop_nulls
 from tickerloom.operators.sql_console import RefusedStatement, SqlConsole
-from tickerloom.runtime import materialize, run_together
+from tickerloom.runtime import fresh_path, materialize, run_together
+from tickerloom.sources import folders
 from tickerloom.sources.exports import export_csv
 from tickerloom.sources.schemas import SQL_TABLES
 
@@ -35,7 +37,7 @@ REPORT = pa.schema(
 
 
 def run_replies(replies: DataFrame, console: SqlConsole, export_folder: str) -> DataFrame:
-    """Clean and run each `sql_reply`, and write its result as CSV to `query-<query_id>`.
+    """Clean and run each `sql_reply`, and write any rows of its result as CSV to `query-<id>`.
 
     Reports per reply its `status`: 'ok' with the result's size, columns and `csv_path`, or 'error'
     with the `reason`. Each statement is a Spark job of its own, so its text has to come to the
@@ -43,11 +45,13 @@ def run_replies(replies: DataFrame, console: SqlConsole, export_folder: str) ->
     """
     spark = replies.sparkSession
     statements = drop_nulls(replies, "sql_reply").select("query_id", strip_code_fences("sql_reply"))
-    reports = [REPORT.empty_table()]
+    report = fresh_path(spark, "statements")
+    folders.make_folder(spark, report)
     for some in batched(statements.toLocalIterator(), STATEMENTS_AT_ONCE):
         runs = [partial(_run_statement, console, export_folder, *row) for row in some]
-        reports.append(pa.Table.from_pylist(run_together(spark, runs), REPORT))
-    return spark.createDataFrame(pa.concat_tables(reports).combine_chunks())
+        outcomes = pa.Table.from_pylist(run_together(spark, runs), REPORT)
+        spark.createDataFrame(outcomes).coalesce(1).write.parquet(report, mode="append")
+    return spark.read.schema(from_arrow_schema(REPORT)).parquet(report)
 
 
 def generate_and_run(
@@ -71,10 +75,11 @@ def _run_statement(console: SqlConsole, export_folder: str, query_id: int, text:
     path, written = f"{export_folder}/query-{query_id}", Observation()
     try:
         result = console.query(text)
-        export_csv(result.observe(written, F.count("*").alias("n_rows")), path)
+        if has_rows := not result.isEmpty():
+            export_csv(result.observe(written, F.count("*").alias("n_rows")), path)
     except (RefusedStatement, PySparkException, Py4JJavaError) as error:
         reason = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
         log.warning("query %d failed: %s", query_id, reason)
         return {**statement, "status": "error", "reason": reason}
-    columns = ",".join(result.columns)
-    return {**statement, **written.get, "status": "ok", "column_names": columns, "csv_path": path}
+    exported = {**written.get, "csv_path": path} if has_rows else {"n_rows": 0}
+    return {**statement, **exported, "status": "ok", "column_names": ",".join(result.columns)}
