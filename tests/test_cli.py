@@ -27,6 +27,13 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(spark, small_dir
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "cli_")
     assert not any(t.read().isEmpty() for t in [*warehouse.core_tables, warehouse.daily_sentiment])
 
+    chunk = warehouse.chunks.read().orderBy("chunk_id").first()
+    main(["ask", chunk.chunk_text, *stored, "--top-k", "2", "--output", str(tmp_path / "hits")])
+    assert spark.read.parquet(str(tmp_path / "hits")).first().scores[0] == 1.0
+    main(["report", *stored, "--names", "sentiment_counts", "--to", str(tmp_path / "reports")])
+    labels = spark.read.parquet(str(tmp_path / "reports" / "sentiment_counts")).where("combined")
+    assert rows(labels.select("label")) == [("Negative",), ("Neutral",), ("Positive",)]
+
     text = "SELECT count(*) AS n FROM news WHERE year(news_time) = :year"
     output = ["--output", str(tmp_path / "answer"), "--output-format", "csv"]
     main(["sql", text, *stored, "--parameters", '{"year": 2024}', *output])

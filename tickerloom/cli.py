@@ -10,15 +10,20 @@ from pkgutil import resolve_name
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.jobs import forecasting, indexing, loads, prices
+from tickerloom.jobs import forecasting, indexing, loads, prices, reports
+from tickerloom.operators import generation
 from tickerloom.operators.embedding import Encoder
 from tickerloom.operators.filings import recent_years
 from tickerloom.operators.generation import Model
+from tickerloom.operators.insights import yearly_sentiment
 from tickerloom.operators.sql_console import RefusedStatement, SqlConsole
 from tickerloom.session import build_session
 from tickerloom.sources.exports import export_csv
-from tickerloom.sources.files import READ_OPTIONS, write_files
+from tickerloom.sources.files import READ_OPTIONS, read_files, write_files
+from tickerloom.sources.schemas import LEXICON
+from tickerloom.sources.tables import LoadedTable
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import aggregates, loaders
 from tickerloom.streaming.arrivals import Arrivals
@@ -79,15 +84,45 @@ def index(spark: SparkSession, options: Options) -> DataFrame:
     return indexing.index_sections(warehouse, warehouse.filings.read(), options.encoder).keys
 
 
+def ask(spark: SparkSession, options: Options) -> DataFrame:
+    """Find the indexed passages closest to questions in plain text, and prompt a model on them."""
+    listed = F.posexplode(F.lit(options.questions)).alias("query_id", "question")
+    questions = spark.range(1).select(listed, F.lit(options.top_k).alias("top_k"))
+    collection = _warehouse(spark, options).chunks.read()
+    return generation.ask(questions, collection, options.encoder, options.model)
+
+
+def report(spark: SparkSession, options: Options) -> DataFrame | None:
+    """Write sentiment, topic and forecast reports on the warehouse; all give an overview too."""
+    lexicon = read_files(spark, options.lexicon, LEXICON) if options.lexicon else None
+    written = reports.write_reports(_warehouse(spark, options), options.to, options.names, lexicon)
+    return reports.overview(written) if written.keys() == reports.REPORTS.keys() else None
+
+
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table that takes upserts, so that it reads without a join again."""
-    getattr(_warehouse(spark, options), options.table).compact()
+    """Merge all loads of a table into one, and list the folders that it no longer needs."""
+    table = getattr(_warehouse(spark, options), options.table, None)
+    if not isinstance(table, LoadedTable):
+        raise SystemExit(f"no table {options.table!r} that is written in loads")
+    table.compact()
+    for folder in table.expired_folders():
+        print(folder)
+
+
+def serve(spark: SparkSession, options: Options) -> None:
+    """Predict the next close of arriving daily prices with two saved models."""
+    warehouse, lexicon = _warehouse(spark, options), _landing(spark, options).read("lexicon")
+    sentiment = yearly_sentiment(warehouse.filings.read(), lexicon)
+    models = (options.direction_model, options.close_model)
+    aggregates.stream_predictions(
+        warehouse, _arrivals(options), *models, sentiment, options.run_time.date()
+    ).awaitTermination()
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Process the files that arrive in a folder, once or continuously."""
     warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    arrivals = Arrivals(options.arrivals, options.format, options.files_per_batch, options.every)
+    arrivals = _arrivals(options)
     match options.name:
         case "prices":
             running = loaders.stream_prices(warehouse, arrivals)
@@ -147,9 +182,13 @@ def _landing(spark: SparkSession, options: Options) -> loads.Landing:
     return loads.Landing(spark, options.landing, options.format)
 
 
+def _arrivals(options: Options) -> Arrivals:
+    return Arrivals(options.arrivals, options.format, options.files_per_batch, options.every)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    result, stored, landed, encoded, parameters = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    result, stored, landed, encoded, arriving, parameters = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     result.add_argument("--output", help="new folder for the result; without it, some rows show")
     result.add_argument("--output-format", choices=READ_OPTIONS, default="parquet")
@@ -159,6 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
     landed.add_argument("--format", choices=READ_OPTIONS, default="parquet")
     landed.add_argument("--run-time", type=datetime.fromisoformat, required=True)
     encoded.add_argument("--encoder", type=resolve_name, help="an encoder as module:name")
+    arriving.add_argument("--arrivals", required=True, help="folder in which files arrive")
+    arriving.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    arriving.add_argument("--files-per-batch", type=int)
     parameters.add_argument("--parameters", type=json.loads, default={}, help="a JSON object")
 
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
@@ -180,13 +222,19 @@ def build_parser() -> argparse.ArgumentParser:
     paging.add_argument("--pages", type=int, help="stop after this many pages")
     add(forecast, stored, landed).add_argument("--replace", action="store_true")
     add(index, stored, encoded)
-    upserted = ("chunks", "daily_sentiment", "live_forecasts")
-    add(compact, stored).add_argument("table", choices=upserted)
-    streaming = add(stream, stored, landed, encoded)
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--arrivals", required=True, help="folder in which files arrive")
-    streaming.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
-    streaming.add_argument("--files-per-batch", type=int)
+    asking = add(ask, stored, encoded)
+    asking.add_argument("questions", nargs="+")
+    asking.add_argument("--top-k", type=int, default=1, help="passages per question")
+    asking.add_argument("--model", type=resolve_name, help="a language model as module:name")
+    reporting = add(report, stored)
+    reporting.add_argument("--to", required=True, help="folder that gets a new folder per report")
+    reporting.add_argument("--names", nargs="+", choices=reports.REPORTS, default=reports.REPORTS)
+    reporting.add_argument("--lexicon", help="a Parquet lexicon in place of the built-in one")
+    add(compact, stored).add_argument("table")
+    add(stream, stored, landed, encoded, arriving).add_argument("name", choices=STREAMS)
+    serving = add(serve, stored, landed, arriving)
+    serving.add_argument("--direction-model", required=True, help="folder of the saved model")
+    serving.add_argument("--close-model", required=True, help="folder of the saved model")
     add(sql, stored, parameters).add_argument("text")
     named = add(query, parameters)
     named.add_argument("name", type=_named_query)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions.json import json_record
 from tickerloom.functions.text import has_text, or_empty, strip_code_fences
+from tickerloom.operators.embedding import QUERY, Encoder, with_embedding
 from tickerloom.operators.graph import GRAPH_FIELD, TRIPLE_FIELDS, parse_triples
 from tickerloom.operators.search import asked, cosine_top_k
 from tickerloom.runtime import materialize, spread
@@ -17,6 +18,7 @@ Model = Callable[[str], str]
 """Takes a prompt and gives the reply. Runs in tasks, so it must be picklable."""
 
 MAX_TRIPLES = 25
+HIT_LISTS = ("chunk_ids", "scores")
 
 ANSWER_OPENING = (
     "Answer the question at the end from the context, which holds passages of company filings. "
@@ -60,14 +62,30 @@ def with_reply(df: DataFrame, model: Model | None, name: str) -> DataFrame:
 
 
 def retrieval_context(hits: DataFrame) -> DataFrame:
-    """Per question, `n_hits` and the `context`: its hits' texts, best first, one after another."""
-    ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
+    """Per question, its hits' `chunk_ids` and `scores` and their texts as `context`, best first."""
+    ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "score", "chunk_text")))
     return hits.groupBy("query_id").agg(
-        F.count("*").cast("int").alias("n_hits"),
+        ranked["chunk_id"].alias("chunk_ids"),
+        ranked["score"].alias("scores"),
         F.array_join(ranked["chunk_text"], "\n", "").alias("context"),
     )
 
 
+def ask(
+    questions: DataFrame,
+    collection: DataFrame,
+    encoder: Encoder | None = None,
+    model: Model | None = None,
+) -> DataFrame:
+    """`answer_questions` for plain texts: rows of `query_id`, `question` and `top_k`.
+
+    Only the questions are embedded, with the `encoder` that made the collection's stored vectors.
+    """
+    texts = questions.where(has_text("question")).select("query_id", "question", "top_k")
+    embedded = materialize(with_embedding(texts, "question", QUERY, encoder), "questions")
+    return answer_questions(embedded, collection, model)
+
+
 def answer_questions(
     questions: DataFrame, chunks: DataFrame, model: Model | None = None
 ) -> DataFrame:
@@ -78,7 +96,8 @@ def answer_questions(
     prompt = F.concat(F.lit(ANSWER_OPENING), context, F.lit("\n\nQuestion:\n"), "question")
     prompts = questions.join(contexts, "query_id", "left").select(
         "query_id",
-        F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
+        F.coalesce(F.array_size("scores"), F.lit(0)).alias("n_hits"),
+        *(F.coalesce(listed, F.array()).alias(listed) for listed in HIT_LISTS),
         context.alias("context"),
         prompt.alias("prompt"),
     )

@@ -1,11 +1,13 @@
 """Queries that retrieve filing passages for the analysts' search questions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.jobs.indexing import index_sections
 from tickerloom.operators import generation, search
 from tickerloom.operators.embedding import Encoder
 from tickerloom.operators.vector_index import VectorIndex
-from tickerloom.plans.context import HAS_QUESTION_SQL
+from tickerloom.plans.context import HAS_QUESTION_SQL, scratch_warehouse
 from tickerloom.plans.filings import FIRST_SECTIONS_SQL
 from tickerloom.runtime import fresh_path
 from tickerloom.sources.files import read_table
@@ -69,4 +71,20 @@ def answer_questions(
     spark: SparkSession, data_dir: str, model: generation.Model | None = None
 ) -> DataFrame:
     """Per question, the retrieved context, the prompt and, given a model, its answer."""
-    return generation.answer_questions(*_questions_and_chunks(spark, data_dir), model)
+    answers = generation.answer_questions(*_questions_and_chunks(spark, data_dir), model)
+    return answers.drop(*generation.HIT_LISTS)
+
+
+def ask_filings(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    model: generation.Model | None = None,
+) -> DataFrame:
+    """Index all sections into a new collection, then answer the questions' texts from it."""
+    warehouse = scratch_warehouse(spark)
+    indexed = index_sections(warehouse, read_table(spark, data_dir, "filings"), encoder)
+    questions = search.asked(read_table(spark, data_dir, "questions"), "search")
+    answers = generation.ask(questions, warehouse.chunks.read(), encoder, model)
+    n_indexed = F.lit(indexed.records.count()).cast("long").alias("n_indexed")
+    return answers.select("query_id", n_indexed, *answers.columns[1:])

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs import loads
+from tickerloom.jobs import loads, reports
 from tickerloom.operators.rows import drop_nulls, row_counts
 from tickerloom.plans.bars import RECENT_MISSING_DAYS_SQL, RECENT_STAGED_BARS_SQL
 from tickerloom.plans.context import (
@@ -18,6 +18,7 @@ from tickerloom.plans.context import (
 )
 from tickerloom.plans.filings import NEW_SECTION_KEYS_SQL
 from tickerloom.plans.news import NEW_HEADLINES_SQL
+from tickerloom.runtime import fresh_path
 from tickerloom.sources.files import read_table
 
 LAYER_OF_INPUT = {
@@ -102,3 +103,13 @@ ROWS_PER_TICKER_SQL = """
     counts=", ".join(f"count(*) FILTER (origin = '{t}') AS {n}" for n, t in COUNTED_TABLES.items()),
     others=" ".join(f"UNION ALL SELECT ticker, '{t}' FROM {t}" for t in COUNTED_TABLES.values()),
 )
+
+
+def warehouse_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN
+) -> DataFrame:
+    """Run the nightly load, write all reports on its warehouse, and sum them up per ticker."""
+    warehouse = warehouse_with(spark, data_dir, "news", "prices_daily", "filings", "forecasts")
+    loads.daily_load(warehouse, loads.Landing(spark, data_dir), run_time)
+    folder, lexicon = fresh_path(spark, "reports"), read_table(spark, data_dir, "lexicon")
+    return reports.overview(reports.write_reports(warehouse, folder, lexicon=lexicon))
