@@ -248,5 +248,9 @@ TABLES = {
         ("IDLE", None, None, None, None),
         (None, date(2021, 1, 1), 1.0, 1.0, None),
     ],
+    "market_calendar": [
+        (n, day, day.weekday() < 5)
+        for n, day in enumerate(date(2019, 1, 1) + timedelta(days) for days in range(2190))
+    ],
     "questions": QUESTIONS,
 }

@@ -1,25 +1,31 @@
 """Checks of the daily prices for what loading that never changes a stored day leaves behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import time_to_date
 from tickerloom.operators.bars import valid_bars
-from tickerloom.operators.ordering import SortedRows
 from tickerloom.operators.prices import along_series
 from tickerloom.operators.rows import last_per_key, lookup_join
 
 REVISION_TOLERANCE = 0.001
 
 
-def price_gaps(series: DataFrame) -> DataFrame:
-    """The stretches of market days that a `close_series` skips between two of its closes.
+def price_gaps(series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stretches of open days that a `close_series` skips between two of its closes.
 
-    A market day is one on which any ticker has a close, so weekends and holidays are no gaps.
+    `calendar` has a row per date, so a day that every ticker lacks is a gap while weekends and
+    holidays are none. Closes on dates outside the calendar are ignored.
     """
-    calendar = SortedRows(series.select("trade_date").distinct(), ["trade_date"])
-    numbered = lookup_join(series, calendar.numbered("market_day"), ["trade_date"])
-    skipped = F.col("market_day") - F.lag("market_day").over(along_series()) - 1
+    is_open = F.col("is_open").cast("long")
+    open_so_far = F.sum(is_open).over(Window.orderBy("calendar_date"))
+    days = calendar.select(
+        F.col("calendar_date").alias("trade_date"),
+        (open_so_far - is_open).alias("open_before"),
+        open_so_far.alias("open_through"),
+    )
+    numbered = lookup_join(series, days, ["trade_date"])
+    skipped = F.col("open_before") - F.lag("open_through").over(along_series())
     return numbered.select(
         "ticker",
         F.lag("trade_date").over(along_series()).alias("last_before"),

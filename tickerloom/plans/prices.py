@@ -84,14 +84,18 @@ MARKET_SUMMARY_SQL = f"""
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of market days missing inside a ticker's series: what is left to backfill."""
-    return price_audit.price_gaps(prices.close_series(read_table(spark, data_dir, "prices_daily")))
+    series = prices.close_series(read_table(spark, data_dir, "prices_daily"))
+    return price_audit.price_gaps(series, read_table(spark, data_dir, "market_calendar"))
 
 
 PRICE_GAPS_SQL = f"""
-    SELECT ticker, lag(trade_date) OVER w AS last_before, trade_date AS first_after,
-           market_day - lag(market_day) OVER w - 1 AS n_missing
-    FROM (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS market_day FROM ({CLOSE_SERIES_SQL}))
-    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date) QUALIFY n_missing > 0"""
+    WITH steps AS (
+        SELECT ticker, lag(trade_date) OVER w AS last_before, trade_date AS first_after
+        FROM ({CLOSE_SERIES_SQL}) SEMI JOIN market_calendar ON trade_date = calendar_date
+        WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))
+    SELECT steps.*, count(*) AS n_missing FROM steps
+    JOIN market_calendar ON calendar_date > last_before AND calendar_date < first_after
+    WHERE is_open GROUP BY ALL"""
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
