@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from tickerloom.llm.words import split_words
 
 IDS = pa.list_(pa.uint32())
-# Latin and Cyrillic letters that Unicode normalisation leaves alone.
-PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# Latin and Cyrillic letters that stay letters when normalised and lowered, which İ doesn't.
+PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-џ]+$"
 # A tokenizer is used word by word only if that reproduces its ids for this text.
 PROBE = " It's  WELL-known,\tisn't it?\r\nÜber 12.5% said: Yes... naïve Мир!!   東京 end. "
 WORDS_PER_CALL = 256
