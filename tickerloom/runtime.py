@@ -41,12 +41,13 @@ def write_once(df: DataFrame, path: str) -> None:
     They would otherwise fill the executors' disks until some later garbage collection.
     """
     settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    if switched := settings.get(SHUFFLE_CLEANUP_SETTING) != "true":
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         df.write.parquet(path)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        if switched:
+            settings.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
