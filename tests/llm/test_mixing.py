@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, words_of
+from tests.llm.support import DOCUMENTS, ODD_ROWS, words_of
 from tests.support import frame, rows
 from tickerloom.llm import queries
 from tickerloom.llm.mixing import OTHER, Recipe, mix, plan_mix, rake
@@ -25,7 +25,7 @@ def skewed(spark):
         lang = draw.choice(["en", "en" if source == "web" else "de", "de", "fr"])
         theme = draw.choice(["art", "law", "art" if lang == "en" else "law"])
         records.append((doc_id, "word " * draw.randint(1, 20), lang, source, theme))
-    return frame(spark, "doc_id long, text string, lang string, source string, theme string", records)
+    return frame(spark, f"{DOCUMENTS}, theme string", records)
 
 
 def shares(plan, dimension: str, weight: str) -> list[float]:
@@ -73,7 +73,8 @@ def test_the_query_evens_out_every_dimension(spark, medium_dir):
 def test_odd_rows(odd_docs, no_docs):
     plan = rows(plan_mix(odd_docs).select("doc_id", "n_tokens", "rate", "copies"))
     assert [row[:2] for row in plan] == rows((r[0], len(words_of(r[1]))) for r in ODD_ROWS)
-    assert all(0 <= rate <= 1 for _, _, rate, _ in plan) and len({r for r in plan if r[0] == 1}) == 1
+    assert all(0 <= rate <= 1 for _, _, rate, _ in plan)
+    assert len({row for row in plan if row[0] == 1}) == 1
     sample = rows(mix(odd_docs))
     assert set(sample) <= set(rows(odd_docs))
     assert [row[0] for row in sample] == [row[0] for row in plan if row[3]] != []

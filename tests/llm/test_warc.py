@@ -60,9 +60,9 @@ def test_odd_pages_come_back_whole_or_as_revisits(spark, tmp_path):
     expected = [(4, None, tricky)] * 2 + [(5, None, ""), (6, 5, ""), (7, None, LONG_TEXT)]
     expected += [(9, 4, tricky), (None, None, "x"), (None, 5, "")]
     assert rows(found) == [
-        (n, "revisit" if to else "response", to, None if to else text, len(data), digest(data), None)
+        (n, "revisit" if to else "response", to, None if to else text, len(raw), digest(raw), None)
         for n, to, text in expected
-        for data in [text.encode()]
+        for raw in [text.encode()]
     ]
     with pytest.raises(FileExistsError):
         write_warc(pages, folder, NOON)

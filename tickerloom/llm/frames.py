@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COPIES_AT_ONCE = 1 << 16
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often `body` uses it."""
@@ -32,3 +34,11 @@ def bounded_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most `size` rows: those whose `keys` have the lowest hashes, whatever the partitioning."""
     draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
     return df.where(draw < 2 * size / max(df.count(), 1)).orderBy(draw).limit(size)
+
+
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the column `times` says, in portions that keep arrays small."""
+    count = F.col(times)
+    left = F.explode(F.sequence(count, F.lit(1), F.lit(-COPIES_AT_ONCE)))
+    each = F.explode(F.sequence(F.lit(1), F.least(count, F.lit(COPIES_AT_ONCE))))
+    return df.where(count > 0).withColumn(times, left).withColumn(times, each).drop(times)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import constant
-from tickerloom.llm.frames import whole_row
+from tickerloom.llm.frames import repeated, text_or_empty, whole_row
 from tickerloom.llm.words import lower_words, slices
 from tickerloom.runtime import materialize, spread
 
@@ -75,7 +75,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The sample that `plan_mix` describes, with all columns of `docs`; no text is shuffled."""
     drawn = _draw(_describe(spread(docs), recipe), recipe)
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    return repeated(drawn.select("row", "copies"), "copies").select("row.*")
 
 
 def rake(cells: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
@@ -99,7 +99,7 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray]) -
 
 
 def _describe(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    profile = F.arrow_udf(_profile, "n_tokens bigint, topic bigint")("text")
+    profile = F.arrow_udf(_profile, "n_tokens bigint, topic bigint")(text_or_empty())
     topic = F.col(recipe.topic_column) if recipe.topic_column else profile["topic"]
     values = [(topic if name == TOPIC else F.col(name)).cast("string") for name in recipe.targets]
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11)

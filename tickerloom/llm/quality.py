@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import constant
-from tickerloom.llm.frames import bounded_sample
+from tickerloom.llm.frames import bounded_sample, text_or_empty
 from tickerloom.llm.text_traits import TRAITS, measure
 from tickerloom.operators.rows import matching_rows
 from tickerloom.runtime import materialize, spread
@@ -58,12 +58,14 @@ class QualityModel(NamedTuple):
         return docs.where(self.score(text_traits("text")) >= 0.5)
 
 
-def text_traits(text: Column | str) -> Column:
+def text_traits(text: str) -> Column:
+    """The `TRAITS` of the named column."""
+
     def as_lists(texts: pa.Array) -> pa.Array:
         bounds = np.arange(len(texts) + 1) * len(TRAITS)
         return pa.ListArray.from_arrays(bounds, measure(texts).ravel())
 
-    return F.arrow_udf(as_lists, "array<float>")(text)
+    return F.arrow_udf(as_lists, "array<float>")(text_or_empty(text))
 
 
 def measure_docs(docs: DataFrame) -> DataFrame:
