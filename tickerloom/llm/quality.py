@@ -27,7 +27,7 @@ SAMPLE_ROWS = 30_000
 KNOTS = (0.0, 0.1, 0.25, 0.5, 0.75)
 STEPS, LEARNING_RATE = 400, 0.1
 # The variance of the Gaussian prior on each weight, which matters only with few trusted rows.
-WEIGHT_VARIANCE = 4.0
+WEIGHT_VARIANCE = 1.0
 SCORE_BINS = 1000
 
 log = logging.getLogger(__name__)
@@ -84,11 +84,19 @@ def train_quality(
     nothing to learn: that is logged, and every text scores 0.5 and is kept.
     """
     good = materialize(matching_rows(measured, trusted, ["doc_id"]), "trusted")
-    positives, unlabelled = (_design(rows, sample_rows) for rows in (good, measured))
+    positives, in_half = _design(good, sample_rows)
     if not len(positives):
         log.warning("no trusted document is in the corpus; all texts score 0.5")
         return QualityModel(np.zeros(positives.shape[1]))
-    ranking = QualityModel(_descend(positives, unlabelled, _separation))
+    unlabelled, halves = _design(measured, sample_rows)
+
+    # A model flatters the trusted rows that it saw, so each half is ranked by the other's model.
+    first, second = (
+        QualityModel(_descend(positives[in_half != n], unlabelled[halves != n], _separation))
+        for n in (0, 1)
+    )
+    traits = F.col("traits")
+    ranking = F.when(_half() == 0, first.score(traits)).otherwise(second.score(traits))
     prior = _estimate_prior(*(_share_above(rows, ranking) for rows in (good, measured)))
     return QualityModel(fit_non_negative(positives, unlabelled, prior), prior)
 
@@ -127,7 +135,7 @@ def _separation(good: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.nda
 def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> np.ndarray:
     """Adam on a risk whose derivatives by the margins of both kinds of row `slopes` gives."""
     weights, mean, square = np.zeros((3, positives.shape[1]), np.float32)
-    for step in range(1, STEPS + 1):
+    for step in range(1, STEPS + 1) if len(positives) and len(unlabelled) else ():
         of_good, of_every = slopes(positives @ weights, unlabelled @ weights)
         gradient = of_good @ positives / len(positives) + of_every @ unlabelled / len(unlabelled)
         gradient[:-1] += weights[:-1] / (WEIGHT_VARIANCE * len(positives))
@@ -138,16 +146,23 @@ def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) ->
     return weights.astype(float)
 
 
-def _design(rows: DataFrame, sample_rows: int) -> np.ndarray:
-    sample = bounded_sample(rows, sample_rows, "doc_id", "traits").select("traits").toArrow()
-    traits = sample["traits"].combine_chunks().flatten().to_numpy().reshape(-1, 1)
+def _half() -> Column:
+    """0 or 1, and the same for all copies of a text."""
+    return F.pmod(F.hash("traits"), F.lit(2))
+
+
+def _design(rows: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sample's inputs to the weights, and the half that each of its rows is in."""
+    sample = bounded_sample(rows, sample_rows, "doc_id", "traits").select("traits", _half())
+    lists, halves = sample.toArrow().columns
+    traits = lists.combine_chunks().flatten().to_numpy().reshape(-1, 1)
     bends = np.maximum(traits - np.float32(KNOTS), 0).reshape(-1, len(TRAITS) * len(KNOTS))
-    return np.pad(bends, ((0, 0), (0, 1)), constant_values=1)
+    return np.pad(bends, ((0, 0), (0, 1)), constant_values=1), halves.to_numpy()
 
 
-def _share_above(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, int]:
+def _share_above(rows: DataFrame, score: Column) -> tuple[np.ndarray, int]:
     """For each step of the score, the share of all rows that reach it; and their number."""
-    step = F.floor(model.score(F.col("traits")) * SCORE_BINS)
+    step = F.floor(score * SCORE_BINS)
     counts = np.zeros(SCORE_BINS + 1)
     for reached, count in rows.groupBy(step).count().collect():
         counts[reached] = count

@@ -19,7 +19,7 @@ SYMBOLS = "".join(sorted(set(string.punctuation) - set(".,'\"-")))
 
 
 def measure(texts: pa.Array) -> np.ndarray:
-    """A row of `TRAITS` per text. A null text counts as empty."""
+    """A row of `TRAITS` per text, as square roots, which evens out their noise."""
     traits = np.zeros((len(texts), len(TRAITS)), np.float32)
     for part in slices(texts):
         words = split_words(texts[part])
@@ -27,7 +27,7 @@ def measure(texts: pa.Array) -> np.ndarray:
         breaks = pc.count_substring(texts[part], "\n").fill_null(0).to_numpy()
         layout = [breaks / n_words, n_words**-0.5, words.lengths == 0]
         traits[part] = np.column_stack([*_spelling(words), *_repetition(words), *layout])
-    return np.minimum(traits, 1)
+    return np.sqrt(np.minimum(traits, 1))
 
 
 def _spelling(words: Words) -> list[np.ndarray]:
