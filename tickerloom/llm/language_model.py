@@ -65,11 +65,11 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
     counts = texts.mapInArrow(_count_words, "hash bigint, count bigint")
     write_once(counts.groupBy("hash").agg(F.sum("count").alias("count")), f"{folder}/words")
     vocabulary = _read_vocabulary(spark, folder, settings)
-    n_shards = max(ceil(vocabulary.value.n_tokens / settings.shard_tokens), 1)
+    n_shards = max(ceil(_opened(vocabulary).n_tokens / settings.shard_tokens), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield parcels.make_parcels(batch["text"], vocabulary.value, settings.order, n_shards)
+            yield parcels.make_parcels(batch["text"], _opened(vocabulary), settings.order, n_shards)
 
     tries = claim_folder(spark, f"{folder}/tries")
     build = partial(_build_shard, vocabulary=vocabulary, folder=tries, settings=settings)
@@ -88,7 +88,7 @@ class LanguageModel:
         manifest = spark.read.parquet(f"{folder}/manifest").first()
         self.settings = Settings(**manifest.settings.asDict())
         self._vocabulary = vocabulary or _read_vocabulary(spark, folder, self.settings)
-        self.train_tokens = self._vocabulary.value.n_tokens
+        self.train_tokens = _opened(self._vocabulary).n_tokens
         self._tries = full_uri(spark, f"{folder}/tries")
         self._shard_tokens = np.zeros(max(ceil(self.train_tokens / self.settings.shard_tokens), 1))
         for shard, tokens in manifest.shards:
@@ -107,7 +107,7 @@ class LanguageModel:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
                 texts, tags = batch.columns
-                yield parcels.make_parcels(texts, vocabulary.value, order, n_shards, tags)
+                yield parcels.make_parcels(texts, _opened(vocabulary), order, n_shards, tags)
 
         tag = F.struct("doc_id", F.hash("text")).cast(TAG).alias("tag")
         columns = f"shard int, tags array<{TAG}>, {parcels.parcel_columns(order)}, owners binary"
@@ -154,9 +154,13 @@ def _read_vocabulary(spark: SparkSession, folder: str, settings: Settings) -> Br
     common = common.sort_by([("count", "descending"), ("hash", "ascending")])
     hashes, counts = common["hash"].to_numpy().view(np.uint64), common["count"].to_numpy()
     ranks = np.argsort(hashes)
-    return spark.sparkContext.broadcast(
-        Vocabulary(n_tokens, n_distinct, hashes[ranks], ranks, counts, settings.piece_tokens)
-    )
+    fields = Vocabulary(n_tokens, n_distinct, hashes[ranks], ranks, counts, settings.piece_tokens)
+    return spark.sparkContext.broadcast(tuple(fields))
+
+
+def _opened(vocabulary: Broadcast) -> Vocabulary:
+    """Only a plain tuple is broadcast, since executors may lack this package."""
+    return Vocabulary(*vocabulary.value)
 
 
 def _trie_name(shard: int) -> str:
@@ -176,7 +180,7 @@ def _build_shard(
     if first := next(opened, None):
         grams, shard = reduce(parcels.add_grams, opened, first), TaskContext.get().partitionId()
         with publish(folder, _trie_name(shard)) as file:
-            file.write(_encode(grams, vocabulary.value, settings.min_count))
+            file.write(_encode(grams, _opened(vocabulary), settings.min_count))
         yield pa.record_batch({"shard": [shard], "tokens": [grams.counts.sum()]})
 
 
@@ -187,7 +191,7 @@ def _score_parcels(
     order: int,
     stored: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    words: Vocabulary = vocabulary.value
+    words: Vocabulary = _opened(vocabulary)
     trie = None
     for delivery in parcels.gather(batches, GRAMS_AT_ONCE):
         if trie is None and stored[shard := delivery["shard"][0].as_py()]:
