@@ -17,6 +17,8 @@ MISS_RATE = 3e-6
 # Estimates this many standard deviations below the threshold are still checked on the full sets.
 MARGIN_DEVIATIONS = 5.5
 SHINGLES_AT_ONCE = 512
+# Among texts that are compared, a shingle that this many hold takes a bit in each, not an entry.
+WIDESPREAD = 32
 
 
 @dataclass(frozen=True)
@@ -42,20 +44,25 @@ class Likeness:
         return self.percent / 100 - MARGIN_DEVIATIONS * deviation
 
 
-def sketch(texts: pa.Array, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: its number of distinct shingles, its packed signature and its band keys."""
+def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all shingles, text after text, and how many each text has."""
     words = lower_words(texts)
-    columns, counts = _shingle_words(words, likeness.shingle_words)
+    columns, counts = _shingle_words(words, width)
     word_hashes = np.append(words.hashes(), np.uint64(0))
     shingles = np.zeros(counts.sum(), np.uint64)
     for place, column in enumerate(columns, 1):
         shingles += scramble(word_hashes + np.uint64(place))[column]
+    return scramble(shingles), counts
 
+
+def sketch(texts: pa.Array, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its number of distinct shingles, its packed signature and its band keys."""
+    shingles, counts = hash_shingles(texts, likeness.shingle_words)
     multipliers = scramble(np.arange(1, N_HASHES + 1)) | np.uint64(1)
     permutations = multipliers.astype(np.uint32)
     sizes = np.zeros(len(texts), np.int64)
     minima = np.full((len(texts), N_HASHES), np.iinfo(np.uint32).max, np.uint32)
-    for row, own in enumerate(np.split(scramble(shingles), np.cumsum(counts)[:-1])):
+    for row, own in enumerate(np.split(shingles, np.cumsum(counts)[:-1])):
         own.sort()
         sizes[row] = len(own) - np.count_nonzero(own[1:] == own[:-1])
         for start in range(0, len(own), SHINGLES_AT_ONCE):
@@ -85,7 +92,10 @@ class Signatures:
 
 
 class ShingleSets:
-    """The full sets of some texts. Shingles are numbered by their words, not by a hash."""
+    """The full sets of some texts. Shingles are numbered by their words, not by a hash.
+
+    Widespread shingles are kept as bit sets, so that a crowd of near copies is cheap to compare.
+    """
 
     def __init__(self, texts: pa.Array, likeness: Likeness):
         words = lower_words(texts)
@@ -96,19 +106,28 @@ class ShingleSets:
             numbers = extended.indices.to_numpy().astype(np.int64)
         entries = np.sort(np.repeat(np.arange(len(texts)), counts) << 32 | numbers)
         entries = entries[np.diff(entries, prepend=-1) != 0]
+        owners, shingles = entries >> 32, entries & 0xFFFFFFFF
+        self._percent, self._sizes = likeness.percent, np.bincount(owners, minlength=len(texts))
+
+        holders = np.bincount(shingles)
+        as_bit = (holders >= WIDESPREAD)[shingles]
+        places = (np.cumsum(holders >= WIDESPREAD) - 1)[shingles[as_bit]]
+        self._bits = np.zeros((len(texts), places.max(initial=0) // 64 + 1), np.uint64)
+        np.add.at(self._bits, (owners[as_bit], places // 64), 1 << (places % 64).astype(np.uint64))
 
-        self._percent = likeness.percent
-        self._shingles = entries & 0xFFFFFFFF
-        self._sizes = np.bincount(entries >> 32, minlength=len(texts))
-        self._starts = starts_of(self._sizes)
-        self._marks = np.full(len(numbers), -1, np.int32)
+        listed = ~as_bit & (holders > 1)[shingles]
+        self._listed = shingles[listed]
+        self._n_listed = np.bincount(owners[listed], minlength=len(texts))
+        self._starts = starts_of(self._n_listed)
+        self._marks = np.full(len(holders), -1, np.int32)
 
     def alike(self, row: int, others: np.ndarray) -> np.ndarray:
         """Which of the `others` reach the threshold with `row`. No set may be empty."""
-        size, sizes = self._sizes[row], self._sizes[others]
-        self._marks[self._shingles[self._starts[row] :][:size]] = row
-        marked = self._marks[self._shingles[ranges(self._starts[others], sizes)]] == row
-        shared = np.add.reduceat(marked, starts_of(sizes), dtype=np.int64)
+        size, sizes, n_listed = self._sizes[row], self._sizes[others], self._n_listed[others]
+        self._marks[self._listed[self._starts[row] :][: self._n_listed[row]]] = row
+        marked = self._marks[self._listed[ranges(self._starts[others], n_listed)]] == row
+        shared = np.bitwise_count(self._bits[others] & self._bits[row]).sum(axis=1, dtype=np.int64)
+        shared += np.bincount(np.arange(len(others)).repeat(n_listed)[marked], None, len(others))
         return 100 * shared >= self._percent * (size + sizes - shared)
 
 

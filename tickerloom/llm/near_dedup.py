@@ -7,7 +7,8 @@ worth fetching, and the texts confirm just enough links to connect what belongs
 1. Each candidate visits one tile, that of the smallest id in any of its buckets. A crowd is dealt
    over many tiles, which overlap a little. This settles nearly everything at linear cost.
 2. A bucket whose members haven't all met and still lie in several components is completed exactly:
-   those outside its largest component meet all others, block by block.
+   those outside its largest component meet all others, block by block. Where they are many, as
+   with pages from one template, those with too many shingles of their own are first ruled out.
 """
 
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.components import MEMBERSHIPS, follow, merge_groups
 from tickerloom.llm.frames import ids_and_texts, whole_row
-from tickerloom.llm.minhash import Likeness, ShingleSets, Signatures, sketch
+from tickerloom.llm.minhash import Likeness, ShingleSets, Signatures, hash_shingles, sketch
 from tickerloom.llm.words import sliced
-from tickerloom.operators.rows import lookup_join
+from tickerloom.operators.rows import lookup_join, matching_rows
 from tickerloom.runtime import materialize, spread
 
 # A block holds about this many shingles; a short text counts as `LEAST_WEIGHT` of them.
@@ -55,7 +56,10 @@ def find_near_copies(
     placed = materialize(placed, "linked")
 
     unsettled = materialize(_unsettled(buckets, placed), "unsettled")
-    if not unsettled.isEmpty():
+    most_blocks = _block_counts(unsettled, block_shingles).agg(F.max("n_outside")).first()[0]
+    if most_blocks:
+        if most_blocks > 1:
+            unsettled = materialize(_without_loners(unsettled, candidates, likeness), "unsettled")
         visits = _completing_tiles(unsettled, block_shingles)
         placed = follow(placed, "component", merge_groups(_link(visits, candidates, likeness)))
 
@@ -115,7 +119,7 @@ def _n_blocks(block_shingles: int, counted: Column) -> Column:
 
 
 def _dealt(n_blocks: Column | str, salt: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), n_blocks)
+    return F.pmod(F.xxhash64(*ROW, F.lit(salt)), n_blocks)
 
 
 def _first_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
@@ -144,13 +148,52 @@ def _unsettled(buckets: DataFrame, placed: DataFrame) -> DataFrame:
     return joined.withColumn("home", F.explode("homes")).drop("homes")
 
 
-def _completing_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of outsiders with every other block of its home. Outsiders come first."""
+def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the members that provably have no link within their home.
+
+    A text shares at most those of its shingles that some other member has. No partner is smaller
+    than the home's smallest text, which bounds the union from below.
+    """
+
+    def list_owners(batches):
+        for batch in sliced(batches):
+            shingles, counts = hash_shingles(batch["text"], likeness.shingle_words)
+            order = np.argsort(shingles)
+            owners = np.repeat(batch["owner"].to_numpy(), counts)[order]
+            distinct, starts = np.unique(shingles[order], return_index=True)
+            ends = (extreme.reduceat(owners, starts) for extreme in (np.minimum, np.maximum))
+            yield pa.record_batch([distinct.view(np.int64), *ends], ["shingle", "low", "high"])
+
+    owner = F.xxhash64(*ROW).alias("owner")
+    texts = spread(matching_rows(candidates, members, ROW).select(owner, "text"))
+    private = (
+        texts.mapInArrow(list_owners, "shingle long, low long, high long")
+        .groupBy("shingle")
+        .agg(F.min("low").alias("owner"), F.max("high").alias("high"))
+        .where("owner = high")
+        .groupBy("owner")
+        .agg(F.count("*").alias("n_private"))
+    )
+    smallest = members.groupBy("home").agg(F.min("n_shingles").alias("smallest"))
+    described = lookup_join(members.select("*", owner), private, ["owner"], "left")
+    shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    possible = 100 * shared >= likeness.percent * union
+    return lookup_join(described, smallest, ["home"]).where(possible).select(members.columns)
+
+
+def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
     outside = F.col("component") != F.col("home")
-    sizes = members.groupBy("home").agg(
+    return members.groupBy("home").agg(
         _n_blocks(block_shingles, outside).alias("n_outside"),
-        _n_blocks(block_shingles, ~outside).alias("n_inside"),
+        F.coalesce(_n_blocks(block_shingles, ~outside), F.lit(1)).alias("n_inside"),
     )
+
+
+def _completing_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Pair each block of outsiders with every other block of its home. Outsiders come first."""
+    sizes = _block_counts(members, block_shingles)
+    outside = F.col("component") != F.col("home")
     n_outside, n_inside = F.col("n_outside"), F.col("n_inside")
     block = F.when(outside, _dealt(n_outside, 3)).otherwise(n_outside + _dealt(n_inside, 3))
     partners = F.sequence(F.lit(0), n_outside + F.when(outside, n_inside).otherwise(0) - 1)
