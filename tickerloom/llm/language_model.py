@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.columns import constant
 from tickerloom.llm import ngram_parcels as parcels
-from tickerloom.llm.frames import ids_and_texts, shuffle_partitions, text_or_empty
+from tickerloom.llm.frames import ids_and_texts, repeated, shuffle_partitions, text_or_empty
 from tickerloom.llm.ngram_parcels import PIECE_TOKENS, Vocabulary
 from tickerloom.llm.ngram_trie import Grams, Trie, build_trie
 from tickerloom.llm.task_files import claim_folder, map_file, publish
@@ -34,11 +35,13 @@ SHARD_TOKENS = 3 << 19
 # Words with this share of the tokens are common, so that at most 2**21 go to every task.
 COMMON_SHARE = 2.0**-21
 GRAMS_AT_ONCE = 1 << 19
-# Logarithms are rounded to these grids, so that their sums don't depend on the order of adding.
-BASE_GRID, MODEL_GRID = 2.0**-36, 2.0**-20
+# Logarithms are added as whole multiples of these, so that the order of adding doesn't matter.
+BASE_UNIT, MODEL_UNIT = -(2.0**-34), -(2.0**-12)
 
-TAG = "struct<doc_id: bigint, checksum: int>"
-SUMS = ("n_tokens", "n_known", "copies", "base_score", "score")
+# A row is known by its id and a checksum of its text, whose lowest bit tells that the id is null.
+TAG = "struct<id: bigint, checksum: bigint>"
+SUMS = ("n_tokens", "n_unknown", "copies", "base_units", "model_units")
+TOTALS = pa.schema({"id": pa.int64(), "checksum": pa.int64()} | dict.fromkeys(SUMS, pa.float64()))
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,8 @@ class LanguageModel:
                 texts, tags = batch.columns
                 yield parcels.make_parcels(texts, _opened(vocabulary), order, n_shards, tags)
 
-        tag = F.struct("doc_id", F.hash("text")).cast(TAG).alias("tag")
+        checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
+        tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
         columns = f"shard int, tags array<{TAG}>, {parcels.parcel_columns(order)}, owners binary"
         packed = spread(ids_and_texts(docs)).select("text", tag).mapInArrow(pack, columns)
         look_up = partial(
@@ -118,19 +122,20 @@ class LanguageModel:
             folder=self._tries,
             order=order,
             stored=self._shard_tokens > 0,
+            n_homes=(n_homes := shuffle_partitions(docs)),
         )
-        partial_sums = self._deal(packed).mapInArrow(
-            look_up,
-            "doc_id long, checksum int, n_tokens long, n_known long, copies long, "
-            "base_score double, score double",
-        )
-        sums = partial_sums.groupBy("doc_id", "checksum").agg(*(F.sum(s).alias(s) for s in SUMS))
+        returned = self._deal(packed).mapInArrow(look_up, "home int, sums binary")
+        at_home = returned.repartitionById(n_homes, "home")
+        added = at_home.mapInArrow(_add_returned, from_arrow_schema(TOTALS))
+        sums = added.groupBy("id", "checksum").agg(*(F.sum(name).alias(name) for name in SUMS))
         return sums.select(
-            "doc_id",
-            *(F.expr(f"{name} DIV copies").alias(name) for name in ("n_tokens", "n_known")),
-            *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
-            F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
-        ).drop("copy")
+            F.when(F.col("checksum") % 2 == 0, F.col("id")).alias("doc_id"),
+            F.expr("bigint(n_tokens / copies)").alias("n_tokens"),
+            F.expr("bigint((n_tokens - n_unknown) / copies)").alias("n_known"),
+            (F.expr("base_units / copies") * BASE_UNIT).alias("base_score"),
+            (F.expr("model_units / copies") * MODEL_UNIT).alias("score"),
+            F.col("copies").cast("long"),
+        ).transform(repeated, "copies")
 
     def _deal(self, packed: DataFrame) -> DataFrame:
         """Give each shard a task, or several in proportion to its share of the training tokens."""
@@ -190,6 +195,7 @@ def _score_parcels(
     folder: str,
     order: int,
     stored: np.ndarray,
+    n_homes: int,
 ) -> Iterator[pa.RecordBatch]:
     words: Vocabulary = _opened(vocabulary)
     trie = None
@@ -209,11 +215,17 @@ def _score_parcels(
 
         # A text's tokens are also the last words of its contexts, whose counts this shard knows.
         seen = np.maximum(words.common_counts(keys), trie.times_seen(numbers))
-        base = np.rint(np.log10(words.add_half(seen)) / BASE_GRID) * BASE_GRID
+        base = np.rint(np.log10(words.add_half(seen)) / BASE_UNIT)
         is_end = keys == words.keys(np.array([parcels.END_HASH]))
         tags, owners = parcels.owners_of(delivery)
-        tallies = [1, (seen > 0)[columns[1]], is_end[columns[1]]]
-        scores = [base[columns[1]], np.rint(logs / MODEL_GRID) * MODEL_GRID]
-        sums = [np.bincount(owners, counts * values).astype(np.int64) for values in tallies]
-        sums += [np.bincount(owners, counts * values) for values in scores]
-        yield pa.record_batch([*tags.flatten(), *sums], names=["doc_id", "checksum", *SUMS])
+        by_word = (values[columns[1]] for values in (seen == 0, is_end, base))
+        sums = [np.bincount(owners, counts * v) for v in (1, *by_word, np.rint(logs / MODEL_UNIT))]
+        table = np.column_stack([*tags.flatten(), *np.array(sums).view(np.int64)])
+        yield parcels.pack_sums(parcels.add_sums(table), n_homes)
+
+
+def _add_returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "sums"):
+        opened = [parcels.open_sums(parcel, len(TOTALS)) for parcel in batch["sums"].to_pylist()]
+        added = parcels.add_sums(np.vstack(opened)).T
+        yield pa.record_batch([*added[:2], *added[2:].view(np.float64)], TOTALS)

@@ -2,6 +2,7 @@
 
 A row of Spark per n-gram would take several times the corpus. A parcel holds all n-grams of a slice
 of texts for one shard, as columns of variable-length integers in which common words are short.
+The sums that a shard finds for each text go back in parcels too.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from tickerloom.llm.ngram_trie import Grams
 from tickerloom.llm.words import Words, lower_words, scramble
@@ -147,6 +149,29 @@ def add_grams(first: Grams, second: Grams) -> Grams:
     return Grams(keys, [column[rows] for column in columns], counts)
 
 
+def add_sums(sums: np.ndarray) -> np.ndarray:
+    """Add up the rows that agree in two leading integers. Their other columns hold doubles."""
+    sums = sums[np.lexsort(sums[:, 1::-1].T)]
+    starts = np.flatnonzero(np.append(True, (sums[1:, :2] != sums[:-1, :2]).any(axis=1)))
+    added = np.add.reduceat(sums[:, 2:].view(np.float64), starts)
+    return np.hstack([sums[starts, :2], added.view(np.int64)])
+
+
+def pack_sums(sums: np.ndarray, n_parcels: int) -> pa.RecordBatch:
+    """Deal the rows of `add_sums` by text. Like bytes are put together, to compress well."""
+    homes = (scramble(sums[:, 0] ^ sums[:, 1] << 24) % n_parcels).astype(np.int32)
+    order = np.argsort(homes, kind="stable")
+    homes, starts = np.unique(homes[order], return_index=True)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(p.view(np.uint8).T.tobytes()) for p in np.split(sums[order], starts[1:])]
+    return pa.record_batch({"home": homes, "sums": packed})
+
+
+def open_sums(parcel: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8 * n_columns, -1)
+    return planes.T.copy().view(np.int64)
+
+
 def distinct_rows(
     columns: Sequence[np.ndarray], counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
