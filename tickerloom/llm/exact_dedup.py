@@ -48,11 +48,10 @@ def mark_copies(
     count towards the size, and exactly one row of each group is `kept`. Texts of any length are
     compared whole. No rows give no rows.
     """
-    text = text_or_empty()
-    rows = docs.select(
-        "doc_id", rank(text).alias("rank"), once(normalise(text).cast("binary")).alias("content")
-    )
-    runs = _compare_neighbours(_range_partition(rows, F.col("content")), "range").select(
+    content = once(normalise(text_or_empty()).cast("binary")).alias("content")
+    rows = docs.select("doc_id", rank(text_or_empty()).alias("rank"), content)
+    placed = _range_partition(rows, F.col("content"), _sample_splitters(docs, normalise))
+    runs = _compare_neighbours(placed, "range").select(
         *("doc_id", "rank", "range", "head", "run", "first"),
         F.sha2("content", 256).alias("text_sha256"),
         F.when(F.col("cut"), F.struct("range", "head", "run")).alias("piece"),
@@ -80,25 +79,35 @@ def drop_copies(
     """The rows that `mark_copies` keeps, with all their columns, after one shuffle of the texts."""
     rows = docs.select(whole_row(), "doc_id", rank(text_or_empty()).alias("rank"))
     content = normalise(text_or_empty("row.text")).cast("binary")
-    placed = _range_partition(rows, content).select("*", once(content).alias("content"))
+    placed = _range_partition(rows, content, _sample_splitters(docs, normalise))
+    placed = placed.withColumn("content", once(content))
     firsts = _compare_neighbours(placed, "range").where("first")
     joined = _compare_neighbours(firsts.where("cut")).where("first")
     return firsts.where("NOT cut").select("row.*").union(joined.select("row.*"))
 
 
-def _range_partition(rows: DataFrame, content: Column) -> DataFrame:
-    """Send each row to its `range`; `cut` tells that a splitter may divide its copies."""
-    tie_break = F.hex(F.xxhash64("doc_id", F.spark_partition_id()))
+def _range_key(content: Column) -> Column:
+    """The leading bytes, a hash of all bytes, and a hash of the row that spreads copies."""
     place = bind(
         content,
         lambda value: F.concat_ws(
             " ", F.hex(F.substring(value, 1, HEAD_BYTES)), F.hex(F.xxhash64(value))
         ),
     )
-    keyed = rows.withColumn("key", F.concat_ws(" ", place, tie_break))
-    splitters = _sample_splitters(keyed, shuffle_partitions(rows))
+    return F.concat_ws(" ", place, F.hex(F.xxhash64("doc_id", F.spark_partition_id())))
+
+
+def _sample_splitters(docs: DataFrame, normalise: TextRule) -> list[str]:
+    n_ranges = shuffle_partitions(docs)
+    sample = docs.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / max(docs.count(), 1)), seed=0)
+    keys = sorted(sample.select(_range_key(normalise(text_or_empty()).cast("binary"))).collect())
+    return sorted({keys[len(keys) * n // n_ranges][0] for n in range(1, n_ranges) if keys})
+
+
+def _range_partition(rows: DataFrame, content: Column, splitters: list[str]) -> DataFrame:
+    """Send each row to its `range`; `cut` tells that a splitter may divide its copies."""
     divided = {splitter.rpartition(" ")[0] for splitter in splitters}
-    placed = keyed.withColumns(
+    placed = rows.withColumn("key", _range_key(content)).withColumns(
         {
             "range": _count_up_to(splitters, F.col("key")),
             "cut": F.substring_index("key", " ", 2).isin(sorted(divided)),
@@ -107,14 +116,6 @@ def _range_partition(rows: DataFrame, content: Column) -> DataFrame:
     return placed.drop("key").repartitionById(len(splitters) + 1, F.col("range"))
 
 
-def _sample_splitters(keyed: DataFrame, n_ranges: int) -> list[str]:
-    share = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(keyed.count(), 1))
-    sample = sorted(row.key for row in keyed.sample(share, seed=0).select("key").collect())
-    if not sample:
-        return []
-    return sorted({sample[len(sample) * n // n_ranges] for n in range(1, n_ranges)})
-
-
 def _count_up_to(splitters: list[str], key: Column) -> Column:
     """The number of splitters that don't exceed `key`, by binary search."""
     ordered = constant(splitters, "array<string>")
