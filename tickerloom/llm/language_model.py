@@ -27,7 +27,7 @@ from tickerloom.llm.frames import ids_and_texts, repeated, shuffle_partitions, t
 from tickerloom.llm.ngram_parcels import PIECE_TOKENS, Vocabulary
 from tickerloom.llm.ngram_trie import Grams, Trie, build_trie
 from tickerloom.llm.task_files import claim_folder, map_file, publish
-from tickerloom.llm.words import lower_words, sliced, starts_of
+from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced, starts_of
 from tickerloom.runtime import spread, write_once
 from tickerloom.sources.folders import full_uri
 
@@ -71,7 +71,7 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
     n_shards = max(ceil(_opened(vocabulary).n_tokens / settings.shard_tokens), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
             yield parcels.make_parcels(batch["text"], _opened(vocabulary), settings.order, n_shards)
 
     tries = claim_folder(spark, f"{folder}/tries")
@@ -108,7 +108,7 @@ class LanguageModel:
         n_shards = len(self._shard_tokens)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
+            for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
                 texts, tags = batch.columns
                 yield parcels.make_parcels(texts, _opened(vocabulary), order, n_shards, tags)
 
@@ -147,7 +147,7 @@ class LanguageModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
         hashes, tokens = parcels.with_end(lower_words(batch["text"]))
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": np.bincount(tokens)})
 
@@ -225,7 +225,7 @@ def _score_parcels(
 
 
 def _add_returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "sums"):
+    for batch in sliced(batches, "sums", WIDE_SLICE_BYTES):
         opened = [parcels.open_sums(parcel, len(TOTALS)) for parcel in batch["sums"].to_pylist()]
         added = parcels.add_sums(np.vstack(opened)).T
         yield pa.record_batch([*added[:2], *added[2:].view(np.float64)], TOTALS)

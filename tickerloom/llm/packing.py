@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tickerloom.llm.bin_completion import BinCompletion
 from tickerloom.llm.frames import ids_and_texts
 from tickerloom.llm.tokens import Encoder
-from tickerloom.llm.words import ranges, sliced, starts_of
+from tickerloom.llm.words import WIDE_SLICE_BYTES, ranges, sliced, starts_of
 from tickerloom.runtime import materialize, spread
 
 SEQUENCE_TOKENS = 2048
@@ -94,7 +94,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in sliced(batches):
+    for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
         encoder = encoder or Encoder(definition.value)
         encoded = encoder.encode(batch["text"])
         sizes = encoded.value_lengths().to_numpy().astype(np.int64)

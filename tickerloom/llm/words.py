@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 import xxhash
 
 # The text that a task works on at a time, which bounds its memory. No document is ever divided.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# For work that gains from seeing each distinct word less often.
+WIDE_SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -48,7 +50,9 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive stretches of about `limit` bytes each; a longer value ends its stretch."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    return (slice(*ends) for ends in pairwise([*starts.tolist(), len(values)]))
+    yield from (slice(*ends) for ends in pairwise([*starts.tolist(), len(values)]))
+    # Spark keeps idle workers alive, and Arrow would keep their freed memory.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(
