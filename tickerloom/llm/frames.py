@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.runtime import spread
+
 COPIES_AT_ONCE = 1 << 16
 
 
@@ -23,7 +25,8 @@ def whole_row() -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    """Spread first: after a projection, Spark would rate the texts at a fraction of their size."""
+    return spread(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -64,7 +64,7 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
     if settings.order < 2:
         raise ValueError("the order must be 2 or more")
     spark = docs.sparkSession
-    texts = spread(docs.select(text_or_empty().alias("text")))
+    texts = spread(docs).select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(_count_words, "hash bigint, count bigint")
     write_once(counts.groupBy("hash").agg(F.sum("count").alias("count")), f"{folder}/words")
     vocabulary = _read_vocabulary(spark, folder, settings)
@@ -115,7 +115,7 @@ class LanguageModel:
         checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
         tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
         columns = f"shard int, tags array<{TAG}>, {parcels.parcel_columns(order)}, owners binary"
-        packed = spread(ids_and_texts(docs)).select("text", tag).mapInArrow(pack, columns)
+        packed = ids_and_texts(docs).select("text", tag).mapInArrow(pack, columns)
         look_up = partial(
             _score_parcels,
             vocabulary=vocabulary,

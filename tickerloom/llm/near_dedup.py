@@ -46,7 +46,7 @@ def find_near_copies(
     texts. A row with a null id is linked with nothing and kept. No rows give no rows.
     """
     texts = ids_and_texts(docs).withColumn("version", F.xxhash64("text"))
-    sketches = materialize(_sketch(spread(texts), likeness), "sketches")
+    sketches = materialize(_sketch(texts, likeness), "sketches")
     buckets = materialize(_shared_buckets(sketches), "buckets")
     candidates = materialize(_candidates(texts, sketches, buckets), "candidates")
 

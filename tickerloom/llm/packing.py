@@ -21,7 +21,7 @@ from tickerloom.llm.bin_completion import BinCompletion
 from tickerloom.llm.frames import ids_and_texts
 from tickerloom.llm.tokens import Encoder
 from tickerloom.llm.words import WIDE_SLICE_BYTES, ranges, sliced, starts_of
-from tickerloom.runtime import materialize, spread
+from tickerloom.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -46,7 +46,7 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_cut, definition=shared, capacity=capacity, end_id=end_id)
-    return spread(ids_and_texts(docs)).mapInArrow(cut, PIECES)
+    return ids_and_texts(docs).mapInArrow(cut, PIECES)
 
 
 def pack_pieces(
