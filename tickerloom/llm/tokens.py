@@ -67,13 +67,21 @@ class Encoder:
             self._forget()
         known = len(self._stems)
         merged = pa.concat_arrays([self._stems, stems]).dictionary_encode()
-        new = merged.dictionary[known:]
-        calls = (new[n : n + WORDS_PER_CALL] for n in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_stems, calls)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_stems(merged.dictionary[known:])])
         self._stems = merged.dictionary
         return merged.indices[known:]
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Those of a to z alone need no normalising or splitting, and go straight to the model."""
+        is_ascii = np.asarray(pc.string_is_ascii(stems))
+        tokenized = map(self._tokenizer.model.tokenize, stems.filter(is_ascii).to_pylist())
+        direct = pa.array(([token.id for token in tokens] for tokens in tokenized), IDS)
+        others = stems.filter(~is_ascii)
+        calls = (others[n : n + WORDS_PER_CALL] for n in range(0, len(others), WORDS_PER_CALL))
+        encoded = pa.concat_arrays([*map(self._encode_together, calls), direct])
+        return encoded.take(np.argsort(np.argsort(is_ascii, kind="stable")))
+
+    def _encode_together(self, stems: pa.Array) -> pa.ListArray:
         ids = self._encode_whole(pa.array([" ".join(stems.to_pylist())])).values
         ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
         if len(ends) != len(stems):
