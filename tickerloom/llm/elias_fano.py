@@ -7,6 +7,8 @@ one in a bit vector, so n values below u take about n * (2 + log2(u / n)) bits (
 import numpy as np
 
 HEADER_WORDS = 3
+# Low bits up to this width lie within eight bytes, wherever they start.
+MAX_WIDTH = 57
 EVERY_BYTE, BYTE_TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 # Entry 8 * b + r is the place of the r-th one of the byte b.
 ONES_OF_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").ravel()
@@ -15,7 +17,7 @@ ONES_OF_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="st
 def encode(values: np.ndarray) -> np.ndarray:
     """The 64-bit words that hold a sorted sequence of values from 0 to 2**63 - 1."""
     count, largest = len(values), int(values[-1]) if len(values) else 0
-    width = max((largest // max(count, 1)).bit_length() - 1, 0)
+    width = min(max((largest // max(count, 1)).bit_length() - 1, 0), MAX_WIDTH)
     n_buckets = (largest >> width) + 1
 
     at = np.arange(count) * width
@@ -37,7 +39,8 @@ class Sequence:
     def __init__(self, words: np.ndarray):
         self._count, self._width, self._n_buckets = words[:HEADER_WORDS].tolist()
         low_words = _low_words(self._count, self._width)
-        self._low, self._high = np.split(words[HEADER_WORDS:], [low_words])
+        low, self._high = np.split(words[HEADER_WORDS:], [low_words])
+        self._from_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
         self._ones = np.append(0, np.cumsum(np.bitwise_count(self._high), dtype=np.int64))
         self._zeros = 64 * np.arange(len(self._ones)) - self._ones
 
@@ -69,9 +72,7 @@ class Sequence:
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:
         at = positions * self._width
-        word, shift = at >> 6, (at & 63).view(np.uint64)
-        joined = self._low[word] >> shift | self._low[1:][word] << 1 << (63 - shift)
-        return joined.view(np.int64) & ((1 << self._width) - 1)
+        return self._from_byte[at >> 3] >> (at & 7) & ((1 << self._width) - 1)
 
     def _select(self, ranks: np.ndarray, one: bool) -> np.ndarray:
         """The places in the bit vector of the ones, or zeros, with these ranks."""

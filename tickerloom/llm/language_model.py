@@ -114,7 +114,7 @@ class LanguageModel:
 
         checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
         tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
-        columns = f"shard int, tags array<{TAG}>, {parcels.parcel_columns(order)}, owners binary"
+        columns = f"shard int, tags array<{TAG}>, owners binary, {parcels.parcel_columns(order)}"
         packed = ids_and_texts(docs).select("text", tag).mapInArrow(pack, columns)
         look_up = partial(
             _score_parcels,

@@ -13,6 +13,7 @@ import pyarrow as pa
 import zstandard
 
 from tickerloom.llm.ngram_trie import Grams
+from tickerloom.llm.sorting import count_rows
 from tickerloom.llm.words import Words, lower_words, scramble
 
 END_HASH = np.uint64(0)
@@ -73,7 +74,11 @@ def with_end(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def make_parcels(
     texts: pa.Array, vocabulary: Vocabulary, order: int, n_shards: int, tags: pa.Array | None = None
 ) -> pa.RecordBatch:
-    """A parcel per shard. With `tags`, one for each text, n-grams are counted per text."""
+    """A parcel per shard.
+
+    With `tags`, one for each text, n-grams are counted per text. A parcel then lists them text by
+    text, with the `tags` of those texts and the number of n-grams of each as `owners`.
+    """
     words = lower_words(texts)
     hashes, tokens = with_end(words)
     keys, end = vocabulary.keys(hashes), len(words.distinct)
@@ -81,7 +86,7 @@ def make_parcels(
     while len(columns) < order:
         columns.append(np.where(columns[-1] == end, end, np.roll(columns[-1], 1)))
     owners = [] if tags is None else [np.repeat(np.arange(len(texts)), words.lengths + 1)]
-    rows, counts = distinct_rows([*columns[1:], columns[0], *owners], np.ones(len(tokens), int))
+    rows, counts = count_rows([*owners, *columns[1:], columns[0]], np.ones(len(tokens), np.int32))
 
     columns = [column[rows] for column in columns]
     homes = (scramble(keys) % n_shards).astype(np.int32)
@@ -95,13 +100,11 @@ def make_parcels(
     packed["counts"] = _small_varints(counts[by_shard])
     parcels = {"shard": shards[bounds[:-1]]}
     if tags is not None:
-        visits = shards.astype(np.int64) << 32 | owners[0][rows[by_shard]]
-        numbered = pa.array(visits).dictionary_encode()
-        numbers, visitors = numbered.indices.to_numpy(), numbered.dictionary.to_numpy()
-        firsts = numbers[bounds[:-1]]
-        packed["owners"] = _small_varints(numbers - np.repeat(firsts, np.diff(bounds)))
-        listed = tags.take(visitors & 0xFFFFFFFF)
-        parcels["tags"] = pa.ListArray.from_arrays(np.append(firsts, len(visitors)), listed)
+        owner = owners[0][rows[by_shard]]
+        visits = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(owner, prepend=-1))
+        firsts = np.searchsorted(visits, bounds)
+        parcels["tags"] = pa.ListArray.from_arrays(firsts, tags.take(owner[visits]))
+        parcels["owners"] = _cut(_small_varints(np.diff(visits, append=len(owner))), firsts)
     return pa.record_batch(parcels | {name: _cut(v, bounds) for name, v in packed.items()})
 
 
@@ -125,27 +128,23 @@ def gather(batches: Iterable[pa.RecordBatch], n_grams: int) -> Iterator[pa.Table
 
 
 def open_parcels(parcels: pa.Table, order: int) -> Grams:
-    decoded = [_decode(parcels[f"word{n}"]) for n in range(order)]
-    counts, which = _decode(parcels["counts"])
-    return Grams(*_common_keys(decoded), counts[which])
+    words = np.concatenate([_decode(parcels[f"word{n}"]) for n in range(order)])
+    keys, columns = _number_keys(words)
+    return Grams(keys, np.split(columns, order), _decode(parcels["counts"]))
 
 
 def owners_of(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
     """The tags of all parcels end to end, and for each n-gram the index of its own."""
-    tags, column = parcels["tags"].combine_chunks(), parcels["owners"].combine_chunks()
-    values, which = _decode(parcels["owners"])
-    offsets = _offsets(column)
-    through = np.append(0, np.cumsum(_bytes(column) < 128))[offsets - offsets[0]]
-    firsts = tags.offsets.to_numpy()[:-1] - tags.offsets[0].as_py()
-    return tags.flatten(), values[which] + np.repeat(firsts, np.diff(through))
+    tags = parcels["tags"].combine_chunks().flatten()
+    return tags, np.repeat(np.arange(len(tags)), _decode(parcels["owners"]))
 
 
 def add_grams(first: Grams, second: Grams) -> Grams:
     """Both sets of rows, with the counts of equal n-grams added up."""
-    order = len(first.columns)
-    keys, columns = _common_keys([(g.keys, codes) for g in (first, second) for codes in g.columns])
-    columns = [np.append(a, b) for a, b in zip(columns[:order], columns[order:])]
-    rows, counts = distinct_rows(columns, np.append(first.counts, second.counts))
+    keys, numbers = _number_keys(np.append(first.keys, second.keys))
+    of_first, of_second = np.split(numbers, [len(first.keys)])
+    columns = [np.append(of_first[a], of_second[b]) for a, b in zip(first.columns, second.columns)]
+    rows, counts = count_rows(columns, np.append(first.counts, second.counts))
     return Grams(keys, [column[rows] for column in columns], counts)
 
 
@@ -172,54 +171,45 @@ def open_sums(parcel: bytes, n_columns: int) -> np.ndarray:
     return planes.T.copy().view(np.int64)
 
 
-def distinct_rows(
-    columns: Sequence[np.ndarray], counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One row index for each distinct row, in sorted order, and the sum of its counts."""
-    joined = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        size = int(column.max()) + 1
-        if (int(joined.max()) + 1) * size >= 1 << 63:
-            joined = np.unique(joined, return_inverse=True)[1]
-        joined = joined * size + column
-    order = np.argsort(joined)
-    starts = np.flatnonzero(np.diff(joined[order], prepend=-1))
-    return order[starts], np.add.reduceat(counts[order], starts)
-
-
 def varints(values: np.ndarray) -> pa.Array:
     """Seven bits a byte, lowest first; the top bit tells that another byte follows."""
     digits, used = np.empty((len(values), 9), np.uint8), np.ones((len(values), 10), bool)
     for place in range(9):
         used[:, place + 1] = values > 127
         digits[:, place], values = values & 127 | used[:, place + 1] << 7, values >> 7
-    return _spellings(digits[used[:, :-1]])
+    content = digits[used[:, :-1]]
+    return _binary(np.append(0, np.flatnonzero(content < 128) + 1), pa.py_buffer(content))
 
 
 def _small_varints(values: np.ndarray) -> pa.Array:
     return varints(np.arange(values.max() + 1)).take(values)
 
 
-def _spellings(content: np.ndarray) -> pa.Array:
-    return _binary(np.append(0, np.flatnonzero(content < 128) + 1), pa.py_buffer(content))
-
-
-def _decode(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct integers in a column of parcels, and which of them stands at each place."""
-    encoded = _spellings(np.concatenate([_bytes(c) for c in column.chunks])).dictionary_encode()
-    offsets, content = _offsets(encoded.dictionary), _bytes(encoded.dictionary)
-    places = np.arange(len(content)) - np.repeat(offsets[:-1], np.diff(offsets))
-    values = np.add.reduceat((content & 127).astype(np.int64) << 7 * places, offsets[:-1])
-    return values, encoded.indices.to_numpy()
-
-
-def _common_keys(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]],
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Recode columns that each index keys of their own to index one sorted array."""
-    keys, numbers = np.unique(np.concatenate([own for own, _ in columns]), return_inverse=True)
-    recodings = np.split(numbers.astype(np.int32), np.cumsum([len(own) for own, _ in columns]))
-    return keys, [recoding[codes] for recoding, (_, codes) in zip(recodings, columns)]
+def _decode(column: pa.ChunkedArray) -> np.ndarray:
+    """The integers in a column of parcels, each read from its last byte backwards."""
+    content = np.concatenate([_bytes(chunk) for chunk in column.chunks])
+    ends = np.flatnonzero(content < 128)
+    values = content[ends].astype(np.int64)
+    longer = np.flatnonzero(content[ends - 1] > 127)
+    at, so_far = ends[longer] - 1, values[longer]
+    while len(longer):
+        values[longer] = so_far = so_far << 7 | content[at] & 127
+        going_on = np.flatnonzero(content[at - 1] > 127)
+        longer, at, so_far = longer[going_on], at[going_on] - 1, so_far[going_on]
+    return values
+
+
+def _number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's index there. Only rare ones need sorting."""
+    rare = np.flatnonzero(keys >= RARE_KEYS)
+    hashed, among_hashed = np.unique(keys[rare], return_inverse=True)
+    slots = keys.copy()
+    slots[rare] = -1
+    n_ranks = slots.max(initial=-1) + 1
+    slots[rare] = n_ranks + among_hashed
+    used = np.zeros(n_ranks + len(hashed), bool)
+    used[slots] = True
+    return np.append(np.arange(n_ranks), hashed)[used], (np.cumsum(used, dtype=np.int32) - 1)[slots]
 
 
 def _cut(values: pa.Array, bounds: np.ndarray) -> pa.Array:

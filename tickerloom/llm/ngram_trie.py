@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tickerloom.llm import elias_fano
+from tickerloom.llm.sorting import number_rows
 
 QUANTISATION_STEPS = 256
 LABEL_MASK = 0xFFFFFFFF
@@ -73,20 +74,24 @@ def build_trie(
 
 
 class Trie:
-    """A view of the words that `build_trie` gave, such as a memory-mapped file."""
+    """A view of the words that `build_trie` gave, such as a memory-mapped file.
+
+    The levels are searched in place; only the shard's own vocabulary is decoded.
+    """
 
     def __init__(self, content):
         words = np.frombuffer(content, np.uint64)
         sizes, body = np.split(words[1:], [int(words[0])])
         sections = np.split(body, np.cumsum(sizes[:-1].astype(np.int64)))
-        self._keys, self._seen = map(elias_fano.Sequence, sections[:2])
+        keys, self._seen = map(elias_fano.Sequence, sections[:2])
+        self._keys = keys[np.arange(len(keys))]
         levels = [_Level(*sections[n : n + 4]) for n in range(2, len(sections), 4)]
         self._orders = list(zip(levels[::2], levels[1::2]))
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The trie's own number of each word, or -1."""
-        positions, found = self._keys.successor(keys)
-        return np.where(found, positions, -1)
+        positions = np.searchsorted(self._keys, keys)
+        return np.where(np.append(self._keys, -1)[positions] == keys, positions, -1)
 
     def times_seen(self, numbers: np.ndarray) -> np.ndarray:
         """How often each word closed a context of this shard in training."""
@@ -120,7 +125,7 @@ class _Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with this label, and its rank among its siblings; else -1."""
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        pairs, which_pair = np.unique(parents[asked] << 32 | labels[asked], return_inverse=True)
+        pairs, which_pair = _number_pairs(parents[asked], labels[asked])
         new = np.diff(pairs >> 32, prepend=-1) != 0
         distinct, which_parent = pairs[new] >> 32, np.cumsum(new) - 1
         begin, end = self._pointers[distinct], self._pointers[distinct + 1]
@@ -146,8 +151,8 @@ def _count_orders(grams: Grams, pieces: np.ndarray) -> Iterator[_Order]:
 
 
 def _number_pairs(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers = np.unique(parents.astype(np.int64) << 32 | labels, return_inverse=True)
-    return distinct, numbers.astype(np.int32)
+    rows, numbers = number_rows([parents, labels])
+    return parents[rows].astype(np.int64) << 32 | labels[rows], numbers
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
