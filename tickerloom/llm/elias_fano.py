@@ -60,14 +60,15 @@ class Sequence:
 
         wanted = targets & ((1 << self._width) - 1)
         pending = np.flatnonzero(first < end)
-        low, high, goal = first[pending], end[pending], wanted[pending]
+        low, goal = first[pending], wanted[pending]
+        size = end[pending] - low
         while len(pending):
-            middle = (low + high) >> 1
-            below = self._low_bits(middle) < goal
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+            half = size >> 1
+            below = self._low_bits(low + half) < goal
+            low += below * (size - half)
             first[pending] = low
-            unfinished = np.flatnonzero(low < high)
-            pending, low, high, goal = (a[unfinished] for a in (pending, low, high, goal))
+            unfinished = np.flatnonzero(half > 0)
+            pending, low, size, goal = (a[unfinished] for a in (pending, low, half, goal))
         return first, (first < end) & (self._low_bits(first) == wanted)
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:

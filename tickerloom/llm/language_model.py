@@ -34,7 +34,7 @@ from tickerloom.sources.folders import full_uri
 SHARD_TOKENS = 3 << 19
 # Words with this share of the tokens are common, so that at most 2**21 go to every task.
 COMMON_SHARE = 2.0**-21
-GRAMS_AT_ONCE = 1 << 19
+GRAMS_AT_ONCE = 1 << 20
 # Logarithms are added as whole multiples of these, so that the order of adding doesn't matter.
 BASE_UNIT, MODEL_UNIT = -(2.0**-34), -(2.0**-12)
 
@@ -208,18 +208,20 @@ def _score_parcels(
         keys, columns, counts = parcels.open_parcels(delivery, order)
         numbers = trie.numbers(keys)
         logs = trie.log_probabilities(
-            [numbers[column] for column in columns],
+            [numbers.take(column) for column in columns],
             words.pieces(keys, columns),
-            np.log10(words.unigrams(keys))[columns[0]],
+            np.log10(words.unigrams(keys)).take(columns[0]),
         )
 
         # A text's tokens are also the last words of its contexts, whose counts this shard knows.
         seen = np.maximum(words.common_counts(keys), trie.times_seen(numbers))
         base = np.rint(np.log10(words.add_half(seen)) / BASE_UNIT)
         is_end = keys == words.keys(np.array([parcels.END_HASH]))
-        tags, owners = parcels.owners_of(delivery)
-        by_word = (values[columns[1]] for values in (seen == 0, is_end, base))
-        sums = [np.bincount(owners, counts * v) for v in (1, *by_word, np.rint(logs / MODEL_UNIT))]
+        tags, lengths = parcels.owners_of(delivery)
+        starts, weights = starts_of(lengths), counts.astype(float)
+        by_word = (values.take(columns[1]) for values in (seen == 0, is_end, base))
+        terms = (1, *by_word, np.rint(logs / MODEL_UNIT))
+        sums = [np.add.reduceat(weights * term, starts) for term in terms]
         table = np.column_stack([*tags.flatten(), *np.array(sums).view(np.int64)])
         yield parcels.pack_sums(parcels.add_sums(table), n_homes)
 

@@ -6,6 +6,8 @@ The sums that a shard finds for each text go back in parcels too.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +15,15 @@ import pyarrow as pa
 import zstandard
 
 from tickerloom.llm.ngram_trie import Grams
-from tickerloom.llm.sorting import count_rows
+from tickerloom.llm.sorting import count_rows, order_rows
 from tickerloom.llm.words import Words, lower_words, scramble
 
 END_HASH = np.uint64(0)
 # The context of a word seen more often is subdivided by a hash of the word before it.
 PIECE_TOKENS = 1 << 18
 RARE_KEYS = 1 << 62
+# The multiplier of Fibonacci hashing in 32 bits.
+GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
 class Vocabulary(NamedTuple):
@@ -39,7 +43,7 @@ class Vocabulary(NamedTuple):
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         keys = (hashes >> 2).view(np.int64) | RARE_KEYS
         if len(self.hashes):
-            order = np.argsort(hashes)
+            order = order_rows([(hashes >> 32).view(np.int64)])
             at = np.searchsorted(self.hashes[:-1], hashes[order])
             common = self.hashes[at] == hashes[order]
             keys[order[common]] = self.ranks[at[common]]
@@ -62,7 +66,7 @@ class Vocabulary(NamedTuple):
         if len(columns) < 3:
             return np.zeros_like(columns[0])
         n_pieces = (self.common_counts(keys) // self.piece_tokens + 1).astype(np.int32)
-        return (scramble(keys) >> 33).astype(np.int32)[columns[2]] % n_pieces[columns[1]]
+        return (scramble(keys) >> 33).astype(np.int32).take(columns[2]) % n_pieces.take(columns[1])
 
 
 def with_end(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -85,22 +89,19 @@ def make_parcels(
     columns = [tokens, np.roll(tokens, 1)]
     while len(columns) < order:
         columns.append(np.where(columns[-1] == end, end, np.roll(columns[-1], 1)))
-    owners = [] if tags is None else [np.repeat(np.arange(len(texts)), words.lengths + 1)]
-    rows, counts = count_rows([*owners, *columns[1:], columns[0]], np.ones(len(tokens), np.int32))
-
-    columns = [column[rows] for column in columns]
     homes = (scramble(keys) % n_shards).astype(np.int32)
-    shards = (homes[columns[1]] + vocabulary.pieces(keys, columns)) % n_shards
-    by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    shards = shards[by_shard]
+    shards = (homes.take(columns[1]) + vocabulary.pieces(keys, columns)) % n_shards
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.lengths + 1)
+    (shards, owner, *columns), counts = _merge_repeats(
+        shards, columns[1] if tags is None else owners, columns
+    )
     bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
 
     spellings = varints(keys)
-    packed = {f"word{n}": spellings.take(column[by_shard]) for n, column in enumerate(columns)}
-    packed["counts"] = _small_varints(counts[by_shard])
+    packed = {f"word{n}": spellings.take(column) for n, column in enumerate(columns)}
+    packed["counts"] = _small_varints(counts)
     parcels = {"shard": shards[bounds[:-1]]}
     if tags is not None:
-        owner = owners[0][rows[by_shard]]
         visits = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(owner, prepend=-1))
         firsts = np.searchsorted(visits, bounds)
         parcels["tags"] = pa.ListArray.from_arrays(firsts, tags.take(owner[visits]))
@@ -134,9 +135,8 @@ def open_parcels(parcels: pa.Table, order: int) -> Grams:
 
 
 def owners_of(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The tags of all parcels end to end, and for each n-gram the index of its own."""
-    tags = parcels["tags"].combine_chunks().flatten()
-    return tags, np.repeat(np.arange(len(tags)), _decode(parcels["owners"]))
+    """The tags of all parcels end to end, and how many of the n-grams in turn each one owns."""
+    return parcels["tags"].combine_chunks().flatten(), _decode(parcels["owners"])
 
 
 def add_grams(first: Grams, second: Grams) -> Grams:
@@ -181,6 +181,24 @@ def varints(values: np.ndarray) -> pa.Array:
     return _binary(np.append(0, np.flatnonzero(content < 128) + 1), pa.py_buffer(content))
 
 
+def _merge_repeats(
+    shards: np.ndarray, groups: np.ndarray, words: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns sorted by shard and group, with equal rows as one; and the count of each.
+
+    A short hash of the words brings equal rows together, and neighbours are then compared in full.
+    A collision at worst leaves a row in two parts, whose counts add up all the same.
+    """
+    digest = np.zeros(len(shards), np.uint32)
+    for column in words:
+        digest = (digest + column.astype(np.uint32)) * GOLDEN_RATIO
+    table = np.column_stack([shards, groups, *words])
+    columns = table.take(order_rows([shards, groups, digest >> 16]), axis=0).T
+    differs = reduce(or_, (column[1:] != column[:-1] for column in columns))
+    starts = np.append(0, np.flatnonzero(differs) + 1)
+    return [column[starts] for column in columns], np.diff(starts, append=len(shards))
+
+
 def _small_varints(values: np.ndarray) -> pa.Array:
     return varints(np.arange(values.max() + 1)).take(values)
 
@@ -189,13 +207,17 @@ def _decode(column: pa.ChunkedArray) -> np.ndarray:
     """The integers in a column of parcels, each read from its last byte backwards."""
     content = np.concatenate([_bytes(chunk) for chunk in column.chunks])
     ends = np.flatnonzero(content < 128)
-    values = content[ends].astype(np.int64)
-    longer = np.flatnonzero(content[ends - 1] > 127)
-    at, so_far = ends[longer] - 1, values[longer]
+    values = content.take(ends).astype(np.int64)
+    longer = np.flatnonzero(content.take(ends - 1) > 127)
+    at, so_far = ends.take(longer) - 1, values.take(longer)
     while len(longer):
-        values[longer] = so_far = so_far << 7 | content[at] & 127
-        going_on = np.flatnonzero(content[at - 1] > 127)
-        longer, at, so_far = longer[going_on], at[going_on] - 1, so_far[going_on]
+        so_far <<= 7
+        so_far |= content.take(at) & 127
+        at -= 1
+        if not (goes_on := content.take(at) > 127).all():
+            values[longer] = so_far
+            left = np.flatnonzero(goes_on)
+            longer, at, so_far = longer.take(left), at.take(left), so_far.take(left)
     return values
 
 

@@ -91,7 +91,8 @@ class Trie:
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The trie's own number of each word, or -1."""
         positions = np.searchsorted(self._keys, keys)
-        return np.where(np.append(self._keys, -1)[positions] == keys, positions, -1)
+        known = np.append(self._keys, -1)[positions] == keys
+        return np.where(known, positions, -1).astype(np.int32)
 
     def times_seen(self, numbers: np.ndarray) -> np.ndarray:
         """How often each word closed a context of this shard in training."""
@@ -107,10 +108,12 @@ class Trie:
         rank, context = columns[:2]
         for (contexts, successors), labels in zip(self._orders, [pieces, *columns[2:]]):
             context, _ = contexts.find(context, labels[rows])
-            rows, rank, context = (values[context >= 0] for values in (rows, rank, context))
+            going_on = np.flatnonzero(context >= 0)
+            rows, rank, context = (values[going_on] for values in (rows, rank, context))
             gram, rank = successors.find(context, rank)
             logs[rows] += contexts.values(context)
-            logs[rows[gram >= 0]] = successors.values(gram[gram >= 0])
+            stored = np.flatnonzero(gram >= 0)
+            logs[rows[stored]] = successors.values(gram[stored])
         return logs
 
 
@@ -120,7 +123,7 @@ class _Level:
         self._codebook, self._codes = codebook.view(np.float64), codes.view(np.uint8)
 
     def values(self, nodes: np.ndarray) -> np.ndarray:
-        return self._codebook[self._codes[nodes]]
+        return self._codebook.take(self._codes.take(nodes))
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with this label, and its rank among its siblings; else -1."""
@@ -133,10 +136,14 @@ class _Level:
         targets = self._labels[begin][which_parent] + (pairs & LABEL_MASK) + 1
         positions, found = self._labels.successor(targets)
         found &= positions <= end[which_parent]
-        nodes, ranks = np.full((2, len(parents)), -1)
-        nodes[asked] = np.where(found, positions - 1, -1)[which_pair]
-        ranks[asked] = np.where(found, positions - 1 - begin[which_parent], -1)[which_pair]
-        return nodes, ranks
+        hits = np.flatnonzero(found)
+        # The last entries answer the rows that weren't asked.
+        nodes, ranks = np.full((2, len(pairs) + 1), -1, np.int32)
+        nodes[hits] = positions[hits] - 1
+        ranks[hits] = nodes[hits] - begin[which_parent[hits]]
+        answers = np.full(len(parents), len(pairs))
+        answers[asked] = which_pair
+        return nodes[answers], ranks[answers]
 
 
 def _count_orders(grams: Grams, pieces: np.ndarray) -> Iterator[_Order]:

@@ -9,22 +9,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 
-def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the rows by their columns, and which sorted rows differ from the last.
+def order_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of the rows by their columns.
 
     Values must be from 0 to 2**32 - 1, and the rows fewer than 2**31.
     """
-    n_rows = len(columns[0])
-    row_bits, numbers = n_rows.bit_length(), np.arange(n_rows)
-    digits, order = list(_digits(columns, 63 - row_bits)), None
-    for digit in digits:
-        packed = (digit if order is None else digit[order]) << row_bits | numbers
-        packed.sort()
-        moves = packed & ((1 << row_bits) - 1)
-        order = moves if order is None else order[moves]
+    return _sort(columns)[0]
 
-    differs = numbers == 0
-    for digit in (packed >> row_bits, *(lower[order] for lower in digits[:-1])):
+
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """`order_rows`, and which rows in that order differ from the one before."""
+    order, leading, lower = _sort(columns)
+    differs = np.arange(len(order)) == 0
+    for digit in (leading, *(digit[order] for digit in lower)):
         differs[1:] |= digit[1:] != digit[:-1]
     return order, differs
 
@@ -44,6 +41,18 @@ def count_rows(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.nd
     return order[starts], np.add.reduceat(counts[order], starts)
 
 
+def _sort(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The order, the leading digit in that order, and the other digits as they were."""
+    row_bits, numbers = len(columns[0]).bit_length(), np.arange(len(columns[0]))
+    digits, order = list(_digits(columns, 63 - row_bits)), None
+    for digit in digits:
+        packed = (digit if order is None else digit[order]) << row_bits | numbers
+        packed.sort()
+        moves = packed & ((1 << row_bits) - 1)
+        order = moves if order is None else order[moves]
+    return order, packed >> row_bits, digits[:-1]
+
+
 def _digits(columns: Sequence[np.ndarray], most_bits: int) -> Iterator[np.ndarray]:
     """The columns joined into few values of at most `most_bits`, the least significant first."""
     digit, used = np.zeros(len(columns[0]), np.int64), 0
