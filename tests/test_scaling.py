@@ -11,13 +11,14 @@ from tests import odd_tables
 from tests.support import final_plan, frame, session_settings
 from tickerloom import runtime
 from tickerloom.functions.dates import Span
-from tickerloom.jobs.documents import ingest_filings
+from tickerloom.jobs.documents import ingest_filings, ingest_news
 from tickerloom.jobs.prices import promote_pages
 from tickerloom.operators.bars import bar_rejects, daily_bars, valid_bars
 from tickerloom.operators.filings import newest_of_each_year
 from tickerloom.operators.forecasts import forecast_both
 from tickerloom.operators.rows import lookup_join
 from tickerloom.plans import filings, prices, search, sentiment, statements, topics
+from tickerloom.plans.context import NIGHTLY_RUN
 from tickerloom.sources.files import read_table
 from tickerloom.sources.schemas import FILING_FEED
 
@@ -88,6 +89,20 @@ def test_only_reports_that_would_be_stored_are_parsed(spark, warehouse, monkeypa
     assert load(forbidden=".") == 0
 
 
+def test_a_news_load_reads_each_reply_once(spark, warehouse, odd_dir, large_inputs):
+    feed, universe = (read_table(spark, odd_dir, name) for name in ("news_feed", "universe"))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    added = ingest_news(warehouse, feed.mapInArrow(count, feed.schema), universe, NIGHTLY_RUN)
+    assert added.count() and warehouse.news_quarantine.read().count()
+    assert n_read.value == feed.count()
+
+
 def test_one_page_reads_whole_rows_only_in_its_own_range(spark, warehouse, odd_dir, monkeypatch):
     plans, write = [], runtime.write_once
 

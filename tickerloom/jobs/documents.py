@@ -9,7 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import Span
-from tickerloom.operators.articles import article_rejects, first_headlines, flatten_articles
+from tickerloom.operators.articles import (
+    accepted_articles,
+    article_rejects,
+    examine_replies,
+    first_headlines,
+)
 from tickerloom.operators.filings import (
     annual_reports,
     chosen_sections,
@@ -20,7 +25,7 @@ from tickerloom.operators.filings import (
     recent_years,
 )
 from tickerloom.operators.rows import filter_universe
-from tickerloom.runtime import run_together, spread
+from tickerloom.runtime import materialize, run_together, spread
 from tickerloom.sources.warehouse import Warehouse
 
 NEWS_DAYS = 7 * 365
@@ -28,7 +33,11 @@ NEWS_DAYS = 7 * 365
 
 def quarantine_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     """Keep each malformed reply or article, once, with the reason for its rejection."""
-    return warehouse.news_quarantine.append_increment(article_rejects(replies).distinct())
+    return _quarantine(warehouse, examine_replies(replies))
+
+
+def _quarantine(warehouse: Warehouse, examined: DataFrame) -> DataFrame:
+    return warehouse.news_quarantine.append_increment(article_rejects(examined).distinct())
 
 
 def ingest_news(
@@ -38,15 +47,19 @@ def ingest_news(
     run_time: datetime,
     days: int = NEWS_DAYS,
 ) -> DataFrame:
-    """Add the tracked tickers' unseen headlines from `days` before the run, in UTC, on."""
-    replies = spread(replies)
+    """Add the tracked tickers' unseen headlines from `days` before the run, in UTC, on.
+
+    Each reply is parsed once, for both its headlines and its rejects.
+    """
+    examined = materialize(examine_replies(spread(replies)), "articles")
     recent = Span.trailing(run_time, days, from_midnight=False).contains("news_time")
-    headlines = filter_universe(first_headlines(flatten_articles(replies).where(recent)), universe)
+    articles = accepted_articles(examined).where(recent)
+    headlines = filter_universe(first_headlines(articles), universe)
     added, _ = run_together(
         warehouse.spark,
         [
             lambda: warehouse.news.append_increment(headlines),
-            lambda: quarantine_replies(warehouse, replies),
+            lambda: _quarantine(warehouse, examined),
         ],
     )
     return added

@@ -19,11 +19,18 @@ def _publish_time(article: str) -> Column:
     return epoch_to_time(json_integer(article, TIME_FIELD))
 
 
+def _texts(article: str) -> list[Column]:
+    return [
+        or_empty(F.try_variant_get(article, f"$.{field}", "string")).alias(column)
+        for field, column in TEXT_FIELDS.items()
+    ]
+
+
 def flatten_articles(replies: DataFrame) -> DataFrame:
     """One typed row per article that has a valid publish time.
 
     `article_no` is its place in the reply, from 1. Absent texts become empty. Malformed replies
-    and elements give no rows; `article_rejects` lists them.
+    and elements give no rows; `examine_replies` tells why.
     """
     elements = replies.select(
         "fetch_id", "ticker", F.posexplode(json_list("articles")).alias("index", "article")
@@ -33,40 +40,55 @@ def flatten_articles(replies: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("article_no"),
         "ticker",
         once(_publish_time("article")).alias("news_time"),
-        *(
-            or_empty(F.try_variant_get("article", f"$.{field}", "string")).alias(column)
-            for field, column in TEXT_FIELDS.items()
-        ),
+        *_texts("article"),
     ).where(F.col("news_time").isNotNull())
 
 
-def article_rejects(replies: DataFrame) -> DataFrame:
-    """Quarantine rows for unusable replies, with `article_no` 0, and for unusable articles."""
+def examine_replies(replies: DataFrame) -> DataFrame:
+    """A row per list element and per unusable reply, from a single parse of each reply.
+
+    It holds both what `accepted_articles` and what `article_rejects` take from it.
+    """
     usable = F.when(F.col("ticker").isNotNull(), json_list("articles"))
     reply_reason = F.when(F.col("ticker").isNull(), "no_ticker").when(
         F.col("list").isNull(), "bad_reply"
     )
     article_reason = F.when(
-        F.col("index").isNotNull() & _publish_time("article").isNull(),
+        F.col("index").isNotNull() & F.col("news_time").isNull(),
         F.when(is_json_object("article"), "bad_time").otherwise("bad_article"),
     )
     elements = (
         replies.withColumn("list", once(usable))
         .select(
-            "fetch_id",
-            "list",
+            *("fetch_id", "ticker", "list"),
             reply_reason.alias("reply_reason"),
             F.when(F.col("list").isNull(), or_empty("articles")).alias("raw_reply"),
         )
         .select("*", F.posexplode_outer("list").alias("index", "article"))
+        .withColumn("news_time", once(_publish_time("article")))
     )
+    raw_record = F.coalesce("raw_reply", F.to_json("article"))
     return elements.select(
-        F.lit("news").alias("feed"),
-        F.coalesce("fetch_id", F.lit(-1)).alias("record_id"),
+        "fetch_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("article_no"),
+        *("ticker", "news_time", *_texts("article")),
         F.coalesce("reply_reason", article_reason).alias("reason"),
-        F.coalesce("raw_reply", F.to_json("article")).alias("raw_record"),
-    ).where(F.col("reason").isNotNull())
+        F.when(F.col("news_time").isNull(), raw_record).alias("raw_record"),
+    )
+
+
+def accepted_articles(examined: DataFrame) -> DataFrame:
+    """The rows of `flatten_articles` that have a ticker."""
+    return examined.where(F.col("reason").isNull()).drop("reason", "raw_record")
+
+
+def article_rejects(examined: DataFrame) -> DataFrame:
+    """Quarantine rows for unusable replies, with `article_no` 0, and for unusable articles."""
+    return examined.where(F.col("reason").isNotNull()).select(
+        F.lit("news").alias("feed"),
+        F.coalesce("fetch_id", F.lit(-1)).alias("record_id"),
+        *("article_no", "reason", "raw_record"),
+    )
 
 
 def first_headlines(articles: DataFrame) -> DataFrame:
