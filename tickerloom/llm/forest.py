@@ -6,6 +6,8 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 LEAF_VECTORS = 64
 # The shard's own vectors on which its recall is measured against brute force.
@@ -25,12 +27,18 @@ class Forest(NamedTuple):
     members: np.ndarray
 
     @classmethod
-    def grow(cls, vectors: np.ndarray, n_trees: int, random: np.random.Generator) -> "Forest":
+    def grow(
+        cls,
+        vectors: np.ndarray,
+        n_trees: int,
+        random: np.random.Generator,
+        leaf_vectors: int = LEAF_VECTORS,
+    ) -> "Forest":
         units = unit_length(vectors)
         planes, thresholds, children, leaves = [], [], [], []
 
         def branch(rows: np.ndarray) -> int:
-            split = _choose_split(units[rows], random) if len(rows) > LEAF_VECTORS else None
+            split = _choose_split(units[rows], random) if len(rows) > leaf_vectors else None
             if split is None:
                 leaves.append(rows)
                 return -len(leaves)
@@ -51,29 +59,47 @@ class Forest(NamedTuple):
         )
 
 
-class Searcher:
-    def __init__(self, forest: Forest, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors, self._units = ids, _tamed(vectors), unit_length(vectors)
+class Walker:
+    """Leads a vector through all trees of a forest with one priority queue."""
+
+    def __init__(self, forest: Forest, dimension: int):
         self._roots = forest.roots.tolist()
         self._splits = list(
             zip(
-                forest.planes.reshape(-1, vectors.shape[1]),
+                forest.planes.reshape(-1, dimension),
                 forest.thresholds.tolist(),
                 *forest.children.reshape(-1, 2).T.tolist(),
             )
         )
+
+    def walk(self, unit: np.ndarray) -> Iterator[tuple[float, int]]:
+        """The summed squares of the margins crossed to reach each leaf, rising, and its number."""
+        queue = sorted((0.0, root) for root in self._roots)
+        while queue:
+            crossed, node = heapq.heappop(queue)
+            while node >= 0:
+                plane, threshold, below, above = self._splits[node]
+                margin = float(plane.dot(unit)) - threshold
+                node, far = (above, below) if margin > 0 else (below, above)
+                heapq.heappush(queue, (crossed + margin * margin, far))
+            yield crossed, ~node
+
+
+class Searcher:
+    """Finds candidates in the leaves of a shard's forest and ranks them by their exact cosines."""
+
+    def __init__(self, forest: Forest, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors, self._units = ids, _tamed(vectors), unit_length(vectors)
+        self._walker, self._n_trees = Walker(forest, vectors.shape[1]), len(forest.roots)
         self._leaves = np.split(forest.members, forest.leaf_ends[:-1])
 
-    def search(
-        self, query: np.ndarray, skip_id: int | None, k: int, n_leaves: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the best `k` in the most promising leaves, ties to smaller ids."""
         unit = unit_length(query[None])[0]
-        walk, eligible = self._walk(unit), self._ids != skip_id
-        found = np.zeros(len(self._ids), bool)
-        while np.count_nonzero(found & eligible) < k and (leaves := list(islice(walk, n_leaves))):
+        walk, found = self._walk(unit), np.zeros(len(self._ids), bool)
+        while np.count_nonzero(found) < k and (leaves := list(islice(walk, n_leaves))):
             found[np.concatenate(leaves)] = True
-        rows = np.flatnonzero(found & eligible)
+        rows = np.flatnonzero(found)
         if len(rows) > k:
             rough = self._units.take(rows, axis=0) @ unit
             rows = rows[rough >= np.partition(rough, -k)[-k] - ROUNDING_MARGIN]
@@ -96,19 +122,14 @@ class Searcher:
                 missing[leaf] = False
                 if len(depths) == goal:
                     break
-        return max(len(self._roots), int(np.quantile(depths or [0], recall, method="higher")))
+        return max(self._n_trees, int(np.quantile(depths or [0], recall, method="higher")))
 
     def _walk(self, unit: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the summed squares of the margins crossed to reach them."""
-        queue = sorted((0.0, root) for root in self._roots)
-        while queue:
-            crossed, node = heapq.heappop(queue)
-            while node >= 0:
-                plane, threshold, below, above = self._splits[node]
-                margin = float(plane.dot(unit)) - threshold
-                node, far = (above, below) if margin > 0 else (below, above)
-                heapq.heappush(queue, (crossed + margin * margin, far))
-            yield self._leaves[~node]
+        return (self._leaves[leaf] for _, leaf in self._walker.walk(unit))
+
+
+def as_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:

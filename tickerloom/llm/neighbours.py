@@ -1,33 +1,48 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, so a crowd of equal vectors burdens no task.
-Each shard grows its own forest and measures against brute force how deep a search must go. Blocks
-of queries then visit the shards, and the best few of each shard are merged per query.
+A top tree divides the vectors into regions. Each region is dealt by id into shards of bounded size,
+so a crowd of equal vectors burdens no task. Each shard grows its own forest and measures against
+brute force how deep a search must go. Every distinct query then visits the shards of the regions
+near it, in blocks, and the best few of each shard are merged.
 """
 
-from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.functions.columns import is_finite
-from tickerloom.llm.forest import Forest, Searcher
+from tickerloom.functions.columns import constant, is_finite
+from tickerloom.llm.forest import Forest, Searcher, as_rows
+from tickerloom.llm.regions import Regions
+from tickerloom.operators.rows import lookup_join
 from tickerloom.runtime import materialize
 
 # The components in one shard of the index, and in one block of queries.
 BLOCK_VALUES = 1 << 20
+REGION_SHARDS = 4
 N_TREES = 16
 RECALL = 0.97
 
-INDEX = (
-    "dimension int, shard bigint, n_leaves bigint, ids array<bigint>, vectors array<double>, "
+SHARD = ["dimension", "region", "shard"]
+SHARDS = (
+    "dimension int, region int, shard bigint, n_vectors bigint, n_leaves bigint, "
+    "ids array<bigint>, vectors array<double>, "
     "roots array<int>, planes array<float>, thresholds array<float>, children array<int>, "
     "leaf_ends array<int>, members array<int>"
 )
-HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+HITS = pa.schema({"question": pa.binary(), "vec_id": pa.int64(), "score": pa.float64()})
+
+
+class ForestIndex(NamedTuple):
+    """A row per shard, the regions that these lie in, and each region's number of vectors."""
+
+    shards: DataFrame
+    regions: Regions
+    sizes: list[int]
 
 
 def build_forests(
@@ -36,33 +51,41 @@ def build_forests(
     recall: float = RECALL,
     n_trees: int = N_TREES,
     block_values: int = BLOCK_VALUES,
-) -> DataFrame:
-    """Index every `vec_id` and `embedding`, a row per shard, tuned to `recall` of the `k` nearest.
+) -> ForestIndex:
+    """Index every `vec_id` and `embedding`.
+
+    The forests are tuned to `recall` of the `k` nearest, and the regions to miss half as many.
 
     Rows take no part if their id is null, or their vector is null, empty or zero or holds a null or
     non-finite component. Of rows that repeat an id, the vector that sorts first counts.
     """
-    usable, n_shards = _usable(vectors, block_values)
 
     def grow(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["vector"], len(shard))
-        random = np.random.default_rng(shard["shard"][0].as_py())
+        shard, key = shard.sort_by("vec_id"), shard.select(SHARD)[:1]
+        dimension, *place = (column[0].as_py() for column in key.columns)
+        ids, matrix = shard["vec_id"].to_numpy(), as_rows(shard["vector"], dimension)
+        random = np.random.default_rng(place)
         forest = Forest.grow(matrix, n_trees, random)
         n_leaves = Searcher(forest, ids, matrix).leaves_needed(k, recall, random)
         arrays = {"ids": ids, "vectors": matrix.ravel(), **forest._asdict()}
         return pa.table(
-            {"dimension": shard["dimension"][:1], "shard": shard["shard"][:1]}
-            | {"n_leaves": [n_leaves]}
+            dict(zip(SHARD, key.columns))
+            | {"n_vectors": [len(ids)], "n_leaves": [n_leaves]}
             | {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
         )
 
-    sharded = usable.withColumn("shard", _dealt(n_shards)).groupBy("dimension", "shard")
-    return materialize(sharded.applyInArrow(grow, INDEX), "forests")
+    usable = _usable(vectors)
+    regions = Regions.fit(usable, REGION_SHARDS * block_values, k, (1 + recall) / 2)
+    home = regions.home("vector")
+    n_shards = _n_blocks(usable.withColumn("region", home), regions, block_values)
+    placed = _one_per_id(usable).withColumns({"dimension": F.size("vector"), "region": home})
+    sharded = placed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
+    shards = materialize(sharded.groupBy(SHARD).applyInArrow(grow, SHARDS), "forests")
+    return ForestIndex(shards, regions, _per_region(shards, regions, F.sum("n_vectors")))
 
 
 def search_forests(
-    index: DataFrame,
+    index: ForestIndex,
     queries: DataFrame,
     k: int = 5,
     skip_own_id: bool = True,
@@ -71,56 +94,86 @@ def search_forests(
     """Each query's `k` nearest found, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. Queries have the columns of `build_forests` and follow its rules. Only vectors of the same
-    length are compared. An empty index or no queries give no rows.
+    id. Queries have the columns of `build_forests` and follow its rules; those with equal vectors
+    share one search. Only vectors of the same length are compared. An empty index or no queries
+    give no rows.
     """
-    usable, n_blocks = _usable(queries, block_values)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    visits = usable.withColumns(
-        {"block": _dealt(n_blocks), "shard": F.explode(_numbers(last_shard + 1))}
+    question = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
+    asking = _one_per_id(_usable(queries)).withColumn("question", question)
+    questions = asking.groupBy("question").agg(F.any_value("vector").alias("vector"))
+    answers = _nearest(index, questions, k + skip_own_id, block_values)
+
+    hits = F.col("hits")
+    if skip_own_id:
+        hits = F.filter(hits, lambda hit: hit["vec_id"] != F.col("query_id"))
+    askers = asking.select(F.col("vec_id").alias("query_id"), "question")
+    return (
+        lookup_join(askers, answers, ["question"])
+        .select("query_id", F.posexplode(F.slice(hits, 1, k)).alias("place", "hit"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score")
     )
-    copies = index.withColumn("block", F.explode(_numbers(n_blocks)))
+
+
+def _nearest(index: ForestIndex, questions: DataFrame, k: int, block_values: int) -> DataFrame:
+    """Per `question`, its best `k` `hits` in order."""
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
             return HITS.empty_table()
-        ids = _matrix(shard["ids"], 1)[0]
-        forest = Forest(*(_matrix(shard[name], 1)[0] for name in Forest._fields))
-        searcher = Searcher(forest, ids, _matrix(shard["vectors"], len(ids)))
-        asking, n_leaves = block["vec_id"].to_numpy(), shard["n_leaves"][0].as_py()
-        hits = [
-            searcher.search(vector, own if skip_own_id else None, k, n_leaves)
-            for own, vector in zip(asking, _matrix(block["vector"], len(block)))
-        ]
-        query_ids = np.repeat(asking, [len(found) for found, _ in hits])
-        return pa.table([query_ids, *map(np.concatenate, zip(*hits))], schema=HITS)
-
-    tile = ["dimension", "shard", "block"]
-    hits = copies.groupBy(tile).cogroup(visits.groupBy(tile))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = hits.applyInArrow(search, from_arrow_schema(HITS)).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The vectors that take part, and the number of blocks that they fill."""
+        dimension, n_leaves = (shard[name][0].as_py() for name in ("dimension", "n_leaves"))
+        ids, *trees = (pc.list_flatten(shard[name]).to_numpy() for name in ("ids", *Forest._fields))
+        searcher = Searcher(Forest(*trees), ids, as_rows(shard["vectors"], dimension))
+        hits = [searcher.search(row, k, n_leaves) for row in as_rows(block["vector"], dimension)]
+        asked = block["question"].take(np.arange(len(block)).repeat([len(h[0]) for h in hits]))
+        return pa.table([asked, *map(np.concatenate, zip(*hits))], schema=HITS)
+
+    routed = questions.withColumn("regions", index.regions.within_reach("vector", index.sizes, k))
+    visits = materialize(routed, "questions").select(
+        "question", "vector", F.explode("regions").alias("region")
+    )
+    n_blocks = _n_blocks(visits, index.regions, block_values)
+    n_shards = _of_region(_per_region(index.shards, index.regions, F.max("shard") + 1))
+    visits = visits.withColumns(
+        {
+            "dimension": F.size("vector"),
+            "block": F.pmod(F.xxhash64("question"), n_blocks),
+            "shard": F.explode(_numbers(n_shards)),
+        }
+    )
+    copies = index.shards.where(n_blocks > 0).withColumn("block", F.explode(_numbers(n_blocks)))
+    tiles = copies.groupBy(*SHARD, "block").cogroup(visits.groupBy(*SHARD, "block"))
+
+    rank = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("score"), "vec_id"))
+    ranked = tiles.applyInArrow(search, from_arrow_schema(HITS)).withColumn("rank", rank)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("hits")
+    return ranked.where(F.col("rank") <= k).groupBy("question").agg(in_order)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
     rows = vectors.where(sound & F.col("vec_id").isNotNull())
-    n_values = rows.agg(F.sum(F.size(vector))).first()[0] or 0
-    unique = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min(vector).alias("vector")
-    )
-    return unique.withColumn("dimension", F.size("vector")), max(ceil(n_values / block_values), 1)
+    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _n_blocks(rows: DataFrame, regions: Regions, block_values: int) -> Column:
+    """The blocks that the vectors of `rows` fill in a row's `region`."""
+    return _of_region(_per_region(rows, regions, F.ceil(F.sum(F.size("vector")) / block_values)))
 
 
-def _dealt(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+def _per_region(rows: DataFrame, regions: Regions, total: Column) -> list[int]:
+    """The size of the top tree bounds what is collected."""
+    totals = dict(rows.groupBy("region").agg(total).collect())
+    return [totals.get(region, 0) for region in range(regions.n_regions)]
 
 
-def _numbers(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>")
+def _of_region(values: list[int]) -> Column:
+    return constant(values, "array<bigint>")[F.col("region")]
 
 
-def _matrix(lists: pa.ChunkedArray, n_rows: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(n_rows, -1)
+def _numbers(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
