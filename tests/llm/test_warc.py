@@ -1,16 +1,19 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 from datetime import datetime
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import frame, rows
 from tickerloom.llm import queries
 from tickerloom.llm.warc import read_warc, write_warc
+from tickerloom.llm.warc_format import read_frames, split_at_frames
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 5, 6, 12)
@@ -117,3 +120,40 @@ def test_a_dictionary_is_optional_but_must_be_whole(spark, tmp_path):
     (tmp_path / "plain.warc.zst").write_bytes(zstandard.compress(record()))
     (tmp_path / "cut.warc.zst").write_bytes(struct.pack("<II", 0x184D2A5D, 99) + b"short")
     assert outcomes(spark, tmp_path) == [(b"hello", None), (None, "bad dictionary: cut off")]
+
+
+def test_many_tasks_read_a_large_archive_and_give_the_same_rows(spark, tmp_path):
+    pages = frame(spark, PAGES, [(n, "u", prose(n % 250)) for n in range(300)])
+    write_warc(pages.coalesce(1), str(tmp_path), NOON)
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(record()))
+    # Made up for the test: a large archive whose dictionary is cut off.
+    (tmp_path / "cut.warc.zst").write_bytes(
+        struct.pack("<II", 0x184D2A5D, 10**6) + zstandard.compress(record()) * 400
+    )
+    whole = rows(read_warc(spark, str(tmp_path)))
+    divided = read_warc(spark, str(tmp_path), split_bytes=20_000)
+    found = rows(divided.withColumn("task", F.spark_partition_id()))
+    assert len(whole) == 302 and [row[:-1] for row in found] == whole
+    assert len({row[-1] for row in found if "part-" in row[0]}) >= 5
+
+
+@pytest.mark.parametrize("split_bytes", [1, 150, 1000, 200_000, 10**7])
+def test_splits_lose_and_repeat_no_frame(split_bytes):
+    compress = zstandard.ZstdCompressor(write_checksum=True).compress
+    good, noise = compress(record()), random.Random(0).randbytes(300_000)
+    nested = compress(noise[:150_000] + good + noise[150_000:])
+    assert good in nested
+    # Made up for the test: stray bytes and frames that are cut off, between sound ones.
+    parts = [good, nested, struct.pack("<II", 0x184D2A50, len(good)), good, compress(bytes(10**6))]
+    parts += [zstandard.compress(record()), b"stray", good, good[:40], good, good, good, good[:-3]]
+    content = b"".join(parts)
+
+    def opened() -> io.BufferedReader:
+        return io.BufferedReader(io.BytesIO(content))
+
+    def frames(*ends: int) -> list[tuple]:
+        return [(offset, repr(found)) for offset, found in read_frames(opened(), *ends)]
+
+    splits = list(split_at_frames(opened(), len(content), split_bytes))
+    assert (len(splits) > 1) == (split_bytes < len(content))
+    assert [found for ends in splits for found in frames(*ends)] == frames()

@@ -1,6 +1,7 @@
 """Writing web pages to Zstandard-compressed WARC archives, and reading such archives.
 
-Each task streams its own archive a record at a time, so files may have any size.
+Tasks stream an archive a record at a time, so files may have any size. A large one is first
+divided at its frames, and many tasks decode it.
 """
 
 import string
@@ -28,10 +29,11 @@ from tickerloom.llm.warc_format import (
     parse_record,
     read_frames,
     sha1_base32,
+    split_at_frames,
 )
 from tickerloom.llm.words import SLICE_BYTES, sliced
 from tickerloom.operators.rows import lookup_join
-from tickerloom.runtime import materialize
+from tickerloom.runtime import SPLIT_BYTES, materialize
 
 SUFFIX = ".warc.zst"
 # Extension fields of the header that carry the ids of a page and of the page that it repeats.
@@ -57,6 +59,7 @@ RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+SPLITS = pa.schema({"uri": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 def write_warc(
@@ -88,17 +91,23 @@ def write_warc(
     return records.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row of `RECORDS` per record of the archives at `path`: a file, a folder or a pattern.
 
     Versions, mandatory fields, dates, lengths, digests and frame checksums are all validated. A
     damaged record has only `archive`, `offset` and `error`, and spares the records after it.
     Header names are in lower case. A revisit has no `payload`, but the length and the base32
-    SHA-1 of the payload that it stands for. No archives give no rows.
+    SHA-1 of the payload that it stands for. Archives of over `split_bytes` are shared among tasks.
+    No archives give no rows.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-    paths = files.select(F.col("_metadata.file_path").alias("uri"))
-    return paths.mapInArrow(_read_archives, from_arrow_schema(RECORDS))
+    splits = files.selectExpr("_metadata.file_path AS uri", "0L AS start", "length AS end")
+    is_large = F.col("end") > split_bytes
+    if n_tasks := splits.where(is_large).agg(F.sum(F.ceil(F.col("end") / split_bytes))).first()[0]:
+        divide = partial(_split_archives, split_bytes=split_bytes)
+        divided = splits.where(is_large).mapInArrow(divide, from_arrow_schema(SPLITS))
+        splits = splits.where(~is_large).union(divided.repartition(n_tasks))
+    return splits.mapInArrow(_read_splits, from_arrow_schema(RECORDS))
 
 
 def _write_archive(
@@ -163,11 +172,20 @@ def _record_id(page_id: int | None, content: bytes, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {page_id} {content.hex()}').urn}>"
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_archives(
+    batches: Iterator[pa.RecordBatch], split_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for whole in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(unquote(whole["uri"])) as archive:
+            starts, ends = zip(*split_at_frames(archive, whole["end"], split_bytes))
+        yield pa.record_batch([[whole["uri"]] * len(starts), [*starts], [*ends]], schema=SPLITS)
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for uri in (unquote(uri) for batch in batches for uri in batch["uri"].to_pylist()):
-        with open_file(uri) as archive:
-            for offset, content in read_frames(archive):
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(uri := unquote(split["uri"])) as archive:
+            for offset, content in read_frames(archive, split["start"], split["end"]):
                 rows.append({"archive": uri, "offset": offset, **_describe(content)})
                 size += len(content) if isinstance(content, bytes) else len(uri)
                 if size >= SLICE_BYTES:

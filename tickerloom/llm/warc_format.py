@@ -6,6 +6,7 @@ compressed. One Zstandard frame per record follows.
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -16,6 +17,11 @@ import zstandard
 # The magic numbers of the dictionary's skippable frame and of an ordinary frame.
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
+# The magic numbers of all skippable frames, the longest frame header, and the type of block that
+# stores one byte to be repeated.
+SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
+MAX_HEADER_BYTES = 18
+RUN_BLOCK = 1
 
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 # The header fields that every record needs, and the types of record that also need a target.
@@ -50,16 +56,23 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join([VERSIONS[-1], *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def read_frames(stream: BinaryIO) -> Iterator[tuple[int, bytes | Damage]]:
-    """Each frame's offset and content. After a damaged one, reading resumes at the next."""
+def read_frames(
+    stream: BinaryIO, start: int = 0, end: float = math.inf
+) -> Iterator[tuple[int, bytes | Damage]]:
+    """The offset and content of each frame that begins from `start` on and before `end`.
+
+    After a damaged frame, reading resumes at the next. A damaged dictionary spoils the whole
+    archive, and only the stretch that starts at 0 reports it.
+    """
     try:
         decoder = zstandard.ZstdDecompressor(dict_data=_read_dictionary(stream))
         decoder.decompressobj()
     except (Damage, zstandard.ZstdError) as error:
-        yield 0, Damage(f"bad dictionary: {error}")
+        if not start:
+            yield 0, Damage(f"bad dictionary: {error}")
         return
-    while stream.peek(1):
-        offset = stream.tell()
+    stream.seek(max(start, stream.tell()))
+    while (offset := stream.tell()) < end and stream.peek(1):
         try:
             if content := _read_frame(stream, decoder):
                 yield offset, content
@@ -68,6 +81,25 @@ def read_frames(stream: BinaryIO) -> Iterator[tuple[int, bytes | Damage]]:
             _seek_frame(stream, offset + 1)
 
 
+def split_at_frames(stream: BinaryIO, length: int, split_bytes: int) -> Iterator[tuple[int, int]]:
+    """The starts and ends of stretches of about `split_bytes` that each begin with a frame.
+
+    Frames are skipped by their stated sizes and not inflated. A search for their magic number
+    would also stop at the frames of an archive that is some record's payload.
+    """
+    start = 0
+    while start + split_bytes < length and (offset := stream.tell()) < length:
+        try:
+            _skip_frame(stream, length)
+        except (Damage, zstandard.ZstdError):
+            _seek_frame(stream, offset + 1)
+            continue
+        if offset >= start + split_bytes:
+            yield start, offset
+            start = offset
+    yield start, length
+
+
 def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields, by lower-case name, and the block of a frame's one valid record."""
     head, found, rest = content.partition(BLANK_LINE)
@@ -144,6 +176,25 @@ def _read_frame(stream: BinaryIO, decoder: zstandard.ZstdDecompressor) -> bytes:
     return bytes(content)
 
 
+def _skip_frame(stream: BinaryIO, length: int) -> None:
+    def move_to(position: int) -> None:
+        if position > length:
+            raise Damage("cut off")
+        stream.seek(position)
+
+    start, head = stream.tell(), stream.read(MAX_HEADER_BYTES)
+    if int.from_bytes(head[:4], "little") in SKIPPABLE_MAGICS:
+        move_to(start + 8 + int.from_bytes(head[4:8], "little"))
+        return
+    has_checksum, is_last = zstandard.get_frame_parameters(head).has_checksum, False
+    move_to(start + zstandard.frame_header_size(head))
+    while not is_last:
+        start, bits = stream.tell(), int.from_bytes(stream.read(3), "little")
+        is_last, kind, size = bits & 1, bits >> 1 & 3, bits >> 3
+        move_to(start + 3 + (1 if kind == RUN_BLOCK else size))
+    move_to(stream.tell() + 4 * has_checksum)
+
+
 def _seek_frame(stream: BinaryIO, start: int) -> None:
     """Move to the first frame's magic number from `start` on, or to the end."""
     while True:
