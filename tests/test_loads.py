@@ -15,6 +15,7 @@ STORED = ("news", "prices_daily", "filings")
 
 def contents(warehouse) -> dict[str, list]:
     tables = [*warehouse.core_tables, warehouse.price_quarantine, warehouse.news_quarantine]
+    tables.append(warehouse.sectionless_reports)
     return {table.name: rows(table.read()) for table in tables}
 
 

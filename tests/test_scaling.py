@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import final_plan, frame, session_settings
+from tests.support import final_plan, frame, rows, session_settings
 from tickerloom import runtime
 from tickerloom.functions.dates import Span
 from tickerloom.jobs.documents import ingest_filings, ingest_news
 from tickerloom.jobs.prices import promote_pages
 from tickerloom.operators.bars import bar_rejects, daily_bars, valid_bars
-from tickerloom.operators.filings import newest_of_each_year
+from tickerloom.operators.filings import newest_of_each_year, wanted_reports, wanted_sections
 from tickerloom.operators.forecasts import forecast_both
 from tickerloom.operators.rows import lookup_join
 from tickerloom.plans import filings, prices, search, sentiment, statements, topics
@@ -78,16 +78,34 @@ def test_only_reports_that_would_be_stored_are_parsed(spark, warehouse, monkeypa
 
     def load(forbidden: str) -> int:
         def parse(body: str, item: str):
-            return F.when(F.col(body).rlike(forbidden), F.raise_error(body)).otherwise("text")
+            section = F.when(F.col(body) != "no review", "text")
+            return F.when(F.col(body).rlike(forbidden), F.raise_error(body)).otherwise(section)
 
         monkeypatch.setattr("tickerloom.operators.filings.item_section", parse)
         return ingest_filings(warehouse, feed, universe, odd_tables.FETCHED).count()
 
     reports = [filed(1, "A", "older"), filed(2, "A", "newest"), filed(3, "B", "untracked")]
-    feed, universe = frame(spark, FILING_FEED, reports), frame(spark, "ticker string", [("A",)])
+    reports += [filed(4, "C", "older"), filed(5, "C", "no review")]
+    universe = frame(spark, "ticker string", [("A",), ("C",)])
+    feed = frame(spark, FILING_FEED, reports)
     assert load(forbidden="older|untracked") == 1
     assert load(forbidden=".") == 0
 
+    feed = frame(spark, FILING_FEED, [*reports, filed(6, "C", "mended")])
+    assert load(forbidden="^(?!mended)") == 1
+    assert rows(warehouse.sectionless_reports.read().select("ticker", "filing_id")) == [("C", 5)]
+
+
+def test_the_ids_of_the_wanted_reports_reach_the_scan_of_the_bodies(spark, small_dir, large_inputs):
+    feed = read_table(spark, small_dir, "filing_feed")
+    chosen = newest_of_each_year(feed, range(2024, 2025))
+    first_id = chosen.agg(F.min("filing_id")).first()[0]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(wanted_sections(feed, wanted_reports(chosen)))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "body" in line)
+    assert f"GreaterThanOrEqual(filing_id,{first_id})" in scan
+    assert wanted_sections(feed, wanted_reports(chosen.limit(0))).isEmpty()
+
 
 def test_a_news_load_reads_each_reply_once(spark, warehouse, odd_dir, large_inputs):
     feed, universe = (read_table(spark, odd_dir, name) for name in ("news_feed", "universe"))

@@ -17,12 +17,14 @@ from tickerloom.operators.articles import (
 )
 from tickerloom.operators.filings import (
     annual_reports,
-    chosen_sections,
     clean_sections,
     newest_for_all_years,
     newest_of_each_year,
     of_form,
     recent_years,
+    sectionless_reports,
+    wanted_reports,
+    wanted_sections,
 )
 from tickerloom.operators.rows import filter_universe
 from tickerloom.runtime import materialize, run_together, spread
@@ -75,11 +77,15 @@ def ingest_filings(
     """Add a cleaned management review for each tracked ticker and recent year that lacks one.
 
     It comes from that year's newest annual report. With `match_year` false, the ticker's newest
-    report of any year fills all its missing years. Reports are chosen without their bodies, so a
-    load parses only those that it stores or that lack the section.
+    report of any year fills all its missing years. Reports are chosen without their bodies, and
+    those that turn out to lack the section are recorded, so that no later load parses them again.
     """
     years = recent_years(run_time.year)
     reports = annual_reports(feed, years) if match_year else of_form(feed)
     offered = (newest_of_each_year if match_year else newest_for_all_years)(feed, years)
     missing = warehouse.filings.unseen(filter_universe(offered, universe))
-    return warehouse.filings.append(clean_sections(chosen_sections(reports, missing)))
+    # Once Spark knows how few reports are wanted, it picks them without shuffling any body.
+    wanted = materialize(wanted_reports(warehouse.sectionless_reports.unseen(missing)), "reports")
+    added = warehouse.filings.append(clean_sections(wanted_sections(reports, wanted)))
+    warehouse.sectionless_reports.append(sectionless_reports(wanted, added))
+    return added

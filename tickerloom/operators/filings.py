@@ -15,14 +15,16 @@ from tickerloom.operators.rows import (
     first_per_key,
     last_per_key,
     lookup_join,
+    new_rows,
     row_counts,
 )
-from tickerloom.runtime import materialize
+from tickerloom.runtime import is_small, spread
 
 ANNUAL_FORM = "10-K"
 REVIEW_ITEM = "7"
 SECTION_KEY = ["ticker", "filing_year"]
 NEWEST_LAST = ["filed_at", "filing_id"]
+REPORT_KEY = ["ticker", *NEWEST_LAST]
 
 
 def recent_years(run_year: int, count: int = 7) -> range:
@@ -64,21 +66,37 @@ def newest_for_all_years(feed: DataFrame, years: range) -> DataFrame:
     return with_years(latest_filing(feed), years)
 
 
-def chosen_sections(reports: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Per ticker and year of `chosen`, the review in its report, if that has one.
+def wanted_reports(chosen: DataFrame) -> DataFrame:
+    """One row per report in `chosen`, with the `years` that it is to fill."""
+    return chosen.groupBy(REPORT_KEY).agg(F.collect_set("filing_year").alias("years"))
 
-    Only the chosen reports are parsed, each once.
+
+def wanted_sections(reports: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per ticker and year of the `wanted_reports`, the review in its report, if that has one.
+
+    Only those reports are parsed, each once. Ids rise with arrival, so the scan of a large feed
+    skips the files that came before the first wanted report.
     """
-    report = F.struct("ticker", *NEWEST_LAST).alias("report")
-    wanted = chosen.groupBy(report).agg(F.collect_set("filing_year").alias("years"))
-    # Once Spark knows how few reports are wanted, it picks them without shuffling any body.
-    wanted = materialize(wanted, "chosen-reports")
-    bodies = lookup_join(reports.select(report, "ticker", "body"), wanted, ["report"])
+    if is_small(reports):
+        reports = spread(reports)
+    else:
+        number = F.col("filing_id")
+        first, last = wanted.agg(F.min(number), F.max(number)).first()
+        reports = reports.where(number.between(first, last) | number.isNull())
+    report = F.struct(REPORT_KEY).alias("report")
+    years = wanted.select(report, "years")
+    bodies = lookup_join(reports.select(report, "ticker", "body"), years, ["report"])
     sections = drop_empty(extract_section(bodies), "section_text")
     offered = sections.select("ticker", F.explode("years").alias("filing_year"), "section_text")
     return first_per_key(offered, SECTION_KEY, ["section_text"])
 
 
+def sectionless_reports(wanted: DataFrame, sections: DataFrame) -> DataFrame:
+    """The complete keys of the `wanted_reports` that gave none of the `sections`."""
+    keyed = drop_nulls(wanted, *REPORT_KEY).withColumn("filing_year", F.array_min("years"))
+    return new_rows(keyed, sections, SECTION_KEY).select(REPORT_KEY)
+
+
 def sections_by_arrival(feed: DataFrame, years: range) -> DataFrame:
     """Per ticker and year, the review in the first report to arrive that has one."""
     sections = drop_empty(extract_section(annual_reports(feed, years)), "section_text")

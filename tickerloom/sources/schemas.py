@@ -48,6 +48,7 @@ STAGED_PRICES = _columns(seq=LONG, ticker=TEXT, bar_time=TIME, close_price=DOUBL
 NEWS = _columns(news_id=LONG, ticker=TEXT, news_time=TIME, title=TEXT, url=TEXT, news_source=TEXT)
 FILINGS = _columns(section_id=LONG, ticker=TEXT, filing_year=INT, mda_text=TEXT, graph_reply=TEXT)
 QUARANTINE = _columns(feed=TEXT, record_id=LONG, article_no=INT, reason=TEXT, raw_record=TEXT)
+SECTIONLESS_REPORTS = _columns(ticker=TEXT, filed_at=DATE, filing_id=LONG)
 
 # The curated layer.
 PRICES_DAILY = _columns(ticker=TEXT, trade_date=DATE, close_price=DOUBLE, volume=LONG)

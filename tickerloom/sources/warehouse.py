@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from tickerloom.operators.filings import SECTION_KEY
+from tickerloom.operators.filings import REPORT_KEY, SECTION_KEY
 from tickerloom.runtime import run_together
 from tickerloom.sources import folders, schemas
 from tickerloom.sources.tables import AppendTable, KeyedTable, Layer, SnapshotTable, Table
@@ -55,6 +55,9 @@ class Warehouse:
         self.news_quarantine = AppendTable(
             stage, "news_quarantine", schemas.QUARANTINE, QUARANTINE_KEY
         )
+        self.sectionless_reports = AppendTable(
+            stage, "sectionless_reports", schemas.SECTIONLESS_REPORTS, REPORT_KEY
+        )
         self.prices_yearly = SnapshotTable(curated, "prices_yearly", schemas.PRICES_YEARLY)
         self.headline_scores = AppendTable(
             curated, "headline_scores", schemas.HEADLINE_SCORES, ("news_id",), "news_date"
