@@ -1,7 +1,8 @@
 """The variational updates of latent Dirichlet allocation, as tasks apply them to their shards.
 
 A shard is one row that holds a bounded number of (document, term, count) entries of one corpus.
-Many small shards are updated in the same array operations, without affecting each other.
+They are sorted, which makes every sum, and so the fit, repeatable. Many small shards are updated in
+the same array operations, without affecting each other.
 """
 
 from collections.abc import Iterator
@@ -33,11 +34,9 @@ class _Shards:
         _, first, word = np.unique(word_key, return_index=True, return_inverse=True)
         self.word_shard, self.word_terms = shard[first], terms.take(first).dictionary_decode()
 
-        # Entries arrive in any order. Sorting them makes every sum, and so the fit, repeatable.
         ids = batch["doc_ids"].flatten().to_numpy()
-        order = np.lexsort((word, ids))
-        self.word, self.counts = word[order], batch["term_counts"].flatten().to_numpy()[order]
-        self.doc_ids, self.doc = np.unique(ids[order], return_inverse=True)
+        self.word, self.counts = word, batch["term_counts"].flatten().to_numpy()
+        self.doc_ids, self.doc = np.unique(ids, return_inverse=True)
 
     def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The E step: expected counts per topic and word, and each document's topic mix."""
@@ -105,6 +104,14 @@ def topic_shares(batches: Batches, common: pa.Table, n_topics: int) -> Batches:
         yield pa.record_batch({"doc_id": shards.doc_ids, "shares": shares})
 
 
+def add_up(parts: pa.Table, n_topics: int) -> pa.Table:
+    """One model row per corpus and term, with the sum of its counts in `parts`."""
+    row = _keys(parts["corpus"], parts["term"]).combine_chunks().dictionary_encode().indices
+    firsts = parts.take(np.unique(row, return_index=True)[1])
+    counts = _sum_by(row.to_numpy(), as_matrix(parts["counts"], n_topics).T).astype(float)
+    return firsts.drop_columns("counts").append_column("counts", as_list_array(counts.T))
+
+
 def _starting_counts(terms: pa.Array, n_topics: int, seed: int) -> np.ndarray:
     """Counts per topic and term that depend on the seed and the term alone."""
     spellings = terms.to_numpy(zero_copy_only=False)

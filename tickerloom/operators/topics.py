@@ -91,7 +91,7 @@ class TopicModel:
     def document_shares(self) -> DataFrame:
         """Per `doc_id` with vocabulary terms, its topic `shares`, which sum to 1."""
         infer = partial(topic_steps.topic_shares, n_topics=self.n_topics)
-        exchange = _ModelExchange(spread(self.shards))
+        exchange = _ModelExchange(spread(self.shards), self.n_topics)
         return exchange.apply(infer, self.counts, "doc_id bigint, shares array<double>")
 
 
@@ -102,31 +102,35 @@ class _ModelExchange:
     for. Those are broadcast, and only the others are joined to the shards.
     """
 
-    def __init__(self, shards: DataFrame):
+    def __init__(self, shards: DataFrame, n_topics: int):
         own_terms = F.explode(F.array_append(F.array_distinct("terms"), TOTAL)).alias("term")
         asked = shards.select(*SHARD_KEY, own_terms)
         self.shards, self.uses = shards, materialize(asked.groupBy(MODEL_KEY).count(), "term-uses")
         short = F.octet_length(F.concat(*MODEL_KEY)) <= MAX_BROADCAST_KEY_BYTES
         totals = self.uses.agg(F.count("*"), F.count_if(short), F.sum("count"))
         n_rows, n_short, n_uses = totals.first()
-        self.rare = None
+        self.n_topics, self.rare = n_topics, None
+        self.few_uses = (n_uses or 0) <= MAX_COMMON_ROWS
         if n_rows > min(n_short, MAX_COMMON_ROWS):
             frequent = F.col("count") > n_uses / MAX_COMMON_ROWS
             self.common = F.broadcast(self.uses.where(short & frequent))
             self.rare = asked.join(self.common, MODEL_KEY, "left_anti")
 
-    def apply(self, step: Callable, counts: DataFrame, schema: str) -> DataFrame:
-        """Map the shards with `step` under the model `counts`, which is computed once."""
+    def apply(self, step: Callable, parts: DataFrame, schema: str) -> DataFrame:
+        """Map the shards with `step` under the model that `parts` add up to, computed once."""
         if self.rare is None:
             nothing = F.lit(None).cast(f"array<struct<{MODEL_SCHEMA}>>")
             attached = self.shards.withColumn("rare", nothing)
+            # Parts that are no more than the rows of a broadcast model need no shuffle.
+            counts = parts if self.few_uses else _add_up(parts, self.n_topics)
         else:
-            counts = materialize(counts, "topic-model")
+            counts = materialize(_add_up(parts, self.n_topics), "topic-model")
             rows = F.collect_list(F.struct(*MODEL_KEY, "counts")).alias("rare")
             found = self.rare.join(counts, MODEL_KEY).groupBy(SHARD_KEY).agg(rows)
             attached = self.shards.join(found.hint("merge"), SHARD_KEY, "left")
             counts = counts.join(self.common, MODEL_KEY, "left_semi")
-        common = counts.sparkSession.sparkContext.broadcast(counts.toArrow())
+        model = topic_steps.add_up(counts.toArrow(), self.n_topics)
+        common = counts.sparkSession.sparkContext.broadcast(model)
         return attached.mapInArrow(lambda batches: step(batches, common.value), schema)
 
 
@@ -203,7 +207,7 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
     return (
         entries.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.col("n_shards")))
         .groupBy(*SHARD_KEY, "n_shards", "n_documents", "vocabulary_size")
-        .agg(F.collect_list(F.struct(fields)).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct(fields))).alias("entries"))
         .withColumns({f"{field}s": F.col("entries")[field] for field in fields})
         .drop("entries")
     )
@@ -211,15 +215,19 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
 
 def _fit_divided(shards: DataFrame, settings: TopicSettings) -> DataFrame:
     n_topics = settings.n_topics
-    summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(n_topics))).alias("counts")
     start = partial(topic_steps.starting_model, n_topics=n_topics, seed=settings.seed)
     expect = partial(topic_steps.expected_counts, n_topics=n_topics)
     with cached(spread(shards)) as held:
-        exchange = _ModelExchange(held)
+        exchange = _ModelExchange(held, n_topics)
         parts = exchange.uses.where(F.col("term") != TOTAL).mapInArrow(start, MODEL_SCHEMA)
         for _ in range(settings.iterations):
-            parts = exchange.apply(expect, parts.groupBy(MODEL_KEY).agg(summed), MODEL_SCHEMA)
-    return parts.groupBy(MODEL_KEY).agg(summed)
+            parts = exchange.apply(expect, parts, MODEL_SCHEMA)
+    return _add_up(parts, n_topics)
+
+
+def _add_up(parts: DataFrame, n_topics: int) -> DataFrame:
+    sums = (F.sum(F.col("counts")[topic]) for topic in range(n_topics))
+    return parts.groupBy(MODEL_KEY).agg(F.array(*sums).alias("counts"))
 
 
 def _check_range(name: str, value: int, allowed: range) -> None:
