@@ -54,7 +54,7 @@ def test_planted_themes_are_found_and_every_word_is_counted(spark, no_stops, sha
     assert sum(totals) == pytest.approx(900 * 8)
     shares = [row.shares for row in model.document_shares().collect()]
     assert len(shares) == 900 and all(max(mix) > 0.9 for mix in shares)
-    assert max(len(row.terms) for row in model.shards.collect()) < 1.5 * shard_entries
+    assert max(row.n_entries for row in model.shards.collect()) < 1.5 * shard_entries
 
 
 @pytest.mark.parametrize(("n_shards", "common_rows"), [(4, 1000), (50, 31)])
@@ -64,7 +64,7 @@ def test_the_number_of_shards_changes_only_rounding(
     news = frame(spark, HEADLINES, themed("A", 600))
     whole = headline_topics(news, no_stops, settings=TopicSettings(iterations=4))
     monkeypatch.setattr("tickerloom.operators.topics.MAX_COMMON_ROWS", common_rows)
-    size = math.ceil(len(whole.shards.first().terms) / n_shards)
+    size = math.ceil(whole.shards.first().n_entries / n_shards)
     settings = TopicSettings(iterations=4, shard_entries=size)
     divided = headline_topics(news, no_stops, settings=settings)
     assert (whole.shards.count(), divided.shards.count()) == (1, n_shards)
@@ -151,26 +151,31 @@ def test_monthly_shares_add_up_to_the_months_totals(spark, data_dir):
         assert weighted == pytest.approx(parts[0].month_sentiment, abs=1e-9)
 
 
-def test_cutting_a_batch_into_blocks_changes_no_fit(monkeypatch):
+def test_neither_blocks_nor_the_order_of_entries_change_a_fit(monkeypatch):
     draw = random.Random(0)
     shards = [
         {
             "corpus": name,
             "vocabulary_size": 10,
-            "doc_ids": [100 * number + entry // 3 for entry in range(30)],
-            "terms": [term for _ in range(10) for term in draw.sample(THEMES[0], 3)],
-            "term_counts": [1] * 30,
+            "entries": [
+                {"doc_id": 100 * number + doc, "term": term, "term_count": 1}
+                for doc in range(10)
+                for term in draw.sample(THEMES[0], 3)
+            ],
         }
         for number, name in enumerate("ABCDE")
     ]
 
     def fit() -> list[tuple]:
-        batches = topic_steps.fit_whole([pa.RecordBatch.from_pylist(shards)], 3, 42, 15)
-        return rows(pa.Table.from_batches(batches))
+        encoded = topic_steps.encode_shards([pa.RecordBatch.from_pylist(shards)])
+        return rows(pa.Table.from_batches(topic_steps.fit_whole(encoded, 3, 42, 15)))
 
     whole = fit()
     monkeypatch.setattr(topic_steps, "BLOCK_ENTRIES", 70)
     assert fit() == whole
+    for shard in shards:
+        draw.shuffle(shard["entries"])
+    assert fit() == whole
 
 
 def test_exp_digamma():

@@ -1,8 +1,8 @@
 """The variational updates of latent Dirichlet allocation, as tasks apply them to their shards.
 
 A shard is one row that holds a bounded number of (document, term, count) entries of one corpus.
-They are sorted, which makes every sum, and so the fit, repeatable. Many small shards are updated in
-the same array operations, without affecting each other.
+They are numbered once and kept as bytes, so an iteration decodes nothing. Many small shards are
+updated in the same array operations, without affecting each other.
 """
 
 from collections.abc import Iterator
@@ -23,20 +23,21 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class _Shards:
-    """A batch of shards as flat arrays. A word is a term within one shard, in term order."""
+    """A batch of shards as flat arrays. A word is a term within one shard."""
 
     def __init__(self, batch: pa.RecordBatch, n_topics: int):
         self.batch, self.n_topics, self.prior = batch, n_topics, 1 / n_topics
-        shard = pc.list_parent_indices(batch["terms"]).to_numpy()
-        terms = batch["terms"].flatten().dictionary_encode()
-        rank = pc.rank(terms.dictionary).to_numpy().astype(np.int64)[terms.indices.to_numpy()]
-        word_key = shard * (len(terms.dictionary) + 1) + rank
-        _, first, word = np.unique(word_key, return_index=True, return_inverse=True)
-        self.word_shard, self.word_terms = shard[first], terms.take(first).dictionary_decode()
+        self.word_terms = batch["terms"].flatten()
+        self.word_shard = pc.list_parent_indices(batch["terms"]).to_numpy()
+        ids = [np.frombuffer(own, "<i8") for own in batch["doc_ids"].to_pylist()]
+        entries = [np.frombuffer(own, "<i4").reshape(3, -1) for own in batch["entries"].to_pylist()]
+        doc, word, self.counts = np.hstack(entries)
 
-        ids = batch["doc_ids"].flatten().to_numpy()
-        self.word, self.counts = word, batch["term_counts"].flatten().to_numpy()
-        self.doc_ids, self.doc = np.unique(ids, return_inverse=True)
+        def in_earlier_shards(sizes) -> np.ndarray:
+            return np.repeat(np.cumsum(sizes) - sizes, batch["n_entries"])
+
+        self.word = word + in_earlier_shards(pc.list_value_length(batch["terms"]).to_numpy())
+        self.doc, self.doc_ids = doc + in_earlier_shards([*map(len, ids)]), np.concatenate(ids)
 
     def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The E step: expected counts per topic and word, and each document's topic mix."""
@@ -73,6 +74,28 @@ class _Shards:
         )
 
 
+def encode_shards(batches: Batches) -> Batches:
+    """Replace each list of `entries` by `n_entries`, distinct `terms` and `doc_ids`, and numbers.
+
+    Entries arrive in any order. Sorting them makes every sum, and so the fit, repeatable.
+    """
+    for batch in filter(len, batches):
+        encoded = []
+        for listed in batch["entries"]:
+            ids, terms, counts = listed.values.sort().flatten()
+            (doc_ids, doc), words = np.unique(ids, return_inverse=True), terms.dictionary_encode()
+            encoded.append(
+                {
+                    "n_entries": len(doc),
+                    "terms": words.dictionary.to_pylist(),
+                    "doc_ids": doc_ids.astype("<i8").tobytes(),
+                    "entries": np.stack([doc, words.indices, counts]).astype("<i4").tobytes(),
+                }
+            )
+        kept, added = batch.drop_columns("entries"), pa.RecordBatch.from_pylist(encoded)
+        yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+
+
 def fit_whole(batches: Batches, n_topics: int, seed: int, iterations: int) -> Batches:
     """Run all iterations for corpora that are one shard each, and so need no exchange."""
     for shards in _in_blocks(batches, n_topics):
@@ -127,7 +150,7 @@ def _keys(corpora: pa.Array, terms: pa.Array | str) -> pa.Array:
 def _in_blocks(batches: Batches, n_topics: int) -> Iterator[_Shards]:
     """Runs of whole shards with about BLOCK_ENTRIES entries, which bounds a task's memory."""
     for batch in batches:
-        block = np.cumsum(pc.list_value_length(batch["terms"])) // BLOCK_ENTRIES
+        block = np.cumsum(batch["n_entries"]) // BLOCK_ENTRIES
         _, starts, lengths = np.unique(block, return_index=True, return_counts=True)
         for start, length in zip(starts, lengths):
             yield _Shards(batch.slice(start, length), n_topics)

@@ -39,6 +39,10 @@ SHARD_KEY = ["corpus", "shard"]
 MODEL_KEY = ["corpus", "term"]
 MAX_COMMON_ROWS = 250_000
 MODEL_SCHEMA = "corpus string, term string, counts array<double>"
+SHARD_SCHEMA = (
+    "corpus string, shard bigint, n_shards bigint, n_documents bigint, vocabulary_size int, "
+    "n_entries bigint, terms array<string>, doc_ids binary, entries binary"
+)
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,7 @@ class _ModelExchange:
     """
 
     def __init__(self, shards: DataFrame, n_topics: int):
-        own_terms = F.explode(F.array_append(F.array_distinct("terms"), TOTAL)).alias("term")
+        own_terms = F.explode(F.array_append("terms", TOTAL)).alias("term")
         asked = shards.select(*SHARD_KEY, own_terms)
         self.shards, self.uses = shards, materialize(asked.groupBy(MODEL_KEY).count(), "term-uses")
         short = F.octet_length(F.concat(*MODEL_KEY)) <= MAX_BROADCAST_KEY_BYTES
@@ -203,13 +207,11 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
     )
     described = lookup_join(vocabulary, corpora, ["corpus"], "left")
     entries = join_vocabulary(counts, described, ["corpus", "term"])
-    fields = ["doc_id", "term", "term_count"]
     return (
         entries.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.col("n_shards")))
         .groupBy(*SHARD_KEY, "n_shards", "n_documents", "vocabulary_size")
-        .agg(F.sort_array(F.collect_list(F.struct(fields))).alias("entries"))
-        .withColumns({f"{field}s": F.col("entries")[field] for field in fields})
-        .drop("entries")
+        .agg(F.collect_list(F.struct("doc_id", "term", "term_count")).alias("entries"))
+        .mapInArrow(topic_steps.encode_shards, SHARD_SCHEMA)
     )
 
 
