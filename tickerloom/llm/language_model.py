@@ -2,9 +2,10 @@
 
 The model grows with the corpus, so no task ever holds it. It is a folder of Elias-Fano tries,
 divided by the last word of the context, which puts all orders of a prediction into one trie. The
-contexts of a very frequent word are subdivided by a hash of the word before it, and each part is
-smoothed as a context of its own. Scoring sends each text's n-grams to the task that has mapped
-their trie, and adds up what comes back.
+longer contexts of a very frequent word are dealt among shards by a hash of the word before it. Its
+bigrams are added up over those and stored in pair shards, divided by both words. Discounts come
+from the counts of all shards, so the division changes no score beyond quantisation. Scoring sends
+each text's n-grams to the tasks that have mapped their tries, and adds up what comes back.
 
 Tokens are the runs without ASCII white space, with A to Z in lower case, and one end per text.
 """
@@ -23,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.columns import constant
 from tickerloom.llm import ngram_parcels as parcels
+from tickerloom.llm import ngram_trie
 from tickerloom.llm.frames import ids_and_texts, repeated, shuffle_partitions, text_or_empty
 from tickerloom.llm.ngram_parcels import PIECE_TOKENS, Vocabulary
-from tickerloom.llm.ngram_trie import Grams, Trie, build_trie
+from tickerloom.llm.ngram_trie import MANY, Counted, Trie
 from tickerloom.llm.task_files import claim_folder, map_file, publish
 from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced, starts_of
 from tickerloom.runtime import spread, write_once
@@ -43,6 +45,12 @@ TAG = "struct<id: bigint, checksum: bigint>"
 SUMS = ("n_tokens", "n_unknown", "copies", "base_units", "model_units")
 TOTALS = pa.schema({"id": pa.int64(), "checksum": pa.int64()} | dict.fromkeys(SUMS, pa.float64()))
 
+# What shards tell each other. A row has either the counts of counts of all orders or a bigram.
+REPORTS = pa.schema(
+    dict.fromkeys(("shard", "context", "word", "count", "tokens"), pa.int64())
+    | {"needed": pa.bool_(), "frequencies": pa.list_(pa.int64())}
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -74,11 +82,29 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
         for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
             yield parcels.make_parcels(batch["text"], _opened(vocabulary), settings.order, n_shards)
 
-    tries = claim_folder(spark, f"{folder}/tries")
-    build = partial(_build_shard, vocabulary=vocabulary, folder=tries, settings=settings)
+    counted, tries = (claim_folder(spark, f"{folder}/{name}") for name in ("counted", "tries"))
+    count = partial(_count_shard, vocabulary=vocabulary, folder=counted, settings=settings)
     packed = texts.mapInArrow(pack, f"shard int, {parcels.parcel_columns(settings.order)}")
-    built = packed.repartitionById(n_shards, "shard").mapInArrow(build, "shard long, tokens long")
+    dealt = packed.repartitionById(n_shards, "shard")
+    reports = _stored(dealt.mapInArrow(count, from_arrow_schema(REPORTS)), f"{folder}/reports")
+    pairs = _stored(_add_pairs(reports), f"{folder}/pairs")
+    frequencies, n_pairs = _count_counts(reports, pairs, settings.order)
+    discounts = ngram_trie.estimate_discounts(frequencies)
+    n_pair_shards = ceil(n_pairs / settings.piece_tokens)
+
+    answers = _answer_shards(reports, _smooth(pairs, discounts[0]), n_shards, n_pair_shards)
+    build = partial(
+        _build_shard,
+        vocabulary=vocabulary,
+        counted=counted,
+        folder=tries,
+        discounts=discounts,
+        n_shards=n_shards,
+    )
+    dealt = answers.repartitionById(n_shards + n_pair_shards, F.col("shard").cast("int"))
+    built = dealt.mapInArrow(build, "shard long, tokens long")
     manifest = built.agg(F.collect_list(F.struct("shard", "tokens")).alias("shards"))
+    manifest = manifest.withColumn("n_pair_shards", F.lit(n_pair_shards))
     described = F.struct(*(F.lit(value).alias(name) for name, value in vars(settings).items()))
     write_once(manifest.withColumn("settings", described), f"{folder}/manifest")
     return LanguageModel(spark, folder, vocabulary)
@@ -93,7 +119,8 @@ class LanguageModel:
         self._vocabulary = vocabulary or _read_vocabulary(spark, folder, self.settings)
         self.train_tokens = _opened(self._vocabulary).n_tokens
         self._tries = full_uri(spark, f"{folder}/tries")
-        self._shard_tokens = np.zeros(max(ceil(self.train_tokens / self.settings.shard_tokens), 1))
+        self._n_shards = max(ceil(self.train_tokens / self.settings.shard_tokens), 1)
+        self._shard_tokens = np.zeros(self._n_shards + manifest.n_pair_shards)
         for shard, tokens in manifest.shards:
             self._shard_tokens[shard] = tokens
 
@@ -105,12 +132,13 @@ class LanguageModel:
         token. Every row is scored alone, even with a null or repeated id. No rows give no rows.
         """
         vocabulary, order = self._vocabulary, self.settings.order
-        n_shards = len(self._shard_tokens)
+        n_shards, n_pair_shards = self._n_shards, len(self._shard_tokens) - self._n_shards
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
                 texts, tags = batch.columns
-                yield parcels.make_parcels(texts, _opened(vocabulary), order, n_shards, tags)
+                words = _opened(vocabulary)
+                yield parcels.make_parcels(texts, words, order, n_shards, tags, n_pair_shards)
 
         checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
         tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
@@ -121,6 +149,7 @@ class LanguageModel:
             vocabulary=vocabulary,
             folder=self._tries,
             order=order,
+            n_shards=n_shards,
             stored=self._shard_tokens > 0,
             n_homes=(n_homes := shuffle_partitions(docs)),
         )
@@ -172,21 +201,108 @@ def _trie_name(shard: int) -> str:
     return f"shard-{shard:08d}.trie"
 
 
-def _encode(grams: Grams, vocabulary: Vocabulary, min_count: int) -> np.ndarray:
-    pieces = vocabulary.pieces(grams.keys, grams.columns)
-    return build_trie(grams, pieces, vocabulary.unigrams(grams.keys), min_count)
+def _counts_name(shard: int) -> str:
+    return f"shard-{shard:08d}.counts"
 
 
-def _build_shard(
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    write_once(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _count_shard(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, folder: str, settings: Settings
 ) -> Iterator[pa.RecordBatch]:
     deliveries = parcels.gather(batches, 2 * settings.shard_tokens)
     opened = (parcels.open_parcels(delivery, settings.order) for delivery in deliveries)
     if first := next(opened, None):
         grams, shard = reduce(parcels.add_grams, opened, first), TaskContext.get().partitionId()
-        with publish(folder, _trie_name(shard)) as file:
-            file.write(_encode(grams, _opened(vocabulary), settings.min_count))
-        yield pa.record_batch({"shard": [shard], "tokens": [grams.counts.sum()]})
+        divided = _opened(vocabulary).divided(grams.keys, settings.order)
+        counted, frequencies, pairs = ngram_trie.count_shard(grams, divided, settings.min_count)
+        with publish(folder, _counts_name(shard)) as file:
+            file.write(counted.to_bytes())
+        yield _report(shard, frequencies=[frequencies.ravel()])
+        yield _report(shard, **pairs)
+
+
+def _report(shard: int, **columns) -> pa.RecordBatch:
+    n_rows = len(next(iter(columns.values())))
+    columns["shard"] = np.full(n_rows, shard)
+    nulls = {field.name: pa.nulls(n_rows, field.type) for field in REPORTS}
+    return pa.record_batch(nulls | columns, schema=REPORTS)
+
+
+def _add_pairs(reports: DataFrame) -> DataFrame:
+    """The whole counts of the bigrams of divided words, and the `shards` that need each."""
+    parts = reports.where("context IS NOT NULL").groupBy("context", "word")
+    shards = F.collect_list(F.when(F.col("needed"), F.col("shard"))).alias("shards")
+    return parts.agg(F.sum("count").alias("count"), F.sum("tokens").alias("tokens"), shards)
+
+
+def _count_counts(reports: DataFrame, pairs: DataFrame, order: int) -> tuple[np.ndarray, int]:
+    """The whole model's counts of counts, a row per order from 2, and the number of `pairs`."""
+    entries = F.posexplode("frequencies").alias("at", "times")
+    of_shards = reports.select(entries, F.lit(0).alias("n"))
+    of_pairs = pairs.select(F.least("count", F.lit(MANY)), F.lit(1), F.lit(1))
+    frequencies, n_pairs = np.zeros((order - 1, MANY + 1)), 0
+    for at, times, n in of_shards.union(of_pairs).groupBy("at").sum("times", "n").collect():
+        frequencies.flat[at], n_pairs = times, n_pairs + n
+    return frequencies, n_pairs
+
+
+def _smooth(pairs: DataFrame, discounts: np.ndarray) -> DataFrame:
+    """Add each bigram's discounted `share` of its context, and that context's `backoff`."""
+    discount = F.lit(discounts.tolist())[F.least("count", F.lit(3)).cast("int") - 1]
+    contexts = pairs.groupBy("context").agg(
+        F.sum("count").alias("total"),
+        *(F.count_if(F.least("count", F.lit(3)) == n).alias(f"n{n}") for n in (1, 2, 3)),
+    )
+    freed = sum(F.col(f"n{n}") * each for n, each in enumerate(discounts.tolist(), 1))
+    return pairs.join(contexts, "context").select(
+        *("context", "word", "tokens", "shards"),
+        ((F.col("count") - discount) / F.col("total")).alias("share"),
+        (freed / F.col("total")).alias("backoff"),
+    )
+
+
+def _answer_shards(
+    reports: DataFrame, pairs: DataFrame, n_shards: int, n_pair_shards: int
+) -> DataFrame:
+    """Each bigram for its pair shard and the shards that need it, and a bare row per shard."""
+    n = max(n_pair_shards, 1)
+    home = n_shards + (F.col("context") % n + F.col("word") % n) % n
+    sent = pairs.withColumn("shard", F.explode(F.array_append("shards", home))).drop("shards")
+    bare = reports.where("word IS NULL").select("shard")
+    return sent.unionByName(bare, allowMissingColumns=True)
+
+
+def _build_shard(
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Broadcast,
+    counted: str,
+    folder: str,
+    discounts: np.ndarray,
+    n_shards: int,
+) -> Iterator[pa.RecordBatch]:
+    if not (received := list(batches)):
+        return
+    words, shard = _opened(vocabulary), TaskContext.get().partitionId()
+    answers = pa.Table.from_batches(received)
+    pairs = answers.select(["context", "word", "tokens", "share", "backoff"]).drop_null()
+    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
+    context, word, tokens, share, backoff = (column.to_numpy() for column in pairs.columns)
+    alone = words.unigrams(word)
+    bigrams = share + backoff * alone
+    if shard < n_shards:
+        own = Counted.from_bytes(map_file(f"{counted}/{_counts_name(shard)}"))
+        unigrams = words.unigrams(own.keys)
+        divided, tokens = words.divided(own.keys, len(own.orders) + 1), own.seen
+        trie = ngram_trie.build_trie(own, discounts, unigrams, divided, bigrams)
+    else:
+        trie = ngram_trie.build_pair_trie(context, word, backoff, bigrams / alone)
+    with publish(folder, _trie_name(shard)) as file:
+        file.write(trie)
+    yield pa.record_batch({"shard": [shard], "tokens": [tokens.sum()]})
 
 
 def _score_parcels(
@@ -194,6 +310,7 @@ def _score_parcels(
     vocabulary: Broadcast,
     folder: str,
     order: int,
+    n_shards: int,
     stored: np.ndarray,
     n_homes: int,
 ) -> Iterator[pa.RecordBatch]:
@@ -203,15 +320,12 @@ def _score_parcels(
         if trie is None and stored[shard := delivery["shard"][0].as_py()]:
             trie = Trie(map_file(f"{folder}/{_trie_name(shard)}"))
         elif trie is None:
-            nothing = np.zeros(0, np.int64)
-            trie = Trie(_encode(Grams(nothing, [nothing] * order, nothing), words, 1))
+            trie = Trie(ngram_trie.empty_trie())
         keys, columns, counts = parcels.open_parcels(delivery, order)
         numbers = trie.numbers(keys)
-        logs = trie.log_probabilities(
-            [numbers.take(column) for column in columns],
-            words.pieces(keys, columns),
-            np.log10(words.unigrams(keys)).take(columns[0]),
-        )
+        logs = trie.log_lifts([numbers.take(column) for column in columns])
+        if shard < n_shards:
+            logs += np.log10(words.unigrams(keys)).take(columns[0])
 
         # A text's tokens are also the last words of its contexts, whose counts this shard knows.
         seen = np.maximum(words.common_counts(keys), trie.times_seen(numbers))
@@ -220,7 +334,9 @@ def _score_parcels(
         tags, lengths = parcels.owners_of(delivery)
         starts, weights = starts_of(lengths), counts.astype(float)
         by_word = (values.take(columns[1]) for values in (seen == 0, is_end, base))
-        terms = (1, *by_word, np.rint(logs / MODEL_UNIT))
+        # A pair shard sees tokens that another shard has counted.
+        counted = (1, *by_word) if shard < n_shards else (0, 0, 0, 0)
+        terms = (*counted, np.rint(logs / MODEL_UNIT))
         sums = [np.add.reduceat(weights * term, starts) for term in terms]
         table = np.column_stack([*tags.flatten(), *np.array(sums).view(np.int64)])
         yield parcels.pack_sums(parcels.add_sums(table), n_homes)

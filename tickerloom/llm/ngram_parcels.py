@@ -19,7 +19,7 @@ from tickerloom.llm.sorting import count_rows, order_rows
 from tickerloom.llm.words import Words, lower_words, scramble
 
 END_HASH = np.uint64(0)
-# The context of a word seen more often is subdivided by a hash of the word before it.
+# The contexts of a word seen this often are dealt among shards by a hash of the word before it.
 PIECE_TOKENS = 1 << 18
 RARE_KEYS = 1 << 62
 # The multiplier of Fibonacci hashing in 32 bits.
@@ -61,6 +61,10 @@ class Vocabulary(NamedTuple):
         rare = (self.n_tokens - self.counts.sum()) / (self.n_distinct - len(self.counts) + 1)
         return self.add_half(np.where(keys < RARE_KEYS, self.common_counts(keys), rare))
 
+    def divided(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """Whether the contexts that end in each word come in several pieces."""
+        return (self.common_counts(keys) >= self.piece_tokens) & (order > 2)
+
     def pieces(self, keys: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
         """Which part of its last word's contexts each n-gram belongs to."""
         if len(columns) < 3:
@@ -76,12 +80,18 @@ def with_end(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def make_parcels(
-    texts: pa.Array, vocabulary: Vocabulary, order: int, n_shards: int, tags: pa.Array | None = None
+    texts: pa.Array,
+    vocabulary: Vocabulary,
+    order: int,
+    n_shards: int,
+    tags: pa.Array | None = None,
+    n_pair_shards: int = 0,
 ) -> pa.RecordBatch:
     """A parcel per shard.
 
     With `tags`, one for each text, n-grams are counted per text. A parcel then lists them text by
-    text, with the `tags` of those texts and the number of n-grams of each as `owners`.
+    text, with the `tags` of those texts and the number of n-grams of each as `owners`. With
+    `n_pair_shards`, each bigram that starts with a divided word goes to its pair shard as well.
     """
     words = lower_words(texts)
     hashes, tokens = with_end(words)
@@ -92,6 +102,14 @@ def make_parcels(
     homes = (scramble(keys) % n_shards).astype(np.int32)
     shards = (homes.take(columns[1]) + vocabulary.pieces(keys, columns)) % n_shards
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.lengths + 1)
+    if n_pair_shards:
+        again = np.flatnonzero(vocabulary.divided(keys, order).take(columns[1]))
+        pairs = [columns[0][again], columns[1][again]]
+        pair_shards = n_shards + sum(keys[word] % n_pair_shards for word in pairs) % n_pair_shards
+        pairs += [np.full_like(pairs[0], end)] * (order - 2)
+        columns = [np.append(*both) for both in zip(columns, pairs)]
+        shards = np.append(shards, pair_shards.astype(np.int32))
+        owners = np.append(owners, owners[again])
     (shards, owner, *columns), counts = _merge_repeats(
         shards, columns[1] if tags is None else owners, columns
     )

@@ -3,19 +3,26 @@
 Contexts form a trie from their last word backwards, and each has a range of successors. A level
 holds two monotone sequences: the pointers from parents to their ranges, and the labels, counted on
 from the end of the range before. A successor's label is its rank among the successors of the next
-shorter context, which is far smaller than a word's number. Log probabilities take one byte each.
+shorter context, which is far smaller than a word's number. Logarithms take one byte each.
+
+An n-gram's value is its lift: its probability over that of its word alone. If the last word of its
+context is divided among shards, the lift is over its bigram, whose own lift another trie holds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 from tickerloom.llm import elias_fano
 from tickerloom.llm.sorting import number_rows
 
 QUANTISATION_STEPS = 256
 LABEL_MASK = 0xFFFFFFFF
+# The formula for the discounts needs the frequencies of the counts below this one.
+MANY = 5
 # The discounts for counts of 1, 2 and more, where a level is too small to estimate its own.
 DEFAULT_DISCOUNTS = (0.75, 1.25, 1.75)
 
@@ -37,40 +44,126 @@ class _Order(NamedTuple):
     counts: np.ndarray
 
 
-def build_trie(
-    grams: Grams, pieces: np.ndarray, unigrams: np.ndarray, min_count: int
-) -> np.ndarray:
-    """Smooth by interpolated modified Kneser-Ney (Chen and Goodman, 1998) and encode the result.
+class _Kept(NamedTuple):
+    """The contexts and n-grams of one length that are stored. `totals` count the others too."""
 
-    `pieces` subdivides each row's one-word context, and `unigrams` has each key's probability.
-    N-grams of three or more words seen under `min_count` times pass their mass to the backoff.
+    contexts: np.ndarray
+    totals: np.ndarray
+    context: np.ndarray
+    shorter: np.ndarray
+    counts: np.ndarray
+
+
+class Counted(NamedTuple):
+    """A shard before smoothing, which has to wait for the counts of all other shards."""
+
+    keys: np.ndarray
+    seen: np.ndarray
+    orders: list[_Kept]
+
+    def to_bytes(self) -> bytes:
+        arrays = [self.keys, self.seen, *(array for order in self.orders for array in order)]
+        joined = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int64)
+        return zstandard.compress(joined.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+    @staticmethod
+    def from_bytes(content) -> "Counted":
+        planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1)
+        keys, seen, *rest = _sections(planes.T.copy().view(np.int64).ravel())
+        return Counted(keys, seen, [_Kept(*part) for part in batched(rest, len(_Kept._fields))])
+
+
+def count_shard(
+    grams: Grams, divided: np.ndarray, min_count: int
+) -> tuple[Counted, np.ndarray, dict[str, np.ndarray]]:
+    """The shard's counts, its counts of counts by order, and its part of the divided bigrams.
+
+    `divided` tells the keys whose contexts lie in several shards. Their bigrams are left out of the
+    counts of counts, and are `needed` here only below a longer n-gram. N-grams of three or more
+    words seen under `min_count` times pass their mass to the backoff.
     """
-    orders = list(_count_orders(grams, pieces))
-    seen = np.bincount(grams.columns[1], grams.counts, len(grams.keys)).astype(np.int64)
-    sections = [elias_fano.encode(grams.keys), elias_fano.encode(np.append(0, np.cumsum(seen)))]
-    probability, rank = unigrams, np.arange(len(grams.keys))
-    parent_kept = np.ones(len(grams.keys), bool)
+    orders, stored, frequencies = list(_count_orders(grams)), [], []
+    parent_number = shorter_number = np.arange(len(grams.keys))
     for order, longer in zip(orders, [*orders[1:], None]):
         counts = np.bincount(longer.shorter) if longer else order.counts
-        kept = order.counts >= (1 if order is orders[0] else min_count)
         context = order.grams >> 32
-        discounted = kept * (counts - _discounts(counts)[np.minimum(counts, 3) - 1])
-        discounted /= np.bincount(context, counts)[context]
-        backoff = 1.0 - np.bincount(context, discounted)
-        probability = discounted + backoff[context] * probability[order.shorter]
+        kept, complete = order.counts >= min_count, counts
+        if order is orders[0]:
+            before = (order.contexts >> 32)[context]
+            partial = divided[before]
+            kept, complete = ~partial, counts[~partial]
+            if longer:
+                kept[longer.shorter[longer.counts >= min_count]] = True
+            pairs = {
+                "context": grams.keys[before[partial]],
+                "word": grams.keys[order.shorter[partial]],
+                "count": counts[partial],
+                "tokens": order.counts[partial],
+                "needed": kept[partial],
+            }
+        frequencies.append(np.bincount(np.minimum(complete, MANY), minlength=MANY + 1))
 
         context_kept = np.bincount(context, kept) > 0
-        contexts = order.contexts[context_kept]
-        sections += _encode_level(parent_kept, contexts >> 32, contexts & LABEL_MASK)
-        sections += _quantise(backoff[context_kept])
-        sections += _encode_level(context_kept, context[kept], rank[order.shorter[kept]])
-        sections += _quantise(probability[kept])
-
-        before = np.cumsum(kept) - kept
-        rank = before - before[np.flatnonzero(np.diff(context, prepend=-1))][context]
-        parent_kept = context_kept
-    sizes = np.array([len(sections), *map(len, sections)], np.uint64)
-    return np.concatenate([sizes, *sections])
+        contexts, context_number = order.contexts[context_kept], np.cumsum(context_kept) - 1
+        stored.append(
+            _Kept(
+                parent_number[contexts >> 32] << 32 | contexts & LABEL_MASK,
+                np.bincount(context, counts)[context_kept].astype(np.int64),
+                context_number[context[kept]],
+                shorter_number[order.shorter[kept]],
+                counts[kept],
+            )
+        )
+        parent_number, shorter_number = context_number, np.cumsum(kept) - 1
+    seen = np.bincount(grams.columns[1], grams.counts, len(grams.keys)).astype(np.int64)
+    return Counted(grams.keys, seen, stored), np.array(frequencies), pairs
+
+
+def estimate_discounts(frequencies: np.ndarray) -> np.ndarray:
+    """Per order, the discounts for counts of 1, 2 and more, from its counts of counts."""
+    return np.array([_discounts(np.arange(MANY + 1), times) for times in frequencies])
+
+
+def build_trie(
+    shard: Counted,
+    discounts: np.ndarray,
+    unigrams: np.ndarray,
+    divided: np.ndarray,
+    bigrams: np.ndarray,
+) -> np.ndarray:
+    """Smooth by interpolated modified Kneser-Ney (Chen and Goodman, 1998) and encode the result.
+
+    `unigrams` has each key's probability, and `bigrams` those of the needed bigrams of the
+    `divided` keys, sorted by context and word.
+    """
+    probability, baseline, levels = unigrams, unigrams, []
+    for order, discount in zip(shard.orders, discounts):
+        contexts, totals, context, shorter, counts = order
+        discounted = (counts - discount[np.minimum(counts, 3) - 1]) / totals[context]
+        backoff = 1.0 - np.bincount(context, discounted)
+        probability = discounted + backoff[context] * probability[shorter]
+        baseline = baseline[shorter]
+        if order is shard.orders[0]:
+            elsewhere = divided[contexts >> 32]
+            backoff[elsewhere] = 1.0
+            probability[elsewhere[context]] = baseline[elsewhere[context]] = bigrams
+        levels.append((contexts, backoff, context, shorter, probability / baseline))
+    return _encode_trie(shard.keys, shard.seen, levels)
+
+
+def build_pair_trie(
+    before: np.ndarray, words: np.ndarray, backoffs: np.ndarray, lifts: np.ndarray
+) -> np.ndarray:
+    """Encode rows of smoothed bigrams, sorted by the keys of their two words."""
+    keys, numbers = np.unique(np.append(before, words), return_inverse=True)
+    before, words = np.split(numbers, 2)
+    parents, first, context = np.unique(before, return_index=True, return_inverse=True)
+    level = (parents << 32, backoffs[first], context, words, lifts)
+    return _encode_trie(keys, np.zeros_like(keys), [level])
+
+
+def empty_trie() -> np.ndarray:
+    return _encode_trie(*np.zeros((2, 0), np.int64), [])
 
 
 class Trie:
@@ -80,9 +173,7 @@ class Trie:
     """
 
     def __init__(self, content):
-        words = np.frombuffer(content, np.uint64)
-        sizes, body = np.split(words[1:], [int(words[0])])
-        sections = np.split(body, np.cumsum(sizes[:-1].astype(np.int64)))
+        sections = _sections(np.frombuffer(content, np.uint64))
         keys, self._seen = map(elias_fano.Sequence, sections[:2])
         self._keys = keys[np.arange(len(keys))]
         levels = [_Level(*sections[n : n + 4]) for n in range(2, len(sections), 4)]
@@ -100,13 +191,11 @@ class Trie:
         counts[known] = self._seen[numbers[known] + 1] - self._seen[numbers[known]]
         return counts
 
-    def log_probabilities(
-        self, columns: list[np.ndarray], pieces: np.ndarray, unigram_logs: np.ndarray
-    ) -> np.ndarray:
+    def log_lifts(self, columns: list[np.ndarray]) -> np.ndarray:
         """Per row of word numbers, the longest stored n-gram's value plus the backoffs above it."""
-        logs, rows = unigram_logs.copy(), np.arange(len(pieces))
         rank, context = columns[:2]
-        for (contexts, successors), labels in zip(self._orders, [pieces, *columns[2:]]):
+        logs, rows, no_label = np.zeros(len(rank)), np.arange(len(rank)), np.zeros_like(rank)
+        for (contexts, successors), labels in zip(self._orders, [no_label, *columns[2:]]):
             context, _ = contexts.find(context, labels[rows])
             going_on = np.flatnonzero(context >= 0)
             rows, rank, context = (values[going_on] for values in (rows, rank, context))
@@ -146,10 +235,10 @@ class _Level:
         return nodes[answers], ranks[answers]
 
 
-def _count_orders(grams: Grams, pieces: np.ndarray) -> Iterator[_Order]:
+def _count_orders(grams: Grams) -> Iterator[_Order]:
     word, context = grams.columns[:2]
     shorter = word
-    for labels in [pieces, *grams.columns[2:]]:
+    for labels in [np.zeros_like(word), *grams.columns[2:]]:
         contexts, context = _number_pairs(context, labels)
         distinct, gram = _number_pairs(context, word)
         suffixes = np.empty(len(distinct), np.int32)
@@ -162,8 +251,8 @@ def _number_pairs(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
     return parents[rows].astype(np.int64) << 32 | labels[rows], numbers
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    frequency = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+def _discounts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+    frequency = np.bincount(np.minimum(counts, MANY), times, MANY + 1)[1:MANY]
     if frequency.all():
         scale, count = frequency[0] / (frequency[0] + 2 * frequency[1]), np.arange(1, 4)
         discounts = count - (count + 1) * scale * frequency[1:] / frequency[:-1]
@@ -171,19 +260,41 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
-def _encode_level(
-    parent_kept: np.ndarray, parents: np.ndarray, labels: np.ndarray
-) -> list[np.ndarray]:
-    pointers = np.append(0, np.cumsum(np.bincount(parents, None, len(parent_kept))[parent_kept]))
+def _encode_trie(keys: np.ndarray, seen: np.ndarray, levels: Iterable[tuple]) -> np.ndarray:
+    sections = [elias_fano.encode(keys), elias_fano.encode(np.append(0, np.cumsum(seen)))]
+    rank, n_parents = np.arange(len(keys)), len(keys)
+    for contexts, backoff, context, shorter, lifts in levels:
+        sections += _encode_level(n_parents, contexts >> 32, contexts & LABEL_MASK)
+        sections += _quantise(backoff)
+        sections += _encode_level(len(contexts), context, rank[shorter])
+        sections += _quantise(lifts)
+        rank = np.arange(len(context)) - np.flatnonzero(np.diff(context, prepend=-1))[context]
+        n_parents = len(contexts)
+    sizes = np.array([len(sections), *map(len, sections)], np.uint64)
+    return np.concatenate([sizes, *sections])
+
+
+def _sections(words: np.ndarray) -> list[np.ndarray]:
+    sizes, body = np.split(words[1:], [int(words[0])])
+    return np.split(body, np.cumsum(sizes[:-1].astype(np.int64)))
+
+
+def _encode_level(n_parents: int, parents: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    pointers = np.append(0, np.cumsum(np.bincount(parents, None, n_parents)))
     opens_range = np.diff(parents, prepend=-1) != 0
     steps = np.where(opens_range, labels + 1, np.diff(labels, prepend=0))
     return [elias_fano.encode(pointers), elias_fano.encode(np.append(0, np.cumsum(steps)))]
 
 
-def _quantise(probabilities: np.ndarray) -> list[np.ndarray]:
-    """A codebook with the mean logarithm in each of equally wide bins, and each value's bin."""
-    logs = np.log10(probabilities)
-    codes = (logs * ((QUANTISATION_STEPS - 1) / logs.min(initial=-1.0))).astype(np.uint8)
+def _quantise(factors: np.ndarray) -> list[np.ndarray]:
+    """A codebook with the mean logarithm in each of equally wide bins, and each value's bin.
+
+    The first bin is for factors of exactly 1, which must not change a score.
+    """
+    logs = np.log10(factors)
+    above = logs - logs.min(initial=0.0)
+    bins = (above * ((QUANTISATION_STEPS - 2) / above.max(initial=1.0))).astype(np.uint8)
+    codes = (bins + 1) * (logs != 0)
     members = np.bincount(codes, minlength=QUANTISATION_STEPS)
     codebook = np.bincount(codes, logs, QUANTISATION_STEPS) / np.maximum(members, 1)
     return [codebook.view(np.uint64), np.pad(codes, (0, -len(codes) % 8)).view(np.uint64)]
