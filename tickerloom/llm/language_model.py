@@ -26,15 +26,16 @@ from tickerloom.functions.columns import constant
 from tickerloom.llm import ngram_parcels as parcels
 from tickerloom.llm import ngram_trie
 from tickerloom.llm.frames import ids_and_texts, repeated, shuffle_partitions, text_or_empty
-from tickerloom.llm.ngram_parcels import PIECE_TOKENS, Vocabulary
+from tickerloom.llm.ngram_parcels import PIECE_TOKENS, RARE_KEYS, Vocabulary
 from tickerloom.llm.ngram_trie import MANY, Counted, Trie
-from tickerloom.llm.task_files import claim_folder, map_file, publish
+from tickerloom.llm.task_files import claim_folder, map_file, publish, scratch_folder
 from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced, starts_of
 from tickerloom.runtime import spread, write_once
 from tickerloom.sources.folders import full_uri
 
 SHARD_TOKENS = 3 << 19
 # Words with this share of the tokens are common, so that at most 2**21 go to every task.
+# The counts of the others are joined to the shards that ask for them.
 COMMON_SHARE = 2.0**-21
 GRAMS_AT_ONCE = 1 << 20
 # Logarithms are added as whole multiples of these, so that the order of adding doesn't matter.
@@ -45,7 +46,7 @@ TAG = "struct<id: bigint, checksum: bigint>"
 SUMS = ("n_tokens", "n_unknown", "copies", "base_units", "model_units")
 TOTALS = pa.schema({"id": pa.int64(), "checksum": pa.int64()} | dict.fromkeys(SUMS, pa.float64()))
 
-# What shards tell each other. A row has either the counts of counts of all orders or a bigram.
+# A row of a shard's report has its counts of counts, a bigram, or a word whose count it asks for.
 REPORTS = pa.schema(
     dict.fromkeys(("shard", "context", "word", "count", "tokens"), pa.int64())
     | {"needed": pa.bool_(), "frequencies": pa.list_(pa.int64())}
@@ -74,7 +75,7 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
     spark = docs.sparkSession
     texts = spread(docs).select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(_count_words, "hash bigint, count bigint")
-    write_once(counts.groupBy("hash").agg(F.sum("count").alias("count")), f"{folder}/words")
+    words = _stored(counts.groupBy("hash").agg(F.sum("count").alias("count")), f"{folder}/words")
     vocabulary = _read_vocabulary(spark, folder, settings)
     n_shards = max(ceil(_opened(vocabulary).n_tokens / settings.shard_tokens), 1)
 
@@ -82,31 +83,33 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
         for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
             yield parcels.make_parcels(batch["text"], _opened(vocabulary), settings.order, n_shards)
 
-    counted, tries = (claim_folder(spark, f"{folder}/{name}") for name in ("counted", "tries"))
-    count = partial(_count_shard, vocabulary=vocabulary, folder=counted, settings=settings)
+    tries = claim_folder(spark, f"{folder}/tries")
     packed = texts.mapInArrow(pack, f"shard int, {parcels.parcel_columns(settings.order)}")
-    dealt = packed.repartitionById(n_shards, "shard")
-    reports = _stored(dealt.mapInArrow(count, from_arrow_schema(REPORTS)), f"{folder}/reports")
-    pairs = _stored(_add_pairs(reports), f"{folder}/pairs")
-    frequencies, n_pairs = _count_counts(reports, pairs, settings.order)
-    discounts = ngram_trie.estimate_discounts(frequencies)
-    n_pair_shards = ceil(n_pairs / settings.piece_tokens)
-
-    answers = _answer_shards(reports, _smooth(pairs, discounts[0]), n_shards, n_pair_shards)
-    build = partial(
-        _build_shard,
-        vocabulary=vocabulary,
-        counted=counted,
-        folder=tries,
-        discounts=discounts,
-        n_shards=n_shards,
-    )
-    dealt = answers.repartitionById(n_shards + n_pair_shards, F.col("shard").cast("int"))
-    built = dealt.mapInArrow(build, "shard long, tokens long")
-    manifest = built.agg(F.collect_list(F.struct("shard", "tokens")).alias("shards"))
-    manifest = manifest.withColumn("n_pair_shards", F.lit(n_pair_shards))
-    described = F.struct(*(F.lit(value).alias(name) for name, value in vars(settings).items()))
-    write_once(manifest.withColumn("settings", described), f"{folder}/manifest")
+    with scratch_folder(spark, folder) as scratch:
+        count = partial(_count_shard, vocabulary=vocabulary, folder=scratch, settings=settings)
+        dealt = packed.repartitionById(n_shards, "shard")
+        reports = _stored(dealt.mapInArrow(count, from_arrow_schema(REPORTS)), f"{scratch}/reports")
+        pairs = _stored(_add_pairs(reports), f"{scratch}/pairs")
+        frequencies, n_pairs = _count_counts(reports, pairs, settings.order)
+        discounts = ngram_trie.estimate_discounts(frequencies)
+        n_pair_shards = ceil(n_pairs / settings.piece_tokens)
+
+        answers = _answer_shards(reports, _smooth(pairs, discounts[0]), n_shards, n_pair_shards)
+        answers = _with_rare_counts(answers, words)
+        build = partial(
+            _build_shard,
+            vocabulary=vocabulary,
+            counted=scratch,
+            folder=tries,
+            discounts=discounts,
+            n_shards=n_shards,
+        )
+        dealt = answers.repartitionById(n_shards + n_pair_shards, F.col("shard").cast("int"))
+        built = dealt.mapInArrow(build, "shard long, tokens long")
+        manifest = built.agg(F.collect_list(F.struct("shard", "tokens")).alias("shards"))
+        manifest = manifest.withColumn("n_pair_shards", F.lit(n_pair_shards))
+        described = F.struct(*(F.lit(value).alias(name) for name, value in vars(settings).items()))
+        write_once(manifest.withColumn("settings", described), f"{folder}/manifest")
     return LanguageModel(spark, folder, vocabulary)
 
 
@@ -157,12 +160,13 @@ class LanguageModel:
         at_home = returned.repartitionById(n_homes, "home")
         added = at_home.mapInArrow(_add_returned, from_arrow_schema(TOTALS))
         sums = added.groupBy("id", "checksum").agg(*(F.sum(name).alias(name) for name in SUMS))
+        base_score = F.expr("base_units / copies") * BASE_UNIT
         return sums.select(
             F.when(F.col("checksum") % 2 == 0, F.col("id")).alias("doc_id"),
             F.expr("bigint(n_tokens / copies)").alias("n_tokens"),
             F.expr("bigint((n_tokens - n_unknown) / copies)").alias("n_known"),
-            (F.expr("base_units / copies") * BASE_UNIT).alias("base_score"),
-            (F.expr("model_units / copies") * MODEL_UNIT).alias("score"),
+            base_score.alias("base_score"),
+            (base_score + F.expr("model_units / copies") * MODEL_UNIT).alias("score"),
             F.col("copies").cast("long"),
         ).transform(repeated, "copies")
 
@@ -223,6 +227,7 @@ def _count_shard(
             file.write(counted.to_bytes())
         yield _report(shard, frequencies=[frequencies.ravel()])
         yield _report(shard, **pairs)
+        yield _report(shard, word=grams.keys[grams.keys >= RARE_KEYS])
 
 
 def _report(shard: int, **columns) -> pa.RecordBatch:
@@ -268,12 +273,23 @@ def _smooth(pairs: DataFrame, discounts: np.ndarray) -> DataFrame:
 def _answer_shards(
     reports: DataFrame, pairs: DataFrame, n_shards: int, n_pair_shards: int
 ) -> DataFrame:
-    """Each bigram for its pair shard and the shards that need it, and a bare row per shard."""
+    """Each bigram for its pair shard and the shards that need it; other rows go back."""
     n = max(n_pair_shards, 1)
     home = n_shards + (F.col("context") % n + F.col("word") % n) % n
     sent = pairs.withColumn("shard", F.explode(F.array_append("shards", home))).drop("shards")
-    bare = reports.where("word IS NULL").select("shard")
-    return sent.unionByName(bare, allowMissingColumns=True)
+    others = reports.where("context IS NULL").select("shard", "word")
+    return sent.unionByName(others, allowMissingColumns=True)
+
+
+def _with_rare_counts(answers: DataFrame, words: DataFrame) -> DataFrame:
+    """Add how often each rare `word` was `seen`. Common words would skew the join and skip it."""
+    key = F.shiftrightunsigned("hash", 2).bitwiseOR(RARE_KEYS).alias("word")
+    recurring = words.where("count > 1").groupBy(key).agg(F.sum("count").alias("seen"))
+    is_rare = F.coalesce("word", F.lit(0)) >= RARE_KEYS
+    rare = answers.where(is_rare).join(recurring, "word", "left")
+    # Most rare words were seen once, which a shard can tell from getting no answer.
+    rare = rare.where("seen IS NOT NULL OR context IS NOT NULL")
+    return rare.unionByName(answers.where(~is_rare), allowMissingColumns=True).fillna(1, "seen")
 
 
 def _build_shard(
@@ -288,14 +304,16 @@ def _build_shard(
         return
     words, shard = _opened(vocabulary), TaskContext.get().partitionId()
     answers = pa.Table.from_batches(received)
-    pairs = answers.select(["context", "word", "tokens", "share", "backoff"]).drop_null()
+    pairs = answers.select(["context", "word", "tokens", "share", "backoff", "seen"]).drop_null()
     pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
-    context, word, tokens, share, backoff = (column.to_numpy() for column in pairs.columns)
-    alone = words.unigrams(word)
+    context, word, tokens, share, backoff, seen = (column.to_numpy() for column in pairs.columns)
+    alone = words.unigrams(word, seen)
     bigrams = share + backoff * alone
     if shard < n_shards:
         own = Counted.from_bytes(map_file(f"{counted}/{_counts_name(shard)}"))
-        unigrams = words.unigrams(own.keys)
+        asked, rare_counts = answers.select(["word", "seen"]).drop_null(), np.ones_like(own.keys)
+        rare_counts[np.searchsorted(own.keys, asked["word"].to_numpy())] = asked["seen"].to_numpy()
+        unigrams = words.unigrams(own.keys, rare_counts)
         divided, tokens = words.divided(own.keys, len(own.orders) + 1), own.seen
         trie = ngram_trie.build_trie(own, discounts, unigrams, divided, bigrams)
     else:
@@ -324,8 +342,6 @@ def _score_parcels(
         keys, columns, counts = parcels.open_parcels(delivery, order)
         numbers = trie.numbers(keys)
         logs = trie.log_lifts([numbers.take(column) for column in columns])
-        if shard < n_shards:
-            logs += np.log10(words.unigrams(keys)).take(columns[0])
 
         # A text's tokens are also the last words of its contexts, whose counts this shard knows.
         seen = np.maximum(words.common_counts(keys), trie.times_seen(numbers))

@@ -56,10 +56,9 @@ class Vocabulary(NamedTuple):
     def add_half(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
-    def unigrams(self, keys: np.ndarray) -> np.ndarray:
-        """The lowest order: add-half, with one value for all rare words and the unknown word."""
-        rare = (self.n_tokens - self.counts.sum()) / (self.n_distinct - len(self.counts) + 1)
-        return self.add_half(np.where(keys < RARE_KEYS, self.common_counts(keys), rare))
+    def unigrams(self, keys: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
+        """The lowest order. `rare_counts` has the count of each word that isn't common."""
+        return self.add_half(np.where(keys < RARE_KEYS, self.common_counts(keys), rare_counts))
 
     def divided(self, keys: np.ndarray, order: int) -> np.ndarray:
         """Whether the contexts that end in each word come in several pieces."""

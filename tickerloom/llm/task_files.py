@@ -25,6 +25,17 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     return folders.full_uri(spark, folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The URI of a new, uniquely named folder in `parent`. Only that one is removed afterwards."""
+    folder = claim_folder(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system, path = _locate(folder)
+        system.delete_dir(path)
+
+
 @contextmanager
 def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under `name` only once it is complete.
