@@ -5,6 +5,7 @@ import pytest
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import final_plan, rows
 from tickerloom.llm import queries
+from tickerloom.llm.licence_texts import NOTICES
 from tickerloom.llm.licences import UNKNOWN, scan_licences, train_licence_model
 
 # Statements made up for the test, none worded like a training example. They license nothing.
@@ -55,6 +56,20 @@ def test_each_paragraph_of_a_long_text_is_judged(spark, model):
     assert findings == [(0, "proprietary", 1.0, True), (1, "ISC", 1.0, True)]
 
 
+def test_a_paragraph_gives_every_licence_that_it_states(spark, model):
+    # Statements made up for the test. They license nothing.
+    stated = {
+        "Licensed under the MIT License or the Apache License.": ["Apache", "MIT"],
+        f"ISC License. {prose(2)} GNU GPL. All rights reserved.": ["GPL", "ISC", "proprietary"],
+        "Text under CC BY 4.0, photos under CC BY-SA 4.0.": ["CC-BY", "CC-BY-SA"],
+        "Either CC BY-SA or CC BY-NC-ND.": ["CC-BY-NC", "CC-BY-SA"],
+        NOTICES["LGPL"][0]: ["LGPL"],
+        f"{NOTICES['GPL'][0]}. {NOTICES['LGPL'][0]}.": ["GPL", "LGPL"],
+    }
+    scanned = scan_licences(documents(spark, stated), model).select("doc_id", "families")
+    assert [families for _, families in rows(scanned)] == list(stated.values())
+
+
 def test_a_prediction_that_no_template_confirms_stays_unknown(spark, model):
     docs = documents(spark, ["Redistribution and use in source and binary forms are permitted."])
     (found,) = scan_licences(docs, model).collect()

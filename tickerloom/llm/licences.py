@@ -1,8 +1,9 @@
 """Finding licence statements with a trained paragraph classifier, in built-in expressions only.
 
 A multinomial logistic regression on the presence of words and word pairs assigns each paragraph to
-a licence family or to `unknown`. A prediction is confirmed if the paragraph holds nearly all word
-pairs of one of that family's templates. Scanning happens within each row and shuffles nothing.
+a licence family or to `unknown`. One that is likelier a licence than not is compared with every
+family, and each is confirmed if the paragraph holds nearly all word pairs of one of its templates.
+Scanning happens within each row and shuffles nothing.
 """
 
 import re
@@ -58,10 +59,38 @@ class LicenceModel(NamedTuple):
             ),
         )
 
-    def resemblance(self, grams: Column, family: Column) -> Column:
-        """The greatest share of the word pairs of one of the family's templates in `grams`."""
-        templates = constant(self.templates, "map<string, array<array<string>>>")
-        return _best_overlap(grams, templates[family])
+    def matches(self, paragraph: Column, grams: Column) -> Column:
+        """Per template, the `share` of its word pairs in `grams`, and how many `times` they occur.
+
+        Its `rivals` list, for each other family, the templates that the same words could match.
+        """
+        listed = [(family, own) for family, each in self.templates.items() for own in each]
+        records = [
+            {"family": family, "pairs": own, "rivals": _rivals(family, own, listed)}
+            for family, own in listed
+        ]
+        fields = "family: string, pairs: array<string>, rivals: array<array<int>>"
+        templates = constant(records, f"array<struct<{fields}>>")
+
+        def with_repeats(words: Column) -> Column:
+            both = F.concat(words, _neighbours(words))
+            return F.filter(both, lambda gram: gram.isin(self.vocabulary))
+
+        def match(template: Column, uses: Column) -> Column:
+            found = F.array_intersect(template["pairs"], grams)
+            times = F.transform(found, lambda pair: F.size(F.filter(uses, lambda use: use == pair)))
+            return F.struct(
+                template["family"].alias("family"),
+                template["rivals"].alias("rivals"),
+                (F.size(found) / F.size(template["pairs"])).alias("share"),
+                F.size(template["pairs"]).alias("length"),
+                F.array_min(times).alias("times"),
+            )
+
+        return bind(
+            bind(_words(paragraph), with_repeats),
+            lambda uses: F.transform(templates, lambda template: match(template, uses)),
+        )
 
 
 def train_licence_model(
@@ -109,11 +138,13 @@ def train_licence_model(
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Per row: `doc_id`, its `licence` and that one's `probability`, `families` and `findings`.
 
-    `findings` lists each paragraph that is likelier a licence than not: its number from 0, its
-    `text`, the `family`, the `probability`, the `resemblance` to a template and whether that makes
-    it `confirmed`. `families` are the confirmed ones. `licence` is the likeliest of them, the later
-    name on a tie, or `unknown` with a null probability, as for null and empty texts. Texts are
-    read whole, each row alone, even with a null or repeated id. No rows give no rows.
+    `findings` has an entry for each family that a paragraph states, if the paragraph is likelier a
+    licence than not: its number from 0, its `text`, the `family`, the `probability`, which the
+    families of a paragraph share, the `resemblance` to a template and whether that makes it
+    `confirmed`. The likeliest family is listed unconfirmed too. A name that occurs only within a
+    more specific one doesn't count. `families` are the confirmed ones. `licence` is the likeliest
+    of them, the later name on a tie, or `unknown` with a null probability, as for null and empty
+    texts. Texts are read whole, each row alone, even with a null or repeated id. No rows give none.
     """
     judged = F.transform(
         F.split(text_or_empty(), PARAGRAPH_BREAK),
@@ -121,11 +152,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
             model.features(paragraph),
             lambda grams: bind(
                 _softmax(model.logits(grams)),
-                lambda odds: F.when(odds[0] < 0.5, _finding(model, number, paragraph, grams, odds)),
+                lambda odds: F.when(odds[0] < 0.5, _judge(model, number, paragraph, grams, odds)),
             ),
         ),
     )
-    found = spread(docs).select("doc_id", F.array_compact(judged).alias("findings"))
+    found = spread(docs).select("doc_id", F.flatten(F.array_compact(judged)).alias("findings"))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
     best = F.array_max(F.arrays_zip(confirmed["probability"], confirmed["family"]))
     best = best.cast("struct<probability: double, family: string>")
@@ -138,21 +169,57 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
-def _finding(
+def _judge(
     model: LicenceModel, number: Column, paragraph: Column, grams: Column, odds: Column
 ) -> Column:
+    """The findings of one paragraph."""
+    families = constant(model.classes[1:], "array<string>")
     of_families = F.slice(odds, 2, len(model.classes))
-    probability = F.array_max(of_families)
-    family = constant(model.classes, "array<string>")[F.array_position(of_families, probability)]
-    resemblance = model.resemblance(grams, family)
-    return F.struct(
-        number.alias("paragraph"),
-        paragraph.alias("text"),
-        family.alias("family"),
-        probability.alias("probability"),
-        resemblance.alias("resemblance"),
-        (resemblance >= CONFIRMING_SHARE).alias("confirmed"),
+    likeliest = F.array_position(of_families, F.array_max(of_families)) - 1
+
+    def finding(family: Column, n: Column, matches: Column) -> Column:
+        own = F.filter(matches, lambda match: match["family"] == family)
+        resemblance = F.array_max(own["share"])
+        confirmed = resemblance >= CONFIRMING_SHARE
+        stated = F.exists(own, lambda match: _stands_alone(match, matches))
+        entry = F.struct(
+            number.alias("paragraph"),
+            paragraph.alias("text"),
+            family.alias("family"),
+            odds[n + 1].alias("probability"),
+            resemblance.alias("resemblance"),
+            confirmed.alias("confirmed"),
+        )
+        return F.when(stated | (n == likeliest) & ~confirmed, entry)
+
+    def findings(matches: Column) -> Column:
+        return F.array_compact(F.transform(families, lambda family, n: finding(family, n, matches)))
+
+    return bind(model.matches(paragraph, grams), findings)
+
+
+def _stands_alone(match: Column, matches: Column) -> Column:
+    """Whether a template is confirmed, and occurs more often than closer rivals account for."""
+
+    def fit(of: Column) -> Column:
+        return F.array(of["share"], of["length"])
+
+    def claimed(n: Column) -> Column:
+        return F.when(fit(matches[n]) > fit(match), matches[n]["times"]).otherwise(0)
+
+    explained = F.aggregate(
+        match["rivals"], F.lit(0), lambda total, at: total + F.array_max(F.transform(at, claimed))
     )
+    return (match["share"] >= CONFIRMING_SHARE) & (match["times"] > explained)
+
+
+def _rivals(family: str, pairs: list[str], listed: list[tuple[str, list[str]]]) -> list[list[int]]:
+    """By family, the places of the others' templates whose wording would confirm this one."""
+    places: dict[str, list[int]] = {}
+    for n, (other, theirs) in enumerate(listed):
+        if other != family and len({*pairs} & {*theirs}) / len(pairs) >= CONFIRMING_SHARE:
+            places.setdefault(other, []).append(n)
+    return list(places.values())
 
 
 def _examples(
@@ -222,13 +289,17 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), WORD_BREAK)
 
 
+def _neighbours(words: Column) -> Column:
+    return F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
+
+
 def _known_grams(words: Column, vocabulary: list[str]) -> Column:
     """The distinct words and pairs of neighbouring words that are in the vocabulary."""
     singles = [gram for gram in vocabulary if " " not in gram]
     pairs = [gram for gram in vocabulary if " " in gram]
 
     def with_pairs(known: Column) -> Column:
-        joined = F.transform(known, lambda word, n: F.concat(word, F.lit(" "), F.get(known, n + 1)))
+        joined = _neighbours(known)
         return F.array_union(F.array_compact(known), F.filter(joined, lambda p: p.isin(pairs)))
 
     return bind(F.transform(words, lambda word: F.when(word.isin(singles), word)), with_pairs)
