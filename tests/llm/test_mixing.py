@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_ROWS, words_of
 from tests.support import frame, rows
-from tickerloom.llm import queries
+from tickerloom.llm import mixing, queries
 from tickerloom.llm.mixing import OTHER, Recipe, mix, plan_mix, rake
 
 TARGETS = {
@@ -62,6 +62,25 @@ def test_targets_that_contradict_each_other_are_reported(spark, caplog):
     assert "can't meet" in caplog.text
 
 
+def test_each_of_many_small_sources_has_its_own_target(spark):
+    records = [(0, "x " * 2500, "en", "large"), *((n, "x", "en", f"s{n}") for n in range(1, 5001))]
+    plan = plan_mix(frame(spark, DOCUMENTS, records), Recipe({"source": None}))
+    rates = [rate for _, rate in rows(plan.select("doc_id", "rate"))]
+    assert rates == pytest.approx([2500**-0.3] + [1.0] * 5000)
+
+
+def test_a_table_too_large_for_memory_gets_the_same_rates(spark, monkeypatch):
+    sizes = {("en", "web"): 400, ("de", "web"): 200, ("en", None): 41, ("de", None): 20}
+    sizes["fr", "web"] = 50
+    records = [(n, "x " * size, *cell) for n, (cell, size) in enumerate(sizes.items())]
+    docs = frame(spark, DOCUMENTS, records)
+    recipe = Recipe({"source": None, "lang": TARGETS["lang"]})
+    in_memory = rows(plan_mix(docs, recipe).select("doc_id", "rate"))
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    distributed = rows(plan_mix(docs, recipe).select("doc_id", "rate"))
+    assert dict(distributed) == pytest.approx(dict(in_memory), abs=1e-10)
+
+
 def test_the_query_evens_out_every_dimension(spark, medium_dir):
     plan = queries.source_mix(spark, medium_dir)
     assert plan.count() == queries.read(spark, medium_dir, "documents").count()

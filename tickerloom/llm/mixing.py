@@ -27,12 +27,13 @@ TOPIC = "topic"
 OTHER = "(other)"
 BALANCED: Targets = {"source": None, "lang": None, TOPIC: None}
 
-# Derived targets name the values with at least this share of the tokens and rake the rest as one.
-MIN_SHARE = 0.001
+# A table of more cells than this is raked by Spark rather than in memory, with the same result.
+LOCAL_CELLS = 1 << 19
 N_TOPICS = 8
 TOPIC_WORD_BYTES = 6
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-9
+UNMET_TARGETS = "the corpus can't meet all targets at once; a share is off by %.2g"
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +95,7 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray]) -
             shares *= np.divide(goal, margin, out=np.zeros_like(goal), where=margin > 0)[index]
         if gap < TOLERANCE:
             return shares
-    log.warning("the corpus can't meet all targets at once; a share is off by %.2g", gap)
+    log.warning(UNMET_TARGETS, gap)
     return shares
 
 
@@ -126,54 +127,88 @@ def _profile(texts: pa.Array) -> pa.Array:
 
 
 def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    totals = rows.groupBy("values").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    targets = list(recipe.targets.values())
+    if any(weight < 0 for given in targets for weight in (given or {}).values()):
+        raise ValueError("target weights must not be negative")
+    cell = F.array(*(_category(F.col("values")[n], given) for n, given in enumerate(targets)))
+    rows = rows.withColumn("cell", cell)
+    totals = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     totals = materialize(totals, "totals")
-    targets = _resolve_targets(totals, recipe)
-    cell = F.array(
-        *(_category(F.col("values")[n], list(weights)) for n, weights in enumerate(targets))
-    )
-    # The targets bound the cells, however many distinct values the corpus has.
-    table = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens")).toArrow()
-    cells = pc.list_flatten(table["cell"]).to_numpy().reshape(-1, len(targets))
-    tokens = table["tokens"].to_numpy().astype(float)
-    rates = rake(cells, tokens, [np.array([*t.values()], float) for t in targets]) / tokens
+    find_rates = _local_rates if totals.count() <= LOCAL_CELLS else _distributed_rates
+    joined = rows.join(find_rates(totals, recipe), "cell", "left")
+    rate = F.coalesce("rate", F.lit(0.0))
+    return joined.withColumns({"rate": rate, "copies": F.ceil(rate - F.col("draw")).cast("int")})
+
+
+def _category(value: Column, given: Mapping[str, float] | None) -> Column:
+    if given is not None:
+        value = F.when(F.array_contains(constant(list(given), "array<string>"), value), value)
+    return F.coalesce(value, F.lit(OTHER))
+
+
+def _local_rates(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    table = totals.toArrow()
+    tokens, cells, targets = table["tokens"].to_numpy().astype(float), [], []
+    for n, given in enumerate(recipe.targets.values()):
+        values = pc.list_element(table["cell"].combine_chunks(), n).dictionary_encode()
+        cells.append(values.indices.to_numpy())
+        if given is None:
+            targets.append(np.bincount(cells[n], tokens) ** recipe.exponent)
+        else:
+            targets.append(np.array([given.get(v, 0.0) for v in values.dictionary.to_pylist()]))
+    rates = rake(np.column_stack(cells), tokens, targets) / tokens
     if recipe.token_budget is not None:
         rates *= recipe.token_budget
     elif rates.any():
         rates /= rates.max()
-
     rated = pa.table({"cell": table["cell"], "rate": rates.round(12)})
-    joined = rows.withColumn("cell", cell).join(
-        F.broadcast(rows.sparkSession.createDataFrame(rated)), "cell", "left"
-    )
-    rate = F.coalesce("rate", F.lit(0.0))
-    return joined.withColumns({"rate": rate, "copies": F.ceil(rate - F.col("draw")).cast("int")})
+    return F.broadcast(totals.sparkSession.createDataFrame(rated))
 
 
-def _resolve_targets(totals: DataFrame, recipe: Recipe) -> list[dict[str, float]]:
-    """The weights of each dimension's categories, `OTHER` first."""
-    if any(weight < 0 for given in recipe.targets.values() for weight in (given or {}).values()):
-        raise ValueError("target weights must not be negative")
-    everything = totals.agg(F.sum("tokens")).first()[0] or 0
-    large = (
-        totals.select(F.posexplode("values").alias("dimension", "value"), "tokens")
-        .where(F.col("value") != OTHER)
-        .groupBy("dimension", "value")
-        .agg(F.sum("tokens").alias("tokens"))
-        .where(F.col("tokens") >= MIN_SHARE * everything)
-        .collect()
-    )
-    resolved = []
-    for dimension, given in enumerate(recipe.targets.values()):
-        sizes = {row.value: row.tokens for row in sorted(large) if row.dimension == dimension}
-        sizes[OTHER] = everything - sum(sizes.values())
-        derived = {value: size**recipe.exponent for value, size in sizes.items()}
-        if 0 < sizes[OTHER] < MIN_SHARE * everything:
-            derived[OTHER] = sizes[OTHER] * everything ** (recipe.exponent - 1)
-        resolved.append({OTHER: 0.0, **(derived if given is None else given)})
-    return resolved
-
-
-def _category(value: Column, names: list[str]) -> Column:
-    position = F.array_position(constant(names, "array<string>"), value)
-    return F.greatest(position - 1, F.lit(0))
+def _distributed_rates(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """The sweeps of `rake` as aggregations and joins, of which only single numbers are fetched."""
+    cells = _with_goals(totals, recipe).withColumn("share", F.col("tokens").cast("double"))
+    for _ in range(MAX_SWEEPS):
+        cells = cells.withColumn("gap", F.lit(0.0))
+        for n in range(len(recipe.targets)):
+            goal, margin = F.col(f"goal{n}"), F.col("margin")
+            step = {
+                "share": F.when(margin > 0, F.col("share") * (goal / margin)).otherwise(0.0),
+                "gap": F.greatest("gap", F.abs(margin - goal)),
+            }
+            cells = _with_margin(cells, n, "share").withColumns(step).drop("margin")
+            cells = materialize(cells, "raked")
+        if (gap := cells.agg(F.max("gap")).first()[0] or 0.0) < TOLERANCE:
+            break
+    else:
+        log.warning(UNMET_TARGETS, gap)
+    rate = F.col("share") / F.col("tokens")
+    if recipe.token_budget is not None:
+        rate *= recipe.token_budget
+    else:
+        rate /= cells.agg(F.max(rate)).first()[0] or 1.0
+    return cells.select("cell", F.round(rate, 12).alias("rate"))
+
+
+def _with_goals(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """The cells that all targets want, with the share that each of their values should have."""
+    cells, goals = totals, [f"goal{n}" for n in range(len(recipe.targets))]
+    for n, given in enumerate(recipe.targets.values()):
+        if given is None:
+            cells, weight = _with_margin(cells, n, "tokens"), F.col("margin") ** recipe.exponent
+        else:
+            weights = {value: float(weight) for value, weight in given.items()}
+            weight = F.try_element_at(constant(weights, "map<string, double>"), F.col("cell")[n])
+        cells = cells.withColumn(goals[n], weight).drop("margin")
+    cells = wanted = materialize(cells.where(" AND ".join(f"{g} > 0" for g in goals)), "wanted")
+    for n, goal in enumerate(goals):
+        (whole,) = wanted.select(F.col("cell")[n], goal).distinct().agg(F.sum(goal)).first()
+        cells = cells.withColumn(goal, F.col(goal) / (whole or 1.0))
+    return cells
+
+
+def _with_margin(cells: DataFrame, dimension: int, column: str) -> DataFrame:
+    """Add as `margin` the sum of `column` over the cells with the same value in `dimension`."""
+    keyed = cells.withColumn("value", F.col("cell")[dimension])
+    margins = keyed.groupBy("value").agg(F.sum(column).alias("margin"))
+    return keyed.join(margins, "value").drop("value")
