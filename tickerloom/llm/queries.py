@@ -1,7 +1,7 @@
 """The corpus operators as named queries over a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `embeddings`
-(vec_id, embedding) and `pages` (page_id, url, html).
+(vec_id, embedding, label) and `pages` (page_id, url, html).
 """
 
 import os
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.exact_dedup import longest_first, mark_copies
+from tickerloom.llm.fill_in_middle import MARKERS, fill_in_middle, restore
 from tickerloom.llm.language_model import train_model
 from tickerloom.llm.licences import scan_licences, train_licence_model
 from tickerloom.llm.minhash import Likeness
@@ -19,7 +20,11 @@ from tickerloom.llm.near_dedup import find_near_copies
 from tickerloom.llm.neighbours import build_forests, search_forests
 from tickerloom.llm.packing import cut_pieces, pack_pieces
 from tickerloom.llm.quality import classify_quality
+from tickerloom.llm.seekable import frames_sha256, store_frames
+from tickerloom.llm.suffix_dedup import remove_repeats
+from tickerloom.llm.vector_codes import compress_vectors
 from tickerloom.llm.warc import ORIGINAL_FIELD, PAGE_FIELD, read_warc, write_warc
+from tickerloom.operators.rows import lookup_join
 from tickerloom.runtime import fresh_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -125,3 +130,37 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under a similarity of 0.85 between sets of three-word shingles."""
     return find_near_copies(read(spark, folder, "documents"), Likeness(shingle_words=3, percent=85))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's 16-byte code and its error, beside the error of all vectors with its label."""
+    compressed = compress_vectors(read(spark, folder, "embeddings"), carry=["label"])
+    # Inside a struct, null labels equal each other.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup_join(codes, per_label, ["label"], "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256"),
+        "n_rescans",
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses, and a digest of the rest, once all 400-byte repeats are removed."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged at two line ends, with digests of that and of the way back."""
+    examples = fill_in_middle(store_frames(read(spark, folder, "documents"), reserved=MARKERS))
+    return examples.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        frames_sha256(F.col("frames")).alias("output_sha256"),
+        frames_sha256(restore(F.col("frames"), F.col("form"))).alias("restored_sha256"),
+    )
