@@ -6,9 +6,11 @@ threshold. The groups that are still equal then are exactly the repeated windows
 Spark does the leading passes. Their digit is a window's anchor, which its neighbours mostly share,
 so a whole run of suffixes travels as one row. Identical runs, told by 128 bits of their SHA-256,
 travel once with their count. As in any such sort, a suffix that is alone under its digit is done,
-so its bytes never enter a bucket. Tasks sort the other buckets by their bytes. An anchor with too
-many suffixes for a task gets a further digit, the anchor among longer seeds, until the seed is the
-whole window.
+so its bytes never enter a bucket. Tasks sort the other buckets by their bytes.
+
+An anchor with too many suffixes for one task is dealt over several, which settles the windows that
+the crowd has in common. Each task passes on only its distinct windows, and those get a further
+digit, the anchor among longer seeds, until the seed is the whole window.
 """
 
 import hashlib
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.frames import bind, ids_and_texts
+from tickerloom.llm.frames import bind, ids_and_texts, shuffle_partitions
 from tickerloom.llm.suffix_radix import cut_runs, sort_suffixes
 from tickerloom.llm.words import ranges, sliced, starts_of
 from tickerloom.operators.rows import lookup_join
@@ -37,8 +39,15 @@ NARROWING = 16
 PIECE_SUFFIXES = 1 << 16
 KEY_BYTES = 16
 
-RUNS = "key binary, start int, size int, copies bigint, anchor bigint, periodic boolean, run binary"
-REPEATS = "key binary, repeats array<struct<start: int, size: int>>"
+# A piece is `data` that begins at `offset` in the text `key`, and stands for as many `copies`.
+PIECE_KEY = ["key", "offset"]
+RUNS = (
+    "key binary, offset int, start int, size int, copies bigint, "
+    "anchor bigint, periodic boolean, run binary"
+)
+STRETCHES = "key binary, offset int, size int, copies bigint, data binary"
+# What a sort finds out about a window. Those in between are passed on as one or as two copies.
+UNIQUE, REPEATED = 0, 3
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -62,9 +71,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         "doc_id",
         F.substring(key, 1, KEY_BYTES).alias("key"),
         F.col("text").cast("binary").alias("data"),
-        F.lit(1).cast("long").alias("copies"),
     )
-    repeats = _repeated_windows(texts.drop("doc_id"), min_bytes, min_bytes // 2 + 1)
+    found = _repeated_windows(_in_pieces(texts, min_bytes), min_bytes, min_bytes // 2 + 1)
+    repeats = found.groupBy("key").agg(F.collect_set(F.struct("offset", "size")).alias("repeats"))
     spans = materialize(repeats.select("key", _covered(min_bytes).alias("spans")), "spans")
 
     cut = F.arrow_udf(_cut_out, "kept binary, text string")(
@@ -81,39 +90,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
-def _repeated_windows(texts: DataFrame, depth: int, n_seeds: int) -> DataFrame:
-    """Per `key` of a text that has any, its stretches of suffixes whose windows are repeated.
-
-    A text's `data` stands for as many `copies`. Rows with the same key must be equal.
-    """
-    find = partial(_find_runs, depth=depth, n_seeds=n_seeds)
-    runs = materialize(_in_pieces(texts, depth).mapInArrow(find, RUNS), "runs")
-    tied = materialize(_tied_runs(runs), "tied")
-    # With a single seed the anchor is a hash of the whole window, and no digit is left to take.
-    is_crowded = (F.col("crowd") > CROWDED_SUFFIXES) & F.lit(n_seeds > 1)
-    totals = (F.sum(F.when(side, F.col("size"))) for side in (~is_crowded, is_crowded))
-    n_sortable, n_crowded = tied.agg(*totals).first()
-
-    loaded = _with_bytes(tied, texts, depth)
-    if n_crowded:
-        loaded = materialize(loaded, "tied-bytes")
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil((n_sortable or 1) / BUCKET_SUFFIXES)))
-    buckets = loaded.where(~is_crowded).select("key", "copies", "data", bucket.alias("bucket"))
-    found = buckets.groupBy("bucket").applyInArrow(lambda own: _sort_bucket(own, depth), REPEATS)
-    if n_crowded:
-        crowded = loaded.where(is_crowded).select("key", "data", "copies")
-        found = found.unionByName(_repeated_windows(crowded, depth, math.ceil(n_seeds / NARROWING)))
-
-    found = materialize(found.withColumnRenamed("key", "run"), "repeats")
-    in_runs = lookup_join(runs.select("key", "start", "run"), found, ["run"])
-    in_text = F.col("repeat").withField("start", F.col("start") + F.col("repeat.start"))
-    stretches = in_runs.withColumn("repeat", F.explode("repeats"))
-    return stretches.groupBy("key").agg(F.collect_set(in_text).alias("repeats"))
-
-
 def _in_pieces(texts: DataFrame, depth: int) -> DataFrame:
-    """Rows of at most `PIECE_SUFFIXES` windows, which begin at `offset` in their text."""
-
     def pieces(data: Column) -> Column:
         def piece(offset: Column) -> Column:
             own = F.substring(data, offset + 1, PIECE_SUFFIXES + depth - 1)
@@ -122,7 +99,35 @@ def _in_pieces(texts: DataFrame, depth: int) -> DataFrame:
         offsets = F.sequence(F.lit(0), F.length(data) - depth, F.lit(PIECE_SUFFIXES))
         return F.when(F.length(data) >= depth, F.transform(offsets, piece))
 
-    return texts.select("key", "copies", F.inline(bind(F.col("data"), pieces)))
+    single = F.lit(1).cast("long").alias("copies")
+    return texts.select("key", F.inline(bind(F.col("data"), pieces)), single)
+
+
+def _repeated_windows(pieces: DataFrame, depth: int, n_seeds: int) -> DataFrame:
+    """Disjoint stretches of `size` suffixes from `offset` in text `key`, with repeated windows."""
+    find = partial(_find_runs, depth=depth, n_seeds=n_seeds)
+    runs = materialize(pieces.mapInArrow(find, RUNS), "runs")
+    tied = materialize(_tied_runs(runs), "tied")
+    n_tied, largest = (value or 0 for value in tied.agg(F.sum("size"), F.max("crowd")).first())
+    # With a single seed the anchor is a hash of the whole window, so its runs are all but equal.
+    divides = n_seeds > 1 and largest > CROWDED_SUFFIXES
+    n_shares = F.ceil(F.col("crowd") / CROWDED_SUFFIXES) if divides else F.lit(1)
+    share = F.xxhash64("anchor", F.pmod(F.xxhash64("run"), n_shares))
+    n_buckets = max(math.ceil(n_tied / BUCKET_SUFFIXES), shuffle_partitions(pieces))
+    dealt = _with_bytes(tied, pieces, depth).select(
+        *("run", "copies", "data"),
+        (n_shares > 1).alias("divided"),
+        F.pmod(share, F.lit(n_buckets)).alias("bucket"),
+    )
+    sorted_out = dealt.groupBy("bucket").applyInArrow(lambda b: _sort_bucket(b, depth), STRETCHES)
+    stretches = materialize(sorted_out, "stretches")
+
+    found = stretches.where(F.col("copies") == REPEATED).select("key", "offset", "size")
+    if divides:
+        passed_on = stretches.where(F.col("copies") < REPEATED)
+        found = found.union(_repeated_windows(passed_on, depth, math.ceil(n_seeds / NARROWING)))
+    in_runs = lookup_join(runs, found.toDF("run", "skipped", "length"), ["run"])
+    return in_runs.selectExpr("key", "offset + start + skipped AS offset", "length AS size")
 
 
 def _find_runs(
@@ -136,7 +141,8 @@ def _find_runs(
         return pa.record_batch(
             {
                 "key": pieces["key"].take(runs.text),
-                "start": (pieces["offset"].to_numpy()[runs.text] + runs.start).astype(np.int32),
+                "offset": pieces["offset"].take(runs.text),
+                "start": runs.start.astype(np.int32),
                 "size": runs.size.astype(np.int32),
                 "copies": pieces["copies"].take(runs.text),
                 "anchor": runs.anchor,
@@ -152,7 +158,7 @@ def _find_runs(
 def _tied_runs(runs: DataFrame) -> DataFrame:
     """One place of each distinct run that may hold a repeat, with the suffixes under its anchor."""
     distinct = runs.groupBy("run", "anchor", "size", "periodic").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+        F.sum("copies").alias("copies"), F.min(F.struct(*PIECE_KEY, "start")).alias("place")
     )
     is_tied = (F.sum("copies") > 1) | F.bool_or("periodic")
     anchors = distinct.groupBy("anchor").agg(F.sum("size").alias("crowd"), is_tied.alias("tied"))
@@ -161,8 +167,8 @@ def _tied_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _with_bytes(tied: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """Each tied run as a text of its own, cut from the one place that stands for it."""
+def _with_bytes(tied: DataFrame, pieces: DataFrame, depth: int) -> DataFrame:
+    """Give each tied run its `data`, cut from the one place that stands for it."""
 
     def cut_from(data: Column) -> Column:
         def cut(run: Column) -> Column:
@@ -172,28 +178,39 @@ def _with_bytes(tied: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
         return F.transform("wanted", cut)
 
     described = F.struct("start", "size", "run", "copies", "anchor", "crowd")
-    wanted = tied.groupBy("key").agg(F.collect_list(described).alias("wanted"))
-    holders = texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
-    runs = holders.select(F.inline(bind(F.col("data"), cut_from)))
-    return runs.select(F.col("run").alias("key"), "data", "copies", "anchor", "crowd")
+    wanted = tied.groupBy(PIECE_KEY).agg(F.collect_list(described).alias("wanted"))
+    holders = pieces.select(*PIECE_KEY, "data").dropDuplicates(PIECE_KEY).join(wanted, PIECE_KEY)
+    return holders.select(F.inline(bind(F.col("data"), cut_from)))
 
 
 def _sort_bucket(runs: pa.Table, depth: int) -> pa.Table:
+    """The stretches of each run that are `REPEATED`, and as pieces those that are passed on."""
     data, lengths = _back_to_back(runs["data"])
     sizes, firsts = lengths - depth + 1, starts_of(lengths)
-    starts = ranges(firsts, sizes)
+    starts, run = ranges(firsts, sizes), np.repeat(np.arange(len(sizes)), sizes)
     order, differs = sort_suffixes(data, starts, depth)
     group = np.cumsum(differs) - 1
-    occurrences = np.bincount(group, np.repeat(runs["copies"].to_numpy(), sizes)[order])
-    repeated = np.sort(starts[order[occurrences[group] > 1]])
+    occurrences = np.bincount(group, runs["copies"].to_numpy()[run[order]])[group]
+    stands_for_group = differs & runs["divided"].to_numpy()[run[order]]
+    verdict = np.empty(len(starts), np.int64)
+    verdict[order] = np.select(
+        [stands_for_group, occurrences > 1], [np.minimum(occurrences, 2), REPEATED], UNIQUE
+    )
 
-    run = np.searchsorted(firsts, repeated, "right") - 1
-    opening = np.flatnonzero((np.diff(repeated, prepend=-2) != 1) | (np.diff(run, prepend=-1) != 0))
-    columns = (repeated - firsts[run])[opening], np.diff(opening, append=len(repeated))
-    stretches = pa.StructArray.from_arrays([c.astype(np.int32) for c in columns], ["start", "size"])
-    owners, offsets = np.unique(run[opening], return_index=True)
-    repeats = pa.ListArray.from_arrays(np.append(offsets, len(opening)), stretches)
-    return pa.table({"key": runs["key"].take(owners), "repeats": repeats})
+    opening = np.flatnonzero(np.diff(verdict, prepend=-1) | np.diff(run, prepend=-1))
+    size, matters = np.diff(opening, append=len(starts)), verdict[opening] != UNIQUE
+    opening, size = opening[matters], size[matters]
+    limits = zip(verdict[opening], starts[opening], starts[opening] + size + depth - 1)
+    passed_on = (data[start:end] if own < REPEATED else None for own, start, end in limits)
+    return pa.table(
+        {
+            "key": runs["run"].take(run[opening]),
+            "offset": (starts[opening] - firsts[run[opening]]).astype(np.int32),
+            "size": size.astype(np.int32),
+            "copies": verdict[opening],
+            "data": pa.array(passed_on, pa.binary()),
+        }
+    )
 
 
 def _covered(depth: int) -> Column:
@@ -208,8 +225,8 @@ def _covered(depth: int) -> Column:
         return F.arrays_zip(firsts["start"], lasts["end"]).cast(SPANS)
 
     def span(stretch: Column) -> Column:
-        end = stretch["start"] + stretch["size"] + depth - 1
-        return F.struct(stretch["start"].alias("start"), end.alias("end"))
+        end = stretch["offset"] + stretch["size"] + depth - 1
+        return F.struct(stretch["offset"].alias("start"), end.alias("end"))
 
     return bind(F.transform(F.sort_array("repeats"), span), merge)
 
