@@ -1,6 +1,7 @@
 import json
 import math
 import sys
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -11,7 +12,13 @@ from tests.support import frame, session_settings
 from tickerloom.functions import dates, text
 from tickerloom.functions.columns import is_finite
 from tickerloom.functions.dates import Span
-from tickerloom.functions.json import json_list, json_record
+from tickerloom.functions.json import (
+    is_json_object,
+    json_integer,
+    json_list,
+    json_record,
+    json_string,
+)
 
 
 @pytest.fixture
@@ -124,20 +131,49 @@ def test_json_list_takes_only_whole_documents(check):
     malformed = ["[1", "[1] x", "[1],[2]", "[1]]", "[1,]", "['a']", "[NaN]", '"[1]"', "{}", ""]
     cases = [(" [1, null, {}]\n", 3), ("[]", 0), ('[{"a": 1, "a": 2}]', 1)]
     cases += [(reply, None) for reply in [*malformed, None]]
-    check(lambda reply: F.array_size(json_list(reply)), "string", cases)
+    check(lambda reply: F.array_size(json_list(reply, ["a"])), "string", cases)
 
 
 @pytest.mark.parametrize("allowed", [False, True])
 def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark, check, allowed):
     replies = [
         '[{"t": "a", "thumb": {"w": 1, "w": 2}}, {"t": "b", "w": [{"w": 3}]}]',
-        r'[{"t": "{\"t\": }", "u": {"t": 0}, "\u0074" : "é:", "T": 1}, "t", {"": 1, "": null}]',
+        r'[{"t": "{\"t\": }", "u": {"t": 0}, "t" : "é:", "T": 1}, "t", {"": 1, "": null}]',
+        '[{"n": "1", "n": 2, "t": "x", "t": null}, {"n": 3, "n": "4", "t": "~"}, null, 5, [], {}]',
+        r'[{"t": [{"n": 1, "n": 2}], "n": 7}, [{"n": 1, "n": 1}], "{\"n\": 1}", {"n":1, "n":1.0}]',
+        r'[{"t": 1, "t": "\\\" $1 😀\n"}, {"t": "\\", "n": -9007199254740993}]',
     ]
-    compact = {"separators": (",", ":"), "sort_keys": True, "ensure_ascii": False}
-    cases = [(reply, json.dumps(json.loads(reply), **compact)) for reply in replies]
-    cases += [('[{"a": 1, "a": 2}', None), ("[{'a': 1, 'a': '{{{'}]", None)]
+
+    def in_python(element: object) -> dict:
+        t, n = (element.get(key) if isinstance(element, dict) else None for key in "tn")
+        typed = {"t": t if type(t) is str else None, "n": n if type(n) is int else None}
+        return {"is_object": isinstance(element, dict), **typed}
+
+    def in_spark(element):
+        typed = json_string(element, "t").alias("t"), json_integer(element, "n").alias("n")
+        return F.struct(is_json_object(element).alias("is_object"), *typed)
+
+    cases = [(reply, [*map(in_python, json.loads(reply))]) for reply in replies]
+    # Made up for the test: replies that repeat a key and are deliberately broken besides.
+    ends = ["", "] x", "],[]", ",]", ",'a']", ",NaN]", ',{"b": "\t"}]', r',{"b": "\x"}]', ",01]"]
+    cases += [('[{"a": 1, "a": 2}' + end, None) for end in ends]
+    nested = [(f'{{"list": [1], "list": {reply}}}', expected) for reply, expected in cases]
+    nested += [('{"list": [], "list": "[]"}', None), ('[{"list": [], "list": []}]', None)]
     with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
-        check(lambda reply: F.to_json(json_list(reply)), "string", cases)
+        check(lambda reply: F.transform(json_list(reply, ["t", "n"]), in_spark), "string", cases)
+        check(lambda r: F.transform(json_list(r, ["t", "n"], "list"), in_spark), "string", nested)
+
+
+def test_a_huge_reply_with_a_repeated_key_takes_linear_time(spark):
+    def seconds(n_elements: int) -> float:
+        titles = [f"Headline number {n} of a very long reply" for n in range(n_elements)]
+        reply = json.dumps([{"t": title} for title in titles]).replace("{", '{"t": 0, ', 1)
+        read = F.transform(json_list("reply", ["t"]), lambda element: json_string(element, "t"))
+        start = time.perf_counter()
+        assert frame(spark, "reply string", [(reply,)]).select(read).first()[0] == titles
+        return time.perf_counter() - start
+
+    assert 20 * seconds(10_000) > seconds(80_000)
 
 
 def test_json_record_keeps_nulls(spark):

@@ -4,65 +4,75 @@ Replies are parsed as VARIANT rather than with a schema: that keeps the number 1
 text "1", and one element of the wrong shape doesn't spoil the list around it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnOrName, constant
+from tickerloom.functions.columns import ColumnOrName, bind
 
 END_MARK = "tickerloom:end-of-document"
-# A string, with its colon if it is a key; a brace; or anything else up to the next of these.
-TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What lies between the quotes of a string.
+CONTENT = r'((?:[^"\\]++|\\.)*+)'
+# Read as text, a string loses its quotes. This sign, put at its start, tells it from other values.
+STRING_SIGN = "~"
 
 
-def json_list(text: ColumnOrName, field: str | None = None) -> Column:
+def json_list(text: ColumnOrName, keys: Sequence[str], field: str | None = None) -> Column:
     """The elements of a JSON list, or of the list under `field` of a JSON object.
 
     Null unless the whole text is one complete, well-formed document of that shape. Spark's parser
     stops after the first value, so the text is wrapped in a list with an end mark: the mark comes
-    second only if nothing trails the document. Of a key that an object repeats, the last value
-    counts, whatever the session's settings.
+    second only if nothing trails the document.
+
+    Of a key that an object repeats, the last value counts, whatever the session's settings. Only
+    the given `keys` are sure to be kept of an element in which that happens.
     """
     document = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-    rekeyed = F.when(F.json_array_length(document) == 2, _with_unique_keys(document))
-    wrapped = F.coalesce(F.try_parse_json(document), F.try_parse_json(rekeyed))
     path = f"$[0].{field}" if field else "$[0]"
 
     def unwrap(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
-        return F.when(is_whole, F.try_variant_get(parsed, path, "array<variant>"))
+        elements = F.when(is_whole, F.try_variant_get(parsed, path, "array<variant>"))
+        may_repeat_keys = parsed.isNull() & (F.json_array_length(document) == 2)
+        return elements.when(may_repeat_keys, _element_by_element(document, keys, field))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+    return bind(F.try_parse_json(document), unwrap)
 
 
-def _with_unique_keys(document: Column) -> Column:
-    """Well-formed JSON without the members whose key their object repeats later on.
+def _element_by_element(document: Column, keys: Sequence[str], field: str | None) -> Column:
+    """A VARIANT refuses repeated keys, but `from_json` takes the last, so that opens the list."""
 
-    It is read from the end. A stack holds for each enclosing object the keys seen so far, and how
-    much text there was from the last of them on, to which a repeated key cuts it back.
-    """
-    entry = "struct<keys: array<string>, mark: int>"
-
-    def prepend(state: Column, token: Column) -> Column:
-        def becomes(stack: Column, rest: Column) -> Column:
-            return F.struct(stack.alias("stack"), rest.alias("rest"))
-
-        stack, longer = state["stack"], F.concat(token, state["rest"])
-        inner, outer = F.get(stack, 0), F.slice(stack, 2, F.size(stack))
-        key = F.try_parse_json(token).cast("string")
-        noted = F.struct(F.array_append(inner["keys"], key), F.length(longer)).cast(entry)
-        cut_back = F.right(state["rest"], inner["mark"])
-        entered = F.array_prepend(stack, constant({"keys": []}, entry))
-        return (
-            F.when(token == "}", becomes(entered, longer))
-            .when(token == "{", becomes(outer, longer))
-            .when(~token.like('"%:'), becomes(stack, longer))
-            .when(F.array_contains(inner["keys"], key), becomes(stack, cut_back))
-            .otherwise(becomes(F.array_prepend(outer, noted), longer))
-        )
-
-    start = constant({"stack": [], "rest": ""}, f"stack array<{entry}>, rest string")
-    tokens = F.reverse(F.regexp_extract_all(document, F.lit(TOKEN), 0))
-    return F.aggregate(tokens, start, prepend)["rest"]
+    def members(raw: Column, names: Sequence[str]) -> Column:
+        schema = ", ".join(f"`{STRING_SIGN}{name}` string" for name in names)
+        return F.when(raw.startswith("{"), F.from_json(raw, schema, STRICT))
+
+    def items(raw: Column) -> Column:
+        return F.when(raw.startswith("["), F.from_json(raw, "array<string>", STRICT))
+
+    def reduced(found: Column) -> Column:
+        named = F.struct(*(_as_variant(found[STRING_SIGN + key]).alias(key) for key in keys))
+        no_object = F.when(found.isNull(), F.parse_json(F.lit("[]")))
+        return no_object.otherwise(F.to_variant_object(named))
+
+    def element(raw: Column) -> Column:
+        return F.coalesce(_as_variant(raw), bind(members(raw, keys), reduced))
+
+    def elements(wrapped: Column) -> Column:
+        raw = F.when(F.get(wrapped, 1) == STRING_SIGN + END_MARK, F.get(wrapped, 0))
+        listed = members(raw, [field])[STRING_SIGN + field] if field else raw
+        return F.transform(bind(listed, items), element)
+
+    signed = F.regexp_replace(document, f'"{CONTENT}"', f'"{STRING_SIGN}$1"')
+    return bind(bind(signed, items), elements)
+
+
+def _as_variant(raw: Column) -> Column:
+    """A signed value that was read as text. Null if it holds a repeated key."""
+    unsigned = F.regexp_replace(F.coalesce(raw, F.lit("null")), f'"{STRING_SIGN}{CONTENT}"', '"$1"')
+    string = F.when(raw.startswith(STRING_SIGN), F.substr(raw, F.lit(2)).cast("variant"))
+    return string.otherwise(F.try_parse_json(unsigned))
 
 
 def is_json_object(value: ColumnOrName) -> Column:

@@ -13,6 +13,12 @@ from tickerloom.operators.rows import ALL_TICKERS, filter_ticker, first_per_key
 # The service's field names, and the columns that they fill.
 TIME_FIELD = "providerPublishTime"
 TEXT_FIELDS = {"title": "title", "link": "url", "publisher": "news_source"}
+REPLY_KEY = ["fetch_id", "ticker"]
+HEADLINE_KEY = ["ticker", "news_time", "title"]
+
+
+def _elements() -> Column:
+    return json_list("articles", [TIME_FIELD, *TEXT_FIELDS])
 
 
 def _publish_time(article: str) -> Column:
@@ -33,7 +39,7 @@ def flatten_articles(replies: DataFrame) -> DataFrame:
     and elements give no rows; `examine_replies` tells why.
     """
     elements = replies.select(
-        "fetch_id", "ticker", F.posexplode(json_list("articles")).alias("index", "article")
+        "fetch_id", "ticker", F.posexplode(_elements()).alias("index", "article")
     )
     return elements.select(
         "fetch_id",
@@ -49,7 +55,7 @@ def examine_replies(replies: DataFrame) -> DataFrame:
 
     It holds both what `accepted_articles` and what `article_rejects` take from it.
     """
-    usable = F.when(F.col("ticker").isNotNull(), json_list("articles"))
+    usable = F.when(F.col("ticker").isNotNull(), _elements())
     reply_reason = F.when(F.col("ticker").isNull(), "no_ticker").when(
         F.col("list").isNull(), "bad_reply"
     )
@@ -92,9 +98,8 @@ def article_rejects(examined: DataFrame) -> DataFrame:
 
 
 def first_headlines(articles: DataFrame) -> DataFrame:
-    """Per ticker, time and title, the article that was fetched first."""
-    order = ["fetch_id", "article_no"]
-    return first_per_key(articles, ["ticker", "news_time", "title"], order).drop(*order)
+    """Per ticker, time and title, the article that was fetched first, with its `fetch_id`."""
+    return first_per_key(articles, HEADLINE_KEY, ["fetch_id", "article_no"]).drop("article_no")
 
 
 def timeline(news: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:

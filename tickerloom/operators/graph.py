@@ -20,7 +20,7 @@ TRIPLE_FIELDS = ("entity1", "relationship", "entity2")
 def parse_triples(reply: ColumnOrName) -> Column:
     """The triples of a reply whose three fields are all strings; null for a malformed reply."""
     triples = F.transform(
-        json_list(reply, GRAPH_FIELD),
+        json_list(reply, TRIPLE_FIELDS, GRAPH_FIELD),
         lambda item: F.struct(*(json_string(item, field).alias(field) for field in TRIPLE_FIELDS)),
     )
     return F.filter(triples, lambda item: F.concat(*(item[f] for f in TRIPLE_FIELDS)).isNotNull())
