@@ -79,7 +79,12 @@ def _same(a, b, tolerance: float) -> bool:
 
 def reopen(warehouse: Warehouse) -> Warehouse:
     """The same files as a new session with an empty catalog would find them."""
-    return Warehouse(warehouse.spark, warehouse.location, f"reopened_{uuid.uuid4().hex}_")
+    prefix, bucket_bytes = f"reopened_{uuid.uuid4().hex}_", warehouse.chunks.layer.bucket_bytes
+    return Warehouse(warehouse.spark, warehouse.location, prefix, bucket_bytes)
+
+
+def with_small_buckets(spark: SparkSession, folder: Path, bucket_bytes: int) -> Warehouse:
+    return Warehouse(spark, str(folder), f"small_{uuid.uuid4().hex}_", bucket_bytes)
 
 
 def data_files(location: str) -> set[Path]:
@@ -106,3 +111,25 @@ def final_plan(df: DataFrame) -> str:
 
 def fail(*_, **__):
     raise OSError("stopped on purpose")
+
+
+def plan_nodes(df: DataFrame) -> list:
+    """The physical operators that computing `df` runs, without those behind a cached table."""
+
+    def descend(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return descend(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return descend(node.plan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return [node, *(below for child in children for below in descend(child))]
+
+    df.collect()
+    return descend(df._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(df: DataFrame, location: str) -> int:
+    """How many rows computing `df` decodes from the files under `location`."""
+    scans = (node for node in plan_nodes(df) if node.nodeName().startswith("Scan parquet"))
+    own = (scan for scan in scans if location in scan.relation().location().rootPaths().toString())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)

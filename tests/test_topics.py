@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, final_plan, frame, rows, sql_rows
+from tests.support import assert_same_rows, final_plan, frame, plan_nodes, rows, sql_rows
+from tickerloom import runtime
 from tickerloom.operators import topic_steps
-from tickerloom.operators.topic_steps import TOTAL, _exp_digamma
+from tickerloom.operators.topic_steps import TOTAL, _exp_digamma, _log_gamma, has_converged
 from tickerloom.operators.topics import TopicSettings, headline_topics, topics_per_ticker
 from tickerloom.plans import topics
 from tickerloom.plans.sentiment import MEAN_SCORE_SQL, SCORED_LOWER_CASE_SQL
@@ -62,16 +63,84 @@ def test_the_number_of_shards_changes_only_rounding(
     spark, no_stops, monkeypatch, n_shards, common_rows
 ):
     news = frame(spark, HEADLINES, themed("A", 600))
-    whole = headline_topics(news, no_stops, settings=TopicSettings(iterations=4))
+    whole = headline_topics(news, no_stops, settings=TopicSettings(max_iterations=4))
     monkeypatch.setattr("tickerloom.operators.topics.MAX_COMMON_ROWS", common_rows)
     size = math.ceil(whole.shards.first().n_entries / n_shards)
-    settings = TopicSettings(iterations=4, shard_entries=size)
+    settings = TopicSettings(max_iterations=4, shard_entries=size)
     divided = headline_topics(news, no_stops, settings=settings)
     assert (whole.shards.count(), divided.shards.count()) == (1, n_shards)
-    assert_same_rows(divided.counts, whole.counts)
+    assert_same_rows(*(model.counts.drop("bound", "history") for model in (divided, whole)))
+    assert_same_rows(divided.bounds(), whole.bounds())
     assert_same_rows(divided.document_shares(), whole.document_shares())
 
 
+def test_each_corpus_stops_when_its_own_bound_levels_off(spark, no_stops):
+    draw, words = random.Random(1), sum(THEMES, [])
+    unthemed = [(5000 + n, "B", " ".join(draw.choices(words, k=8))) for n in range(300)]
+    news = frame(spark, HEADLINES, themed("A", 600) + unthemed)
+    whole = topics_per_ticker(news, no_stops)
+    divided = topics_per_ticker(news, no_stops, TopicSettings(shard_entries=800))
+    assert_same_rows(divided.bounds(), whole.bounds())
+    assert_same_rows(*(model.counts.drop("bound", "history") for model in (divided, whole)))
+    (_, first), (_, second) = rows(divided.bounds())
+    assert len(first) != len(second)
+    for bounds in (first, second):
+        stops = [has_converged(bounds[: n + 1], 1e-3) for n in range(len(bounds))]
+        assert stops.index(True) == len(bounds) - 1 and bounds == sorted(bounds)
+
+
+def test_the_bound_equals_the_textbook_formula(monkeypatch):
+    def digamma(x: np.ndarray) -> np.ndarray:
+        return (log_gamma(x + 1e-5) - log_gamma(x - 1e-5)) / 2e-5
+
+    def expected_log(rows: np.ndarray) -> np.ndarray:
+        return digamma(rows) - digamma(rows.sum(axis=1, keepdims=True))
+
+    def divergence(rows: np.ndarray) -> float:
+        """Of Dirichlet distributions with these parameters from the prior, summed."""
+        prior = np.full_like(rows, 1 / 3)
+        norms = [(log_gamma(p.sum(axis=1)) - log_gamma(p).sum(axis=1)).sum() for p in (rows, prior)]
+        return norms[0] - norms[1] + ((rows - prior) * expected_log(rows)).sum()
+
+    log_gamma, draw = np.vectorize(math.lgamma), np.random.default_rng(0)
+    counts = draw.integers(1, 4, (6, 5))
+    cells = np.ndenumerate(counts)
+    entries = [{"doc_id": doc, "term": f"t{word}", "term_count": n} for (doc, word), n in cells]
+    shard = {"corpus": "A", "vocabulary_size": 5, "n_shards": 1, "entries": entries}
+    (batch,) = topic_steps.encode_shards([pa.RecordBatch.from_pylist([shard])])
+    model = draw.dirichlet([1, 1, 1], 5).T * counts.sum(axis=0)
+    monkeypatch.setattr(topic_steps, "SWEEPS_PER_STEP", 500)
+    step = topic_steps._Shards(batch, 3).expect(model, model.sum(axis=1, keepdims=True))
+    mixes, topics = step.mix.T, model + 1 / 3
+    fit = (counts * np.log(np.exp(expected_log(mixes)) @ np.exp(expected_log(topics)))).sum()
+    assert step.bounds[0] == pytest.approx(fit - divergence(mixes) - divergence(topics), rel=1e-5)
+
+
+def test_iterations_shuffle_only_model_rows(spark, no_stops, monkeypatch):
+    plans, write = [], runtime.write_once
+
+    def record(df, path: str) -> None:
+        plans.append(plan_nodes(df.select("*")))
+        write(df, path)
+
+    monkeypatch.setattr(runtime, "write_once", record)
+    monkeypatch.setattr("tickerloom.operators.topics.MAX_COMMON_ROWS", 5)
+    settings = TopicSettings(max_iterations=2, shard_entries=500)
+    headline_topics(frame(spark, HEADLINES, themed("A", 300)), no_stops, settings=settings)
+    for nodes in plans[-3:-1]:
+        shuffled = [node.schema().fieldNames() for node in nodes if node.nodeName() == "Exchange"]
+        assert [node.nodeName() for node in nodes].count("InMemoryTableScan") == 2
+        # The new sums by term, the model's rows by shard, and the model by term.
+        assert [names[1] for names in shuffled] == ["term", "shard", "term"]
+        assert not any("entries" in list(names) for names in shuffled)
+
+
+def test_small_but_growing_gains_are_no_convergence():
+    assert not has_converged([-1000, -999.99, -999.9], 1e-3)
+    assert not has_converged([-1000, -900, -890], 1e-3)
+    assert has_converged([-1000, -900, -899.5], 1e-3) and has_converged([-5, -5, -5], 1e-3)
+
+
 def test_a_theme_that_the_first_shard_lacks_is_found(spark, no_stops):
     news = frame(spark, HEADLINES, themed("A", 900))
     news = news.where("title NOT LIKE 'ship%' OR pmod(xxhash64(news_id), 2) = 1")
@@ -157,6 +226,7 @@ def test_neither_blocks_nor_the_order_of_entries_change_a_fit(monkeypatch):
         {
             "corpus": name,
             "vocabulary_size": 10,
+            "n_shards": 1,
             "entries": [
                 {"doc_id": 100 * number + doc, "term": term, "term_count": 1}
                 for doc in range(10)
@@ -168,7 +238,7 @@ def test_neither_blocks_nor_the_order_of_entries_change_a_fit(monkeypatch):
 
     def fit() -> list[tuple]:
         encoded = topic_steps.encode_shards([pa.RecordBatch.from_pylist(shards)])
-        return rows(pa.Table.from_batches(topic_steps.fit_whole(encoded, 3, 42, 15)))
+        return rows(pa.Table.from_batches(topic_steps.fit_whole(encoded, 3, 42, 1e-3, 15)))
 
     whole = fit()
     monkeypatch.setattr(topic_steps, "BLOCK_ENTRIES", 70)
@@ -178,7 +248,8 @@ def test_neither_blocks_nor_the_order_of_entries_change_a_fit(monkeypatch):
     assert fit() == whole
 
 
-def test_exp_digamma():
+def test_the_gamma_functions():
     values = np.array([0.1, 1 / 3, 1.0, 7.5, 1e4])
     slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (x * 2e-5) for x in values]
     assert _exp_digamma(values) == pytest.approx(np.exp(slopes), rel=1e-4)
+    assert _log_gamma(values) == pytest.approx([*map(math.lgamma, values)], abs=1e-6)

@@ -3,9 +3,15 @@
 A shard is one row that holds a bounded number of (document, term, count) entries of one corpus.
 They are numbered once and kept as bytes, so an iteration decodes nothing. Many small shards are
 updated in the same array operations, without affecting each other.
+
+Each shard also gives its part of the evidence lower bound on the corpus's log likelihood. The parts
+add up like the counts, and travel with them on the corpus's row of totals: `bound` is that of the
+last iteration, and `history` holds those before.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,12 +22,21 @@ from tickerloom.functions.vectors import as_list_array, as_matrix
 
 # No real term is empty, so this one carries a corpus's totals per topic.
 TOTAL = ""
+MODEL_COLUMNS = ["corpus", "term", "counts", "bound", "history"]
 SWEEPS_PER_STEP = 8
 BLOCK_ENTRIES = 250_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Expectation(NamedTuple):
+    """Expected counts per topic and word, each document's topic mix, and each shard's bound."""
+
+    word_counts: np.ndarray
+    mix: np.ndarray
+    bounds: np.ndarray
+
+
 class _Shards:
     """A batch of shards as flat arrays. A word is a term within one shard."""
 
@@ -38,41 +53,78 @@ class _Shards:
 
         self.word = word + in_earlier_shards(pc.list_value_length(batch["terms"]).to_numpy())
         self.doc, self.doc_ids = doc + in_earlier_shards([*map(len, ids)]), np.concatenate(ids)
-
-    def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The E step: expected counts per topic and word, and each document's topic mix."""
-        vocabulary = self.batch["vocabulary_size"].to_numpy()
-        norms = _exp_digamma(totals + self.prior * vocabulary).take(self.word_shard, axis=1)
-        likelihood = (_exp_digamma(word_counts + self.prior) / norms).take(self.word, axis=1)
+        self.doc_shard = np.repeat(np.arange(len(ids)), [*map(len, ids)])
+
+    def expect(self, word_counts: np.ndarray, totals: np.ndarray) -> _Expectation:
+        """The E step under a model with these counts per topic, for each word and each shard."""
+        vocabulary_prior = self.prior * self.batch["vocabulary_size"].to_numpy()
+        norms = _exp_digamma(totals + vocabulary_prior).take(self.word_shard, axis=1)
+        word_weights = _exp_digamma(word_counts + self.prior) / norms
+        likelihood = word_weights.take(self.word, axis=1)
         mix = np.ones((self.n_topics, len(self.doc_ids)))
         for _ in range(SWEEPS_PER_STEP):
-            shares = _exp_digamma(mix).take(self.doc, axis=1)
+            topic_weights = _exp_digamma(mix)
+            shares = topic_weights.take(self.doc, axis=1)
             shares *= likelihood
-            shares *= self.counts / shares.sum(axis=0)
+            evidence = shares.sum(axis=0)
+            shares *= self.counts / evidence
             mix = self.prior + _sum_by(self.doc, shares)
-        return _sum_by(self.word, shares), mix
 
-    def expect_under_model(self, common: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The E step under the `common` model rows and the `rare` ones attached to each shard."""
+        # Terms of the model are divided among the shards: a word's by use, a topic's evenly.
+        of_docs = self._dirichlet_terms(mix - self.prior, topic_weights) - _log_gamma(mix.sum(0))
+        of_words = self._dirichlet_terms(word_counts, word_weights) * self.own_share(word_counts)
+        of_words += np.bincount(self.word, self.counts * np.log(evidence))
+        of_topics = (_log_gamma(vocabulary_prior) - _log_gamma(totals + vocabulary_prior)).sum(0)
+        bounds = np.bincount(self.doc_shard, of_docs) + np.bincount(self.word_shard, of_words)
+        bounds += of_topics / self.batch["n_shards"].to_numpy()
+        return _Expectation(_sum_by(self.word, shares), mix, bounds)
+
+    def own_share(self, word_counts: np.ndarray) -> np.ndarray:
+        """How much of each term's use in its corpus falls in the word's shard."""
+        return np.bincount(self.word, self.counts) / word_counts.sum(axis=0)
+
+    def look_up(self, common: pa.Table) -> tuple[np.ndarray, np.ndarray, list[list[float]]]:
+        """Word counts, totals and bounds so far, from `common` and the shards' `rare` rows."""
         rare = pa.Table.from_struct_array(self.batch["rare"].flatten())
         model = pa.concat_tables([common, rare.cast(common.schema)])
         known, corpus = _keys(model["corpus"], model["term"]), self.batch["corpus"]
-        counts = as_matrix(model["counts"], self.n_topics)
         wanted = (_keys(corpus.take(self.word_shard), self.word_terms), _keys(corpus, TOTAL))
-        return self.expect(*(counts[pc.index_in(keys, known)].T for keys in wanted))
-
-    def model_rows(self, word_counts: np.ndarray) -> pa.RecordBatch:
+        words, totals = (pc.index_in(keys, known) for keys in wanted)
+        counts, progress = as_matrix(model["counts"], self.n_topics), model.take(totals).to_pylist()
+        histories = [[*(row["history"] or ()), *filter(None, [row["bound"]])] for row in progress]
+        return counts[words].T, counts[totals].T, histories
+
+    def model_rows(
+        self, word_counts: np.ndarray, bounds: Sequence[float | None], histories: Sequence[list]
+    ) -> pa.RecordBatch:
+        """A row for each word, and then one of totals for each shard."""
         corpus = self.batch["corpus"]
         counts = np.hstack([word_counts, _sum_by(self.word_shard, word_counts)]).T
         totals = pa.array([TOTAL] * len(corpus), self.word_terms.type)
+        progress = pa.array(bounds, pa.float64()), pa.array(histories, pa.list_(pa.float64()))
         return pa.record_batch(
-            {
-                "corpus": pa.concat_arrays([corpus.take(self.word_shard), corpus]),
-                "term": pa.concat_arrays([self.word_terms, totals]),
-                "counts": as_list_array(counts),
-            }
+            [
+                pa.concat_arrays([corpus.take(self.word_shard), corpus]),
+                pa.concat_arrays([self.word_terms, totals]),
+                as_list_array(counts),
+                *(pa.concat_arrays([pa.nulls(len(self.word_terms), p.type), p]) for p in progress),
+            ],
+            MODEL_COLUMNS,
         )
 
+    def _dirichlet_terms(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        terms = _log_gamma(counts + self.prior) - math.lgamma(self.prior) - counts * np.log(weights)
+        return terms.sum(axis=0)
+
+
+def has_converged(bounds: Sequence[float], tolerance: float) -> bool:
+    """Whether the last gain was a small share of the bound, and no larger than the one before.
+
+    Small gains that grow mean that the topics are only beginning to part.
+    """
+    gains = np.diff(bounds[-3:])
+    return len(gains) == 2 and gains[1] <= min(tolerance * abs(bounds[-1]), max(gains[0], 0))
+
 
 def encode_shards(batches: Batches) -> Batches:
     """Replace each list of `entries` by `n_entries`, distinct `terms` and `doc_ids`, and numbers.
@@ -96,43 +148,69 @@ def encode_shards(batches: Batches) -> Batches:
         yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
 
 
-def fit_whole(batches: Batches, n_topics: int, seed: int, iterations: int) -> Batches:
+def fit_whole(
+    batches: Batches, n_topics: int, seed: int, tolerance: float, max_iterations: int
+) -> Batches:
     """Run all iterations for corpora that are one shard each, and so need no exchange."""
     for shards in _in_blocks(batches, n_topics):
         word_counts = _starting_counts(shards.word_terms, n_topics, seed)
-        for _ in range(iterations):
-            word_counts, _ = shards.expect(word_counts, _sum_by(shards.word_shard, word_counts))
-        yield shards.model_rows(word_counts)
+        bounds = np.empty((len(shards.batch), 0))
+        for iteration in range(1, max_iterations + 1):
+            step = shards.expect(word_counts, _sum_by(shards.word_shard, word_counts))
+            # The starting counts aren't those of the corpus, so they bound nothing.
+            bounds = np.column_stack([bounds, step.bounds]) if iteration > 1 else bounds
+            done = np.array([has_converged(own, tolerance) for own in bounds])
+            done |= iteration == max_iterations
+            word_counts = step.word_counts[:, ~done[shards.word_shard]]
+            if done.any():
+                rows = shards.model_rows(step.word_counts, [None] * len(done), bounds.tolist())
+                yield rows.filter(np.append(done[shards.word_shard], done))
+                if done.all():
+                    break
+                shards, bounds = _Shards(shards.batch.filter(~done), n_topics), bounds[~done]
 
 
 def starting_model(batches: Batches, n_topics: int, seed: int) -> Batches:
     """For each `corpus` and `term`, its starting counts, and the same as a part of the totals."""
     for batch in batches:
         counts = as_list_array(_starting_counts(batch["term"], n_topics, seed).T)
+        progress = [pa.nulls(len(batch), kind) for kind in (pa.float64(), pa.list_(pa.float64()))]
         for terms in (batch["term"], pa.array([TOTAL] * len(batch), batch["term"].type)):
-            yield pa.record_batch({"corpus": batch["corpus"], "term": terms, "counts": counts})
+            yield pa.record_batch([batch["corpus"], terms, counts, *progress], MODEL_COLUMNS)
 
 
-def expected_counts(batches: Batches, common: pa.Table, n_topics: int) -> Batches:
-    """Each shard's contribution to the next model of its corpus."""
+def expected_counts(
+    batches: Batches, common: pa.Table, n_topics: int, tolerance: float, is_first: bool
+) -> Batches:
+    """Each shard's part of its corpus's next model, which stays the same once it has converged."""
     for shards in _in_blocks(batches, n_topics):
-        yield shards.model_rows(shards.expect_under_model(common)[0])
+        word_counts, totals, histories = shards.look_up(common)
+        done = np.array([has_converged(own, tolerance) for own in histories])
+        parts, bounds = word_counts * shards.own_share(word_counts), [None] * len(done)
+        if not done.all():
+            step = shards.expect(word_counts, totals)
+            parts = np.where(done[shards.word_shard], parts, step.word_counts)
+            bounds = np.where(done | is_first, None, step.bounds)
+        yield shards.model_rows(parts, bounds, histories)
 
 
 def topic_shares(batches: Batches, common: pa.Table, n_topics: int) -> Batches:
     """Each document's topic shares under the model."""
     for shards in _in_blocks(batches, n_topics):
-        _, mix = shards.expect_under_model(common)
+        mix = shards.expect(*shards.look_up(common)[:2]).mix
         shares = as_list_array((mix / mix.sum(axis=0)).T)
         yield pa.record_batch({"doc_id": shards.doc_ids, "shares": shares})
 
 
 def add_up(parts: pa.Table, n_topics: int) -> pa.Table:
-    """One model row per corpus and term, with the sum of its counts in `parts`."""
-    row = _keys(parts["corpus"], parts["term"]).combine_chunks().dictionary_encode().indices
-    firsts = parts.take(np.unique(row, return_index=True)[1])
-    counts = _sum_by(row.to_numpy(), as_matrix(parts["counts"], n_topics).T).astype(float)
-    return firsts.drop_columns("counts").append_column("counts", as_list_array(counts.T))
+    """One model row per corpus and term, with the sums of its counts and bounds in `parts`."""
+    keys = _keys(parts["corpus"], parts["term"]).combine_chunks()
+    row = keys.dictionary_encode().indices.to_numpy()
+    corpus, term, _, bound, history = parts.take(np.unique(row, return_index=True)[1]).columns
+    counts = as_list_array(_sum_by(row, as_matrix(parts["counts"], n_topics).T).astype(float).T)
+    sums = np.bincount(row, parts["bound"].fill_null(0)).astype(float)
+    bound = pc.if_else(bound.is_valid(), sums, None)
+    return pa.table([corpus, term, counts, bound, history], MODEL_COLUMNS)
 
 
 def _starting_counts(terms: pa.Array, n_topics: int, seed: int) -> np.ndarray:
@@ -165,3 +243,10 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     z = x + 2.5
     series = z + (1 / 24 - 37 / 5760 / (z * z)) / z
     return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series at x + 4, then the recurrence back to x; good to six places."""
+    z = x + 4
+    series = (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + (1 / 12 - 1 / 360 / z**2) / z
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))

@@ -3,13 +3,16 @@
 Any number of corpora, such as one per ticker, are fitted in one run by batch variational EM. A
 corpus's documents are hashed into as many shards as keep each shard small. The model starts from a
 hash of each term, and every iteration sums the expected counts of all shards into the next model,
-so the number of shards changes nothing but rounding.
+so the number of shards changes nothing but rounding. The shards stay where they are, and only model
+rows move. Each corpus is fitted until the bound on its likelihood, summed over all its documents,
+stops rising.
 
 MLlib's LDA fits one corpus per call and holds its whole vocabulary in one process; here neither
 the number of corpora, nor the size of one, nor its vocabulary has to fit anywhere.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,7 +41,9 @@ TOPIC_WORD = ["topic_no", "word_rank", "term", "weight"]
 SHARD_KEY = ["corpus", "shard"]
 MODEL_KEY = ["corpus", "term"]
 MAX_COMMON_ROWS = 250_000
-MODEL_SCHEMA = "corpus string, term string, counts array<double>"
+MODEL_SCHEMA = (
+    "corpus string, term string, counts array<double>, bound double, history array<double>"
+)
 SHARD_SCHEMA = (
     "corpus string, shard bigint, n_shards bigint, n_documents bigint, vocabulary_size int, "
     "n_entries bigint, terms array<string>, doc_ids binary, entries binary"
@@ -47,15 +52,21 @@ SHARD_SCHEMA = (
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """`shard_entries` is the size of a shard, in pairs of a document and a term."""
+    """A fit ends once an iteration raises the bound by less than the share `tolerance`.
+
+    `shard_entries` is the size of a shard, in pairs of a document and a term.
+    """
 
     n_topics: int = 3
     seed: int = 42
-    iterations: int = 15
+    tolerance: float = 1e-3
+    max_iterations: int = 100
     shard_entries: int = 100_000
 
     def __post_init__(self):
         _check_range("n_topics", self.n_topics, TOPIC_RANGE)
+        if self.max_iterations < 1:
+            raise ValueError("max_iterations must be positive")
 
 
 @dataclass(frozen=True)
@@ -92,11 +103,16 @@ class TopicModel:
         line = F.format_string("Topic %d: %s", "topic_no", "top_words").alias("topic_line")
         return self.top_words(n_words).select(*TOPIC_WORD, line)
 
+    def bounds(self) -> DataFrame:
+        """Per corpus, the lower `bounds` on its log likelihood from the second iteration on."""
+        so_far = F.array_compact(F.array_append("history", F.col("bound"))).alias("bounds")
+        return self.counts.where(F.col("term") == TOTAL).select("corpus", so_far)
+
     def document_shares(self) -> DataFrame:
         """Per `doc_id` with vocabulary terms, its topic `shares`, which sum to 1."""
         infer = partial(topic_steps.topic_shares, n_topics=self.n_topics)
         exchange = _ModelExchange(spread(self.shards), self.n_topics)
-        return exchange.apply(infer, self.counts, "doc_id bigint, shares array<double>")
+        return exchange.apply(infer, self.counts, "doc_id bigint, shares array<double>")[0]
 
 
 class _ModelExchange:
@@ -120,22 +136,46 @@ class _ModelExchange:
             self.common = F.broadcast(self.uses.where(short & frequent))
             self.rare = asked.join(self.common, MODEL_KEY, "left_anti")
 
-    def apply(self, step: Callable, parts: DataFrame, schema: str) -> DataFrame:
-        """Map the shards with `step` under the model that `parts` add up to, computed once."""
+    @contextmanager
+    def in_place(self) -> Iterator[None]:
+        """Hold the shards, and which of them ask for each rare term, for many iterations.
+
+        Both are partitioned and sorted as their joins with the model need them, so neither is
+        shuffled again. Spark recomputes from the shard table whatever a lost executor held.
+        """
+
+        def placed(df: DataFrame, key: list[str]) -> DataFrame:
+            n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return df.repartition(n_partitions, *key).sortWithinPartitions(key)
+
+        with ExitStack() as held:
+            if self.rare is not None:
+                self.rare = held.enter_context(cached(placed(self.rare, MODEL_KEY)))
+                self.shards = placed(self.shards, SHARD_KEY)
+            held.enter_context(cached(self.shards))
+            yield
+
+    def apply(self, step: Callable, parts: DataFrame, schema: str) -> tuple[DataFrame, bool]:
+        """Map the shards with `step` under the model that `parts` add up to, computed once.
+
+        Also tells whether any corpus was still being fitted in those parts.
+        """
         if self.rare is None:
             nothing = F.lit(None).cast(f"array<struct<{MODEL_SCHEMA}>>")
             attached = self.shards.withColumn("rare", nothing)
             # Parts that are no more than the rows of a broadcast model need no shuffle.
-            counts = parts if self.few_uses else _add_up(parts, self.n_topics)
+            counts = (parts if self.few_uses else _add_up(parts, self.n_topics)).toArrow()
+            n_bounds = len(counts) - counts["bound"].null_count
         else:
-            counts = materialize(_add_up(parts, self.n_topics), "topic-model")
-            rows = F.collect_list(F.struct(*MODEL_KEY, "counts")).alias("rare")
-            found = self.rare.join(counts, MODEL_KEY).groupBy(SHARD_KEY).agg(rows)
+            whole = materialize(_add_up(parts, self.n_topics), "topic-model")
+            rows = F.collect_list(F.struct(whole.columns)).alias("rare")
+            found = self.rare.join(whole.hint("merge"), MODEL_KEY).groupBy(SHARD_KEY).agg(rows)
             attached = self.shards.join(found.hint("merge"), SHARD_KEY, "left")
-            counts = counts.join(self.common, MODEL_KEY, "left_semi")
-        model = topic_steps.add_up(counts.toArrow(), self.n_topics)
-        common = counts.sparkSession.sparkContext.broadcast(model)
-        return attached.mapInArrow(lambda batches: step(batches, common.value), schema)
+            counts = whole.join(self.common, MODEL_KEY, "left_semi").toArrow()
+            n_bounds = drop_nulls(whole, "bound").count()
+        model = topic_steps.add_up(counts, self.n_topics)
+        common = parts.sparkSession.sparkContext.broadcast(model)
+        return attached.mapInArrow(lambda own: step(own, common.value), schema), n_bounds > 0
 
 
 def headline_topics(
@@ -159,8 +199,8 @@ def topics_per_ticker(
         F.col("ticker").alias("corpus"), F.col("news_id").alias("doc_id"), "title"
     )
     shards = materialize(_pack_shards(documents, stops, settings.shard_entries), "topic-shards")
-    start = {"n_topics": settings.n_topics, "seed": settings.seed}
-    fit = partial(topic_steps.fit_whole, **start, iterations=settings.iterations)
+    stop = {"tolerance": settings.tolerance, "max_iterations": settings.max_iterations}
+    fit = partial(topic_steps.fit_whole, n_topics=settings.n_topics, seed=settings.seed, **stop)
     counts = spread(shards.where("n_shards = 1")).mapInArrow(fit, MODEL_SCHEMA)
     if not (divided := shards.where("n_shards > 1")).isEmpty():
         counts = counts.unionByName(_fit_divided(divided, settings))
@@ -218,18 +258,25 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
 def _fit_divided(shards: DataFrame, settings: TopicSettings) -> DataFrame:
     n_topics = settings.n_topics
     start = partial(topic_steps.starting_model, n_topics=n_topics, seed=settings.seed)
-    expect = partial(topic_steps.expected_counts, n_topics=n_topics)
-    with cached(spread(shards)) as held:
-        exchange = _ModelExchange(held, n_topics)
+    expect = partial(topic_steps.expected_counts, n_topics=n_topics, tolerance=settings.tolerance)
+    exchange = _ModelExchange(spread(shards), n_topics)
+    with exchange.in_place():
         parts = exchange.uses.where(F.col("term") != TOTAL).mapInArrow(start, MODEL_SCHEMA)
-        for _ in range(settings.iterations):
-            parts = exchange.apply(expect, parts, MODEL_SCHEMA)
-    return _add_up(parts, n_topics)
+        for iteration in range(1, settings.max_iterations + 1):
+            step = partial(expect, is_first=iteration == 1)
+            parts, was_moving = exchange.apply(step, parts, MODEL_SCHEMA)
+            if iteration > 2 and not was_moving:
+                break
+        return materialize(_add_up(parts, n_topics), "topic-model")
 
 
 def _add_up(parts: DataFrame, n_topics: int) -> DataFrame:
     sums = (F.sum(F.col("counts")[topic]) for topic in range(n_topics))
-    return parts.groupBy(MODEL_KEY).agg(F.array(*sums).alias("counts"))
+    # All shards of a corpus hold the same history.
+    history = F.get(F.collect_set("history"), 0).alias("history")
+    return parts.groupBy(MODEL_KEY).agg(
+        F.array(*sums).alias("counts"), F.sum("bound").alias("bound"), history
+    )
 
 
 def _check_range(name: str, value: int, allowed: range) -> None:
