@@ -93,6 +93,19 @@ def arima_backtest(series: DataFrame, holdout_start: date, order: int = ORDER) -
     )
 
 
+def arima_predictions(series: DataFrame, holdout_start: date, order: int = ORDER) -> DataFrame:
+    """Per day from `holdout_start` on, the next close that a model of the earlier days expects.
+
+    It is the column `arima_close`, and the day's own close for a ticker without such a model.
+    """
+    differences = _with_differences(series, order)
+    held_out = F.col("trade_date") >= clock_literal(holdout_start)
+    fitted = _with_coefficients(_sum_equations(differences.where(~held_out), order), order)
+    days = differences.where(held_out).join(fitted, "ticker", "left")
+    change = F.coalesce(_weighted(f"d{back}" for back in range(order)), F.lit(0.0))
+    return days.select("ticker", "trade_date", (F.col("c0") + change).alias("arima_close"))
+
+
 def _with_differences(series: DataFrame, order: int) -> DataFrame:
     """Per row, `c<k>` is the close k rows back and `d<k>` the change that led to it."""
     window = along_series()

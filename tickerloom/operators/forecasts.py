@@ -9,6 +9,8 @@ from tickerloom.operators.rows import distinct_tickers, drop_nulls, last_per_key
 
 MODEL_COLUMNS = ["arima_forecast", "sarima_forecast"]
 NEWEST_RUN_LAST = ["created_at", *MODEL_COLUMNS]
+# From the simplest model to the most complex, which is the order in which they win a tie.
+RIVALS = ("naive", "arima", "sarima", "trees")
 
 
 def forecast_both(series: DataFrame) -> DataFrame:
@@ -66,3 +68,19 @@ def forecast_accuracy(forecasts: DataFrame, series: DataFrame) -> DataFrame:
             F.avg(F.abs(F.col("sarima_forecast") - actual)).alias("sarima_mae"),
         )
     )
+
+
+def compare_models(predictions: DataFrame, *by: str) -> DataFrame:
+    """Per group, each rival's mean error as a share of the day's close, and the `best_model`.
+
+    `improvement` is the share of ARIMA's error that the trees save, or null if it made none.
+    """
+    misses = {name: F.abs(F.col(f"{name}_close") - F.col("next_close")) for name in RIVALS}
+    errors = predictions.groupBy(*by).agg(
+        F.count("*").alias("n_tested"),
+        *(F.avg(misses[name] / F.col("close_price")).alias(f"{name}_error") for name in RIVALS),
+    )
+    lowest = F.least(*(f"{name}_error" for name in RIVALS))
+    best = F.coalesce(*(F.when(F.col(f"{name}_error") == lowest, name) for name in RIVALS))
+    improvement = 1 - F.try_divide("trees_error", "arima_error")
+    return errors.withColumns({"best_model": best, "improvement": improvement})

@@ -76,6 +76,28 @@ def sarima_backtest(series: DataFrame, holdout_start: date, period: int = PERIOD
     return tested.select("ticker", "n_train", "n_tested", "errors.*").where("mae IS NOT NULL")
 
 
+def sarima_predictions(series: DataFrame, holdout_start: date, period: int = PERIOD) -> DataFrame:
+    """What `arima_predictions` gives, as `sarima_close`, and any `sarima_coefficients`."""
+
+    @F.pandas_udf("coefficients array<double>, expected array<double>")
+    def predict(closes: pd.Series, n_train: pd.Series) -> pd.DataFrame:
+        made = [_held_out_predictions(row, n, period) for row, n in zip(closes, n_train)]
+        return pd.DataFrame(made, columns=["coefficients", "expected"], dtype=object)
+
+    held_out = F.col("trade_date") >= clock_literal(holdout_start)
+    packed = _pack(
+        series,
+        F.count_if(~held_out).alias("n_train"),
+        F.sort_array(F.collect_list(F.when(held_out, F.col("trade_date")))).alias("dates"),
+    )
+    fitted = packed.where("size(dates) > 0").withColumn("fit", once(predict("closes", "n_train")))
+    return fitted.select(
+        "ticker",
+        F.inline(F.arrays_zip("dates", "fit.expected")).alias("trade_date", "sarima_close"),
+        F.col("fit.coefficients").alias("sarima_coefficients"),
+    )
+
+
 def _pack(series: DataFrame, *totals: Column) -> DataFrame:
     return series.groupBy("ticker").agg(*totals, closes_in_order())
 
@@ -100,6 +122,19 @@ def _held_out_errors(closes: np.ndarray, n_train: int, period: int) -> list[floa
     return [np.abs(errors).mean(), np.sqrt((errors**2).mean()), np.abs(changes).mean()]
 
 
+def _held_out_predictions(
+    closes: np.ndarray, n_train: int, period: int
+) -> tuple[np.ndarray | None, np.ndarray]:
+    known = _differenced(closes[:n_train], period)
+    if not _can_fit(known, period):
+        return None, closes[n_train:]
+    coefficients = _minimize_css(known, period)
+    # A close less its residual is what the model expected, so any value serves after the last.
+    continued = np.append(closes, closes[-1])
+    _, residuals = _residuals(_differenced(continued, period), coefficients, period)
+    return coefficients, continued[n_train + 1 :] - residuals[len(known) + 1 :]
+
+
 def _differenced(closes: np.ndarray, period: int) -> np.ndarray:
     changes = np.diff(closes)
     return changes[period:] - changes[:-period]

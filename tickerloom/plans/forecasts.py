@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs import forecasting
+from tickerloom.jobs.benchmark import benchmark_models
 from tickerloom.operators import arima, forecasts, predictors, sarima
 from tickerloom.operators.insights import yearly_sentiment
 from tickerloom.operators.prices import close_series, positive_close_series
@@ -136,6 +137,19 @@ def price_boosted_trees(
     return predictors.predict_close(held_out, path)
 
 
+def price_model_benchmark(
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Per ticker, the held-out errors of the trees, ARIMA, SARIMA and the last close."""
+    inputs = _prices(spark, data_dir), _sentiment(spark, data_dir)
+    return benchmark_models(*inputs, holdout_start, fresh_path(spark, "models")).per_ticker.select(
+        "ticker",
+        F.col("n_tested").cast("int"),
+        *(f"{name}_error" for name in forecasts.RIVALS),
+        *("sarima_coefficients", "best_model", "improvement"),
+    )
+
+
 def serve_price_predictions(
     spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
