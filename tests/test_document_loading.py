@@ -2,8 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, sql_rows
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    fail,
+    reopen,
+    rows,
+    rows_scanned,
+    run_sql,
+    sql_rows,
+)
 from tickerloom.jobs.documents import ingest_filings, ingest_news
+from tickerloom.operators.articles import examine_replies
 from tickerloom.plans import filings, news
 from tickerloom.plans.context import NIGHTLY_RUN, warehouse_with
 from tickerloom.sources.files import read_table, write_files
@@ -49,3 +59,59 @@ def test_news_from_json_lines_is_stored_once_with_ids_and_rejects(spark, odd_dir
     assert rows(warehouse.news_quarantine.read()) == rejects
     total, distinct = warehouse.news.read().agg(F.count("*"), F.count_distinct("news_id")).first()
     assert total == distinct
+
+
+def test_only_new_replies_are_parsed_and_without_any_nothing_is_written(
+    spark, warehouse, odd_dir, monkeypatch
+):
+    feed, universe = (read_table(spark, odd_dir, name) for name in ("news_feed", "universe"))
+    parsed = []
+
+    def load(replies, tracked) -> list[int]:
+        parsed.clear()
+        ingest_news(warehouse, replies, tracked, NIGHTLY_RUN)
+        return parsed
+
+    def examine(replies):
+        parsed.extend(sorted(row.fetch_id for row in replies.collect()))
+        return examine_replies(replies)
+
+    monkeypatch.setattr("tickerloom.jobs.documents.examine_replies", examine)
+    some = universe.where("ticker = 'BBB'")
+    assert load(feed.where("fetch_id != 3"), some) == [4, 5]
+    assert load(feed, some) == [3]
+    assert load(feed, universe.where("ticker != 'AAA'")) == [6, 7, 8]
+    files = data_files(warehouse.location)
+    assert load(feed, some) == [] and data_files(warehouse.location) == files
+    recorded = rows(warehouse.processed_replies.read().select("fetch_id", "run_no"))
+    assert recorded == [(3, 2), (4, 1), (5, 1), (6, 3), (7, 3), (8, 3)]
+
+
+def test_the_new_replies_ids_reach_the_scan_of_the_texts(spark, warehouse, tmp_path, monkeypatch):
+    columns = ["id fetch_id", "'A' ticker", "localtimestamp() fetched_at", "'[]' articles"]
+    landed = spark.range(20_000, numPartitions=20).selectExpr(*columns)
+    write_files(landed, str(tmp_path / "news_feed.parquet"))
+    feed, scanned = read_table(spark, str(tmp_path), "news_feed"), []
+    ingest_news(warehouse, feed.where("fetch_id BETWEEN 1 AND 17999"), landed, NIGHTLY_RUN)
+
+    def examine(replies):
+        scanned.append(rows_scanned(replies, "news_feed"))
+        return examine_replies(replies)
+
+    monkeypatch.setattr("tickerloom.jobs.documents.examine_replies", examine)
+    ingest_news(warehouse, feed, landed, NIGHTLY_RUN)
+    assert scanned == [3000] and warehouse.processed_replies.read().count() == 20_000
+
+
+def test_a_stop_before_the_record_changes_neither_headlines_nor_counts(spark, odd_dir, monkeypatch):
+    inputs = [read_table(spark, odd_dir, name) for name in ("news_feed", "universe")]
+    unbroken, broken = (warehouse_with(spark, odd_dir, "news") for _ in range(2))
+    added = ingest_news(unbroken, *inputs, NIGHTLY_RUN)
+    monkeypatch.setattr(broken.processed_replies, "append", fail)
+    with pytest.raises(OSError):
+        ingest_news(broken, *inputs, NIGHTLY_RUN)
+    restarted = reopen(broken)
+    assert ingest_news(restarted, *inputs, NIGHTLY_RUN).isEmpty()
+    for name in ("news", "news_quarantine", "processed_replies"):
+        assert rows(getattr(restarted, name).read()) == rows(getattr(unbroken, name).read())
+    assert restarted.processed_replies.read().agg(F.sum("n_added")).first()[0] == added.count()

@@ -1,7 +1,16 @@
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, fail, reopen, rows, run_sql, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    fail,
+    reopen,
+    rows,
+    run_sql,
+    sql_rows,
+    write_tables,
+)
 from tickerloom.jobs import loads
 from tickerloom.jobs.steps import StepFailed
 from tickerloom.plans.bars import FIRST_OF_DAY_SQL, SEVEN_YEARS_OF_BARS_SQL
@@ -15,7 +24,7 @@ STORED = ("news", "prices_daily", "filings")
 
 def contents(warehouse) -> dict[str, list]:
     tables = [*warehouse.core_tables, warehouse.price_quarantine, warehouse.news_quarantine]
-    tables.append(warehouse.sectionless_reports)
+    tables += [warehouse.sectionless_reports, warehouse.processed_replies]
     return {table.name: rows(table.read()) for table in tables}
 
 
@@ -33,6 +42,19 @@ def test_a_second_nightly_load_adds_nothing(spark, odd_dir, loaded):
     assert contents(loaded) == before
 
 
+def test_the_growth_report_opens_only_the_files_since_the_last_one(spark, odd_dir, monkeypatch):
+    warehouse, landing = warehouse_with(spark, odd_dir, *STORED), loads.Landing(spark, odd_dir)
+    one_day, n_days = landing.read("prices_daily").limit(1), landing.read("prices_daily").count()
+    monkeypatch.setattr(loads, "load_feeds", lambda own, *_: own.prices_daily.append(one_day))
+    loads.daily_load(warehouse, landing, NIGHTLY_RUN)
+    for name in STORED:
+        for path in data_files(getattr(warehouse, name).location):
+            path.write_text("deliberately spoilt, so that opening it fails")
+    warehouse.prices_daily.append(one_day)
+    report = rows(loads.daily_load(reopen(warehouse), landing, NIGHTLY_RUN))
+    assert ("prices_daily", n_days + 2, 1, n_days + 3) in report
+
+
 @pytest.mark.parametrize(
     ("function", "step"),
     [

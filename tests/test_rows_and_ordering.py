@@ -1,10 +1,12 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, session_settings
-from tickerloom.operators.ordering import SortedRows, with_new_ids
+from tickerloom.operators.ordering import SortedRows, stretch_of_rows, with_new_ids
 from tickerloom.operators.rows import (
+    covers_values,
     distinct_tickers,
     drop_empty,
     filter_ticker,
@@ -72,3 +74,28 @@ def test_new_ids_are_distinct_and_independent_of_partitioning(spark):
     numbered = with_new_ids(keys, ["k"], "id", above=1000)
     assert numbered.agg(F.count_distinct("id"), F.min("id") > 1000).first() == (200_000, True)
     assert numbered.exceptAll(with_new_ids(keys.repartition(3), ["k"], "id", 1000)).isEmpty()
+
+
+def test_selection_finds_the_bounds_that_a_sort_would(spark):
+    values = [-(2**63), -5, 0, 0, 0, 7, *range(10**6, 10**6 + 30_000, 3), 2**40, 2**63 - 1]
+    numbers = frame(spark, "n bigint", [(value,) for value in [None, *reversed(values), None]])
+    for start, stop in [(0, 1), (3, 6), (4000, 4500), (10_005, 10_007), (9000, 20_000), (0, 10**9)]:
+        page = values[start:stop]
+        expected = (page[0], page[-1], values.index(page[0]))
+        assert stretch_of_rows(numbers, "n", start, stop) == expected
+    assert stretch_of_rows(numbers, "n", len(values), len(values) + 2) is None
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id * 3074457345618",
+        "string(id)",
+        "date_from_unix_date(int(id % 9000))",
+        "TIMESTAMP_NTZ '2024-10-06 02:10' + INTERVAL 1 MINUTE * id",
+    ],
+)
+@pytest.mark.parametrize("n_rows", [0, 5, 3000])
+def test_a_covering_condition_lets_every_value_of_its_batch_pass(spark, value, n_rows):
+    batch = spark.range(-n_rows * 500, n_rows * 500, 997).selectExpr(f"{value} AS value")
+    assert batch.where(covers_values(batch, "value")).count() == batch.count()

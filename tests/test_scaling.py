@@ -11,14 +11,14 @@ from tests import odd_tables
 from tests.support import final_plan, frame, rows, session_settings
 from tickerloom import runtime
 from tickerloom.functions.dates import Span
-from tickerloom.jobs.documents import ingest_filings, ingest_news
+from tickerloom.jobs.documents import ingest_filings, store_replies
 from tickerloom.jobs.prices import promote_pages
 from tickerloom.operators.bars import bar_rejects, daily_bars, valid_bars
 from tickerloom.operators.filings import newest_of_each_year, wanted_reports, wanted_sections
 from tickerloom.operators.forecasts import forecast_both
 from tickerloom.operators.rows import lookup_join
 from tickerloom.plans import filings, prices, search, sentiment, statements, topics
-from tickerloom.plans.context import NIGHTLY_RUN
+from tickerloom.plans.context import NIGHTLY_RUN, warehouse_with
 from tickerloom.sources.files import read_table
 from tickerloom.sources.schemas import FILING_FEED
 
@@ -107,7 +107,7 @@ def test_the_ids_of_the_wanted_reports_reach_the_scan_of_the_bodies(spark, small
     assert wanted_sections(feed, wanted_reports(chosen.limit(0))).isEmpty()
 
 
-def test_a_news_load_reads_each_reply_once(spark, warehouse, odd_dir, large_inputs):
+def test_storing_replies_reads_each_reply_once(spark, warehouse, odd_dir, large_inputs):
     feed, universe = (read_table(spark, odd_dir, name) for name in ("news_feed", "universe"))
     n_read = spark.sparkContext.accumulator(0)
 
@@ -116,24 +116,28 @@ def test_a_news_load_reads_each_reply_once(spark, warehouse, odd_dir, large_inpu
             n_read.add(len(batch))
             yield batch
 
-    added = ingest_news(warehouse, feed.mapInArrow(count, feed.schema), universe, NIGHTLY_RUN)
+    added = store_replies(warehouse, feed.mapInArrow(count, feed.schema), universe, NIGHTLY_RUN)
     assert added.count() and warehouse.news_quarantine.read().count()
     assert n_read.value == feed.count()
 
 
-def test_one_page_reads_whole_rows_only_in_its_own_range(spark, warehouse, odd_dir, monkeypatch):
+def test_one_page_sorts_nothing_and_opens_only_its_own_years(
+    spark, odd_dir, monkeypatch, large_inputs
+):
+    warehouse = warehouse_with(spark, odd_dir, "prices_daily")
     plans, write = [], runtime.write_once
 
     def record(df, path: str) -> None:
-        plans.append(final_plan(df))
+        plans.append((df._jdf.queryExecution().executedPlan().toString(), df.inputFiles()))
         write(df, path)
 
     monkeypatch.setattr(runtime, "write_once", record)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         promote_pages(warehouse, read_table(spark, odd_dir, "price_feed"), 5, 5, max_pages=1)
-    ranking, promoting = plans
-    assert "close_price" not in ranking
+    ((promoting, files),) = plans
+    assert "rangepartitioning" not in promoting
     assert "GreaterThanOrEqual(seq," in promoting and "LessThanOrEqual(seq," in promoting
+    assert set(re.findall(r"part_no=(\d+)", " ".join(files))) == {"2024"}
 
 
 def test_both_forecasts_share_one_shuffle(spark, small_dir):

@@ -80,15 +80,14 @@ def test_approximate_search_finds_nine_in_ten_with_true_scores(spark, request, s
 
 @pytest.mark.parametrize(("noise", "most_probes"), [(0.5, 15), (100.0, 55)])
 def test_the_index_probes_few_cells_only_where_the_data_allows(
-    spark, tmp_path, strategy, noise, most_probes
+    spark, strategy, noise, most_probes
 ):
     chunks = frame(spark, PASSAGES, [(f"c{n}", v) for n, v in enumerate(clustered(3000, 1, noise))])
     questions = frame(spark, QUESTIONS, [(n, 15, v) for n, v in enumerate(clustered(20, 2, noise))])
-    VectorIndex.build(chunks, str(tmp_path / "index"))
-    index = VectorIndex(spark, str(tmp_path / "index"))
-    assert index.probe(questions, 15, 0.97)[1] <= most_probes
+    found = VectorIndex.build(chunks).search(questions)
+    assert found.n_probes <= most_probes and found.n_candidates == 60
     exact = rows(search.cosine_top_k(questions, chunks))
-    assert recall(rows(index.search(questions)), exact) >= 0.9
+    assert recall(rows(found.hits), exact) >= 0.9
 
 
 @pytest.mark.parametrize(
@@ -96,21 +95,21 @@ def test_the_index_probes_few_cells_only_where_the_data_allows(
     [[vector(1.0)] * 40, [vector(1.0), vector(-1.0)] * 20, [None] * 5000 + [vector(1.0)] * 15],
     ids=["equal", "opposite", "mostly null"],
 )
-def test_the_index_copes_with_degenerate_collections(spark, tmp_path, vectors):
+def test_the_index_copes_with_degenerate_collections(spark, vectors):
     chunks = frame(spark, PASSAGES, [(f"c{n}", v) for n, v in enumerate(vectors)])
-    index = VectorIndex.build(chunks, str(tmp_path / "index"))
-    hits = rows(index.search(frame(spark, QUESTIONS, [(1, None, vector(2.0))])))
+    index = VectorIndex.build(chunks)
+    hits = rows(index.search(frame(spark, QUESTIONS, [(1, None, vector(2.0))])).hits)
     assert [hit[3] for hit in hits] == [1.0] * 15
 
 
-def test_chunks_added_to_a_stored_index_are_found_once(spark, tmp_path):
-    passages = [(f"c{n}", v) for n, v in enumerate(clustered(300, seed=1))]
-    VectorIndex.build(frame(spark, PASSAGES, passages[:200]), str(tmp_path / "index"))
-    index = VectorIndex(spark, str(tmp_path / "index"))
-    index.add(frame(spark, PASSAGES, passages[100:]))
-    questions = frame(spark, QUESTIONS, [(n, 2, passages[n][1]) for n in (0, 150, 299)])
-    hits = rows(index.search(questions, k=2))
-    assert [hit[2] for hit in hits if hit[3] == 1.0] == ["c0", "c150", "c299"]
+def test_the_shortlist_grows_where_codes_cannot_tell_the_passages_apart(spark):
+    draw = np.random.default_rng(3)
+    passages = [(f"c{n}", v) for n, v in enumerate((1 + draw.normal(0, 2e-3, (300, 16))).tolist())]
+    asked = [(n, 15, v) for n, v in enumerate(draw.normal(size=(5, 16)).tolist())]
+    chunks, questions = frame(spark, PASSAGES, passages), frame(spark, QUESTIONS, asked)
+    found = VectorIndex.build(chunks, dim=16).search(questions)
+    assert found.n_candidates > 60
+    assert recall(rows(found.hits), rows(search.cosine_top_k(questions, chunks, dim=16))) >= 0.9
 
 
 def test_merging_in_two_levels_finds_the_same_hits(spark, small_dir, large_inputs):

@@ -1,4 +1,5 @@
 import os
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -6,9 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import vector
-from tests.support import data_files, fail, frame, reopen, rows
+from tests.support import (
+    data_files,
+    fail,
+    final_plan,
+    frame,
+    reopen,
+    rows,
+    rows_scanned,
+    with_small_buckets,
+)
 from tickerloom.functions.dates import Span
 from tickerloom.sources import schemas, tables
+from tickerloom.sources.tables import load_stamp
 from tickerloom.sources.warehouse import Warehouse
 
 DAY = date(2024, 1, 2)
@@ -91,11 +102,11 @@ def test_the_last_upsert_of_a_key_wins_also_after_compacting(spark, warehouse):
     assert texts(warehouse) == expected
     warehouse.chunks.compact()
     assert texts(warehouse) == expected
-    assert warehouse.chunks.loads().count() == 4
+    assert warehouse.chunks.stored().count() == 4
     warehouse.setup()
-    assert warehouse.chunks.loads().count() == 4
+    assert warehouse.chunks.stored().count() == 4
     reopened = reopen(warehouse)
-    assert reopened.chunks.loads().count() == 4
+    assert reopened.chunks.stored().count() == 4
     reopened.chunks.upsert(frame(spark, schemas.CHUNKS, [chunk("a", "new")]))
     assert texts(reopened) == [("a", "new"), *expected[1:]]
 
@@ -116,55 +127,134 @@ def test_a_replacement_is_all_or_nothing_and_deletes_no_file(spark, warehouse):
 
 def test_files_of_a_commit_that_broke_off_are_not_repeated(spark, warehouse):
     warehouse.setup()
-    keys = [("A", 2020), ("B", 2020)]
-    half_written = Path(warehouse.index_ledger.location.removeprefix("file:")) / "load_no=1"
-    frame(spark, schemas.INDEX_LEDGER, keys[:1]).write.parquet(str(half_written))
+    keys = [("A", 2020), ("B", 2020), ("C", 2020)]
+    folder = Path(warehouse.index_ledger.location.removeprefix("file:")) / "edition-0"
+    # A killed job has moved one task's file into place, and left another among its drafts.
+    for key, place in zip(keys, ("", "_temporary/0/task_202401010000_0001_m_000001")):
+        frame(spark, schemas.INDEX_LEDGER, [key]).write.parquet(str(folder / place / "part_no=0"))
     warehouse.setup()
     warehouse.index_ledger.append_unseen(frame(spark, schemas.INDEX_LEDGER, keys))
     assert rows(warehouse.index_ledger.read()) == keys
 
 
-def test_many_small_loads_stay_few_partitions_and_spare_a_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 4)
-    warehouse = Warehouse(spark, str(tmp_path / "it's merged"), "merged_")
-    table = warehouse.prices_daily
-    large = spark.range(50_000).selectExpr(
-        "md5(string(id)) AS ticker", "DATE '2020-01-02' AS trade_date", "0d AS close_price"
-    )
-    base_files = set(table.append(large.withColumn("volume", F.lit(-1))).inputFiles())
-    days = [("A", DAY if n % 3 else None, 1.0, n) for n in range(10)]
-    added = []
+def test_loads_add_no_partitions_and_stay_apart_after_compacting(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's compact"), "compact_")
+    table, days = warehouse.prices_daily, [("A", DAY if n % 3 else None, 1.0, n) for n in range(6)]
+    stamps, added = [], []
     for day in days:
+        stamps.append(load_stamp())
         added.append(table.append(frame(spark, schemas.PRICES_DAILY, [day])))
-        assert spark.sql(f"SHOW PARTITIONS {table.catalog_name}").count() <= 2 * 4
+    assert spark.sql(f"SHOW PARTITIONS {table.catalog_name}").count() == 2
+    assert rows_scanned(table.written_after(stamps[4]), table.name) == 2
+
+    reopen(warehouse).prices_daily.compact()
+    table.append(frame(spark, schemas.PRICES_DAILY, days[:1]))
+    assert len(table.read().inputFiles()) == 3
     for opened in (table, reopen(warehouse).prices_daily):
-        assert rows(opened.written_after(1)) == rows(days)
-        assert base_files <= set(opened.read().inputFiles())
-    assert rows(added[0]) == days[:1]
-    with pytest.raises(ValueError, match="merged"):
-        table.written_after(2)
-    assert f"{table.location}/load_no=2" in table.expired_folders()
+        assert rows(opened.written_after(stamps[4])) == rows(days[:1] + days[4:])
+    assert [rows(own) for own in added] == [[day] for day in days]
+    assert table.expired_folders() == [f"{table.location}/edition-0"]
 
 
 @pytest.mark.parametrize("finished", [False, True])
-def test_a_stop_during_a_merge_loses_and_repeats_nothing(spark, warehouse, monkeypatch, finished):
+def test_a_stop_while_compacting_loses_and_repeats_nothing(spark, warehouse, monkeypatch, finished):
     ledger, keys = warehouse.index_ledger, [("A", 2020), ("B", 2021), ("C", 2022)]
     for key in keys[:2]:
         ledger.append(frame(spark, schemas.INDEX_LEDGER, [key]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ledger, "create", fail)
+        patch.setattr(ledger, "_alter", fail)
         patch.setattr(tables, "MARK_SUCCESS", dict.fromkeys(tables.MARK_SUCCESS, finished))
         ledger.compact()
     assert rows(reopen(warehouse).index_ledger.read()) == keys[:2]
     ledger.append(frame(spark, schemas.INDEX_LEDGER, keys[2:]))
-    assert len(ledger.expired_folders()) == (2 if finished else 1)
+    assert ledger.expired_folders() == [f"{ledger.location}/edition-{0 if finished else 1}"]
     ledger.compact()
     assert rows(ledger.read()) == rows(reopen(warehouse).index_ledger.read()) == keys
 
 
-def test_a_late_close_opens_only_its_own_bucket(spark, warehouse, large_inputs):
+def filing_chunks(spark, filings: range, text: str):
+    records = [chunk(f"T{filing}_2024_{n}", text) for filing in filings for n in range(5)]
+    return frame(spark, schemas.CHUNKS, records)
+
+
+def test_an_upsert_rewrites_only_its_own_buckets_and_reads_have_no_join(spark, tmp_path):
+    warehouse = with_small_buckets(spark, tmp_path, 8000)
+    table = warehouse.chunks
+    table.upsert(filing_chunks(spark, range(1), "old").coalesce(1))
+    assert table.n_buckets == 1
+    table.upsert(filing_chunks(spark, range(1, 40), "old"))
+    table.upsert(filing_chunks(spark, range(1), "old").coalesce(1))
+    before = set(table.read().inputFiles())
+    assert table.n_buckets >= len(before) >= 4
+
+    table.upsert(filing_chunks(spark, range(7, 8), "new").coalesce(1))
+    after = set(table.read().inputFiles())
+    assert len(before - after) == len(after - before) == 1
+    assert "Join" not in final_plan(spark.table(table.catalog_name))
+    for folder in table.expired_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    ids = [(f, f"T{f}_2024_{n}") for f in range(40) for n in range(5)]
+    expected = sorted((name, "new" if f == 7 else "old") for f, name in ids)
+    assert texts(warehouse) == texts(reopen(warehouse)) == expected
+    assert len(data_files(table.location)) == len(after)
+
+
+@pytest.mark.parametrize("finished", [False, True])
+def test_a_stopped_upsert_is_all_or_nothing(spark, tmp_path, monkeypatch, finished):
+    warehouse = with_small_buckets(spark, tmp_path, 8000)
+    warehouse.chunks.upsert(filing_chunks(spark, range(1), "old").coalesce(1))
+    before, batch = texts(warehouse), filing_chunks(spark, range(9), "new")
+    after = rows(batch.select("chunk_id", "chunk_text"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.chunks, "_alter", fail)
+        patch.setattr(tables, "MARK_SUCCESS", dict.fromkeys(tables.MARK_SUCCESS, finished))
+        warehouse.chunks.upsert(batch)
+    assert texts(reopen(warehouse)) == texts(warehouse) == (after if finished else before)
+    warehouse.chunks.upsert(batch)
+    assert texts(reopen(warehouse)) == texts(warehouse) == after
+
+
+def test_a_late_close_opens_only_its_own_bucket(spark, tmp_path, large_inputs):
+    history = with_small_buckets(spark, tmp_path, 4000).close_history
     closes = [(f"T{n}", DAY, 1.0) for n in range(100)]
-    warehouse.close_history.append(frame(spark, schemas.CLOSE_HISTORY, closes))
-    batch = frame(spark, schemas.CLOSE_HISTORY, closes[:1])
-    found = warehouse.close_history.matching(batch, ["ticker"])
-    assert rows(found) == closes[:1] and len(found.inputFiles()) == 1
+    for part in (closes[:99], closes[99:]):
+        history.append(frame(spark, schemas.CLOSE_HISTORY, part))
+    found = history.matching(frame(spark, schemas.CLOSE_HISTORY, closes[:1]), ["ticker"])
+    assert rows(found) == closes[:1] and len(found.inputFiles()) == 1 < history.n_buckets
+    assert rows(history.read()) == rows(closes)
+
+
+def scores(ids):
+    return ids.selectExpr("id news_id", "'A' ticker", "DATE '2024-01-02' news_date", "0d sentiment")
+
+
+def rejects(ids):
+    return ids.selectExpr("id record_id", "'p' feed", "0 article_no", "'' reason", "'' raw_record")
+
+
+@pytest.mark.parametrize(
+    ("name", "with_ids"), [("headline_scores", scores), ("price_quarantine", rejects)]
+)
+def test_bloom_filters_let_a_small_batch_skip_most_of_a_table(
+    spark, warehouse, large_inputs, name, with_ids
+):
+    # Every file spans all ids, so only its Bloom filter can rule one out.
+    table, ids = getattr(warehouse, name), spark.range(0, 80_000, 2).repartition(20)
+    table.append(with_ids(ids))
+    batch = with_ids(spark.range(40_001, 40_099, 2).union(spark.range(40_000, 40_001)))
+    found = table.matching(batch, table.key)
+    assert found.count() == 1 and rows_scanned(found, name) <= 0.4 * 40_000
+    assert table.append_increment(batch).count() == 49
+
+
+def test_one_straggler_among_many_new_ids_brings_in_little(spark, warehouse, large_inputs):
+    table = warehouse.price_quarantine
+    table.append(rejects(spark.range(100_000, numPartitions=20)))
+    found = table.matching(rejects(spark.range(99_000, 103_000).union(spark.range(1))), table.key)
+    assert found.count() == 1001 and rows_scanned(found, table.name) <= 10_000
+
+
+def test_a_folder_with_foreign_contents_is_refused(spark, tmp_path):
+    (tmp_path / "stage" / "news" / "year=2024").mkdir(parents=True)
+    with pytest.raises(ValueError, match="only its editions"):
+        Warehouse(spark, str(tmp_path), "foreign_").news.read()

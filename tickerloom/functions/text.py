@@ -50,6 +50,11 @@ def chunk_id(ticker: ColumnOrName, year: ColumnOrName, index: ColumnOrName) -> C
     return F.concat_ws("_", ticker, year, index)
 
 
+def filing_of_chunk(chunk: ColumnOrName) -> Column:
+    """A `chunk_id` without its index. An id of another form stays as it is."""
+    return F.regexp_replace(chunk, r"(_\d{4})_\d+$", "$1")
+
+
 def strip_code_fences(column: ColumnOrName, language: str = "sql") -> Column:
     """A model's reply without Markdown fences and outer white space."""
     unfenced = F.replace(F.replace(column, F.lit(f"```{language}")), F.lit("```"))

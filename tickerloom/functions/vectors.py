@@ -11,19 +11,27 @@ from tickerloom.functions.columns import ColumnOrName, is_finite
 DIMENSIONS = 768
 
 
-def is_usable_vector(column: ColumnOrName) -> Column:
-    """Whether a vector has the right length and only finite values, not all of them zero."""
+def is_usable_vector(column: ColumnOrName, dim: int = DIMENSIONS) -> Column:
+    """Whether a vector has `dim` values, all of them finite and not all of them zero."""
     return (
-        (F.size(column) == DIMENSIONS)
+        (F.size(column) == dim)
         & F.forall(column, is_finite)
         & F.exists(column, lambda value: value != 0)
     )
 
 
-def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the usable vectors, and those vectors at length 1 in double precision."""
-    sized = pc.equal(pc.list_value_length(vectors), DIMENSIONS).fill_null(False)
-    matrix = as_matrix(vectors.filter(sized), DIMENSIONS)
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the usable vectors, and those vectors at length 1 in double precision.
+
+    They may be lists of numbers, or quantised to one signed byte per value.
+    """
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        sized = pc.equal(pc.binary_length(vectors), dim).fill_null(False)
+        codes = b"".join(vectors.filter(sized).to_pylist())
+        matrix = np.frombuffer(codes, np.int8).reshape(-1, dim)
+    else:
+        sized = pc.equal(pc.list_value_length(vectors), dim).fill_null(False)
+        matrix = as_matrix(vectors.filter(sized), dim)
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     usable = np.isfinite(lengths) & (lengths > 0)
     return np.flatnonzero(sized)[usable], matrix[usable] / lengths[usable, None]

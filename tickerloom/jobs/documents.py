@@ -4,12 +4,15 @@ Stored rows never change, so these jobs can be repeated or restarted. Each retur
 it added.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import Span
 from tickerloom.operators.articles import (
+    REPLY_KEY,
     accepted_articles,
     article_rejects,
     examine_replies,
@@ -26,12 +29,20 @@ from tickerloom.operators.filings import (
     wanted_reports,
     wanted_sections,
 )
-from tickerloom.operators.rows import filter_universe
+from tickerloom.operators.rows import (
+    covers_values,
+    drop_nulls,
+    filter_universe,
+    matching_rows,
+    row_counts,
+)
 from tickerloom.runtime import materialize, run_together, spread
 from tickerloom.sources.warehouse import Warehouse
 
 NEWS_DAYS = 7 * 365
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     """Keep each malformed reply or article, once, with the reason for its rejection."""
@@ -48,14 +59,63 @@ def ingest_news(
     universe: DataFrame,
     run_time: datetime,
     days: int = NEWS_DAYS,
+    run_no: int | None = None,
+) -> DataFrame:
+    """Do `store_replies` for the tracked tickers' replies that no earlier run has processed.
+
+    They are chosen by id and ticker alone, so late replies load too, as do the old ones of a newly
+    tracked ticker. Their ids then reach the scan of the texts; with none, nothing is parsed or
+    written. A reply without an id can't be told again and is processed by every run.
+
+    Only once its headlines are stored does a reply enter `processed_replies`, with its counts and
+    `run_no`, by default one above the last. Headlines keep their reply's id, so the counts come out
+    the same after a restart.
+    """
+    record = warehouse.processed_replies
+    landed = filter_universe(replies.select(REPLY_KEY), universe)
+    pending = materialize(record.unseen(landed), "pending-replies")
+    if pending.isEmpty():
+        log.info("no new replies")
+        return warehouse.news.read().limit(0)
+    may_be_pending, reply = covers_values(pending, "fetch_id"), F.struct(REPLY_KEY).alias("reply")
+    nearby = replies.where(may_be_pending | F.col("fetch_id").isNull()).select("*", reply)
+    examined = _examine(matching_rows(nearby, pending.select(reply), ["reply"]))
+    recent = Span.trailing(run_time, days, from_midnight=False)
+    added = _store(warehouse, examined, universe, recent)
+
+    tallies = {
+        "n_pending": drop_nulls(pending, "fetch_id"),
+        "n_articles": accepted_articles(examined),
+        "n_rejected": drop_nulls(examined, "reason"),
+        "n_added": warehouse.news.stored().where(may_be_pending),
+    }
+    following = record.read().select(F.coalesce(F.max("run_no"), F.lit(0)) + 1).scalar()
+    counted = row_counts(tallies, REPLY_KEY).where("n_pending > 0")
+    record.append(counted.withColumn("run_no", following if run_no is None else F.lit(run_no)))
+    return added
+
+
+def store_replies(
+    warehouse: Warehouse,
+    replies: DataFrame,
+    universe: DataFrame,
+    run_time: datetime,
+    days: int = NEWS_DAYS,
 ) -> DataFrame:
     """Add the tracked tickers' unseen headlines from `days` before the run, in UTC, on.
 
     Each reply is parsed once, for both its headlines and its rejects.
     """
-    examined = materialize(examine_replies(spread(replies)), "articles")
-    recent = Span.trailing(run_time, days, from_midnight=False).contains("news_time")
-    articles = accepted_articles(examined).where(recent)
+    recent = Span.trailing(run_time, days, from_midnight=False)
+    return _store(warehouse, _examine(replies), universe, recent)
+
+
+def _examine(replies: DataFrame) -> DataFrame:
+    return materialize(examine_replies(spread(replies)), "articles")
+
+
+def _store(warehouse: Warehouse, examined: DataFrame, universe: DataFrame, span: Span) -> DataFrame:
+    articles = accepted_articles(examined).where(span.contains("news_time"))
     headlines = filter_universe(first_headlines(articles), universe)
     added, _ = run_together(
         warehouse.spark,

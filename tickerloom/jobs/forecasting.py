@@ -15,6 +15,7 @@ from tickerloom.operators.prices import (
     min_history,
     tracked_series,
 )
+from tickerloom.operators.rows import new_rows
 from tickerloom.runtime import materialize
 from tickerloom.sources.warehouse import Warehouse
 
@@ -29,16 +30,21 @@ def append_forecasts(
     universe: DataFrame,
     run_time: datetime,
     days: int = HISTORY_DAYS,
+    resumed_from: int | None = None,
 ) -> DataFrame:
     """Forecast the tracked tickers from their last `days`, and append the stamped forecasts.
 
-    The table keeps every run, so repeating this appends again. Returns the new rows with each
-    model's status.
+    The table keeps every run, so repeating this appends again, unless it is `resumed_from` a
+    `load_stamp` taken before the first attempt. Returns the run's rows with each model's status.
     """
     window = prices.where(Span.trailing(run_time, days).contains("trade_date"))
     forecasts = forecast_both(tracked_series(close_series(window), universe))
     stamped = materialize(forecasts.withColumn("created_at", clock_literal(run_time)), "forecasts")
-    warehouse.forecasts.append(stamped)
+    missing = stamped
+    if resumed_from is not None:
+        attempted = warehouse.forecasts.written_after(resumed_from)
+        missing = new_rows(stamped, attempted, ["ticker", "created_at"])
+    warehouse.forecasts.append(missing)
     return stamped
 
 

@@ -1,7 +1,8 @@
 """Making stored sections searchable.
 
-Vectors are stored before their section enters the ledger. A run that stops in between leaves the
-section pending, and the next run replaces the same records by id.
+Vectors are stored, and posted if the collection has an index, before their section enters the
+ledger. A run that stops in between leaves the section pending, and the next run replaces the same
+records by id.
 """
 
 import logging
@@ -11,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.jobs.collection import VectorCollection
 from tickerloom.jobs.documents import ingest_filings
 from tickerloom.jobs.steps import step
 from tickerloom.operators.embedding import Encoder, require_dimensions, vector_records
 from tickerloom.operators.filings import SECTION_KEY, first_sections, lookup_sections, pending_keys
 from tickerloom.operators.rows import drop_nulls, row_counts
 from tickerloom.runtime import materialize, spread
-from tickerloom.sources.tables import LOAD_NO
 from tickerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,15 +26,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Indexed:
-    """What one run wrote, read from the tables: vector `records` and ledger `keys`."""
+    """What one run wrote: vector `records` and ledger `keys`."""
 
     records: DataFrame
     keys: DataFrame
 
 
 def upsert_vectors(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Insert or replace records by id. One vector of the wrong length refuses the whole batch."""
-    return warehouse.chunks.upsert(require_dimensions(records))
+    """Insert or replace records by id. One null or wrongly sized vector refuses the whole batch."""
+    collection = VectorCollection(warehouse)
+    return collection.upsert(require_dimensions(records, collection.dim))
+
+
+def _embed_and_store(warehouse: Warehouse, texts: DataFrame, encoder: Encoder | None) -> DataFrame:
+    collection = VectorCollection(warehouse)
+    return collection.upsert(vector_records(spread(texts), encoder, collection.dim))
 
 
 def index_sections(
@@ -53,8 +60,7 @@ def index_keys(
     if keys.isEmpty():
         log.info("nothing is pending")
         return Indexed(warehouse.chunks.read().limit(0), keys)
-    texts = spread(lookup_sections(sections, keys))
-    records = upsert_vectors(warehouse, vector_records(texts, encoder))
+    records = _embed_and_store(warehouse, lookup_sections(sections, keys), encoder)
     return Indexed(records, warehouse.index_ledger.append(keys))
 
 
@@ -65,15 +71,11 @@ def reindex_sections(
 
     Returns each `chunk_id` of the collection with its `outcome`: inserted, replaced or kept.
     """
-    before = warehouse.chunks.last_load()
-    texts = spread(first_sections(sections))
-    upsert_vectors(warehouse, vector_records(texts, encoder))
-    outcome = (
-        F.when(F.max(LOAD_NO) <= before, "kept")
-        .when(F.min(LOAD_NO) <= before, "replaced")
-        .otherwise("inserted")
-    )
-    return warehouse.chunks.loads().groupBy("chunk_id").agg(outcome.alias("outcome"))
+    before = materialize(warehouse.chunks.read().select("chunk_id"), "stored-ids")
+    records = _embed_and_store(warehouse, first_sections(sections), encoder)
+    counted = row_counts({"n_before": before, "n_made": records}, ["chunk_id"])
+    outcome = F.when(F.col("n_made") == 0, "kept").when(F.col("n_before") > 0, "replaced")
+    return counted.select("chunk_id", outcome.otherwise("inserted").alias("outcome"))
 
 
 def ingest_and_index(

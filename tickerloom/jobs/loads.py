@@ -4,7 +4,8 @@ Every step adds only keys that its table lacks. After a stop, running the load a
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from tickerloom.jobs.prices import (
 )
 from tickerloom.jobs.steps import step
 from tickerloom.operators.insights import yearly_sentiment_prices
-from tickerloom.operators.rows import union_batches
+from tickerloom.operators.rows import last_per_key, union_batches
 from tickerloom.runtime import spread
 from tickerloom.sources.files import read_table
-from tickerloom.sources.tables import LOAD_NO, AppendTable, Table
+from tickerloom.sources.tables import LOAD_STAMP, AppendTable, Table, load_stamp
 from tickerloom.sources.warehouse import Warehouse
 
 NIGHTLY_TABLES = ("news", "staged_prices", "prices_daily", "filings")
@@ -31,24 +32,53 @@ NIGHTLY_TABLES = ("news", "staged_prices", "prices_daily", "filings")
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder in which the feeds and the universe land, each as `<name>.<file_format>`."""
+    """The folder in which the feeds and the universe land, each as `<name>.<file_format>`.
+
+    With `fetched_by`, the bars and replies that were fetched after that day stay out of sight.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    fetched_by: date | None = None
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name, self.file_format)
+        landed = read_table(self.spark, self.folder, name, self.file_format)
+        if self.fetched_by is None or "fetched_at" not in landed.columns:
+            return landed
+        so_far = Span(end=datetime.combine(self.fetched_by, time.max))
+        return landed.where(so_far.contains("fetched_at"))
+
+
+class _Size(NamedTuple):
+    """A table's rows and its greatest id, of the writes `through` a stamp."""
+
+    rows_after: int = 0
+    top_id: int = 0
+    through: int = 0
 
 
 def daily_load(warehouse: Warehouse, landing: Landing, run_time: datetime) -> DataFrame:
-    """Load news, recent bars, daily prices and report sections; report each table's growth."""
+    """Do `load_feeds`, and report the rows of each table before and after.
+
+    The report is kept in `table_sizes`, from which the next one counts on: it opens only the files
+    written since, by whatever job.
+    """
     with step("set-up"):
         warehouse.setup()
-        universe = landing.read("universe")
-        tables = [getattr(warehouse, name) for name in NIGHTLY_TABLES]
-        before = [table.last_load() for table in tables]
+        known, started = _recorded_sizes(warehouse), load_stamp()
+        for table, size in known.items():
+            table.resume_ids(size.top_id, size.through)
+    load_feeds(warehouse, landing, run_time)
+    with step("report"):
+        growth = union_batches(_growth(table, size, started) for table, size in known.items())
+        return warehouse.table_sizes.append(growth.coalesce(1)).drop("top_id", "through")
+
+
+def load_feeds(warehouse: Warehouse, landing: Landing, run_time: datetime) -> None:
+    """Load news, recent bars, daily prices and report sections, in that order."""
     with step("news"):
+        universe = landing.read("universe")
         ingest_news(warehouse, landing.read("news_feed"), universe, run_time)
     with step("prices"):
         ingest_prices(warehouse, landing.read("price_feed"), universe, run_time)
@@ -57,7 +87,6 @@ def daily_load(warehouse: Warehouse, landing: Landing, run_time: datetime) -> Da
         promote_recent(warehouse, staged, run_time)
     with step("filings"):
         ingest_filings(warehouse, landing.read("filing_feed"), universe, run_time)
-    return union_batches(map(_growth, tables, before))
 
 
 def load_history(
@@ -80,17 +109,25 @@ def profile_warehouse(warehouse: Warehouse) -> DataFrame:
     return union_batches(map(_profile, warehouse.core_tables))
 
 
-def _growth(table: AppendTable, load_before: int) -> DataFrame:
-    load_no = F.col(LOAD_NO)
-    return (
-        table.loads()
-        .where(load_no <= table.last_load())
-        .agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if(load_no <= load_before).alias("rows_before"),
-            F.count_if(load_no > load_before).alias("rows_added"),
-            F.count("*").alias("rows_after"),
-        )
+def _recorded_sizes(warehouse: Warehouse) -> dict[AppendTable, _Size]:
+    sizes = dict.fromkeys(NIGHTLY_TABLES, _Size())
+    if warehouse.table_sizes.exists():
+        recorded = warehouse.table_sizes.read().select("table_name", *_Size._fields)
+        for name, *size in last_per_key(recorded, ["table_name"], ["through"]).collect():
+            sizes[name] = _Size(*size)
+    return {getattr(warehouse, name): size for name, size in sizes.items()}
+
+
+def _growth(table: AppendTable, known: _Size, started: int) -> DataFrame:
+    is_added = F.col(LOAD_STAMP) > started
+    top_id = F.max(table.id_column) if table.id_column else F.lit(0)
+    return table.written_after(known.through, LOAD_STAMP).agg(
+        F.lit(table.name).alias("table_name"),
+        (F.count_if(~is_added) + known.rows_after).alias("rows_before"),
+        F.count_if(is_added).alias("rows_added"),
+        (F.count("*") + known.rows_after).alias("rows_after"),
+        F.greatest(top_id, F.lit(known.top_id)).alias("top_id"),
+        F.lit(load_stamp()).alias("through"),
     )
 
 

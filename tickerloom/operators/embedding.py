@@ -1,6 +1,7 @@
 """Turning texts into vectors, with the caller's encoder or an offline word-based default."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from tickerloom.operators.chunking import chunk_sections
 DOCUMENT, QUERY = "document", "query"
 TEXTS_PER_CALL = 100
 
-Encoder = Callable[[Sequence[str], str], ArrayLike]
+Encode = Callable[[Sequence[str], str], ArrayLike]
 """Takes texts and their task, DOCUMENT or QUERY, and gives one vector per text. Runs in tasks."""
+Encoder = Encode | AbstractContextManager[Encode]
+"""Such a function, or a context that sets one up, as by loading weights. A task enters it once."""
 
 
 def with_embedding(
-    df: DataFrame, text: str, task: str, encoder: Encoder | None = None
+    df: DataFrame, text: str, task: str, encoder: Encoder | None = None, dim: int = DIMENSIONS
 ) -> DataFrame:
-    """Set `embedding` to the vector of the column `text`. Vectors of a wrong length fail the job.
+    """Set `embedding` to the `dim` values for the column `text`. Other lengths fail the job.
 
     The default encoder hashes the text's distinct terms into the dimensions and scales the result
     to length 1, or leaves it zero without terms. It finds shared words, not shared meaning.
@@ -33,39 +36,49 @@ def with_embedding(
     if task not in (DOCUMENT, QUERY):
         raise ValueError(f"task must be {DOCUMENT!r} or {QUERY!r}, not {task!r}")
     if encoder is not None:
-        return df.withColumn("embedding", _encode_with(encoder, task)(or_empty(text)))
-    hasher = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="_terms", outputCol="_hashed")
+        return df.withColumn("embedding", _encode_with(encoder, task, dim)(or_empty(text)))
+    hasher = HashingTF(numFeatures=dim, binary=True, inputCol="_terms", outputCol="_hashed")
     scaler = Normalizer(inputCol="_hashed", outputCol="_unit")
     hashed = scaler.transform(hasher.transform(df.withColumn("_terms", terms(text))))
     embedded = hashed.withColumn("embedding", vector_to_array("_unit", "float32"))
     return embedded.drop("_terms", "_hashed", "_unit")
 
 
-def _encode_with(encoder: Encoder, task: str) -> Callable[[Column], Column]:
-    @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
-        vectors = np.empty((len(texts), DIMENSIONS), np.float32)
+def _encode_with(encoder: Encoder, task: str, dim: int) -> Callable[[Column], Column]:
+    def encode_batch(encode: Encode, texts: pa.Array) -> pa.Array:
+        vectors = np.empty((len(texts), dim), np.float32)
         for start in range(0, len(texts), TEXTS_PER_CALL):
             part = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encoded = encoder(part, task)
-            if [len(vector) for vector in encoded] != [DIMENSIONS] * len(part):
-                raise ValueError(f"expected one vector of length {DIMENSIONS} per text")
+            encoded = encode(part, task)
+            if [len(vector) for vector in encoded] != [dim] * len(part):
+                raise ValueError(f"expected one vector of length {dim} per text")
             vectors[start : start + len(part)] = encoded
         return as_list_array(vectors)
 
+    @F.arrow_udf("array<float>")
+    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        needs_set_up = isinstance(encoder, AbstractContextManager)
+        with encoder if needs_set_up else nullcontext(encoder) as encode:
+            yield from (encode_batch(encode, texts) for texts in batches)
+
     # Calls may be slow or billed, and Catalyst doesn't repeat what it takes as nondeterministic.
-    return encode.asNondeterministic()
+    return encode_all.asNondeterministic()
 
 
-def require_dimensions(records: DataFrame) -> DataFrame:
-    """Make the job fail on a record whose `embedding` is null or of the wrong length."""
-    complaint = F.concat("chunk_id", F.lit(f" needs a vector of length {DIMENSIONS}"))
-    checked = F.when(F.size("embedding") == DIMENSIONS, F.col("embedding"))
-    return records.withColumn("embedding", checked.otherwise(F.raise_error(complaint)))
+def require_dimensions(
+    rows: DataFrame, dim: int = DIMENSIONS, key: str = "chunk_id", allow_null: bool = False
+) -> DataFrame:
+    """Make the job fail, naming the `key`, on a row whose `embedding` doesn't have `dim` values."""
+    vector = F.col("embedding")
+    complaint = F.format_string(f"%s needs a vector of length {dim}", key)
+    checked = F.when(F.coalesce(F.array_size(vector) == dim, F.lit(allow_null)), vector)
+    return rows.withColumn("embedding", checked.otherwise(F.raise_error(complaint)))
 
 
-def vector_records(sections: DataFrame, encoder: Encoder | None = None) -> DataFrame:
+def vector_records(
+    sections: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSIONS
+) -> DataFrame:
     """The chunks of the sections as records of the vector collection."""
     chunks = chunk_sections(sections)
     dated = chunks.withColumn("published_timestamp", year_to_epoch_ns("filing_year"))
-    return with_embedding(dated, "chunk_text", DOCUMENT, encoder)
+    return with_embedding(dated, "chunk_text", DOCUMENT, encoder, dim)

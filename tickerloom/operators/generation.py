@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions.json import json_record
 from tickerloom.functions.text import has_text, or_empty, strip_code_fences
+from tickerloom.functions.vectors import DIMENSIONS
 from tickerloom.operators.embedding import QUERY, Encoder, with_embedding
 from tickerloom.operators.graph import GRAPH_FIELD, TRIPLE_FIELDS, parse_triples
 from tickerloom.operators.search import asked, cosine_top_k
@@ -76,23 +77,34 @@ def ask(
     collection: DataFrame,
     encoder: Encoder | None = None,
     model: Model | None = None,
+    dim: int = DIMENSIONS,
 ) -> DataFrame:
     """`answer_questions` for plain texts: rows of `query_id`, `question` and `top_k`.
 
     Only the questions are embedded, with the `encoder` that made the collection's stored vectors.
     """
+    return answer_questions(embed_questions(questions, encoder, dim), collection, model, dim)
+
+
+def embed_questions(questions: DataFrame, encoder: Encoder | None, dim: int) -> DataFrame:
+    """The questions that aren't blank, each encoded once."""
     texts = questions.where(has_text("question")).select("query_id", "question", "top_k")
-    embedded = materialize(with_embedding(texts, "question", QUERY, encoder), "questions")
-    return answer_questions(embedded, collection, model)
+    return materialize(with_embedding(texts, "question", QUERY, encoder, dim), "questions")
 
 
 def answer_questions(
-    questions: DataFrame, chunks: DataFrame, model: Model | None = None
+    questions: DataFrame, chunks: DataFrame, model: Model | None = None, dim: int = DIMENSIONS
 ) -> DataFrame:
     """Per question that isn't blank: its closest passages, a prompt on them and the answer."""
     questions = questions.where(has_text("question"))
-    contexts = retrieval_context(cosine_top_k(questions, chunks, ["chunk_text"]))
-    context = or_empty("context")
+    return answer_from_hits(questions, cosine_top_k(questions, chunks, ["chunk_text"], dim), model)
+
+
+def answer_from_hits(
+    questions: DataFrame, hits: DataFrame, model: Model | None = None
+) -> DataFrame:
+    """`answer_questions` from the `hits` of any search, which hold their `chunk_text`."""
+    contexts, context = retrieval_context(hits), or_empty("context")
     prompt = F.concat(F.lit(ANSWER_OPENING), context, F.lit("\n\nQuestion:\n"), "question")
     prompts = questions.join(contexts, "query_id", "left").select(
         "query_id",

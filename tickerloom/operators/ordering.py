@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tickerloom.runtime import materialize
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 INDEX_BITS = 33
 ID_LANES = 1 << 16
+# A pass of a selection divides the range that is left into about 2 to this power cells.
+CELL_BITS = 12
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -19,6 +22,46 @@ def ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in order]
 
 
+class Stretch(NamedTuple):
+    """The values from `lowest` to `highest`, and how many rows hold a smaller one."""
+
+    lowest: int
+    highest: int
+    n_before: int
+
+
+def stretch_of_rows(df: DataFrame, column: str, start: int, stop: int) -> Stretch | None:
+    """The values that the rows from offset `start` up to `stop` have in an integer column's order.
+
+    Nothing is sorted. Each pass counts the rows per cell of the ranges that hold the two ends, and
+    narrows those to one cell each; the ranges reach the scan, so later passes read little. Nulls
+    come last and have no value, so a stretch of only those is None.
+    """
+    value = F.col(column)
+    n_values, lowest, highest = df.agg(F.count(value), F.min(value), F.max(value)).first()
+    if start >= min(stop, n_values):
+        return None
+    first = Stretch(lowest, highest if start else lowest, 0)
+    last = Stretch(lowest if stop < n_values else highest, highest, 0)
+    while width := max(end.highest - end.lowest for end in (first, last)):
+        near = df.where(value.between(*first[:2]) | value.between(*last[:2]))
+        cell = F.shiftright(value.cast("long"), max(width.bit_length() - CELL_BITS, 0))
+        counted = near.groupBy(cell).agg(F.min(value), F.max(value), F.count("*")).collect()
+        cells = sorted(row[1:] for row in counted)
+        first, last = _narrow(first, start, cells), _narrow(last, stop - 1, cells)
+    return Stretch(first.lowest, last.highest, first.n_before)
+
+
+def _narrow(around: Stretch, offset: int, cells: list[tuple[int, int, int]]) -> Stretch:
+    n_before = around.n_before
+    for lowest, highest, n_rows in cells if around.lowest < around.highest else ():
+        if lowest >= around.lowest:
+            if n_before + n_rows > offset:
+                return Stretch(lowest, highest, n_before)
+            n_before += n_rows
+    return around
+
+
 class SortedRows:
     """A table sorted once into consecutive blocks, from which row positions follow.
 

@@ -1,12 +1,17 @@
 """Filters, joins and reductions that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import clock_literal
+
 ALL_TICKERS = "All"
+# The most values, and beyond that the most ranges, that a condition on a scan spells out.
+MAX_LISTED_VALUES, MAX_RANGES = 1000, 32
 
 
 def filter_ticker(df: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:
@@ -96,6 +101,31 @@ def matching_rows(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return lookup_join(df, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def covers_values(batch: DataFrame, column: str) -> Column:
+    """A short condition that every non-null value of the batch's `column` meets.
+
+    Unlike a join it reaches the Parquet scan. Few values are listed, which lets Bloom filters work.
+    Many numbers or times are covered by ranges that leave out the wide gaps between them, so that
+    one straggler doesn't bring in everything since.
+    """
+
+    def literal(value: object) -> Column:
+        return clock_literal(value) if isinstance(value, date) else F.lit(value)
+
+    own, values = F.col(column), drop_nulls(batch, column).select(column).distinct()
+    n_values, lowest, highest = values.agg(F.count("*"), F.min(own), F.max(own)).first()
+    if n_values <= MAX_LISTED_VALUES:
+        return own.isin([literal(value) for (value,) in values.collect()])
+    if isinstance(lowest, str):
+        return own.between(lowest, highest)
+    if isinstance(lowest, date):
+        share = F.datediff(own.cast("date"), literal(lowest)) / ((highest - lowest).days + 2)
+    else:
+        share = (own.cast("double") - float(lowest)) / float(highest - lowest + 1)
+    ranges = values.groupBy(F.floor(share * MAX_RANGES)).agg(F.min(own), F.max(own)).collect()
+    return reduce(Column.__or__, (own.between(*map(literal, ends)) for _, *ends in sorted(ranges)))
+
+
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, one per key, whose key isn't stored. Null keys never match."""
     return incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tickerloom.functions.columns import constant
+from tickerloom.functions.columns import constant, once
 from tickerloom.functions.text import has_text
-from tickerloom.functions.vectors import is_usable_vector, unit_vectors
+from tickerloom.functions.vectors import DIMENSIONS, as_matrix, is_usable_vector, unit_vectors
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
 from tickerloom.operators.filings import SECTION_KEY, lookup_sections
-from tickerloom.operators.rows import drop_nulls, matching_rows
+from tickerloom.operators.rows import drop_nulls, lookup_join, matching_rows
 from tickerloom.runtime import is_small, materialize
 
 MAX_TOP_K = 1000
@@ -36,23 +36,26 @@ def asked(questions: DataFrame, app: str) -> DataFrame:
     return questions.where((F.col("app") == app) & has_text("question"))
 
 
-def cosine_top_k(questions: DataFrame, chunks: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
+def cosine_top_k(
+    questions: DataFrame, chunks: DataFrame, payload: Sequence[str] = (), dim: int = DIMENSIONS
+) -> DataFrame:
     """Each question's `top_k` closest chunks, found exactly; one if `top_k` is null.
 
     Gives `query_id`, `hit_rank`, `chunk_id`, `score` and the chunks' `payload` columns. Scores have
-    six places, and ties go to the lower `chunk_id`. Unusable vectors take no part.
+    six places, and ties go to the lower `chunk_id`. Only usable vectors of `dim` values take part.
     """
     passages = chunks.withColumn("cell", F.lit(0))
-    return search_cells(questions.withColumn("cells", F.lit([0])), passages, payload)
+    return search_cells(questions.withColumn("cells", F.lit([0])), passages, payload, dim)
 
 
 def text_search(
-    questions: DataFrame, chunks: DataFrame, encoder: Encoder | None = None
+    questions: DataFrame, chunks: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSIONS
 ) -> DataFrame:
     """`cosine_top_k` after embedding both sides afresh with the same encoder."""
     return cosine_top_k(
-        with_embedding(questions, "question", QUERY, encoder),
-        with_embedding(chunks, "chunk_text", DOCUMENT, encoder),
+        with_embedding(questions, "question", QUERY, encoder, dim),
+        with_embedding(chunks, "chunk_text", DOCUMENT, encoder, dim),
+        dim=dim,
     )
 
 
@@ -76,12 +79,12 @@ def top_hit_documents(
 
 
 def search_cells(
-    questions: DataFrame, passages: DataFrame, payload: Sequence[str] = ()
+    questions: DataFrame, passages: DataFrame, payload: Sequence[str] = (), dim: int = DIMENSIONS
 ) -> DataFrame:
     """Like `cosine_top_k`, but a question meets only passages whose `cell` is in its `cells`."""
     top_k = F.coalesce("top_k", F.lit(1))
     too_many = F.raise_error(F.lit(f"top_k must be from 1 to {MAX_TOP_K}"))
-    questions = questions.where(is_usable_vector("embedding")).select(
+    questions = questions.where(is_usable_vector("embedding", dim)).select(
         "query_id",
         F.when(top_k.between(1, MAX_TOP_K), top_k).otherwise(too_many).alias("top_k"),
         "cells",
@@ -93,9 +96,9 @@ def search_cells(
     few = questions.limit(MAX_BROADCAST_QUESTIONS + 1).toArrow()
     if few.num_rows <= MAX_BROADCAST_QUESTIONS:
         shared = passages.sparkSession.sparkContext.broadcast(few)
-        candidates = passages.mapInArrow(lambda batches: _best_hits(shared.value, batches), schema)
+        candidates = passages.mapInArrow(lambda own: _best_hits(shared.value, own, dim), schema)
     else:
-        candidates = _search_tiles(materialize(questions, "questions"), passages, schema)
+        candidates = _search_tiles(materialize(questions, "questions"), passages, schema, dim)
 
     if not is_small(passages):
         lanes = candidates.withColumn("lane", F.pmod(F.xxhash64("chunk_id"), F.lit(MERGE_LANES)))
@@ -104,6 +107,25 @@ def search_cells(
     return best.select("query_id", "hit_rank", "chunk_id", "score", *payload)
 
 
+def rerank(
+    candidates: DataFrame, questions: DataFrame, records: DataFrame, k: int, dim: int
+) -> DataFrame:
+    """Of pairs of `query_id` and `chunk_id`, each question's `k` best by their true `score`."""
+
+    @F.arrow_udf("double")
+    def cosine(asked: pa.Array, stored: pa.Array) -> pa.Array:
+        usable, units = unit_vectors(stored, dim)
+        targets, scores = as_matrix(asked, dim)[usable].astype(float), np.full(len(stored), np.nan)
+        scores[usable] = np.einsum("ij,ij->i", units, targets) / np.linalg.norm(targets, axis=1)
+        return pa.array(_points(scores) / SCORE_SCALE + 0.0, from_pandas=True)
+
+    targets = questions.select("query_id", F.col("embedding").alias("target"))
+    pairs = lookup_join(candidates, records, ["chunk_id"]).join(targets, "query_id")
+    scored = pairs.withColumn("score", once(cosine("target", "embedding")))
+    usable = drop_nulls(scored.drop("target", "embedding"), "score")
+    return _best_per(usable.withColumn("top_k", F.lit(k)), "query_id")
+
+
 def _best_per(candidates: DataFrame, *group: str) -> DataFrame:
     by_score = Window.partitionBy(*group).orderBy(F.desc("score"), "chunk_id")
     rank = F.col("hit_rank")
@@ -111,7 +133,9 @@ def _best_per(candidates: DataFrame, *group: str) -> DataFrame:
     return ranked.where((rank <= MAX_TOP_K) & (rank <= F.col("top_k")))
 
 
-def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType) -> DataFrame:
+def _search_tiles(
+    questions: DataFrame, passages: DataFrame, schema: StructType, dim: int
+) -> DataFrame:
     """Cut each cell's questions into blocks and its passages into shards, and pair those."""
     probes = questions.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
 
@@ -133,7 +157,7 @@ def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         batches = shard.drop_columns(["blocks", "shards"]).to_batches(max_chunksize=10_000)
-        hits = list(_best_hits(block, batches))
+        hits = list(_best_hits(block, batches, dim))
         return pa.Table.from_batches(hits) if hits else pa.table({})
 
     tiles = tiled(probes, "query_id", "blocks", "shards")
@@ -142,17 +166,19 @@ def _search_tiles(questions: DataFrame, passages: DataFrame, schema: StructType)
     )
 
 
-def _best_hits(questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_hits(
+    questions: pa.Table, batches: Iterable[pa.RecordBatch], dim: int
+) -> Iterator[pa.RecordBatch]:
     """Each question's best hits among all `batches`, holding one batch in memory at a time."""
     if questions.num_rows == 0:
         return
-    _, targets = unit_vectors(questions["embedding"])
+    _, targets = unit_vectors(questions["embedding"], dim)
     cells = questions["cells"].combine_chunks()
     prober, probed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
     most = pc.max(questions["top_k"]).as_py()
     best = []
     for batch in batches:
-        usable, vectors = unit_vectors(batch["embedding"])
+        usable, vectors = unit_vectors(batch["embedding"], dim)
         passages = pa.table(batch.drop_columns("embedding").take(usable))
         cell_of = passages["cell"].to_numpy()
         id_rank = pc.rank(passages["chunk_id"]).to_numpy()
@@ -173,12 +199,15 @@ def _best_hits(questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 def _top_scores(cosines: np.ndarray, id_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the columns and values of the k best scores. Any number of ties still leaves k."""
-    points = np.trunc(cosines * SCORE_SCALE + np.copysign(0.5, cosines))
-    tie_break = id_rank / (id_rank.max() + 1)
+    points, tie_break = _points(cosines), id_rank / (id_rank.max() + 1)
     chosen = np.argpartition(tie_break - points, min(k, len(id_rank)) - 1, axis=1)[:, :k]
     return chosen, np.take_along_axis(points, chosen, axis=1) / SCORE_SCALE + 0.0
 
 
+def _points(cosines: np.ndarray) -> np.ndarray:
+    return np.trunc(cosines * SCORE_SCALE + np.copysign(0.5, cosines))
+
+
 def _keep_best(hits: pa.Table) -> pa.Table:
     order = [("query_id", "ascending"), ("score", "descending"), ("chunk_id", "ascending")]
     hits = hits.sort_by(order)

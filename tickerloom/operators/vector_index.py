@@ -1,20 +1,25 @@
-"""Approximate search with an inverted file (Jegou, Douze and Schmid, 2011).
+"""Approximate search with an inverted file of quantised vectors (Jegou, Douze and Schmid, 2011).
 
-The collection is clustered into cells and stored sorted by cell. A question is scored, truly, only
-against the cells nearest to it. A cell's centre is the sum of a coarse centroid and a fine one for
-what that leaves over, so two small codebooks give as many cells as each cell has members, at any
-size: ten billion vectors take 100,000 cells and 31 MB of centroids.
+A posting holds a vector's cell and its `code` of one byte per value, a quarter of its size. A
+question is compared with the codes in the cells nearest to it, and only the best of those are
+fetched from the collection and ranked by their true scores.
+
+A cell's centre is the sum of a coarse centroid and a fine one for what that leaves over, so two
+small codebooks give as many cells as each cell has members, at any size: ten billion vectors take
+100,000 cells and 31 MB of centroids.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.vectors import (
@@ -24,18 +29,45 @@ from tickerloom.functions.vectors import (
     is_usable_vector,
     unit_vectors,
 )
-from tickerloom.operators.rows import new_rows
-from tickerloom.operators.search import search_cells
+from tickerloom.operators.embedding import require_dimensions
+from tickerloom.operators.rows import matching_rows
+from tickerloom.operators.search import MAX_TOP_K, rerank, search_cells
 from tickerloom.runtime import materialize
 
 KMEANS_ITERATIONS = 4
-POSTINGS = "chunk_id string, embedding array<float>, cell int"
-CENTROIDS = "number bigint, is_coarse boolean, centroid array<float>"
+LARGEST_CODE = 127
+# A question's shortlist starts at this many times the hits that it asks for.
+SHORTLIST_FACTOR = 4
+
 
+class Codebooks(NamedTuple):
+    """The centroids, and the number of vectors that they were trained on."""
 
-class _Codebooks(NamedTuple):
     coarse: np.ndarray
     fine: np.ndarray
+    n_trained: int
+
+    @classmethod
+    def from_table(cls, stored: pa.Table) -> Codebooks:
+        stored = stored.sort_by("number")
+        centroids = as_matrix(stored["centroid"], len(stored["centroid"][0]))
+        is_coarse = stored["is_coarse"].to_numpy()
+        return cls(centroids[is_coarse], centroids[~is_coarse], stored["n_trained"][0].as_py())
+
+    def as_table(self) -> pa.Table:
+        numbers = np.arange(len(self.coarse) + len(self.fine))
+        return pa.table(
+            {
+                "number": numbers,
+                "is_coarse": numbers < len(self.coarse),
+                "centroid": as_list_array(np.vstack([self.coarse, self.fine])),
+                "n_trained": np.full_like(numbers, self.n_trained),
+            }
+        )
+
+    @property
+    def dim(self) -> int:
+        return self.coarse.shape[1]
 
     def assign(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's coarse centroid, its fine one, and what the coarse one leaves of it."""
@@ -51,90 +83,125 @@ class _Codebooks(NamedTuple):
             yield np.argsort(-cosines.ravel(), kind="stable")
 
 
-class VectorIndex:
-    """An index as two Parquet folders under `path`: `centroids` and `postings`."""
+class Search(NamedTuple):
+    """The `hits`, and per question how many cells were probed and candidates reranked for them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        stored = spark.read.schema(CENTROIDS).parquet(f"{path}/centroids").toArrow()
-        stored = stored.sort_by("number")
-        centroids = as_matrix(stored["centroid"], DIMENSIONS)
-        is_coarse = stored["is_coarse"].to_numpy()
-        self._books = _Codebooks(centroids[is_coarse], centroids[~is_coarse])
-
-    @classmethod
-    def build(cls, chunks: DataFrame, path: str) -> VectorIndex:
-        """Train the centroids on every chunk with a usable vector, and index them all."""
-        spark, vectors = chunks.sparkSession, chunks.select("chunk_id", "embedding")
-        books = _train(vectors)
-        numbers = np.arange(len(books.coarse) + len(books.fine))
-        centroids = pa.table(
-            [numbers, numbers < len(books.coarse), as_list_array(np.vstack(books))],
-            ["number", "is_coarse", "centroid"],
-        )
-        spark.createDataFrame(centroids).coalesce(1).write.parquet(f"{path}/centroids")
-        _write_postings(vectors, books, path)
-        return cls(spark, path)
+    hits: DataFrame
+    n_probes: int
+    n_candidates: int
 
-    def add(self, chunks: DataFrame) -> None:
-        """Index the chunks whose id the index lacks. Build anew once it has grown manyfold."""
-        vectors = chunks.select("chunk_id", "embedding")
-        _write_postings(new_rows(vectors, self._postings(), ["chunk_id"]), self._books, self._path)
 
-    def search(self, questions: DataFrame, k: int = 15, recall: float = 0.97) -> DataFrame:
-        """`k` hits per question with their true scores, aiming to find `recall` of the best."""
-        return self.probe(questions, k, recall)[0]
+@dataclass(frozen=True)
+class VectorIndex:
+    """`postings` has `chunk_id`, `cell` and `code`; `fetch` gives the records with some ids."""
 
-    def probe(self, questions: DataFrame, k: int, recall: float) -> tuple[DataFrame, int]:
-        """The hits of `search`, and how many cells each question probed for them.
+    books: Codebooks
+    postings: DataFrame
+    fetch: Callable[[DataFrame], DataFrame]
 
-        That number doubles until the farther half of the cells gives no more than 1 - `recall` of
-        all questions' hits, from where on more cells would add still less.
+    @classmethod
+    def build(cls, chunks: DataFrame, dim: int = DIMENSIONS) -> VectorIndex:
+        """An index of a fixed table, for one job. `VectorCollection` keeps a lasting one."""
+        codes = materialize(quantised(chunks, dim), "codes")
+        books = train_codebooks(codes, dim)
+        # Ranges of cell and id split a crowded cell over files, and let a scan skip other cells.
+        by_cell = with_cells(codes, books).repartitionByRange("cell", "chunk_id")
+        postings = materialize(by_cell.sortWithinPartitions("cell"), "postings")
+        return cls(books, postings, partial(matching_rows, chunks, keys=["chunk_id"]))
+
+    def search(
+        self, questions: DataFrame, k: int = 15, recall: float = 0.97, payload: Sequence[str] = ()
+    ) -> Search:
+        """`k` hits per question as `cosine_top_k` gives them, aiming at `recall` of the best.
+
+        The number of probed cells doubles until the farther half of them gives no more than
+        1 - `recall` of all hits, from where on more would add still less. The shortlist grows by
+        the same rule. A question of the wrong length is an error; an unusable one gets no hits.
         """
-        questions = questions.where(is_usable_vector("embedding")).withColumn("top_k", F.lit(k))
-        postings, books = self._postings(), self._books
+        books, allowed = self.books, 1 - recall
+        sized = require_dimensions(questions, books.dim, "query_id", allow_null=True)
+        questions = sized.where(is_usable_vector("embedding", books.dim))
         sizes = np.zeros(len(books.coarse) * len(books.fine), np.int64)
-        for cell, size in postings.groupBy("cell").count().collect():
+        for cell, size in self.postings.groupBy("cell").count().dropna().collect():
             sizes[cell] = size
-        n_probes = 2 * math.isqrt(len(sizes))
+        n_filled = np.count_nonzero(sizes)
+        n_probes, n_candidates = 2 * math.isqrt(len(sizes)), min(SHORTLIST_FACTOR * k, MAX_TOP_K)
         while True:
             probes = _with_nearest_cells(questions, books, sizes, n_probes, k)
-            probed = [row[0] for row in probes.select(F.explode("cells")).distinct().collect()]
-            nearby = postings.where(F.col("cell").isin(probed)).withColumn("home", F.col("cell"))
-            hits = materialize(search_cells(probes, nearby, ["home"]), "hits")
-            is_far = (F.array_position("cells", F.col("home")) > n_probes / 2).cast("int")
-            far = hits.join(probes, "query_id").agg(F.avg(is_far)).first()[0] or 0
-            if far <= 1 - recall or n_probes >= np.count_nonzero(sizes):
-                return hits.drop("home"), min(n_probes, np.count_nonzero(sizes))
-            n_probes *= 2
-
-    def _postings(self) -> DataFrame:
-        return self._spark.read.schema(POSTINGS).parquet(f"{self._path}/postings")
-
-
-def _train(vectors: DataFrame) -> _Codebooks:
-    """Lloyd's iterations for both codebooks at once, each a pass over all vectors."""
-    total = max(vectors.count(), 1)
-    n_fine = round(total**0.1)
-    n_coarse = math.isqrt(total) // n_fine
-    usable = vectors.where(is_usable_vector("embedding"))
+            shortlist = self._shortlist(probes, max(n_candidates, k))
+            best = shortlist.where(F.col("estimated_rank") <= k)
+            if n_probes < n_filled and _share_beyond(best, "probe_no", n_probes / 2) > allowed:
+                n_probes *= 2
+                continue
+            records = self.fetch(shortlist).select("chunk_id", "embedding", *payload)
+            hits = materialize(rerank(shortlist, probes, records, k, books.dim), "hits")
+            late = _share_beyond(hits, "estimated_rank", n_candidates / 2)
+            if n_candidates == MAX_TOP_K or late <= allowed:
+                hits = hits.select("query_id", "hit_rank", "chunk_id", "score", *payload)
+                return Search(hits, min(n_probes, n_filled), n_candidates)
+            n_candidates = min(SHORTLIST_FACTOR * n_candidates, MAX_TOP_K)
+
+    def _shortlist(self, probes: DataFrame, length: int) -> DataFrame:
+        probed = [row[0] for row in probes.select(F.explode("cells")).distinct().collect()]
+        nearby = self.postings.where(F.col("cell").isin(probed)).selectExpr(
+            "chunk_id", "cell", "cell AS home", "code AS embedding"
+        )
+        asking = probes.withColumn("top_k", F.lit(length))
+        found = search_cells(asking, nearby, ["home"], self.books.dim).join(probes, "query_id")
+        places = ["hit_rank AS estimated_rank", "array_position(cells, home) AS probe_no"]
+        return materialize(found.selectExpr("query_id", "chunk_id", *places), "shortlist")
+
+
+def quantised(records: DataFrame, dim: int) -> DataFrame:
+    """Each `chunk_id` with the `code` of its vector's direction, which is null if it has none."""
+
+    @F.arrow_udf("binary")
+    def quantise(embeddings: pa.Array) -> pa.Array:
+        usable, units = unit_vectors(embeddings, dim)
+        levels = np.rint(units * LARGEST_CODE / np.abs(units).max(axis=1, keepdims=True))
+        codes = dict(zip(usable, map(bytes, levels.astype(np.int8))))
+        return pa.array(map(codes.get, range(len(embeddings))), pa.binary())
+
+    return records.select("chunk_id", quantise("embedding").alias("code"))
+
+
+def with_cells(codes: DataFrame, books: Codebooks) -> DataFrame:
+    """Add the `cell` of each code, or null for a null one."""
+
+    @F.arrow_udf("int")
+    def nearest_cell(own: pa.Array) -> pa.Array:
+        usable, units = unit_vectors(own, books.dim)
+        coarse, fine, _ = books.assign(units)
+        cells = np.full(len(own), -1, np.int32)
+        cells[usable] = coarse * len(books.fine) + fine
+        return pa.array(cells, mask=cells < 0)
+
+    return codes.withColumn("cell", nearest_cell("code"))
+
+
+def train_codebooks(codes: DataFrame, dim: int) -> Codebooks:
+    """Lloyd's iterations for both codebooks at once, each a pass over all codes."""
+    usable = codes.where(F.col("code").isNotNull())
+    total = usable.count()
+    n_fine = round(max(total, 1) ** 0.1)
+    n_coarse = math.isqrt(max(total, 1)) // n_fine
     first = usable.orderBy(F.xxhash64("chunk_id")).limit(n_coarse + n_fine).toArrow()
-    seeds = np.resize(unit_vectors(first["embedding"])[1], (n_coarse + n_fine, DIMENSIONS))
+    seeds = np.resize(unit_vectors(first["code"], dim)[1], (n_coarse + n_fine, dim))
     coarse, others = np.split(seeds.astype(np.float32), [n_coarse])
-    books = _Codebooks(coarse, others - coarse[_nearest(others, coarse)])
-    for _ in range(KMEANS_ITERATIONS):
-        books = _move_to_means(vectors, books)
+    books = Codebooks(coarse, others - coarse[_nearest(others, coarse)], total)
+    for _ in range(KMEANS_ITERATIONS if total else 0):
+        books = _move_to_means(usable, books)
     return books
 
 
-def _move_to_means(vectors: DataFrame, books: _Codebooks) -> _Codebooks:
-    centroids = np.vstack(books)
-    shape = (len(centroids), DIMENSIONS + 1)
+def _move_to_means(codes: DataFrame, books: Codebooks) -> Codebooks:
+    centroids = np.vstack([books.coarse, books.fine])
+    shape = (len(centroids), books.dim + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            units = unit_vectors(batch["embedding"])[1]
+            units = unit_vectors(batch["code"], books.dim)[1]
             coarse, fine, residuals = books.assign(units)
             for numbers, values in ((coarse, units), (fine + len(books.coarse), residuals)):
                 for number in np.unique(numbers):
@@ -143,44 +210,36 @@ def _move_to_means(vectors: DataFrame, books: _Codebooks) -> _Codebooks:
         places = np.flatnonzero(sums)
         yield pa.record_batch({"place": places, "value": sums.ravel()[places]})
 
-    parts = vectors.select("embedding").mapInArrow(add_up, "place bigint, value double")
+    parts = codes.select("code").mapInArrow(add_up, "place bigint, value double")
     places, values = parts.groupBy("place").sum("value").toArrow().columns
     sums = np.zeros(shape)
     sums.flat[places.to_numpy()] = values.to_numpy()
     filled = sums[:, -1] > 0
     centroids[filled] = sums[filled, :-1] / sums[filled, -1:]
-    return _Codebooks(*np.split(centroids, [len(books.coarse)]))
-
-
-def _write_postings(vectors: DataFrame, books: _Codebooks, path: str) -> None:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, units = unit_vectors(batch["embedding"])
-            coarse, fine, _ = books.assign(units)
-            cells = pa.array(coarse * len(books.fine) + fine, pa.int32())
-            yield batch.take(usable).append_column("cell", cells)
-
-    # Ranges of cell and id split a crowded cell over files, and let a scan skip other cells.
-    by_cell = vectors.mapInArrow(assign, POSTINGS).repartitionByRange("cell", "chunk_id")
-    by_cell.sortWithinPartitions("cell").write.parquet(f"{path}/postings", mode="append")
+    return Codebooks(*np.split(centroids, [len(books.coarse)]), books.n_trained)
 
 
 def _with_nearest_cells(
-    questions: DataFrame, books: _Codebooks, sizes: np.ndarray, n_probes: int, k: int
+    questions: DataFrame, books: Codebooks, sizes: np.ndarray, n_probes: int, k: int
 ) -> DataFrame:
     """Add `cells`: the nearest `n_probes` that have members, or as many as hold `k` of those."""
 
     @F.arrow_udf("array<int>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
         chosen = [None] * len(embeddings)
-        usable, units = unit_vectors(embeddings)
+        usable, units = unit_vectors(embeddings, books.dim)
         for row, order in zip(usable, books.cells_by_distance(units)):
             order = order[sizes[order] > 0]
             enough_for_k = np.searchsorted(np.cumsum(sizes[order]), k) + 1
             chosen[row] = order[: max(n_probes, enough_for_k)].tolist()
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    return materialize(questions.withColumn("cells", nearest_cells("embedding")), "probes")
+    cells = nearest_cells("embedding").alias("cells")
+    return materialize(questions.select("query_id", "embedding", cells), "probes")
+
+
+def _share_beyond(hits: DataFrame, place: str, limit: float) -> float:
+    return hits.agg(F.avg((F.col(place) > limit).cast("int"))).first()[0] or 0
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from tickerloom.plans.context import (
     warehouse_with,
 )
 from tickerloom.sources.files import read_table
-from tickerloom.sources.tables import LOAD_NO
+from tickerloom.sources.tables import LOAD_STAMP, load_stamp
 
 VALID_BARS_SQL = """
     SELECT *, CAST(bar_time AS DATE) AS trade_date FROM price_feed
@@ -128,10 +128,9 @@ RECENT_MISSING_DAYS_SQL = f"""
 def price_promote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all gaps in the daily prices and return the table, marking the rows that were added."""
     warehouse = warehouse_with(spark, data_dir, "prices_daily")
-    table = warehouse.prices_daily
-    before = table.last_load()
+    table, before = warehouse.prices_daily, load_stamp()
     jobs.promote_history(warehouse, read_table(spark, data_dir, "price_feed"))
-    return table.loads().select(*table.schema.names, (F.col(LOAD_NO) > before).alias("added"))
+    return table.stored().select(*table.schema.names, (F.col(LOAD_STAMP) > before).alias("added"))
 
 
 FILLED_DAILY_PRICES_SQL = f"""

@@ -1,10 +1,13 @@
 """Queries that flatten, validate, load and order news."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import clock_literal, time_to_date
 from tickerloom.jobs.documents import ingest_news, quarantine_replies
 from tickerloom.jobs.prices import quarantine_bars
 from tickerloom.operators import articles
@@ -91,6 +94,50 @@ NEW_HEADLINES_SQL = f"""
                                ORDER BY fetch_id, article_no) = 1"""
 
 
+def news_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = NIGHTLY_RUN,
+    first_sectors: Sequence[str] = ("cloud", "chip"),
+    delayed_day: date = date(2024, 12, 4),
+) -> DataFrame:
+    """Roll the news load out in four runs, and return the record of the replies they processed.
+
+    The first two track only `first_sectors`, and the first lacks the replies of `delayed_day` and
+    of the run's own day. The third tracks all tickers, which leaves nothing for the fourth.
+    """
+    warehouse = warehouse_with(spark, data_dir, "news")
+    replies, universe = (read_table(spark, data_dir, name) for name in ("news_feed", "universe"))
+    day, some = time_to_date("fetched_at"), universe.where(F.col("sector").isin(*first_sectors))
+    on_time = (day != clock_literal(delayed_day)) & (day < clock_literal(run_time.date()))
+    runs = [(replies.where(on_time), some), (replies, some), *[(replies, universe)] * 2]
+    for run_no, (landed, tracked) in enumerate(runs, 1):
+        ingest_news(warehouse, landed, tracked, run_time, run_no=run_no)
+    return warehouse.processed_replies.read().drop("ticker")
+
+
+PROCESSED_REPLIES_SQL = f"""
+    WITH runs AS (
+        SELECT fetch_id, CASE
+            WHEN NOT EXISTS (SELECT * FROM universe
+                             WHERE ticker = feed.ticker AND sector IN ('cloud', 'chip')) THEN 3
+            WHEN CAST(fetched_at AS DATE) = '2024-12-04' OR fetched_at >= '2024-12-10' THEN 2
+            ELSE 1 END AS run_no
+        FROM news_feed feed WHERE {TRACKED_SQL}),
+    articles AS ({FLAT_ARTICLES_SQL}),
+    added AS (
+        SELECT fetch_id
+        FROM articles JOIN runs USING (fetch_id) ANTI JOIN news USING (ticker, news_time, title)
+        WHERE news_time >= TIMESTAMP '2017-12-12 02:15:00'
+        QUALIFY row_number() OVER (PARTITION BY ticker, news_time, title
+                                   ORDER BY run_no, fetch_id, article_no) = 1)
+    SELECT *, (SELECT count(*) FROM articles WHERE fetch_id = runs.fetch_id) AS n_articles,
+           (SELECT count(*) FROM ({FEED_REJECTS_SQL})
+            WHERE feed = 'news' AND record_id = runs.fetch_id) AS n_rejected,
+           (SELECT count(*) FROM added WHERE fetch_id = runs.fetch_id) AS n_added
+    FROM runs"""
+
+
 def ticker_timeline(spark: SparkSession, data_dir: str, ticker: str = ALL_TICKERS) -> DataFrame:
     """The headlines of one ticker or 'All', numbered in time order overall and per ticker."""
     return articles.timeline(read_table(spark, data_dir, "news"), ticker)

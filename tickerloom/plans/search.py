@@ -9,7 +9,6 @@ from tickerloom.operators.embedding import Encoder
 from tickerloom.operators.vector_index import VectorIndex
 from tickerloom.plans.context import HAS_QUESTION_SQL, scratch_warehouse
 from tickerloom.plans.filings import FIRST_SECTIONS_SQL
-from tickerloom.runtime import fresh_path
 from tickerloom.sources.files import read_table
 
 
@@ -41,7 +40,7 @@ CLOSEST_PASSAGES_SQL = f"""
 def cosine_top_k_approx(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Build a vector index and find each question's closest passages in its nearest cells only."""
     questions, chunks = _questions_and_chunks(spark, data_dir)
-    return VectorIndex.build(chunks, fresh_path(spark, "vector-index")).search(questions, k)
+    return VectorIndex.build(chunks).search(questions, k).hits
 
 
 def text_search(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:

@@ -77,9 +77,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size at which the optimizer rates `df`, going by that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether the optimizer, going by the size of the files, rates `df` at one split or less."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SPLIT_BYTES
+    """Whether `df` is rated at one split or less."""
+    return estimated_bytes(df) <= SPLIT_BYTES
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -27,8 +27,3 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's files and subfolders."""
     file_system, location = _locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()

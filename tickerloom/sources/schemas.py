@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -49,6 +50,13 @@ NEWS = _columns(news_id=LONG, ticker=TEXT, news_time=TIME, title=TEXT, url=TEXT,
 FILINGS = _columns(section_id=LONG, ticker=TEXT, filing_year=INT, mda_text=TEXT, graph_reply=TEXT)
 QUARANTINE = _columns(feed=TEXT, record_id=LONG, article_no=INT, reason=TEXT, raw_record=TEXT)
 SECTIONLESS_REPORTS = _columns(ticker=TEXT, filed_at=DATE, filing_id=LONG)
+PROCESSED_REPLIES = _columns(
+    fetch_id=LONG, ticker=TEXT, run_no=INT, n_articles=LONG, n_rejected=LONG, n_added=LONG
+)
+TABLE_SIZES = _columns(
+    table_name=TEXT, rows_before=LONG, rows_added=LONG, rows_after=LONG, top_id=LONG, through=LONG
+)
+DAY_LOG = _columns(run_date=DATE, event=TEXT, stamp=LONG)
 
 # The curated layer.
 PRICES_DAILY = _columns(ticker=TEXT, trade_date=DATE, close_price=DOUBLE, volume=LONG)
@@ -56,6 +64,17 @@ PRICES_YEARLY = _columns(ticker=TEXT, price_year=INT, avg_close=DOUBLE, avg_volu
 FORECASTS = _columns(
     ticker=TEXT, forecast_date=DATE, arima_forecast=DOUBLE, sarima_forecast=DOUBLE, created_at=TIME
 )
+DAY_REPORTS = _columns(
+    run_date=DATE,
+    ticker=TEXT,
+    prices_added=LONG,
+    headlines_added=LONG,
+    sections_added=LONG,
+    forecast_date=DATE,
+    arima_forecast=DOUBLE,
+    sarima_forecast=DOUBLE,
+    sarima_status=TEXT,
+)
 HEADLINE_SCORES = _columns(news_id=LONG, ticker=TEXT, news_date=DATE, sentiment=DOUBLE)
 DAILY_SENTIMENT = _columns(ticker=TEXT, news_date=DATE, n_headlines=LONG, sentiment=DOUBLE)
 CLOSE_HISTORY = _columns(ticker=TEXT, trade_date=DATE, close_price=DOUBLE)
@@ -85,6 +104,11 @@ CHUNKS = _columns(
     published_timestamp=LONG,
     embedding=VECTOR,
 )
+COLLECTION_SETTINGS = _columns(dim=INT)
+POSTINGS = _columns(chunk_id=TEXT, generation=LONG, cell=INT, code=BinaryType())
+CENTROIDS = _columns(
+    generation=LONG, number=LONG, is_coarse=BooleanType(), centroid=VECTOR, n_trained=LONG
+)
 
 # One line of a vector export.
 VECTOR_RECORD = _columns(

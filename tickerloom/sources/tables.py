@@ -1,45 +1,56 @@
 """The three kinds of warehouse table, all external Parquet tables in the session's catalog.
 
-No write changes or deletes a file, so a job can stop at any point without harming stored rows.
-Each table takes one writer at a time.
+Every write is a plain Spark job, and every read a plain scan. Rows are added by appending files.
+To change rows, a job writes the partitions that hold them to a new folder, an edition, and points
+the catalog there once it is complete. No file is changed or deleted, so a job can stop at any point
+without harming stored rows. Each table takes one writer at a time.
 """
 
-import math
 import re
-import uuid
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerloom.functions.dates import ALL_TIME, Span
 from tickerloom.operators.ordering import with_new_ids
-from tickerloom.operators.rows import matching_rows, new_rows
-from tickerloom.runtime import cached, is_small
+from tickerloom.operators.rows import covers_values, matching_rows, new_rows
+from tickerloom.runtime import cached, estimated_bytes, is_small, materialize, run_together
 from tickerloom.sources import folders
 
-LOAD_NO = "load_no"
-YEAR, BUCKET = "part_year", "part_bucket"
-N_BUCKETS = 16
-# Spark's name for the partition of nulls.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PART, LOAD_STAMP = "part_no", "load_stamp"
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 1 << 14
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Without these, Parquet gives even the smallest file a Bloom filter of a megabyte.
+FITTED_BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{}": "10",
+    "parquet.bloom.filter.enabled#{}": "true",
+}
 
-MAX_LIVE_LOADS = 32
+
+def load_stamp() -> int:
+    """A mark that lies between all writes so far and all later ones: the time in nanoseconds."""
+    return time.time_ns()
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One database of the warehouse."""
+    """One database of the warehouse. Its tables keep their hash buckets below `bucket_bytes`."""
 
     spark: SparkSession
     name: str
     database: str
     location: str
+    bucket_bytes: int = BUCKET_BYTES
 
     def create(self) -> None:
         self.spark.sql(
@@ -51,195 +62,282 @@ class Layer:
             raise ValueError(f"database {self.database} lies at {found}; choose another prefix")
 
 
+class Layout(NamedTuple):
+    """How a table's files let a batch skip the rows that can't concern it.
+
+    Rows are partitioned by the year of the column `time`, or else into buckets by a hash of the
+    `family` of the column `hashed`. Files are sorted by `lookup` and have Bloom filters on it.
+    """
+
+    time: str | None = None
+    hashed: str | None = None
+    lookup: str | None = None
+    family: Callable[[str], Column] = F.col
+
+    def partition(self, n_buckets: int) -> Column:
+        if self.time:
+            return F.coalesce(F.year(self.time), F.lit(0))
+        if self.hashed:
+            return F.pmod(F.hash(self.family(self.hashed)), F.lit(n_buckets))
+        return F.lit(0)
+
+
+class Edition(NamedTuple):
+    number: int = 0
+    n_buckets: int = 1
+
+    @classmethod
+    def named(cls, name: str) -> "Edition":
+        if not (found := re.fullmatch(r"edition-(\d+)(?:-buckets-(\d+))?", name)):
+            raise ValueError(f"a table's folder holds only its editions, not {name!r}")
+        return cls(int(found[1]), int(found[2] or 1))
+
+    def __str__(self) -> str:
+        return f"edition-{self.number}" + f"-buckets-{self.n_buckets}" * (self.n_buckets > 1)
+
+
 class Table(ABC):
     """A table with a declared schema, created on first use and readable by its catalog name."""
 
     def __init__(self, layer: Layer, name: str, schema: StructType):
         self.layer = layer
         self.name = name
-        self.schema = schema
+        self.schema = self._stored_schema = schema
         self.spark = layer.spark
         self.catalog_name = f"{layer.database}.{name}"
         self.location = f"{layer.location}/{name}"
-        self._registered = False
+        self._edition: Edition | None = None
 
     def create(self) -> None:
         """Create the table where it is absent, and take up the files that earlier runs left."""
         self.layer.create()
         folders.make_folder(self.spark, self.location)
-        self._register()
-        self._registered = True
+        edition = next(self._complete_editions())
+        folders.make_folder(self.spark, self._folder(edition))
+        self._declare(edition)
+        self._switch_to(edition)
+
+    def exists(self) -> bool:
+        return folders.exists(self.spark, self.location)
 
     def read(self) -> DataFrame:
-        self._create_on_first_use()
+        return self.stored().select(self.schema.names)
+
+    def stored(self) -> DataFrame:
+        """All rows, also with the columns that only serve layout and lineage."""
+        self._current_edition()
         return self.spark.table(self.catalog_name)
 
+    def expired_folders(self) -> list[str]:
+        """The folders that were replaced or left unfinished, which their owner may delete."""
+        current = self._newest_edition()
+        return [self._folder(edition) for edition in self._editions() if edition != current]
+
+    @abstractmethod
+    def _declare(self, edition: Edition) -> None:
+        """Enter the table in the catalog unless it is there."""
+
     @abstractmethod
-    def _register(self) -> None:
-        """Make the catalog agree with the files."""
+    def _point_catalog_at(self, edition: Edition) -> None:
+        """Make the catalog agree with the files. Repeating it after a stop completes it."""
 
-    def _create_on_first_use(self) -> None:
-        if not self._registered:
+    def _current_edition(self) -> Edition:
+        if self._edition is None:
             self.create()
+        return self._edition
 
-    def _create_parquet_table(self, name: str, location: str, layout: Sequence[str] = ()) -> None:
-        partitions = ", ".join(f"{column} INT" for column in layout)
+    def _newest_edition(self) -> Edition:
+        """The current edition, checked against the files: another job may have written one."""
+        if self._current_edition() != next(self._complete_editions()):
+            self.create()
+        return self._edition
+
+    def _switch_to(self, edition: Edition) -> None:
+        self._point_catalog_at(edition)
+        self.spark.catalog.refreshTable(self.catalog_name)
+        self._edition = edition
+
+    def _create_parquet_table(self, location: str, clauses: str = "") -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet "
-            f"{f'PARTITIONED BY ({partitions})' if layout else ''} LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self._stored_schema.toDDL()}) "
+            f"USING parquet {clauses} LOCATION :location",
             {"location": location},
         )
 
-    def _folder_numbers(self, prefix: str) -> list[int]:
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.catalog_name} {change}")
+
+    def _folder(self, edition: Edition) -> str:
+        return f"{self.location}/{edition}"
+
+    def _editions(self) -> list[Edition]:
         names = folders.entry_names(self.spark, self.location)
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return sorted(Edition.named(name) for name in names if name[0] not in "._")
+
+    def _complete_editions(self) -> Iterator[Edition]:
+        """From the newest back to the first, which starts empty and so is always complete."""
+        for edition in reversed(self._editions()):
+            if edition.number and folders.exists(self.spark, f"{self._folder(edition)}/_SUCCESS"):
+                yield edition
+        yield Edition()
+
+    def _next_edition(self, n_buckets: int = 1) -> Edition:
+        return Edition(max([self._current_edition(), *self._editions()]).number + 1, n_buckets)
+
+    def _writer(self, rows: DataFrame, edition: Edition) -> DataFrameWriter:
+        return rows.write
+
+    def _write(self, rows: DataFrame, edition: Edition, stamp: int | None = None) -> None:
+        """Add files, named by their stamp, to an edition, and make that the table's."""
+        stamp = stamp or load_stamp()
+        naming = {
+            "mapreduce.output.basename": _file_prefix(stamp),
+            # A number of its own keeps the job from committing the drafts of one that was killed.
+            "mapreduce.job.application.attempt.id": stamp % (2**31 - 1),
+        }
+        conformed = rows.select(self._stored_schema.names).to(self._stored_schema)
+        writer = self._writer(conformed, edition).options(**MARK_SUCCESS, **naming)
+        # A write that breaks off may leave files, which the next use must take up.
+        self._edition = None
+        writer.parquet(self._folder(edition), mode="append")
+        self._switch_to(edition)
+
+    def _in_files_after(self, stamp: int) -> DataFrame:
+        return self.stored().where(F.col("_metadata.file_name") > _file_prefix(stamp + 1))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
 
+class SnapshotTable(Table):
+    """A table that can be replaced as a whole. Readers see all old rows or all new ones."""
 
-class LoadedTable(Table):
-    """A table in which every write becomes a new partition, numbered by `load_no`.
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, self._newest_edition())
 
-    At `MAX_LIVE_LOADS` loads, the newest are merged into one, along with each older load that isn't
-    much larger than all of those. A long-running stream thus keeps few partitions and rarely
-    rewrites a large one. The merged load keeps the number of the newest, and counts only once its
-    folder is complete.
-    """
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, self._next_edition())
+
+    def written_after(self, stamp: int) -> DataFrame:
+        """The rows written since `load_stamp` gave this mark; no older file is opened."""
+        return self._in_files_after(stamp).select(self.schema.names)
 
-    # An older load joins a merge if it is at most this many times the size of the newer ones.
-    merge_ratio = 1
+    def _declare(self, edition: Edition) -> None:
+        self._create_parquet_table(self._folder(edition))
 
-    def __init__(self, layer: Layer, name: str, schema: StructType, key: Sequence[str]):
+    def _point_catalog_at(self, edition: Edition) -> None:
+        if edition.number:
+            self._alter(f"SET LOCATION {_quoted(self._folder(edition))}")
+
+
+class PartitionedTable(Table):
+    """A table with a logical `key` and a `Layout`. Its buckets double in number as it grows."""
+
+    def __init__(
+        self, layer: Layer, name: str, schema: StructType, key: Sequence[str], layout: Layout
+    ):
         super().__init__(layer, name, schema)
-        self.key = list(key)
-        self._storage_name = self.catalog_name
-        self._last_issued = 0
+        self.key, self.layout = list(key), layout
+
+    @property
+    def n_buckets(self) -> int:
+        return self._current_edition().n_buckets
 
-    def loads(self) -> DataFrame:
-        """The rows of all loads, with their layout columns."""
-        self._create_on_first_use()
+    def stored(self) -> DataFrame:
         # Spark sizes a partitioned table from its files only when it has a partition filter.
-        return self.spark.table(self._storage_name).where(F.col(LOAD_NO) > 0)
+        return super().stored().where(F.col(PART).isNotNull())
 
-    def last_load(self) -> int:
-        """The number of the newest load, 0 if there is none. Later writes get higher numbers."""
-        return max(self._load_numbers(), default=0)
+    def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share `keys` with a batch.
 
-    def written_after(self, load_no: int) -> DataFrame:
-        """The rows written since `last_load` gave this number, unless a merge has blurred that."""
-        if load_no and load_no not in self._load_numbers():
-            raise ValueError(f"load {load_no} of {self.name} was merged with later ones")
-        return self.loads().where(F.col(LOAD_NO) > load_no).select(self.schema.names)
+        Of a large table, only the batch's own partitions are opened. Within those, Parquet skips
+        the row groups whose bounds, dictionaries or Bloom filters rule out the batch's values.
+        """
+        stored, layout = self.stored(), self.layout
+        if not is_small(stored):
+            if (layout.time or layout.hashed) in keys:
+                stored = stored.where(F.col(PART).isin(self._partitions_of(batch)))
+            for column in {layout.time, layout.lookup} & set(keys):
+                stored = stored.where(covers_values(batch, column))
+        return matching_rows(stored.select(self.schema.names), batch, keys)
 
     def compact(self) -> None:
-        """Merge all loads into one."""
-        if len(numbers := self._load_numbers()) > 1:
-            self._merge(1, numbers[-1])
+        """Rewrite all rows into few large files, which cover separate ranges of the layout."""
+        self.create()
+        stored = self.stored()
+        edition = self._next_edition(self._buckets_for(stored))
+        order = filter(None, (self.layout.lookup, self.layout.time))
+        ranged = stored.repartitionByRange(PART, *order, F.xxhash64(*self.key))
+        self._write(stored if edition.n_buckets > 1 else ranged, edition)
 
     def expired_folders(self) -> list[str]:
-        """The folders that merges replaced or left unfinished, which their owner may delete."""
-        self._create_on_first_use()
-        live = set(self._live_folders().values())
-        return [folder for *_, folder in self._all_folders() if folder not in live]
-
-    def _layout(self) -> dict[str, Column]:
-        """The partition column within a load, if any."""
-        return {}
-
-    def _rows_of_loads(self, first: int, last: int) -> DataFrame:
-        return self.loads().where(F.col(LOAD_NO).between(first, last)).select(self.schema.names)
-
-    def _register(self) -> None:
-        self._create_parquet_table(self._storage_name, self.location, [LOAD_NO, *self._layout()])
-        if not (live := self._live_folders()):
+        live, expired = set(self._homes(self._newest_edition()).values()), []
+        for folder in super().expired_folders():
+            parts = set(self._partition_folders(folder).values())
+            expired += sorted(parts - live) if parts & live else [folder]
+        return expired
+
+    def _partitions_of(self, batch: DataFrame) -> list[int]:
+        # Equal values hash equally only if they have the same type.
+        typed = batch.to(StructType([own for own in self.schema if own.name in batch.columns]))
+        return typed.agg(F.collect_set(self.layout.partition(self.n_buckets))).first()[0]
+
+    def _buckets_for(self, *contents: DataFrame) -> int:
+        if not self.layout.hashed:
+            return 1
+        full_buckets = sum(map(estimated_bytes, contents)) // self.layer.bucket_bytes
+        return max(self.n_buckets, min(1 << full_buckets.bit_length(), MAX_BUCKETS))
+
+    def _writer(self, rows: DataFrame, edition: Edition) -> DataFrameWriter:
+        rows, options = rows.withColumn(PART, self.layout.partition(edition.n_buckets)), {}
+        if edition.n_buckets > 1:
+            rows = rows.hint("rebalance", PART)
+        if lookup := self.layout.lookup:
+            rows = rows.sortWithinPartitions(PART, lookup)
+            options = {name.format(lookup): value for name, value in FITTED_BLOOM_FILTERS.items()}
+        return rows.write.partitionBy(PART).options(**options)
+
+    def _declare(self, edition: Edition) -> None:
+        clauses = f"PARTITIONED BY ({PART} INT) TBLPROPERTIES (edition = '{Edition()}')"
+        self._create_parquet_table(self.location, clauses)
+
+    def _point_catalog_at(self, edition: Edition) -> None:
+        # Years and `MAX_BUCKETS` bound the number of partitions.
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
+        known, listed = {name for (name,) in shown}, Edition()
+        if edition.number:
+            (noted,) = self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name} (edition)").collect()
+            listed = Edition.named(noted.value)
+        homes = {name: _quoted(folder) for name, folder in self._homes(edition, listed).items()}
+        if new := [f"PARTITION ({name}) LOCATION {homes[name]}" for name in homes.keys() - known]:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(new)}")
+        if listed == edition:
             return
-        plain = {number for number, folder in live.items() if folder == self._folder(number)}
-        known = self._partitions()
-        stale = [_partition_clause(name) for name, number in known.items() if number not in plain]
-        if stale:
-            self.spark.sql(f"ALTER TABLE {self._storage_name} DROP {', '.join(stale)}")
-
-        clauses = []
-        for number, folder in live.items():
-            parts = [f"/{name}" for name in folders.entry_names(self.spark, folder) if "=" in name]
-            for part in parts if self._layout() else [""]:
-                if (name := f"{LOAD_NO}={number}{part}") not in known or number not in plain:
-                    clauses.append(f"{_partition_clause(name)} LOCATION {_quoted(folder + part)}")
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self._storage_name} ADD {' '.join(clauses)}")
-
-    def _partitions(self) -> dict[str, int]:
-        """The catalog's partitions with their load numbers; merging bounds how many there are."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._storage_name}").collect()
-        return {name: int(re.match(rf"{LOAD_NO}=(\d+)", name)[1]) for (name,) in listed}
-
-    def _load_numbers(self) -> list[int]:
-        self._create_on_first_use()
-        return sorted(set(self._partitions().values()))
-
-    def _folder(self, load_no: int) -> str:
-        return f"{self.location}/{LOAD_NO}={load_no}"
-
-    def _all_folders(self) -> list[tuple[int, int, str]]:
-        """The first and last load that each folder holds, and the folder."""
-        pattern = rf"(?:{LOAD_NO}=|merged-(\d+)-)(\d+)(?:-\w+)?"
-        names = (re.fullmatch(pattern, n) for n in folders.entry_names(self.spark, self.location))
-        return [(int(n[1] or n[2]), int(n[2]), f"{self.location}/{n[0]}") for n in names if n]
-
-    def _live_folders(self) -> dict[int, str]:
-        """The folders that make up the table, by load number, newest first."""
-        live, covered_from = {}, math.inf
-        for first, last, folder in sorted(self._all_folders(), key=lambda f: (-f[1], f[0])):
-            if last < covered_from and (first == last or _is_complete(self.spark, folder)):
-                live[last], covered_from = folder, first
-        return live
-
-    def _merge_newest(self) -> None:
-        live = self._live_folders()
-        spared, total = 0, 0
-        for place, (number, folder) in enumerate(live.items()):
-            size = folders.size_in_bytes(self.spark, folder)
-            if place >= max(len(live) // 4, 2) and size > self.merge_ratio * total:
-                spared = number
+        moves = (f"PARTITION ({name}) SET LOCATION {homes[name]}" for name in homes.keys() & known)
+        run_together(self.spark, [partial(self._alter, move) for move in moves])
+        if listed.n_buckets != edition.n_buckets and (emptied := known - homes.keys()):
+            self._alter(f"DROP {', '.join(f'PARTITION ({name})' for name in emptied)}")
+        self._alter(f"SET TBLPROPERTIES (edition = '{edition}')")
+
+    def _homes(self, newest: Edition, oldest: Edition = Edition()) -> dict[str, str]:
+        """Each partition's folder in the last of these editions that wrote it."""
+        homes = {}
+        for edition in self._complete_editions():
+            if edition < oldest or edition.n_buckets != newest.n_buckets:
                 break
-            total += size
-        self._merge(spared + 1, max(live))
-
-    def _merge(self, first: int, last: int) -> None:
-        layout = self._layout()
-        rows = self._rows_of_loads(first, last).withColumns(layout).hint("rebalance", *layout)
-        folder = f"{self.location}/merged-{first}-{last}-{uuid.uuid4().hex}"
-        self._registered = False
-        rows.write.options(**MARK_SUCCESS).parquet(folder, partitionBy=list(layout))
-        self.create()
+            homes = self._partition_folders(self._folder(edition)) | homes
+        return homes
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        if not folders.exists(self.spark, folder):
+            return {}
+        names = folders.entry_names(self.spark, folder)
+        return {name: f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")}
+
 
-    def _write_load(self, rows: DataFrame) -> DataFrame:
-        numbers = self._load_numbers()
-        if len(numbers) >= MAX_LIVE_LOADS:
-            self._merge_newest()
-        load_no = self._last_issued = max([*numbers, self._last_issued]) + 1
-        laid_out = self._conform(rows).withColumns({LOAD_NO: F.lit(load_no), **self._layout()})
-        if BUCKET in laid_out.columns:
-            laid_out = laid_out.hint("rebalance", BUCKET)
-        try:
-            laid_out.write.insertInto(self._storage_name)
-        except Exception:
-            # A commit that broke off may have left files, which a retry must see.
-            self._registered = False
-            raise
-        if not folders.exists(self.spark, self._folder(load_no)):
-            return self._rows_of_loads(load_no, load_no).limit(0)
-        written = self.spark.read.schema(self.schema).parquet(self._folder(load_no))
-        return written.select(self.schema.names)
-
-
-class AppendTable(LoadedTable):
+class AppendTable(PartitionedTable):
     """A table whose stored rows never change: the first write of a key wins.
 
-    Each load is partitioned by the year of `time_column`, or else by a hash of `bucket_column`.
-    With an `id_column`, appended rows that lack one get ids above all stored ids. Every write
-    returns the added rows, read from the table.
+    With an `id_column`, appended rows that lack one get ids above all stored ids. An
+    `origin_column` keeps the id of the feed record that a row came from. Every write returns the
+    added rows, read from the table's files.
     """
 
     def __init__(
@@ -248,26 +346,40 @@ class AppendTable(LoadedTable):
         name: str,
         schema: StructType,
         key: Sequence[str],
-        time_column: str | None = None,
+        layout: Layout = Layout(),
         id_column: str | None = None,
-        bucket_column: str | None = None,
+        origin_column: str | None = None,
     ):
-        super().__init__(layer, name, schema, key)
-        self.time_column, self.id_column, self.bucket_column = time_column, id_column, bucket_column
-        self._highest_seen, self._seen_through_load = 0, 0
+        super().__init__(layer, name, schema, key, layout)
+        self.id_column, self.origin_column = id_column, origin_column
+        lineage = (StructField(name, LongType()) for name in (origin_column, LOAD_STAMP) if name)
+        self._stored_schema = StructType([*schema, *lineage])
+        self.resume_ids(highest=0, through=0)
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
         """The rows within `span`; the partitions of other years aren't opened."""
-        rows = self.loads()
+        rows = self.stored()
         if span != ALL_TIME:
-            rows = rows.where(span.overlaps_year(YEAR) & span.contains(self.time_column))
+            rows = rows.where(span.overlaps_year(PART) & span.contains(self.layout.time))
         return rows.select(self.schema.names)
 
+    def written_after(self, stamp: int, *lineage: str) -> DataFrame:
+        """The rows added since `load_stamp` gave this mark; no older file is opened."""
+        rows = self._in_files_after(stamp).where(F.col(LOAD_STAMP) > stamp)
+        return rows.select(*self.schema.names, *lineage)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all rows, with no check for stored keys."""
         if self.id_column and self.id_column not in rows.columns:
             rows = with_new_ids(rows, self.key, self.id_column, above=self._highest_id())
-        return self._write_load(rows)
+        if self.origin_column and self.origin_column not in rows.columns:
+            rows = rows.withColumn(self.origin_column, F.lit(None))
+        if self.layout.hashed and self._buckets_for(self.stored()) > self.n_buckets:
+            self.compact()
+        edition, stamp = self._newest_edition(), load_stamp()
+        self._write(rows.withColumn(LOAD_STAMP, F.lit(stamp)), edition, stamp)
+        own_files = self.spark.read.option("pathGlobFilter", f"{_file_prefix(stamp)}*")
+        return own_files.schema(self.schema).parquet(self._folder(edition)).drop(PART)
 
     def unseen(self, rows: DataFrame, span: Span = ALL_TIME) -> DataFrame:
         """The rows whose key isn't stored. They must lie in `span`, which limits the scan."""
@@ -279,136 +391,49 @@ class AppendTable(LoadedTable):
 
     def append_increment(self, rows: DataFrame) -> DataFrame:
         """`append_unseen` for a small batch: a large table is filtered by it, not shuffled."""
-        if is_small(self.read()):
+        if is_small(self.stored()):
             return self.append_unseen(rows)
         with cached(rows):
             unseen = new_rows(rows, self.matching(rows, self.key), self.key)
             return self.append(unseen.hint("rebalance"))
 
-    def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share `keys` with a batch.
-
-        If the keys include the column that partitions the table, only the batch's own buckets, or
-        its own years and time range, are scanned.
-        """
-        stored, time = self.loads(), self.time_column
-        if time in keys and not is_small(stored):
-            years, *ends = batch.agg(F.collect_set(F.year(time)), F.min(time), F.max(time)).first()
-            stored = stored.where(F.col(YEAR).isin(years) & Span(*ends).contains(time))
-        elif self.bucket_column in keys and not is_small(stored):
-            buckets = batch.agg(F.collect_set(self._layout()[BUCKET])).first()[0]
-            stored = stored.where(F.col(BUCKET).isin(buckets))
-        return matching_rows(stored.select(self.schema.names), batch, keys)
-
-    def _layout(self) -> dict[str, Column]:
-        if self.time_column:
-            return {YEAR: F.year(self.time_column)}
-        if self.bucket_column:
-            return {BUCKET: F.pmod(F.hash(self.bucket_column), F.lit(N_BUCKETS))}
-        return {}
+    def resume_ids(self, highest: int, through: int) -> None:
+        """Take `highest` as the greatest id written up to a stamp, sparing the scan for it."""
+        self._highest_seen, self._seen_through = highest, through
 
     def _highest_id(self) -> int:
-        """Scans each load only once, which spares a stream a full scan per batch."""
-        last = self.last_load()
-        if last > self._seen_through_load:
-            newer = self._rows_of_loads(self._seen_through_load + 1, last)
-            highest = newer.agg(F.max(self.id_column)).first()[0]
-            self._highest_seen = max(self._highest_seen, highest or 0)
-            self._seen_through_load = last
+        now, newer = load_stamp(), self.written_after(self._seen_through)
+        highest = newer.agg(F.max(self.id_column)).first()[0] or 0
+        self.resume_ids(max(self._highest_seen, highest), now)
         return self._highest_seen
 
 
-class KeyedTable(LoadedTable):
+class KeyedTable(PartitionedTable):
     """A table with one current record per key: the last write of a key wins.
 
-    An upsert only appends, so it costs as much as its batch whatever the table's size. The records
-    lie in `<name>_loads`, and `<name>` is a view that hides the superseded ones. Merges drop those.
+    Its layout must follow from the key, so that a record and its replacement share their bucket.
     """
 
-    # Reading joins on the keys of all later loads, so these are folded in while they are few.
-    merge_ratio = 16
-
-    def __init__(self, layer: Layer, name: str, schema: StructType, key: Sequence[str]):
-        super().__init__(layer, name, schema, key)
-        self._storage_name = f"{self.catalog_name}_loads"
-
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole records, given one per key, and return them from the table."""
-        written = self._write_load(rows)
-        self._define_view()
-        return written
-
-    def _register(self) -> None:
-        super()._register()
-        self._define_view()
-
-    def _rows_of_loads(self, first: int, last: int) -> DataFrame:
-        return self.spark.sql(self._current_records(first, last))
-
-    def _define_view(self) -> None:
-        numbers = self._partitions().values()
-        query = self._current_records(min(numbers, default=0), max(numbers, default=0))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {query}")
-
-    def _current_records(self, first: int, last: int) -> str:
-        # The last load can't be superseded and the first supersedes nothing, so each stays out
-        # of one side of the join. A large base with small updates is then never shuffled.
-        columns = ", ".join(self.schema.names)
-        query = f"SELECT {columns} FROM {self._storage_name} WHERE {LOAD_NO} = {last}"
-        if first < last:
-            key = ", ".join(self.key)
-            same_key = " AND ".join(f"older.{column} = newer.{column}" for column in self.key)
-            query += f"""
-                UNION ALL
-                SELECT {columns} FROM {self._storage_name} older
-                LEFT ANTI JOIN (
-                    SELECT {key}, max({LOAD_NO}) AS latest FROM {self._storage_name}
-                    WHERE {LOAD_NO} BETWEEN {first + 1} AND {last} GROUP BY {key}
-                ) newer ON {same_key} AND newer.latest > older.{LOAD_NO}
-                WHERE older.{LOAD_NO} BETWEEN {first} AND {last - 1}"""
-        return query
-
+        """Insert or replace whole records, given one per key, and return them as written.
 
-class SnapshotTable(Table):
-    """A table that can be replaced as a whole.
-
-    A replacement is written to the next `edition-N` folder, and the table moves there only once
-    the write has succeeded. Readers see all old rows or all new ones.
-    """
-
-    def append(self, rows: DataFrame) -> None:
-        self._create_on_first_use()
-        self._conform(rows).write.insertInto(self.catalog_name)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._create_on_first_use()
-        folder = self._edition_folder(max(self._folder_numbers("edition-"), default=0) + 1)
-        self._conform(rows).write.options(**MARK_SUCCESS).parquet(folder)
-        self._move_to(folder)
-
-    def _register(self) -> None:
-        newest_first = map(self._edition_folder, sorted(self._folder_numbers("edition-"))[::-1])
-        finished = (path for path in newest_first if _is_complete(self.spark, path))
-        folder = next(finished, self._edition_folder(0))
-        folders.make_folder(self.spark, folder)
-        if self.spark.catalog.tableExists(self.catalog_name):
-            self._move_to(folder)
-        else:
-            self._create_parquet_table(self.catalog_name, folder)
-
-    def _move_to(self, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION :folder", {"folder": folder})
-
-    def _edition_folder(self, edition: int) -> str:
-        return f"{self.location}/edition-{edition}"
-
-
-def _is_complete(spark: SparkSession, folder: str) -> bool:
-    return folders.exists(spark, f"{folder}/_SUCCESS")
-
-
-def _partition_clause(name: str) -> str:
-    return f"PARTITION ({name.replace('/', ', ').replace(NULL_PARTITION, 'NULL')})"
+        Only the buckets that the records fall in are read and written anew. After a stop, the table
+        has all of the records or none of them.
+        """
+        batch = materialize(rows.select(self.schema.names).to(self.schema), "upsert")
+        current = self._newest_edition()
+        if touched := self._partitions_of(batch):
+            stored = self.stored()
+            edition = self._next_edition(self._buckets_for(stored, batch))
+            if edition.n_buckets == current.n_buckets:
+                stored = stored.where(F.col(PART).isin(touched))
+            kept = stored.drop(PART).join(batch.select(self.key), self.key, "left_anti")
+            self._write(kept.unionByName(batch), edition)
+        return batch
+
+
+def _file_prefix(stamp: int) -> str:
+    return f"load-{stamp:019d}"
 
 
 def _quoted(text: str) -> str:

@@ -4,11 +4,22 @@ import re
 
 from pyspark.sql import SparkSession
 
+from tickerloom.functions.text import filing_of_chunk
+from tickerloom.operators.articles import HEADLINE_KEY, REPLY_KEY
 from tickerloom.operators.filings import REPORT_KEY, SECTION_KEY
 from tickerloom.runtime import run_together
 from tickerloom.sources import folders, schemas
-from tickerloom.sources.tables import AppendTable, KeyedTable, Layer, SnapshotTable, Table
+from tickerloom.sources.tables import (
+    BUCKET_BYTES,
+    AppendTable,
+    KeyedTable,
+    Layer,
+    Layout,
+    SnapshotTable,
+    Table,
+)
 
+BAR_KEY = ("ticker", "bar_time")
 PRICE_KEY = ("ticker", "trade_date")
 QUARANTINE_KEY = ("record_id", "article_no", "raw_record")
 
@@ -18,76 +29,110 @@ class Warehouse:
 
     The files under `location` are the whole state: a new session that opens the same location
     finds the same rows. `prefix` goes before the database names, so that several warehouses can
-    share a catalog.
+    share a catalog. An upsert rewrites about `bucket_bytes` for each bucket that it touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, location: str, prefix: str = "", bucket_bytes: int = BUCKET_BYTES
+    ):
         if not re.fullmatch("[A-Za-z0-9_]*", prefix):
             raise ValueError(f"a prefix has only letters, digits and underscores, not {prefix!r}")
         self.spark = spark
         self.location = folders.full_uri(spark, location)
         stage, curated, search = (
-            Layer(spark, name, prefix + name, f"{self.location}/{name}")
+            Layer(spark, name, prefix + name, f"{self.location}/{name}", bucket_bytes)
             for name in ("stage", "curated", "search")
         )
+        self._declare_stage(stage)
+        self._declare_curated(curated)
+        self._declare_search(search)
 
+    @property
+    def core_tables(self) -> list[Table]:
+        """The tables that `setup` creates. Each other one appears when a job first uses it."""
+        return [
+            self.staged_prices,
+            self.news,
+            self.filings,
+            self.prices_daily,
+            self.forecasts,
+            self.index_ledger,
+            self.chunks,
+        ]
+
+    def setup(self) -> None:
+        """Create the layers and core tables that are absent. Repeating it changes nothing."""
+        run_together(self.spark, [table.create for table in self.core_tables])
+
+    def _declare_stage(self, layer: Layer) -> None:
         self.staged_prices = AppendTable(
-            stage, "staged_prices", schemas.STAGED_PRICES, ("ticker", "bar_time"), "bar_time"
+            layer, "staged_prices", schemas.STAGED_PRICES, BAR_KEY, Layout("bar_time")
         )
         self.news = AppendTable(
-            stage, "news", schemas.NEWS, ("ticker", "news_time", "title"), "news_time", "news_id"
+            layer, "news", schemas.NEWS, HEADLINE_KEY, Layout("news_time"), "news_id", "fetch_id"
         )
         self.filings = AppendTable(
-            stage, "filings", schemas.FILINGS, SECTION_KEY, id_column="section_id"
-        )
-        self.prices_daily = AppendTable(
-            curated, "prices_daily", schemas.PRICES_DAILY, PRICE_KEY, "trade_date"
+            layer, "filings", schemas.FILINGS, SECTION_KEY, Layout(lookup="ticker"), "section_id"
         )
-        self.forecasts = SnapshotTable(curated, "forecasts", schemas.FORECASTS)
-        self.index_ledger = AppendTable(search, "index_ledger", schemas.INDEX_LEDGER, SECTION_KEY)
-        self.chunks = KeyedTable(search, "chunks", schemas.CHUNKS, ("chunk_id",))
-
-        # The tables below appear when a job first uses them. Each feed has its own quarantine,
-        # so that the price and news loaders can run at the same time.
-        self.price_quarantine = AppendTable(
-            stage, "price_quarantine", schemas.QUARANTINE, QUARANTINE_KEY
+        # Each feed has its own quarantine, so that their loaders can run at the same time.
+        self.price_quarantine, self.news_quarantine = (
+            AppendTable(layer, name, schemas.QUARANTINE, QUARANTINE_KEY, Layout(lookup="record_id"))
+            for name in ("price_quarantine", "news_quarantine")
         )
-        self.news_quarantine = AppendTable(
-            stage, "news_quarantine", schemas.QUARANTINE, QUARANTINE_KEY
+        self.processed_replies = AppendTable(
+            layer, "processed_replies", schemas.PROCESSED_REPLIES, REPLY_KEY
         )
         self.sectionless_reports = AppendTable(
-            stage, "sectionless_reports", schemas.SECTIONLESS_REPORTS, REPORT_KEY
+            layer, "sectionless_reports", schemas.SECTIONLESS_REPORTS, REPORT_KEY
         )
-        self.prices_yearly = SnapshotTable(curated, "prices_yearly", schemas.PRICES_YEARLY)
-        self.headline_scores = AppendTable(
-            curated, "headline_scores", schemas.HEADLINE_SCORES, ("news_id",), "news_date"
+        self.table_sizes = AppendTable(
+            layer, "table_sizes", schemas.TABLE_SIZES, ("table_name", "through")
         )
-        self.daily_sentiment = KeyedTable(
-            curated, "daily_sentiment", schemas.DAILY_SENTIMENT, ("ticker", "news_date")
+        self.day_log = AppendTable(layer, "day_log", schemas.DAY_LOG, ("run_date", "event"))
+
+    def _declare_curated(self, layer: Layer) -> None:
+        self.prices_daily = AppendTable(
+            layer, "prices_daily", schemas.PRICES_DAILY, PRICE_KEY, Layout("trade_date")
+        )
+        self.forecasts = SnapshotTable(layer, "forecasts", schemas.FORECASTS)
+        self.prices_yearly = SnapshotTable(layer, "prices_yearly", schemas.PRICES_YEARLY)
+        self.day_reports = AppendTable(
+            layer, "day_reports", schemas.DAY_REPORTS, ("run_date", "ticker"), Layout("run_date")
         )
+        by_id = Layout("news_date", lookup="news_id")
+        self.headline_scores = AppendTable(
+            layer, "headline_scores", schemas.HEADLINE_SCORES, ("news_id",), by_id
+        )
+        by_ticker = Layout(hashed="ticker", lookup="ticker")
         self.close_history, self.served_closes = (
-            AppendTable(curated, name, schemas.CLOSE_HISTORY, PRICE_KEY, bucket_column="ticker")
+            AppendTable(layer, name, schemas.CLOSE_HISTORY, PRICE_KEY, by_ticker)
             for name in ("close_history", "served_closes")
         )
         self.live_forecasts = KeyedTable(
-            curated, "live_forecasts", schemas.LIVE_FORECASTS, ("ticker",)
+            layer, "live_forecasts", schemas.LIVE_FORECASTS, ("ticker",), by_ticker
+        )
+        # A batch concerns many tickers but few days, so buckets of days keep its rewrite small.
+        by_news_date, by_trade_date = Layout(hashed="news_date"), Layout(hashed="trade_date")
+        self.daily_sentiment = KeyedTable(
+            layer, "daily_sentiment", schemas.DAILY_SENTIMENT, ("ticker", "news_date"), by_news_date
         )
         self.price_predictions = KeyedTable(
-            curated, "price_predictions", schemas.PRICE_PREDICTIONS, PRICE_KEY
+            layer, "price_predictions", schemas.PRICE_PREDICTIONS, PRICE_KEY, by_trade_date
         )
 
-    @property
-    def core_tables(self) -> list[Table]:
-        return [
-            self.staged_prices,
-            self.news,
-            self.filings,
-            self.prices_daily,
-            self.forecasts,
-            self.index_ledger,
-            self.chunks,
-        ]
-
-    def setup(self) -> None:
-        """Create the layers and core tables that are absent. Repeating it changes nothing."""
-        run_together(self.spark, [table.create for table in self.core_tables])
+    def _declare_search(self, layer: Layer) -> None:
+        self.index_ledger = AppendTable(
+            layer, "index_ledger", schemas.INDEX_LEDGER, SECTION_KEY, Layout(lookup="ticker")
+        )
+        # All chunks of a filing share a bucket, so indexing one filing rewrites one bucket.
+        by_filing = Layout(hashed="chunk_id", family=filing_of_chunk, lookup="chunk_id")
+        self.chunks = KeyedTable(layer, "chunks", schemas.CHUNKS, ("chunk_id",), by_filing)
+        self.postings = KeyedTable(
+            layer, "postings", schemas.POSTINGS, ("chunk_id",), by_filing._replace(lookup="cell")
+        )
+        self.centroids = AppendTable(
+            layer, "centroids", schemas.CENTROIDS, ("generation", "number")
+        )
+        self.collection_settings = SnapshotTable(
+            layer, "collection_settings", schemas.COLLECTION_SETTINGS
+        )

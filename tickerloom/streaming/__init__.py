@@ -1,6 +1,6 @@
 """Continuous jobs over arriving files.
 
-No row is ever too late for them, so a watermark could never drop state. They keep their state in
-warehouse tables instead, and every batch's writes are safe to repeat: a restart, or a file that is
-delivered twice, changes nothing.
+No row is ever too late for them, so what must last is kept in warehouse tables, and Spark's state
+store only spares those the recent repeats. Every batch's writes are safe to repeat: a restart, or a
+file that is delivered twice, changes nothing.
 """

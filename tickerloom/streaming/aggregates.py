@@ -52,7 +52,7 @@ def stream_forecasts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
         # Repeats need no check here, since a series keeps only the greatest close of a date.
         closes = history.append(close_series(prices))
         starts = closes.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
-        known = materialize(live.read().join(starts, "ticker"), "known-series")
+        known = materialize(live.matching(closes, live.key).join(starts, "ticker"), "known-series")
         revised = known.where("first_date <= last_date")
         if not revised.isEmpty():
             closes = close_series(closes.unionByName(history.matching(revised, ["ticker"])))
