@@ -17,10 +17,14 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(spark, small_dir
     main(["setup", *stored])
     main(["daily-load", *landed])
     assert "rows_added" in capsys.readouterr().out
+    main(["news", *landed])
+    main(["catch-up", *landed, "--first-day", "2024-12-10"])
+    assert "headlines_added" in capsys.readouterr().out
     main(["backfill", *landed, "--slices", "0", "1"])
     main(["promote", *stored, "--pages", "1"])
     main(["forecast", *landed, "--replace"])
     main(["forecast", *landed])
+    main(["create-index", *stored, "--dim", "256"])
     main(["index", *stored])
     main(["compact", "chunks", *stored])
     main(["stream", "sentiment", *landed, "--arrivals", str(tmp_path / "arrivals")])
@@ -28,8 +32,11 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(spark, small_dir
     assert not any(t.read().isEmpty() for t in [*warehouse.core_tables, warehouse.daily_sentiment])
 
     chunk = warehouse.chunks.read().orderBy("chunk_id").first()
-    main(["ask", chunk.chunk_text, *stored, "--top-k", "2", "--output", str(tmp_path / "hits")])
-    assert spark.read.parquet(str(tmp_path / "hits")).first().scores[0] == 1.0
+    for number, way in enumerate((["--top-k", "2"], ["--exact"])):
+        main(["ask", chunk.chunk_text, *stored, *way, "--output", str(tmp_path / f"hits{number}")])
+        assert spark.read.parquet(str(tmp_path / f"hits{number}")).first().scores[0] == 1.0
+    main(["benchmark", *landed, "--holdout-start", "2024-10-01", "--to", str(tmp_path / "models")])
+    assert "best_model" in capsys.readouterr().out
     main(["report", *stored, "--names", "sentiment_counts", "--to", str(tmp_path / "reports")])
     labels = spark.read.parquet(str(tmp_path / "reports" / "sentiment_counts")).where("combined")
     assert rows(labels.select("label")) == [("Negative",), ("Neutral",), ("Positive",)]

@@ -12,9 +12,13 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs import forecasting, indexing, loads, prices, reports
+from tickerloom.functions.vectors import DIMENSIONS
+from tickerloom.jobs import documents, forecasting, indexing, loads, prices, reports
+from tickerloom.jobs.benchmark import benchmark_models
+from tickerloom.jobs.catch_up import catch_up_days
+from tickerloom.jobs.collection import VectorCollection
 from tickerloom.operators import generation
-from tickerloom.operators.embedding import Encoder
+from tickerloom.operators.embedding import Encode
 from tickerloom.operators.filings import recent_years
 from tickerloom.operators.generation import Model
 from tickerloom.operators.insights import yearly_sentiment
@@ -23,7 +27,7 @@ from tickerloom.session import build_session
 from tickerloom.sources.exports import export_csv
 from tickerloom.sources.files import READ_OPTIONS, read_files, write_files
 from tickerloom.sources.schemas import LEXICON
-from tickerloom.sources.tables import LoadedTable
+from tickerloom.sources.tables import PartitionedTable, Table
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import aggregates, loaders
 from tickerloom.streaming.arrivals import Arrivals
@@ -36,7 +40,7 @@ PARSERS = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
     Model: resolve_name,
-    Encoder: resolve_name,
+    Encode: resolve_name,
 }
 
 
@@ -52,6 +56,18 @@ def daily_load(spark: SparkSession, options: Options) -> DataFrame:
     return loads.daily_load(_warehouse(spark, options), _landing(spark, options), options.run_time)
 
 
+def catch_up(spark: SparkSession, options: Options) -> DataFrame:
+    """Load and forecast every unfinished day from a first one to that of the run."""
+    days = options.first_day, options.run_time.date()
+    return catch_up_days(_warehouse(spark, options), _landing(spark, options), *days)
+
+
+def news(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the headlines of the news replies that no run has processed yet."""
+    inputs = map(_landing(spark, options).read, ("news_feed", "universe"))
+    return documents.ingest_news(_warehouse(spark, options), *inputs, options.run_time)
+
+
 def backfill(spark: SparkSession, options: Options) -> None:
     """Stage old bars in half-year slices and fill the gaps in the daily prices."""
     warehouse, landing = _warehouse(spark, options), _landing(spark, options)
@@ -78,6 +94,18 @@ def forecast(spark: SparkSession, options: Options) -> DataFrame:
     return forecasting.append_forecasts(warehouse, daily, universe, options.run_time)
 
 
+def benchmark(spark: SparkSession, options: Options) -> DataFrame:
+    """Compare all next-close models on the stored prices from a first held-out day on."""
+    warehouse, lexicon = _warehouse(spark, options), _landing(spark, options).read("lexicon")
+    inputs = warehouse.prices_daily.read(), yearly_sentiment(warehouse.filings.read(), lexicon)
+    return benchmark_models(*inputs, options.holdout_start, options.to).overall
+
+
+def create_index(spark: SparkSession, options: Options) -> None:
+    """Fix the collection's vector size and give it a search index, which indexing keeps current."""
+    VectorCollection.create(_warehouse(spark, options), options.dim)
+
+
 def index(spark: SparkSession, options: Options) -> DataFrame:
     """Chunk and embed the stored sections that aren't indexed yet."""
     warehouse = _warehouse(spark, options)
@@ -88,8 +116,13 @@ def ask(spark: SparkSession, options: Options) -> DataFrame:
     """Find the indexed passages closest to questions in plain text, and prompt a model on them."""
     listed = F.posexplode(F.lit(options.questions)).alias("query_id", "question")
     questions = spark.range(1).select(listed, F.lit(options.top_k).alias("top_k"))
-    collection = _warehouse(spark, options).chunks.read()
-    return generation.ask(questions, collection, options.encoder, options.model)
+    warehouse = _warehouse(spark, options)
+    collection, encoder, model = VectorCollection(warehouse), options.encoder, options.model
+    if options.exact or not collection.is_indexed:
+        return generation.ask(questions, warehouse.chunks.read(), encoder, model, collection.dim)
+    embedded = generation.embed_questions(questions, encoder, collection.dim)
+    hits = collection.search(embedded, options.top_k, ["chunk_text"])
+    return generation.answer_from_hits(embedded, hits, model)
 
 
 def report(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -100,11 +133,12 @@ def report(spark: SparkSession, options: Options) -> DataFrame | None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Merge all loads of a table into one, and list the folders that it no longer needs."""
+    """Rewrite a table into few large files, and list the folders that it no longer needs."""
     table = getattr(_warehouse(spark, options), options.table, None)
-    if not isinstance(table, LoadedTable):
-        raise SystemExit(f"no table {options.table!r} that is written in loads")
-    table.compact()
+    if not isinstance(table, Table):
+        raise SystemExit(f"no table {options.table!r}")
+    if isinstance(table, PartitionedTable):
+        table.compact()
     for folder in table.expired_folders():
         print(folder)
 
@@ -214,6 +248,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(setup, stored)
     add(daily_load, stored, landed)
+    catching_up = add(catch_up, stored, landed)
+    catching_up.add_argument("--first-day", type=date.fromisoformat, required=True)
+    add(news, stored, landed)
     slices = add(backfill, stored, landed)
     slices.add_argument("--slices", type=int, nargs="+", default=prices.SEVEN_YEARS)
     paging = add(promote, stored)
@@ -221,10 +258,15 @@ def build_parser() -> argparse.ArgumentParser:
     paging.add_argument("--offset", type=int, default=0)
     paging.add_argument("--pages", type=int, help="stop after this many pages")
     add(forecast, stored, landed).add_argument("--replace", action="store_true")
+    comparing = add(benchmark, stored, landed)
+    comparing.add_argument("--holdout-start", type=date.fromisoformat, required=True)
+    comparing.add_argument("--to", required=True, help="new folder for predictions and errors")
+    add(create_index, stored).add_argument("--dim", type=int, default=DIMENSIONS)
     add(index, stored, encoded)
     asking = add(ask, stored, encoded)
     asking.add_argument("questions", nargs="+")
     asking.add_argument("--top-k", type=int, default=1, help="passages per question")
+    asking.add_argument("--exact", action="store_true", help="scan all vectors despite an index")
     asking.add_argument("--model", type=resolve_name, help="a language model as module:name")
     reporting = add(report, stored)
     reporting.add_argument("--to", required=True, help="folder that gets a new folder per report")

@@ -1,11 +1,11 @@
 """Queries on the warehouse as a whole: set-up, whole loads and an inventory by ticker."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs import loads, reports
+from tickerloom.jobs import catch_up, loads, reports
 from tickerloom.operators.rows import drop_nulls, row_counts
 from tickerloom.plans.bars import RECENT_MISSING_DAYS_SQL, RECENT_STAGED_BARS_SQL
 from tickerloom.plans.context import (
@@ -80,6 +80,17 @@ NIGHTLY_GROWTH_SQL = f"""
         SELECT 'filings', (SELECT count(*) FROM filings), count(*) FROM ({NEW_SECTION_KEYS_SQL}))"""
 
 
+def catch_up_days(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = RUN_DAY.date() - timedelta(days=2),
+    last_day: date = RUN_DAY.date(),
+) -> DataFrame:
+    """Load and forecast missed days in order, and report each day's work per tracked ticker."""
+    warehouse = warehouse_with(spark, data_dir, "news", "prices_daily", "filings", "forecasts")
+    return catch_up.catch_up_days(warehouse, loads.Landing(spark, data_dir), first_day, last_day)
+
+
 def history_load_report(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_DAY
 ) -> DataFrame:
