@@ -172,6 +172,10 @@ def test_a_stop_while_compacting_loses_and_repeats_nothing(spark, warehouse, mon
     assert rows(ledger.read()) == rows(reopen(warehouse).index_ledger.read()) == keys
 
 
+def folders_of(df) -> set[str]:
+    return {path.rpartition("/")[0] for path in df.inputFiles()}
+
+
 def filing_chunks(spark, filings: range, text: str):
     records = [chunk(f"T{filing}_2024_{n}", text) for filing in filings for n in range(5)]
     return frame(spark, schemas.CHUNKS, records)
@@ -183,12 +187,11 @@ def test_an_upsert_rewrites_only_its_own_buckets_and_reads_have_no_join(spark, t
     table.upsert(filing_chunks(spark, range(1), "old").coalesce(1))
     assert table.n_buckets == 1
     table.upsert(filing_chunks(spark, range(1, 40), "old"))
-    table.upsert(filing_chunks(spark, range(1), "old").coalesce(1))
-    before = set(table.read().inputFiles())
+    before = folders_of(table.read())
     assert table.n_buckets >= len(before) >= 4
 
     table.upsert(filing_chunks(spark, range(7, 8), "new").coalesce(1))
-    after = set(table.read().inputFiles())
+    after = folders_of(table.read())
     assert len(before - after) == len(after - before) == 1
     assert "Join" not in final_plan(spark.table(table.catalog_name))
     for folder in table.expired_folders():
@@ -196,7 +199,7 @@ def test_an_upsert_rewrites_only_its_own_buckets_and_reads_have_no_join(spark, t
     ids = [(f, f"T{f}_2024_{n}") for f in range(40) for n in range(5)]
     expected = sorted((name, "new" if f == 7 else "old") for f, name in ids)
     assert texts(warehouse) == texts(reopen(warehouse)) == expected
-    assert len(data_files(table.location)) == len(after)
+    assert len(data_files(table.location)) == len(table.read().inputFiles())
 
 
 @pytest.mark.parametrize("finished", [False, True])
@@ -220,7 +223,7 @@ def test_a_late_close_opens_only_its_own_bucket(spark, tmp_path, large_inputs):
     for part in (closes[:99], closes[99:]):
         history.append(frame(spark, schemas.CLOSE_HISTORY, part))
     found = history.matching(frame(spark, schemas.CLOSE_HISTORY, closes[:1]), ["ticker"])
-    assert rows(found) == closes[:1] and len(found.inputFiles()) == 1 < history.n_buckets
+    assert rows(found) == closes[:1] and len(folders_of(found)) == 1 < history.n_buckets
     assert rows(history.read()) == rows(closes)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import clock_literal
 
 ALL_TICKERS = "All"
-# The most values, and beyond that the most ranges, that a condition on a scan spells out.
-MAX_LISTED_VALUES, MAX_RANGES = 1000, 32
+# The most values that a condition on a scan lists, and the cells into which it divides more.
+MAX_LISTED_VALUES, RANGE_CELLS = 1000, 128
 
 
 def filter_ticker(df: DataFrame, ticker: str = ALL_TICKERS) -> DataFrame:
@@ -122,8 +122,11 @@ def covers_values(batch: DataFrame, column: str) -> Column:
         share = F.datediff(own.cast("date"), literal(lowest)) / ((highest - lowest).days + 2)
     else:
         share = (own.cast("double") - float(lowest)) / float(highest - lowest + 1)
-    ranges = values.groupBy(F.floor(share * MAX_RANGES)).agg(F.min(own), F.max(own)).collect()
-    return reduce(Column.__or__, (own.between(*map(literal, ends)) for _, *ends in sorted(ranges)))
+    counted = values.groupBy(F.floor(share * RANGE_CELLS)).agg(F.min(own), F.max(own))
+    cells = {cell: ends for cell, *ends in sorted(counted.collect())}
+    starts = (literal(start) for cell, (start, _) in cells.items() if cell - 1 not in cells)
+    ends = (literal(end) for cell, (_, end) in cells.items() if cell + 1 not in cells)
+    return reduce(Column.__or__, map(own.between, starts, ends))
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

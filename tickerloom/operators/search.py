@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tickerloom.functions.columns import constant, once
+from tickerloom.functions.columns import constant
 from tickerloom.functions.text import has_text
-from tickerloom.functions.vectors import DIMENSIONS, as_matrix, is_usable_vector, unit_vectors
+from tickerloom.functions.vectors import DIMENSIONS, is_usable_vector, unit_vectors
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
 from tickerloom.operators.filings import SECTION_KEY, lookup_sections
 from tickerloom.operators.rows import drop_nulls, lookup_join, matching_rows
@@ -108,22 +108,18 @@ def search_cells(
 
 
 def rerank(
-    candidates: DataFrame, questions: DataFrame, records: DataFrame, k: int, dim: int
+    candidates: DataFrame, questions: DataFrame, records: DataFrame, dim: int = DIMENSIONS
 ) -> DataFrame:
-    """Of pairs of `query_id` and `chunk_id`, each question's `k` best by their true `score`."""
+    """`cosine_top_k` among the `records` that `candidates` names by `query_id` and `chunk_id`.
 
-    @F.arrow_udf("double")
-    def cosine(asked: pa.Array, stored: pa.Array) -> pa.Array:
-        usable, units = unit_vectors(stored, dim)
-        targets, scores = as_matrix(asked, dim)[usable].astype(float), np.full(len(stored), np.nan)
-        scores[usable] = np.einsum("ij,ij->i", units, targets) / np.linalg.norm(targets, axis=1)
-        return pa.array(_points(scores) / SCORE_SCALE + 0.0, from_pandas=True)
-
-    targets = questions.select("query_id", F.col("embedding").alias("target"))
-    pairs = lookup_join(candidates, records, ["chunk_id"]).join(targets, "query_id")
-    scored = pairs.withColumn("score", once(cosine("target", "embedding")))
-    usable = drop_nulls(scored.drop("target", "embedding"), "score")
-    return _best_per(usable.withColumn("top_k", F.lit(k)), "query_id")
+    Questions pool their candidates in blocks of bounded size, each scored by one matrix product.
+    All other columns of the records come along.
+    """
+    block = F.pmod(F.hash("query_id"), F.lit(questions.count() // QUESTIONS_PER_PRODUCT + 1))
+    pooled = candidates.select("chunk_id", block.alias("cell")).distinct()
+    passages = lookup_join(pooled, records, ["chunk_id"])
+    payload = records.drop("chunk_id", "embedding").columns
+    return search_cells(questions.withColumn("cells", F.array(block)), passages, payload, dim)
 
 
 def _best_per(candidates: DataFrame, *group: str) -> DataFrame:
@@ -199,15 +195,12 @@ def _best_hits(
 
 def _top_scores(cosines: np.ndarray, id_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the columns and values of the k best scores. Any number of ties still leaves k."""
-    points, tie_break = _points(cosines), id_rank / (id_rank.max() + 1)
+    points = np.trunc(cosines * SCORE_SCALE + np.copysign(0.5, cosines))
+    tie_break = id_rank / (id_rank.max() + 1)
     chosen = np.argpartition(tie_break - points, min(k, len(id_rank)) - 1, axis=1)[:, :k]
     return chosen, np.take_along_axis(points, chosen, axis=1) / SCORE_SCALE + 0.0
 
 
-def _points(cosines: np.ndarray) -> np.ndarray:
-    return np.trunc(cosines * SCORE_SCALE + np.copysign(0.5, cosines))
-
-
 def _keep_best(hits: pa.Table) -> pa.Table:
     order = [("query_id", "ascending"), ("score", "descending"), ("chunk_id", "ascending")]
     hits = hits.sort_by(order)

@@ -134,7 +134,8 @@ class VectorIndex:
                 n_probes *= 2
                 continue
             records = self.fetch(shortlist).select("chunk_id", "embedding", *payload)
-            hits = materialize(rerank(shortlist, probes, records, k, books.dim), "hits")
+            exact = rerank(shortlist, probes.withColumn("top_k", F.lit(k)), records, books.dim)
+            hits = materialize(exact.join(shortlist, ["query_id", "chunk_id"], "left"), "hits")
             late = _share_beyond(hits, "estimated_rank", n_candidates / 2)
             if n_candidates == MAX_TOP_K or late <= allowed:
                 hits = hits.select("query_id", "hit_rank", "chunk_id", "score", *payload)

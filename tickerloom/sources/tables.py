@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickerloom.functions.dates import ALL_TIME, Span
 from tickerloom.operators.ordering import with_new_ids
 from tickerloom.operators.rows import covers_values, matching_rows, new_rows
-from tickerloom.runtime import cached, estimated_bytes, is_small, materialize, run_together
+from tickerloom.runtime import cached, estimated_bytes, is_small, run_together
 from tickerloom.sources import folders
 
 PART, LOAD_STAMP = "part_no", "load_stamp"
@@ -187,21 +187,24 @@ class Table(ABC):
     def _writer(self, rows: DataFrame, edition: Edition) -> DataFrameWriter:
         return rows.write
 
-    def _write(self, rows: DataFrame, edition: Edition, stamp: int | None = None) -> None:
-        """Add files, named by their stamp, to an edition, and make that the table's."""
-        stamp = stamp or load_stamp()
-        naming = {
-            "mapreduce.output.basename": _file_prefix(stamp),
-            # A number of its own keeps the job from committing the drafts of one that was killed.
-            "mapreduce.job.application.attempt.id": stamp % (2**31 - 1),
-        }
+    def _write_files(self, rows: DataFrame, edition: Edition, stamp: int, **options: str) -> None:
+        options["mapreduce.output.basename"] = _file_prefix(stamp)
+        # A number of its own keeps the job from committing the drafts of one that was killed.
+        options["mapreduce.job.application.attempt.id"] = str(stamp % (2**31 - 1))
         conformed = rows.select(self._stored_schema.names).to(self._stored_schema)
-        writer = self._writer(conformed, edition).options(**MARK_SUCCESS, **naming)
+        self._writer(conformed, edition).options(**options).parquet(self._folder(edition), "append")
+
+    def _write(self, rows: DataFrame, edition: Edition, stamp: int | None = None) -> None:
+        """Add files to an edition, which completes it, and make that the table's."""
         # A write that breaks off may leave files, which the next use must take up.
         self._edition = None
-        writer.parquet(self._folder(edition), mode="append")
+        self._write_files(rows, edition, stamp or load_stamp(), **MARK_SUCCESS)
         self._switch_to(edition)
 
+    def _files_of(self, edition: Edition, stamp: int) -> DataFrame:
+        own_files = self.spark.read.option("pathGlobFilter", f"{_file_prefix(stamp)}*")
+        return own_files.schema(self.schema).parquet(self._folder(edition)).drop(PART)
+
     def _in_files_after(self, stamp: int) -> DataFrame:
         return self.stored().where(F.col("_metadata.file_name") > _file_prefix(stamp + 1))
 
@@ -262,7 +265,7 @@ class PartitionedTable(Table):
         """Rewrite all rows into few large files, which cover separate ranges of the layout."""
         self.create()
         stored = self.stored()
-        edition = self._next_edition(self._buckets_for(stored))
+        edition = self._next_edition(self._buckets_needed())
         order = filter(None, (self.layout.lookup, self.layout.time))
         ranged = stored.repartitionByRange(PART, *order, F.xxhash64(*self.key))
         self._write(stored if edition.n_buckets > 1 else ranged, edition)
@@ -279,12 +282,16 @@ class PartitionedTable(Table):
         typed = batch.to(StructType([own for own in self.schema if own.name in batch.columns]))
         return typed.agg(F.collect_set(self.layout.partition(self.n_buckets))).first()[0]
 
-    def _buckets_for(self, *contents: DataFrame) -> int:
+    def _buckets_needed(self) -> int:
         if not self.layout.hashed:
             return 1
-        full_buckets = sum(map(estimated_bytes, contents)) // self.layer.bucket_bytes
+        full_buckets = estimated_bytes(self.stored()) // self.layer.bucket_bytes
         return max(self.n_buckets, min(1 << full_buckets.bit_length(), MAX_BUCKETS))
 
+    def _add_buckets_if_outgrown(self) -> None:
+        if self._buckets_needed() > self.n_buckets:
+            self.compact()
+
     def _writer(self, rows: DataFrame, edition: Edition) -> DataFrameWriter:
         rows, options = rows.withColumn(PART, self.layout.partition(edition.n_buckets)), {}
         if edition.n_buckets > 1:
@@ -374,12 +381,10 @@ class AppendTable(PartitionedTable):
             rows = with_new_ids(rows, self.key, self.id_column, above=self._highest_id())
         if self.origin_column and self.origin_column not in rows.columns:
             rows = rows.withColumn(self.origin_column, F.lit(None))
-        if self.layout.hashed and self._buckets_for(self.stored()) > self.n_buckets:
-            self.compact()
         edition, stamp = self._newest_edition(), load_stamp()
         self._write(rows.withColumn(LOAD_STAMP, F.lit(stamp)), edition, stamp)
-        own_files = self.spark.read.option("pathGlobFilter", f"{_file_prefix(stamp)}*")
-        return own_files.schema(self.schema).parquet(self._folder(edition)).drop(PART)
+        self._add_buckets_if_outgrown()
+        return self._files_of(edition, stamp)
 
     def unseen(self, rows: DataFrame, span: Span = ALL_TIME) -> DataFrame:
         """The rows whose key isn't stored. They must lie in `span`, which limits the scan."""
@@ -415,20 +420,19 @@ class KeyedTable(PartitionedTable):
     """
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole records, given one per key, and return them as written.
+        """Insert or replace whole records, given one per key; return them from the table's files.
 
-        Only the buckets that the records fall in are read and written anew. After a stop, the table
-        has all of the records or none of them.
+        They are written to a new edition, and the other records of their buckets then complete it.
+        No other bucket is opened. After a stop, the table has all of the records or none of them.
         """
-        batch = materialize(rows.select(self.schema.names).to(self.schema), "upsert")
-        current = self._newest_edition()
-        if touched := self._partitions_of(batch):
-            stored = self.stored()
-            edition = self._next_edition(self._buckets_for(stored, batch))
-            if edition.n_buckets == current.n_buckets:
-                stored = stored.where(F.col(PART).isin(touched))
-            kept = stored.drop(PART).join(batch.select(self.key), self.key, "left_anti")
-            self._write(kept.unionByName(batch), edition)
+        edition, stamp = self._next_edition(self._newest_edition().n_buckets), load_stamp()
+        self._write_files(rows, edition, stamp, **dict.fromkeys(MARK_SUCCESS, "false"))
+        batch = self._files_of(edition, stamp)
+        if touched := self._partition_folders(self._folder(edition)):
+            numbers = [int(name.removeprefix(f"{PART}=")) for name in touched]
+            stored = self.stored().where(F.col(PART).isin(numbers))
+            self._write(stored.join(batch.select(self.key), self.key, "left_anti"), edition)
+            self._add_buckets_if_outgrown()
         return batch
 
 
