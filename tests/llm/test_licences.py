@@ -1,9 +1,11 @@
+import math
 import re
+from itertools import pairwise
 
 import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
-from tests.support import final_plan, rows
+from tests.support import assert_same_rows, final_plan, rows
 from tickerloom.llm import queries
 from tickerloom.llm.licence_texts import NOTICES
 from tickerloom.llm.licences import UNKNOWN, scan_licences, train_licence_model
@@ -27,6 +29,12 @@ STATEMENTS = {
     "The general public may apply for a fishing license.": UNKNOWN,
     "Er fährt mit dem Rad. The Apache helicopter landed at MIT.": UNKNOWN,
     "All seats are reserved, and the rights of guests are protected.": UNKNOWN,
+    "The engine grew to 1600 cc by 1975.": UNKNOWN,
+    "This code is not released under the MIT License.": UNKNOWN,
+    "Our fonts are not licensed under the GNU General Public License.": UNKNOWN,
+    "We moved the server from BSD to Apache last winter.": UNKNOWN,
+    "Author: A. Nobody | License: MIT | Size: 4 kB": "MIT",
+    "The plug-in comes licensed under GPLv3.": "GPL",
 }
 CORPUS_LINES = {
     "MIT License": "MIT",
@@ -37,6 +45,29 @@ CORPUS_LINES = {
 }
 
 
+def brute_force(model, text: str) -> list[tuple]:
+    """The paragraph, family, probability, confirmation and notice of each finding."""
+
+    def grams_of(part: str) -> set[str]:
+        words = re.findall("[a-z0-9\u00c0-\u024f]+", part.lower())
+        return {*words, *map(" ".join, pairwise(words))} & weights.keys()
+
+    def odds_of(sentence: str) -> list[float]:
+        logits = map(sum, zip(model.biases, *map(weights.get, grams_of(sentence))))
+        return [1 / (1 + math.exp(-logit)) for logit in logits]
+
+    weights, findings = dict(zip(model.vocabulary, model.weights)), []
+    for number, paragraph in enumerate(re.split(r"(?:(?<=[.!?])\n|\n[ \t]*\n)\s*", text)):
+        odds, grams = map(odds_of, re.split(r"[.!?]\s", paragraph)), grams_of(paragraph)
+        highest = map(max, zip(*(own for unknown, *own in odds if unknown < 0.5)))
+        for family, probability, templates in zip(model.families, highest, model.templates):
+            close = [t for t in templates if len(grams & {*t["pairs"]}) / len(t["pairs"]) >= 0.8]
+            if probability >= 0.5:
+                by_notice = any(template["is_notice"] for template in close)
+                findings.append((number, family, probability, bool(close), by_notice))
+    return findings
+
+
 @pytest.fixture(scope="module")
 def model(odd_docs):
     return train_licence_model(odd_docs)
@@ -48,6 +79,24 @@ def test_unseen_wordings_get_their_family_and_other_texts_none(spark, model):
     assert [row[1] for row in rows(scanned.drop("findings"))] == list(STATEMENTS.values())
 
 
+def test_findings_equal_those_of_a_plain_scorer(spark, model):
+    text = "\n\n".join([*STATEMENTS, prose(1), *(own[0] for own in NOTICES.values())])
+    findings = scan_licences(documents(spark, [text]), model).selectExpr("inline(findings)")
+    assert_same_rows(findings.drop("text", "resemblance"), brute_force(model, text))
+
+
+def test_a_notice_outweighs_mentions_and_a_grant_a_reservation(spark, model):
+    # Statements made up for the test. They license nothing.
+    mention = "For a library, use the GNU Lesser General Public License instead."
+    texts = [
+        "\n".join([mention, NOTICES["GPL"][0] + ".", mention]),
+        "\n".join([mention, "See also the GNU GPL.", mention]),
+        "Copyright 2020 Example Press. All rights reserved.\nReleased under the MIT License.",
+    ]
+    scanned = scan_licences(documents(spark, texts), model)
+    assert rows(scanned.select("doc_id", "licence")) == [(0, "GPL"), (1, "LGPL"), (2, "MIT")]
+
+
 def test_each_paragraph_of_a_long_text_is_judged(spark, model):
     text = f"All rights reserved.\n{LONG_TEXT} Released under the ISC License. {prose(1)}"
     (found,) = scan_licences(documents(spark, [text]), model).collect()

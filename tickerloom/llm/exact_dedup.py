@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import constant, once
-from tickerloom.llm.frames import bind, shuffle_partitions, text_or_empty, whole_row
+from tickerloom.functions.columns import bind, constant, once
+from tickerloom.llm.frames import shuffle_partitions, text_or_empty, whole_row
 from tickerloom.runtime import materialize
 
 TextRule = Callable[[Column], Column]

@@ -1,7 +1,5 @@
 """DataFrame idioms that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,6 @@ from tickerloom.runtime import spread
 COPIES_AT_ONCE = 1 << 16
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

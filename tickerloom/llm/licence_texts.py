@@ -1,20 +1,46 @@
 """How licences announce themselves: their names and the key sentences of their public notices."""
 
+# The family of texts that grant nothing. Notices of every other family often begin the same way.
+RESERVED = "proprietary"
+
+# Short names that mean other things too, and so state a licence only in certain phrases.
+SHORT_NAMES = {
+    "MIT": ["MIT"],
+    "Apache": ["Apache"],
+    "BSD": ["BSD"],
+    "ISC": ["ISC"],
+    "MPL": ["MPL"],
+    "CC-BY": ["CC BY"],
+}
+NAMING_PHRASES = ["%s License", "%s Licence", "%s licensed", "License: %s", "Licence: %s"]
+# Short names are also cited as they are, but only straight after this word.
+BEFORE_SHORT_NAME = "under"
+
 # The names by which each family is commonly cited, SPDX identifiers included.
 NAMES = {
-    "MIT": ["MIT License", "MIT Licence", "Expat License", "SPDX-License-Identifier: MIT"],
-    "Apache": ["Apache License", "Apache Licence", "Apache Software License", "Apache-2.0"],
-    "BSD": ["BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
-    "ISC": ["ISC License", "SPDX-License-Identifier: ISC"],
+    "MIT": ["Expat License", "SPDX-License-Identifier: MIT"],
+    "Apache": ["Apache Software License", "Apache-2.0"],
+    "BSD": ["BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
+    "ISC": ["SPDX-License-Identifier: ISC"],
     "MPL": ["Mozilla Public License", "MPL-2.0"],
-    "GPL": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
-    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"],
-    "CC-BY": ["CC BY", "Creative Commons Attribution"],
-    "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
-    "CC-BY-ND": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-3.0"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL",
+        "LGPLv2",
+        "LGPLv3",
+        "LGPL-2.1",
+    ],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3", "AGPL-3.0"],
+    "GFDL": ["GNU Free Documentation License", "GNU FDL", "GFDL"],
+    "CC-BY": ["CC BY 2.0", "CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution"],
+    "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
+    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
     "CC-BY-NC": [
         "CC BY-NC",
+        "CC BY-NC 4.0",
         "CC BY-NC-SA",
         "CC BY-NC-ND",
         "Creative Commons Attribution-NonCommercial",
@@ -45,30 +71,58 @@ NOTICES = {
     **{
         family: [
             "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of the {NAMES[family][0]} as published by the Free Software Foundation"
+            f"terms of the {name} as published by the Free Software Foundation"
+            for name in NAMES[family]
+            if name.endswith("License")
         ]
         for family in ("GPL", "LGPL", "AGPL")
     },
+    "GFDL": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License"
+    ],
     "public-domain": [
         "This is free and unencumbered software released into the public domain",
         "dedicated to the public domain",
     ],
-    "proprietary": [
+    RESERVED: [
         "All rights reserved",
         "Proprietary and confidential",
         "No part of this publication may be reproduced without prior written permission",
     ],
 }
+NOTICES["LGPL"] += [
+    "This version of the GNU Lesser General Public License incorporates the terms and conditions"
+]
 
-# Ways of citing a licence by name. They fit every family, and so tell none.
+# A licence is cited by a subject and one of these phrases, with a negation if it doesn't apply.
+# They fit every family, and so tell none.
+SUBJECTS = [
+    *("", "", "This code is", "This work is", "This project is", "The library is", "Text is"),
+    *("These files are", "The data are", "It was", "Not all of it is new, but it is"),
+    "Copyright (c) the authors. Use of this source code is",
+]
+NEGATIONS = ["not", "not", "never", "no longer", "isn't"]
 CITATIONS = [
+    "licensed under %s",
+    "licensed under the %s, Version 2.0",
+    "licensed under the %s, version 3",
+    "licensed under a %s 4.0 International License",
+    "released under %s",
+    "released under the %s",
+    "distributed under the terms of the %s",
+    "available under the %s; additional terms may apply",
+    "published under %s and is not supported",
+    "governed by a %s",
+    "covered by the %s",
+]
+# Ordinary sentences in which a short name means something else.
+OTHER_USES = [
     "%s",
-    "Licensed under %s",
-    "Licensed under the %s, Version 2.0",
-    "Released under the %s",
-    "This work is licensed under a %s 4.0 International License",
-    "This project is licensed under the %s, version 3",
-    "Distributed under the terms of the %s",
-    "Text is available under the %s; additional terms may apply",
-    "Copyright (c) the authors. Use of this source code is governed by a %s",
+    "She studied at %s until 1998",
+    "The %s was built in the north",
+    "The motor was enlarged to 1200 %s 1960",
+    "Its size fell to 750 %s the end of the year",
+    "He got his license while working for the %s team",
+    "A talk on %s and its history, version 2",
 ]

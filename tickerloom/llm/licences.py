@@ -1,321 +1,185 @@
 """Finding licence statements with a trained paragraph classifier, in built-in expressions only.
 
-A multinomial logistic regression on the presence of words and word pairs assigns each paragraph to
-a licence family or to `unknown`. One that is likelier a licence than not is compared with every
-family, and each is confirmed if the paragraph holds nearly all word pairs of one of its templates.
-Scanning happens within each row and shuffles nothing.
+Logistic regressions on the presence of words and word pairs give a probability for every licence
+family, of which a text may state several, and one for `unknown`. A paragraph takes the highest of
+each over its sentences, so that neither its length nor a denial elsewhere drowns a statement. A
+predicted family is confirmed if the paragraph holds nearly all word pairs of one of that family's
+templates; a template never adds a family. Scanning happens within each row and shuffles nothing.
 """
 
-import re
-from collections.abc import Mapping, Sequence
-from itertools import pairwise, product
+from collections import Counter
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import constant
-from tickerloom.llm.frames import bind, bounded_sample, text_or_empty
-from tickerloom.llm.licence_texts import CITATIONS, NAMES, NOTICES
-from tickerloom.runtime import materialize, spread
-
-Templates = Mapping[str, Sequence[str]]
+from tickerloom.functions.columns import bind, constant
+from tickerloom.llm import licence_training as training
+from tickerloom.llm.frames import bounded_sample, text_or_empty
+from tickerloom.llm.licence_texts import BEFORE_SHORT_NAME, RESERVED
+from tickerloom.llm.licence_training import WORD_BREAK, Wordings
+from tickerloom.runtime import spread
 
 UNKNOWN = "unknown"
 # Paragraphs end at blank lines and at line ends that close a sentence, so wrapped ones stay whole.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*\n)\s*"
-WORD_BREAK = "[^a-z0-9\u00c0-\u024f]+"
+SENTENCE_BREAK = r"[.!?]\s"
 CONFIRMING_SHARE = 0.8
-
 # The most corpus paragraphs that training takes as examples of `unknown`.
 SAMPLE_PARAGRAPHS = 3000
-VARIANTS = 6
-TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
-UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+TEMPLATES = "array<array<struct<pairs: array<string>, is_notice: boolean>>>"
 
 
 class LicenceModel(NamedTuple):
-    """`weights` has a row per n-gram of `vocabulary` and a column per class, `unknown` first."""
+    """`weights` has a row per n-gram of `vocabulary` and a column per class, `unknown` first.
+
+    `templates` lists for each family the word `pairs` of its wordings, and if one `is_notice`.
+    """
 
-    classes: list[str]
+    families: list[str]
     vocabulary: list[str]
     weights: list[list[float]]
     biases: list[float]
-    templates: dict[str, list[list[str]]]
+    templates: list[list[dict]]
 
-    def features(self, paragraph: Column) -> Column:
-        return _known_grams(_words(paragraph), self.vocabulary)
+    def features(self, text: Column) -> Column:
+        return _known_grams(text, self.vocabulary)
 
-    def logits(self, grams: Column) -> Column:
+    def probabilities(self, text: Column) -> Column:
         vocabulary = constant(self.vocabulary, "array<string>")
         weights = constant(self.weights, "array<array<double>>")
-        return F.aggregate(
-            grams,
+        logits = F.aggregate(
+            self.features(text),
             constant(self.biases, "array<double>"),
             lambda sums, gram: F.zip_with(
                 sums, weights[F.array_position(vocabulary, gram) - 1], lambda a, b: a + b
             ),
         )
-
-    def matches(self, paragraph: Column, grams: Column) -> Column:
-        """Per template, the `share` of its word pairs in `grams`, and how many `times` they occur.
-
-        Its `rivals` list, for each other family, the templates that the same words could match.
-        """
-        listed = [(family, own) for family, each in self.templates.items() for own in each]
-        records = [
-            {"family": family, "pairs": own, "rivals": _rivals(family, own, listed)}
-            for family, own in listed
-        ]
-        fields = "family: string, pairs: array<string>, rivals: array<array<int>>"
-        templates = constant(records, f"array<struct<{fields}>>")
-
-        def with_repeats(words: Column) -> Column:
-            both = F.concat(words, _neighbours(words))
-            return F.filter(both, lambda gram: gram.isin(self.vocabulary))
-
-        def match(template: Column, uses: Column) -> Column:
-            found = F.array_intersect(template["pairs"], grams)
-            times = F.transform(found, lambda pair: F.size(F.filter(uses, lambda use: use == pair)))
-            return F.struct(
-                template["family"].alias("family"),
-                template["rivals"].alias("rivals"),
-                (F.size(found) / F.size(template["pairs"])).alias("share"),
-                F.size(template["pairs"]).alias("length"),
-                F.array_min(times).alias("times"),
-            )
-
-        return bind(
-            bind(_words(paragraph), with_repeats),
-            lambda uses: F.transform(templates, lambda template: match(template, uses)),
-        )
+        return F.transform(logits, lambda logit: 1 / (1 + F.exp(-logit)))
 
 
 def train_licence_model(
-    docs: DataFrame,
-    names: Templates = NAMES,
-    notices: Templates = NOTICES,
-    sample_paragraphs: int = SAMPLE_PARAGRAPHS,
+    docs: DataFrame, wordings: Wordings = Wordings(), sample_paragraphs: int = SAMPLE_PARAGRAPHS
 ) -> LicenceModel:
-    """Learn the families from their templates, and `unknown` from paragraphs of `docs`.
+    """Learn the families from their `wordings`, and `unknown` also from paragraphs of `docs`.
 
-    Templates are cited in several ways, lose words and are set among corpus words. `unknown` has
-    at most `sample_paragraphs` corpus paragraphs that match no template, and citations of no known
-    name. A held-out quarter calibrates the temperature and the odds of `unknown`. `docs` may be
-    empty.
+    Those are at most `sample_paragraphs` that hold no name or notice; `docs` may be empty. The hard
+    cases of `unknown` are denials, short names in other senses, and citations of other licences.
     """
-    families = sorted({*names, *notices})
-    wordings = {family: [*names.get(family, ()), *notices.get(family, ())] for family in families}
-    templates = {family: [_pairs(text) for text in wordings[family]] for family in families}
-    phrases = [(0, citation % "License") for citation in CITATIONS * len(CITATIONS)]
-    for label, family in enumerate(families, 1):
-        cited = [citation % name for citation, name in product(CITATIONS, names.get(family, ()))]
-        phrases += [(label, text) for text in cited + [*notices.get(family, ())] * len(CITATIONS)]
-    grams = sorted({gram for _, text in phrases for gram in _split(text) + _pairs(text)})
-
-    examples = _examples(docs, phrases, grams, templates, sample_paragraphs)
-    examples = materialize(examples, "examples")
+    stated = training.stated_examples(wordings)
+    grams = sorted({gram for example in stated for gram in example.grams})
+    texts = bounded_sample(docs.select("text"), sample_paragraphs // 3, "text")
+    paragraphs = texts.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
+    sample = paragraphs.orderBy(F.xxhash64("text")).limit(sample_paragraphs)
+    found = sample.select(_known_grams(F.col("text"), grams)).collect()
+    return fit_licence_model(wordings, [frozenset(own) for (own,) in found])
+
+
+def fit_licence_model(wordings: Wordings, paragraphs: list[frozenset[str]]) -> LicenceModel:
+    """`train_licence_model` from the known n-grams of some paragraphs."""
+    templates = []
+    for family in wordings.families:
+        names, notices = wordings.full_names(family), wordings.notices.get(family, ())
+        cited = [f"{BEFORE_SHORT_NAME} {short}" for short in wordings.short_names.get(family, ())]
+        each = [*cited, *names, *notices]
+        templates.append([{"pairs": _pairs(text), "is_notice": text in notices} for text in each])
+    statements = [template["pairs"] for own in templates for template in own]
+    prose = [own for own in paragraphs if not any(map(own.issuperset, statements))]
+    examples = training.in_context(training.stated_examples(wordings), prose)
     # The commonest n-grams come first, where the search for their weights ends soonest.
-    uses = examples.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    vocabulary = [row.gram for row in uses.orderBy(F.desc("count"), "gram").take(len(grams))]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    learner = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=60
-    )
-    fitted = learner.fit(encoder.transform(examples.where("NOT held_out").coalesce(1)))
-    weights, biases = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray().copy()
-    raw = LicenceModel([UNKNOWN, *families], vocabulary, weights.tolist(), list(biases), templates)
-
-    temperature, shift = _calibrate(raw, examples.where("held_out"))
-    biases[0] += shift
-    return raw._replace(
-        weights=(weights / temperature).round(4).tolist(), biases=(biases / temperature).tolist()
-    )
+    uses = Counter(gram for own in prose for gram in own)
+    vocabulary = sorted({g for e in examples for g in e.grams}, key=lambda g: (-uses[g], g))
+    weights, biases = (own.round(4).tolist() for own in training.fit(examples, vocabulary))
+    return LicenceModel(wordings.families, vocabulary, weights, biases, templates)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Per row: `doc_id`, its `licence` and that one's `probability`, `families` and `findings`.
 
-    `findings` has an entry for each family that a paragraph states, if the paragraph is likelier a
-    licence than not: its number from 0, its `text`, the `family`, the `probability`, which the
-    families of a paragraph share, the `resemblance` to a template and whether that makes it
-    `confirmed`. The likeliest family is listed unconfirmed too. A name that occurs only within a
-    more specific one doesn't count. `families` are the confirmed ones. `licence` is the likeliest
-    of them, the later name on a tie, or `unknown` with a null probability, as for null and empty
-    texts. Texts are read whole, each row alone, even with a null or repeated id. No rows give none.
+    `findings` has an entry for each family predicted for a paragraph that is likelier a licence
+    than `unknown`: its number from 0, its `text`, the `family` and its `probability`, the
+    `resemblance` to a template, whether that makes it `confirmed`, and whether by a `notice`.
+    `families` are the confirmed ones.
+
+    `licence` is the one with the most evidence in the whole text: any grant before a reservation of
+    rights, then the most notices, then the greatest sum of probabilities, then the later name. With
+    none it is `unknown` with a null probability, as for null and empty texts. Texts are read whole,
+    each row alone, even with a null or repeated id. Other columns are ignored. No rows give none.
     """
-    judged = F.transform(
-        F.split(text_or_empty(), PARAGRAPH_BREAK),
-        lambda paragraph, number: bind(
-            model.features(paragraph),
-            lambda grams: bind(
-                _softmax(model.logits(grams)),
-                lambda odds: F.when(odds[0] < 0.5, _judge(model, number, paragraph, grams, odds)),
-            ),
-        ),
-    )
+
+    def judge(paragraph: Column, number: Column) -> Column:
+        sentences = F.split(paragraph, SENTENCE_BREAK)
+        odds = F.transform(sentences, lambda sentence: model.probabilities(sentence))
+        stating = F.filter(odds, lambda own: own[0] < 0.5)
+        return bind(stating, lambda own: _findings(model, number, paragraph, own))
+
+    judged = F.transform(F.split(text_or_empty(), PARAGRAPH_BREAK), judge)
     found = spread(docs).select("doc_id", F.flatten(F.array_compact(judged)).alias("findings"))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    best = F.array_max(F.arrays_zip(confirmed["probability"], confirmed["family"]))
-    best = best.cast("struct<probability: double, family: string>")
+    families = F.sort_array(F.array_distinct(confirmed["family"]))
+
+    def evidence(family: Column) -> Column:
+        own = F.filter(confirmed, lambda finding: finding["family"] == family)
+        return F.struct(
+            (family != RESERVED).alias("grants"),
+            F.size(F.filter(own, lambda finding: finding["notice"])).alias("n_notices"),
+            F.aggregate(own["probability"], F.lit(0.0), lambda a, b: a + b).alias("sum"),
+            family.alias("family"),
+            F.array_max(own["probability"]).alias("probability"),
+        )
+
+    best = F.array_max(F.transform(families, evidence))
     return found.select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("licence"),
         best["probability"].alias("probability"),
-        F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
+        families.alias("families"),
         "findings",
     )
 
 
-def _judge(
-    model: LicenceModel, number: Column, paragraph: Column, grams: Column, odds: Column
-) -> Column:
-    """The findings of one paragraph."""
-    families = constant(model.classes[1:], "array<string>")
-    of_families = F.slice(odds, 2, len(model.classes))
-    likeliest = F.array_position(of_families, F.array_max(of_families)) - 1
+def _findings(model: LicenceModel, number: Column, paragraph: Column, stating: Column) -> Column:
+    """Those of one paragraph, given the probabilities of its sentences that state something."""
 
-    def finding(family: Column, n: Column, matches: Column) -> Column:
-        own = F.filter(matches, lambda match: match["family"] == family)
-        resemblance = F.array_max(own["share"])
-        confirmed = resemblance >= CONFIRMING_SHARE
-        stated = F.exists(own, lambda match: _stands_alone(match, matches))
+    def finding(family: Column, n: Column, grams: Column) -> Column:
+        def share(template: Column) -> Column:
+            return F.size(F.array_intersect(template["pairs"], grams)) / F.size(template["pairs"])
+
+        own = constant(model.templates, TEMPLATES)[n]
+        probability = F.array_max(F.transform(stating, lambda odds: odds[n + 1]))
+        resemblance = F.array_max(F.transform(own, share))
+        by_notice = F.exists(own, lambda t: t["is_notice"] & (share(t) >= CONFIRMING_SHARE))
         entry = F.struct(
             number.alias("paragraph"),
             paragraph.alias("text"),
             family.alias("family"),
-            odds[n + 1].alias("probability"),
+            probability.alias("probability"),
             resemblance.alias("resemblance"),
-            confirmed.alias("confirmed"),
+            (resemblance >= CONFIRMING_SHARE).alias("confirmed"),
+            by_notice.alias("notice"),
         )
-        return F.when(stated | (n == likeliest) & ~confirmed, entry)
-
-    def findings(matches: Column) -> Column:
-        return F.array_compact(F.transform(families, lambda family, n: finding(family, n, matches)))
-
-    return bind(model.matches(paragraph, grams), findings)
+        return F.when(probability >= 0.5, entry)
 
+    def of_all_families(grams: Column) -> Column:
+        families = constant(model.families, "array<string>")
+        return F.array_compact(F.transform(families, lambda family, n: finding(family, n, grams)))
 
-def _stands_alone(match: Column, matches: Column) -> Column:
-    """Whether a template is confirmed, and occurs more often than closer rivals account for."""
-
-    def fit(of: Column) -> Column:
-        return F.array(of["share"], of["length"])
-
-    def claimed(n: Column) -> Column:
-        return F.when(fit(matches[n]) > fit(match), matches[n]["times"]).otherwise(0)
-
-    explained = F.aggregate(
-        match["rivals"], F.lit(0), lambda total, at: total + F.array_max(F.transform(at, claimed))
-    )
-    return (match["share"] >= CONFIRMING_SHARE) & (match["times"] > explained)
-
-
-def _rivals(family: str, pairs: list[str], listed: list[tuple[str, list[str]]]) -> list[list[int]]:
-    """By family, the places of the others' templates whose wording would confirm this one."""
-    places: dict[str, list[int]] = {}
-    for n, (other, theirs) in enumerate(listed):
-        if other != family and len({*pairs} & {*theirs}) / len(pairs) >= CONFIRMING_SHARE:
-            places.setdefault(other, []).append(n)
-    return list(places.values())
-
-
-def _examples(
-    docs: DataFrame,
-    phrases: list[tuple[int, str]],
-    grams: list[str],
-    templates: Mapping[str, list[list[str]]],
-    sample_paragraphs: int,
-) -> DataFrame:
-    """Labelled n-grams: each phrase in `VARIANTS` disguises, and the corpus's own paragraphs."""
-    texts = bounded_sample(docs.select("text"), sample_paragraphs // 3, "text")
-    paragraphs = texts.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
-    sample = paragraphs.orderBy(F.xxhash64("text")).limit(sample_paragraphs)
-    sample = sample.select(F.xxhash64("text").alias("seed"), _words(F.col("text")).alias("words"))
-    every_template = constant(sum(templates.values(), []), "array<array<string>>")
-    prose = sample.select("seed", _known_grams(F.col("words"), grams).alias("grams"))
-    prose = materialize(prose, "prose").where(
-        _best_overlap(F.col("grams"), every_template) < CONFIRMING_SHARE
-    )
-
-    slot = F.pmod("seed", F.lit(len(phrases) * VARIANTS)).alias("id")
-    surroundings = prose.groupBy(slot).agg(F.min("grams").alias("around"))
-    records = [{"label": label, "words": _split(text)} for label, text in phrases]
-    phrase = constant(records, "array<struct<label: int, words: array<string>>>")[
-        F.col("id") % len(phrases)
-    ]
-    # Only a phrase that is long enough to stay recognisable loses words.
-    worn = F.filter(
-        "phrase.words",
-        lambda _, at: (F.size("phrase.words") < 20) | (F.xxhash64("id", at) % 8 != 0),
-    )
-    surrounded = F.array_union(_known_grams(worn, grams), F.coalesce("around", F.array()))
-    disguised = (
-        docs.sparkSession.range(0, len(phrases) * VARIANTS, 1, 1)
-        .withColumn("phrase", phrase)
-        .join(F.broadcast(surroundings), "id", "left")
-        .select(F.xxhash64("id").alias("seed"), surrounded.alias("grams"), "phrase.label")
-    )
-    examples = disguised.union(prose.withColumn("label", F.lit(0)))
-    return examples.select("label", "grams", (F.col("seed") % 4 == 0).alias("held_out"))
-
-
-def _calibrate(model: LicenceModel, held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the shift of the logit of `unknown`, with the least log loss."""
-    grid = constant(list(product(TEMPERATURES, UNKNOWN_SHIFTS)), "array<array<double>>")
-    trials = held_out.select("label", model.logits(F.col("grams")).alias("logits")).withColumn(
-        "trial", F.explode(grid)
-    )
-    temperature, shift = F.col("trial")[0], F.col("trial")[1]
-    adjusted = F.transform(
-        "logits", lambda logit, n: (logit + F.when(n == 0, shift).otherwise(0)) / temperature
-    )
-    loss = F.avg(-F.log(_softmax(adjusted)[F.col("label")])).alias("loss")
-    return tuple(trials.groupBy("trial").agg(loss).orderBy("loss", "trial").first().trial)
-
-
-def _split(text: str) -> list[str]:
-    return [word for word in re.split(WORD_BREAK, text.lower()) if word]
+    return F.when(F.size(stating) > 0, bind(model.features(paragraph), of_all_families))
 
 
 def _pairs(text: str) -> list[str]:
     """A template's distinct word pairs, or its only word."""
-    return sorted({" ".join(pair) for pair in pairwise(_split(text))}) or _split(text)
-
-
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), WORD_BREAK)
-
-
-def _neighbours(words: Column) -> Column:
-    return F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
+    return sorted(training.word_pairs(training.split(text))) or training.split(text)
 
 
-def _known_grams(words: Column, vocabulary: list[str]) -> Column:
+def _known_grams(text: Column, vocabulary: list[str]) -> Column:
     """The distinct words and pairs of neighbouring words that are in the vocabulary."""
     singles = [gram for gram in vocabulary if " " not in gram]
     pairs = [gram for gram in vocabulary if " " in gram]
 
     def with_pairs(known: Column) -> Column:
-        joined = _neighbours(known)
+        joined = F.transform(known, lambda word, n: F.concat(word, F.lit(" "), F.get(known, n + 1)))
         return F.array_union(F.array_compact(known), F.filter(joined, lambda p: p.isin(pairs)))
 
+    words = F.split(F.lower(text), WORD_BREAK)
     return bind(F.transform(words, lambda word: F.when(word.isin(singles), word)), with_pairs)
-
-
-def _best_overlap(grams: Column, templates: Column) -> Column:
-    shares = F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
-    return F.array_max(shares)
-
-
-def _softmax(logits: Column) -> Column:
-    def normalised(weights: Column) -> Column:
-        total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
-        return bind(total, lambda whole: F.transform(weights, lambda weight: weight / whole))
-
-    def powers(values: Column) -> Column:
-        return bind(F.array_max(values), lambda top: F.transform(values, lambda v: F.exp(v - top)))
-
-    return bind(bind(logits, powers), normalised)

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.frames import bind, ids_and_texts, shuffle_partitions
+from tickerloom.functions.columns import bind
+from tickerloom.llm.frames import ids_and_texts, shuffle_partitions
 from tickerloom.llm.suffix_radix import cut_runs, sort_suffixes
 from tickerloom.llm.words import ranges, sliced, starts_of
 from tickerloom.operators.rows import lookup_join
