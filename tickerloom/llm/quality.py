@@ -7,7 +7,8 @@ unbiased risk, but never lets that difference go negative (Kiryo, Niu, du Plessi
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,28 +17,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import constant
-from tickerloom.llm.frames import bounded_sample, text_or_empty
+from tickerloom.llm.frames import bounded_sample, text_or_empty, whole_row
+from tickerloom.llm.risk import Loss, loss_on, loss_sums, mean_loss, minimise_risk
+from tickerloom.llm.sums import add_up
 from tickerloom.llm.text_traits import TRAITS, measure
 from tickerloom.operators.rows import matching_rows
 from tickerloom.runtime import materialize, spread
 
-# The most trusted rows, and the most unlabelled rows, that the weights are fitted on.
+# The most trusted rows that the weights are fitted on. As many unlabelled ones give the start.
 SAMPLE_ROWS = 30_000
 # The values of a trait at which its effect may bend.
 KNOTS = (0.0, 0.1, 0.25, 0.5, 0.75)
-STEPS, LEARNING_RATE = 400, 0.1
-# The variance of the Gaussian prior on each weight, which matters only with few trusted rows.
-WEIGHT_VARIANCE = 1.0
 SCORE_BINS = 1000
 
 log = logging.getLogger(__name__)
 
 
 class QualityModel(NamedTuple):
-    """`weights` has one entry per trait and knot, and then the bias."""
+    """`weights` has one entry per trait and knot, and then the bias; `risk` is what they reach."""
 
     weights: np.ndarray
     prior: float | None = None
+    risk: float | None = None
 
     def score(self, traits: Column) -> Column:
         """The probability that a text with these `text_traits` is good."""
@@ -54,7 +55,7 @@ class QualityModel(NamedTuple):
         return 1 / (1 + F.exp(-margin))
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
-        """The rows whose `text` scores 0.5 or more, with all their columns and no shuffle."""
+        """Of any other corpus, the rows whose `text` scores 0.5 or more, with no shuffle."""
         return docs.where(self.score(text_traits("text")) >= 0.5)
 
 
@@ -68,9 +69,9 @@ def text_traits(text: str) -> Column:
     return F.arrow_udf(as_lists, "array<float>")(text_or_empty(text))
 
 
-def measure_docs(docs: DataFrame) -> DataFrame:
+def measure_docs(docs: DataFrame, *carried: Column) -> DataFrame:
     """A table of each row's `doc_id` and `traits`. A null text counts as empty."""
-    measured = spread(docs).select("doc_id", text_traits("text").alias("traits"))
+    measured = spread(docs).select("doc_id", text_traits("text").alias("traits"), *carried)
     return materialize(measured, "traits")
 
 
@@ -79,10 +80,12 @@ def train_quality(
 ) -> QualityModel:
     """Learn from the `measured` corpus, of which `trusted` lists some good documents by `doc_id`.
 
-    Weights are fitted on at most `sample_rows` rows of each kind; the prior counts every row. Null,
-    repeated and unknown ids in `trusted` change nothing. Without a trusted document there is
-    nothing to learn: that is logged, and every text scores 0.5 and is kept.
+    The risk takes at most `sample_rows` trusted rows and all unlabelled ones, over which Spark sums
+    it for each step. A sample of those only gives the starting weights, and the ranking under which
+    the prior counts every row. Null, repeated and unknown ids in `trusted` change nothing. Without
+    a trusted document there is nothing to learn: that is logged, and every text scores 0.5.
     """
+    measured = measured.select("doc_id", "traits")
     good = materialize(matching_rows(measured, trusted, ["doc_id"]), "trusted")
     positives, in_half = _design(good, sample_rows)
     if not len(positives):
@@ -91,14 +94,14 @@ def train_quality(
     unlabelled, halves = _design(measured, sample_rows)
 
     # A model flatters the trusted rows that it saw, so each half is ranked by the other's model.
-    first, second = (
-        QualityModel(_descend(positives[in_half != n], unlabelled[halves != n], _separation))
-        for n in (0, 1)
-    )
+    others = ((positives[in_half != n], loss_on(unlabelled[halves != n])) for n in (0, 1))
+    first, second = (QualityModel(minimise_risk(*other, prior=None)[0]) for other in others)
     traits = F.col("traits")
     ranking = F.when(_half() == 0, first.score(traits)).otherwise(second.score(traits))
     prior = _estimate_prior(*(_share_above(rows, ranking) for rows in (good, measured)))
-    return QualityModel(fit_non_negative(positives, unlabelled, prior), prior)
+    start, _ = minimise_risk(positives, loss_on(unlabelled), prior)
+    weights, risk = minimise_risk(positives, partial(_loss_on_all, measured), prior, start)
+    return QualityModel(weights, prior, risk)
 
 
 def classify_quality(
@@ -107,7 +110,8 @@ def classify_quality(
     """Per row: `doc_id`, `score` from 0 to 1, and `predicted`, which is 1 from a score of 0.5.
 
     A score depends on the whole text alone, so equal texts score equally, null or empty ones too.
-    Rows with null or repeated ids are scored like any other. No rows give no rows.
+    Rows with null or repeated ids are scored like any other. Other columns are ignored, whatever
+    their names. No rows give no rows.
     """
     measured = measure_docs(docs)
     score = train_quality(measured, trusted, sample_rows).score(F.col("traits"))
@@ -115,35 +119,28 @@ def classify_quality(
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise prior * R+(P) + max(0, R-(U) - prior * R-(P)), in logistic loss."""
-
-    def slopes(good: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        risk_on_bad = np.logaddexp(0, every).mean() - prior * np.logaddexp(0, good).mean()
-        if risk_on_bad < 0:
-            return -prior * _sigmoid(-good), np.zeros_like(every)
-        return np.full_like(good, -prior), _sigmoid(every)
+def drop_bad_quality(
+    docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """The rows that `classify_quality` predicts good, with all columns; each is measured once."""
+    measured = measure_docs(docs, whole_row())
+    score = train_quality(measured, trusted, sample_rows).score(F.col("traits"))
+    return measured.where(score >= 0.5).select("row.*")
 
-    return _descend(positives, unlabelled, slopes)
 
+def _loss_on_all(measured: DataFrame, weights: np.ndarray) -> Loss:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (loss_sums(_inputs(batch["traits"]), weights) for batch in batches)
 
-def _separation(good: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Plain logistic regression of trusted against unlabelled, which ranks without a prior."""
-    return -_sigmoid(-good), _sigmoid(every)
+    size = len(weights)
+    return mean_loss(add_up(measured.select("traits"), sums, 2 + size + size**2), size)
 
 
-def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> np.ndarray:
-    """Adam on a risk whose derivatives by the margins of both kinds of row `slopes` gives."""
-    weights, mean, square = np.zeros((3, positives.shape[1]), np.float32)
-    for step in range(1, STEPS + 1) if len(positives) and len(unlabelled) else ():
-        of_good, of_every = slopes(positives @ weights, unlabelled @ weights)
-        gradient = of_good @ positives / len(positives) + of_every @ unlabelled / len(unlabelled)
-        gradient[:-1] += weights[:-1] / (WEIGHT_VARIANCE * len(positives))
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights -= LEARNING_RATE * (1 - step / STEPS) * direction
-    return weights.astype(float)
+def _inputs(lists: pa.Array) -> np.ndarray:
+    """What the weights multiply, for each list of traits."""
+    traits = lists.flatten().to_numpy().reshape(-1, 1)
+    bends = np.maximum(traits - np.array(KNOTS), 0).reshape(-1, len(TRAITS) * len(KNOTS))
+    return np.pad(bends, ((0, 0), (0, 1)), constant_values=1)
 
 
 def _half() -> Column:
@@ -155,9 +152,7 @@ def _design(rows: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """A sample's inputs to the weights, and the half that each of its rows is in."""
     sample = bounded_sample(rows, sample_rows, "doc_id", "traits").select("traits", _half())
     lists, halves = sample.toArrow().columns
-    traits = lists.combine_chunks().flatten().to_numpy().reshape(-1, 1)
-    bends = np.maximum(traits - np.float32(KNOTS), 0).reshape(-1, len(TRAITS) * len(KNOTS))
-    return np.pad(bends, ((0, 0), (0, 1)), constant_values=1), halves.to_numpy()
+    return _inputs(lists.combine_chunks()), halves.to_numpy()
 
 
 def _share_above(rows: DataFrame, score: Column) -> tuple[np.ndarray, int]:
@@ -180,7 +175,3 @@ def _estimate_prior(good: tuple[np.ndarray, int], every: tuple[np.ndarray, int])
     doubt = sum(np.sqrt(np.log(40) / (2 * n)) for n in (n_good, n_every))
     best = np.argmin((share[reached] + doubt) / good_share[reached])
     return min(float(share[reached][best] / good_share[reached][best]), 1.0)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
