@@ -1,13 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, ODD_ROWS, words_of
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, prose, words_of
 from tests.support import frame, rows
 from tickerloom.llm import mixing, queries
-from tickerloom.llm.mixing import OTHER, Recipe, mix, plan_mix, rake
+from tickerloom.llm.mixing import OTHER, Recipe, mix, plan_mix
 
 TARGETS = {
     "source": {"web": 2, "books": 2, OTHER: 1},
@@ -33,66 +34,129 @@ def shares(plan, dimension: str, weight: str) -> list[float]:
     return [tokens / sum(total for _, total in totals) for _, tokens in totals]
 
 
-def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
-    cells = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
-    raked = rake(cells, np.array([80.0, 10, 2, 1]), [np.ones(2), np.ones(2)])
+def solve(rising, goal: float) -> float:
+    low, high = 1e-12, 1e12
+    for _ in range(100):
+        middle = (low * high) ** 0.5
+        low, high = (middle, high) if rising(middle) < goal * (1 + 1e-14) else (low, middle)
+    return high
+
+
+def brute_force(sizes: dict[tuple, int], weights: list[dict], budget: float) -> list[float]:
+    """Rates of at most 1, with every level and factor found by bisection."""
+
+    def rate(cell: tuple, trial: dict) -> float:
+        return min(np.prod([(factors | trial)[part] for part in enumerate(cell)]), 1)
+
+    goals, members = {}, {}
+    for n, given in enumerate(weights):
+        members |= {(n, value): [cell for cell in sizes if cell[n] == value] for value in given}
+        held = {value: sum(map(sizes.get, members[n, value])) for value in given}
+        level = solve(lambda x: sum(min(x * given[v], held[v]) for v in given), budget)
+        goals |= {(n, value): min(level * given[value], held[value]) for value in given}
+    factors = dict.fromkeys(goals, 1.0)
+    for part in list(goals) * 40:
+        own, goal = members[part], goals[part]
+        factors[part] = solve(lambda x: sum(sizes[c] * rate(c, {part: x}) for c in own), goal)
+    return [rate(cell, {}) for cell in sizes]
+
+
+def rates_of(spark, sizes: dict[tuple, int], recipe: Recipe) -> list[float]:
+    records = [(n, "x " * size, *cell) for n, (cell, size) in enumerate(sizes.items())]
+    plan = plan_mix(frame(spark, DOCUMENTS, records), recipe).rows
+    return [rate for _, rate in rows(plan.select("doc_id", "rate"))]
+
+
+def test_raking_meets_the_margins_and_keeps_the_odds_ratio(spark):
+    sizes = {("a", "a"): 80, ("a", "b"): 10, ("b", "a"): 2, ("b", "b"): 1}
+    even = dict.fromkeys(("lang", "source"), {"a": 1, "b": 1})
+    raked = np.multiply(rates_of(spark, sizes, Recipe(even, token_budget=1)), [*sizes.values()])
     assert raked == pytest.approx([1 / 3, 1 / 6, 1 / 6, 1 / 3])
 
 
-def test_rates_meet_all_targets_exactly_and_the_sample_nearly(skewed):
-    recipe = Recipe(TARGETS, topic_column="theme")
-    plan = plan_mix(skewed, recipe)
+def test_rates_meet_all_targets_exactly_and_the_sample_nearly(skewed, caplog):
+    recipe = Recipe(TARGETS, keep=0.2, topic_column="theme")
+    plan = plan_mix(skewed, recipe).rows
     for dimension, expected in SHARES.items():
         assert shares(plan, dimension, "rate") == pytest.approx(expected, abs=1e-7)
         assert shares(plan, dimension, "copies") == pytest.approx(expected, abs=0.02)
-    assert rows(plan.agg(F.max("rate"), F.max("copies"))) == [(1.0, 1)]
+    assert rows(plan.agg(F.max("copies"))) == [(1,)] and "can't meet" not in caplog.text
     sample = mix(skewed.repartition(3), recipe)
     assert rows(sample) == rows(skewed.join(plan.where("kept"), "doc_id", "left_semi"))
 
 
 def test_a_budget_beyond_the_corpus_repeats_documents(skewed):
-    sample = mix(skewed, Recipe(TARGETS, token_budget=10**6, topic_column="theme"))
+    sample = mix(skewed, Recipe(TARGETS, token_budget=10**6, max_rate=100, topic_column="theme"))
     assert sample.agg(F.sum(F.length("text") / 5)).first()[0] == pytest.approx(10**6, rel=0.01)
 
 
 def test_targets_that_contradict_each_other_are_reported(spark, caplog):
     docs = frame(spark, "doc_id int, text string, a int, b int", [(0, "x", 0, 0), (1, "x", 1, 1)])
-    plan = plan_mix(docs, Recipe({"a": {"0": 9, "1": 1}, "b": {"0": 1, "1": 2}}))
-    assert rows(plan.select("doc_id", "rate")) == [(0, 0.5), (1, 1.0)]
+    plan = plan_mix(docs, Recipe({"b": {"0": 1, "1": 3}, "a": {"0": 9, "1": 1}}, token_budget=1))
+    assert rows(plan.rows.select("doc_id", "rate")) == [(0, 0.25), (1, 0.75)]
+    assert rows(plan.shares)[0] == ("a", "0", 0.9, pytest.approx(0.25))
     assert "can't meet" in caplog.text
 
 
 def test_each_of_many_small_sources_has_its_own_target(spark):
-    records = [(0, "x " * 2500, "en", "large"), *((n, "x", "en", f"s{n}") for n in range(1, 5001))]
-    plan = plan_mix(frame(spark, DOCUMENTS, records), Recipe({"source": None}))
-    rates = [rate for _, rate in rows(plan.select("doc_id", "rate"))]
-    assert rates == pytest.approx([2500**-0.3] + [1.0] * 5000)
-
-
-def test_a_table_too_large_for_memory_gets_the_same_rates(spark, monkeypatch):
-    sizes = {("en", "web"): 400, ("de", "web"): 200, ("en", None): 41, ("de", None): 20}
-    sizes["fr", "web"] = 50
-    records = [(n, "x " * size, *cell) for n, (cell, size) in enumerate(sizes.items())]
-    docs = frame(spark, DOCUMENTS, records)
-    recipe = Recipe({"source": None, "lang": TARGETS["lang"]})
-    in_memory = rows(plan_mix(docs, recipe).select("doc_id", "rate"))
-    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
-    distributed = rows(plan_mix(docs, recipe).select("doc_id", "rate"))
-    assert dict(distributed) == pytest.approx(dict(in_memory), abs=1e-10)
-
-
-def test_the_query_evens_out_every_dimension(spark, medium_dir):
-    plan = queries.source_mix(spark, medium_dir)
-    assert plan.count() == queries.read(spark, medium_dir, "documents").count()
-    for dimension in SHARES:
-        lifted = np.array(shares(plan, dimension, "1")) ** 0.7
-        assert shares(plan, dimension, "rate") == pytest.approx(lifted / lifted.sum(), abs=1e-7)
+    sizes = {("en", "large"): 2500} | {("en", f"s{n}"): 1 for n in range(5000)}
+    small = 0.6 * 7500 / (2500**0.7 + 5000)
+    expected = [small * 2500**-0.3] + [small] * 5000
+    assert rates_of(spark, sizes, Recipe({"source": None})) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("local_cells", [100, 0], ids=["in memory", "by Spark"])
+def test_both_ways_of_raking_under_a_bound_equal_brute_force(spark, monkeypatch, local_cells):
+    sizes = {("en", "web"): 4000, ("de", "web"): 2000, ("en", "books"): 900, ("de", "books"): 30}
+    sizes["de", "tiny"] = 2
+    weights = [{"en": 3, "de": 2}, {"web": 20, "books": 5, "tiny": 1}]
+    expected = brute_force(sizes, weights, 0.5 * sum(sizes.values()))
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", local_cells)
+    recipe = Recipe(dict(zip(("lang", "source"), weights)), keep=0.5, tolerance=1e-6)
+    found = rates_of(spark, sizes | {("fr", "web"): 50}, recipe)
+    assert found == pytest.approx([*expected, 0], rel=1e-5)
+    assert expected[3:] == [1, 1] and max(expected[:3]) < 1
+
+
+def test_one_row_from_a_new_or_null_source_hardly_moves_the_sample(spark, medium_dir):
+    docs = queries.read(spark, medium_dir, "documents").drop("n_chars")
+    strays = frame(spark, DOCUMENTS, [(-1, "one", "en", "new"), (-2, "two", None, None)])
+    plans = (plan_mix(own).rows for own in (docs, docs.union(strays)))
+    before, after = (plan.agg(F.sum("rate"), F.sum("copies")).first() for plan in plans)
+    assert tuple(after) == pytest.approx(tuple(before), rel=0.01)
+
+
+def test_planted_themes_are_found_as_topics(spark):
+    draw, themes = random.Random(0), [n % 8 if n % 3 else 0 for n in range(1200)]
+    about = (" ".join(f"t{theme}word{draw.randrange(60)}" for _ in range(25)) for theme in themes)
+    docs = documents(spark, [f"{prose(n, 80)} {words}" for n, words in enumerate(about)])
+    topics = [topic for _, topic in rows(plan_mix(docs).rows.select("doc_id", "topic"))]
+    assert len(Counter(zip(themes, topics))) == len(set(topics)) == 8
+
+
+def test_the_query_evens_out_every_dimension(spark, large_dir):
+    plan = queries.source_mix(spark, large_dir).toPandas()
+    assert len(plan) == queries.read(spark, large_dir, "documents").count()
+    drawn = plan.n_tokens * plan.rate / (0.6 * plan.n_tokens.sum())
+    for dimension in ("source", "lang"):
+        lifted = plan.n_tokens.groupby(plan[dimension]).sum() ** 0.7
+        goals = lifted / lifted.sum()
+        assert list(drawn.groupby(plan[dimension]).sum()) == pytest.approx(list(goals), abs=1e-7)
+    lift, wanted = plan.n_tokens.groupby(plan.topic).sum() ** -0.3, 0
+    for lang, tokens in plan.pivot_table("n_tokens", "topic", "lang", "sum", 0).items():
+        goal = goals[lang] * 0.6 * plan.n_tokens.sum()
+        level = solve(lambda x: tokens @ np.minimum(x * lift, 1), goal)
+        wanted += tokens * np.minimum(level * lift, 1)
+    found = drawn.groupby(plan.topic).sum()
+    assert list(found) == pytest.approx(list(wanted / wanted.sum()), abs=1e-7)
 
 
 def test_odd_rows(odd_docs, no_docs):
-    plan = rows(plan_mix(odd_docs).select("doc_id", "n_tokens", "rate", "copies"))
+    plan = rows(plan_mix(odd_docs).rows.select("doc_id", "n_tokens", "rate", "copies"))
     assert [row[:2] for row in plan] == rows((r[0], len(words_of(r[1]))) for r in ODD_ROWS)
     assert all(0 <= rate <= 1 for _, _, rate, _ in plan)
+    drawn, held = np.sum([(n_tokens * rate, n_tokens) for _, n_tokens, rate, _ in plan], axis=0)
+    assert drawn == pytest.approx(0.6 * held, rel=1e-3)
     assert len({row for row in plan if row[0] == 1}) == 1
     sample = rows(mix(odd_docs))
     assert set(sample) <= set(rows(odd_docs))

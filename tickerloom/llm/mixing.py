@@ -1,8 +1,9 @@
 """Mixing a corpus to target shares of tokens by source, language and topic.
 
 Iterative proportional fitting (Deming and Stephan, 1940) rakes the token counts of the cells of
-these dimensions until all margins meet their targets at once. A cell's raked weight over its own
-tokens is the rate at which each of its documents is drawn.
+these dimensions until all margins meet their goals at once. A cell's raked weight over its own
+tokens is the rate at which each of its documents is drawn. Rates have an upper bound (Deville and
+Sarndal, 1992): a value with too few tokens is taken in full, and the others make up for it.
 """
 
 import logging
@@ -10,30 +11,27 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import constant
+from tickerloom.functions.columns import constant, once
 from tickerloom.llm.frames import repeated, text_or_empty, whole_row
-from tickerloom.llm.words import lower_words, slices
+from tickerloom.llm.text_topics import learn_topics, text_profile
+from tickerloom.operators.rows import lookup_join, union_batches
 from tickerloom.runtime import materialize, spread
 
 Targets = Mapping[str, Mapping[str, float] | None]
 
-TOPIC = "topic"
+LANGUAGE, TOPIC = "lang", "topic"
 # The category of nulls and of all values that the targets don't name.
 OTHER = "(other)"
-BALANCED: Targets = {"source": None, "lang": None, TOPIC: None}
+BALANCED: Targets = {"source": None, LANGUAGE: None, TOPIC: None}
 
 # A table of more cells than this is raked by Spark rather than in memory, with the same result.
 LOCAL_CELLS = 1 << 19
-N_TOPICS = 8
-TOPIC_WORD_BYTES = 6
-MAX_SWEEPS = 1000
-TOLERANCE = 1e-9
-UNMET_TARGETS = "the corpus can't meet all targets at once; a share is off by %.2g"
+PLAIN_SWEEPS, MAX_SWEEPS = 20, 1000
+# A target counts as unmet if its share of the sample is off by more than this.
+NOTABLE_GAP = 1e-4
 
 log = logging.getLogger(__name__)
 
@@ -44,100 +42,99 @@ class Recipe(NamedTuple):
     `targets` gives for each dimension the weights of its values, in any unit. A value that it
     omits falls under `OTHER`, whose weight is 0 unless given; weights of values without tokens
     pass to the others in proportion. None asks for the corpus's own shares to the power
-    `exponent`, which lifts the small ones. The dimension `topic` is read from `topic_column`,
-    or else is the group of hashed words that holds most of a text's distinct long words.
+    `exponent`, which lifts the small ones.
 
-    The sample has `token_budget` words in expectation, repeating documents where it must. By
-    default it is the largest that repeats none.
+    The dimension `topic` is read from `topic_column`, or else `n_topics` are learnt from the texts.
+    Words tie such topics to languages, so if a dimension `lang` comes before them, their own shares
+    are lifted within each language's goal.
+
+    The sample has `token_budget` words in expectation, or else the share `keep` of the wanted ones.
+    No document is drawn more than `max_rate` times on average. Raking ends when a sweep moves less
+    than the share `tolerance` of the sample.
     """
 
     targets: Targets = BALANCED
     exponent: float = 0.7
     token_budget: int | None = None
+    keep: float = 0.6
+    max_rate: float = 1.0
     topic_column: str | None = None
+    n_topics: int = 8
+    tolerance: float = 1e-10
     seed: int = 0
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+class Mix(NamedTuple):
+    """The drawn `rows`, and per `dimension` and `value` its `target` beside the `share` it gets."""
+
+    rows: DataFrame
+    shares: DataFrame
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Per row: `doc_id`, the dimensions, `n_tokens`, the calibrated `rate`, `copies` and `kept`.
 
     The draw is a hash of id, text and seed, so retries and any partitioning give the same sample,
     and repeated rows share their fate. Ids may be null. Null and blank texts have no tokens and are
-    drawn at their cell's rate, which is 0 in a cell without tokens. Targets that contradict each
-    other are logged, and the last dimension then holds. No rows give no rows.
+    drawn at their cell's rate, which is 0 in a cell without tokens. A very long text counts with
+    all its tokens and is drawn whole. Unmet targets are logged; of those that contradict each
+    other, the first dimension's hold. Other columns are ignored, and no rows give no rows.
     """
-    rows = materialize(_describe(spread(docs), recipe).drop("row"), "strata")
+    drawn, shares = _draw(docs, F.struct("doc_id").alias("row"), recipe)
     dimensions = [F.col("values")[n].alias(name) for n, name in enumerate(recipe.targets)]
-    return _draw(rows, recipe).select(
-        "doc_id", *dimensions, "n_tokens", "rate", "copies", (F.col("copies") > 0).alias("kept")
-    )
+    kept = (F.col("copies") > 0).alias("kept")
+    return Mix(drawn.select("row.doc_id", *dimensions, "n_tokens", "rate", "copies", kept), shares)
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The sample that `plan_mix` describes, with all columns of `docs`; no text is shuffled."""
-    drawn = _draw(_describe(spread(docs), recipe), recipe)
-    return repeated(drawn.select("row", "copies"), "copies").select("row.*")
-
-
-def rake(cells: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
-    """Each cell's share of the mix. `cells` holds per dimension an index into its `targets`."""
-    wanted = np.all([target[index] > 0 for index, target in zip(cells.T, targets)], axis=0)
-    shares = np.where(wanted, tokens, 0.0)
-    if not shares.any():
-        return shares
-    goals = [t * (np.bincount(index, shares, len(t)) > 0) for index, t in zip(cells.T, targets)]
-    goals = [goal / goal.sum() for goal in goals]
-    for _ in range(MAX_SWEEPS):
-        gap = 0.0
-        for index, goal in zip(cells.T, goals):
-            margin = np.bincount(index, shares, len(goal))
-            gap = max(gap, np.abs(margin - goal).max())
-            shares *= np.divide(goal, margin, out=np.zeros_like(goal), where=margin > 0)[index]
-        if gap < TOLERANCE:
-            return shares
-    log.warning(UNMET_TARGETS, gap)
-    return shares
-
-
-def _describe(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    profile = F.arrow_udf(_profile, "n_tokens bigint, topic bigint")(text_or_empty())
-    topic = F.col(recipe.topic_column) if recipe.topic_column else profile["topic"]
-    values = [(topic if name == TOPIC else F.col(name)).cast("string") for name in recipe.targets]
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11)
-    return docs.select(
-        whole_row(),
-        "doc_id",
-        F.array(*values).alias("values"),
-        profile["n_tokens"].alias("n_tokens"),
-        (bits / float(1 << 53)).alias("draw"),
-    )
+    """The sample that `plan_mix` describes, with all columns of `docs`, whatever their names.
 
-
-def _profile(texts: pa.Array) -> pa.Array:
-    lengths, topics = np.zeros((2, len(texts)), np.int64)
-    for part in slices(texts):
-        words = lower_words(texts[part])
-        is_long = pc.binary_length(words.distinct).to_numpy() >= TOPIC_WORD_BYTES
-        uses = np.sort((words.owners() << 32 | words.codes)[is_long[words.codes]])
-        uses = uses[np.diff(uses, prepend=-1) != 0]
-        groups = (words.hashes() % N_TOPICS).astype(np.int64)[uses & 0xFFFFFFFF]
-        votes = np.bincount((uses >> 32) * N_TOPICS + groups, None, len(words.lengths) * N_TOPICS)
-        lengths[part], topics[part] = words.lengths, votes.reshape(-1, N_TOPICS).argmax(axis=1)
-    return pa.StructArray.from_arrays([lengths, topics], ["n_tokens", "topic"])
+    Each text is measured once. Only a corpus of more than `LOCAL_CELLS` cells is shuffled.
+    """
+    drawn = _draw(docs, whole_row(), recipe).rows
+    return repeated(drawn.select("row", "copies"), "copies").select("row.*")
 
 
-def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
+def _draw(docs: DataFrame, row: Column, recipe: Recipe) -> Mix:
     targets = list(recipe.targets.values())
     if any(weight < 0 for given in targets for weight in (given or {}).values()):
         raise ValueError("target weights must not be negative")
+    if not (recipe.keep > 0 and 0 < recipe.max_rate < np.inf and recipe.token_budget != 0):
+        raise ValueError("the sample's size and max_rate must be positive and finite")
     cell = F.array(*(_category(F.col("values")[n], given) for n, given in enumerate(targets)))
-    rows = rows.withColumn("cell", cell)
+    rows = _describe(spread(docs), row, recipe).withColumn("cell", cell.cast("array<string>"))
     totals = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    totals = materialize(totals, "totals")
-    find_rates = _local_rates if totals.count() <= LOCAL_CELLS else _distributed_rates
-    joined = rows.join(find_rates(totals, recipe), "cell", "left")
-    rate = F.coalesce("rate", F.lit(0.0))
-    return joined.withColumns({"rate": rate, "copies": F.ceil(rate - F.col("draw")).cast("int")})
+    cells, budget = _with_goals(materialize(totals, "totals"), recipe)
+    cells = _rake(cells, range(len(targets))[::-1], budget, recipe)
+    rates = cells.select("cell", "rate")
+    joined = lookup_join(rows, F.broadcast(rates) if _are_few(cells) else rates, ["cell"], "left")
+
+    shares = _shares(cells, budget, recipe)
+    gap = F.abs(F.col("share") - F.col("target"))
+    if worst := shares.where(gap > NOTABLE_GAP).orderBy(gap.desc()).first():
+        log.warning("the corpus can't meet all targets: %s %r wants %.3g and has %.3g", *worst)
+    rate = F.coalesce(F.round("rate", 12), F.lit(0.0))
+    copies = F.ceil(rate - F.col("draw")).cast("int")
+    return Mix(joined.withColumns({"rate": rate, "copies": copies}), shares)
+
+
+def _describe(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
+    """Each `row` with its `n_tokens`, its `draw` and its `values` in all dimensions."""
+    named = [recipe.topic_column if name == TOPIC else name for name in recipe.targets]
+    given = F.array(*((F.col(name) if name else F.lit(None)).cast("string") for name in named))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11)
+    measured = docs.select(
+        row,
+        given.alias("values"),
+        (bits / float(1 << 53)).alias("draw"),
+        text_profile(text_or_empty()).alias("profile"),
+    ).select("row", "values", "draw", "profile.*")
+    if all(named):
+        return materialize(measured.drop("terms"), "strata")
+    rows = materialize(measured, "strata")
+    topic = learn_topics(rows, recipe.n_topics).assign("terms").cast("string")
+    values = (F.col("values")[n] if name else topic for n, name in enumerate(named))
+    return rows.withColumn("values", once(F.array(*values)))
 
 
 def _category(value: Column, given: Mapping[str, float] | None) -> Column:
@@ -146,69 +143,129 @@ def _category(value: Column, given: Mapping[str, float] | None) -> Column:
     return F.coalesce(value, F.lit(OTHER))
 
 
-def _local_rates(totals: DataFrame, recipe: Recipe) -> DataFrame:
-    table = totals.toArrow()
-    tokens, cells, targets = table["tokens"].to_numpy().astype(float), [], []
+def _with_goals(totals: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
+    """The cells that all targets want, and the tokens to draw from them.
+
+    For dimension n a cell gets its `value<n>`, that one's `target<n>` share and its `goal<n>` in
+    tokens. A cell is `full` if any of its values needs all that it can give. Raking starts from
+    its `log_rate`.
+    """
+    cells, names, stated = totals.withColumn("full", F.lit(False)), list(recipe.targets), {}
     for n, given in enumerate(recipe.targets.values()):
-        values = pc.list_element(table["cell"].combine_chunks(), n).dictionary_encode()
-        cells.append(values.indices.to_numpy())
-        if given is None:
-            targets.append(np.bincount(cells[n], tokens) ** recipe.exponent)
-        else:
-            targets.append(np.array([given.get(v, 0.0) for v in values.dictionary.to_pylist()]))
-    rates = rake(np.column_stack(cells), tokens, targets) / tokens
-    if recipe.token_budget is not None:
-        rates *= recipe.token_budget
-    elif rates.any():
-        rates /= rates.max()
-    rated = pa.table({"cell": table["cell"], "rate": rates.round(12)})
-    return F.broadcast(totals.sparkSession.createDataFrame(rated))
-
-
-def _distributed_rates(totals: DataFrame, recipe: Recipe) -> DataFrame:
-    """The sweeps of `rake` as aggregations and joins, of which only single numbers are fetched."""
-    cells = _with_goals(totals, recipe).withColumn("share", F.col("tokens").cast("double"))
-    for _ in range(MAX_SWEEPS):
-        cells = cells.withColumn("gap", F.lit(0.0))
-        for n in range(len(recipe.targets)):
-            goal, margin = F.col(f"goal{n}"), F.col("margin")
-            step = {
-                "share": F.when(margin > 0, F.col("share") * (goal / margin)).otherwise(0.0),
-                "gap": F.greatest("gap", F.abs(margin - goal)),
-            }
-            cells = _with_margin(cells, n, "share").withColumns(step).drop("margin")
-            cells = materialize(cells, "raked")
-        if (gap := cells.agg(F.max("gap")).first()[0] or 0.0) < TOLERANCE:
+        cells = cells.withColumn(f"value{n}", F.col("cell")[n])
+        if given is not None:
+            weights = constant({v: float(w) for v, w in given.items()}, "map<string, double>")
+            stated[n] = F.try_element_at(weights, F.col(f"value{n}"))
+            cells = cells.where(stated[n] > 0)
+    n_tokens = cells.agg(F.sum("tokens")).first()[0] or 1
+    budget = min(recipe.token_budget or recipe.keep * n_tokens, recipe.max_rate * n_tokens)
+
+    cells = cells.withColumn("log_rate", F.log(F.lit(budget / n_tokens)))
+    for n, name in enumerate(names):
+        key, size = f"value{n}", F.sum("tokens").alias("size")
+        values = cells.groupBy(key).agg(size)
+        values = values.withColumn("weight", stated.get(n, F.col("size") ** recipe.exponent))
+        if name == TOPIC and not recipe.topic_column and n not in stated and LANGUAGE in names[:n]:
+            tilt = F.expr("ln(weight / size)")
+            lifted = lookup_join(cells, values, [key]).withColumn("log_rate", tilt)[cells.columns]
+            cells = _rake(lifted, [names.index(LANGUAGE)], budget, recipe)
+            values = cells.groupBy(key).agg(size, F.sum(F.expr("tokens * rate")).alias("weight"))
+        goals = _fill(materialize(values, "values"), budget, recipe.max_rate)
+        cells = lookup_join(cells, goals.toDF(key, f"target{n}", f"goal{n}", "is_full"), [key])
+        cells = cells.withColumn("full", F.expr("full OR is_full")).drop("is_full")
+        cells = materialize(cells, "cells")
+    return cells, budget
+
+
+def _fill(values: DataFrame, budget: float, max_rate: float) -> DataFrame:
+    """Each value with its target share, its goal, and whether that is all that it can give.
+
+    Goals are in proportion to the weights. The level rises until the values that aren't full have
+    taken over the shortfall of those that are.
+    """
+    weight, capacity = F.col("weight"), F.col("size") * max_rate
+    whole = values.agg(F.sum(weight)).first()[0] or 1.0
+    level, n_known = budget / whole, 0
+    while True:
+        is_full = weight * level >= capacity
+        sums = F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, weight))
+        n_full, taken, others = values.agg(F.count_if(is_full), *sums).first()
+        if n_full <= n_known or not others:
+            goal = F.least(weight * level, capacity)
+            return values.select(values.columns[0], weight / whole, goal, is_full)
+        level, n_known = (budget - taken) / others, n_full
+
+
+def _are_few(cells: DataFrame) -> bool:
+    return cells.count() <= LOCAL_CELLS
+
+
+def _rake(cells: DataFrame, order: Sequence[int], budget: float, recipe: Recipe) -> DataFrame:
+    """Sweep these dimensions. A `rate` is a product of one factor per value, up to the bound."""
+    sweep = _rake_in_memory if _are_few(cells) else _rake_by_spark
+    return sweep(cells.drop("rate"), order, budget, recipe)
+
+
+def _momentum(sweep: int) -> float:
+    """Dimensions that almost nest make raking creep, so late sweeps look ahead (Nesterov, 1983)."""
+    late = max(sweep - PLAIN_SWEEPS, 0)
+    return late / (late + 3)
+
+
+def _rake_in_memory(
+    cells: DataFrame, dimensions: Sequence[int], budget: float, recipe: Recipe
+) -> DataFrame:
+    table = cells.toArrow()
+    tokens, full = (table[name].to_numpy() for name in ("tokens", "full"))
+    values = [np.unique(table[f"value{n}"], return_inverse=True)[1] for n in dimensions]
+    goals = [table[f"goal{n}"].to_numpy() for n in dimensions]
+
+    def bounded(log_rates: np.ndarray) -> np.ndarray:
+        return np.where(full, recipe.max_rate, np.exp(log_rates.clip(max=np.log(recipe.max_rate))))
+
+    log_rates = earlier = table["log_rate"].to_numpy()
+    for sweep in range(MAX_SWEEPS):
+        log_rates, earlier = log_rates + _momentum(sweep) * (log_rates - earlier), log_rates
+        before = bounded(log_rates)
+        for value, goal in zip(values, goals):
+            margin = np.bincount(value, tokens * bounded(log_rates))[value]
+            log_rates += np.log(goal / margin)
+        if tokens @ np.abs(bounded(log_rates) - before) < recipe.tolerance * budget:
             break
-    else:
-        log.warning(UNMET_TARGETS, gap)
-    rate = F.col("share") / F.col("tokens")
-    if recipe.token_budget is not None:
-        rate *= recipe.token_budget
-    else:
-        rate /= cells.agg(F.max(rate)).first()[0] or 1.0
-    return cells.select("cell", F.round(rate, 12).alias("rate"))
-
-
-def _with_goals(totals: DataFrame, recipe: Recipe) -> DataFrame:
-    """The cells that all targets want, with the share that each of their values should have."""
-    cells, goals = totals, [f"goal{n}" for n in range(len(recipe.targets))]
-    for n, given in enumerate(recipe.targets.values()):
-        if given is None:
-            cells, weight = _with_margin(cells, n, "tokens"), F.col("margin") ** recipe.exponent
-        else:
-            weights = {value: float(weight) for value, weight in given.items()}
-            weight = F.try_element_at(constant(weights, "map<string, double>"), F.col("cell")[n])
-        cells = cells.withColumn(goals[n], weight).drop("margin")
-    cells = wanted = materialize(cells.where(" AND ".join(f"{g} > 0" for g in goals)), "wanted")
-    for n, goal in enumerate(goals):
-        (whole,) = wanted.select(F.col("cell")[n], goal).distinct().agg(F.sum(goal)).first()
-        cells = cells.withColumn(goal, F.col(goal) / (whole or 1.0))
-    return cells
-
-
-def _with_margin(cells: DataFrame, dimension: int, column: str) -> DataFrame:
-    """Add as `margin` the sum of `column` over the cells with the same value in `dimension`."""
-    keyed = cells.withColumn("value", F.col("cell")[dimension])
-    margins = keyed.groupBy("value").agg(F.sum(column).alias("margin"))
-    return keyed.join(margins, "value").drop("value")
+    rated = table.drop_columns("log_rate").append_column("log_rate", [log_rates])
+    return cells.sparkSession.createDataFrame(rated.append_column("rate", [bounded(log_rates)]))
+
+
+def _rake_by_spark(
+    cells: DataFrame, dimensions: Sequence[int], budget: float, recipe: Recipe
+) -> DataFrame:
+    """The same sweeps as aggregations and joins, of which only single numbers are fetched."""
+    below_bound = F.exp(F.least("log_rate", F.log(F.lit(recipe.max_rate))))
+    rate, tokens = F.when(F.col("full"), recipe.max_rate).otherwise(below_bound), F.col("tokens")
+    cells = cells.withColumn("earlier", log_rate := F.col("log_rate"))
+    for sweep in range(MAX_SWEEPS):
+        ahead = log_rate + _momentum(sweep) * (log_rate - F.col("earlier"))
+        cells = cells.withColumns({"log_rate": ahead, "earlier": log_rate})
+        cells = cells.withColumn("before", rate)
+        for n in dimensions:
+            margins = cells.groupBy(f"value{n}").agg(F.sum(tokens * rate).alias("margin"))
+            step = F.expr(f"log_rate + ln(goal{n} / margin)")
+            cells = lookup_join(cells, margins, [f"value{n}"]).withColumn("log_rate", step)
+            cells = materialize(cells.drop("margin"), "raked")
+        (moved,) = cells.agg(F.sum(tokens * F.abs(rate - F.col("before")))).first()
+        if moved < recipe.tolerance * budget:
+            break
+    return cells.withColumn("rate", rate)
+
+
+def _shares(cells: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
+    stacked = union_batches(
+        cells.select(
+            F.lit(name).alias("dimension"),
+            F.col(f"value{n}").alias("value"),
+            F.col(f"target{n}").alias("target"),
+            (F.expr("tokens * rate") / budget).alias("share"),
+        )
+        for n, name in enumerate(recipe.targets)
+    )
+    return stacked.groupBy("dimension", "value", "target").agg(F.sum("share").alias("share"))

@@ -48,16 +48,15 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~held_out(QUALITY_FOLDS)).select("doc_id")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in a sequence of 2,048 tokens, with the CRC-32 of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token `ids` in pieces of at most 2,048, each with their CRC-32."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return cut_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rate and fate in a sample that evens out sources, languages and topics."""
-    return plan_mix(read(spark, folder, "documents"))
+    return plan_mix(read(spark, folder, "documents")).rows
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +78,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The `packing_layout` of all documents."""
-    return packing_layout(read(spark, folder, "documents"))
+    """The place of each piece of all documents in a sequence of 2,048 tokens."""
+    return pack_pieces(token_pieces(read(spark, folder, "documents")).drop("ids"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
