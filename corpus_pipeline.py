@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept, and all but the last return rows of `documents` with all
-their columns. Null texts count as empty, ids may be null or repeated, and no rows give no rows; the
-operators' docstrings have the details.
+their columns, whatever those are called. Every stage reads whole texts, however long, counts a null
+text as empty, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.llm.exact_dedup import drop_copies
 from tickerloom.llm.mixing import mix
 from tickerloom.llm.near_dedup import drop_near_copies
-from tickerloom.llm.quality import measure_docs, train_quality
-from tickerloom.llm.queries import packing_layout, read, trusted_documents
+from tickerloom.llm.packing import pack_pieces
+from tickerloom.llm.quality import drop_bad_quality
+from tickerloom.llm.queries import read, token_pieces, trusted_documents
 from tickerloom.runtime import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learnt from the documents labelled good."""
-    return train_quality(measure_docs(docs), trusted_documents(spark, sf_dir)).keep_good(docs)
+    """Drop what a classifier rejects that learnt from the documents labelled good.
+
+    Equal texts share their fate whatever their ids. If no labelled document is there, all stay.
+    """
+    return drop_bad_quality(docs, trusted_documents(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep one row with the smallest id."""
+    """Of texts that differ only in white space, keep one row with the smallest id.
+
+    Blank texts are all equal, null ids come last, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the smallest id of each group that five-word shingles link at a similarity of 0.8.
+
+    Rows with a blank text or a null id stay, and rows that share an id share their fate.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest sample without repeats that evens out sources, languages and topics."""
+    """Draw 60% of the words, without repeats, so as to even out sources, languages and topics.
+
+    A null source or language is a value of its own, and repeated rows share their fate.
+    """
     return mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """Place every piece of every document, with its token `ids`, in a sequence of 2,048 tokens.
+
+    `assemble_sequences` joins them. An empty text is one end token, and every row is a document.
+    """
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
