@@ -30,7 +30,8 @@ from tickerloom.llm.ngram_parcels import PIECE_TOKENS, RARE_KEYS, Vocabulary
 from tickerloom.llm.ngram_trie import MANY, Counted, Trie
 from tickerloom.llm.task_files import claim_folder, map_file, publish, scratch_folder
 from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced, starts_of
-from tickerloom.runtime import spread, write_once
+from tickerloom.operators.rows import lookup_join, union_batches
+from tickerloom.runtime import materialize, spread, write_once
 from tickerloom.sources.folders import full_uri
 
 SHARD_TOKENS = 3 << 19
@@ -55,10 +56,13 @@ REPORTS = pa.schema(
 
 @dataclass(frozen=True)
 class Settings:
-    """`min_count` is how often an n-gram of three or more words must occur to be stored."""
+    """`min_count` is how often an n-gram of three or more words must occur to be stored.
+
+    By default all are; raise it to trade accuracy for a smaller model.
+    """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     shard_tokens: int = SHARD_TOKENS
     piece_tokens: int = PIECE_TOKENS
     common_share: float = COMMON_SHARE
@@ -127,26 +131,36 @@ class LanguageModel:
         for shard, tokens in manifest.shards:
             self._shard_tokens[shard] = tokens
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, n_waves: int = 2) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
         `score` is the model's log10 probability of the whole text, and `base_score` that under
         add-half unigrams. All unknown words count as one word. A null or blank text is one end
-        token. Every row is scored alone, even with a null or repeated id. No rows give no rows.
+        token. Every row is scored alone, even with a null or repeated id, and other columns are
+        ignored. No rows give no rows.
+
+        The texts go through in `n_waves` equal parts, and each part's shuffle is freed before the
+        next begins, which divides the disk that executors need.
         """
+        texts = ids_and_texts(docs)
+        wave = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_waves))
+        parts = (self._score(texts.where(wave == number)) for number in range(n_waves))
+        return union_batches(materialize(part, "scores") for part in parts)
+
+    def _score(self, texts: DataFrame) -> DataFrame:
         vocabulary, order = self._vocabulary, self.settings.order
         n_shards, n_pair_shards = self._n_shards, len(self._shard_tokens) - self._n_shards
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
-                texts, tags = batch.columns
+                own, tags = batch.columns
                 words = _opened(vocabulary)
-                yield parcels.make_parcels(texts, words, order, n_shards, tags, n_pair_shards)
+                yield parcels.make_parcels(own, words, order, n_shards, tags, n_pair_shards)
 
         checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
         tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
         columns = f"shard int, tags array<{TAG}>, owners binary, {parcels.parcel_columns(order)}"
-        packed = ids_and_texts(docs).select("text", tag).mapInArrow(pack, columns)
+        packed = texts.select("text", tag).mapInArrow(pack, columns)
         look_up = partial(
             _score_parcels,
             vocabulary=vocabulary,
@@ -154,7 +168,7 @@ class LanguageModel:
             order=order,
             n_shards=n_shards,
             stored=self._shard_tokens > 0,
-            n_homes=(n_homes := shuffle_partitions(docs)),
+            n_homes=(n_homes := shuffle_partitions(texts)),
         )
         returned = self._deal(packed).mapInArrow(look_up, "home int, sums binary")
         at_home = returned.repartitionById(n_homes, "home")
@@ -263,7 +277,7 @@ def _smooth(pairs: DataFrame, discounts: np.ndarray) -> DataFrame:
         *(F.count_if(F.least("count", F.lit(3)) == n).alias(f"n{n}") for n in (1, 2, 3)),
     )
     freed = sum(F.col(f"n{n}") * each for n, each in enumerate(discounts.tolist(), 1))
-    return pairs.join(contexts, "context").select(
+    return lookup_join(pairs, contexts, ["context"]).select(
         *("context", "word", "tokens", "shards"),
         ((F.col("count") - discount) / F.col("total")).alias("share"),
         (freed / F.col("total")).alias("backoff"),
