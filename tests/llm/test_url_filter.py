@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tickerloom.llm.url_filter import ALLOW, BLOCK, Blocklist, Rule, canonical_u
 
 PAGES = "page_id bigint, url string"
 RULES = [Rule(BLOCK, "net"), Rule(ALLOW, "example.net", "/en/"), Rule(BLOCK, "example.com", "/de/")]
+RULES.append(Rule(ALLOW, "org", "/fr/"))
 
 
 def blocklist(spark, *urls, **options) -> Blocklist:
@@ -30,6 +33,20 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
     assert [row[0] for row in judged if row[-1]] == [0, 6]
 
 
+def test_all_rules_and_the_list_agree_with_plain_python(spark):
+    hosts = ["net", "a.example.net", "myexample.net", "example.com", "b.example.com", "c.org"]
+    parts = list(product([*hosts, "org.de"], ["/", "/en/x", "/de/x", "/fr/x", "/frx", "/x/fr/y"]))
+    urls, expected = [f"https://{host}{path}" for host, path in parts], []
+    for n, (host, path) in enumerate(parts):
+        fits = [r for r in RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        by_list = (None, BLOCK if n % 5 < 2 else ALLOW)
+        expected.append((n, host, path, *((rule.host + rule.path, rule[0]) if rule else by_list)))
+    listed = blocklist(spark, *urls[::5], *urls[1::5])
+    judged = rows(judge_urls(frame(spark, PAGES, enumerate(urls)), listed, RULES))
+    assert [row[:5] for row in judged] == expected
+
+
 def test_spellings_of_an_address_share_a_canonical_form(spark):
     # The credentials are made up for the test.
     same = ["HTTP://user:secret@WWW.Example.com.:80/a/?y=2&utm_source=m&x=1&#f"]
