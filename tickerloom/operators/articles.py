@@ -85,7 +85,7 @@ def examine_replies(replies: DataFrame) -> DataFrame:
 
 def accepted_articles(examined: DataFrame) -> DataFrame:
     """The rows of `flatten_articles` that have a ticker."""
-    return examined.where(F.col("reason").isNull()).drop("reason", "raw_record")
+    return examined.where(F.col("news_time").isNotNull()).drop("reason", "raw_record")
 
 
 def article_rejects(examined: DataFrame) -> DataFrame:
