@@ -17,6 +17,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_key(*others: str) -> Column:
+    """As `key`, the id and a hash of the text and any `others`, as ids may repeat or be null."""
+    key = F.struct("doc_id", F.xxhash64("text", F.to_json(F.struct("doc_id", *others))))
+    return key.cast("struct<doc_id: bigint, version: bigint>").alias("key")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Spread first: after a projection, Spark would rate the texts at a fraction of their size."""
     return spread(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

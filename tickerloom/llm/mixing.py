@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import constant, once
-from tickerloom.llm.frames import repeated, text_or_empty, whole_row
+from tickerloom.llm.frames import repeated, row_key, text_or_empty, whole_row
 from tickerloom.llm.text_topics import learn_topics, text_profile
 from tickerloom.operators.rows import lookup_join, union_batches
 from tickerloom.runtime import materialize, spread
@@ -63,6 +63,11 @@ class Recipe(NamedTuple):
     tolerance: float = 1e-10
     seed: int = 0
 
+    @property
+    def columns(self) -> list[str | None]:
+        """The column of each dimension, or None for topics that are to be learnt."""
+        return [self.topic_column if name == TOPIC else name for name in self.targets]
+
 
 class Mix(NamedTuple):
     """The drawn `rows`, and per `dimension` and `value` its `target` beside the `share` it gets."""
@@ -89,10 +94,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The sample that `plan_mix` describes, with all columns of `docs`, whatever their names.
 
-    Each text is measured once. Only a corpus of more than `LOCAL_CELLS` cells is shuffled.
+    Each text is measured once, and the rows are then joined to their number of copies.
     """
-    drawn = _draw(docs, whole_row(), recipe).rows
-    return repeated(drawn.select("row", "copies"), "copies").select("row.*")
+    key = row_key(*filter(None, recipe.columns))
+    drawn = _draw(docs, key.alias("row"), recipe).rows.where("copies > 0")
+    chosen = materialize(drawn.selectExpr("row AS key", "copies").distinct(), "chosen")
+    rows = lookup_join(docs.select(whole_row(), key), chosen, ["key"])
+    return repeated(rows.drop("key"), "copies").select("row.*")
 
 
 def _draw(docs: DataFrame, row: Column, recipe: Recipe) -> Mix:
@@ -120,7 +128,7 @@ def _draw(docs: DataFrame, row: Column, recipe: Recipe) -> Mix:
 
 def _describe(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
     """Each `row` with its `n_tokens`, its `draw` and its `values` in all dimensions."""
-    named = [recipe.topic_column if name == TOPIC else name for name in recipe.targets]
+    named = recipe.columns
     given = F.array(*((F.col(name) if name else F.lit(None)).cast("string") for name in named))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11)
     measured = docs.select(

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import constant
-from tickerloom.llm.frames import bounded_sample, text_or_empty, whole_row
+from tickerloom.llm.frames import bounded_sample, row_key, text_or_empty, whole_row
 from tickerloom.llm.risk import Loss, loss_on, loss_sums, mean_loss, minimise_risk
 from tickerloom.llm.sums import add_up
 from tickerloom.llm.text_traits import TRAITS, measure
-from tickerloom.operators.rows import matching_rows
+from tickerloom.operators.rows import lookup_join, matching_rows
 from tickerloom.runtime import materialize, spread
 
 # The most trusted rows that the weights are fitted on. As many unlabelled ones give the start.
@@ -123,9 +123,11 @@ def drop_bad_quality(
     docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """The rows that `classify_quality` predicts good, with all columns; each is measured once."""
-    measured = measure_docs(docs, whole_row())
+    measured = measure_docs(docs, row_key())
     score = train_quality(measured, trusted, sample_rows).score(F.col("traits"))
-    return measured.where(score >= 0.5).select("row.*")
+    rejected = materialize(measured.where(score < 0.5).select("key").distinct(), "rejected")
+    rows = docs.select(whole_row(), row_key())
+    return lookup_join(rows, rejected, ["key"], "left_anti").select("row.*")
 
 
 def _loss_on_all(measured: DataFrame, weights: np.ndarray) -> Loss:
