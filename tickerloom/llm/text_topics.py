@@ -1,8 +1,8 @@
 """Topics learnt from texts by spherical k-means on TF-IDF (Dhillon and Modha, 2001).
 
 A text is reduced once to the set of its hashed words. Document frequencies and Lloyd's passes cover
-all texts. Only the starting centres come from a sample, which is split into more clusters than
-wanted and merged again, so that no theme is missed for want of a seed.
+the whole corpus. Only the starting centres come from a sample, which is split into more clusters
+than wanted and merged again, so that no theme is missed for want of a seed.
 """
 
 import string
@@ -74,7 +74,11 @@ def text_profile(text: Column) -> Column:
 
 
 def learn_topics(profiles: DataFrame, n_topics: int) -> Topics:
-    """At most `n_topics` topics of the column `terms`, the same under any partitioning."""
+    """At most `n_topics` topics of the column `terms`, the same under any partitioning.
+
+    Topics are words that occur together, so a text of one distinct word says nothing about them. It
+    gets a topic like any other, but can't move one.
+    """
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[_Texts]:
         return (_Texts.of(batch["terms"]) for batch in sliced(batches, "terms"))
@@ -89,7 +93,7 @@ def learn_topics(profiles: DataFrame, n_topics: int) -> Topics:
 
         return topics._replace(sums=add_up(sets, regroup, topics.sums.size).reshape(-1, N_TERMS))
 
-    sets = profiles.select("terms").where(F.length("terms") > 0)
+    sets = profiles.select("terms").where(F.length("terms") > TERM.itemsize)
     holders, n_texts = np.split(add_up(sets, count, N_TERMS + 1), [N_TERMS])
     idf = np.log((n_texts + 1) / (holders + 1)) * (holders > 1)
     sample = bounded_sample(sets, SAMPLE_TEXTS, "terms").toArrow()["terms"].unique()
