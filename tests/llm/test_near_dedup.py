@@ -11,6 +11,7 @@ from tickerloom.llm import near_dedup, queries
 from tickerloom.llm.components import MEMBERSHIPS, merge_groups
 from tickerloom.llm.minhash import MISS_RATE, Likeness, Signatures, sketch
 from tickerloom.llm.near_dedup import drop_near_copies, find_near_copies
+from tickerloom.llm.prefixes import prefix_groups
 
 THREE_WORDS = Likeness(3, 85)
 
@@ -42,6 +43,14 @@ def run_of_words(first: int, count: int) -> str:
     return " ".join(f"w{n}" for n in range(first, first + count))
 
 
+def filled_template(seed: int) -> str:
+    """A page of 300 words, of which twelve are slots that take one of 50 values."""
+    words, draw = run_of_words(0, 300).split(), random.Random(seed)
+    for slot in range(12):
+        words[10 + 24 * slot] = f"slot{slot}value{draw.randrange(50)}"
+    return " ".join(words)
+
+
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     records = rows(queries.read(spark, small_dir, "documents"))
     assert rows(queries.near_copies(spark, small_dir)) == brute_force(records, THREE_WORDS)
@@ -72,6 +81,45 @@ def test_pages_of_one_template_are_ruled_out_without_meeting_each_other(spark, m
     assert 0 < len(completed) <= 20
 
 
+def test_visits_grow_in_step_with_a_template_whose_slot_values_recur(spark, monkeypatch):
+    n_visits, pair_blocks = [], near_dedup._completing_tiles
+
+    def record(members, block_shingles: int):
+        visits = pair_blocks(members, block_shingles)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(near_dedup, "_completing_tiles", record)
+    for n_pages in (500, 1000):
+        texts = [filled_template(n) for n in range(n_pages)]
+        found = rows(find_near_copies(documents(spark, texts), THREE_WORDS, block_shingles=25_000))
+    assert found == brute_force(enumerate(texts), THREE_WORDS)
+    assert sum(not kept for *_, kept in found) > 20
+    assert n_visits[1] <= min(2.5 * n_visits[0], 10 * n_pages)
+
+
+@pytest.mark.parametrize("likeness", [Likeness(1, 50), THREE_WORDS], ids=["1 word", "3 words"])
+def test_alike_texts_of_any_sizes_share_a_prefix_group(spark, likeness):
+    draw = random.Random(1)
+    texts = {
+        draw.getrandbits(63): edited(run_of_words(draw.randrange(9), draw.randint(1, 70)), n, n % 2)
+        for n in range(200)
+    }
+    sets = {owner: shingles(text, likeness.shingle_words) for owner, text in texts.items()}
+    sizes = frame(spark, "owner long, n_shingles long", [(n, len(own)) for n, own in sets.items()])
+    groups = prefix_groups(sizes, frame(spark, "owner long, text string", texts.items()), likeness)
+    entered, as_smaller = ({owner: set() for owner in sets} for _ in range(2))
+    for owner, _, shingle, can_be_smaller in rows(groups):
+        entered[owner].add(shingle)
+        as_smaller[owner].update([shingle] * can_be_smaller)
+    links = [
+        (a, b)
+        for a, b in combinations(sorted(sets, key=lambda owner: len(sets[owner])), 2)
+        if 100 * len(sets[a] & sets[b]) >= likeness.percent * len(sets[a] | sets[b])
+    ]
+    assert len(links) > 100 and all(as_smaller[a] & entered[b] for a, b in links)
+
+
 def test_the_threshold_itself_links_and_just_below_does_not(spark):
     texts = []
     for pair in range(100):

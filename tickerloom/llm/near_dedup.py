@@ -8,7 +8,8 @@ worth fetching, and the texts confirm just enough links to connect what belongs
    over many tiles, which overlap a little. This settles nearly everything at linear cost.
 2. A bucket whose members haven't all met and still lie in several components is completed exactly:
    those outside its largest component meet all others, block by block. Where they are many, as
-   with pages from one template, those with too many shingles of their own are first ruled out.
+   with pages from one template, those with too many shingles of their own are first ruled out. A
+   crowd that is left is divided by its members' rarest shingles, wherever that takes fewer visits.
 """
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.components import MEMBERSHIPS, follow, merge_groups
 from tickerloom.llm.frames import ids_and_texts, whole_row
 from tickerloom.llm.minhash import Likeness, ShingleSets, Signatures, hash_shingles, sketch
+from tickerloom.llm.prefixes import prefix_groups
 from tickerloom.llm.words import sliced
 from tickerloom.operators.rows import lookup_join, matching_rows
 from tickerloom.runtime import materialize, spread
@@ -28,6 +30,8 @@ BLOCK_SHINGLES = 1 << 19
 LEAST_WEIGHT = 512
 # One in this many documents of a crowd also visits a second tile.
 OVERLAP = 4
+# Up to this many blocks of outsiders, pairing all blocks costs less than finding their prefixes.
+FEW_BLOCKS = 2
 
 # The hash of the text tells apart rows that repeat an id.
 ROW = ["doc_id", "version"]
@@ -43,7 +47,8 @@ def find_near_copies(
     Words are runs without ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle is one shingle; a null or blank one has none and is linked with nothing. Long
     texts are compared whole. Rows that share an id are one document, linked through any of its
-    texts. A row with a null id is linked with nothing and kept. No rows give no rows.
+    texts. A row with a null id is linked with nothing and kept. Other columns are ignored, whatever
+    their names. No rows give no rows.
     """
     texts = ids_and_texts(docs).withColumn("version", F.xxhash64("text"))
     sketches = materialize(_sketch(texts, likeness), "sketches")
@@ -56,10 +61,12 @@ def find_near_copies(
     placed = materialize(placed, "linked")
 
     unsettled = materialize(_unsettled(buckets, placed), "unsettled")
-    most_blocks = _block_counts(unsettled, block_shingles).agg(F.max("n_outside")).first()[0]
-    if most_blocks:
+    if most_blocks := _most_blocks(unsettled, block_shingles):
         if most_blocks > 1:
             unsettled = materialize(_without_loners(unsettled, candidates, likeness), "unsettled")
+        if most_blocks > FEW_BLOCKS and _most_blocks(unsettled, block_shingles) > FEW_BLOCKS:
+            divided = _divide_crowds(unsettled, candidates, likeness, block_shingles)
+            unsettled = materialize(divided, "unsettled")
         visits = _completing_tiles(unsettled, block_shingles)
         placed = follow(placed, "component", merge_groups(_link(visits, candidates, likeness)))
 
@@ -131,7 +138,10 @@ def _first_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, placed: DataFrame) -> DataFrame:
-    """The members of buckets with open pairs, once per largest component (`home`) of those."""
+    """The members of buckets with open pairs, once per largest component (`home`) of those.
+
+    Every open pair lies in one home, and at least one of the two is marked there as `outside`.
+    """
     met_in = F.xxhash64("home", F.col("tiles")[0]).alias("met_in")
     states = placed.select("doc_id", "component", met_in).distinct()
     shares = (
@@ -145,7 +155,16 @@ def _unsettled(buckets: DataFrame, placed: DataFrame) -> DataFrame:
     members = lookup_join(buckets.drop("home"), homes, ["bucket"])
     per_doc = members.groupBy("doc_id").agg(F.collect_set("home").alias("homes"))
     joined = lookup_join(placed.drop("home", "tiles"), per_doc, ["doc_id"])
-    return joined.withColumn("home", F.explode("homes")).drop("homes")
+    housed = joined.withColumn("home", F.explode("homes")).drop("homes")
+    return housed.withColumn("outside", F.col("component") != F.col("home"))
+
+
+def _owner() -> Column:
+    return F.xxhash64(*ROW).alias("owner")
+
+
+def _texts_of(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    return spread(matching_rows(candidates, members, ROW).select(_owner(), "text"))
 
 
 def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -164,10 +183,9 @@ def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likenes
             ends = (extreme.reduceat(owners, starts) for extreme in (np.minimum, np.maximum))
             yield pa.record_batch([distinct.view(np.int64), *ends], ["shingle", "low", "high"])
 
-    owner = F.xxhash64(*ROW).alias("owner")
-    texts = spread(matching_rows(candidates, members, ROW).select(owner, "text"))
     private = (
-        texts.mapInArrow(list_owners, "shingle long, low long, high long")
+        _texts_of(members, candidates)
+        .mapInArrow(list_owners, "shingle long, low long, high long")
         .groupBy("shingle")
         .agg(F.min("low").alias("owner"), F.max("high").alias("high"))
         .where("owner = high")
@@ -175,15 +193,70 @@ def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likenes
         .agg(F.count("*").alias("n_private"))
     )
     smallest = members.groupBy("home").agg(F.min("n_shingles").alias("smallest"))
-    described = lookup_join(members.select("*", owner), private, ["owner"], "left")
+    described = lookup_join(members.select("*", _owner()), private, ["owner"], "left")
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
     possible = 100 * shared >= likeness.percent * union
     return lookup_join(described, smallest, ["home"]).where(possible).select(members.columns)
 
 
+def _divide_crowds(
+    members: DataFrame, candidates: DataFrame, likeness: Likeness, block_shingles: int
+) -> DataFrame:
+    """Replace crowded homes by the `prefix_groups` of their members, where those cost less.
+
+    The groups hold every link among the texts that enter them, so any home that consists of such
+    texts alone can go, crowded or not.
+    """
+    crowded = _with_visits(members, block_shingles).where(F.col("n_outside") > FEW_BLOCKS)
+    crowded = materialize(crowded, "crowded")
+    described = crowded.groupBy(*ROW, "n_shingles", "signature", "component", _owner())
+    docs = materialize(described.agg(F.count("*").alias("n_homes")), "crowd")
+    groups = prefix_groups(docs, _texts_of(docs, candidates), likeness)
+    groups = materialize(groups.withColumnRenamed("shingle", "home"), "groups")
+    groups = materialize(_with_fewest_outside(groups), "groups")
+
+    share = F.sum(F.col("n_visits") / F.col("n_homes")).alias("share")
+    shares = _with_visits(groups, block_shingles).groupBy(ROW).agg(share)
+    saved = F.sum(F.col("n_visits") - F.coalesce("share", F.lit(0))).alias("saved")
+    savings = lookup_join(crowded, shares, ROW, "left").groupBy("home").agg(saved)
+    moved = matching_rows(members, savings.where("saved > 0"), ["home"]).select(ROW).distinct()
+    moved = materialize(moved, "moved")
+    staying = matching_rows(members, lookup_join(members, moved, ROW, "left_anti"), ["home"])
+    return staying.unionByName(matching_rows(groups, moved, ROW).select(members.columns))
+
+
+def _with_fewest_outside(groups: DataFrame) -> DataFrame:
+    """Mark who must meet the whole group, and leave out the groups in which nobody must.
+
+    Each open pair has a member outside the largest component, and also one that can be the smaller
+    text. Either kind therefore suffices, and the rarer one is taken.
+    """
+    parts = groups.groupBy("home", "component").agg(
+        F.count("*").alias("n"), F.count_if("can_be_smaller").alias("n_smaller")
+    )
+    kinds = parts.groupBy("home").agg(
+        F.min_by("component", F.struct(-F.col("n"), "component")).alias("largest"),
+        (F.sum("n") - F.max("n")).alias("n_apart"),
+        F.sum("n_smaller").alias("n_smaller"),
+    )
+    outside = F.expr("if(n_apart <= n_smaller, component != largest, can_be_smaller)")
+    open_kinds = kinds.where("n_apart > 0 AND n_smaller > 0")
+    return lookup_join(groups, open_kinds, ["home"]).withColumn("outside", outside)
+
+
+def _most_blocks(members: DataFrame, block_shingles: int) -> int:
+    return _block_counts(members, block_shingles).agg(F.max("n_outside")).first()[0] or 0
+
+
+def _with_visits(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add the home's block counts and `n_visits`, the `_completing_tiles` that a member enters."""
+    counted = lookup_join(members, _block_counts(members, block_shingles), ["home"])
+    return counted.withColumn("n_visits", F.expr("n_outside + if(outside, n_inside - 1, 0)"))
+
+
 def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
-    outside = F.col("component") != F.col("home")
+    outside = F.col("outside")
     return members.groupBy("home").agg(
         _n_blocks(block_shingles, outside).alias("n_outside"),
         F.coalesce(_n_blocks(block_shingles, ~outside), F.lit(1)).alias("n_inside"),
@@ -193,8 +266,7 @@ def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
 def _completing_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Pair each block of outsiders with every other block of its home. Outsiders come first."""
     sizes = _block_counts(members, block_shingles)
-    outside = F.col("component") != F.col("home")
-    n_outside, n_inside = F.col("n_outside"), F.col("n_inside")
+    outside, n_outside, n_inside = F.col("outside"), F.col("n_outside"), F.col("n_inside")
     block = F.when(outside, _dealt(n_outside, 3)).otherwise(n_outside + _dealt(n_inside, 3))
     partners = F.sequence(F.lit(0), n_outside + F.when(outside, n_inside).otherwise(0) - 1)
     tile = F.greatest("block", "partner") * n_outside + F.least("block", "partner")
