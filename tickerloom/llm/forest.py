@@ -2,7 +2,6 @@
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +13,8 @@ LEAF_VECTORS = 64
 PROBES = 128
 # Scores in single precision only choose a shortlist, which reaches this far below the last place.
 ROUNDING_MARGIN = 1e-4
+# The values in the largest working array of a batch of queries.
+BATCH_VALUES = 1 << 23
 
 
 class Forest(NamedTuple):
@@ -58,6 +59,32 @@ class Forest(NamedTuple):
             np.concatenate(leaves),
         )
 
+    def first_leaves(self, units: np.ndarray, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and leaf: what each query's `Walker.walk` yields first, for a whole batch.
+
+        The priority queues lie back to back and advance together. Every entry leads to a leaf of
+        its own priority, so one that stands behind `n_leaves` others would never be taken.
+        """
+        planes, children = self.planes.reshape(-1, units.shape[1]), self.children.reshape(-1, 2)
+        query = np.arange(len(units)).repeat(len(self.roots))
+        node, crossed = np.tile(self.roots, len(units)), np.zeros(len(query), np.float32)
+        while True:
+            # Floats that aren't negative sort as their bits do.
+            order = np.argsort(query << 32 | crossed.view(np.int32), kind="stable")
+            front = order[_places(query[order]) < n_leaves]
+            query, node, crossed = query[front], node[front], crossed[front]
+            if not len(inner := np.flatnonzero(node >= 0)):
+                return query, ~node
+            queues = [(query, node, crossed)]
+            while len(inner):
+                at, asking = node[inner], query[inner]
+                margin = np.einsum("ij,ij->i", planes[at], units[asking]) - self.thresholds[at]
+                side = (margin > 0).astype(int)
+                node[inner] = children[at, side]
+                queues.append((asking, children[at, 1 - side], crossed[inner] + margin * margin))
+                inner = inner[node[inner] >= 0]
+            query, node, crossed = map(np.concatenate, zip(*queues))
+
 
 class Walker:
     """Leads a vector through all trees of a forest with one priority queue."""
@@ -85,29 +112,50 @@ class Walker:
             yield crossed, ~node
 
 
+class Hits(NamedTuple):
+    """Per hit the number of its query, and the id and the cosine of its vector."""
+
+    query: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 class Searcher:
     """Finds candidates in the leaves of a shard's forest and ranks them by their exact cosines."""
 
     def __init__(self, forest: Forest, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors, self._units = ids, _tamed(vectors), unit_length(vectors)
         self._walker, self._n_trees = Walker(forest, vectors.shape[1]), len(forest.roots)
-        self._leaves = np.split(forest.members, forest.leaf_ends[:-1])
-
-    def search(self, query: np.ndarray, k: int, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best `k` in the most promising leaves, ties to smaller ids."""
-        unit = unit_length(query[None])[0]
-        walk, found = self._walk(unit), np.zeros(len(self._ids), bool)
-        while np.count_nonzero(found) < k and (leaves := list(islice(walk, n_leaves))):
-            found[np.concatenate(leaves)] = True
-        rows = np.flatnonzero(found)
-        if len(rows) > k:
-            rough = self._units.take(rows, axis=0) @ unit
-            rows = rows[rough >= np.partition(rough, -k)[-k] - ROUNDING_MARGIN]
-
-        vectors, query = self._vectors[rows], _tamed(query[None])
-        scores = (vectors * query).sum(axis=1) / (_lengths(vectors) * _lengths(query))
-        best = np.lexsort((self._ids[rows], -scores))[:k]
-        return self._ids[rows[best]], scores[best]
+        self._forest, self._leaves = forest, np.split(forest.members, forest.leaf_ends[:-1])
+
+    def search(self, queries: np.ndarray, k: int, n_leaves: int) -> Iterator[Hits]:
+        """Batch by batch, each query's best `k` in its most promising leaves, ties to smaller ids.
+
+        A query whose leaves hold fewer than `k` vectors is compared with the whole shard.
+        """
+        k, widest = min(k, len(self._ids)), max(len(self._ids), n_leaves * queries.shape[1])
+        for batch in _batches(len(queries), BATCH_VALUES // widest):
+            rough = self.leaf_scores(unit_length(queries[batch]), n_leaves)
+            floor = np.partition(rough, -k, axis=1)[:, -k, None] - ROUNDING_MARGIN
+            query, row = np.divmod(np.flatnonzero(rough >= floor), len(self._ids))
+            scores = self._cosines(_tamed(queries[batch]), query, row)
+            best = np.lexsort((self._ids[row], -scores, query))[_places(query) < k]
+            yield Hits(query[best] + batch.start, self._ids[row[best]], scores[best])
+
+    def leaf_scores(self, units: np.ndarray, n_leaves: int) -> np.ndarray:
+        """Rough cosines by query and vector, and minus infinity outside the query's leaves.
+
+        Each leaf is multiplied once, by all the queries that reached it.
+        """
+        query, leaf = self._forest.first_leaves(units, n_leaves)
+        order = np.argsort(leaf)
+        reached, starts = np.unique(leaf[order], return_index=True)
+        rough = np.full((len(units), len(self._ids)), -np.inf, np.float32)
+        for number, asking in zip(reached.tolist(), np.split(query[order], starts[1:])):
+            rows = self._leaves[number]
+            cells = asking[:, None] * len(self._ids) + rows
+            rough.put(cells, units.take(asking, axis=0) @ self._units.take(rows, axis=0).T)
+        return rough
 
     def leaves_needed(self, k: int, recall: float, random: np.random.Generator) -> int:
         """How many leaves hold the share `recall` of the true `k` nearest of a sample of probes."""
@@ -124,6 +172,13 @@ class Searcher:
                     break
         return max(self._n_trees, int(np.quantile(depths or [0], recall, method="higher")))
 
+    def _cosines(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(row))
+        for pairs in _batches(len(row), len(self._ids)):
+            vectors, asked = self._vectors[row[pairs]], queries[query[pairs]]
+            scores[pairs] = (vectors * asked).sum(axis=1) / (_lengths(vectors) * _lengths(asked))
+        return scores
+
     def _walk(self, unit: np.ndarray) -> Iterator[np.ndarray]:
         return (self._leaves[leaf] for _, leaf in self._walker.walk(unit))
 
@@ -152,6 +207,17 @@ def _choose_split(
     return plane, (heights[above].min() + heights[~above].max()) / 2, above
 
 
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each of these sorted numbers' place among its equals, from 0."""
+    sizes = np.bincount(groups)
+    return np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups]
+
+
+def _batches(count: int, size: int) -> Iterator[slice]:
+    size = max(size, 1)
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def _tamed(vectors: np.ndarray) -> np.ndarray:
     """Scale each row by a power of two, which changes no cosine but keeps squares in range."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

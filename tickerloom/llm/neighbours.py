@@ -123,9 +123,9 @@ def _nearest(index: ForestIndex, questions: DataFrame, k: int, block_values: int
         dimension, n_leaves = (shard[name][0].as_py() for name in ("dimension", "n_leaves"))
         ids, *trees = (pc.list_flatten(shard[name]).to_numpy() for name in ("ids", *Forest._fields))
         searcher = Searcher(Forest(*trees), ids, as_rows(shard["vectors"], dimension))
-        hits = [searcher.search(row, k, n_leaves) for row in as_rows(block["vector"], dimension)]
-        asked = block["question"].take(np.arange(len(block)).repeat([len(h[0]) for h in hits]))
-        return pa.table([asked, *map(np.concatenate, zip(*hits))], schema=HITS)
+        hits = searcher.search(as_rows(block["vector"], dimension), k, n_leaves)
+        asked, *found = map(np.concatenate, zip(*hits))
+        return pa.table([block["question"].take(asked), *found], schema=HITS)
 
     routed = questions.withColumn("regions", index.regions.within_reach("vector", index.sizes, k))
     visits = materialize(routed, "questions").select(
