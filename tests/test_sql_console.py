@@ -83,6 +83,27 @@ def test_results_are_exported_and_errors_reported(spark, console, tmp_path):
     assert not any(row.csv_path or (tmp_path / f"query-{row.query_id}").exists() for row in empty)
 
 
+def test_a_statement_runs_once_and_replaces_no_earlier_export(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    console = SqlConsole(spark, {"numbers": spark.range(10).mapInArrow(count_rows, "id bigint")})
+    statement = "SELECT id % 2 AS parity FROM numbers GROUP BY parity HAVING max(id) = 9"
+    replies = frame(spark, "query_id bigint, sql_reply string", [(1, statement)])
+    (first,) = run_replies(replies, console, str(tmp_path)).collect()
+    assert (first.status, first.n_rows) == ("ok", 1)
+    assert n_read.value == 10
+
+    files = sorted(Path(first.csv_path).iterdir())
+    (second,) = run_replies(replies, console, str(tmp_path)).collect()
+    assert second.status == "error" and "already exists" in second.reason
+    assert sorted(Path(first.csv_path).iterdir()) == files
+
+
 def test_stored_replies_give_what_another_engine_gives(spark, data_dir):
     replies = f"""SELECT query_id, sql_reply FROM questions
                   WHERE app = 'sql' AND sql_reply IS NOT NULL AND {HAS_QUESTION_SQL}"""

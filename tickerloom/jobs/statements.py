@@ -1,6 +1,7 @@
 """Running a batch of model-written SQL replies and exporting their results."""
 
 import logging
+import uuid
 from functools import partial
 from itertools import batched
 
@@ -23,6 +24,7 @@ from tickerloom.sources.schemas import SQL_TABLES
 log = logging.getLogger(__name__)
 
 STATEMENTS_AT_ONCE = 1000
+DRAFTS = "_drafts"
 REPORT = pa.schema(
     {
         "query_id": pa.int64(),
@@ -42,6 +44,9 @@ def run_replies(replies: DataFrame, console: SqlConsole, export_folder: str) ->
     Reports per reply its `status`: 'ok' with the result's size, columns and `csv_path`, or 'error'
     with the `reason`. Each statement is a Spark job of its own, so its text has to come to the
     process that submits jobs; its result goes from the executors straight to the files.
+
+    A statement runs once, into the hidden folder `_drafts`. Only a complete result with rows gets
+    its name from there, and an earlier export of that name is never replaced.
     """
     spark = replies.sparkSession
     statements = drop_nulls(replies, "sql_reply").select("query_id", strip_code_fences("sql_reply"))
@@ -73,13 +78,15 @@ def generate_and_run(
 def _run_statement(console: SqlConsole, export_folder: str, query_id: int, text: str) -> dict:
     statement = {"query_id": query_id, "sql_text": text}
     path, written = f"{export_folder}/query-{query_id}", Observation()
+    draft = f"{export_folder}/{DRAFTS}/{uuid.uuid4().hex}"
     try:
         result = console.query(text)
-        if has_rows := not result.isEmpty():
-            export_csv(result.observe(written, F.count("*").alias("n_rows")), path)
-    except (RefusedStatement, PySparkException, Py4JJavaError) as error:
+        export_csv(result.observe(written, F.count("*").alias("n_rows")), draft)
+        if n_rows := written.get.get("n_rows", 0):
+            folders.rename(result.sparkSession, draft, path)
+    except (RefusedStatement, PySparkException, Py4JJavaError, OSError) as error:
         reason = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
         log.warning("query %d failed: %s", query_id, reason)
         return {**statement, "status": "error", "reason": reason}
-    exported = {**written.get, "csv_path": path} if has_rows else {"n_rows": 0}
+    exported = {"n_rows": n_rows, "csv_path": path if n_rows else None}
     return {**statement, **exported, "status": "ok", "column_names": ",".join(result.columns)}

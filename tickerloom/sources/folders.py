@@ -18,6 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet, on the same file system."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(f"{new_path} already exists")
+    if not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
