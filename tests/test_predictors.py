@@ -132,3 +132,40 @@ def test_late_and_repeated_prices_and_a_crash_leave_the_same_predictions(
     expected = predictors.CloseModel(spark, paths[1]).score(expected)
     served = restarted.price_predictions.read()
     assert_same_rows(served, expected.select(served.columns))
+
+
+def test_a_series_goes_on_from_its_state_as_if_it_were_whole(spark):
+    days = odd_tables.walk("A", date(2022, 6, 1), 260, 1)
+    reports, states, found = frame(spark, YEARLY, [("A", 2022, 0.4)]), None, []
+    for part in (days[:1], days[1:40], days[40:200], days[200:201], days[201:]):
+        closes = positive_close_series(frame(spark, schemas.PRICES_DAILY, part))
+        returns = predictors.running_returns(closes, states)
+        featured = predictors.with_features(returns, reports).select("trade_date", *FEATURES)
+        found += rows(featured)[-len(part) :]
+        (state,) = predictors.series_states(returns).collect()
+        assert len(state.last_closes) == min(len(found), predictors.LOOKBACK)
+        states = spark.createDataFrame([state], schemas.SERIES_STATES)
+    whole = positive_close_series(frame(spark, schemas.PRICES_DAILY, days))
+    expected = predictors.featured_days(whole, reports).select("trade_date", *FEATURES)
+    assert_same_rows(found, expected)
+
+
+def test_newer_closes_are_served_without_reading_any_history(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    days = odd_tables.walk("A", date(2023, 1, 2), 500, 1)
+    series = positive_close_series(frame(spark, schemas.PRICES_DAILY, days))
+    reports, paths = frame(spark, YEARLY, []), [str(tmp_path / "up"), str(tmp_path / "close")]
+    predictors.train_direction_model(build_examples(series, reports), paths[0])
+    predictors.train_close_model(build_examples(series, reports).limit(0), paths[1])
+
+    arrivals = Arrivals(str(tmp_path / "arrivals"))
+    for batch in (days[:490], days[490:]):
+        frame(spark, schemas.PRICES_DAILY, batch).write.parquet(arrivals.folder, mode="append")
+        stream_predictions(warehouse, arrivals, *paths, reports, days[0][1]).awaitTermination()
+        monkeypatch.setattr(warehouse.served_closes, "matching", fail)
+
+    featured = predictors.featured_days(series, reports)
+    expected = predictors.DirectionModel(spark, paths[0]).score(featured)
+    served = warehouse.price_predictions.read().select("trade_date", "p_up")
+    assert_same_rows(served, expected.select(served.columns))

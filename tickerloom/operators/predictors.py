@@ -20,6 +20,9 @@ FEATURES = ["return_0", "return_1", "momentum", "seasonal", "volatility", "repor
 # Splits and bad ticks would swamp the fit, so log returns are limited to this magnitude.
 RETURN_LIMIT = 0.08
 SEASONS_BACK = 8
+# Of the past, a date's features need only this many closes and these running sums.
+LOOKBACK = SEASONS_BACK * PERIOD
+SUMS = ("n_returns", "sum_sizes", "sum_products", "sum_squares")
 # Stands in a model's folder when there was no example to train it on.
 UNTRAINED = "untrained"
 
@@ -43,10 +46,26 @@ def featured_days(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
     - `volatility`: the mean size of its returns so far;
     - `report_sentiment`: the sentiment of the latest earlier year with a report.
     """
+    return with_features(running_returns(series), yearly_sentiment)
+
+
+def running_returns(series: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """Each date of a series with its last returns, their seasonal mean and the `SUMS` so far.
+
+    A ticker in `states`, from `series_states`, goes on from there, so its closes must all be newer.
+    Its remembered closes get rows too, which only serve to make the next state.
+    """
+    rows = series.withColumns(dict.fromkeys(SUMS, F.lit(None).cast("double")))
+    if states is not None:
+        is_last = F.col("trade_date") == F.col("last_date")
+        carried = {name: F.when(is_last, F.col(name)).otherwise(0.0) for name in SUMS}
+        remembered = states.select("ticker", "last_date", *SUMS, F.inline("last_closes"))
+        rows = rows.unionByName(remembered.withColumns(carried), allowMissingColumns=True)
+
     window = along_series()
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close, latest, previous = F.col("close_price"), F.col("return_0"), F.col("return_1")
-    returns = series.withColumns(
+    returns = rows.withColumns(
         {
             "next_close": F.lead(close).over(window),
             "next_date": F.lead("trade_date").over(window),
@@ -61,17 +80,33 @@ def featured_days(series: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
     )
     seasons = range(1, SEASONS_BACK + 1)
     same_phase = [F.lag(latest, n * PERIOD - 1, 0.0).over(window) for n in seasons]
+    terms = zip(SUMS, (F.lit(1.0), F.abs(latest), latest * previous, latest * latest))
+    sums = {name: F.sum(F.coalesce(name, term)).over(so_far) for name, term in terms}
+    return returns.withColumns({"seasonal": sum(same_phase) / SEASONS_BACK, **sums})
+
+
+def series_states(returns: DataFrame) -> DataFrame:
+    """Per ticker of `running_returns`, the row of fixed size from which its series can go on."""
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
+    recent = returns.withColumn("age", age).where(F.col("age") <= LOOKBACK)
+    return recent.groupBy("ticker").agg(
+        F.max("trade_date").alias("last_date"),
+        F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("last_closes"),
+        *(F.max_by(name, "trade_date").alias(name) for name in SUMS),
+    )
+
+
+def with_features(returns: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:
+    """Turn rows of `running_returns` into `featured_days`."""
+    energy = F.col("sum_squares") + RETURN_LIMIT**2
     featured = returns.withColumns(
         {
-            "seasonal": sum(same_phase) / SEASONS_BACK,
-            "volatility": F.avg(F.abs(latest)).over(so_far),
-            "momentum": latest
-            * F.sum(latest * previous).over(so_far)
-            / (F.sum(latest * latest).over(so_far) + RETURN_LIMIT**2),
+            "volatility": F.try_divide("sum_sizes", "n_returns"),
+            "momentum": F.col("return_0") * F.col("sum_products") / energy,
         }
     )
     days = _with_report_sentiment(featured, yearly_sentiment)
-    return days.select("ticker", "trade_date", close, "next_date", "next_close", *FEATURES)
+    return days.select("ticker", "trade_date", "close_price", "next_date", "next_close", *FEATURES)
 
 
 def _with_report_sentiment(days: DataFrame, yearly_sentiment: DataFrame) -> DataFrame:

@@ -89,6 +89,15 @@ LIVE_FORECASTS = _columns(
     gram=ArrayType(DOUBLE),
     moments=ArrayType(DOUBLE),
 )
+SERIES_STATES = _columns(
+    ticker=TEXT,
+    last_date=DATE,
+    last_closes=ArrayType(_columns(trade_date=DATE, close_price=DOUBLE)),
+    n_returns=DOUBLE,
+    sum_sizes=DOUBLE,
+    sum_products=DOUBLE,
+    sum_squares=DOUBLE,
+)
 PRICE_PREDICTIONS = _columns(
     ticker=TEXT, trade_date=DATE, close_price=DOUBLE, p_up=DOUBLE, predicted_close=DOUBLE
 )

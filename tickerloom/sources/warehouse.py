@@ -111,6 +111,9 @@ class Warehouse:
         self.live_forecasts = KeyedTable(
             layer, "live_forecasts", schemas.LIVE_FORECASTS, ("ticker",), by_ticker
         )
+        self.served_states = KeyedTable(
+            layer, "served_states", schemas.SERIES_STATES, ("ticker",), by_ticker
+        )
         # A batch concerns many tickers but few days, so buckets of days keep its rewrite small.
         by_news_date, by_trade_date = Layout(hashed="news_date"), Layout(hashed="trade_date")
         self.daily_sentiment = KeyedTable(

@@ -12,10 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.dates import clock_literal, time_to_date
 from tickerloom.operators.arima import extend_equations, with_forecast
 from tickerloom.operators.insights import daily_means, dated_scores
-from tickerloom.operators.predictors import CloseModel, DirectionModel, featured_days
+from tickerloom.operators.predictors import (
+    CloseModel,
+    DirectionModel,
+    running_returns,
+    series_states,
+    with_features,
+)
 from tickerloom.operators.prices import close_series, positive_close_series
 from tickerloom.operators.rows import first_per_key
-from tickerloom.runtime import materialize, spread
+from tickerloom.runtime import materialize, run_together, spread
 from tickerloom.sources import schemas
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.arrivals import Arrivals
@@ -73,17 +79,32 @@ def stream_predictions(
 
     Prices may arrive in any order. A close changes the features of its own and all later dates, so
     a batch predicts those anew for its own tickers and nothing else. The models are never refitted.
+
+    Newer closes go on from the ticker's row in `served_states`, at a cost that doesn't depend on
+    its history. Only a ticker that gets an old date, or has no such row, has its history read.
     """
     direction = DirectionModel(warehouse.spark, direction_path)
     close, history = CloseModel(warehouse.spark, close_path), warehouse.served_closes
+    states = warehouse.served_states
+    goes_on = F.coalesce(F.col("first_date") > F.col("last_date"), F.lit(False))
+    is_due = F.col("trade_date") >= F.greatest("first_date", clock_literal(first_day))
 
     def update(prices: DataFrame) -> None:
-        arrived = history.append(positive_close_series(prices))
-        since = F.greatest(F.min("trade_date"), clock_literal(first_day)).alias("since")
-        series = positive_close_series(history.matching(arrived, ["ticker"]))
-        days = featured_days(series, yearly_sentiment)
-        changed = days.join(arrived.groupBy("ticker").agg(since), "ticker")
-        due = changed.where("trade_date >= since")
-        warehouse.price_predictions.upsert(close.score(direction.score(due)))
+        closes = history.append(positive_close_series(prices))
+        starts = closes.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+        stored = states.matching(closes, states.key)
+        known = materialize(starts.join(stored, "ticker", "left"), "known-series")
+        if not (anew := known.where(~goes_on)).isEmpty():
+            closes = positive_close_series(closes.unionByName(history.matching(anew, ["ticker"])))
+        returns = materialize(running_returns(closes, known.where(goes_on)), "returns")
+        due = with_features(returns.join(starts, "ticker").where(is_due), yearly_sentiment)
+        # If only the states get written, the batch comes again and its dates then count as old.
+        run_together(
+            warehouse.spark,
+            [
+                lambda: warehouse.price_predictions.upsert(close.score(direction.score(due))),
+                lambda: states.upsert(series_states(returns)),
+            ],
+        )
 
     return arrivals.follow(warehouse, "predictions", schemas.PRICES_DAILY, update)
