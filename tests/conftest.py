@@ -69,6 +69,14 @@ def large_inputs(monkeypatch):
     monkeypatch.setattr(runtime, "SPLIT_BYTES", -1)
 
 
+@pytest.fixture
+def scratch(monkeypatch, tmp_path_factory) -> Path:
+    """A shared folder of the test's own, which takes all its intermediate results."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark):
     return scratch_warehouse(spark)

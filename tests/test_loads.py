@@ -35,11 +35,11 @@ def loaded(spark, odd_dir):
     return warehouse
 
 
-def test_a_second_nightly_load_adds_nothing(spark, odd_dir, loaded):
+def test_a_second_nightly_load_adds_nothing(spark, odd_dir, loaded, scratch):
     before = contents(loaded)
     report = loads.daily_load(loaded, loads.Landing(spark, odd_dir), NIGHTLY_RUN)
     assert [row.rows_added for row in report.collect()] == [0, 0, 0, 0]
-    assert contents(loaded) == before
+    assert contents(loaded) == before and not any(scratch.iterdir())
 
 
 def test_the_growth_report_opens_only_the_files_since_the_last_one(spark, odd_dir, monkeypatch):

@@ -22,7 +22,7 @@ from tickerloom.jobs.prices import (
 from tickerloom.jobs.steps import step
 from tickerloom.operators.insights import yearly_sentiment_prices
 from tickerloom.operators.rows import last_per_key, union_batches
-from tickerloom.runtime import spread
+from tickerloom.runtime import scratch_scope, spread
 from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import LOAD_STAMP, AppendTable, Table, load_stamp
 from tickerloom.sources.warehouse import Warehouse
@@ -77,7 +77,7 @@ def daily_load(warehouse: Warehouse, landing: Landing, run_time: datetime) -> Da
 
 def load_feeds(warehouse: Warehouse, landing: Landing, run_time: datetime) -> None:
     """Load news, recent bars, daily prices and report sections, in that order."""
-    with step("news"):
+    with step("news"), scratch_scope(warehouse.spark):
         universe = landing.read("universe")
         ingest_news(warehouse, landing.read("news_feed"), universe, run_time)
     with step("prices"):
@@ -85,7 +85,7 @@ def load_feeds(warehouse: Warehouse, landing: Landing, run_time: datetime) -> No
     with step("daily prices"):
         staged = warehouse.staged_prices.read(Span.trailing(run_time, RECENT_DAYS))
         promote_recent(warehouse, staged, run_time)
-    with step("filings"):
+    with step("filings"), scratch_scope(warehouse.spark):
         ingest_filings(warehouse, landing.read("filing_feed"), universe, run_time)
 
 

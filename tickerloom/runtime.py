@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.sources import folders
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,6 +20,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 SPLIT_BYTES = 128 << 20
 CONCURRENT_ACTIONS = 8
 
+_paths_of_scope: ContextVar[list[str] | None] = ContextVar("paths_of_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and outlive."""
@@ -32,7 +37,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _paths_of_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the intermediate results that it wrote, and nothing else.
+
+    Those are the folders that `fresh_path` named for it and for its `run_together` actions. Work
+    that recurs without end thus leaves nothing behind, but must return nothing that reads them.
+    """
+    made: list[str] = []
+    outer = _paths_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _paths_of_scope.reset(outer)
+        for path in made:
+            file_system, location = folders.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def write_once(df: DataFrame, path: str) -> None:
@@ -99,5 +125,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

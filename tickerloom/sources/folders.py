@@ -3,24 +3,25 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that nothing has yet, on the same file system."""
-    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    (file_system, location), (_, target) = locate(spark, path), locate(spark, new_path)
     if file_system.exists(target):
         raise FileExistsError(f"{new_path} already exists")
     if not file_system.rename(location, target):
@@ -28,11 +29,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, past any mount points."""
+    file_system, location = locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's files and subfolders."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
