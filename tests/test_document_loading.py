@@ -61,9 +61,11 @@ def test_news_from_json_lines_is_stored_once_with_ids_and_rejects(spark, odd_dir
     assert total == distinct
 
 
+@pytest.mark.parametrize("record_is_small", [True, False])
 def test_only_new_replies_are_parsed_and_without_any_nothing_is_written(
-    spark, warehouse, odd_dir, monkeypatch
+    spark, warehouse, odd_dir, monkeypatch, record_is_small
 ):
+    monkeypatch.setattr("tickerloom.jobs.documents.is_small", lambda _: record_is_small)
     feed, universe = (read_table(spark, odd_dir, name) for name in ("news_feed", "universe"))
     parsed = []
 

@@ -29,6 +29,7 @@ from tickerloom.operators.filings import (
     wanted_reports,
     wanted_sections,
 )
+from tickerloom.operators.reconcile import gained_rows
 from tickerloom.operators.rows import (
     covers_values,
     drop_nulls,
@@ -36,7 +37,7 @@ from tickerloom.operators.rows import (
     matching_rows,
     row_counts,
 )
-from tickerloom.runtime import materialize, run_together, spread
+from tickerloom.runtime import is_small, materialize, run_together, spread
 from tickerloom.sources.warehouse import Warehouse
 
 NEWS_DAYS = 7 * 365
@@ -53,6 +54,18 @@ def _quarantine(warehouse: Warehouse, examined: DataFrame) -> DataFrame:
     return warehouse.news_quarantine.append_increment(article_rejects(examined).distinct())
 
 
+def pending_replies(warehouse: Warehouse, replies: DataFrame, universe: DataFrame) -> DataFrame:
+    """The ids and tickers of the tracked tickers' replies that no run has processed.
+
+    Of a large record, only the blocks of ids in which it differs from the feed are joined.
+    """
+    record = warehouse.processed_replies
+    landed = filter_universe(replies.select(REPLY_KEY), universe)
+    if is_small(record.stored()):
+        return record.unseen(landed)
+    return gained_rows(landed, filter_universe(record.read(), universe), REPLY_KEY, "fetch_id")
+
+
 def ingest_news(
     warehouse: Warehouse,
     replies: DataFrame,
@@ -72,8 +85,7 @@ def ingest_news(
     the same after a restart.
     """
     record = warehouse.processed_replies
-    landed = filter_universe(replies.select(REPLY_KEY), universe)
-    pending = materialize(record.unseen(landed), "pending-replies")
+    pending = materialize(pending_replies(warehouse, replies, universe), "pending-replies")
     if pending.isEmpty():
         log.info("no new replies")
         return warehouse.news.read().limit(0)
