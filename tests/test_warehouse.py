@@ -18,7 +18,7 @@ from tests.support import (
     with_small_buckets,
 )
 from tickerloom.functions.dates import Span
-from tickerloom.sources import schemas, tables
+from tickerloom.sources import folders, schemas, tables
 from tickerloom.sources.tables import load_stamp
 from tickerloom.sources.warehouse import Warehouse
 
@@ -217,6 +217,21 @@ def test_a_stopped_upsert_is_all_or_nothing(spark, tmp_path, monkeypatch, finish
     assert texts(reopen(warehouse)) == texts(warehouse) == after
 
 
+def test_opening_a_table_looks_into_no_edition_that_is_wholly_replaced(
+    spark, warehouse, monkeypatch
+):
+    for text in "abcd":
+        warehouse.chunks.upsert(frame(spark, schemas.CHUNKS, [chunk("a", text)]))
+    listed, entry_names = set(), folders.entry_names
+
+    def record(session, folder: str) -> list[str]:
+        listed.add(folder.removeprefix(warehouse.chunks.location))
+        return entry_names(session, folder)
+
+    monkeypatch.setattr(folders, "entry_names", record)
+    assert texts(reopen(warehouse)) == [("a", "d")] and listed == {"", "/edition-4"}
+
+
 def test_a_late_close_opens_only_its_own_bucket(spark, tmp_path, large_inputs):
     history = with_small_buckets(spark, tmp_path, 4000).close_history
     closes = [(f"T{n}", DAY, 1.0) for n in range(100)]

@@ -112,17 +112,21 @@ def covers_values(batch: DataFrame, column: str) -> Column:
     def literal(value: object) -> Column:
         return clock_literal(value) if isinstance(value, date) else F.lit(value)
 
-    own, values = F.col(column), drop_nulls(batch, column).select(column).distinct()
-    n_values, lowest, highest = values.agg(F.count("*"), F.min(own), F.max(own)).first()
-    if n_values <= MAX_LISTED_VALUES:
-        return own.isin([literal(value) for (value,) in values.collect()])
+    own, filled = F.col(column), drop_nulls(batch, column).select(column)
+    listed = [value for (value,) in filled.distinct().orderBy(own).take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        if listed and isinstance(listed[0], int):
+            # As text, the list reaches the JVM in one call instead of several per value.
+            return F.expr(f"`{column}` IN ({', '.join(map(str, listed))})")
+        return own.isin([literal(value) for value in listed])
+    lowest, highest = listed[0], filled.agg(F.max(own)).first()[0]
     if isinstance(lowest, str):
         return own.between(lowest, highest)
     if isinstance(lowest, date):
         share = F.datediff(own.cast("date"), literal(lowest)) / ((highest - lowest).days + 2)
     else:
         share = (own.cast("double") - float(lowest)) / float(highest - lowest + 1)
-    counted = values.groupBy(F.floor(share * RANGE_CELLS)).agg(F.min(own), F.max(own))
+    counted = filled.groupBy(F.floor(share * RANGE_CELLS)).agg(F.min(own), F.max(own))
     cells = {cell: ends for cell, *ends in sorted(counted.collect())}
     starts = (literal(start) for cell, (start, _) in cells.items() if cell - 1 not in cells)
     ends = (literal(end) for cell, (_, end) in cells.items() if cell + 1 not in cells)

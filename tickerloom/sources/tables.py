@@ -330,6 +330,8 @@ class PartitionedTable(Table):
             if edition < oldest or edition.n_buckets != newest.n_buckets:
                 break
             homes = self._partition_folders(self._folder(edition)) | homes
+            if not self.layout.time and len(homes) == newest.n_buckets:
+                break
         return homes
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
