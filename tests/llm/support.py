@@ -2,6 +2,8 @@
 
 import random
 import re
+import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +58,13 @@ ODD_ROWS = [
     (-(2**63), LONG_TEXT, "en", "books"),
     (2**63 - 1, LONG_TEXT + " End.", "en", "web"),
 ]
+
+
+def mounted(spark: SparkSession, **links: Path) -> str:
+    """The root of a new mount table, which only Hadoop knows, with a folder under each name."""
+    table, settings = uuid.uuid4().hex, spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mount.links.as.symlinks", "false")
+    for name, folder in links.items():
+        folder.mkdir(exist_ok=True)
+        settings.set(f"fs.viewfs.mounttable.{table}.link./{name}", folder.as_uri())
+    return f"viewfs://{table}"

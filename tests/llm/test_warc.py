@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
+from tests.llm.support import LONG_TEXT, mounted, prose, with_clashing_columns
 from tests.support import frame, rows
 from tickerloom.llm import queries
 from tickerloom.llm.warc import read_warc, write_warc
@@ -137,6 +137,19 @@ def test_many_tasks_read_a_large_archive_and_give_the_same_rows(spark, tmp_path)
     assert len({row[-1] for row in found if "part-" in row[0]}) >= 5
 
 
+def test_archives_are_written_and_read_through_a_mount_table(spark, tmp_path):
+    root = mounted(spark, old=tmp_path / "one", new=tmp_path / "two")
+    pages = frame(spark, PAGES, [(n, "u", prose(n)) for n in range(40)])
+    write_warc(pages.where("page_id < 30"), f"{root}/old/crawl", NOON)
+    write_warc(pages.where("page_id >= 30"), f"{root}/new/crawl", NOON)
+    expected = [(n, prose(n)) for n in range(40)]
+    # A pattern over several mounts has no one folder behind it, so Spark fetches its files.
+    for path, n_pages in (("old/crawl", 30), ("old/cr*/*.zst", 30), ("{old,new}/crawl", 40)):
+        found = read_warc(spark, f"{root}/{path}")
+        texts = found.selectExpr("bigint(headers['page-id'])", "string(payload)")
+        assert rows(texts) == expected[:n_pages]
+
+
 @pytest.mark.parametrize("split_bytes", [1, 150, 1000, 200_000, 10**7])
 def test_splits_lose_and_repeat_no_frame(split_bytes):
     compress = zstandard.ZstdCompressor(write_checksum=True).compress

@@ -1,6 +1,7 @@
 """Files that tasks read and write themselves, in a folder that all executors share."""
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,17 +13,38 @@ from pyspark.sql import SparkSession
 
 from tickerloom.sources import folders
 
-# Hadoop's names of file systems that Arrow calls otherwise.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's names of the file systems that Arrow can open, and Arrow's own for them.
+ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")}
+ARROW_SCHEMES |= {"s3a": "s3", "s3n": "s3"}
+FROM_FIRST_WILDCARD = r"/[^/]*[*?\[{].*"
 BUFFER_BYTES = 1 << 20
 
 
+def direct_uri(spark: SparkSession, path: str) -> str | None:
+    """The URI by which tasks open a path or pattern, or None if only Spark's readers can.
+
+    A mount table, as of `viewfs://`, is followed to the file system behind it.
+    """
+    uri = folders.full_uri(spark, path)
+    if _scheme(uri) not in ARROW_SCHEMES:
+        fixed = re.sub(FROM_FIRST_WILDCARD, "", uri)
+        uri = folders.resolved_uri(spark, f"{fixed}/").rstrip("/") + uri.removeprefix(fixed)
+    return uri if _scheme(uri) in ARROW_SCHEMES else None
+
+
+def task_folder(spark: SparkSession, folder: str) -> str:
+    """The `direct_uri` of a folder that tasks can't do without."""
+    if (uri := direct_uri(spark, folder)) is None:
+        raise ValueError(f"tasks can't open {folder}; use one of {', '.join(ARROW_SCHEMES)}")
+    return uri
+
+
 def claim_folder(spark: SparkSession, folder: str) -> str:
-    """Make `folder` and return its full URI. One that holds files is an error, never cleared."""
+    """Make a `task_folder` and return its URI. One that holds files is an error, never cleared."""
     folders.make_folder(spark, folder)
     if folders.entry_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    return folders.full_uri(spark, folder)
+    return task_folder(spark, folder)
 
 
 @contextmanager
@@ -62,6 +84,10 @@ def map_file(uri: str) -> pa.Buffer:
         return source.read_buffer()
 
 
+def _scheme(uri: str) -> str:
+    return uri.partition(":")[0]
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")

@@ -4,6 +4,7 @@ Tasks stream an archive a record at a time, so files may have any size. A large
 divided at its frames, and many tasks decode it.
 """
 
+import io
 import string
 import uuid
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.frames import text_or_empty
-from tickerloom.llm.task_files import claim_folder, open_file, publish
+from tickerloom.llm.task_files import claim_folder, direct_uri, open_file, publish
 from tickerloom.llm.warc_format import (
     Damage,
     dictionary_frame,
@@ -98,10 +99,16 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     damaged record has only `archive`, `offset` and `error`, and spares the records after it.
     Header names are in lower case. A revisit has no `payload`, but the length and the base32
     SHA-1 of the payload that it stands for. Archives of over `split_bytes` are shared among tasks.
-    No archives give no rows.
+    No archives give no rows. On a file system that tasks can't open themselves, Spark reads each
+    archive whole, which must then fit in a row.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-    splits = files.selectExpr("_metadata.file_path AS uri", "0L AS start", "length AS end")
+    uri = direct_uri(spark, path)
+    files = spark.read.load(uri or path, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    whole = ("_metadata.file_path AS uri", "0L AS start", "length AS end")
+    if uri is None:
+        fetched = files.selectExpr(*whole, "content")
+        return fetched.mapInArrow(_read_splits, from_arrow_schema(RECORDS))
+    splits = files.selectExpr(*whole)
     is_large = F.col("end") > split_bytes
     if n_tasks := splits.where(is_large).agg(F.sum(F.ceil(F.col("end") / split_bytes))).first()[0]:
         divide = partial(_split_archives, split_bytes=split_bytes)
@@ -184,7 +191,8 @@ def _split_archives(
 def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for split in (row for batch in batches for row in batch.to_pylist()):
-        with open_file(uri := unquote(split["uri"])) as archive:
+        uri = unquote(split["uri"])
+        with _open_archive(uri, split.get("content")) as archive:
             for offset, content in read_frames(archive, split["start"], split["end"]):
                 rows.append({"archive": uri, "offset": offset, **_describe(content)})
                 size += len(content) if isinstance(content, bytes) else len(uri)
@@ -194,6 +202,10 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
+def _open_archive(uri: str, fetched: bytes | None) -> io.BufferedReader:
+    return open_file(uri) if fetched is None else io.BufferedReader(io.BytesIO(fetched))
+
+
 def _describe(content: bytes | Damage) -> dict:
     if isinstance(content, Damage):
         return {"error": str(content)}
