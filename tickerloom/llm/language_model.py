@@ -5,7 +5,8 @@ divided by the last word of the context, which puts all orders of a prediction i
 longer contexts of a very frequent word are dealt among shards by a hash of the word before it. Its
 bigrams are added up over those and stored in pair shards, divided by both words. Discounts come
 from the counts of all shards, so the division changes no score beyond quantisation. Scoring sends
-each text's n-grams to the tasks that have mapped their tries, and adds up what comes back.
+the distinct n-grams of a slice of texts to the tasks that have mapped their tries, and gathers the
+answers by slice to add them up per text.
 
 Tokens are the runs without ASCII white space, with A to Z in lower case, and one end per text.
 """
@@ -18,38 +19,29 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.functions.columns import constant
 from tickerloom.llm import ngram_parcels as parcels
 from tickerloom.llm import ngram_trie
-from tickerloom.llm.frames import ids_and_texts, repeated, shuffle_partitions, text_or_empty
+from tickerloom.llm.frames import ids_and_texts, shuffle_partitions, text_or_empty
 from tickerloom.llm.ngram_parcels import PIECE_TOKENS, RARE_KEYS, Vocabulary
 from tickerloom.llm.ngram_trie import MANY, Counted, Trie
-from tickerloom.llm.task_files import claim_folder, map_file, publish, scratch_folder
-from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced, starts_of
+from tickerloom.llm.task_files import claim_folder, map_file, publish, scratch_folder, task_folder
+from tickerloom.llm.words import WIDE_SLICE_BYTES, lower_words, sliced
 from tickerloom.operators.rows import lookup_join, union_batches
 from tickerloom.runtime import materialize, spread, write_once
-from tickerloom.sources.folders import full_uri
 
 SHARD_TOKENS = 3 << 19
 # Words with this share of the tokens are common, so that at most 2**21 go to every task.
 # The counts of the others are joined to the shards that ask for them.
 COMMON_SHARE = 2.0**-21
 GRAMS_AT_ONCE = 1 << 20
-# Logarithms are added as whole multiples of these, so that the order of adding doesn't matter.
-BASE_UNIT, MODEL_UNIT = -(2.0**-34), -(2.0**-12)
-
-# A row is known by its id and a checksum of its text, whose lowest bit tells that the id is null.
-TAG = "struct<id: bigint, checksum: bigint>"
-SUMS = ("n_tokens", "n_unknown", "copies", "base_units", "model_units")
-TOTALS = pa.schema({"id": pa.int64(), "checksum": pa.int64()} | dict.fromkeys(SUMS, pa.float64()))
 
 # A row of a shard's report has its counts of counts, a bigram, or a word whose count it asks for.
 REPORTS = pa.schema(
-    dict.fromkeys(("shard", "context", "word", "count", "tokens"), pa.int64())
+    dict.fromkeys(("shard", "context", "word", "count"), pa.int64())
     | {"needed": pa.bool_(), "frequencies": pa.list_(pa.int64())}
 )
 
@@ -84,11 +76,13 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
     n_shards = max(ceil(_opened(vocabulary).n_tokens / settings.shard_tokens), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _opened(vocabulary)
         for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
-            yield parcels.make_parcels(batch["text"], _opened(vocabulary), settings.order, n_shards)
+            yield parcels.count_parcels(batch["text"], known, settings.order, n_shards)
 
     tries = claim_folder(spark, f"{folder}/tries")
-    packed = texts.mapInArrow(pack, f"shard int, {parcels.parcel_columns(settings.order)}")
+    columns = f"shard int, {parcels.gram_columns(settings.order)}, counts binary"
+    packed = texts.mapInArrow(pack, columns)
     with scratch_folder(spark, folder) as scratch:
         count = partial(_count_shard, vocabulary=vocabulary, folder=scratch, settings=settings)
         dealt = packed.repartitionById(n_shards, "shard")
@@ -99,7 +93,8 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
         n_pair_shards = ceil(n_pairs / settings.piece_tokens)
 
         answers = _answer_shards(reports, _smooth(pairs, discounts[0]), n_shards, n_pair_shards)
-        answers = _with_rare_counts(answers, words)
+        roll_call = spark.range(n_shards + n_pair_shards).toDF("shard")
+        answers = _with_rare_counts(answers, words).unionByName(roll_call, allowMissingColumns=True)
         build = partial(
             _build_shard,
             vocabulary=vocabulary,
@@ -109,8 +104,7 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
             n_shards=n_shards,
         )
         dealt = answers.repartitionById(n_shards + n_pair_shards, F.col("shard").cast("int"))
-        built = dealt.mapInArrow(build, "shard long, tokens long")
-        manifest = built.agg(F.collect_list(F.struct("shard", "tokens")).alias("shards"))
+        manifest = dealt.mapInArrow(build, "n_bytes long").agg(F.sum("n_bytes").alias("n_bytes"))
         manifest = manifest.withColumn("n_pair_shards", F.lit(n_pair_shards))
         described = F.struct(*(F.lit(value).alias(name) for name, value in vars(settings).items()))
         write_once(manifest.withColumn("settings", described), f"{folder}/manifest")
@@ -118,18 +112,16 @@ def train_model(docs: DataFrame, folder: str, settings: Settings = Settings()) -
 
 
 class LanguageModel:
-    """The model that `train_model` wrote to `folder`."""
+    """The model that `train_model` wrote to `folder`, whose tries take `n_bytes`."""
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Broadcast | None = None):
         manifest = spark.read.parquet(f"{folder}/manifest").first()
         self.settings = Settings(**manifest.settings.asDict())
         self._vocabulary = vocabulary or _read_vocabulary(spark, folder, self.settings)
         self.train_tokens = _opened(self._vocabulary).n_tokens
-        self._tries = full_uri(spark, f"{folder}/tries")
+        self._tries = task_folder(spark, f"{folder}/tries")
         self._n_shards = max(ceil(self.train_tokens / self.settings.shard_tokens), 1)
-        self._shard_tokens = np.zeros(self._n_shards + manifest.n_pair_shards)
-        for shard, tokens in manifest.shards:
-            self._shard_tokens[shard] = tokens
+        self._n_pair_shards, self.n_bytes = manifest.n_pair_shards, manifest.n_bytes
 
     def score(self, docs: DataFrame, n_waves: int = 2) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
@@ -149,48 +141,35 @@ class LanguageModel:
 
     def _score(self, texts: DataFrame) -> DataFrame:
         vocabulary, order = self._vocabulary, self.settings.order
-        n_shards, n_pair_shards = self._n_shards, len(self._shard_tokens) - self._n_shards
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches, limit=WIDE_SLICE_BYTES):
-                own, tags = batch.columns
-                words = _opened(vocabulary)
-                yield parcels.make_parcels(own, words, order, n_shards, tags, n_pair_shards)
-
-        checksum = F.crc32("text") * 2 + F.isnull("doc_id").cast("int")
-        tag = F.struct(F.coalesce("doc_id", F.lit(0)), checksum).cast(TAG).alias("tag")
-        columns = f"shard int, tags array<{TAG}>, owners binary, {parcels.parcel_columns(order)}"
-        packed = texts.select("text", tag).mapInArrow(pack, columns)
-        look_up = partial(
-            _score_parcels,
-            vocabulary=vocabulary,
-            folder=self._tries,
-            order=order,
-            n_shards=n_shards,
-            stored=self._shard_tokens > 0,
-            n_homes=(n_homes := shuffle_partitions(texts)),
-        )
-        returned = self._deal(packed).mapInArrow(look_up, "home int, sums binary")
-        at_home = returned.repartitionById(n_homes, "home")
-        added = at_home.mapInArrow(_add_returned, from_arrow_schema(TOTALS))
-        sums = added.groupBy("id", "checksum").agg(*(F.sum(name).alias(name) for name in SUMS))
-        base_score = F.expr("base_units / copies") * BASE_UNIT
-        return sums.select(
-            F.when(F.col("checksum") % 2 == 0, F.col("id")).alias("doc_id"),
-            F.expr("bigint(n_tokens / copies)").alias("n_tokens"),
-            F.expr("bigint((n_tokens - n_unknown) / copies)").alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.expr("model_units / copies") * MODEL_UNIT).alias("score"),
-            F.col("copies").cast("long"),
-        ).transform(repeated, "copies")
-
-    def _deal(self, packed: DataFrame) -> DataFrame:
-        """Give each shard a task, or several in proportion to its share of the training tokens."""
-        shares = self._shard_tokens / max(self.train_tokens, 1)
-        lanes = np.maximum(np.rint(shares * shuffle_partitions(packed)), 1).astype(int)
-        first, count = (constant(a.tolist(), "array<int>") for a in (starts_of(lanes), lanes))
-        lane = first[F.col("shard")] + F.spark_partition_id() % count[F.col("shard")]
-        return packed.withColumn("lane", lane).repartitionById(int(lanes.sum()), "lane")
+        division = (order, self._n_shards, self._n_pair_shards)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() << 32
+            for number, batch in enumerate(sliced(batches, limit=WIDE_SLICE_BYTES), first):
+                yield parcels.question_parcels(batch, number, _opened(vocabulary), *division)
+
+        def add_up(answers: pa.Table) -> pa.Table:
+            return parcels.add_answers(answers, _opened(vocabulary))
+
+        # In a fixed order, a task that is run again cuts the same slices as its lost attempt.
+        ordered = texts.sortWithinPartitions("doc_id", "text")
+        columns = f"{parcels.ENVELOPE_COLUMNS}, {parcels.gram_columns(order)}"
+        look_up = partial(_look_up, folder=self._tries, order=order)
+        questions = self._deal(ordered.mapInArrow(ask, columns))
+        answers = questions.mapInArrow(look_up, parcels.ANSWER_COLUMNS)
+        return answers.groupBy("slice").applyInArrow(add_up, parcels.SCORE_COLUMNS)
+
+    def _deal(self, questions: DataFrame) -> DataFrame:
+        """Give each shard a task, or several where the shards are too few for all cores."""
+        lanes = max(round(shuffle_partitions(questions) / self._n_shards), 1)
+        lane = F.col("shard") * lanes + F.spark_partition_id() % lanes
+        n_tasks = (self._n_shards + self._n_pair_shards) * lanes
+        return questions.withColumn("lane", lane).repartitionById(n_tasks, "lane")
+
+
+def perplexity() -> Column:
+    """Of the columns that `score` gives, the measure by which texts of any length compare."""
+    return F.pow(10.0, -F.col("score") / F.col("n_tokens"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +211,7 @@ def _count_shard(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, folder: str, settings: Settings
 ) -> Iterator[pa.RecordBatch]:
     deliveries = parcels.gather(batches, 2 * settings.shard_tokens)
-    opened = (parcels.open_parcels(delivery, settings.order) for delivery in deliveries)
+    opened = (parcels.open_counts(delivery, settings.order) for delivery in deliveries)
     if first := next(opened, None):
         grams, shard = reduce(parcels.add_grams, opened, first), TaskContext.get().partitionId()
         divided = _opened(vocabulary).divided(grams.keys, settings.order)
@@ -255,7 +234,7 @@ def _add_pairs(reports: DataFrame) -> DataFrame:
     """The whole counts of the bigrams of divided words, and the `shards` that need each."""
     parts = reports.where("context IS NOT NULL").groupBy("context", "word")
     shards = F.collect_list(F.when(F.col("needed"), F.col("shard"))).alias("shards")
-    return parts.agg(F.sum("count").alias("count"), F.sum("tokens").alias("tokens"), shards)
+    return parts.agg(F.sum("count").alias("count"), shards)
 
 
 def _count_counts(reports: DataFrame, pairs: DataFrame, order: int) -> tuple[np.ndarray, int]:
@@ -278,7 +257,7 @@ def _smooth(pairs: DataFrame, discounts: np.ndarray) -> DataFrame:
     )
     freed = sum(F.col(f"n{n}") * each for n, each in enumerate(discounts.tolist(), 1))
     return lookup_join(pairs, contexts, ["context"]).select(
-        *("context", "word", "tokens", "shards"),
+        *("context", "word", "shards"),
         ((F.col("count") - discount) / F.col("total")).alias("share"),
         (freed / F.col("total")).alias("backoff"),
     )
@@ -314,66 +293,45 @@ def _build_shard(
     discounts: np.ndarray,
     n_shards: int,
 ) -> Iterator[pa.RecordBatch]:
-    if not (received := list(batches)):
-        return
-    words, shard = _opened(vocabulary), TaskContext.get().partitionId()
-    answers = pa.Table.from_batches(received)
-    pairs = answers.select(["context", "word", "tokens", "share", "backoff", "seen"]).drop_null()
-    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
-    context, word, tokens, share, backoff, seen = (column.to_numpy() for column in pairs.columns)
-    alone = words.unigrams(word, seen)
-    bigrams = share + backoff * alone
-    if shard < n_shards:
-        own = Counted.from_bytes(map_file(f"{counted}/{_counts_name(shard)}"))
-        asked, rare_counts = answers.select(["word", "seen"]).drop_null(), np.ones_like(own.keys)
-        rare_counts[np.searchsorted(own.keys, asked["word"].to_numpy())] = asked["seen"].to_numpy()
-        unigrams = words.unigrams(own.keys, rare_counts)
-        divided, tokens = words.divided(own.keys, len(own.orders) + 1), own.seen
-        trie = ngram_trie.build_trie(own, discounts, unigrams, divided, bigrams)
+    """Every shard gets a trie, so that a missing file can only mean a loss and is an error."""
+    answers, shard = pa.Table.from_batches(list(batches)), TaskContext.get().partitionId()
+    if len(answers) == 1:
+        trie = ngram_trie.empty_trie()  # nothing came but the roll call
     else:
-        trie = ngram_trie.build_pair_trie(context, word, backoff, bigrams / alone)
+        own = map_file(f"{counted}/{_counts_name(shard)}") if shard < n_shards else None
+        trie = _smoothed_trie(answers, own, _opened(vocabulary), discounts)
     with publish(folder, _trie_name(shard)) as file:
         file.write(trie)
-    yield pa.record_batch({"shard": [shard], "tokens": [tokens.sum()]})
+    yield pa.record_batch({"n_bytes": [trie.nbytes]})
 
 
-def _score_parcels(
-    batches: Iterator[pa.RecordBatch],
-    vocabulary: Broadcast,
-    folder: str,
-    order: int,
-    n_shards: int,
-    stored: np.ndarray,
-    n_homes: int,
+def _smoothed_trie(
+    answers: pa.Table, counted: pa.Buffer | None, words: Vocabulary, discounts: np.ndarray
+) -> np.ndarray:
+    """The trie of a shard that has `counted` n-grams itself, or else of a pair shard."""
+    pairs = answers.select(["context", "word", "share", "backoff", "seen"]).drop_null()
+    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
+    context, word, share, backoff, seen = (column.to_numpy() for column in pairs.columns)
+    alone = words.unigrams(word, seen)
+    bigrams = share + backoff * alone
+    if counted is None:
+        return ngram_trie.build_pair_trie(context, word, backoff, bigrams / alone)
+    own = Counted.from_bytes(counted)
+    asked, rare_counts = answers.select(["word", "seen"]).drop_null(), np.ones_like(own.keys)
+    rare_counts[np.searchsorted(own.keys, asked["word"].to_numpy())] = asked["seen"].to_numpy()
+    unigrams = words.unigrams(own.keys, rare_counts)
+    divided = words.divided(own.keys, len(own.orders) + 1)
+    return ngram_trie.build_trie(own, discounts, unigrams, divided, bigrams)
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], folder: str, order: int
 ) -> Iterator[pa.RecordBatch]:
-    words: Vocabulary = _opened(vocabulary)
     trie = None
-    for delivery in parcels.gather(batches, GRAMS_AT_ONCE):
-        if trie is None and stored[shard := delivery["shard"][0].as_py()]:
-            trie = Trie(map_file(f"{folder}/{_trie_name(shard)}"))
-        elif trie is None:
-            trie = Trie(ngram_trie.empty_trie())
-        keys, columns, counts = parcels.open_parcels(delivery, order)
+    for questions in parcels.gather(batches, GRAMS_AT_ONCE):
+        trie = trie or Trie(map_file(f"{folder}/{_trie_name(questions['shard'][0].as_py())}"))
+        keys, columns = parcels.open_words(questions, order)
         numbers = trie.numbers(keys)
-        logs = trie.log_lifts([numbers.take(column) for column in columns])
-
-        # A text's tokens are also the last words of its contexts, whose counts this shard knows.
-        seen = np.maximum(words.common_counts(keys), trie.times_seen(numbers))
-        base = np.rint(np.log10(words.add_half(seen)) / BASE_UNIT)
-        is_end = keys == words.keys(np.array([parcels.END_HASH]))
-        tags, lengths = parcels.owners_of(delivery)
-        starts, weights = starts_of(lengths), counts.astype(float)
-        by_word = (values.take(columns[1]) for values in (seen == 0, is_end, base))
-        # A pair shard sees tokens that another shard has counted.
-        counted = (1, *by_word) if shard < n_shards else (0, 0, 0, 0)
-        terms = (*counted, np.rint(logs / MODEL_UNIT))
-        sums = [np.add.reduceat(weights * term, starts) for term in terms]
-        table = np.column_stack([*tags.flatten(), *np.array(sums).view(np.int64)])
-        yield parcels.pack_sums(parcels.add_sums(table), n_homes)
-
-
-def _add_returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "sums", WIDE_SLICE_BYTES):
-        opened = [parcels.open_sums(parcel, len(TOTALS)) for parcel in batch["sums"].to_pylist()]
-        added = parcels.add_sums(np.vstack(opened)).T
-        yield pa.record_batch([*added[:2], *added[2:].view(np.float64)], TOTALS)
+        lifts = trie.log_lifts([numbers.take(column) for column in columns])
+        rare_counts = np.where(keys >= RARE_KEYS, trie.times_seen(numbers), -1).take(columns[1])
+        yield from parcels.answer_parcels(questions, lifts, rare_counts).to_batches()

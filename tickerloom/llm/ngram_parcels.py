@@ -2,7 +2,10 @@
 
 A row of Spark per n-gram would take several times the corpus. A parcel holds all n-grams of a slice
 of texts for one shard, as columns of variable-length integers in which common words are short.
-The sums that a shard finds for each text go back in parcels too.
+
+For scoring, a parcel only asks: it lists each distinct n-gram of the slice once, and the shard
+answers with one number for each, in the same order. Which texts hold an n-gram is in the slice's
+roster, which travels once. Both ways thus take the same bytes with any number of shards.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,11 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
-from tickerloom.llm.ngram_trie import Grams
+from tickerloom.llm.ngram_trie import Grams, pack_arrays, unpack_arrays
 from tickerloom.llm.sorting import count_rows, order_rows
-from tickerloom.llm.words import Words, lower_words, scramble
+from tickerloom.llm.words import Words, lower_words, scramble, starts_of
 
 END_HASH = np.uint64(0)
 # The contexts of a word seen this often are dealt among shards by a hash of the word before it.
@@ -24,6 +26,14 @@ PIECE_TOKENS = 1 << 18
 RARE_KEYS = 1 << 62
 # The multiplier of Fibonacci hashing in 32 bits.
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
+# Logarithms are added as whole multiples of these, so that the order of adding doesn't matter.
+BASE_UNIT, LIFT_UNIT = 2.0**-34, 2.0**-12
+
+# What a shard passes on unchanged from a question to its answer.
+ENVELOPE = {"slice": "bigint", "shard": "int", "ids": "array<bigint>", "roster": "binary"}
+ENVELOPE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in ENVELOPE.items())
+ANSWER_COLUMNS = f"{ENVELOPE_COLUMNS}, lifts binary, rare_counts binary"
+SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 class Vocabulary(NamedTuple):
@@ -56,6 +66,9 @@ class Vocabulary(NamedTuple):
     def add_half(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
+    def base_units(self, counts: np.ndarray) -> np.ndarray:
+        return np.rint(np.log10(self.add_half(counts)) / BASE_UNIT)
+
     def unigrams(self, keys: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
         """The lowest order. `rare_counts` has the count of each word that isn't common."""
         return self.add_half(np.where(keys < RARE_KEYS, self.common_counts(keys), rare_counts))
@@ -72,69 +85,132 @@ class Vocabulary(NamedTuple):
         return (scramble(keys) >> 33).astype(np.int32).take(columns[2]) % n_pieces.take(columns[1])
 
 
+class Roster(NamedTuple):
+    """Who asked for a slice's n-grams.
+
+    Per text it has the tokens and the base score of the common ones. `counts` tells how often each
+    n-gram occurs, and `owners` in which text it does so each time.
+    """
+
+    n_tokens: np.ndarray
+    common_units: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value per n-gram."""
+        return np.bincount(self.owners, np.repeat(values, self.counts), len(self.n_tokens))
+
+    def to_bytes(self) -> bytes:
+        return pack_arrays(self._replace(common_units=self.common_units.view(np.int64)))
+
+    @staticmethod
+    def from_bytes(content: bytes) -> "Roster":
+        n_tokens, common_units, *occurrences = unpack_arrays(content)
+        return Roster(n_tokens, common_units.view(np.float64), *occurrences)
+
+
 def with_end(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, the end token last, and the codes of all tokens."""
     tokens = np.insert(words.codes, np.cumsum(words.lengths), len(words.distinct))
     return np.append(words.hashes(), END_HASH), tokens
 
 
-def make_parcels(
-    texts: pa.Array,
+def count_parcels(
+    texts: pa.Array, vocabulary: Vocabulary, order: int, n_shards: int
+) -> pa.RecordBatch:
+    """A parcel per `shard`, with its n-grams of these texts and their `counts`."""
+    hashes, tokens = with_end(lower_words(texts))
+    keys = vocabulary.keys(hashes)
+    shards, columns = _place_grams(keys, tokens, vocabulary, order, n_shards)
+    shards, columns, counts, _ = _merge_repeats(shards, columns)
+    bounds, spelled = _spell(keys, shards, columns)
+    counted = {"counts": _cut(_small_varints(counts), bounds)}
+    return pa.record_batch({"shard": shards[bounds[:-1]]} | spelled | counted)
+
+
+def question_parcels(
+    docs: pa.RecordBatch,
+    number: int,
     vocabulary: Vocabulary,
     order: int,
     n_shards: int,
-    tags: pa.Array | None = None,
     n_pair_shards: int = 0,
 ) -> pa.RecordBatch:
-    """A parcel per shard.
+    """A parcel per `shard` for the slice with this `number`; one of them has its ids and roster.
 
-    With `tags`, one for each text, n-grams are counted per text. A parcel then lists them text by
-    text, with the `tags` of those texts and the number of n-grams of each as `owners`. With
-    `n_pair_shards`, each bigram that starts with a divided word goes to its pair shard as well.
+    Each bigram that starts with a divided word is asked of its pair shard as well.
     """
-    words = lower_words(texts)
+    words = lower_words(docs["text"])
     hashes, tokens = with_end(words)
-    keys, end = vocabulary.keys(hashes), len(words.distinct)
-    columns = [tokens, np.roll(tokens, 1)]
-    while len(columns) < order:
-        columns.append(np.where(columns[-1] == end, end, np.roll(columns[-1], 1)))
-    homes = (scramble(keys) % n_shards).astype(np.int32)
-    shards = (homes.take(columns[1]) + vocabulary.pieces(keys, columns)) % n_shards
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.lengths + 1)
+    keys, n_tokens = vocabulary.keys(hashes), words.lengths + 1
+    shards, columns = _place_grams(keys, tokens, vocabulary, order, n_shards)
+    owners = np.repeat(np.arange(len(docs), dtype=np.int32), n_tokens)
     if n_pair_shards:
         again = np.flatnonzero(vocabulary.divided(keys, order).take(columns[1]))
         pairs = [columns[0][again], columns[1][again]]
         pair_shards = n_shards + sum(keys[word] % n_pair_shards for word in pairs) % n_pair_shards
-        pairs += [np.full_like(pairs[0], end)] * (order - 2)
+        pairs += [np.full_like(pairs[0], len(keys) - 1)] * (order - 2)
         columns = [np.append(*both) for both in zip(columns, pairs)]
         shards = np.append(shards, pair_shards.astype(np.int32))
         owners = np.append(owners, owners[again])
-    (shards, owner, *columns), counts = _merge_repeats(
-        shards, columns[1] if tags is None else owners, columns
+    shards, columns, counts, places = _merge_repeats(shards, columns)
+    bounds, spelled = _spell(keys, shards, columns)
+
+    of_common = vocabulary.base_units(vocabulary.common_counts(keys)) * (keys < RARE_KEYS)
+    common_units = np.add.reduceat(of_common.take(tokens), starts_of(n_tokens))
+    roster = Roster(n_tokens, common_units, counts, owners.take(places))
+    n_parcels = len(bounds) - 1
+    is_bare = np.arange(n_parcels) != scramble(np.array([number])) % n_parcels
+    carrier = pa.array(np.zeros(n_parcels, np.int32), mask=is_bare)
+    envelope = {
+        "slice": np.full(n_parcels, number),
+        "shard": shards[bounds[:-1]],
+        "ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]).take(carrier),
+        "roster": pa.array([roster.to_bytes()]).take(carrier),
+    }
+    return pa.record_batch(envelope | spelled)
+
+
+def answer_parcels(questions: pa.Table, lifts: np.ndarray, rare_counts: np.ndarray) -> pa.Table:
+    """Per n-gram, its log lift and the count of its context's last word, -1 if that is common."""
+    bounds = np.append(0, np.cumsum(questions["n_grams"].to_numpy()))
+    units = np.rint(lifts / LIFT_UNIT).astype(np.int64)
+    unsigned = {"lifts": units << 1 ^ units >> 63, "rare_counts": rare_counts + 1}
+    answers = {name: _cut(_small_varints(values), bounds) for name, values in unsigned.items()}
+    return pa.table({name: questions[name] for name in ENVELOPE} | answers)
+
+
+def add_answers(answers: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+    """The `SCORE_COLUMNS` of one slice's texts, from the answers of all its shards."""
+    answers = answers.sort_by("shard")
+    ids, packed = (answers[name].drop_null()[0] for name in ("ids", "roster"))
+    roster, unsigned = Roster.from_bytes(packed.as_py()), _decode(answers["lifts"])
+    # A text's tokens are also the last words of its contexts, so each is counted once.
+    counts = _decode(answers["rare_counts"]) - 1
+    rare, of_rare = np.flatnonzero(counts >= 0), np.zeros(len(counts))
+    of_rare[rare] = vocabulary.base_units(counts[rare])
+    base_score = (roster.common_units + roster.per_text(of_rare)) * BASE_UNIT
+    return pa.table(
+        {
+            "doc_id": ids.values,
+            "n_tokens": roster.n_tokens,
+            "n_known": roster.n_tokens - roster.per_text(counts == 0).astype(np.int64),
+            "base_score": base_score,
+            "score": base_score + roster.per_text(unsigned >> 1 ^ -(unsigned & 1)) * LIFT_UNIT,
+        }
     )
-    bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
-
-    spellings = varints(keys)
-    packed = {f"word{n}": spellings.take(column) for n, column in enumerate(columns)}
-    packed["counts"] = _small_varints(counts)
-    parcels = {"shard": shards[bounds[:-1]]}
-    if tags is not None:
-        visits = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(owner, prepend=-1))
-        firsts = np.searchsorted(visits, bounds)
-        parcels["tags"] = pa.ListArray.from_arrays(firsts, tags.take(owner[visits]))
-        parcels["owners"] = _cut(_small_varints(np.diff(visits, append=len(owner))), firsts)
-    return pa.record_batch(parcels | {name: _cut(v, bounds) for name, v in packed.items()})
 
 
-def parcel_columns(order: int) -> str:
-    return ", ".join([*(f"word{n} binary" for n in range(order)), "counts binary"])
+def gram_columns(order: int) -> str:
+    return ", ".join(["n_grams bigint", *(f"word{n} binary" for n in range(order))])
 
 
 def gather(batches: Iterable[pa.RecordBatch], n_grams: int) -> Iterator[pa.Table]:
     """Regroup parcels into tables of about `n_grams` n-grams."""
     held, size = [], 0
     for batch in batches:
-        sizes = np.cumsum(np.diff(_offsets(batch["counts"])))
+        sizes = np.cumsum(batch["n_grams"].to_numpy())
         while len(batch) and size + sizes[-1] >= n_grams:
             taken = int(np.searchsorted(sizes, n_grams - size)) + 1
             yield pa.Table.from_batches([*held, batch[:taken]])
@@ -145,15 +221,15 @@ def gather(batches: Iterable[pa.RecordBatch], n_grams: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def open_parcels(parcels: pa.Table, order: int) -> Grams:
+def open_words(parcels: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all parcels, and the columns of their n-grams, which index those."""
     words = np.concatenate([_decode(parcels[f"word{n}"]) for n in range(order)])
     keys, columns = _number_keys(words)
-    return Grams(keys, np.split(columns, order), _decode(parcels["counts"]))
+    return keys, np.split(columns, order)
 
 
-def owners_of(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The tags of all parcels end to end, and how many of the n-grams in turn each one owns."""
-    return parcels["tags"].combine_chunks().flatten(), _decode(parcels["owners"])
+def open_counts(parcels: pa.Table, order: int) -> Grams:
+    return Grams(*open_words(parcels, order), _decode(parcels["counts"]))
 
 
 def add_grams(first: Grams, second: Grams) -> Grams:
@@ -165,29 +241,6 @@ def add_grams(first: Grams, second: Grams) -> Grams:
     return Grams(keys, [column[rows] for column in columns], counts)
 
 
-def add_sums(sums: np.ndarray) -> np.ndarray:
-    """Add up the rows that agree in two leading integers. Their other columns hold doubles."""
-    sums = sums[np.lexsort(sums[:, 1::-1].T)]
-    starts = np.flatnonzero(np.append(True, (sums[1:, :2] != sums[:-1, :2]).any(axis=1)))
-    added = np.add.reduceat(sums[:, 2:].view(np.float64), starts)
-    return np.hstack([sums[starts, :2], added.view(np.int64)])
-
-
-def pack_sums(sums: np.ndarray, n_parcels: int) -> pa.RecordBatch:
-    """Deal the rows of `add_sums` by text. Like bytes are put together, to compress well."""
-    homes = (scramble(sums[:, 0] ^ sums[:, 1] << 24) % n_parcels).astype(np.int32)
-    order = np.argsort(homes, kind="stable")
-    homes, starts = np.unique(homes[order], return_index=True)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(p.view(np.uint8).T.tobytes()) for p in np.split(sums[order], starts[1:])]
-    return pa.record_batch({"home": homes, "sums": packed})
-
-
-def open_sums(parcel: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8 * n_columns, -1)
-    return planes.T.copy().view(np.int64)
-
-
 def varints(values: np.ndarray) -> pa.Array:
     """Seven bits a byte, lowest first; the top bit tells that another byte follows."""
     digits, used = np.empty((len(values), 9), np.uint8), np.ones((len(values), 10), bool)
@@ -198,10 +251,21 @@ def varints(values: np.ndarray) -> pa.Array:
     return _binary(np.append(0, np.flatnonzero(content < 128) + 1), pa.py_buffer(content))
 
 
+def _place_grams(
+    keys: np.ndarray, tokens: np.ndarray, vocabulary: Vocabulary, order: int, n_shards: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per token, the shard of the n-gram that it ends, and that n-gram's words from the last."""
+    end, columns = len(keys) - 1, [tokens, np.roll(tokens, 1)]
+    while len(columns) < order:
+        columns.append(np.where(columns[-1] == end, end, np.roll(columns[-1], 1)))
+    homes = (scramble(keys) % n_shards).astype(np.int32)
+    return (homes.take(columns[1]) + vocabulary.pieces(keys, columns)) % n_shards, columns
+
+
 def _merge_repeats(
-    shards: np.ndarray, groups: np.ndarray, words: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns sorted by shard and group, with equal rows as one; and the count of each.
+    shards: np.ndarray, words: Sequence[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """The rows sorted by shard and context, equal ones as one; their counts; and the sort's order.
 
     A short hash of the words brings equal rows together, and neighbours are then compared in full.
     A collision at worst leaves a row in two parts, whose counts add up all the same.
@@ -209,15 +273,29 @@ def _merge_repeats(
     digest = np.zeros(len(shards), np.uint32)
     for column in words:
         digest = (digest + column.astype(np.uint32)) * GOLDEN_RATIO
-    table = np.column_stack([shards, groups, *words])
-    columns = table.take(order_rows([shards, groups, digest >> 16]), axis=0).T
+    places = order_rows([shards, words[1], digest >> 16])
+    columns = np.column_stack([shards, *words]).take(places, axis=0).T
     differs = reduce(or_, (column[1:] != column[:-1] for column in columns))
     starts = np.append(0, np.flatnonzero(differs) + 1)
-    return [column[starts] for column in columns], np.diff(starts, append=len(shards))
+    distinct = [column[starts] for column in columns]
+    return distinct[0], distinct[1:], np.diff(starts, append=len(shards)), places
+
+
+def _spell(
+    keys: np.ndarray, shards: np.ndarray, columns: Sequence[np.ndarray]
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Where each shard's rows begin and end, and the `gram_columns` of its parcel."""
+    bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
+    spellings = varints(keys)
+    words = {f"word{n}": _cut(spellings.take(column), bounds) for n, column in enumerate(columns)}
+    return bounds, {"n_grams": pa.array(np.diff(bounds))} | words
 
 
 def _small_varints(values: np.ndarray) -> pa.Array:
-    return varints(np.arange(values.max() + 1)).take(values)
+    """`varints`, by way of a table of all numbers up to the largest where that is shorter."""
+    if (largest := values.max()) >= len(values):
+        return varints(values)
+    return varints(np.arange(largest + 1)).take(values)
 
 
 def _decode(column: pa.ChunkedArray) -> np.ndarray:

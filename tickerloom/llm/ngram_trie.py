@@ -9,7 +9,8 @@ An n-gram's value is its lift: its probability over that of its word alone. If t
 context is divided among shards, the lift is over its bigram, whose own lift another trie holds.
 """
 
-from collections.abc import Iterable, Iterator
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -62,17 +63,31 @@ class Counted(NamedTuple):
     orders: list[_Kept]
 
     def to_bytes(self) -> bytes:
-        arrays = [self.keys, self.seen, *(array for order in self.orders for array in order)]
-        joined = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int64)
-        return zstandard.compress(joined.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+        of_orders = (array for order in self.orders for array in order)
+        return pack_arrays([self.keys, self.seen, *of_orders])
 
     @staticmethod
     def from_bytes(content) -> "Counted":
-        planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1)
-        keys, seen, *rest = _sections(planes.T.copy().view(np.int64).ravel())
+        keys, seen, *rest = unpack_arrays(content)
         return Counted(keys, seen, [_Kept(*part) for part in batched(rest, len(_Kept._fields))])
 
 
+def pack_arrays(arrays: Sequence[np.ndarray]) -> bytes:
+    """Arrays of integers, compressed with the bytes of equal significance put together."""
+    joined = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int64)
+    encoder = zstandard.ZstdCompressor(level=1).compressobj(joined.nbytes)
+    planes = joined.view(np.uint8).reshape(-1, 8).T
+    return b"".join([*(encoder.compress(plane.copy()) for plane in planes), encoder.flush()])
+
+
+def unpack_arrays(content) -> list[np.ndarray]:
+    joined = np.empty(zstandard.frame_content_size(content) // 8, np.int64)
+    with io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(content)) as decoder:
+        for plane in joined.view(np.uint8).reshape(-1, 8).T:
+            plane[:] = np.frombuffer(decoder.read(len(joined)), np.uint8)
+    return _sections(joined)
+
+
 def count_shard(
     grams: Grams, divided: np.ndarray, min_count: int
 ) -> tuple[Counted, np.ndarray, dict[str, np.ndarray]]:
@@ -98,7 +113,6 @@ def count_shard(
                 "context": grams.keys[before[partial]],
                 "word": grams.keys[order.shorter[partial]],
                 "count": counts[partial],
-                "tokens": order.counts[partial],
                 "needed": kept[partial],
             }
         frequencies.append(np.bincount(np.minimum(complete, MANY), minlength=MANY + 1))

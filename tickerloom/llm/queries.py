@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.exact_dedup import longest_first, mark_copies
 from tickerloom.llm.fill_in_middle import MARKERS, fill_in_middle, restore
-from tickerloom.llm.language_model import train_model
+from tickerloom.llm.language_model import perplexity, train_model
 from tickerloom.llm.licences import scan_licences, train_licence_model
 from tickerloom.llm.minhash import Likeness
 from tickerloom.llm.mixing import plan_mix
@@ -92,6 +92,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         *("n_tokens", "n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         *("base_score", "score"),
+        perplexity().alias("perplexity"),
     )
 
 
