@@ -6,6 +6,7 @@ import pytest
 from tests import odd_tables
 from tests.support import write_tables
 from tickerloom import runtime
+from tickerloom.functions.batches import BATCH_BYTES_SETTING
 from tickerloom.plans.context import scratch_warehouse
 from tickerloom.session import build_session
 
@@ -69,6 +70,14 @@ def large_inputs(monkeypatch):
     monkeypatch.setattr(runtime, "SPLIT_BYTES", -1)
 
 
+@pytest.fixture
+def default_batches(spark):
+    """Starts from Spark's own limit for the batches that go to Python."""
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 @pytest.fixture
 def scratch(monkeypatch, tmp_path_factory) -> Path:
     """A shared folder of the test's own, which takes all its intermediate results."""

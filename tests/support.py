@@ -1,8 +1,9 @@
 """Building inputs and comparing results."""
 
 import math
+import tracemalloc
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -109,6 +110,26 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python objects and NumPy arrays take during `work`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def largest_batch(spark: SparkSession) -> int:
+    """The most bytes that the session now sends to Python at once, of 16 MB in one task."""
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(4000, numPartitions=1).selectExpr("repeat('x', 4000) AS text")
+    return max(size for (size,) in texts.mapInArrow(sizes, "size long").collect())
+
+
 def fail(*_, **__):
     raise OSError("stopped on purpose")
 

@@ -2,12 +2,14 @@
 
 import html
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tickerloom.functions.batches import map_texts
 from tickerloom.functions.columns import ColumnOrName, as_column
 
 # The characters with the Unicode property White_Space.
@@ -89,10 +91,10 @@ def _prepare_numeric(entity: re.Match) -> str:
     return canonical if html.unescape(canonical) else chr(code)
 
 
-@F.pandas_udf(StringType())
-def decode_entities(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def decode_entities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Decode HTML5 character entities once. Spark has no built-in that knows their rules."""
-    return texts.map(_unescape, na_action="ignore")
+    return map_texts(_unescape, batches, pa.string())
 
 
 def clean_filing_text(column: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.batches import in_small_batches
 from tickerloom.functions.columns import once
 from tickerloom.functions.dates import Span
 from tickerloom.functions.text import clean_filing_text, item_section
@@ -105,7 +106,7 @@ def sections_by_arrival(feed: DataFrame, years: range) -> DataFrame:
 
 def clean_sections(sections: DataFrame) -> DataFrame:
     """Extracted sections as rows of the section table: cleaned, and not yet shown to a model."""
-    return sections.select(
+    return in_small_batches(sections).select(
         *SECTION_KEY,
         clean_filing_text("section_text").alias("mda_text"),
         F.lit(None).cast("string").alias("graph_reply"),
