@@ -22,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.batches import in_small_batches
 from tickerloom.functions.vectors import (
     DIMENSIONS,
     as_list_array,
     as_matrix,
+    blockwise_udf,
     is_usable_vector,
     unit_vectors,
+    vector_blocks,
 )
 from tickerloom.operators.embedding import require_dimensions
 from tickerloom.operators.rows import matching_rows
@@ -156,20 +159,19 @@ class VectorIndex:
 def quantised(records: DataFrame, dim: int) -> DataFrame:
     """Each `chunk_id` with the `code` of its vector's direction, which is null if it has none."""
 
-    @F.arrow_udf("binary")
     def quantise(embeddings: pa.Array) -> pa.Array:
         usable, units = unit_vectors(embeddings, dim)
         levels = np.rint(units * LARGEST_CODE / np.abs(units).max(axis=1, keepdims=True))
         codes = dict(zip(usable, map(bytes, levels.astype(np.int8))))
         return pa.array(map(codes.get, range(len(embeddings))), pa.binary())
 
-    return records.select("chunk_id", quantise("embedding").alias("code"))
+    code = blockwise_udf(quantise, "binary", dim)("embedding")
+    return in_small_batches(records).select("chunk_id", code.alias("code"))
 
 
 def with_cells(codes: DataFrame, books: Codebooks) -> DataFrame:
     """Add the `cell` of each code, or null for a null one."""
 
-    @F.arrow_udf("int")
     def nearest_cell(own: pa.Array) -> pa.Array:
         usable, units = unit_vectors(own, books.dim)
         coarse, fine, _ = books.assign(units)
@@ -177,7 +179,8 @@ def with_cells(codes: DataFrame, books: Codebooks) -> DataFrame:
         cells[usable] = coarse * len(books.fine) + fine
         return pa.array(cells, mask=cells < 0)
 
-    return codes.withColumn("cell", nearest_cell("code"))
+    cell = blockwise_udf(nearest_cell, "int", books.dim)("code")
+    return in_small_batches(codes).withColumn("cell", cell)
 
 
 def train_codebooks(codes: DataFrame, dim: int) -> Codebooks:
@@ -201,8 +204,9 @@ def _move_to_means(codes: DataFrame, books: Codebooks) -> Codebooks:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in batches:
-            units = unit_vectors(batch["code"], books.dim)[1]
+        blocks = (block for batch in batches for block in vector_blocks(batch["code"], books.dim))
+        for block in blocks:
+            units = unit_vectors(block, books.dim)[1]
             coarse, fine, residuals = books.assign(units)
             for numbers, values in ((coarse, units), (fine + len(books.coarse), residuals)):
                 for number in np.unique(numbers):
@@ -225,7 +229,6 @@ def _with_nearest_cells(
 ) -> DataFrame:
     """Add `cells`: the nearest `n_probes` that have members, or as many as hold `k` of those."""
 
-    @F.arrow_udf("array<int>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
         chosen = [None] * len(embeddings)
         usable, units = unit_vectors(embeddings, books.dim)
@@ -235,7 +238,7 @@ def _with_nearest_cells(
             chosen[row] = order[: max(n_probes, enough_for_k)].tolist()
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    cells = nearest_cells("embedding").alias("cells")
+    cells = blockwise_udf(nearest_cells, "array<int>", books.dim)("embedding").alias("cells")
     return materialize(questions.select("query_id", "embedding", cells), "probes")
 
 
