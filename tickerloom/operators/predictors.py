@@ -1,6 +1,7 @@
 """Next-close predictors that all tickers share, from past returns and annual-report sentiment."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.ml import Estimator, Model
@@ -25,6 +26,8 @@ LOOKBACK = SEASONS_BACK * PERIOD
 SUMS = ("n_returns", "sum_sizes", "sum_products", "sum_squares")
 # Stands in a model's folder when there was no example to train it on.
 UNTRAINED = "untrained"
+# Boosting keeps a task's examples as objects, many times their size in a file, for all its passes.
+TASK_EXAMPLES = 500_000
 
 log = logging.getLogger(__name__)
 
@@ -183,12 +186,30 @@ def predict_close(examples: DataFrame, path: str) -> DataFrame:
     return scored.select("ticker", "trade_date", "close_price", "next_close", "predicted_close")
 
 
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """All examples, dealt out evenly if any task would get more than `TASK_EXAMPLES`.
+
+    They are then sorted, because MLlib samples its thresholds and pairs each example with its
+    residual by position, which must be the same when a task is run again.
+    """
+    sizes = examples.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= TASK_EXAMPLES:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(total / TASK_EXAMPLES / cores)
+    return examples.repartition(n_tasks).sortWithinPartitions(examples.columns)
+
+
 def _train(estimator: Estimator, examples: DataFrame, label: Column, path: str) -> None:
     if examples.isEmpty():
         log.warning("no training examples; the model at %s will expect no change", path)
         folders.make_folder(examples.sparkSession, f"{path}/{UNTRAINED}")
     else:
-        estimator.fit(_vectorize(examples.select(*FEATURES, label.alias("label")))).save(path)
+        labelled = examples.select(*FEATURES, label.alias("label"))
+        if isinstance(estimator, GBTRegressor):
+            labelled = _in_bounded_tasks(labelled)
+        estimator.fit(_vectorize(labelled)).save(path)
 
 
 def _load(spark: SparkSession, kind: type[Model], path: str) -> Model | None:
