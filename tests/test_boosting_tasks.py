@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tickerloom.operators import predictors
+from tickerloom.plans import forecasts
 
 # Dealing rows out in turn leaves the tasks a few rows apart.
 TASK_EXAMPLES, MOST_EXAMPLES = 200, 216
@@ -30,3 +31,8 @@ def test_all_examples_of_a_large_split_are_dealt_out(spark, tmp_path, task_sizes
     examples = spark.range(3000, numPartitions=1).withColumns(columns)
     predictors.train_close_model(examples, str(tmp_path / "trees"))
     assert sum(task_sizes) == 3000 and max(task_sizes) <= MOST_EXAMPLES
+
+
+def test_the_benchmark_boosts_in_bounded_tasks(spark, small_dir, task_sizes):
+    forecasts.price_model_benchmark(spark, small_dir)
+    assert max(task_sizes) <= MOST_EXAMPLES < sum(task_sizes)
