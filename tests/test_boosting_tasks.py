@@ -36,3 +36,9 @@ def test_all_examples_of_a_large_split_are_dealt_out(spark, tmp_path, task_sizes
 def test_the_benchmark_boosts_in_bounded_tasks(spark, small_dir, task_sizes):
     forecasts.price_model_benchmark(spark, small_dir)
     assert max(task_sizes) <= MOST_EXAMPLES < sum(task_sizes)
+
+
+def test_the_served_trees_are_boosted_in_bounded_tasks(spark, small_dir, task_sizes, monkeypatch):
+    monkeypatch.setattr(forecasts, "replay", lambda *_: None)
+    forecasts.serve_price_predictions(spark, small_dir)
+    assert max(task_sizes) <= MOST_EXAMPLES < sum(task_sizes)
