@@ -33,3 +33,8 @@ def test_slices_keep_every_text_whole_and_in_order(monkeypatch):
 def test_a_large_batch_is_decoded_in_little_memory():
     texts = pa.array(["R&amp;D’s " + "x" * 10_000] * 2000)
     assert peak_bytes(lambda: sum(map(len, decode_entities.func([texts])))) < texts.nbytes / 4
+
+
+def test_cleaning_limits_batches(spark, small_dir, default_batches):
+    filings.clean_filings(spark, small_dir)
+    assert largest_batch(spark) < LIMIT

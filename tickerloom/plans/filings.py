@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.functions.batches import in_small_batches
 from tickerloom.functions.dates import year_to_epoch_ns
 from tickerloom.functions.text import clean_filing_text
 from tickerloom.jobs.documents import ingest_filings
@@ -79,7 +80,7 @@ REVIEW_SECTIONS_SQL = r"""
 
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing's text with HTML entities decoded, and no table markers or blank lines."""
-    feed = read_texts(spark, data_dir, "filing_feed")
+    feed = in_small_batches(read_texts(spark, data_dir, "filing_feed"))
     return feed.select("filing_id", clean_filing_text("body").alias("clean_text"))
 
 
