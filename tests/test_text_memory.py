@@ -5,7 +5,7 @@ import pyarrow as pa
 from tests.support import largest_batch, peak_bytes
 from tickerloom.functions import batches
 from tickerloom.functions.text import decode_entities
-from tickerloom.plans import filings
+from tickerloom.plans import filings, indexing
 
 LIMIT = 5 << 20
 
@@ -38,3 +38,8 @@ def test_a_large_batch_is_decoded_in_little_memory():
 def test_cleaning_limits_batches(spark, small_dir, default_batches):
     filings.clean_filings(spark, small_dir)
     assert largest_batch(spark) < LIMIT
+
+
+def test_chunking_limits_batches(spark, small_dir, default_batches):
+    indexing.chunk_documents(spark, small_dir)
+    assert largest_batch(spark) < LIMIT

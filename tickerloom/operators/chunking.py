@@ -3,11 +3,13 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.batches import in_small_batches, map_texts
 from tickerloom.functions.text import WHITE_SPACE, chunk_id, replace_nbsp
 
 CHUNK_SIZE = 350
@@ -26,12 +28,13 @@ def chunk_sections(
     if not 0 <= overlap < size:
         raise ValueError(f"overlap must be at least 0 and less than size, got {overlap} and {size}")
 
-    @F.pandas_udf("array<string>")
-    def split(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: split_text(text or "", size, overlap))
+    @F.arrow_udf("array<string>")
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split_one = partial(split_text, size=size, overlap=overlap)
+        return map_texts(split_one, batches, pa.list_(pa.string()))
 
     chunks = F.posexplode(split(replace_nbsp("mda_text"))).alias("chunk_index", "chunk_text")
-    return sections.select("ticker", "filing_year", chunks).select(
+    return in_small_batches(sections).select("ticker", "filing_year", chunks).select(
         chunk_id("ticker", "filing_year", "chunk_index").alias("chunk_id"), "*"
     )
 
