@@ -1,10 +1,11 @@
 """Python computes with a bounded number of vectors at a time."""
 
 import numpy as np
+import pyarrow as pa
 
-from tests.support import frame, rows
+from tests.support import frame, peak_bytes, rows
 from tickerloom.functions import vectors
-from tickerloom.operators import vector_index
+from tickerloom.operators import search, vector_index
 
 
 def test_an_index_is_built_block_by_block(spark, monkeypatch):
@@ -26,3 +27,25 @@ def test_an_index_is_built_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_VALUES", 16 * 8)
     monkeypatch.setattr(vector_index, "unit_vectors", few_unit_vectors)
     assert postings() == at_once
+
+
+def test_a_large_batch_is_searched_exactly_in_little_memory():
+    draw, found = np.random.default_rng(0), []
+    # Each vector occurs ten times, and the lowest ids, which win the ties, come last.
+    matrix = np.tile(draw.normal(size=(1000, 768)).astype(np.float32), (10, 1))
+    ids, targets, top_k = np.arange(len(matrix))[::-1], draw.normal(size=(3, 768)), [1, 15, 1000]
+    passages = pa.record_batch(
+        {"cell": ids % 3, "chunk_id": ids, "embedding": vectors.as_list_array(matrix)}
+    )
+    asked = {"query_id": [7, 5, 6], "top_k": top_k, "cells": [[0, 2]] * 3}
+    questions = pa.table(asked | {"embedding": vectors.as_list_array(targets)})
+    peak = peak_bytes(lambda: found.extend(search._best_hits(questions, [passages], 768)))
+    assert peak < matrix.nbytes
+
+    units, expected = matrix / np.linalg.norm(matrix.astype(float), axis=1)[:, None], []
+    for query_id, target, k in zip(asked["query_id"], targets, top_k):
+        scores = np.round(units @ target / np.linalg.norm(target), 6)
+        ranked = [row for row in np.lexsort((ids, -scores)) if ids[row] % 3 != 1]
+        expected += [(query_id, ids[row], scores[row]) for row in ranked[:k]]
+    hits = pa.Table.from_batches(found).select(["query_id", "chunk_id", "score"])
+    assert rows(hits) == rows(expected)

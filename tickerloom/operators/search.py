@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tickerloom.functions.batches import in_small_batches
 from tickerloom.functions.columns import constant
 from tickerloom.functions.text import has_text
-from tickerloom.functions.vectors import DIMENSIONS, is_usable_vector, unit_vectors
+from tickerloom.functions.vectors import DIMENSIONS, is_usable_vector, unit_vectors, vector_blocks
 from tickerloom.operators.embedding import DOCUMENT, QUERY, Encoder, with_embedding
 from tickerloom.operators.filings import SECTION_KEY, lookup_sections
 from tickerloom.operators.rows import drop_nulls, lookup_join, matching_rows
@@ -90,7 +91,7 @@ def search_cells(
         "cells",
         "embedding",
     )
-    passages = passages.select("cell", "chunk_id", *payload, "embedding")
+    passages = in_small_batches(passages).select("cell", "chunk_id", *payload, "embedding")
     schema = StructType([*questions.schema[:2], *passages.schema[:-1]]).add("score", DoubleType())
 
     few = questions.limit(MAX_BROADCAST_QUESTIONS + 1).toArrow()
@@ -165,32 +166,59 @@ def _search_tiles(
 def _best_hits(
     questions: pa.Table, batches: Iterable[pa.RecordBatch], dim: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each question's best hits among all `batches`, holding one batch in memory at a time."""
+    """Each question's best hits among all `batches`, scored one block of vectors at a time.
+
+    Only a pair that reaches its question's floor becomes a row. Such rows are weeded out whenever
+    they outnumber the hits kept so far, so memory doesn't depend on the number of passages.
+    """
     if questions.num_rows == 0:
         return
     _, targets = unit_vectors(questions["embedding"], dim)
     cells = questions["cells"].combine_chunks()
     prober, probed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-    most = pc.max(questions["top_k"]).as_py()
-    best = []
-    for batch in batches:
-        usable, vectors = unit_vectors(batch["embedding"], dim)
-        passages = pa.table(batch.drop_columns("embedding").take(usable))
+    most, floors = pc.max(questions["top_k"]).as_py(), np.full(len(questions), -np.inf)
+    best, n_new = [], 0
+    for block in _blocks_by_cell(batches, dim):
+        usable, vectors = unit_vectors(block["embedding"], dim)
+        passages = pa.table(block.drop_columns("embedding").take(usable))
         cell_of = passages["cell"].to_numpy()
         id_rank = pc.rank(passages["chunk_id"]).to_numpy()
+        pairs = []
         for cell in np.unique(cell_of):
             members, askers = np.flatnonzero(cell_of == cell), prober[probed == cell]
             matrix = vectors if len(members) == len(vectors) else vectors[members]
             for start in range(0, len(askers), QUESTIONS_PER_PRODUCT):
                 some = askers[start : start + QUESTIONS_PER_PRODUCT]
                 chosen, scores = _top_scores(targets[some] @ matrix.T, id_rank[members], most)
-                asking = questions.select(["query_id", "top_k"]).take(some.repeat(chosen.shape[1]))
-                found = passages.take(members[chosen].ravel())
-                names = [*asking.column_names, *found.column_names, "score"]
-                best.append(pa.table([*asking.columns, *found.columns, scores.ravel()], names))
-        best = [_keep_best(pa.concat_tables(best))] if best else []
-    for hits in best:
-        yield from hits.to_batches()
+                row, place = np.nonzero(scores >= floors[some, None])
+                if len(row):
+                    pairs.append((some[row], members[chosen[row, place]], scores[row, place]))
+        if not pairs:
+            continue
+        asker, member, scores = map(np.concatenate, zip(*pairs))
+        asking, found = questions.select(["query_id", "top_k"]).take(asker), passages.take(member)
+        names = [*asking.column_names, *found.column_names, "score"]
+        best.append(pa.table([*asking.columns, *found.columns, scores], names))
+        n_new += len(scores)
+        if n_new >= len(best[0]):
+            best, n_new = [_keep_best(pa.concat_tables(best))], 0
+            floors = _floors(questions, best[0])
+    if best:
+        yield from _keep_best(pa.concat_tables(best)).to_batches()
+
+
+def _blocks_by_cell(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
+    """Each batch in `vector_blocks`, with a cell's passages together so that products are few."""
+    for batch in batches:
+        yield from map(batch.take, vector_blocks(pc.sort_indices(batch["cell"]), dim))
+
+
+def _floors(questions: pa.Table, kept: pa.Table) -> np.ndarray:
+    """The score of each question's last hit from `_keep_best`; no limit while it has too few."""
+    found, wanted = kept["query_id"].to_numpy(), questions["query_id"].to_numpy()
+    last = np.searchsorted(found, wanted) + questions["top_k"].to_numpy() - 1
+    has_all = last < np.searchsorted(found, wanted, "right")
+    return np.where(has_all, kept["score"].to_numpy().take(last, mode="clip"), -np.inf)
 
 
 def _top_scores(cosines: np.ndarray, id_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
