@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.batches import in_small_batches
 from tickerloom.functions.columns import once
 from tickerloom.functions.dates import period_start, time_to_date
 from tickerloom.operators import topic_steps
@@ -246,7 +247,7 @@ def _pack_shards(documents: DataFrame, stops: DataFrame, shard_entries: int) ->
         F.ceil(F.sum("doc_count") / shard_entries).alias("n_shards"),
     )
     described = lookup_join(vocabulary, corpora, ["corpus"], "left")
-    entries = join_vocabulary(counts, described, ["corpus", "term"])
+    entries = in_small_batches(join_vocabulary(counts, described, ["corpus", "term"]))
     return (
         entries.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.col("n_shards")))
         .groupBy(*SHARD_KEY, "n_shards", "n_documents", "vocabulary_size")
