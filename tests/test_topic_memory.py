@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import frame
+from tests.support import frame, rows
 from tickerloom.functions import batches
 from tickerloom.operators import topic_steps
 from tickerloom.operators.topics import TopicSettings, topics_per_ticker
@@ -34,3 +34,10 @@ def test_a_fit_takes_shards_in_small_batches(fit, monkeypatch):
     allow_single_shards(monkeypatch, "encode_shards")
     allow_single_shards(monkeypatch, "expected_counts")
     assert fit().shards.count() == 30
+
+
+def test_shares_take_shards_in_small_batches(spark, fit, monkeypatch):
+    model = fit()
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
+    allow_single_shards(monkeypatch, "topic_shares")
+    assert [doc_id for doc_id, _ in rows(model.document_shares())] == list(range(600))

@@ -112,7 +112,7 @@ class TopicModel:
     def document_shares(self) -> DataFrame:
         """Per `doc_id` with vocabulary terms, its topic `shares`, which sum to 1."""
         infer = partial(topic_steps.topic_shares, n_topics=self.n_topics)
-        exchange = _ModelExchange(spread(self.shards), self.n_topics)
+        exchange = _ModelExchange(in_small_batches(spread(self.shards)), self.n_topics)
         return exchange.apply(infer, self.counts, "doc_id bigint, shares array<double>")[0]
 
 
