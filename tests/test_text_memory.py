@@ -5,7 +5,7 @@ import pyarrow as pa
 from tests.support import largest_batch, peak_bytes
 from tickerloom.functions import batches
 from tickerloom.functions.text import decode_entities
-from tickerloom.plans import filings, indexing
+from tickerloom.plans import filings, indexing, warehouse
 
 LIMIT = 5 << 20
 
@@ -43,3 +43,8 @@ def test_cleaning_limits_batches(spark, small_dir, default_batches):
 def test_chunking_limits_batches(spark, small_dir, default_batches):
     indexing.chunk_documents(spark, small_dir)
     assert largest_batch(spark) < LIMIT
+
+
+def test_the_warehouse_reports_limit_batches(spark, empty_dir, default_batches):
+    warehouse.warehouse_reports(spark, empty_dir)
+    assert largest_batch(spark) < LIMIT
