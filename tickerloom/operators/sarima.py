@@ -8,7 +8,10 @@ The moving-average terms make e recursive, which no aggregate expresses. So Spar
 series, whose length the calendar bounds, into one row, and NumPy fits the rows side by side.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,8 @@ BOUND = 0.99
 FLAT = 1e-9
 MIN_GAIN = 1e-6
 PROBES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
+# Series are padded to a multiple of this length, and fitted in blocks of so many values.
+LENGTH_STEP, BLOCK_VALUES = 64, 1 << 17
 FIT_COLUMNS = ["sarima_forecast", "ar", "ma", "sar", "sma", "css"]
 ERROR_COLUMNS = ["mae", "rmse", "naive_mae"]
 
@@ -52,7 +57,8 @@ def fit_closes(packed: DataFrame, period: int = PERIOD) -> DataFrame:
 
     @F.pandas_udf(", ".join(f"{column} double" for column in FIT_COLUMNS))
     def fit(closes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_fit(row, period) for row in closes], columns=FIT_COLUMNS, dtype=float)
+        made = [_forecast(*own, period) for own in zip(closes, _fit_all(closes, period))]
+        return pd.DataFrame(made, columns=FIT_COLUMNS, dtype=float)
 
     fitted = packed.withColumn("fit", fit("closes")).select("*", "fit.*").drop("closes", "fit")
     return fitted.withColumn("status", F.when(F.col("css").isNull(), "fallback").otherwise("ok"))
@@ -63,7 +69,7 @@ def sarima_backtest(series: DataFrame, holdout_start: date, period: int = PERIOD
 
     @F.pandas_udf(", ".join(f"{column} double" for column in ERROR_COLUMNS))
     def errors(closes: pd.Series, n_train: pd.Series) -> pd.DataFrame:
-        measured = [_held_out_errors(row, n, period) for row, n in zip(closes, n_train)]
+        measured = [_held_out_errors(*own, period) for own in _trained(closes, n_train, period)]
         return pd.DataFrame(measured, columns=ERROR_COLUMNS, dtype=float)
 
     held_out = F.col("trade_date") >= clock_literal(holdout_start)
@@ -81,7 +87,7 @@ def sarima_predictions(series: DataFrame, holdout_start: date, period: int = PER
 
     @F.pandas_udf("coefficients array<double>, expected array<double>")
     def predict(closes: pd.Series, n_train: pd.Series) -> pd.DataFrame:
-        made = [_held_out_predictions(row, n, period) for row, n in zip(closes, n_train)]
+        made = [_held_out_predictions(*own, period) for own in _trained(closes, n_train, period)]
         return pd.DataFrame(made, columns=["coefficients", "expected"], dtype=object)
 
     held_out = F.col("trade_date") >= clock_literal(holdout_start)
@@ -102,33 +108,57 @@ def _pack(series: DataFrame, *totals: Column) -> DataFrame:
     return series.groupBy("ticker").agg(*totals, closes_in_order())
 
 
-def _fit(closes: np.ndarray, period: int) -> list[float | None]:
-    w = _differenced(closes, period)
-    if not _can_fit(w, period):
+def _fit_all(series: Iterable[np.ndarray], period: int) -> list[np.ndarray | None]:
+    """Each series' coefficients, if it can be fitted. They don't depend on the other series."""
+    differenced, by_length = [_differenced(closes, period) for closes in series], defaultdict(list)
+    for number, w in enumerate(differenced):
+        if _can_fit(w, period):
+            by_length[len(w) + -len(w) % LENGTH_STEP].append(number)
+    fitted = {}
+    for length, numbers in by_length.items():
+        for block in batched(numbers, max(BLOCK_VALUES // length, 1)):
+            own = [differenced[number] for number in block]
+            inside = np.arange(length) < np.array([*map(len, own)])[:, None]
+            padded = np.zeros(inside.shape)
+            padded[inside] = np.concatenate(own)
+            fitted.update(zip(block, _minimize_css(padded, inside, period)))
+    return [fitted.get(number) for number in range(len(differenced))]
+
+
+def _trained(closes: pd.Series, n_train: pd.Series, period: int) -> Iterable[tuple]:
+    """Each series and its `n_train`, with the coefficients of that many first closes."""
+    return zip(closes, n_train, _fit_all((row[:n] for row, n in zip(closes, n_train)), period))
+
+
+def _forecast(
+    closes: np.ndarray, coefficients: np.ndarray | None, period: int
+) -> list[float | None]:
+    if coefficients is None:
         return [closes[-1], None, None, None, None, None]
-    coefficients = _minimize_css(w, period)
+    w = _differenced(closes, period)
     # Were the next w zero, its residual would be minus the value that the model expects.
     _, residuals = _residuals(np.append(w, 0.0), coefficients, period)
     forecast = closes[-1] + closes[-period] - closes[-period - 1] - residuals[-1]
     return [forecast, *coefficients, residuals[:-1] @ residuals[:-1]]
 
 
-def _held_out_errors(closes: np.ndarray, n_train: int, period: int) -> list[float | None]:
-    known = _differenced(closes[:n_train], period)
-    if not _can_fit(known, period):
+def _held_out_errors(
+    closes: np.ndarray, n_train: int, coefficients: np.ndarray | None, period: int
+) -> list[float | None]:
+    if coefficients is None:
         return [None, None, None]
-    _, residuals = _residuals(_differenced(closes, period), _minimize_css(known, period), period)
+    known = _differenced(closes[:n_train], period)
+    _, residuals = _residuals(_differenced(closes, period), coefficients, period)
     errors, changes = residuals[len(known) :], np.diff(closes[n_train - 1 :])
     return [np.abs(errors).mean(), np.sqrt((errors**2).mean()), np.abs(changes).mean()]
 
 
 def _held_out_predictions(
-    closes: np.ndarray, n_train: int, period: int
+    closes: np.ndarray, n_train: int, coefficients: np.ndarray | None, period: int
 ) -> tuple[np.ndarray | None, np.ndarray]:
-    known = _differenced(closes[:n_train], period)
-    if not _can_fit(known, period):
+    if coefficients is None:
         return None, closes[n_train:]
-    coefficients = _minimize_css(known, period)
+    known = _differenced(closes[:n_train], period)
     # A close less its residual is what the model expected, so any value serves after the last.
     continued = np.append(closes, closes[-1])
     _, residuals = _residuals(_differenced(continued, period), coefficients, period)
@@ -144,38 +174,47 @@ def _can_fit(w: np.ndarray, period: int) -> bool:
     return len(w) >= period + 2 and FLAT <= np.abs(w).max() < np.inf
 
 
-def _minimize_css(w: np.ndarray, period: int) -> np.ndarray:
+def _minimize_css(w: np.ndarray, inside: np.ndarray, period: int) -> np.ndarray:
     """Descend from zero until neither a Gauss-Newton step nor a small probe lowers the css.
 
-    Each step lowers it by a fixed share, so the search ends. Scaling keeps the squares finite.
+    Each row of `w` is a series, as far as `inside` says, and takes its own steps. Each step lowers
+    its css by a fixed share, so the search ends. Scaling keeps the squares finite.
     """
-    w = np.ldexp(w, -np.frexp(np.abs(w).max())[1])
-    coefficients = np.zeros(4)
+    w = np.ldexp(w, -np.frexp(np.abs(w).max(axis=1, keepdims=True))[1])
+    coefficients, moving = np.zeros((len(w), 4)), np.arange(len(w))
     filtered, residuals = w, w
-    while True:
-        target = (residuals @ residuals) * (1 - MIN_GAIN)
-        step = _gauss_newton_step(coefficients, filtered, residuals, period)
+    while len(moving):
+        start, target = coefficients[moving], np.vecdot(residuals, residuals) * (1 - MIN_GAIN)
+        step = _gauss_newton_step(start, filtered, residuals, inside[moving], period)
+        stuck, moved = np.arange(len(moving)), []
         for move in (step, step / 3, step / 10, *PROBES):
-            trial = np.clip(coefficients + move, -BOUND, BOUND)
-            trial_filtered, trial_residuals = _residuals(w, trial, period)
-            if trial_residuals @ trial_residuals < target:
-                coefficients, filtered, residuals = trial, trial_filtered, trial_residuals
+            rows, trial = moving[stuck], np.clip(start + move, -BOUND, BOUND)[stuck]
+            filtered, residuals = _residuals(w[rows], trial.T[:, :, None], period)
+            residuals *= inside[rows]
+            lower = np.vecdot(residuals, residuals) < target[stuck]
+            coefficients[rows[lower]], stuck = trial[lower], stuck[~lower]
+            moved.append((rows[lower], filtered[lower], residuals[lower]))
+            if not len(stuck):
                 break
-        else:
-            return coefficients
-
-
-def _gauss_newton_step(coefficients, filtered, residuals, period: int) -> np.ndarray:
-    ar, ma, sar, sma = coefficients
-    slopes = np.zeros((4, len(residuals)))
-    slopes[0, 1:] = _multiply(filtered, -sar, period)[:-1]
-    slopes[1, 1:] = _divide(residuals, ma, 1)[:-1]
-    slopes[2, period:] = _multiply(filtered, -ar, 1)[:-period]
-    slopes[3, period:] = _divide(residuals, sma, period)[:-period]
+        moving, filtered, residuals = map(np.concatenate, zip(*moved))
+    return coefficients
+
+
+def _gauss_newton_step(coefficients, filtered, residuals, inside, period: int) -> np.ndarray:
+    ar, ma, sar, sma = coefficients.T[:, :, None]
+    slopes = np.zeros((len(residuals), 4, residuals.shape[1]))
+    slopes[:, 0, 1:] = _multiply(filtered, -sar, period)[:, :-1]
+    slopes[:, 1, 1:] = _divide(residuals, ma, 1)[:, :-1]
+    slopes[:, 2, period:] = _multiply(filtered, -ar, 1)[:, :-period]
+    slopes[:, 3, period:] = _divide(residuals, sma, period)[:, :-period]
+    np.copyto(slopes, 0.0, where=~inside[:, None])
+    pull = np.vecdot(slopes, residuals[:, None])
     # A coefficient that presses against its bound stays there while the others move.
-    slopes[(np.abs(coefficients) >= BOUND) & (slopes @ residuals * coefficients > 0)] = 0
-    ridge = 1e-4 * (residuals @ residuals) * np.eye(4)
-    return np.linalg.solve(slopes @ slopes.T + ridge, slopes @ residuals)
+    pressing = (np.abs(coefficients) >= BOUND) & (pull * coefficients > 0)
+    slopes[pressing] = pull[pressing] = 0
+    ridge = 1e-4 * np.vecdot(residuals, residuals)[:, None, None] * np.eye(4)
+    gram = np.vecdot(slopes[:, None], slopes[:, :, None])
+    return np.linalg.solve(gram + ridge, pull[:, :, None])[:, :, 0]
 
 
 def _residuals(w: np.ndarray, coefficients, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,17 +224,17 @@ def _residuals(w: np.ndarray, coefficients, period: int) -> tuple[np.ndarray, np
     return filtered, _multiply(_multiply(filtered, -ar, 1), -sar, period)
 
 
-def _multiply(values: np.ndarray, factor: float, lag: int) -> np.ndarray:
+def _multiply(values: np.ndarray, factor: float | np.ndarray, lag: int) -> np.ndarray:
     """(1 + factor B^lag) values, with zeros before the start."""
     product = values.copy()
-    product[lag:] += factor * values[:-lag]
+    product[..., lag:] += factor * values[..., :-lag]
     return product
 
 
-def _divide(values: np.ndarray, factor: float, lag: int) -> np.ndarray:
+def _divide(values: np.ndarray, factor: float | np.ndarray, lag: int) -> np.ndarray:
     """values / (1 + factor B^lag), in log time: 1/(1-x) is (1+x)(1+x^2)(1+x^4)..."""
-    quotient, factor = values.copy(), -factor
-    while lag < len(values) and abs(factor) > 1e-18:
-        quotient[lag:] += factor * quotient[:-lag]
-        factor, lag = factor * factor, lag * 2
+    quotient, factor, largest = values.copy(), -factor, float(np.abs(factor).max())
+    while lag < values.shape[-1] and largest > 1e-18:
+        quotient[..., lag:] += factor * (abs(factor) > 1e-18) * quotient[..., :-lag]
+        factor, largest, lag = factor * factor, largest * largest, lag * 2
     return quotient
