@@ -26,7 +26,7 @@ LOOKBACK = SEASONS_BACK * PERIOD
 SUMS = ("n_returns", "sum_sizes", "sum_products", "sum_squares")
 # Stands in a model's folder when there was no example to train it on.
 UNTRAINED = "untrained"
-# Boosting keeps a task's examples as objects, many times their size in a file, for all its passes.
+# Both fits cache a task's examples, at up to many times their size in a file, for all their passes.
 TASK_EXAMPLES = 500_000
 
 log = logging.getLogger(__name__)
@@ -186,11 +186,11 @@ def predict_close(examples: DataFrame, path: str) -> DataFrame:
     return scored.select("ticker", "trade_date", "close_price", "next_close", "predicted_close")
 
 
-def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+def _in_bounded_tasks(examples: DataFrame, in_order: bool) -> DataFrame:
     """All examples, dealt out evenly if any task would get more than `TASK_EXAMPLES`.
 
-    They are then sorted, because MLlib samples its thresholds and pairs each example with its
-    residual by position, which must be the same when a task is run again.
+    With `in_order` they are then sorted. Boosting samples its thresholds and pairs each example
+    with its residual by position, which must be the same when a task is run again.
     """
     sizes = examples.groupBy(F.spark_partition_id()).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
@@ -198,7 +198,8 @@ def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
         return examples
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(total / TASK_EXAMPLES / cores)
-    return examples.repartition(n_tasks).sortWithinPartitions(examples.columns)
+    dealt = examples.repartition(n_tasks)
+    return dealt.sortWithinPartitions(examples.columns) if in_order else dealt
 
 
 def _train(estimator: Estimator, examples: DataFrame, label: Column, path: str) -> None:
@@ -207,9 +208,8 @@ def _train(estimator: Estimator, examples: DataFrame, label: Column, path: str)
         folders.make_folder(examples.sparkSession, f"{path}/{UNTRAINED}")
     else:
         labelled = examples.select(*FEATURES, label.alias("label"))
-        if isinstance(estimator, GBTRegressor):
-            labelled = _in_bounded_tasks(labelled)
-        estimator.fit(_vectorize(labelled)).save(path)
+        bounded = _in_bounded_tasks(labelled, in_order=isinstance(estimator, GBTRegressor))
+        estimator.fit(_vectorize(bounded)).save(path)
 
 
 def _load(spark: SparkSession, kind: type[Model], path: str) -> Model | None:
